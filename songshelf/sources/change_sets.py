@@ -1,0 +1,21 @@
+"""Change sets on disk: the requests that a job wants sent, as JSON lines. This library never sends them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from songshelf.operators.changes import COLUMNS, SENDING_ORDER
+from songshelf.sources.schemas import ddl
+from songshelf.sources.stored import current_version, publish
+
+
+def write_change_set(changes: DataFrame, folder: str) -> str:
+    """Publish a change set that replaces the folder's earlier one, and return its path.
+
+    It has one folder per phase. Taken by file name and line, a phase's requests are in the order to send them.
+    """
+    writer = changes.orderBy(*SENDING_ORDER).write.partitionBy("phase")
+    return publish(changes.sparkSession, folder, writer.json)
+
+
+def read_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's current change set, or the one version that the path names."""
+    return spark.read.schema(ddl(COLUMNS)).json(current_version(spark, folder) or str(folder)).select(*COLUMNS)
