@@ -12,6 +12,7 @@ from songshelf.functions.text import contains_any
 from songshelf.operators.catalog.links import listed_in_order
 from songshelf.operators.catalog.searching import YEARS_LEAVING_COPYRIGHT
 from songshelf.operators.changes import change_set, of_kind
+from songshelf.operators.reshape import update
 from songshelf.operators.skew import flag_matches, lookup
 from songshelf.site import DEFAULT_SITE, Site
 
@@ -45,6 +46,14 @@ def items_to_release(
 
 def release_changes(due: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One patch per restricted image of ``items_to_release``, which clears its flag."""
-    images = due.select(F.explode(filled_pieces("restricted_images")).alias("id"))
     patch = payloads.patch_request(site, site.image_type, F.col("id"), attributes=record(field_restricted=False))
-    return change_set(of_kind(images.select(*patch), "image_edit"))
+    return change_set(of_kind(_closed_images(due).select(*patch), "image_edit"))
+
+
+def lift_restrictions(images: DataFrame, due: DataFrame) -> DataFrame:
+    """The image table after those patches."""
+    return update(images, _closed_images(due).withColumn("field_restricted", F.lit(False)))
+
+
+def _closed_images(due: DataFrame) -> DataFrame:
+    return due.select(F.explode(filled_pieces("restricted_images")).alias("id")).distinct()

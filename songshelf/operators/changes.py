@@ -29,7 +29,7 @@ PHASES = {
 
 # What a request is about, as the load log records it.
 SUBJECT = ("file_identifier", "taxonomy", "name", "person_id", "role_id", "filename", "file_id")
-_LOGGED_AS = {"title": "name", "asset_path": "filename"}
+_LOGGED_AS = {"title": "name", "asset_path": "filename", "pos": "seq"}
 _CONTENT = ("kind", "method", "path", "content_disposition", "body", *SUBJECT)
 _REQUEST = {"row_id": "bigint", "seq": "bigint", **dict.fromkeys(_CONTENT, "string")}
 COLUMNS = {"request_id": "string", "phase": "int", "step": "int", **_REQUEST}

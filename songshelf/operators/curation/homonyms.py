@@ -73,7 +73,7 @@ def keep_chosen(credit_rows: DataFrame, choices: DataFrame) -> DataFrame:
     return kept.select(credit_rows.columns)
 
 
-def evaluate(items: DataFrame, credits: DataFrame, people: DataFrame, terms: DataFrame) -> DataFrame:
+def evaluate(people: DataFrame, credits: DataFrame, items: DataFrame, terms: DataFrame) -> DataFrame:
     """Per status, the ``accuracy`` on held-out items, with their credits reduced to names, beside that of guessing."""
     known = cataloged_credits(items, credits, people, terms)
     hidden = known.where(held_out())

@@ -9,11 +9,11 @@ from songshelf.functions.links import live_ids
 from songshelf.functions.lists import join_cell, names_where
 from songshelf.operators.export.documents import FETCH_ORDER, attribute, main_resources
 from songshelf.operators.export.relationships import links_of
+from songshelf.operators.export.snapshot import LINK_COLUMNS, site_column
 from songshelf.operators.skew import last_per_key
-from songshelf.site import CHILD_LISTS, DEFAULT_SITE, TERM_LISTS, Site
+from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.scratch import materialize
 
-_SINGLE_LINKS = ("field_pdf", "field_publisher")
 _TRACKED = ("title", "field_publish_date_year", "field_subjects")
 
 # An item has at most one version per second, so a period of 2**16 seconds bounds the rows of a window. So does the
@@ -28,8 +28,8 @@ def merge_items(items: DataFrame, documents: DataFrame, site: Site = DEFAULT_SIT
     keeps its stored links, since an export may ask for some fields only. Nothing is deleted.
     """
     types = {name: data_type for name, data_type in items.dtypes if name != "id"}
-    links = [name for name in types if name in (*_SINGLE_LINKS, *TERM_LISTS, *CHILD_LISTS)]
-    values = {name: _stored_links(name) if name in links else attribute(name, kind) for name, kind in types.items()}
+    links = [name for name in types if name in LINK_COLUMNS]
+    values = {name: site_column(name, data_type, site) for name, data_type in types.items()}
     mentioned = names_where(**{name: has_key("relationships", f"$.{name}") for name in links})
     copies = _dated_copies(documents, site, record(**values).alias("copy"), mentioned.alias("mentioned"))
     newest = last_per_key(copies, "id", "changed", *FETCH_ORDER).select("id", "copy", "mentioned")
@@ -88,11 +88,3 @@ def change_history(documents: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
 def _dated_copies(documents: DataFrame, site: Site, *columns: Column) -> DataFrame:
     copies = main_resources(documents, site.item_type)
     return copies.select("id", *FETCH_ORDER, attribute("changed", "bigint"), *columns).where("changed IS NOT NULL")
-
-
-def _stored_links(name: str) -> Column:
-    """A relationship in the form that the item table has for it."""
-    links = links_of(name)
-    if name in CHILD_LISTS:
-        return F.transform(links, lambda link: record(id=link["id"], target_revision_id=link.meta.target_revision_id))
-    return F.get(links["id"], 0) if name in _SINGLE_LINKS else links["id"]

@@ -41,26 +41,14 @@ def asset_manifest(sheet: DataFrame) -> DataFrame:
     )
 
 
-def check_assets(sheet: DataFrame, assets: DataFrame) -> DataFrame:
-    """Size, SHA-256 and ``status`` (absent, empty, wrong_format or ok) of every distinct file that the sheet names.
-
-    Each file is reduced to these few facts where it is read, so its bytes are never shuffled.
-    """
-    content = F.col("content")
-    facts = assets.select(
-        "asset_path",
-        "byte_count",
-        F.sha2(content, 256).alias("sha256"),
-        F.when(F.startswith(content, F.lit(_JPEG_SIGNATURE)), "scan")
-        .when(F.startswith(content, F.lit(_PDF_SIGNATURE)), "pdf")
-        .alias("format"),
-    )
+def check_assets(manifest: DataFrame, facts: DataFrame) -> DataFrame:
+    """Size, SHA-256 and ``status`` (absent, empty, wrong_format or ok) of every distinct file of a manifest."""
+    signature = F.when(F.col("kind") == "pdf", F.lit(_PDF_SIGNATURE)).otherwise(F.lit(_JPEG_SIGNATURE))
     status = (
         F.when(F.col("byte_count").isNull(), "absent")
         .when(F.col("byte_count") == 0, "empty")
-        .when(F.col("format") == F.col("kind"), "ok")
+        .when(F.startswith("head", signature), "ok")
         .otherwise("wrong_format")
     )
-    named = asset_manifest(sheet).select("kind", "asset_path").distinct()
-    checked = named.join(facts, "asset_path", "left")
+    checked = manifest.select("kind", "asset_path").distinct().join(facts, "asset_path", "left")
     return checked.select("kind", "asset_path", "byte_count", "sha256", status.alias("status"))

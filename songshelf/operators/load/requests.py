@@ -193,7 +193,8 @@ def _not_yet_made(wanted: DataFrame, log: DataFrame, kind: str, *key: str) -> Da
 
 def _json_number(cell: Column) -> Column:
     """A cell as a JSON number without needless decimals, since spreadsheets turn 1897 into 1897.0; else null."""
-    return trim(cell.cast("string")).try_cast("decimal(38, 18)").cast("variant")
+    numeral = F.regexp_extract(trim(cell.cast("string")), r"\A[-+.eE0-9]+\z", 0)
+    return F.when(numeral != "", numeral.try_cast("decimal(38, 18)")).cast("variant")
 
 
 def _unpatched_items(log: DataFrame) -> DataFrame:

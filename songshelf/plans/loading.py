@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songshelf.operators.load import assets, requests, resuming, sheet_ids
 from songshelf.operators.load.log import item_report, outcomes
 from songshelf.plans.sql_parts import LOG_ENTRIES, SHEET_PIECES, trim, zero_pad
-from songshelf.sources.assets import with_byte_counts
+from songshelf.sources.assets import facts_from_table
 from songshelf.sources.schemas import ITEM_ATTRIBUTES
 from songshelf.sources.tables import read_table, read_tables
 
@@ -174,7 +174,7 @@ CREATE_CREDIT_REQUESTS_SQL = f"""
 def upload_asset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open uploads of each sheet row: its PDF if that is free of copyright, then its scans in page order."""
     sheet, log, staged = read_tables(spark, data_dir, "load_sheet", "load_log", "staged_assets")
-    return requests.with_staged_sizes(requests.upload_requests(sheet, log), with_byte_counts(staged))
+    return requests.with_staged_sizes(requests.upload_requests(sheet, log), facts_from_table(staged))
 
 
 UPLOAD_ASSET_REQUESTS_SQL = f"""
@@ -191,7 +191,7 @@ UPLOAD_ASSET_REQUESTS_SQL = f"""
 def read_staged_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, checksum and state of every scan and PDF that the sheet names."""
     sheet, staged = read_tables(spark, data_dir, "load_sheet", "staged_assets")
-    return assets.check_assets(sheet, with_byte_counts(staged))
+    return assets.check_assets(assets.asset_manifest(sheet), facts_from_table(staged))
 
 
 READ_STAGED_ASSETS_SQL = f"""

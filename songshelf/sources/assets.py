@@ -1,27 +1,83 @@
-"""Reading the scans and PDFs that await upload."""
+"""Reading the scans and PDFs that await upload.
 
-from pyspark.sql import DataFrame, SparkSession
+Each file is reduced, where it is read, to its ``asset_path``, ``byte_count``, ``sha256`` and the ``head`` that holds
+its signature. Its bytes are never shuffled.
+"""
+
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.sources import files
 from songshelf.sources.tables import read_input
 
+_FACTS = "asset_path string, byte_count bigint, sha256 string, head binary"
+_ARROW_FACTS = pa.schema({"asset_path": pa.string(), "byte_count": pa.int64(), "sha256": pa.string(), "head": pa.binary()})
+_HEAD_BYTES = 8
+_CHUNK_BYTES = 1 << 20
+_HADOOP_SCHEMES = {"file:": "", "s3a:": "s3:"}
+
+
+def read_assets(manifest: DataFrame, path: str, known_as: str | None = None, sizes_only: bool = False) -> DataFrame:
+    """The facts of the staged files, from a ``.parquet`` table or, for those in the manifest, a folder of files."""
+    if str(path).rstrip("/").endswith(".parquet"):
+        return facts_from_table(read_input(manifest.sparkSession, path, "staged_assets", ["asset_path", "content"]))
+    return facts_from_folder(manifest, path, known_as, sizes_only)
+
 
-def with_byte_counts(assets: DataFrame) -> DataFrame:
-    """A table of staged files as ``asset_path``, ``byte_count`` and ``content``."""
-    return assets.select("asset_path", F.octet_length("content").cast("bigint").alias("byte_count"), "content")
+def facts_from_table(assets: DataFrame) -> DataFrame:
+    """The facts of each row of a table of ``asset_path`` and ``content``."""
+    return assets.select(
+        "asset_path",
+        F.octet_length("content").cast("bigint").alias("byte_count"),
+        F.sha2("content", 256).alias("sha256"),
+        F.substring("content", 1, _HEAD_BYTES).alias("head"),
+    )
 
 
-def read_assets(spark: SparkSession, path: str, known_as: str | None = None) -> DataFrame:
-    """Staged files as ``asset_path``, ``byte_count`` and ``content``, from a ``.parquet`` table or a folder of files.
+def facts_from_folder(manifest: DataFrame, folder: str, known_as: str | None = None, sizes_only: bool = False) -> DataFrame:
+    """The facts of each ``asset_path`` of the manifest that is a file in a shared folder.
 
-    A sheet names files as the cataloger's machine sees them. ``known_as`` is the sheet's name for the folder, if
-    that differs from ``path``. A file in a folder is opened only by jobs that use its content.
+    A sheet names files as the cataloger's machine sees them, so ``known_as`` is its name for the folder, if that
+    differs. A path that leads out of the folder is not followed.
+
+    The tasks open the named files themselves. Spark's ``binaryFile`` source would first have to list the whole
+    folder in one process, and it hides empty files and names like ``_DSC0001.jpg``.
     """
-    path = str(path).rstrip("/")
-    if path.endswith(".parquet"):
-        return with_byte_counts(read_input(spark, path, "staged_assets", ["asset_path", "content"]))
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    below_folder = F.substr("path", F.lit(len(files.qualified(spark, path)) + 1))
-    asset_path = F.concat(F.lit((known_as or path).rstrip("/")), below_folder)
-    return scan.select(asset_path.alias("asset_path"), F.col("length").alias("byte_count"), "content")
+    spark = manifest.sparkSession
+    if not files.is_folder(spark, folder):
+        raise NotADirectoryError(folder)
+    scheme, colon, rest = files.qualified(spark, folder).partition(":")
+    location = _HADOOP_SCHEMES.get(scheme + colon, scheme + colon) + rest
+    prefix = str(known_as or folder).rstrip("/") + "/"
+
+    # These functions are local so that they are shipped whole to the executors.
+    def inspect(file_system: fs.FileSystem, path: str) -> dict:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            head = stream.read(_HEAD_BYTES)
+            digest = hashlib.sha256(head)
+            while chunk := stream.read(_CHUNK_BYTES):
+                digest.update(chunk)
+        return {"sha256": digest.hexdigest(), "head": head}
+
+    def read_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(location)
+        for batch in batches:
+            names = batch.column(0).to_pylist()
+            found = file_system.get_file_info([f"{root}/{name.removeprefix(prefix)}" for name in names])
+            facts = [
+                {"asset_path": name, "byte_count": file.size, **({} if sizes_only else inspect(file_system, file.path))}
+                for name, file in zip(names, found)
+                if file.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(facts, _ARROW_FACTS)
+
+    inside = F.col("asset_path").startswith(prefix) & ~F.array_contains(F.split("asset_path", "/"), "..")
+    # A few bytes of paths stand for much reading, so the number of tasks must not shrink with the size of the list.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    paths = manifest.where(inside).select("asset_path").distinct().repartition(tasks, "asset_path")
+    return paths.mapInArrow(read_facts, _FACTS)

@@ -11,6 +11,8 @@ from songshelf.site import ROLE_FIELDS, TERM_FIELDS
 from songshelf.sources import files
 from songshelf.sources.scratch import materialize
 from songshelf.sources.sheets import read_sheet, require_columns, write_sheet
+from songshelf.sources.stored import resolve
+from songshelf.sources.tables import empty_table
 
 _INDEX_NAME = re.compile(r"AggregatedBy(.+)\.csv")
 _COLUMNS = {"field": "string", "title": "string", "name": "string", "file_identifiers": "string", "item_count": "bigint"}
@@ -36,8 +38,9 @@ def read_index_folder(spark: SparkSession, folder: str, fields: Iterable[str] |
 
     A column without values has no index, so an absent one is no error. Other files are ignored.
     """
+    folder = resolve(spark, folder)
     found = {match[1]: name for name in files.list_names(spark, folder) if (match := _INDEX_NAME.fullmatch(name))}
-    frames = [spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _COLUMNS.items()))]
+    frames = [empty_table(spark, _COLUMNS)]
     for field in sorted(found if fields is None else found.keys() & set(fields)):
         path = files.child(folder, found[field])
         index = read_sheet(spark, path, _COLUMNS, _RENAMES)

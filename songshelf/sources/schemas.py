@@ -68,6 +68,8 @@ TABLES: dict[str, dict[str, str]] = {
         "http_status": "int",
         "reply": "string",
     },
+    "homonym_choices": _text("file_identifier", "role", "title", "person_id", "status"),
+    "subject_model": {"word": "string", "subject_id": "string", "weight": "bigint"},
     "work_lists": {
         "row_id": "bigint",
         "requested_at": "timestamp",

@@ -6,10 +6,10 @@ of a result, so that it broadcasts only what really is small.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from songshelf.sources import files
 
@@ -21,11 +21,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame now, once, and return it as a scan of the written rows."""
     spark = frame.sparkSession
     path = files.child(scratch_folder(spark), "rows")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

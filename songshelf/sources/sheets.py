@@ -39,6 +39,11 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+def is_csv(path: str) -> bool:
+    """Whether a path names CSV: a file, a folder of files or a pattern that ends in ``.csv``."""
+    return str(path).rstrip("/").lower().endswith(".csv")
+
+
 def require_columns(frame: DataFrame, needed: Iterable[str], source: str) -> None:
     """Stop with an error that names the input and every needed column it lacks."""
     absent = [name for name in needed if name not in frame.columns]

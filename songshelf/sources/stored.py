@@ -1,11 +1,13 @@
-"""Outputs that are updated again and again: authorities, the item table, a load's change set, a stream's results.
+"""Folders that are written again and again: a job's outputs, a stored authority, a stream's results.
 
-Each update goes to a new numbered folder and counts only once its marker file exists. So a job that stops while
-writing leaves the earlier state readable, and nothing is ever overwritten or deleted. There is one writer at a time.
+Each write goes to a new numbered version inside the folder, and counts only once its marker file exists. So a job
+that stops while writing leaves the earlier state readable, and nothing is ever overwritten or deleted. A folder has
+one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +16,26 @@ from songshelf.operators.skew import first_per_key, last_per_key
 from songshelf.sources import files
 
 _MARKER = "_PUBLISHED"
-_WHOLE, _CHANGES = "whole", "changes"
-_VERSION_NAME = re.compile(rf"v(\d{{10}})-({_WHOLE}|{_CHANGES})")
+_CHANGES = "-changes"
+_VERSION_NAME = re.compile(rf"v(\d{{8}})({_CHANGES})?")
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Have ``write`` fill a new path with a version that replaces all earlier ones, and return that path."""
-    return _publish(spark, folder, write, _WHOLE)
-
-
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The path of the last version published whole, if there is one."""
-    return next((path for path in _newest_first(spark, folder) if path.endswith(_WHOLE)), None)
-
-
-def replace_table(table: DataFrame, folder: str) -> DataFrame:
-    """Publish a new version of a stored table and return a scan of it."""
-    spark = table.sparkSession
-    return spark.read.schema(table.schema).parquet(publish(spark, folder, table.write.parquet))
+@contextmanager
+def new_version(spark: SparkSession, folder: str, only_changes: bool = False) -> Iterator[str]:
+    """A new path to write to. It is published when the block ends without an error."""
+    number = max((int(version[1]) for version in _versions(spark, folder)), default=0) + 1
+    path = files.child(folder, f"v{number:08d}{_CHANGES if only_changes else ''}")
+    yield path
+    files.create_file(spark, files.child(path, _MARKER))
 
 
-def stored_or(folder: str, seed: DataFrame) -> DataFrame:
-    """The stored table, or ``seed`` if nothing has been stored yet."""
-    path = current_version(seed.sparkSession, folder)
-    return seed.sparkSession.read.parquet(path) if path else seed
+def resolve(spark: SparkSession, path: str) -> str:
+    """The path itself if it exists. Otherwise ``folder/name`` stands for the last ``name`` published in the folder."""
+    folder, _, name = str(path).rstrip("/").rpartition("/")
+    if not folder or files.exists(spark, path):
+        return str(path)
+    published = (files.child(version, name) for version in _newest_first(spark, folder))
+    return next((candidate for candidate in published if files.exists(spark, candidate)), str(path))
 
 
 @dataclass(frozen=True)
@@ -56,25 +54,27 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, store: str) -> None:
         """Add a batch to the table in the folder ``store``."""
-        _publish(batch.sparkSession, files.child(store, self.name), batch.write.parquet, _CHANGES)
+        with new_version(batch.sparkSession, files.child(store, self.name), only_changes=True) as path:
+            batch.write.parquet(path)
 
     def read(self, spark: SparkSession, store: str) -> DataFrame:
         """The current row of every key."""
         paths = []
         for path in _newest_first(spark, files.child(store, self.name)):
             paths.append(path)
-            if path.endswith(_WHOLE):
+            if not path.endswith(_CHANGES):
                 break
-        return self.resolve(spark.read.schema(self.columns).parquet(*paths))
+        return self.pick_rows(spark.read.schema(self.columns).parquet(*paths))
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
+    def pick_rows(self, rows: DataFrame) -> DataFrame:
         """The row that counts for each key among ``rows``."""
         pick = first_per_key if self.keep_first else last_per_key
         return pick(rows, self.key, *self.order)
 
     def compact(self, spark: SparkSession, store: str) -> None:
         """Fold all batches so far into one version, so that later reads skip them."""
-        replace_table(self.read(spark, store), files.child(store, self.name))
+        with new_version(spark, files.child(store, self.name)) as path:
+            self.read(spark, store).write.parquet(path)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[re.Match]:
@@ -84,11 +84,3 @@ def _versions(spark: SparkSession, folder: str) -> list[re.Match]:
 def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
     paths = (files.child(folder, version[0]) for version in reversed(_versions(spark, folder)))
     return (path for path in paths if files.exists(spark, files.child(path, _MARKER)))
-
-
-def _publish(spark: SparkSession, folder: str, write: Callable[[str], None], extent: str) -> str:
-    number = max((int(version[1]) for version in _versions(spark, folder)), default=0) + 1
-    path = files.child(folder, f"v{number:010d}-{extent}")
-    write(path)
-    files.create_file(spark, files.child(path, _MARKER))
-    return path

@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songshelf.operators import changes
 from songshelf.sources import files
 from songshelf.sources.schemas import TABLES, ddl
-from songshelf.sources.sheets import read_sheet, require_columns
-from songshelf.sources.stored import current_version
+from songshelf.sources.sheets import is_csv, read_sheet, require_columns
+from songshelf.sources.stored import resolve
 
 # Other headers that hand-made lists use for their columns.
 LIST_HEADERS = {
@@ -42,21 +43,63 @@ def read_work_list(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "work_lists").where(F.col("kind") == kind)
 
 
-def read_input(spark: SparkSession, path: str, name: str, needed: Iterable[str] | None = None) -> DataFrame:
-    """A job's input with all the columns it has, checked to have the ``needed`` ones (by default all declared).
+def read_input(
+    spark: SparkSession, path: str, name: str, needed: Iterable[str] | None = None, optional: Iterable[str] = ()
+) -> DataFrame:
+    """A job's input with all the columns it has, typed as the named table declares them.
 
-    The path is CSV if it ends in ``.csv``; otherwise it is a stored table or Parquet.
+    It must have the ``needed`` columns, by default all declared ones, and gets nulls for absent ``optional`` ones.
+    It is CSV if the path ends in ``.csv``, and otherwise Parquet. It may be an output of an earlier job.
     """
-    if str(path).rstrip("/").lower().endswith(".csv"):
-        frame = read_sheet(spark, path, TABLES[name], LIST_HEADERS if name == "work_lists" else None)
+    declared, location = TABLES[name], resolve(spark, path)
+    if is_csv(location):
+        frame = read_sheet(spark, location, declared, LIST_HEADERS if name == "work_lists" else None)
     else:
-        frame = spark.read.parquet(current_version(spark, path) or str(path))
-    require_columns(frame, TABLES[name] if needed is None else needed, str(path))
-    return frame
+        frame = spark.read.parquet(location)
+    require_columns(frame, declared if needed is None else needed, str(path))
+    return _completed(frame, {column: declared[column] for column in optional})
 
 
-def with_declared_columns(frame: DataFrame, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The frame with nulls for those of a table's declared ``columns`` (by default all) that it lacks."""
-    declared = TABLES[name]
-    absent = [column for column in columns or declared if column not in frame.columns]
-    return frame.select("*", *(F.lit(None).cast(declared[column]).alias(column) for column in absent))
+def read_site(spark: SparkSession, **paths: str) -> list[DataFrame]:
+    """Tables of the site in the order given: ``items=path`` reads ``site_items`` from that path."""
+    return [read_input(spark, path, f"site_{name}") for name, path in paths.items()]
+
+
+def read_terms(spark: SparkSession, path: str) -> DataFrame:
+    """The term authority: the site's term table, or an exported list of terms."""
+    return read_input(spark, path, "site_terms", ["id", "taxonomy", "name"])
+
+
+def read_people(spark: SparkSession, path: str) -> DataFrame:
+    """The name authority: the site's table of people, or an exported list of them."""
+    return read_input(spark, path, "site_people", ["id", "title"])
+
+
+def read_log(spark: SparkSession, path: str | None) -> DataFrame:
+    """A load log with all declared columns. One step's log may leave out those of other steps; no path is no log."""
+    if path is None:
+        return empty_table(spark, TABLES["load_log"])
+    return read_input(spark, path, "load_log", ["seq", "kind", "new_id"], optional=TABLES["load_log"])
+
+
+def read_list(
+    spark: SparkSession, path: str, kind: str, needed: Iterable[str], optional: Iterable[str] = ()
+) -> DataFrame:
+    """A search or edit list, with nulls for absent ``optional`` columns. Of stacked lists, the lines of ``kind``."""
+    lines = read_input(spark, path, "work_lists", ["row_id", *needed], optional)
+    return lines.where(F.col("kind") == kind).drop("kind") if "kind" in lines.columns else lines
+
+
+def read_change_set(spark: SparkSession, path: str) -> DataFrame:
+    """The ``requests`` that a job wrote."""
+    return spark.read.schema(ddl(changes.COLUMNS)).json(resolve(spark, path)).select(*changes.COLUMNS)
+
+
+def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """No rows, with these columns and types."""
+    return _completed(spark.range(0).drop("id"), columns)
+
+
+def _completed(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
+    absent = {name: data_type for name, data_type in columns.items() if name not in frame.columns}
+    return frame.select("*", *(F.lit(None).cast(data_type).alias(name) for name, data_type in absent.items()))

@@ -14,7 +14,6 @@ HOURS = KeyedTable(
     key=["hour_start", "kind"],
     order=["batch_id"],
 )
-TABLES = (HOURS,)
 
 
 def writers(log: DataFrame, store: str, max_lateness: str | None = None) -> list[DataStreamWriter]:

@@ -21,7 +21,6 @@ NEW_TERMS = KeyedTable(
     key=TERM_KEY,
     order=["batch_id"],
 )
-TABLES = (NEW_TERMS,)
 REQUESTS_FOLDER = "requests"
 
 

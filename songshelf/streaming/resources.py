@@ -28,7 +28,6 @@ REJECTS = KeyedTable(
     key=["doc_id"],
     order=["fetched_at"],
 )
-TABLES = (RESOURCES, REJECTS)
 
 
 def writers(documents: DataFrame, store: str) -> list[DataStreamWriter]:

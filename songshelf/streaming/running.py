@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from songshelf.sources import files
 from songshelf.sources.schemas import TABLES, ddl
-from songshelf.sources.sheets import HEADERS, READ_OPTIONS
+from songshelf.sources.sheets import HEADERS, READ_OPTIONS, is_csv
 from songshelf.sources.stored import KeyedTable
 
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -27,7 +27,7 @@ def read_arrivals(
     path = str(path).rstrip("/")
     columns = TABLES[name]
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE)
-    if path.lower().endswith(".csv"):
+    if is_csv(path):
         headers = ", ".join(f"`{HEADERS.get(column, column)}` {data_type}" for column, data_type in columns.items())
         reader = reader.format("csv").options(**READ_OPTIONS).schema(headers)
     else:

@@ -23,7 +23,6 @@ QUARANTINE = KeyedTable(
     key=["row_id", "name"],
     order=["requested_at"],
 )
-TABLES = (ADDED_LINKS, QUARANTINE)
 
 
 def writers(lists: DataFrame, items: DataFrame, terms: DataFrame, store: str) -> list[DataStreamWriter]:
@@ -41,7 +40,7 @@ def writers(lists: DataFrame, items: DataFrame, terms: DataFrame, store: str) ->
         judged = asked.select("item_id", "subject_id", "requested_at", "row_id", "name", problem, is_new).persist()
         try:
             added = judged.where("is_new").select(*ADDED_LINKS.key, *ADDED_LINKS.order)
-            ADDED_LINKS.upsert(ADDED_LINKS.resolve(added), store)
+            ADDED_LINKS.upsert(ADDED_LINKS.pick_rows(added), store)
             QUARANTINE.upsert(judged.where(F.col("problem").isNotNull()).drop("subject_id", "is_new"), store)
         finally:
             judged.unpersist()

@@ -22,7 +22,6 @@ VERDICTS = KeyedTable(
     key=["seq"],
     order=["batch_id"],
 )
-TABLES = (VERDICTS,)
 
 
 def writers(log: DataFrame, store: str, grace: timedelta = GRACE, max_lateness: str | None = None) -> list[DataStreamWriter]:

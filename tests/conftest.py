@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from songshelf.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
