@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.columns import ColumnOrName, bind, mapped
 
+_JSON_WHITE_SPACE = " \t\r\n"
 _END_MARK = "end of text"
 _KIND_BY_FIRST_CHARACTER = {"[": "array", "{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def parse_json(text: ColumnOrName) -> Column:
-    """The VARIANT of a text that is one JSON value from start to end, else null.
+def parse_object(text: ColumnOrName) -> Column:
+    """The VARIANT of a text that is one JSON object from start to end, else null.
 
     Spark stops reading after the first value, so it would accept a reply with an error page printed behind it.
     Parsing the text as the first element of an array shows whether anything follows.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    opens_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
+    wrapped = F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
     return bind(wrapped, lambda pair: F.when(value_at(pair, "$[1]") == _END_MARK, value_at(pair, "$[0]", "variant")))
 
 
@@ -29,7 +31,7 @@ def has_key(document: ColumnOrName, path: str) -> Column:
     return value_at(document, path, "variant").isNotNull()
 
 
-def is_object(document: ColumnOrName, path: str = "$") -> Column:
+def is_object(document: ColumnOrName, path: str) -> Column:
     """True if the value at the path is an object. None of its members is copied to find out."""
     return value_at(document, path, "struct<unused: boolean>").isNotNull()
 

@@ -27,9 +27,9 @@ from songshelf.sources.tables import read_input
 
 
 def validate_api_documents(spark: SparkSession, documents: str, output: str, layout: str = "files") -> None:
-    """Write the shape of every document, and whether it is accepted, as ``verdicts.parquet``."""
+    """Write the shape of every document, and whether it is accepted, as ``shapes.parquet``."""
     with _exporting(spark, documents, layout, output) as (fetched, out):
-        out.table("verdicts.parquet", validate_documents(fetched))
+        out.table("shapes.parquet", validate_documents(fetched))
 
 
 def follow_export_pages(spark: SparkSession, documents: str, output: str, layout: str = "files") -> None:
@@ -73,7 +73,8 @@ def export_items(
     With ``without``, only the items that have no value for that attribute or relationship are written.
     """
     with _exporting(spark, documents, layout, output) as (fetched, out):
-        out.sheet("items.csv", flattening.item_sheet(fetched, flattening.found_attributes(fetched, site), without, site))
+        attributes = flattening.found_attributes(fetched, site)
+        out.sheet("items.csv", flattening.item_sheet(fetched, attributes, without, site))
 
 
 def export_items_without_year(
@@ -88,7 +89,9 @@ def export_items_without_year(
     export_items(spark, documents, output, layout, field, site)
 
 
-def export_vocabularies(spark: SparkSession, documents: str, output: str, run_date: date, layout: str = "files") -> None:
+def export_vocabularies(
+    spark: SparkSession, documents: str, output: str, run_date: date, layout: str = "files"
+) -> None:
     """Write the term authority whole as ``terms_<run_date>.csv``, and as ``<vocabulary>.csv`` without empty columns."""
     with _exporting(spark, documents, layout, output) as (fetched, out):
         terms = materialize(flattening.vocabularies(fetched))

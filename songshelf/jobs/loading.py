@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.curation.homonyms import keep_chosen
-from songshelf.operators.load import assets, requests, resuming, sheet_ids
+from songshelf.operators.load import assets, pending, requests, resuming, sheet_ids
 from songshelf.operators.load.log import item_report, log_replies, outcomes
 from songshelf.operators.reshape import stack
 from songshelf.site import DEFAULT_SITE, ROLE_FIELDS, TERM_FIELDS, Site
@@ -35,13 +35,11 @@ def resume_batch_load(
 ) -> None:
     """Start or continue a load: write each item's ``progress.csv``, and the ``requests`` of its next phase."""
     rows = _read_sheet(spark, sheet, *TERM_FIELDS, *assets.NEEDED_COLUMNS)
-    entries = read_log(spark, log)
-    still_open = resuming.open_requests(rows, read_terms(spark, terms), read_people(spark, people), entries, site)
-    still_open = materialize(still_open)
-    progress = materialize(resuming.load_progress(rows, still_open))
+    tables = rows, read_terms(spark, terms), read_people(spark, people), read_log(spark, log)
+    progress = materialize(resuming.load_progress(*tables))
     with publishing(spark, output) as out:
         out.sheet("progress.csv", progress)
-        out.requests(resuming.next_changes(still_open, progress, entries, site))
+        out.requests(resuming.next_changes(*tables, progress, site))
 
 
 def record_replies(
@@ -91,15 +89,16 @@ def create_term_requests(
 ) -> None:
     """Write the ``requests`` that create the sheet's new terms."""
     rows = _read_sheet(spark, sheet, *TERM_FIELDS)
-    _publish(requests.term_requests(rows, read_terms(spark, terms), read_log(spark, log), site), "term", output)
+    unknown = pending.term_mentions(rows, read_terms(spark, terms), read_log(spark, log))
+    _publish(requests.create_terms(unknown, site), "term", output)
 
 
 def create_person_requests(
     spark: SparkSession, sheet: str, people: str, output: str, log: str | None = None, site: Site = DEFAULT_SITE
 ) -> None:
     """Write the ``requests`` that create the sheet's new people."""
-    rows = _read_sheet(spark, sheet)
-    _publish(requests.person_requests(rows, read_people(spark, people), read_log(spark, log), site), "person", output)
+    unknown = pending.name_mentions(_read_sheet(spark, sheet), read_people(spark, people), read_log(spark, log))
+    _publish(requests.create_people(unknown, site), "person", output)
 
 
 def create_credit_requests(
@@ -116,15 +115,14 @@ def create_credit_requests(
 
     A name that several people have credits them all, unless the ``choices`` of ``split_homonym_credits`` decide it.
     """
-    entries = read_log(spark, log)
     rows = _read_sheet(spark, sheet)
-    credits = requests.credit_rows(rows, read_people(spark, people), read_terms(spark, terms), entries)
+    credits = pending.credits(rows, read_people(spark, people), read_terms(spark, terms), read_log(spark, log))
     if choices:
         credits = keep_chosen(credits, read_input(spark, choices, "homonym_choices"))
-    to_add = materialize(requests.credit_requests(credits, entries, site))
+    to_add = materialize(credits)
     with publishing(spark, output) as out:
-        out.sheet("credits_to_add.csv", to_add.select(credits.columns).orderBy(credits.columns))
-        out.requests(change_set(of_kind(to_add, "credit")))
+        out.sheet("credits_to_add.csv", to_add.orderBy(to_add.columns))
+        out.requests(change_set(of_kind(requests.create_credits(to_add, site), "credit")))
 
 
 def upload_asset_requests(
@@ -140,12 +138,11 @@ def upload_asset_requests(
 
     ``staged`` is a table or a folder of files, and ``staged_as`` the path by which the sheet knows that folder.
     """
-    uploads = requests.upload_requests(_read_sheet(spark, sheet, *assets.NEEDED_COLUMNS), read_log(spark, log), site)
-    sized = materialize(requests.with_staged_sizes(uploads, read_assets(uploads, staged, staged_as, sizes_only=True)))
-    absent = sized.where(F.col("byte_count").isNull())
+    uploads = materialize(pending.uploads(_read_sheet(spark, sheet, *assets.NEEDED_COLUMNS), read_log(spark, log)))
+    sized = assets.with_staged_sizes(uploads, read_assets(uploads, staged, staged_as, sizes_only=True))
     with publishing(spark, output) as out:
-        out.requests(change_set(of_kind(sized)))
-        out.sheet("absent.csv", absent.select("row_id", "pos", "file_identifier", "kind", "asset_path"))
+        out.requests(change_set(of_kind(requests.upload_files(uploads, site))))
+        out.sheet("absent.csv", sized.where(F.col("byte_count").isNull()).drop("byte_count"))
 
 
 def read_staged_assets(spark: SparkSession, sheet: str, staged: str, output: str, staged_as: str | None = None) -> None:
@@ -160,7 +157,7 @@ def read_staged_assets(spark: SparkSession, sheet: str, staged: str, output: str
 
 def create_image_requests(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
     """Write the ``requests`` that create an image record for each uploaded scan, in page order by ``seq``."""
-    _publish(requests.image_requests(read_log(spark, log), site), "image", output)
+    _publish(requests.create_images(pending.scans(read_log(spark, log)), site), "image", output)
 
 
 def create_item_requests(
@@ -172,17 +169,19 @@ def create_item_requests(
     ready = materialize(ready)
     with publishing(spark, output) as out:
         out.sheet("load_ready.csv", ready)
-        out.requests(change_set(of_kind(requests.item_requests(ready, entries, site), "item")))
+        out.requests(change_set(of_kind(requests.create_items(pending.sheet_rows(ready, entries), site), "item")))
 
 
 def patch_child_parents(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
     """Write the ``requests`` that point the credit and image records of unpatched items at their item."""
-    _publish(requests.child_patches(read_log(spark, log), site), "child_patch", output)
+    _publish(requests.patch_children(pending.unattached_children(read_log(spark, log)), site), "child_patch", output)
 
 
 def patch_item_children(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
     """Write the ``requests`` that give unpatched items their credits and images."""
-    _publish(requests.item_patches(read_log(spark, log), site), "item_patch", output)
+    entries = read_log(spark, log)
+    patches = requests.patch_items(pending.unpatched_items(entries), pending.unattached_children(entries), site)
+    _publish(patches, "item_patch", output)
 
 
 def item_load_report(spark: SparkSession, log: str, output: str, run_date: date) -> None:
@@ -192,7 +191,7 @@ def item_load_report(spark: SparkSession, log: str, output: str, run_date: date)
 
 
 def load_outcome_log(spark: SparkSession, log: str, output: str) -> None:
-    """Write every request's outcome as ``outcomes.csv``, one folder per kind, and the failed as ``failures.parquet``."""
+    """Write all outcomes as ``outcomes.csv``, one folder per kind, and the failed ones as ``failures.parquet``."""
     decoded = materialize(outcomes(read_log(spark, log)))
     with publishing(spark, output) as out:
         out.sheet("outcomes.csv", decoded, partition_by=["kind"])

@@ -12,8 +12,9 @@ from songshelf.sources.tables import read_list, read_site, read_terms
 def find_items_by_subject(spark: SparkSession, wanted: str, terms: str, items: str, output: str) -> None:
     """Write all items that have a subject on the list, with all their attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, "subject_search", ["subjects"])
+    found = searching.items_by_subject(lines, read_terms(spark, terms), *read_site(spark, items=items))
     with publishing(spark, output) as out:
-        out.sheet("items.csv", searching.items_by_subject(lines, read_terms(spark, terms), *read_site(spark, items=items)))
+        out.sheet("items.csv", found)
 
 
 def find_items_by_year(
@@ -41,8 +42,9 @@ def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str
 def list_item_assets(spark: SparkSession, wanted: str, items: str, images: str, files: str, output: str) -> None:
     """Write the image records and files of each ``item_id`` of the list, with all its columns, as ``assets.csv``."""
     lines = read_list(spark, wanted, "asset_search", ["item_id"])
+    tables = read_site(spark, items=items, images=images, files=files)
     with publishing(spark, output) as out:
-        out.sheet("assets.csv", searching.item_assets(lines, *read_site(spark, items=items, images=images, files=files)))
+        out.sheet("assets.csv", searching.item_assets(lines, *tables))
 
 
 def first_items_per_subject(

@@ -21,7 +21,7 @@ _VIEWS = (
     (tagging.ADDED_LINKS, "added_links.csv", tagging.added_links),
     (tagging.QUARANTINE, "quarantine.csv", tagging.QUARANTINE.read),
     (failure_rates.HOURS, "hourly_rates.csv", failure_rates.hourly_rates),
-    (unattached.VERDICTS, "alerts.csv", unattached.alerts),
+    (unattached.SCAN_STATES, "alerts.csv", unattached.alerts),
 )
 
 
@@ -29,7 +29,8 @@ def stream_new_terms(
     spark: SparkSession, arrivals: str, terms: str, store: str, interval: str | None = None, site: Site = DEFAULT_SITE
 ) -> None:
     """Keep a running list of the new terms in arriving sheets, and write each one's create request once."""
-    run(new_terms.writers(read_arrivals(spark, arrivals, "load_sheet"), read_terms(spark, terms), store, site), interval)
+    sheets = read_arrivals(spark, arrivals, "load_sheet")
+    run(new_terms.writers(sheets, read_terms(spark, terms), store, site), interval)
 
 
 def stream_export_upsert(spark: SparkSession, arrivals: str, store: str, interval: str | None = None) -> None:

@@ -9,7 +9,7 @@ from songshelf.functions.lists import collect_in_order, names_where
 from songshelf.functions.text import trim
 from songshelf.operators.catalog.links import image_files, listed, listed_in_order
 from songshelf.operators.reshape import stack
-from songshelf.operators.skew import flag_matches, lookup
+from songshelf.operators.skew import lookup
 from songshelf.site import MISSING, TERM_LISTS, VIRTUAL
 
 
@@ -55,13 +55,13 @@ def child_parent_problems(items: DataFrame, credits: DataFrame, images: DataFram
         .when(~F.array_contains("owner.revisions", F.col("revision_id")), "stale_revision")
     )
     sole_owner = F.when(F.col("owner_count") == 1, F.col("owner"))
-    judged = stack(
+    assessed = stack(
         children.select(F.col("id").alias("child_id"), "parent_id", "revision_id")
         .join(_owners(items, field), "child_id", "left")
         .withColumn("kind", F.lit(kind))
         for kind, children, field in [("credit", credits, "field_people"), ("image", images, "field_images")]
     )
-    return judged.select(
+    return assessed.select(
         "kind",
         "child_id",
         problem.alias("problem"),
@@ -73,14 +73,14 @@ def child_parent_problems(items: DataFrame, credits: DataFrame, images: DataFram
 
 
 def orphan_files(files: DataFrame, images: DataFrame, items: DataFrame) -> DataFrame:
-    """The files that no item reaches. The ``reason`` is unlisted_image if an image record points at one, or unlinked."""
+    """The files that no item reaches, with the ``reason``: unlinked, or shown only by an unlisted_image."""
     pages = listed(items, "field_images", "image_id").select("image_id", F.lit(True).alias("in_use")).distinct()
     scans = image_files(images).join(pages, "image_id", "left").fillna(False, "in_use")
     pdfs = items.select(F.col("field_pdf").alias("file_id"), F.lit(True).alias("in_use"))
     linked = stack([scans, pdfs]).groupBy("file_id").agg(F.bool_or("in_use").alias("in_use"))
     reason = F.when(F.col("in_use").isNull(), "unlinked").when(~F.col("in_use"), "unlisted_image")
-    judged = files.select(F.col("id").alias("file_id"), "filename", "filesize").join(linked, "file_id", "left")
-    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("in_use")
+    assessed = files.select(F.col("id").alias("file_id"), "filename", "filesize").join(linked, "file_id", "left")
+    return assessed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("in_use")
 
 
 def page_order_problems(items: DataFrame, images: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def edit_list_problems(lists: DataFrame, items: DataFrame, images: DataFrame, fi
     """One row per line of the stacked edit lists and problem: an unknown target, or a conflict with other data."""
     tags_or_trims = F.col("kind").isin("add_subjects", "delete_images")
     replaces, deletes = F.col("kind") == "replace_image", F.col("kind") == "delete_file"
-    unknown_items = lookup(lists.where(tags_or_trims), items.select(F.col("id").alias("item_id")), "item_id", "left_anti")
+    item_ids = items.select(F.col("id").alias("item_id"))
+    unknown_items = lookup(lists.where(tags_or_trims), item_ids, "item_id", "left_anti")
 
     file_lines = lists.where(replaces | deletes).select(
         "row_id", "kind", "paragraph_id", F.when(deletes, trim("file_id")).otherwise(F.col("file_id")).alias("file_id")

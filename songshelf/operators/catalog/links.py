@@ -27,7 +27,7 @@ def image_files(images: DataFrame) -> DataFrame:
 
 
 def listed(items: DataFrame, field: str, name: str, *keep: str | Column) -> DataFrame:
-    """One row per item and distinct id in one of its lists: ``item_id``, the ``keep`` columns and the id as ``name``."""
+    """One row per item and distinct id in one of its lists: ``item_id``, ``keep`` and the id as ``name``."""
     return items.select(F.col("id").alias("item_id"), *keep, F.explode(distinct_ids(link_ids(field))).alias(name))
 
 

@@ -1,9 +1,9 @@
 """The linked catalog as a sheet with names in place of ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.lists import collect_in_order, join_or_null
+from songshelf.functions.lists import first_occurrences, join_or_null
 from songshelf.operators.catalog.links import expand_credits, image_files, listed_in_order
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
@@ -24,17 +24,15 @@ def readable_sheet(
         link = items.select(F.col("id").alias("item_id"), F.lit(0).alias("pos"), F.col(field).alias("id"))
         return link.withColumn("column", F.lit(column))
 
-    def names_in(column: str) -> Column:
-        return join_or_null(collect_in_order(F.when(F.col("column") == column, F.col("name")), "pos")).alias(column)
-
     subjects = listed_in_order(items, "field_subjects", "id").withColumn("column", F.lit("subjects"))
     pages = lookup(listed_in_order(items, "field_images", "image_id"), image_files(images), "image_id", "inner")
     scans = pages.select("item_id", "pos", F.col("file_id").alias("id"), F.lit("image").alias("column"))
+    term_names = terms.select("id", "name")
     filenames = files.select("id", F.col("filename").alias("name"))
     credited = expand_credits(items, credits, people, terms).where(F.col("role_name").isin(*ROLE_FIELDS))
     named = stack(
         [
-            lookup(stack([single("field_publisher", "publisher"), subjects]), terms.select("id", "name"), "id", "inner"),
+            lookup(stack([single("field_publisher", "publisher"), subjects]), term_names, "id", "inner"),
             lookup(stack([single("field_pdf", "pdf"), scans]), filenames, "id", "inner"),
             credited.select(
                 "item_id",
@@ -45,11 +43,15 @@ def readable_sheet(
             ),
         ]
     )
+    names = F.transform(first_occurrences(F.col("links.id")), lambda first: F.col("links")[first["pos"]]["name"])
     cells = (
-        named.groupBy("item_id", "column", "id", "name")
-        .agg(F.min("pos").alias("pos"))
+        named.repartition("item_id")
+        .groupBy("item_id", "column")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "id", "name"))).alias("links"))
+        .select("item_id", F.struct("column", join_or_null(names)).alias("cell"))
         .groupBy("item_id")
-        .agg(*map(names_in, _NAME_COLUMNS))
+        .agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
     )
     described = items.select(F.col("id").alias("item_id"), "title", "field_box", "field_item_id")
-    return described.join(cells, "item_id", "left")
+    columns = (F.try_element_at("cells", F.lit(name)).alias(name) for name in _NAME_COLUMNS)
+    return described.join(cells, "item_id", "left").select(*described.columns, *columns)

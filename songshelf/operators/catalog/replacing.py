@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions import payloads
 from songshelf.functions.columns import record
-from songshelf.functions.json_values import parse_json, value_at
+from songshelf.functions.json_values import parse_object, value_at
 from songshelf.operators.catalog.links import file_details
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.load.log import first_made
@@ -28,7 +28,7 @@ def plan_replacements(lines: DataFrame, files: DataFrame, images: DataFrame, log
     could be carried out names the same old file or image.
     """
     uploads = first_made(log, "replacement", ["filename"], "reply").select(
-        "filename", "new_id", value_at(parse_json("reply"), "$.data.attributes", _UPLOADED_FILE).alias("upload")
+        "filename", "new_id", value_at(parse_object("reply"), "$.data.attributes", _UPLOADED_FILE).alias("upload")
     )
     asked = lines.select("row_id", "paragraph_id", F.col("file_id").alias("old_id"), "filename", "filesize")
     with_old = lookup(asked, file_details(files, "old_").withColumn("old_found", F.lit(True)), "old_id")

@@ -44,7 +44,8 @@ def items_by_year(items: DataFrame, years: Sequence[str] = YEARS_LEAVING_COPYRIG
     date_text = F.col("field_publish_date_text")
     years = list(dict.fromkeys(map(str, years)))
     mentioned = F.filter(F.lit(years).cast("array<string>"), lambda year: date_text.contains(year))
-    return flat_items(items.where(contains_any(date_text, years)).select(F.explode(mentioned).alias("year_searched"), "*"))
+    found = items.where(contains_any(date_text, years))
+    return flat_items(found.select(F.explode(mentioned).alias("year_searched"), "*"))
 
 
 def items_by_url(wanted: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def items_by_url(wanted: DataFrame, items: DataFrame) -> DataFrame:
         F.try_element_at(segments, F.lit(-2)).alias("field_box"),
         F.try_element_at(segments, F.lit(-1)).alias("field_item_id"),
     )
-    return flat_items(marks.join(items, ["field_box", "field_item_id"]).select("row_id", *items.columns))
+    found = match_all(marks, items, ["field_box", "field_item_id"], spread_by="id")
+    return flat_items(found.select("row_id", *items.columns))
 
 
 def files_by_name(wanted: DataFrame, files: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def files_by_name(wanted: DataFrame, files: DataFrame) -> DataFrame:
     )
     found = lookup(files.select("filename", F.col("id").alias("file_id"), "uri.url"), names, "filename", "inner")
     # A left join from the names could not be split where very many files share one.
-    absent = names.join(found.select("filename").distinct(), "filename", "left_anti")
+    absent = names.join(files.select("filename").distinct(), "filename", "left_anti")
     results = stack([found.withColumn("status", F.lit("found")), absent.withColumn("status", F.lit("not found"))])
     return results.select("filename", "file_id", "url", "status", "times_listed")
 

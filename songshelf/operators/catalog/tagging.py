@@ -72,8 +72,8 @@ def tagging_log(plan: DataFrame) -> DataFrame:
 
 def tagging_changes(plan: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One patch per item that gains a subject. A patch replaces a relationship, so it carries the whole new list."""
-    subjects = payloads.to_many(TERM_TYPE_PREFIX + SUBJECT_VOCABULARY, "new_subjects")
-    patch = payloads.patch_request(site, site.item_type, F.col("item_id"), relationships=record(field_subjects=subjects))
+    subjects = record(field_subjects=payloads.to_many(TERM_TYPE_PREFIX + SUBJECT_VOCABULARY, "new_subjects"))
+    patch = payloads.patch_request(site, site.item_type, F.col("item_id"), relationships=subjects)
     return change_set(of_kind(plan.where(F.col("status") == "patched").select(*patch), "item_edit"))
 
 

@@ -1,5 +1,7 @@
 """Change sets: requests of every kind in one table, each with a stable id and its place in the sending order."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,24 +9,33 @@ from songshelf.functions.columns import mapped
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import first_per_key
 
-# The phase and step of each kind of request. A phase needs the ids that the site gave in earlier phases. The steps
-# of a phase need no reply, only their order: children point at an item before it lists them, and a record is
-# unlinked before it is deleted.
-PHASES = {
-    "term": (1, 1),
-    "person": (1, 1),
-    "pdf": (1, 1),
-    "scan": (1, 1),
-    "replacement": (1, 1),
-    "credit": (2, 1),
-    "image": (2, 1),
-    "item": (3, 1),
-    "child_patch": (4, 1),
-    "image_edit": (4, 1),
-    "item_patch": (4, 2),
-    "item_edit": (4, 2),
-    "image_delete": (5, 1),
-    "file_delete": (5, 2),
+
+class Turn(NamedTuple):
+    """When a kind of request is sent.
+
+    A phase needs the ids that the site gave in earlier phases. The steps of a phase need no reply, only their order:
+    children point at an item before it lists them. A record is unlinked before it is deleted.
+    """
+
+    phase: int
+    step: int
+
+
+TURNS = {
+    "term": Turn(1, 1),
+    "person": Turn(1, 1),
+    "pdf": Turn(1, 1),
+    "scan": Turn(1, 1),
+    "replacement": Turn(1, 1),
+    "credit": Turn(2, 1),
+    "image": Turn(2, 1),
+    "item": Turn(3, 1),
+    "child_patch": Turn(4, 1),
+    "image_edit": Turn(4, 1),
+    "item_patch": Turn(4, 2),
+    "item_edit": Turn(4, 2),
+    "image_delete": Turn(5, 1),
+    "file_delete": Turn(5, 2),
 }
 
 # What a request is about, as the load log records it.
@@ -41,21 +52,26 @@ def of_kind(requests: DataFrame, kind: str | None = None) -> DataFrame:
 
     ``row_id`` is the sheet or list line that asked for a request, and ``seq`` its order within its item.
     """
-    values = {_LOGGED_AS.get(name, name): F.col(name) for name in requests.columns}
+    sources = {_LOGGED_AS.get(name, name): name for name in requests.columns}
     if kind:
-        values["kind"] = F.lit(kind)
-    return requests.select(
-        mapped(values["kind"], {name: phase for name, (phase, _) in PHASES.items()}).alias("phase"),
-        mapped(values["kind"], {name: step for name, (_, step) in PHASES.items()}).alias("step"),
-        *(values.get(name, F.lit(None)).cast(data_type).alias(name) for name, data_type in _REQUEST.items()),
+        requests, sources["kind"] = requests.withColumn("kind", F.lit(kind)), "kind"
+    return requests.selectExpr(
+        *(f"CAST({sources.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in _REQUEST.items())
     )
 
 
-def with_request_ids(requests: DataFrame) -> DataFrame:
-    """Add ``request_id``, a hash of what a request says. It is the same on every run, so a sender can skip repeats."""
-    return requests.withColumn("request_id", F.sha2(F.to_json(F.array(*_CONTENT)), 256)).select(*COLUMNS)
+def with_turns(requests: DataFrame) -> DataFrame:
+    """Add the ``phase`` and ``step`` of each request's kind."""
+    phases = {kind: turn.phase for kind, turn in TURNS.items()}
+    steps = {kind: turn.step for kind, turn in TURNS.items()}
+    return requests.withColumns({"phase": mapped("kind", phases), "step": mapped("kind", steps)})
+
+
+def ready_to_send(requests: DataFrame) -> DataFrame:
+    """Add the turn and the ``request_id``: a hash of what a request says, so that it is the same on every run."""
+    return with_turns(requests).withColumn("request_id", F.sha2(F.to_json(F.array(*_CONTENT)), 256)).select(*COLUMNS)
 
 
 def change_set(*requests: DataFrame) -> DataFrame:
     """Combine the results of ``of_kind``, keeping each distinct request once, at its earliest place."""
-    return first_per_key(with_request_ids(stack(requests)), "request_id", "row_id", "seq").select(*COLUMNS)
+    return first_per_key(ready_to_send(stack(requests)), "request_id", "row_id", "seq").select(*COLUMNS)

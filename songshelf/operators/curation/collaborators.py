@@ -1,6 +1,6 @@
 """Ranking people by how central they are among those credited together.
 
-The people of an item form a team, and two people are neighbors with a weight of the teams that they share. That
+The people of an item form a team, and two people are neighbors with a weight of the items that they share. That
 graph is never built: an anthology with n people would give it n * n edges.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.lists import or_no_entries
 from songshelf.operators.catalog.links import item_credits
-from songshelf.operators.skew import lookup, match_all
+from songshelf.operators.skew import broadcast_if_few, lookup, match_all
 from songshelf.sources.scratch import materialize, materialize_and_measure
 
 _ITERATIONS_PER_WRITE = 5
@@ -19,47 +19,32 @@ def rank_collaborators(
     items: DataFrame, credits: DataFrame, people: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Per person with a neighbor, their ``neighbor_count`` and their weighted PageRank ``score``."""
-    teams = materialize(item_teams(items, credits, people))
-    counts, population = materialize_and_measure(neighbor_counts(teams), F.count("*"))
-    return counts.join(page_rank(teams, max(population, 1), iterations, damping), "person_id")
+    # Teams and people get numbers as they are written, so that the iterations shuffle no long ids.
+    teams = materialize(item_teams(items, credits, people).withColumn("team", F.monotonically_increasing_id()))
+    ranked, population = materialize_and_measure(
+        neighbor_counts(teams).withColumn("person", F.monotonically_increasing_id()), F.count("*")
+    )
+    ties = (F.col("items") * (F.size("members") - 1)).alias("ties")
+    seats = lookup(teams.select("team", "items", ties, F.explode("members").alias("person_id")), ranked, "person_id")
+    scores = _page_rank(materialize(seats.select("team", "items", "ties", "person")), population, iterations, damping)
+    return ranked.join(scores, "person").select("person_id", "neighbor_count", "score")
 
 
 def item_teams(items: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
-    """Each distinct set of two or more existing people who share an item: its ``team`` id, ``members`` and ``items``."""
-    credited = lookup(item_credits(items, credits), people.select(F.col("id").alias("person_id")), "person_id", "left_semi")
+    """Each distinct set of two or more existing people who share an item: its ``members`` and number of ``items``."""
+    existing = people.select(F.col("id").alias("person_id"))
     return (
-        credited.groupBy("item_id")
+        lookup(item_credits(items, credits), existing, "person_id", "left_semi")
+        .groupBy("item_id")
         .agg(F.sort_array(F.collect_set("person_id")).alias("members"))
         .where(F.size("members") > 1)
         .groupBy("members")
-        .agg(F.min("item_id").alias("team"), F.count("*").alias("items"))
+        .agg(F.count("*").alias("items"))
     )
 
 
-def page_rank(teams: DataFrame, population: int, iterations: int, damping: float) -> DataFrame:
-    """Per member of a team, their ``score``. The work per iteration is linear in the number of memberships.
-
-    Everyone offers their score divided by their total edge weight. What a member gets through a team is then the
-    sum of its members' offers without their own.
-    """
-    seats = teams.select(
-        "team", "items", (F.col("items") * (F.size("members") - 1)).alias("ties"), F.explode("members").alias("person_id")
-    )
-    weight = F.sum("ties").alias("weight")
-    received = F.col("items") * (F.sum("offer").over(Window.partitionBy("team")) - F.col("offer"))
-    score = ((1 - damping) / population + damping * F.sum("received")).alias("score")
-
-    scores = seats.groupBy("person_id").agg(F.lit(1 / population).alias("score"), weight)
-    for done in range(1, iterations + 1):
-        offers = scores.select("person_id", (F.col("score") / F.col("weight")).alias("offer"))
-        scores = lookup(seats, offers, "person_id").withColumn("received", received).groupBy("person_id").agg(score, weight)
-        if done % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return scores.select("person_id", "score")
-
-
 def neighbor_counts(teams: DataFrame, small_team: int = 32) -> DataFrame:
-    """Per member of a team, the exact number of distinct people with whom they share one.
+    """Per person among the ``members`` of a ``team``, the exact number of distinct people with whom they share one.
 
     Only in teams of up to ``small_team`` people are a member's partners listed one by one. People who are in the
     same large teams form a circle, and circles are counted against each other by their sizes.
@@ -85,13 +70,36 @@ def neighbor_counts(teams: DataFrame, small_team: int = 32) -> DataFrame:
 
 
 def _neighbors_in_large_teams(circles: DataFrame) -> DataFrame:
-    circles = circles.withColumn("circle_id", F.md5(F.to_json("circle")))
-    seats = circles.groupBy("circle_id", "circle").count().select(F.explode("circle").alias("team"), "circle_id", "count")
+    circles = circles.withColumn("circle_id", F.sha2(F.to_json("circle"), 256))
+    sized = circles.groupBy("circle_id", "circle").count()
+    seats = sized.select(F.explode("circle").alias("team"), "circle_id", "count")
+    others = seats.withColumnRenamed("circle_id", "other_circle")
     reach = (
-        match_all(seats.drop("count"), seats.withColumnRenamed("circle_id", "other_circle"), "team", part_rows=1_000)
+        match_all(seats.drop("count"), others, "team", spread_by="other_circle")
         .select("circle_id", "other_circle", "count")
         .distinct()
         .groupBy("circle_id")
         .agg((F.sum("count") - 1).alias("neighbors"))
     )
     return lookup(circles, reach, "circle_id").select("person_id", "neighbors")
+
+
+def _page_rank(seats: DataFrame, population: int, iterations: int, damping: float) -> DataFrame:
+    """Per ``person`` with a seat in a team, their ``score``. An iteration is linear in the number of seats.
+
+    Everyone offers their score divided by their total edge weight. What a member gets through a team is then the
+    sum of its members' offers without their own, times the team's items.
+    """
+    even_share = 1 / max(population, 1)
+    weight = F.sum("ties").alias("weight")
+    received = F.col("items") * (F.sum("offer").over(Window.partitionBy("team")) - F.col("offer"))
+    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+
+    scores = seats.groupBy("person").agg(F.lit(even_share).alias("score"), weight)
+    for done in range(1, iterations + 1):
+        offers = scores.select("person", (F.col("score") / F.col("weight")).alias("offer"))
+        offered = lookup(seats, broadcast_if_few(offers, population), "person")
+        scores = offered.withColumn("received", received).groupBy("person").agg(score, weight)
+        if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
+            scores = materialize(scores)
+    return scores

@@ -78,8 +78,8 @@ def evaluate(people: DataFrame, credits: DataFrame, items: DataFrame, terms: Dat
     known = cataloged_credits(items, credits, people, terms)
     hidden = known.where(held_out())
     choices = choose_people(hidden.drop("person_id"), known.where(~held_out()), people)
-    judged = hidden.select(*_MENTION, F.col("person_id").alias("meant")).join(choices, _MENTION)
-    return judged.groupBy("status").agg(
+    assessed = hidden.select(*_MENTION, F.col("person_id").alias("meant")).join(choices, _MENTION)
+    return assessed.groupBy("status").agg(
         F.count("*").alias("credit_count"),
         F.avg((F.col("person_id") == F.col("meant")).cast("int")).alias("accuracy"),
         F.avg(1 / F.col("candidate_count")).alias("guessing_accuracy"),
@@ -95,7 +95,7 @@ def cataloged_credits(items: DataFrame, credits: DataFrame, people: DataFrame, t
 
 
 def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
-    """The likeliest person per ``item_id`` and ``title`` of the mentions of homonyms, learned from ``known`` credits."""
+    """The likeliest person per ``item_id`` and ``title`` among mentions of homonyms, given the ``known`` credits."""
     candidates = materialize(_candidates(people, known))
     names = _names(candidates)
     asked = lookup(mentions.select(*_MENTION).distinct(), names.select("title"), "title", "left_semi")
@@ -103,12 +103,13 @@ def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> D
 
     # Only the candidates who share a trait need scoring. The best of the others is either the most credited one, or
     # one without a profile, whom traits that fit no profile speak for.
-    shared = match_all(traits, materialize(_profiles(known, candidates)), ["title", *_TRAIT])
-    unexplained = traits.groupBy(*_MENTION).agg((F.count("trait") * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)).alias("all"))
+    shared = match_all(traits, materialize(_profiles(known, candidates)), ["title", *_TRAIT], spread_by="person_id")
+    surprise = F.count("trait") * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)
+    unexplained = traits.groupBy(*_MENTION).agg(surprise.alias("surprise"))
     others = (
         lookup(unexplained, names, "title")
-        .select(*_MENTION, "all", F.inline("standing_by"))
-        .withColumn("weight", F.when(F.col("items") == 0, F.col("all")).otherwise(0))
+        .select(*_MENTION, "surprise", F.inline("standing_by"))
+        .withColumn("weight", F.when(F.col("items") == 0, F.col("surprise")).otherwise(0))
     )
     scores = stack([shared, others]).groupBy(*_MENTION, "person_id", "items").agg(
         (F.sum(F.col("weight").cast(_EXACT)) + F.log1p("items")).alias("score"),

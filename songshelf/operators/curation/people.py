@@ -25,7 +25,7 @@ def name_key(title: Column) -> Column:
 
 
 def variant_groups(people: DataFrame, credits: DataFrame) -> DataFrame:
-    """The people who share a ``name_key``, with the group's ``preferred_id``: its most credited, then oldest, record."""
+    """The people who share a ``name_key``, with ``preferred_id``: the group's most credited, then oldest, one."""
     uses = credits.groupBy(F.col("field_name").alias("person_id")).agg(F.count("*").alias("credit_count"))
     keyed = people.select(F.col("id").alias("person_id"), "nid", "title", name_key(F.col("title")).alias("name_key"))
     counted = materialize(keyed.join(uses, "person_id", "left").fillna(0, "credit_count")).where("name_key != ''")
@@ -52,7 +52,7 @@ def near_matches(sheet: DataFrame, people: DataFrame) -> DataFrame:
         .where(F.col("distance") >= 0)
         .distinct()
     )
-    matches = match_all(close, known, "spelling")
+    matches = match_all(close, known, "spelling", spread_by="person_id")
     return matches.select("new_title", "person_id", F.col("title").alias("existing_title"), "distance")
 
 

@@ -19,7 +19,6 @@ from songshelf.sources.scratch import materialize
 # The smaller set of a pair decides k: 3 up to the first size, 2 up to the second, then 1. Longer combinations are
 # more selective, but a large set would have too many of them.
 _SIZE_LIMITS = (32, 256)
-_SETS_PER_TASK = 1_000
 
 
 def similar_items(items: DataFrame, threshold: float = 0.8, min_words: int = 6) -> DataFrame:
@@ -30,17 +29,20 @@ def similar_items(items: DataFrame, threshold: float = 0.8, min_words: int = 6)
     if not 0 < threshold <= 1 or min_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and min_words at least 1")
     vocabulary = F.sort_array(F.array_distinct(words("field_full_title", "field_first_line")))
-    worded = items.select("id", vocabulary.alias("words")).withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
+    set_id = F.unhex(F.md5(F.array_join("words", " ")))
+    worded = items.select("id", vocabulary.alias("words")).withColumn("set_id", set_id)
     worded = materialize(worded).where(F.size("words") >= min_words)
 
     sets = worded.groupBy("set_id", "words").agg(F.count("*").alias("copies"))
     sets = materialize(_rarest_first(sets))
-    equal = sets.where(F.col("copies") > 1).select("set_id", F.col("set_id").alias("other_set"), F.lit(1.0).alias("similarity"))
+    equal = sets.where(F.col("copies") > 1).select(
+        "set_id", F.col("set_id").alias("other_set"), F.lit(1.0).alias("similarity")
+    )
     set_pairs = _similar_sets(sets, Fraction(threshold).limit_denominator(10_000), min_words).unionByName(equal)
 
     members = worded.select("set_id", "id")
     firsts = lookup(members, set_pairs, "set_id", "inner")
-    pairs = match_all(firsts, members.toDF("other_set", "other"), "other_set", part_rows=_SETS_PER_TASK)
+    pairs = match_all(firsts, members.toDF("other_set", "other"), "other_set", spread_by="other")
     return pairs.where((F.col("set_id") != F.col("other_set")) | (F.col("id") < F.col("other"))).select(
         F.least("id", "other").alias("item_id"), F.greatest("id", "other").alias("other_id"), "similarity"
     )
@@ -64,9 +66,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction, min_words: int) -> DataF
     smaller = _combinations(sets, with_larger, size, longest)
     larger = _combinations(sets, with_smaller, with_smaller, longest).toDF("other_set", "other_size", "combination")
 
-    in_order = F.struct("size", "set_id") < F.struct(F.col("other_size").alias("size"), F.col("other_set").alias("set_id"))
+    in_order = F.struct("size", "set_id") < F.struct("other_size", "other_set")
     candidates = (
-        match_all(larger, smaller, "combination", part_rows=_SETS_PER_TASK)
+        match_all(larger, smaller, "combination", spread_by="set_id")
         .where(in_order & (F.col("size") >= _share_of(F.col("other_size"), threshold)))
         .select("set_id", "other_set")
         .distinct()

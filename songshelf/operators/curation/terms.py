@@ -45,7 +45,8 @@ def remove_merged_terms(terms: DataFrame, merges: DataFrame) -> DataFrame:
     )
     others = F.array_remove("parent", F.col("id"))
     parents = F.when(F.size(others) > 0, others).otherwise(F.array(F.lit(VIRTUAL)))
-    return moved.withColumn("parent", F.when(became_own_parent, parents).otherwise(F.col("parent"))).select(terms.columns)
+    mended = moved.withColumn("parent", F.when(became_own_parent, parents).otherwise(F.col("parent")))
+    return mended.select(terms.columns)
 
 
 def repoint(table: DataFrame, merges: DataFrame, *fields: str) -> DataFrame:

@@ -16,7 +16,7 @@ from songshelf.functions.json_values import (
     key_count,
     kind_of,
     members,
-    parse_json,
+    parse_object,
     value_at,
 )
 from songshelf.functions.lists import join_cell, or_no_entries
@@ -38,7 +38,7 @@ _ESCAPED_ASCII = r"\\u00[2-7]"
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and its ``shape``: blank, not_json, error, page, single, no_data, bare or unknown."""
     shape = (
-        F.when(~is_object("document"), F.when(is_blank("body"), "blank").otherwise("not_json"))
+        F.when(F.col("document").isNull(), F.when(is_blank("body"), "blank").otherwise("not_json"))
         .when(array_length("document", "$.errors").isNotNull(), "error")
         .when(F.col("envelope").isin("page", "single"), F.col("envelope"))
         .when(F.is_variant_null(value_at("document", "$.data", "variant")), "no_data")
@@ -64,8 +64,8 @@ def validate_documents(documents: DataFrame, *keep: str) -> DataFrame:
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents that are not accepted, with their url, shape and raw body."""
-    verdicts = validate_documents(documents, "fetched_at", "url", "body")
-    return verdicts.where(~F.col("accepted")).select("doc_id", "fetched_at", "url", "shape", "bad_entries", "body")
+    checked = validate_documents(documents, "fetched_at", "url", "body")
+    return checked.where(~F.col("accepted")).select("doc_id", "fetched_at", "url", "shape", "bad_entries", "body")
 
 
 def main_resources(documents: DataFrame, *types: str) -> DataFrame:
@@ -78,7 +78,7 @@ def main_resources(documents: DataFrame, *types: str) -> DataFrame:
 
 def included_resources(documents: DataFrame) -> DataFrame:
     """Every copy of every side-loaded resource, with the ``primary_id`` of the record it was fetched for."""
-    compound = documents.where(_may_mention(['"included"'])).withColumn("document", parse_json("body"))
+    compound = documents.where(_may_mention(['"included"'])).withColumn("document", parse_object("body"))
     compound = compound.withColumn("primary_id", value_at("document", "$.data.id"))
     return _resource_rows(compound, value_at("document", "$.included", f"array<{_RESOURCE}>"), "primary_id")
 
@@ -115,7 +115,7 @@ def resource_table(documents: DataFrame) -> DataFrame:
 def included_table(documents: DataFrame) -> DataFrame:
     """One row per document and side-loaded resource. ``is_latest`` marks the copy of each that was fetched last."""
     copies = included_resources(documents).select(*FETCH_ORDER, "primary_id", *RESOURCE_KEY).distinct()
-    latest = latest_copies(copies, "doc_id", "pos", "primary_id").select("doc_id", "pos", F.lit(True).alias("is_latest"))
+    latest = latest_copies(copies, "doc_id", "pos").select("doc_id", "pos", F.lit(True).alias("is_latest"))
     return copies.join(latest, ["doc_id", "pos"], "left").fillna(False, "is_latest").drop("fetched_at")
 
 
@@ -153,9 +153,9 @@ def _with_envelope(documents: DataFrame) -> DataFrame:
     envelope = (
         F.when(array_length("document", "$.data").isNotNull(), "page")
         .when(is_object("document", "$.data"), "single")
-        .when(is_object("document") & ~has_key("document", "$.data"), "bare")
+        .when(F.col("document").isNotNull() & ~has_key("document", "$.data"), "bare")
     )
-    return documents.withColumn("document", parse_json("body")).withColumn("envelope", envelope)
+    return documents.withColumn("document", parse_object("body")).withColumn("envelope", envelope)
 
 
 def _entries(entry_type: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import bind, record
-from songshelf.functions.json_values import array_length, parse_json, value_at
+from songshelf.functions.json_values import array_length, parse_object, value_at
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import last_per_key, lookup
 from songshelf.sources.scratch import materialize
@@ -27,7 +27,7 @@ def latest_pages(documents: DataFrame) -> DataFrame:
             record(entry_count=array_length(document, "$.data"), next_url=value_at(document, "$.links.next.href"))
         )
 
-    parsed = documents.select("url", "fetched_at", "doc_id", F.inline_outer(bind(parse_json("body"), page)))
+    parsed = documents.select("url", "fetched_at", "doc_id", F.inline_outer(bind(parse_object("body"), page)))
     pages = parsed.where(F.col("entry_count").isNotNull())
     return last_per_key(pages, "url", "fetched_at", "doc_id").select("url", "entry_count", "next_url")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.lists import filled_pieces, or_no_entries
 from songshelf.functions.text import empty_as_null, or_empty
+from songshelf.operators.reshape import enrich
 
 # The value of a sheet's copyright cell that allows the whole piece to be published as a PDF.
 FREE_OF_COPYRIGHT = "noCopyright"
@@ -41,6 +42,11 @@ def asset_manifest(sheet: DataFrame) -> DataFrame:
     )
 
 
+def with_staged_sizes(uploads: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the ``byte_count`` of each upload's staged file; null if the file is absent."""
+    return enrich(uploads, facts.select("asset_path", "byte_count"), "asset_path")
+
+
 def check_assets(manifest: DataFrame, facts: DataFrame) -> DataFrame:
     """Size, SHA-256 and ``status`` (absent, empty, wrong_format or ok) of every distinct file of a manifest."""
     signature = F.when(F.col("kind") == "pdf", F.lit(_PDF_SIGNATURE)).otherwise(F.lit(_JPEG_SIGNATURE))

@@ -21,7 +21,7 @@ def item_links(sheet: DataFrame, terms: DataFrame, people: DataFrame) -> DataFra
         F.coalesce("term_id", derived_term_id()).alias("target_id"),
     )
     credits = person_postings(sheet).drop("piece").distinct()
-    person_links = match_all(credits, person_ids(people), "title", "left").select(
+    person_links = match_all(credits, person_ids(people), "title", "left", spread_by="person_id").select(
         "file_identifier",
         F.col("role").alias("field"),
         F.col("title").alias("name"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.json_values import array_length, parse_json, value_at
+from songshelf.functions.json_values import array_length, parse_object, value_at
 from songshelf.functions.lists import join_cell
 from songshelf.operators.changes import SUBJECT
 from songshelf.operators.skew import first_per_key, lookup
@@ -49,7 +49,7 @@ def first_made(log: DataFrame, kind: str, by: Sequence[str], *columns: str) -> D
 
 def outcomes(log: DataFrame) -> DataFrame:
     """One ``outcome`` per request (ok, no_reply, rejected or unreadable), with the site's error messages."""
-    errors = value_at(parse_json("reply"), "$.errors", "array<struct<detail: string>>")
+    errors = value_at(parse_object("reply"), "$.errors", "array<struct<detail: string>>")
     decoded = log.withColumn("errors", F.when(~succeeded(), errors))
     rejected = F.array_size("errors") > 0
     outcome = (
@@ -78,7 +78,7 @@ def item_report(log: DataFrame) -> DataFrame:
     is_item, made_child = F.col("kind") == "item", F.col("kind").isin(*CHILD_KINDS) & made_record()
     entries = (
         log.where(F.col("file_identifier").isNotNull() & (is_item | made_child | patched_item()))
-        .withColumn("patch", F.when(patched_item(), parse_json("reply")))
+        .withColumn("patch", F.when(patched_item(), parse_object("reply")))
         .select(
             "file_identifier",
             "seq",
@@ -124,7 +124,7 @@ def log_replies(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SIT
     """
     answered = lookup(replies, changes.select("request_id", "kind", *SUBJECT), "request_id", "inner")
     accepted = F.col("http_status").between(200, 299)
-    return answered.withColumn("made", F.when(accepted, parse_json("reply"))).select(
+    return answered.withColumn("made", F.when(accepted, parse_object("reply"))).select(
         "seq",
         "logged_at",
         "kind",

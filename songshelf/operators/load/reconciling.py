@@ -44,7 +44,7 @@ def reconcile_people(sheet: DataFrame, people: DataFrame, terms: DataFrame) -> D
     Items are listed per spelling, so that ``A`` and ``" A"`` show as two rows with the same trimmed ``title``.
     """
     index = item_lists(person_postings(sheet), ["role", "title", "piece"]).drop("piece").distinct()
-    matched = attach_roles(match_all(index, person_ids(people), "title", "left"), terms)
+    matched = attach_roles(match_all(index, person_ids(people), "title", "left", spread_by="person_id"), terms)
     return matched.select(
         "role",
         "title",

@@ -1,23 +1,14 @@
-"""The requests that load a batch into the site.
-
-Each function returns only what is still open: work that the log shows as done is left out, and work that failed
-comes again. So the same call starts a load and continues it.
-"""
+"""The requests that load a batch into the site. Each function takes its open work as ``pending`` gives it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions import payloads
 from songshelf.functions.columns import mapped, record
-from songshelf.functions.lists import collect_in_order, filled_pieces, join_cell
+from songshelf.functions.lists import filled_pieces, join_cell
 from songshelf.functions.text import empty_as_null, or_empty, trim, zero_pad
-from songshelf.operators.load import authorities
-from songshelf.operators.load.assets import asset_manifest
-from songshelf.operators.load.log import CHILD_KINDS, good_entries, made, patched_item
-from songshelf.operators.load.reconciling import TERM_KEY, attach_roles
+from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.reshape import stack
-from songshelf.operators.sheet.indexing import person_postings
-from songshelf.operators.skew import lookup, match_all
 from songshelf.site import (
     CONTENT_VOCABULARY,
     DEFAULT_SITE,
@@ -34,36 +25,23 @@ _NODE_TYPE = "node_type--node_type"
 _CHILD_TYPE = "paragraphs_type--paragraphs_type"
 
 
-def term_requests(sheet: DataFrame, terms: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per term of the sheet that neither the site nor the log has."""
-    return create_terms(_not_yet_made(authorities.new_terms(sheet, terms), log, "term", *TERM_KEY), site)
-
-
-def create_terms(names: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The create request of each ``taxonomy`` and ``name``."""
+def create_terms(mentions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One create request per distinct ``taxonomy`` and ``name``."""
     body = payloads.document(
         type=F.concat(F.lit(TERM_TYPE_PREFIX), "taxonomy"), attributes=record(name=F.col("name"), status=True)
     )
     path = F.concat(F.lit(site.endpoint(TERM_TYPE_PREFIX)), "taxonomy")
-    return names.select(*TERM_KEY, *payloads.request("POST", path, body))
+    return mentions.select(*TERM_KEY).distinct().select("*", *payloads.request("POST", path, body))
 
 
-def person_requests(sheet: DataFrame, people: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per name of the sheet that neither the site nor the log has."""
-    unknown = authorities.new_people(sheet, people).withColumn("name", F.col("title"))
+def create_people(mentions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One create request per distinct ``title``."""
     request = payloads.create_request(site, site.person_type, attributes=record(title=F.col("title"), status=True))
-    return _not_yet_made(unknown, log, "person", "name").select("title", *request)
-
-
-def credit_rows(sheet: DataFrame, people: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per item, role and person. A name that has no id yet gives none, and a homonym gives several."""
-    credits = person_postings(sheet).drop("piece").distinct()
-    identified = attach_roles(match_all(credits, authorities.known_person_ids(people, log), "title"), terms)
-    return identified.select("file_identifier", "role", "title", "person_id", "role_id")
+    return mentions.select("title").distinct().select("*", *request)
 
 
-def credit_requests(credits: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per row of ``credit_rows`` that the log does not have."""
+def create_credits(credits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One create request per credit: a child record that links its ``person_id`` and ``role_id``."""
     request = payloads.create_request(
         site,
         site.credit_type,
@@ -74,29 +52,17 @@ def credit_requests(credits: DataFrame, log: DataFrame, site: Site = DEFAULT_SIT
             field_roles=payloads.to_one(TERM_TYPE_PREFIX + ROLE_VOCABULARY, F.col("role_id")),
         ),
     )
-    still_open = _not_yet_made(credits, log, "credit", "file_identifier", "person_id", "role_id")
-    return still_open.select(*credits.columns, *request)
+    return credits.select("*", *request)
 
 
-def upload_requests(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One upload per file that a sheet row names and the log does not have, in the row's order by ``pos``."""
-    uploaded = good_entries(log, "pdf", "scan").select("kind", "file_identifier", F.col("filename").alias("asset_path"))
-    named = asset_manifest(sheet.where(F.col("file_identifier").isNotNull()))
-    endpoints = {"pdf": site.pdf_upload_path, "scan": site.scan_upload_path}
-    return lookup(named, uploaded.distinct(), uploaded.columns, "left_anti").select(
-        *named.columns, *payloads.upload_request(mapped("kind", endpoints), F.col("asset_path"))
-    )
-
-
-def with_staged_sizes(uploads: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add the ``byte_count`` of each upload's staged file; null if the file is absent."""
-    sized = lookup(uploads, assets.select("asset_path", "byte_count"), "asset_path")
-    return sized.select(*uploads.columns, "byte_count")
+def upload_files(uploads: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One upload request per PDF or scan."""
+    path = mapped("kind", {"pdf": site.pdf_upload_path, "scan": site.scan_upload_path})
+    return uploads.select("*", *payloads.upload_request(path, F.col("asset_path")))
 
 
-def image_requests(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per uploaded scan that has no image record. It keeps the scan's ``seq``: its page order."""
-    scans = good_entries(log, "scan").select("seq", "file_identifier", "filename", F.col("new_id").alias("file_id"))
+def create_images(scans: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One create request per scan: an unrestricted image record that links its ``file_id``."""
     no_text = F.lit(None).cast("string")
     body = payloads.document(
         type=site.image_type,
@@ -107,17 +73,15 @@ def image_requests(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
             paragraph_type=payloads.to_one(_CHILD_TYPE, site.image_type_id),
         ),
     )
-    still_open = _not_yet_made(scans, log, "image", "file_id").distinct()
-    return still_open.select(*scans.columns, *payloads.request("POST", site.endpoint(site.image_type), body))
+    return scans.select("*", *payloads.request("POST", site.endpoint(site.image_type), body))
 
 
-def item_requests(ready_sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per row of a ``load_ready_sheet`` whose item the log does not have.
+def create_items(ready_rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One create request per row of a sheet that has its term and PDF ids.
 
     Empty cells and links without ids are left out. Credits and images are attached later, by the item's patch.
     """
-    rows = _not_yet_made(ready_sheet.where(F.col("file_identifier").isNotNull()), log, "item", "file_identifier")
-    padded = rows.withColumns({name: zero_pad(trim(empty_as_null(name))) for name in ("field_box", "field_item_id")})
+    shelf_mark = {name: zero_pad(trim(empty_as_null(name))) for name in ("field_box", "field_item_id")}
     attributes = {name: empty_as_null(name) for name in ITEM_ATTRIBUTES}
     attributes["field_publish_date_year"] = _json_number(F.col("field_publish_date_year"))
     term_links = {
@@ -136,38 +100,38 @@ def item_requests(ready_sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_S
         ),
     )
     id_lists = [*(f"{field}_id" for field in TERM_FIELDS), "pdf_id"]
-    return padded.select("row_id", "file_identifier", "field_box", "field_item_id", *id_lists, *request)
+    return ready_rows.withColumns(shelf_mark).select("row_id", "file_identifier", *shelf_mark, *id_lists, *request)
 
 
-def child_patches(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One patch per credit and image of an unpatched item, which points the child at the item's number."""
-    children = _children_of(_unpatched_items(log), log).select(
-        "seq", "file_identifier", "kind", F.col("new_id").alias("child_id"), F.col("item_nid").alias("parent_id")
-    )
+def patch_children(children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One patch per credit and image record, which points it at its item's number."""
     types = {"credit": site.credit_type, "image": site.image_type}
     endpoints = {kind: site.endpoint(resource_type) for kind, resource_type in types.items()}
     body = payloads.document(
         type=mapped("kind", types), id=F.col("child_id"), attributes=record(parent_id=F.col("parent_id"))
     )
     path = F.concat(mapped("kind", endpoints), F.lit("/"), "child_id")
-    return children.distinct().select("*", *payloads.request("PATCH", path, body))
+    pointers = children.select(
+        "seq", "file_identifier", "kind", F.col("new_id").alias("child_id"), F.col("item_nid").alias("parent_id")
+    )
+    return pointers.distinct().select("*", *payloads.request("PATCH", path, body))
 
 
-def item_patches(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One patch per created, unpatched item, which lists its credits and images in the order they were made."""
+def patch_items(items: DataFrame, children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One patch per item, which lists its credits and images, possibly none, in the order they were made."""
 
-    def entries(kind: str) -> Column:
-        entry = record(id=F.col("new_id"), target_revision_id=F.col("revision_id"))
-        return collect_in_order(F.when(F.col("kind") == kind, entry), "seq")
+    def of_kind(kind: str) -> Column:
+        return F.filter("children", lambda child: child["kind"] == kind)
 
-    def label(entry: Column) -> Column:
-        return F.concat(entry["id"], F.lit(":"), or_empty(entry["target_revision_id"].cast("string")))
+    def label(child: Column) -> Column:
+        return F.concat(child["id"], F.lit(":"), or_empty(child["target_revision_id"].cast("string")))
 
-    items = _unpatched_items(log)
+    child = F.struct("seq", "kind", F.col("new_id").alias("id"), F.col("revision_id").alias("target_revision_id"))
     listed = (
-        stack([items, _children_of(items, log)])
+        stack([items, children])
         .groupBy("file_identifier", "item_id")
-        .agg(entries("credit").alias("credits"), entries("image").alias("images"))
+        .agg(F.sort_array(F.collect_set(child)).alias("children"))
+        .withColumns({"credits": of_kind("credit"), "images": of_kind("image")})
     )
     return listed.select(
         "file_identifier",
@@ -187,30 +151,7 @@ def item_patches(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def _not_yet_made(wanted: DataFrame, log: DataFrame, kind: str, *key: str) -> DataFrame:
-    return lookup(wanted, good_entries(log, kind).select(*key).distinct(), key, "left_anti")
-
-
 def _json_number(cell: Column) -> Column:
     """A cell as a JSON number without needless decimals, since spreadsheets turn 1897 into 1897.0; else null."""
     numeral = F.regexp_extract(trim(cell.cast("string")), r"\A[-+.eE0-9]+\z", 0)
     return F.when(numeral != "", numeral.try_cast("decimal(38, 18)")).cast("variant")
-
-
-def _unpatched_items(log: DataFrame) -> DataFrame:
-    """``item_id`` and ``item_nid`` of each item that was created but has not had its children attached."""
-    progress = (
-        log.where(F.col("file_identifier").isNotNull() & (made("item") | patched_item()))
-        .groupBy("file_identifier")
-        .agg(
-            F.min(F.when(made("item"), F.struct("seq", "new_id", "nid"))).alias("item"),
-            F.bool_or(patched_item()).alias("patched"),
-        )
-    )
-    unpatched = progress.where(~F.col("patched"))
-    return unpatched.select("file_identifier", F.col("item.new_id").alias("item_id"), F.col("item.nid").alias("item_nid"))
-
-
-def _children_of(items: DataFrame, log: DataFrame) -> DataFrame:
-    children = good_entries(log, *CHILD_KINDS).select("seq", "file_identifier", "kind", "new_id", "revision_id")
-    return lookup(children, items, "file_identifier", "inner")

@@ -3,72 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.operators.changes import change_set, of_kind
-from songshelf.operators.load import requests
+from songshelf.operators.changes import TURNS, change_set, of_kind, with_turns
+from songshelf.operators.load import pending, requests
 from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.load.sheet_ids import load_ready_sheet
 from songshelf.operators.reshape import stack
-from songshelf.operators.sheet.indexing import person_postings, term_postings
 from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, Site
 
-# The progress columns, each with the kinds of request that it counts.
-_COUNTED = {
-    "open_terms": ("term",),
-    "open_people": ("person",),
-    "open_uploads": ("pdf", "scan"),
-    "open_credits": ("credit",),
-    "open_images": ("image",),
-    "open_items": ("item",),
-    "open_patches": ("item_patch",),
-}
-_SHARED_KINDS = ("term", "person")
 
-
-def open_requests(
-    sheet: DataFrame, terms: DataFrame, people: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE
-) -> DataFrame:
-    """Every create, upload and item patch that is still open, once for each item that waits for it."""
-    term_uses = term_postings(sheet).select("file_identifier", *TERM_KEY).distinct()
-    name_uses = person_postings(sheet).select("file_identifier", "title").distinct()
-    new_terms = lookup(term_uses, requests.term_requests(sheet, terms, log, site), TERM_KEY, "inner")
-    new_people = lookup(name_uses, requests.person_requests(sheet, people, log, site), "title", "inner")
-    credits = requests.credit_rows(sheet, people, terms, log)
-    return stack(
-        [
-            of_kind(new_terms, "term"),
-            of_kind(new_people, "person"),
-            of_kind(requests.upload_requests(sheet, log, site)),
-            of_kind(requests.credit_requests(credits, log, site), "credit"),
-            of_kind(requests.image_requests(log, site), "image"),
-            of_kind(requests.item_requests(load_ready_sheet(sheet, terms, log), log, site), "item"),
-            of_kind(requests.item_patches(log, site), "item_patch"),
-        ]
-    )
-
-
-def load_progress(sheet: DataFrame, still_open: DataFrame) -> DataFrame:
-    """Per item of the sheet, its open requests by kind, and ``next_phase``; null for a finished item."""
+def load_progress(sheet: DataFrame, terms: DataFrame, people: DataFrame, log: DataFrame) -> DataFrame:
+    """Per item of the sheet, the requests that it still waits for, and its ``next_phase``; null once it is finished."""
+    new_terms = pending.term_mentions(sheet, terms, log).select("file_identifier", *TERM_KEY).distinct()
+    new_people = pending.name_mentions(sheet, people, log).select("file_identifier", "title").distinct()
+    work = [
+        ("open_terms", "term", new_terms),
+        ("open_people", "person", new_people),
+        ("open_uploads", "scan", pending.uploads(sheet, log)),
+        ("open_credits", "credit", pending.credits(sheet, people, terms, log)),
+        ("open_images", "image", pending.scans(log)),
+        ("open_items", "item", pending.sheet_rows(sheet, log)),
+        ("open_patches", "item_patch", pending.unpatched_items(log)),
+    ]
+    waiting = [
+        rows.select("file_identifier", F.lit(kind).alias("kind"), F.lit(TURNS[kind].phase).alias("phase"))
+        for _, kind, rows in work
+    ]
     listed = sheet.where(F.col("file_identifier").isNotNull()).select("file_identifier", F.lit(True).alias("listed"))
-    progress = (
-        stack([listed, still_open.select("file_identifier", "kind", "phase")])
-        .groupBy("file_identifier")
-        .agg(
-            *(F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in _COUNTED.items()),
+    progress = stack([*waiting, listed]).groupBy("file_identifier")
+    return (
+        progress.agg(
+            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind, _ in work),
             F.min("phase").alias("next_phase"),
             F.bool_or("listed").alias("listed"),
         )
+        .where("listed")
+        .drop("listed")
     )
-    return progress.where("listed").drop("listed")
 
 
-def next_changes(still_open: DataFrame, progress: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The change set with each item's requests of its next phase.
+def next_changes(
+    sheet: DataFrame,
+    terms: DataFrame,
+    people: DataFrame,
+    log: DataFrame,
+    progress: DataFrame,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """The change set with each item's requests of the next phase that ``progress`` gives it.
 
     A term or person that several items wait for is asked for once. An item's patch comes with those of its children.
     """
-    waiting = still_open.unionByName(of_kind(requests.child_patches(log, site), "child_patch"))
-    phases = progress.select("file_identifier", F.col("next_phase").alias("phase"))
-    ready = lookup(waiting, phases, phases.columns, "left_semi")
-    owner = F.when(~F.col("kind").isin(*_SHARED_KINDS), F.col("file_identifier"))
-    return change_set(ready.withColumn("file_identifier", owner))
+    first_phase = [
+        of_kind(requests.create_terms(pending.term_mentions(sheet, terms, log), site), "term"),
+        of_kind(requests.create_people(pending.name_mentions(sheet, people, log), site), "person"),
+        of_kind(requests.upload_files(pending.uploads(sheet, log), site)),
+    ]
+    children = pending.unattached_children(log)
+    later_phases = [
+        of_kind(requests.create_credits(pending.credits(sheet, people, terms, log), site), "credit"),
+        of_kind(requests.create_images(pending.scans(log), site), "image"),
+        of_kind(requests.create_items(load_ready_sheet(pending.sheet_rows(sheet, log), terms, log), site), "item"),
+        of_kind(requests.patch_children(children, site), "child_patch"),
+        of_kind(requests.patch_items(pending.unpatched_items(log), children, site), "item_patch"),
+    ]
+    due = progress.select("file_identifier", F.col("next_phase").alias("phase"))
+    return change_set(*first_phase, lookup(with_turns(stack(later_phases)), due, due.columns, "left_semi"))

@@ -21,11 +21,12 @@ def term_ids_by_item(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> Data
     """Per item, ``<field>_id`` for each term field: the ids of its terms, ordered by name and id."""
 
     def id_list(field: str) -> Column:
-        named = F.sort_array(F.collect_set(F.when(F.col("field") == field, F.struct("name", "term_id"))))
-        return F.when(F.size(named) > 0, join_cell(named["term_id"])).alias(f"{field}_id")
+        named = F.filter("terms", lambda term: term["field"] == field)
+        return F.when(F.array_contains("terms.field", field), join_cell(named["term_id"])).alias(f"{field}_id")
 
     matched = lookup(term_postings(sheet), known_term_ids(terms, log), TERM_KEY)
-    return matched.groupBy("file_identifier").agg(*map(id_list, TERM_FIELDS))
+    used = F.sort_array(F.collect_set(F.struct("name", "term_id", "field"))).alias("terms")
+    return matched.groupBy("file_identifier").agg(used).select("file_identifier", *map(id_list, TERM_FIELDS))
 
 
 def credit_ids_by_item(log: DataFrame) -> DataFrame:

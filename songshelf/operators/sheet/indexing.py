@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import mapped
 from songshelf.functions.lists import join_cell, split_cell
 from songshelf.functions.text import trim
-from songshelf.operators.skew import aggregate_in_parts
+from songshelf.operators.skew import group_in_parts
 from songshelf.site import ROLE_FIELDS, TERM_FIELDS
 
 INDEXED_FIELDS = (*ROLE_FIELDS, *TERM_FIELDS)
@@ -60,8 +60,9 @@ def item_lists(mentions: DataFrame, by: Sequence[str], max_items: int = MAX_ITEM
     and no task has to hold an unbounded list.
     """
     pairs = mentions.select(*by, "file_identifier").distinct()
-    keys = join_cell(F.sort_array(F.collect_list("file_identifier")))
-    return aggregate_in_parts(pairs, by, max_items, keys.alias("file_identifiers"), F.count("*").alias("item_count"))
+    keys = join_cell(F.sort_array(F.collect_list("file_identifier"))).alias("file_identifiers")
+    count = F.count("*").alias("item_count")
+    return group_in_parts(pairs, by, keys, count, spread_by="file_identifier", part_rows=max_items)
 
 
 def invert_indexes(

@@ -4,7 +4,7 @@ Catalog keys are very uneven: most items are for piano, many credits go to "Anon
 ``cover.jpg``. These helpers give the same rows as a plain join or window, without sending a whole key to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from songshelf.functions.columns import ColumnOrName, quoted
 
 Keys = str | Sequence[str]
 
-# The list of heavy keys is the only thing that this library broadcasts by hand. It has at most this many rows of
-# two numbers each. A key beyond it is lighter than all of these, and is processed whole.
-MAX_HEAVY_KEYS = 100_000
+# All that this library broadcasts by hand is rows of a few numbers, and at most this many: a few megabytes.
+MAX_BROADCAST_ROWS = 100_000
 _RANKING_LANES = 256
+_FINGERPRINT = ["_key_high", "_key_low"]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -37,28 +37,35 @@ def flag_matches(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def match_all(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", part_rows: int = 10_000) -> DataFrame:
+def broadcast_if_few(numbers: DataFrame, row_count: int) -> DataFrame:
+    """A table of a few numeric columns, marked for broadcast if its counted rows are few enough."""
+    return F.broadcast(numbers) if row_count <= MAX_BROADCAST_ROWS else numbers
+
+
+def match_all(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, spread_by: str, part_rows: int = 1_000
+) -> DataFrame:
     """Inner or left join to a ``table`` that may itself have very many rows for a key.
 
-    Such a key's table rows are dealt into parts of about ``part_rows``, and the rows that ask for it go to each part.
+    Such a key's table rows are dealt, by their ``spread_by`` column, into parts of about ``part_rows``, and the rows
+    that ask for the key go to each part. This spreads the join's output, which Spark cannot measure in advance.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"match_all does inner and left joins, not {how!r}")
     keys = _names(on)
-    heavy = _heavy_keys(table, keys, part_rows)
-    parts = _deal(table, keys, heavy).withColumn("_matched", F.lit(True))
-    asking = _with_part_count(rows, keys, heavy).withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    )
-    joined = asking.join(parts, [*keys, "_part"], how)
+    heavy = _heavy_keys(table.dropna(subset=keys), keys, part_rows)
+    parts = _deal(table, keys, heavy, spread_by).withColumn("_matched", F.lit(True))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    joined = _with_part_count(rows, keys, heavy).withColumn("_part", every_part).join(parts, [*keys, "_part"], how)
     # A split key has matches, so a part that happens to be empty must not report it as unmatched.
     return joined.where(F.col("_matched") | (F.col("_parts") == 1)).drop("_part", "_parts", "_matched")
 
 
-def aggregate_in_parts(rows: DataFrame, by: Keys, part_rows: int, *aggregates: Column) -> DataFrame:
+def group_in_parts(rows: DataFrame, by: Keys, *aggregates: Column, spread_by: str, part_rows: int) -> DataFrame:
     """Aggregate by key, giving a key with more than ``part_rows`` rows one result per part of about that size."""
     keys = _names(by)
-    return _deal(rows, keys, _heavy_keys(rows, keys, part_rows)).groupBy(*keys, "_part").agg(*aggregates).drop("_part")
+    dealt = _deal(rows, keys, _heavy_keys(rows, keys, part_rows), spread_by)
+    return dealt.groupBy(*keys, "_part").agg(*aggregates).drop("_part")
 
 
 def first_per_key(rows: DataFrame, by: Keys, *order: ColumnOrName) -> DataFrame:
@@ -88,23 +95,30 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _pick(rows, keys, choose, order) -> DataFrame:
+def _pick(rows: DataFrame, keys: list[str], choose: Callable, order: Sequence[ColumnOrName]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*map(quoted, others)), F.struct(*order)).alias("_row"))
     return chosen.select(*keys, "_row.*")
 
 
+def _fingerprint(keys: list[str]) -> list[Column]:
+    """128 bits that stand for a key of any length."""
+    return [F.xxhash64(F.lit(seed), *keys).alias(name) for seed, name in enumerate(_FINGERPRINT)]
+
+
 def _heavy_keys(rows: DataFrame, keys: list[str], part_rows: int) -> DataFrame:
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-    return sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), "_key").limit(MAX_HEAVY_KEYS)
+    """The keys to split, with their number of ``_parts``. A key beyond the heaviest is simply processed whole."""
+    parts = F.ceil(F.count("*") / part_rows).alias("_parts")
+    sizes = rows.groupBy(*_fingerprint(keys)).agg(parts)
+    return sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *_FINGERPRINT).limit(MAX_BROADCAST_ROWS)
 
 
 def _with_part_count(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
-    counted = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(heavy), "_key", "left")
-    return counted.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop("_key")
+    counted = rows.select("*", *_fingerprint(keys)).join(F.broadcast(heavy), _FINGERPRINT, "left")
+    return counted.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop(*_FINGERPRINT)
 
 
-def _deal(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
+def _deal(rows: DataFrame, keys: list[str], heavy: DataFrame, spread_by: str) -> DataFrame:
     """Add ``_part``. It depends only on the row's values, so a task that runs again deals its rows the same way."""
-    part = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
+    part = F.pmod(F.xxhash64(spread_by), F.col("_parts"))
     return _with_part_count(rows, keys, heavy).withColumn("_part", part).drop("_parts")

@@ -72,7 +72,7 @@ REPLACE_IMAGES_SQL = f"""
         FROM work_lists w LEFT JOIN site_files f ON f.id = file_id LEFT JOIN site_images m ON m.id = paragraph_id
             LEFT JOIN uploads u ON u.filename = w.filename
         WHERE kind = 'replace_image'),
-    judged AS (
+    assessed AS (
         SELECT *, coalesce(obstacle, CASE WHEN EXISTS (
             FROM checked e WHERE e.obstacle IS NULL AND e.row_id < c.row_id
                 AND (e.old_id = c.old_id OR e.paragraph_id = c.paragraph_id)
@@ -81,7 +81,7 @@ REPLACE_IMAGES_SQL = f"""
     SELECT row_id, paragraph_id, old_id, status, old_filename, old_uri, old_filesize, new_id,
         file->>'$.filename' AS new_filename, file->>'$.uri.url' AS new_uri,
         (file->>'$.filesize')::BIGINT AS new_filesize
-    FROM judged j LEFT JOIN uploads u ON u.filename = j.filename AND status = 'replaced'"""
+    FROM assessed j LEFT JOIN uploads u ON u.filename = j.filename AND status = 'replaced'"""
 
 
 def audit_image_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ DELETE_ITEM_IMAGES_SQL = f"""
     asked AS (
         SELECT DISTINCT *, EXISTS (FROM image_links l WHERE l.item_id = a.item_id AND l.image_id = a.image_id) AS listed
         FROM (SELECT item_id, unnest(string_split(paragraph_id, '|')) AS image_id FROM lines) a WHERE image_id <> ''),
-    judged AS (
+    assessed AS (
         SELECT item_id, string_agg(image_id, '|' ORDER BY image_id) FILTER (listed) AS removed,
             string_agg(image_id, '|' ORDER BY image_id) FILTER (NOT listed) AS skipped
         FROM asked GROUP BY ALL),
@@ -134,7 +134,7 @@ DELETE_ITEM_IMAGES_SQL = f"""
     SELECT item_id, id IS NOT NULL AS item_found, coalesce(removed, '') AS removed_ids,
         coalesce(skipped, '') AS skipped_ids, CASE WHEN item_found THEN coalesce(remaining, '') END AS remaining_images
     FROM (SELECT DISTINCT item_id FROM lines) LEFT JOIN site_items ON id = item_id
-        LEFT JOIN judged USING (item_id) LEFT JOIN rest USING (item_id)"""
+        LEFT JOIN assessed USING (item_id) LEFT JOIN rest USING (item_id)"""
 
 
 def release_public_domain(spark: SparkSession, data_dir: str) -> DataFrame:

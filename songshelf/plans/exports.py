@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from songshelf.functions.lists import join_or_null
-from songshelf.operators.export import documents, flattening, paging, relationships, versions
+from songshelf.operators.catalog.searching import ITEM_LISTS, flat_items
+from songshelf.operators.export import documents, flattening, paging, relationships, snapshot, versions
 from songshelf.plans.sql_parts import RESOURCES, joined, trim
 from songshelf.sources.tables import read_table
 
@@ -111,12 +112,15 @@ def export_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.item_sheet(_documents(spark, data_dir))
 
 
+_ITEM_ATTRIBUTES = [
+    f"(entry->>'$.attributes.{name}')::{data_type} AS {name}" for name, data_type in flattening.ITEM_COLUMNS.items()
+]
 _TYPED_LINK = "(link->>'$.type') || ':::' || (link->>'$.id')"
 
 EXPORT_ITEMS_SQL = f"""
     WITH {RESOURCES}
     SELECT id, resource_type,
-        {", ".join(f"(entry->>'$.attributes.{name}')::{kind} AS {name}" for name, kind in flattening.ITEM_COLUMNS.items())},
+        {", ".join(_ITEM_ATTRIBUTES)},
         {", ".join(f"{joined(_link_values_sql(name, _TYPED_LINK))} AS {name}" for name in flattening.ITEM_LINKS)}
     FROM latest WHERE resource_type = 'node--collection_item'"""
 
@@ -174,6 +178,32 @@ EXPORT_RESTRICTED_IMAGES_SQL = f"""
     WHERE resource_type = 'paragraph--collection_item_image' AND (entry->>'$.attributes.field_restricted') = 'true'"""
 
 
+def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported file records, with the name, address, media type and size of each."""
+    files = snapshot.site_table(_documents(spark, data_dir), "site_files")
+    return files.select("id", "filename", "uri.url", "filemime", "filesize")
+
+
+EXPORT_FILES_SQL = f"""
+    WITH {RESOURCES}
+    SELECT id, entry->>'$.attributes.filename' AS filename, entry->>'$.attributes.uri.url' AS url,
+        entry->>'$.attributes.filemime' AS filemime, (entry->>'$.attributes.filesize')::BIGINT AS filesize
+    FROM latest WHERE resource_type = 'file--file'"""
+
+
+def export_item_link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported items with each list of links as bare ids, in the form that searches give and edit lists take."""
+    items = flat_items(snapshot.site_table(_documents(spark, data_dir), "site_items"))
+    return items.select("item_id", "nid", "title", *ITEM_LISTS)
+
+
+EXPORT_ITEM_LINK_IDS_SQL = f"""
+    WITH {RESOURCES}
+    SELECT id AS item_id, (entry->>'$.attributes.nid')::BIGINT AS nid, entry->>'$.attributes.title' AS title,
+        {", ".join(f"{joined(_link_values_sql(name))} AS {name}" for name in ITEM_LISTS)}
+    FROM latest WHERE resource_type = 'node--collection_item'"""
+
+
 def merge_export_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every item after the export is merged in, and whether it was inserted, updated or kept."""
     merged = versions.merge_items(read_table(spark, data_dir, "site_items"), _documents(spark, data_dir))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songshelf.operators.load import assets, requests, resuming, sheet_ids
+from songshelf.operators.load import assets, pending, requests, resuming, sheet_ids
 from songshelf.operators.load.log import item_report, outcomes
 from songshelf.plans.sql_parts import LOG_ENTRIES, SHEET_PIECES, trim, zero_pad
 from songshelf.sources.assets import facts_from_table
 from songshelf.sources.schemas import ITEM_ATTRIBUTES
+from songshelf.sources.scratch import materialize
 from songshelf.sources.tables import read_table, read_tables
 
 _LINE = ("row_id", "file_identifier")
@@ -111,7 +112,8 @@ LOAD_READY_SHEET_SQL = f"""
 
 def create_term_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request for each term of the sheet that neither the site nor the log has."""
-    return requests.term_requests(*read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log"))
+    sheet, terms, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log")
+    return requests.create_terms(pending.term_mentions(sheet, terms, log))
 
 
 CREATE_TERM_REQUESTS_SQL = f"""
@@ -126,7 +128,8 @@ CREATE_TERM_REQUESTS_SQL = f"""
 
 def create_person_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request for each credited name that neither the site nor the log has."""
-    return requests.person_requests(*read_tables(spark, data_dir, "load_sheet", "site_people", "load_log"))
+    sheet, people, log = read_tables(spark, data_dir, "load_sheet", "site_people", "load_log")
+    return requests.create_people(pending.name_mentions(sheet, people, log))
 
 
 CREATE_PERSON_REQUESTS_SQL = f"""
@@ -141,7 +144,7 @@ CREATE_PERSON_REQUESTS_SQL = f"""
 
 def credit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item-role-person credits of the sheet that have a person id, whether or not they are made yet."""
-    return requests.credit_rows(*read_tables(spark, data_dir, "load_sheet", "site_people", "site_terms", "load_log"))
+    return pending.all_credits(*read_tables(spark, data_dir, "load_sheet", "site_people", "site_terms", "load_log"))
 
 
 CREDIT_ROWS_SQL = f"""
@@ -155,7 +158,8 @@ CREDIT_ROWS_SQL = f"""
 
 def create_credit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request for each item-role-person credit that the log does not have."""
-    return requests.credit_requests(credit_rows(spark, data_dir), read_table(spark, data_dir, "load_log"))
+    tables = read_tables(spark, data_dir, "load_sheet", "site_people", "site_terms", "load_log")
+    return requests.create_credits(pending.credits(*tables))
 
 
 CREATE_CREDIT_REQUESTS_SQL = f"""
@@ -174,7 +178,7 @@ CREATE_CREDIT_REQUESTS_SQL = f"""
 def upload_asset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open uploads of each sheet row: its PDF if that is free of copyright, then its scans in page order."""
     sheet, log, staged = read_tables(spark, data_dir, "load_sheet", "load_log", "staged_assets")
-    return requests.with_staged_sizes(requests.upload_requests(sheet, log), facts_from_table(staged))
+    return assets.with_staged_sizes(requests.upload_files(pending.uploads(sheet, log)), facts_from_table(staged))
 
 
 UPLOAD_ASSET_REQUESTS_SQL = f"""
@@ -205,7 +209,7 @@ READ_STAGED_ASSETS_SQL = f"""
 
 def create_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request for the image record of each uploaded scan that has none yet."""
-    return requests.image_requests(read_table(spark, data_dir, "load_log"))
+    return requests.create_images(pending.scans(read_table(spark, data_dir, "load_log")))
 
 
 CREATE_IMAGE_REQUESTS_SQL = f"""
@@ -226,7 +230,11 @@ CREATE_IMAGE_REQUESTS_SQL = f"""
 
 def create_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request, with all its attributes and links, for each sheet row whose item is not made yet."""
-    return requests.item_requests(load_ready_sheet(spark, data_dir), read_table(spark, data_dir, "load_log"))
+    sheet, terms, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log")
+    ready = sheet_ids.add_ids(
+        pending.sheet_rows(sheet, log), sheet_ids.term_ids_by_item(sheet, terms, log), sheet_ids.asset_ids_by_item(log)
+    )
+    return requests.create_items(ready)
 
 
 CREATE_ITEM_REQUESTS_SQL = f"""
@@ -257,7 +265,7 @@ CREATE_ITEM_REQUESTS_SQL = f"""
 
 def patch_child_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patches that point the credit and image records of each unpatched item at its number."""
-    return requests.child_patches(read_table(spark, data_dir, "load_log"))
+    return requests.patch_children(pending.unattached_children(read_table(spark, data_dir, "load_log")))
 
 
 PATCH_CHILD_PARENTS_SQL = f"""
@@ -271,7 +279,8 @@ PATCH_CHILD_PARENTS_SQL = f"""
 
 def patch_item_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch that gives each unpatched item its ordered credit and image links."""
-    return requests.item_patches(read_table(spark, data_dir, "load_log"))
+    log = read_table(spark, data_dir, "load_log")
+    return requests.patch_items(pending.unpatched_items(log), pending.unattached_children(log))
 
 
 PATCH_ITEM_CHILDREN_SQL = f"""
@@ -295,8 +304,7 @@ PATCH_ITEM_CHILDREN_SQL = f"""
 
 def resume_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each item of a stopped load still needs, and the phase in which it goes on."""
-    sheet, terms, people, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log")
-    return resuming.load_progress(sheet, resuming.open_requests(sheet, terms, people, log))
+    return resuming.load_progress(*read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log"))
 
 
 RESUME_BATCH_LOAD_SQL = f"""
@@ -322,6 +330,31 @@ RESUME_BATCH_LOAD_SQL = f"""
     GROUP BY file_identifier"""
 
 
+def next_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct requests that a stopped load can send now, with the phase and step of each."""
+    tables = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log")
+    changes = resuming.next_changes(*tables, materialize(resuming.load_progress(*tables)))
+    return changes.select("phase", "step", "kind", "file_identifier", "filename", "method", "path", "body")
+
+
+NEXT_LOAD_REQUESTS_SQL = f"""
+    WITH later AS (
+        SELECT 2 AS phase, 1 AS step, 'credit' AS kind, * EXCLUDE (role) FROM ({CREATE_CREDIT_REQUESTS_SQL})
+        UNION BY NAME SELECT 2 AS phase, 1 AS step, 'image' AS kind, * EXCLUDE (seq) FROM ({CREATE_IMAGE_REQUESTS_SQL})
+        UNION BY NAME SELECT 3 AS phase, 1 AS step, 'item' AS kind, * EXCLUDE (row_id) FROM ({CREATE_ITEM_REQUESTS_SQL})
+        UNION BY NAME SELECT 4 AS phase, 1 AS step, 'child_patch' AS kind, * EXCLUDE (seq, kind)
+            FROM ({PATCH_CHILD_PARENTS_SQL})
+        UNION BY NAME SELECT 4 AS phase, 2 AS step, 'item_patch' AS kind, * FROM ({PATCH_ITEM_CHILDREN_SQL}))
+    SELECT phase, step, kind, file_identifier, filename, method, path, body
+    FROM (SELECT 1 AS phase, 1 AS step, 'term' AS kind, * FROM ({CREATE_TERM_REQUESTS_SQL})
+          UNION BY NAME SELECT 1 AS phase, 1 AS step, 'person' AS kind, * FROM ({CREATE_PERSON_REQUESTS_SQL})
+          UNION BY NAME SELECT 1 AS phase, 1 AS step, asset_path AS filename, * EXCLUDE (row_id, pos)
+              FROM ({UPLOAD_ASSET_REQUESTS_SQL})
+          UNION BY NAME SELECT * FROM later
+              SEMI JOIN (SELECT *, next_phase AS phase FROM ({RESUME_BATCH_LOAD_SQL}))
+              USING (file_identifier, phase))"""
+
+
 def item_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, whether it was created and whether the site attached as many children as were made."""
     return item_report(read_table(spark, data_dir, "load_log"))

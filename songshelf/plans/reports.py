@@ -9,7 +9,8 @@ from songshelf.sources.tables import read_table, read_tables
 
 def term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each term is used, unused ones included, to guide pruning."""
-    return summaries.term_usage(*read_tables(spark, data_dir, "site_terms", "site_items", "site_credits", "site_images"))
+    tables = ("site_terms", "site_items", "site_credits", "site_images")
+    return summaries.term_usage(*read_tables(spark, data_dir, *tables))
 
 
 TERM_USAGE_SQL = f"""

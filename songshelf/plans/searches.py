@@ -125,7 +125,8 @@ FIRST_ITEMS_PER_SUBJECT_SQL = f"""
 
 def expand_item_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's credits, followed to the people and roles that they name."""
-    return links.expand_credits(*read_tables(spark, data_dir, "site_items", "site_credits", "site_people", "site_terms"))
+    tables = ("site_items", "site_credits", "site_people", "site_terms")
+    return links.expand_credits(*read_tables(spark, data_dir, *tables))
 
 
 EXPAND_ITEM_CREDITS_SQL = f"""

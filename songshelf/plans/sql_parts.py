@@ -79,7 +79,8 @@ RESOURCES = """
         WHERE resource_type IS NOT NULL AND id IS NOT NULL),
     latest AS (
         SELECT * FROM resources
-        QUALIFY row_number() OVER (PARTITION BY resource_type, id ORDER BY fetched_at DESC, doc_id DESC, pos DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY resource_type, id ORDER BY fetched_at DESC, doc_id DESC, pos DESC) = 1)"""
 
 ITEM_LINKS = """
     subject_links AS (

@@ -24,7 +24,8 @@ def stream_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_NEW_TERMS_SQL = f"""
     WITH {SHEET_PIECES}
     SELECT p.taxonomy, piece AS name, count(DISTINCT file_identifier) AS item_count,
-        make_timestamp(epoch_us(min(received_at))) AS first_seen, make_timestamp(epoch_us(max(received_at))) AS last_seen
+        make_timestamp(epoch_us(min(received_at))) AS first_seen,
+        make_timestamp(epoch_us(max(received_at))) AS last_seen
     FROM pieces p ANTI JOIN site_terms t ON t.taxonomy = p.taxonomy AND t.name = piece
     WHERE p.taxonomy IS NOT NULL AND piece <> '' GROUP BY ALL"""
 

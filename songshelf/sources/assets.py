@@ -16,7 +16,9 @@ from songshelf.sources import files
 from songshelf.sources.tables import read_input
 
 _FACTS = "asset_path string, byte_count bigint, sha256 string, head binary"
-_ARROW_FACTS = pa.schema({"asset_path": pa.string(), "byte_count": pa.int64(), "sha256": pa.string(), "head": pa.binary()})
+_ARROW_FACTS = pa.schema(
+    {"asset_path": pa.string(), "byte_count": pa.int64(), "sha256": pa.string(), "head": pa.binary()}
+)
 _HEAD_BYTES = 8
 _CHUNK_BYTES = 1 << 20
 _HADOOP_SCHEMES = {"file:": "", "s3a:": "s3:"}
@@ -39,7 +41,9 @@ def facts_from_table(assets: DataFrame) -> DataFrame:
     )
 
 
-def facts_from_folder(manifest: DataFrame, folder: str, known_as: str | None = None, sizes_only: bool = False) -> DataFrame:
+def facts_from_folder(
+    manifest: DataFrame, folder: str, known_as: str | None = None, sizes_only: bool = False
+) -> DataFrame:
     """The facts of each ``asset_path`` of the manifest that is a file in a shared folder.
 
     A sheet names files as the cataloger's machine sees them, so ``known_as`` is its name for the folder, if that

@@ -15,7 +15,7 @@ from songshelf.sources.stored import resolve
 from songshelf.sources.tables import empty_table
 
 _INDEX_NAME = re.compile(r"AggregatedBy(.+)\.csv")
-_COLUMNS = {"field": "string", "title": "string", "name": "string", "file_identifiers": "string", "item_count": "bigint"}
+_COLUMNS = {**dict.fromkeys(["field", "title", "name", "file_identifiers"], "string"), "item_count": "bigint"}
 _RENAMES = {"fileIdentifier": "file_identifiers", "count": "item_count"}
 
 

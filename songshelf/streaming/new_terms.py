@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from songshelf.operators.changes import of_kind, with_request_ids
+from songshelf.operators.changes import of_kind, ready_to_send
 from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.load.requests import create_terms
 from songshelf.operators.reshape import stack
@@ -38,7 +38,7 @@ def writers(sheets: DataFrame, terms: DataFrame, store: str, site: Site = DEFAUL
             F.max("received_at").alias("last_seen"),
         )
     )
-    requests = with_request_ids(of_kind(create_terms(unknown.select(*TERM_KEY).dropDuplicates(), site), "term"))
+    requests = ready_to_send(of_kind(create_terms(unknown, site), "term"))
     request_writer = requests.writeStream.format("json").option("path", files.child(store, REQUESTS_FOLDER))
     return [into_table(tally, NEW_TERMS, store), checkpointed(request_writer, store, REQUESTS_FOLDER)]
 

@@ -37,13 +37,13 @@ def writers(lists: DataFrame, items: DataFrame, terms: DataFrame, store: str) ->
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         asked = lookup(resolve_subjects(batch, terms), current, "item_id")
-        judged = asked.select("item_id", "subject_id", "requested_at", "row_id", "name", problem, is_new).persist()
+        assessed = asked.select("item_id", "subject_id", "requested_at", "row_id", "name", problem, is_new).persist()
         try:
-            added = judged.where("is_new").select(*ADDED_LINKS.key, *ADDED_LINKS.order)
+            added = assessed.where("is_new").select(*ADDED_LINKS.key, *ADDED_LINKS.order)
             ADDED_LINKS.upsert(ADDED_LINKS.pick_rows(added), store)
-            QUARANTINE.upsert(judged.where(F.col("problem").isNotNull()).drop("subject_id", "is_new"), store)
+            QUARANTINE.upsert(assessed.where(F.col("problem").isNotNull()).drop("subject_id", "is_new"), store)
         finally:
-            judged.unpersist()
+            assessed.unpersist()
 
     additions = lists.where(F.col("kind") == "add_subjects").select("row_id", "requested_at", "item_id", "subjects")
     return [for_each_batch(additions, store, ADDED_LINKS.name, upsert)]

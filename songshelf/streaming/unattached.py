@@ -1,6 +1,6 @@
 """Alerts for uploaded scans that get no image record in time.
 
-Only the logged times decide, and entries may arrive in any order. So a verdict is not final: it is revised when an
+Only the logged times decide, and entries may arrive in any order. So an alert is not final: it is withdrawn when an
 image entry turns up late.
 """
 
@@ -15,8 +15,8 @@ from songshelf.sources.stored import KeyedTable
 from songshelf.streaming.running import into_table
 
 GRACE = timedelta(minutes=10)
-VERDICTS = KeyedTable(
-    name="scan_verdicts",
+SCAN_STATES = KeyedTable(
+    name="scan_states",
     columns="seq bigint, logged_at timestamp, file_identifier string, filename string, file_id string,"
     " due_at timestamp, attached boolean, batch_id bigint",
     key=["seq"],
@@ -24,7 +24,9 @@ VERDICTS = KeyedTable(
 )
 
 
-def writers(log: DataFrame, store: str, grace: timedelta = GRACE, max_lateness: str | None = None) -> list[DataStreamWriter]:
+def writers(
+    log: DataFrame, store: str, grace: timedelta = GRACE, max_lateness: str | None = None
+) -> list[DataStreamWriter]:
     """The query groups a file's entries into time slots as long as ``grace``.
 
     A scan is attached if the last image of its own slot is not before it, or if the first image of the next slot is
@@ -50,15 +52,15 @@ def writers(log: DataFrame, store: str, grace: timedelta = GRACE, max_lateness:
     )
     due_at = F.col("logged_at") + F.lit(grace)
     attached = ((F.col("last_image") >= F.col("logged_at")) | (F.col("next_image") <= due_at)).eqNullSafe(True)
-    verdicts = slots.select("*", F.inline("scans")).select(
+    states = slots.select("*", F.inline("scans")).select(
         "seq", "logged_at", "file_identifier", "filename", "file_id", due_at.alias("due_at"), attached.alias("attached")
     )
-    return [into_table(verdicts, VERDICTS, store)]
+    return [into_table(states, SCAN_STATES, store)]
 
 
 def alerts(spark: SparkSession, store: str, as_of: datetime | None = None) -> DataFrame:
     """The scans that are not attached. While a load runs, ``as_of`` leaves out those that still have time."""
-    unattached = VERDICTS.read(spark, store).where(~F.col("attached"))
+    unattached = SCAN_STATES.read(spark, store).where(~F.col("attached"))
     if as_of:
         unattached = unattached.where(F.col("due_at") < F.lit(as_of))
     return unattached.drop("due_at", "attached", "batch_id")

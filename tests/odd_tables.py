@@ -8,6 +8,7 @@ import json
 import random
 from pathlib import Path
 
+from songshelf.site import ROLE_FIELDS, TERM_FIELDS
 from songshelf.sources.schemas import ITEM_ATTRIBUTES
 from tests.helpers import at, write_parquet
 
@@ -23,7 +24,8 @@ NOTES += ["Orvane Library, Song Sheet Collection, Box 1", ". .", f"violin,{NBSP}
 DATES = ["1925", " 1897 ", "+1900", "-5", "1897.0", "c1924-1928", "19251925", "99999999999", "1e3", "[n.d.]", "١٩٠٠"]
 WORDS = "the a river sings of old love by night under moon and stars".split()
 BAD_BODIES = [None, "", f" {NBSP}", "<html>", '{"data": [{"type"', "[1]", "null", '"text"', '{"data": []} <br>']
-BAD_BODIES += ['{"data": null}', '{"data": 5}', '{"data": "[]"}', '{"errors": []}', '{"errors": 1}', '{"id": "i1"}', "{}"]
+BAD_BODIES += ['{"data": null}', '{"data": 5}', '{"data": "[]"}', '{"errors": []}', '{"errors": 1}']
+BAD_BODIES += ['{"id": "i1"}', "{}"]
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:
@@ -103,8 +105,8 @@ class _Maker:
         directories = [None, "", "/d", "/d/", "d//"]
         return {
             **{name: self.any([*BLANKS, 'Song "é"\n\\']) for name in ITEM_ATTRIBUTES},
-            **{role: self.cell(NAMES, 2) for role in ("composer", "lyricist", "arranger")},
-            **{f"field_{name}": self.cell(TERM_NAMES) for name in ("publisher", "subjects", "instrumentation_metadata")},
+            **{role: self.cell(NAMES, 2) for role in ROLE_FIELDS},
+            **{field: self.cell(TERM_NAMES) for field in TERM_FIELDS},
             "row_id": row_id,
             "received_at": self.time(),
             "file_identifier": self.any(KEYS),
@@ -125,9 +127,10 @@ class _Maker:
     def log_entry(self, seq: int) -> dict:
         kinds = ["term", "person", "pdf", "item", "item_patch", "replacement", *["credit", "scan", "image"] * 2]
         listed = {name: {"data": self.any([[], [{}], [{}, {}], {}, None])} for name in ("field_people", "field_images")}
+        uploaded = {"filename": "n", "uri": {"url": "/n"}, "filesize": 2**33}
         replies = [
             {"data": {"relationships": listed}},
-            {"data": {"relationships": listed, "attributes": {"filename": "n", "uri": {"url": "/n"}, "filesize": 2**33}}},
+            {"data": {"relationships": listed, "attributes": uploaded}},
             {"errors": self.some(lambda: self.any([{"detail": "a|b"}, {"detail": None}, {}, None, "x"]))},
         ]
         return {
@@ -221,8 +224,8 @@ class _Maker:
         return {"doc_id": doc_id, "fetched_at": self.time(), "url": url(), "http_status": 200, "body": body}
 
     def node(self, node_id: str, title: str) -> dict:
-        status, number = self.any([True, True, False]), self.random.randrange(20)
-        return {"id": node_id, "nid": number, "title": title, "status": status, "created": 0, "changed": self.any([2, 2**40])}
+        status, number, changed = self.any([True, True, False]), self.random.randrange(20), self.any([2, 2**40])
+        return {"id": node_id, "nid": number, "title": title, "status": status, "created": 0, "changed": changed}
 
     def item(self, number: int) -> dict:
         def line() -> str | None:

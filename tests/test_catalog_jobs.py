@@ -85,7 +85,8 @@ def test_tagging_patches_the_whole_list_once(spark, tmp_path, site, out):
         ("i1", ["t1", "t2"]),
         ("i2", ITEMS[1]["field_subjects"]),
     ]
-    assert pick(read_csv(out, "log.csv"), "status", "unresolved_names") == [("already_existed", ""), ("patched", "Rain")]
+    log = read_csv(out, "log.csv")
+    assert pick(log, "status", "unresolved_names") == [("already_existed", ""), ("patched", "Rain")]
 
     edits.add_subjects(spark, additions, f"{out}/site_items.parquet", site.terms, str(out))
     assert read_requests(out) == []
@@ -111,7 +112,8 @@ def test_an_old_file_goes_only_after_its_rescan_is_uploaded_and_linked(spark, tm
     assert pick(read_csv(out, "log.csv"), "by", "status", "new_filesize") == [("Lu", "replaced", "7")]
 
     edits.audit_image_replacements(spark, lines, f"{out}/site_images.parquet", f"{out}/site_files.parquet", str(out))
-    assert pick(read_csv(out, "audit.csv"), "by", "deleted", "patch_posted", "new_uri") == [("Lu", "true", "true", "/n.jpg")]
+    audit = read_csv(out, "audit.csv")
+    assert pick(audit, "by", "deleted", "patch_posted", "new_uri") == [("Lu", "true", "true", "/n.jpg")]
 
 
 def test_orphans_can_be_deleted_once(spark, tmp_path, site, out):

@@ -78,8 +78,9 @@ def test_only_a_whole_integer_is_a_year(spark):
 def test_values_already_on_the_sheet_are_kept(spark):
     columns = [*cleaning.NEEDED_COLUMNS, "composer", "field_plate_number", "field_instrumentation", "shelf.note"]
     sheet = spark.createDataFrame([("k", "", "Bo (composer)", "harp", "", "", "", "Ada", "9", "Lute.", "x")], columns)
-    shown = ("composer", "field_plate_number", "field_instrumentation", "field_instrumentation_metadata", "`shelf.note`")
-    assert rows(cleaning.clean_sheet(sheet), *shown) == [("Ada|Bo", "9", "Lute. Harp.", "harp|lute", "x")]
+    shown = ("composer", "field_plate_number", "field_instrumentation", "field_instrumentation_metadata")
+    [row] = rows(cleaning.clean_sheet(sheet), *shown, "`shelf.note`")
+    assert row == ("Ada|Bo", "9", "Lute. Harp.", "harp|lute", "x")
 
 
 @pytest.mark.parametrize("roles", [["composer", "Composer"], ["editor", "editor"], ["row_id"], ["DC_TITLE"], [""]])

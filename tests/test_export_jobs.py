@@ -113,7 +113,7 @@ def test_lists_of_one_type(spark, documents, out, job, name, expected):
 
 def test_documents_are_checked_and_their_pages_followed(spark, documents, out):
     jobs.validate_api_documents(spark, documents, str(out))
-    assert [shape for _, shape in pick(read_parquet(out, "verdicts.parquet"), "doc_id", "shape")] == [
+    assert [shape for _, shape in pick(read_parquet(out, "shapes.parquet"), "doc_id", "shape")] == [
         "page",
         "single",
         "bare",

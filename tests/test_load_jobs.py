@@ -106,7 +106,8 @@ def test_ids_are_put_back_on_the_sheet_step_by_step(spark, tmp_path, terms, log)
     jobs.sheet_add_asset_ids(spark, f"{tmp_path}/2/sheet.csv", log, f"{tmp_path}/3")
 
     assert read_csv(tmp_path / "1", "field_subjects_id.csv") == [{"fileIdentifier": "k1", "field_subjects_id": "t1|t2"}]
-    assert pick(read_csv(tmp_path / "1", "ids_by_item.csv"), "field_subjects_id", "field_publisher_id") == [("t1|t2", "")]
+    by_item = read_csv(tmp_path / "1", "ids_by_item.csv")
+    assert pick(by_item, "field_subjects_id", "field_publisher_id") == [("t1|t2", "")]
     [row] = read_csv(tmp_path / "3", "sheet.csv")
     added = {"field_subjects_id": "t1|t2", "paragraph_id_1": "typed by hand", "paragraph_id_2": "", "pdf_id": ""}
     assert row.items() >= {**ROW, **added}.items()
@@ -165,8 +166,9 @@ def test_patches_and_reports_come_from_the_log_alone(spark, tmp_path, log):
     jobs.patch_child_parents(spark, log, str(out))
     assert pick(read_requests(out), "method", "path") == [("PATCH", "jsonapi/paragraph/collection_name/c1")]
     jobs.patch_item_children(spark, log, str(out))
+    credit = {"type": "paragraph--collection_name", "id": "c1", "meta": {"target_revision_id": 5}}
     assert read_requests(out)[0]["body"]["data"]["relationships"] == {
-        "field_people": {"data": [{"type": "paragraph--collection_name", "id": "c1", "meta": {"target_revision_id": 5}}]},
+        "field_people": {"data": [credit]},
         "field_images": {"data": []},
     }
     jobs.item_load_report(spark, log, str(out), date(2024, 4, 2))

@@ -1,13 +1,24 @@
-"""Every named query that has a DuckDB statement gives exactly that statement's rows."""
+"""Every named query that has a DuckDB statement gives exactly that statement's rows, with a plan that can scale."""
 
 import pytest
 
 from songshelf.plans.registry import QUERIES, sql_of
 from tests.comparing import assert_matches_sql
+from tests.helpers import physical_plan, settings
 
 STATED = [name for name in QUERIES if sql_of(name)]
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_sql(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir) > 0
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert assert_matches_sql(result, sql_of(name), data_dir) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql_on_odd_rows_in_any_time_zone(spark, odd_dir, name):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"}):
+        assert assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(name), odd_dir) > 0

@@ -83,7 +83,8 @@ def test_indexes_are_written_per_column_and_read_back(spark, tmp_path):
     subjects = [tuple(row.values()) for row in read_csv(out, "taxonomies/AggregatedByfield_subjects.csv")]
     assert subjects == [(" Love", "k3", "1"), ("Love", "k1|k2", "2"), ("Ships", "k1|k3", "2")]
 
-    assert rows(read_index_folder(spark, f"{out}/roles", ["lyricist", "composer"])) == [("composer", "Ada", None, "k1", 1)]
+    roles = read_index_folder(spark, f"{out}/roles", ["lyricist", "composer"])
+    assert rows(roles) == [("composer", "Ada", None, "k1", 1)]
     jobs.read_index_folder(spark, f"{out}/taxonomies", str(tmp_path / "stacked"))
     assert pick(read_parquet(tmp_path / "stacked", "indexes.parquet"), "field", "name", "title") == [
         ("field_subjects", name, None) for name in (" Love", "Love", "Ships")

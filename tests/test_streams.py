@@ -78,7 +78,10 @@ def test_an_alert_is_withdrawn_when_the_image_entry_turns_up(spark, tmp_path, ma
     assert unattached.alerts(spark, store, as_of=at(18)).count() == 4
 
     minutes = {"f0": 7, "f1": 17, "f2": 17.001, "f3": 6.999}
-    images = [{"seq": 9, "logged_at": at(minute), "kind": "image", "file_id": f, "new_id": "m"} for f, minute in minutes.items()]
+    images = [
+        {"seq": seq, "logged_at": at(minute), "kind": "image", "file_id": file_id, "new_id": f"m{seq}"}
+        for seq, (file_id, minute) in enumerate(minutes.items(), start=len(scans))
+    ]
     write_parquet(inbox / "images.parquet", "load_log", *images)
     jobs.stream_unattached_uploads(spark, str(inbox), store, max_lateness=max_lateness)
     assert rows(unattached.alerts(spark, store), "file_id") == [("f2",), ("f3",)]
@@ -87,7 +90,8 @@ def test_an_alert_is_withdrawn_when_the_image_entry_turns_up(spark, tmp_path, ma
 def test_bounded_lateness_still_counts_late_entries_once(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     first = {"seq": 1, "logged_at": at(1), "kind": "scan", "new_id": "f1"}
-    deliveries = [[first, {"seq": 3, "logged_at": at(2000), "kind": "pdf"}], [first, {**first, "seq": 2, "new_id": None}]]
+    next_day = {"seq": 3, "logged_at": at(2000), "kind": "pdf"}
+    deliveries = [[first, next_day], [first, {**first, "seq": 2, "new_id": None}]]
     for number, entries in enumerate(deliveries):
         write_parquet(inbox / f"{number}.parquet", "load_log", *entries)
         jobs.stream_load_failure_rates(spark, str(inbox), store, max_lateness="3 days")
