@@ -16,6 +16,7 @@ from songshelf.sources.outputs import publishing
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songshelf.operators.catalog.searching import capped
 from songshelf.operators.export import flattening, paging, snapshot, versions
 from songshelf.operators.export.documents import (
     included_resources,
@@ -66,15 +67,17 @@ def export_items(
     output: str,
     layout: str = "files",
     without: str | None = None,
+    cap: int | None = None,
     site: Site = DEFAULT_SITE,
 ) -> None:
     """Write the items as ``items.csv``, with a column for every attribute found.
 
-    With ``without``, only the items that have no value for that attribute or relationship are written.
+    With ``without``, only the items that have no value for that attribute or relationship are written, and with
+    ``cap`` only the first so many by id.
     """
     with _exporting(spark, documents, layout, output) as (fetched, out):
-        attributes = flattening.found_attributes(fetched, site)
-        out.sheet("items.csv", flattening.item_sheet(fetched, attributes, without, site))
+        items = flattening.item_sheet(fetched, flattening.found_attributes(fetched, site), without, site)
+        out.sheet("items.csv", capped(items, cap, ["id"]))
 
 
 def export_items_without_year(
@@ -86,7 +89,7 @@ def export_items_without_year(
     site: Site = DEFAULT_SITE,
 ) -> None:
     """Write the items that lack a year, or another ``field``, as ``items.csv`` for catalogers to complete."""
-    export_items(spark, documents, output, layout, field, site)
+    export_items(spark, documents, output, layout, without=field, site=site)
 
 
 def export_vocabularies(

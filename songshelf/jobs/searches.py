@@ -9,20 +9,27 @@ from songshelf.sources.outputs import publishing
 from songshelf.sources.tables import read_list, read_site, read_terms
 
 
-def find_items_by_subject(spark: SparkSession, wanted: str, terms: str, items: str, output: str) -> None:
-    """Write all items that have a subject on the list, with all their attributes, as ``items.csv``."""
+def find_items_by_subject(
+    spark: SparkSession, wanted: str, terms: str, items: str, output: str, cap: int | None = None
+) -> None:
+    """Write the items of each subject on the list, or its first ``cap``, with all attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, "subject_search", ["subjects"])
     found = searching.items_by_subject(lines, read_terms(spark, terms), *read_site(spark, items=items))
     with publishing(spark, output) as out:
-        out.sheet("items.csv", found)
+        out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["subject_searched"]))
 
 
 def find_items_by_year(
-    spark: SparkSession, items: str, output: str, years: Sequence[str] = searching.YEARS_LEAVING_COPYRIGHT
+    spark: SparkSession,
+    items: str,
+    output: str,
+    years: Sequence[str] = searching.YEARS_LEAVING_COPYRIGHT,
+    cap: int | None = None,
 ) -> None:
-    """Write all items whose date text mentions one of the years, with all their attributes, as ``items.csv``."""
+    """Write the items whose date mentions each year, or its first ``cap``, with all attributes, as ``items.csv``."""
+    found = searching.items_by_year(*read_site(spark, items=items), years)
     with publishing(spark, output) as out:
-        out.sheet("items.csv", searching.items_by_year(*read_site(spark, items=items), years))
+        out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["year_searched"]))
 
 
 def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str) -> None:

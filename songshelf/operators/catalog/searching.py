@@ -95,6 +95,13 @@ def item_assets(wanted: DataFrame, items: DataFrame, images: DataFrame, files: D
     return enrich(wanted, assets, "item_id", "inner")
 
 
+def capped(results: DataFrame, cap: int | None, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """Exactly the first ``cap`` results by ``order``, in all or for each value of ``per``. No cap keeps them all."""
+    if cap is None:
+        return results
+    return top_per_key(results, per, order, cap).drop("place") if per else results.orderBy(*order).limit(cap)
+
+
 def first_items_per_subject(items: DataFrame, terms: DataFrame, cap: int = PAGE_SIZE) -> DataFrame:
     """Each subject's first ``cap`` items by number, with their ``place`` and the subject's ``total_items``."""
     tagged = item_subjects(items, terms, "nid")

@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import record
 from songshelf.operators.catalog.links import item_subjects, listed, subject_terms
 from songshelf.operators.graphs import shortest_paths
+from songshelf.operators.overlaps import frequent_pairs, weighted_groups
 from songshelf.operators.skew import lookup
 from songshelf.site import SUBJECT_VOCABULARY
-from songshelf.sources.scratch import materialize_and_measure
-
-# An item's subjects are counted against each other in strips of this many, which may go to different tasks.
-_STRIP_WIDTH = 64
 
 
 def tree_rollup(terms: DataFrame, items: DataFrame) -> DataFrame:
@@ -34,36 +31,14 @@ def tree_rollup(terms: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def cooccurrence(items: DataFrame, terms: DataFrame, min_items: int = 3) -> DataFrame:
-    """Both directions of each pair of subjects that at least ``min_items`` items share, with confidence and lift.
-
-    Items with the same subjects are counted as one weighted set first. A set's pairs are then summed in the task
-    that makes them, so what is shuffled is bounded by the vocabulary and not by the number of items.
-    """
-    sets = (
-        item_subjects(items, terms)
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list("subject_id")).alias("subjects"))
-        .groupBy("subjects")
-        .agg(F.count("*").alias("items"))
-    )
-    sets, tagged_items = materialize_and_measure(sets, F.sum("items"))
-    uses = sets.select(F.explode("subjects").alias("id"), "items").groupBy("id").agg(F.sum("items"))
-
-    strips = sets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("subjects"), F.lit(_STRIP_WIDTH))))
-    counted = (
-        strips.repartition("subjects", "start")
-        .select("*", F.explode(F.slice("subjects", "start", _STRIP_WIDTH)).alias("low"))
-        .select("low", F.explode("subjects").alias("high"), "items")
-        .where(F.col("low") < F.col("high"))
-        .groupBy("low", "high")
-        .agg(F.sum("items").alias("pair_count"))
-        .where(F.col("pair_count") >= min_items)
-    )
-    low, high = F.col("low"), F.col("high")
-    directions = F.array(record(subject_id=low, other_id=high), record(subject_id=high, other_id=low))
-    rules = counted.select(F.inline(directions), "pair_count")
+    """Both directions of each pair of subjects that at least ``min_items`` items share, with confidence and lift."""
+    sets = weighted_groups(item_subjects(items, terms), "item_id", "subject_id")
+    uses = sets.rows.select(F.explode("members").alias("id"), "weight").groupBy("id").agg(F.sum("weight"))
+    one, other = F.col("member"), F.col("partner")
+    directions = F.array(record(subject_id=one, other_id=other), record(subject_id=other, other_id=one))
+    rules = frequent_pairs(sets, min_items).select(F.inline(directions), F.col("weight").alias("pair_count"))
     rules = lookup(rules, uses.toDF("subject_id", "subject_items"), "subject_id", "inner")
     rules = lookup(rules, uses.toDF("other_id", "other_items"), "other_id", "inner")
     confidence = F.col("pair_count") / F.col("subject_items")
-    lift = confidence * F.lit(tagged_items) / F.col("other_items")
+    lift = confidence * sets.total_weight / F.col("other_items")
     return rules.select("subject_id", "other_id", "pair_count", confidence.alias("confidence"), lift.alias("lift"))

@@ -7,9 +7,9 @@ graph is never built: an anthology with n people would give it n * n edges.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songshelf.functions.lists import or_no_entries
 from songshelf.operators.catalog.links import item_credits
-from songshelf.operators.skew import broadcast_if_few, lookup, match_all
+from songshelf.operators.overlaps import partner_counts, weighted_groups
+from songshelf.operators.skew import broadcast_if_few, lookup
 from songshelf.sources.scratch import materialize, materialize_and_measure
 
 _ITERATIONS_PER_WRITE = 5
@@ -19,69 +19,23 @@ def rank_collaborators(
     items: DataFrame, credits: DataFrame, people: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Per person with a neighbor, their ``neighbor_count`` and their weighted PageRank ``score``."""
-    # Teams and people get numbers as they are written, so that the iterations shuffle no long ids.
-    teams = materialize(item_teams(items, credits, people).withColumn("team", F.monotonically_increasing_id()))
-    ranked, population = materialize_and_measure(
-        neighbor_counts(teams).withColumn("person", F.monotonically_increasing_id()), F.count("*")
-    )
-    ties = (F.col("items") * (F.size("members") - 1)).alias("ties")
-    seats = lookup(teams.select("team", "items", ties, F.explode("members").alias("person_id")), ranked, "person_id")
-    scores = _page_rank(materialize(seats.select("team", "items", "ties", "person")), population, iterations, damping)
-    return ranked.join(scores, "person").select("person_id", "neighbor_count", "score")
-
-
-def item_teams(items: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
-    """Each distinct set of two or more existing people who share an item: its ``members`` and number of ``items``."""
     existing = people.select(F.col("id").alias("person_id"))
-    return (
-        lookup(item_credits(items, credits), existing, "person_id", "left_semi")
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_set("person_id")).alias("members"))
-        .where(F.size("members") > 1)
-        .groupBy("members")
-        .agg(F.count("*").alias("items"))
-    )
-
-
-def neighbor_counts(teams: DataFrame, small_team: int = 32) -> DataFrame:
-    """Per person among the ``members`` of a ``team``, the exact number of distinct people with whom they share one.
-
-    Only in teams of up to ``small_team`` people are a member's partners listed one by one. People who are in the
-    same large teams form a circle, and circles are counted against each other by their sizes.
-    """
-    seats = teams.select("team", "members", F.explode("members").alias("person_id"))
-    is_small = F.size("members") <= small_team
-    circles, in_large_teams = materialize_and_measure(
-        seats.where(~is_small).groupBy("person_id").agg(F.sort_array(F.collect_list("team")).alias("circle")),
-        F.count("*"),
+    credited = lookup(item_credits(items, credits), existing, "person_id", "left_semi")
+    teams = weighted_groups(credited, "item_id", "person_id")
+    # People get numbers as they are written, so that the iterations shuffle no long ids.
+    ranked, population = materialize_and_measure(
+        partner_counts(teams).withColumn("person", F.monotonically_increasing_id()), F.count("*")
     )
-    partners = (
-        seats.where(is_small)
-        .select("person_id", F.explode(F.array_remove("members", F.col("person_id"))).alias("partner"))
-        .distinct()
-        .withColumn("neighbors", F.lit(1))
+    memberships = teams.rows.where(F.size("members") > 1).select(
+        F.col("group").alias("team"),
+        F.col("weight").alias("items"),
+        (F.col("weight") * (F.size("members") - 1)).alias("ties"),
+        F.explode("members").alias("member"),
     )
-    if in_large_teams:
-        partners = lookup(lookup(partners, circles, "person_id"), circles.toDF("partner", "their_circle"), "partner")
-        met_in_large_team = F.arrays_overlap(or_no_entries("circle"), or_no_entries("their_circle"))
-        partners = partners.where(~met_in_large_team).select("person_id", "neighbors")
-        partners = partners.unionByName(_neighbors_in_large_teams(circles))
-    return partners.groupBy("person_id").agg(F.sum("neighbors").alias("neighbor_count"))
-
-
-def _neighbors_in_large_teams(circles: DataFrame) -> DataFrame:
-    circles = circles.withColumn("circle_id", F.sha2(F.to_json("circle"), 256))
-    sized = circles.groupBy("circle_id", "circle").count()
-    seats = sized.select(F.explode("circle").alias("team"), "circle_id", "count")
-    others = seats.withColumnRenamed("circle_id", "other_circle")
-    reach = (
-        match_all(seats.drop("count"), others, "team", spread_by="other_circle")
-        .select("circle_id", "other_circle", "count")
-        .distinct()
-        .groupBy("circle_id")
-        .agg((F.sum("count") - 1).alias("neighbors"))
+    seats = materialize(lookup(memberships, ranked, "member").select("team", "items", "ties", "person"))
+    return ranked.join(_page_rank(seats, population, iterations, damping), "person").select(
+        F.col("member").alias("person_id"), F.col("partners").alias("neighbor_count"), "score"
     )
-    return lookup(circles, reach, "circle_id").select("person_id", "neighbors")
 
 
 def _page_rank(seats: DataFrame, population: int, iterations: int, damping: float) -> DataFrame:

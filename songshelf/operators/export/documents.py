@@ -8,7 +8,7 @@ read, and only the values that a job needs are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import ColumnOrName
+from songshelf.functions.columns import ColumnOrName, quoted
 from songshelf.functions.json_values import (
     array_length,
     has_key,
@@ -86,11 +86,15 @@ def included_resources(documents: DataFrame) -> DataFrame:
 def latest_copies(resources: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Per resource, its type, its id and these columns of the copy that was fetched last."""
     narrow = resources.select(*RESOURCE_KEY, F.struct(*FETCH_ORDER).alias("_fetched"), *columns)
-    return last_per_key(narrow, RESOURCE_KEY, "_fetched").drop("_fetched")
+    # Spark sorts by the first bytes of the first key, which tell ids apart but not types.
+    latest = last_per_key(narrow, ["id", "resource_type"], "_fetched")
+    return latest.select(*map(quoted, narrow.columns)).drop("_fetched")
 
 
 def attribute(name: str, data_type: str = "string") -> Column:
     """A resource's attribute as a column of that name; null if it is absent or does not fit the type."""
+    if "'" in name:
+        return value_at(F.try_element_at(members("attributes"), F.lit(name)), "$", data_type).alias(name)
     return value_at("attributes", f"$['{name}']", data_type).alias(name)
 
 

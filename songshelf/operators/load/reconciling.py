@@ -6,10 +6,11 @@ Names match exactly. A name that several records share matches them all, so that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songshelf.functions.columns import mapped
 from songshelf.functions.text import trim
 from songshelf.operators.sheet.indexing import item_lists, person_postings, term_postings
 from songshelf.operators.skew import lookup, match_all
-from songshelf.site import ROLE_VOCABULARY
+from songshelf.site import ROLE_VOCABULARY, TERM_FIELDS
 
 TERM_KEY = ("taxonomy", "name")
 DONE, TO_CREATE = "done", "to_create"
@@ -33,7 +34,7 @@ def attach_roles(credits: DataFrame, terms: DataFrame) -> DataFrame:
 
 def reconcile_terms(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     """Each term that the sheet uses, with its items, its ``term_id`` and whether it is done or to create."""
-    index = item_lists(term_postings(sheet), [*TERM_KEY, "field"])
+    index = item_lists(term_postings(sheet), ["name", "field"]).withColumn("taxonomy", mapped("field", TERM_FIELDS))
     matched = index.join(term_ids(terms), list(TERM_KEY), "left")
     return matched.select(*TERM_KEY, "term_id", "field", _status("term_id"), "file_identifiers", "item_count")
 
@@ -43,7 +44,8 @@ def reconcile_people(sheet: DataFrame, people: DataFrame, terms: DataFrame) -> D
 
     Items are listed per spelling, so that ``A`` and ``" A"`` show as two rows with the same trimmed ``title``.
     """
-    index = item_lists(person_postings(sheet), ["role", "title", "piece"]).drop("piece").distinct()
+    spellings = item_lists(person_postings(sheet), ["piece", "role"])
+    index = spellings.withColumn("title", trim("piece")).drop("piece").distinct()
     matched = attach_roles(match_all(index, person_ids(people), "title", "left", spread_by="person_id"), terms)
     return matched.select(
         "role",

@@ -73,4 +73,11 @@ def invert_indexes(
 ) -> DataFrame:
     """One index row per ``field`` and ``term``. Padded and empty terms show as they are, unless ``trim_pieces``."""
     term = trim("piece") if trim_pieces else F.col("piece")
-    return item_lists(postings(sheet, fields).withColumn("term", term), ["field", "term"], max_items)
+    index = item_lists(postings(sheet, fields).withColumn("term", term), ["term", "field"], max_items)
+    return index.select("field", "term", "file_identifiers", "item_count")
+
+
+def value_counts(sheet: DataFrame, fields: Iterable[str] = INDEXED_FIELDS) -> DataFrame:
+    """The distinct values of each field and their ``item_count``: an index without its lists of items."""
+    values = postings(sheet, fields).groupBy("field", F.col("piece").alias("term"))
+    return values.agg(F.count_distinct("file_identifier").alias("item_count"))

@@ -1,5 +1,8 @@
 """Named queries over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
+A query computes a result and publishes nothing. The job of the same name in ``songshelf.jobs`` does the same work from
+files to files.
+
 Beside a query stands, where SQL can state its result, a ``..._SQL`` constant: the same result in plain DuckDB SQL,
 written without regard to scale. The tests compare the two.
 """

@@ -168,6 +168,21 @@ INVERT_SHEET_INDEXES_SQL = f"""
     FROM pieces GROUP BY ALL"""
 
 
+def count_sheet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct people, terms, forms and copyright marks of the load sheet, each with its number of items."""
+    fields = [*indexing.INDEXED_FIELDS, "field_form_of_composition", "copyright"]
+    return indexing.value_counts(read_table(spark, data_dir, "load_sheet"), fields)
+
+
+COUNT_SHEET_VALUES_SQL = f"""
+    SELECT field, term, count(DISTINCT file_identifier) AS item_count
+    FROM (SELECT field, file_identifier, unnest(string_split({trim("cell")}, '|')) AS term
+          FROM load_sheet UNPIVOT (cell FOR field IN (composer, lyricist, arranger, field_publisher, field_subjects,
+              field_instrumentation_metadata, field_form_of_composition, copyright))
+          WHERE cell <> '' AND file_identifier IS NOT NULL)
+    GROUP BY ALL"""
+
+
 def explode_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load sheet's people, terms and scans as one row per piece, exactly as typed, for proofreading."""
     sheet = read_table(spark, data_dir, "load_sheet")

@@ -29,10 +29,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_and_measure(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and also return one aggregate of the rows, such as their count, from the same pass."""
+def materialize_and_measure(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like ``materialize``, followed by the value of each aggregate, such as the row count, from the same pass."""
     observation = Observation()
-    return materialize(frame.observe(observation, aggregate.alias("measure"))), observation.get["measure"]
+    measures = {f"measure_{at}": aggregate for at, aggregate in enumerate(aggregates)}
+    written = materialize(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return written, *(observation.get[name] for name in measures)
 
 
 def _shared_root(spark: SparkSession) -> str:

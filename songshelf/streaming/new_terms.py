@@ -22,6 +22,7 @@ NEW_TERMS = KeyedTable(
     order=["batch_id"],
 )
 REQUESTS_FOLDER = "requests"
+_LANES = 256
 
 
 def writers(sheets: DataFrame, terms: DataFrame, store: str, site: Site = DEFAULT_SITE) -> list[DataStreamWriter]:
@@ -38,7 +39,9 @@ def writers(sheets: DataFrame, terms: DataFrame, store: str, site: Site = DEFAUL
             F.max("received_at").alias("last_seen"),
         )
     )
-    requests = ready_to_send(of_kind(create_terms(unknown, site), "term"))
+    # A stream drops duplicates only after its shuffle, so a common term is thinned out in many lanes first.
+    lanes = unknown.select(*TERM_KEY, F.pmod(F.xxhash64("file_identifier"), F.lit(_LANES)).alias("lane")).distinct()
+    requests = ready_to_send(of_kind(create_terms(lanes, site), "term"))
     request_writer = requests.writeStream.format("json").option("path", files.child(store, REQUESTS_FOLDER))
     return [into_table(tally, NEW_TERMS, store), checkpointed(request_writer, store, REQUESTS_FOLDER)]
 

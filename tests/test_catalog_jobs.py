@@ -61,6 +61,12 @@ def test_item_searches_write_all_attributes(spark, tmp_path, site, out):
     assert pick(read_csv(out, "items.csv"), "term_id", "item_id", "total_items")[0] == ("t1", "i1", "2")
 
 
+def test_a_cap_holds_for_each_search(spark, tmp_path, site, out):
+    wanted = write_csv(tmp_path / "wanted.csv", {"subjects": "Love"}, {"subjects": "Ships"})
+    searches.find_items_by_subject(spark, wanted, site.terms, site.items, str(out), cap=1)
+    assert pick(read_csv(out, "items.csv"), "subject_searched", "item_id") == [("Love", "i1"), ("Ships", "i2")]
+
+
 def test_file_searches_report_misses_and_carry_the_list(spark, tmp_path, site, out):
     lines = [{"filename": " 1.jpg", "item_id": "i1", "note": "urgent"}, {"filename": "9.jpg", "item_id": "i9"}]
     wanted = write_csv(tmp_path / "wanted.csv", *lines)

@@ -31,7 +31,7 @@ LINKS = {
 DOCUMENTS = [
     {"data": [resource(ITEM, "i1", title="Old", changed=1)], "links": {"self": {"href": "a"}, "next": {"href": "b"}}},
     {
-        "data": resource(ITEM, "i1", LINKS, title="New", changed=5, vid=1, **{"field.note?": {"it's": 1}}),
+        "data": resource(ITEM, "i1", LINKS, title="New", changed=5, vid=1, **{"editor's.note": {"page": 1}}),
         "included": [resource(PERSON, "p9", title="Side")],
     },
     resource(ITEM, "i2", title="Dated", changed=5, field_publish_date_year=1900),
@@ -68,8 +68,8 @@ def out(tmp_path):
 def test_the_item_sheet_has_every_attribute_found(spark, documents, out):
     jobs.export_items(spark, documents, str(out))
     items = read_csv(out, "items.csv")
-    assert pick(items, "id", "title", "field.note?", "field_subjects") == [
-        ("i1", "New", '{"it\'s":1}', "any:::t1|any:::missing"),
+    assert pick(items, "id", "title", "editor's.note", "field_subjects") == [
+        ("i1", "New", '{"page":1}', "any:::t1|any:::missing"),
         ("i2", "Dated", "", ""),
     ]
     assert "vid" not in items[0]
@@ -82,6 +82,11 @@ def test_items_without_a_field(spark, documents, out, options, lacking):
     assert pick(read_csv(out, "items.csv"), "id") == [(lacking,)]
 
 
+def test_an_export_can_be_capped(spark, documents, out):
+    jobs.export_items(spark, documents, str(out), cap=1)
+    assert pick(read_csv(out, "items.csv"), "id") == [("i1",)]
+
+
 def test_documents_can_be_lines(spark, tmp_path, out):
     lines = tmp_path / "export.jsonl"
     lines.write_text("\n".join([*map(json.dumps, DOCUMENTS), BROKEN]))

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from songshelf.operators import graphs, skew
+from songshelf.operators import graphs, overlaps, skew
 from songshelf.operators.curation import collaborators
 from songshelf.operators.export.paging import follow_pages
 from tests.helpers import children, in_order, rows, table
@@ -67,12 +67,25 @@ def random_teams() -> list[list[str]]:
     return [[f"p{person}" for person in team] for team in [*teams, teams[2], [90, 91]]]
 
 
-@pytest.mark.parametrize("small_team", [1, 4, 100])
-def test_neighbor_counts_are_exact_wherever_large_teams_begin(spark, small_team):
-    teams = random_teams()
-    expected = Counter(person for person, _ in {pair for team in teams for pair in permutations(team, 2)})
-    frame = spark.createDataFrame(enumerate(teams), "team int, members array<string>")
-    assert dict(rows(collaborators.neighbor_counts(frame, small_team))) == expected
+@pytest.mark.parametrize("small_group", [1, 4, 100])
+def test_overlaps_are_exact_wherever_large_groups_begin(spark, small_group):
+    teams = [*random_teams(), random_teams()[6], ["alone"]]
+    shared = Counter(pair for team in teams for pair in permutations(team, 2))
+    seats = spark.createDataFrame([(n, person) for n, team in enumerate(teams) for person in team], "n int, p string")
+    groups = overlaps.weighted_groups(seats, "n", "p")
+    assert dict(rows(overlaps.partner_counts(groups, small_group))) == Counter(person for person, _ in shared)
+    frequent = sorted((one, other, times) for (one, other), times in shared.items() if one < other and times >= 2)
+    assert rows(overlaps.frequent_pairs(groups, 2, small_group)) == frequent
+
+
+def test_two_huge_groups_are_not_taken_apart(spark):
+    """Taken apart, they would be five billion pairs."""
+    size = 50_000
+    seats = spark.range(2 * size).selectExpr(f"id div {size} AS owner", f"id - 2 * (id div {size}) AS member")
+    groups = overlaps.weighted_groups(seats, "owner", "member")
+    assert rows(overlaps.frequent_pairs(groups, 2)) == [(size - 2, size - 1, 2)]
+    counts = overlaps.partner_counts(groups).groupBy("partners").count()
+    assert rows(counts) == [(size - 1, 2 * size - 4), (2 * size - 3, 2)]
 
 
 def test_page_rank_without_broadcast_equals_that_over_all_edges(spark, monkeypatch):
