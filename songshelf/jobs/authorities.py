@@ -74,7 +74,8 @@ def ingest_raw_sheet(
     included. Rows without a key go to ``quarantine.csv``. All tables change together, so after a stop at any point
     the job can simply be run again.
     """
-    raw = read_input(spark, sheet, "raw_sheet", [*cleaning.NEEDED_COLUMNS, "field_publisher", "field_subjects"])
+    needed = ["row_id", *cleaning.NEEDED_COLUMNS, "field_publisher", "field_subjects"]
+    raw = read_input(spark, sheet, "raw_sheet", needed)
     keyed = F.col("file_identifier").isNotNull()
     cleaned = materialize(cleaning.clean_sheet(raw.where(keyed), rules=notes.note_rules(collection_name)))
     with publishing(spark, output) as out:

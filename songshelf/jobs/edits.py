@@ -37,18 +37,19 @@ def replace_images(
     images: str,
     output: str,
     log: str | None = None,
+    directory: str = "",
     site: Site = DEFAULT_SITE,
 ) -> None:
     """Swap the rescan ``filename`` for the old ``file_id`` in each image record ``paragraph_id`` of the list.
 
-    It takes two runs. The first asks for the uploads. Once the ``log`` has them, the second repoints the images and
-    deletes the old files.
+    It takes two runs. The first asks for the uploads, from ``directory``. Once the ``log`` has them, the second
+    repoints the images and deletes the old files.
     """
     lines = read_list(spark, replacements, "replace_image", ["paragraph_id", "file_id", "filename"], ["filesize"])
     file_table, image_table = read_site(spark, files=files, images=images)
     plan = materialize(replacing.plan_replacements(lines, file_table, image_table, read_log(spark, log)))
     with publishing(spark, output) as out:
-        out.requests(replacing.replacement_changes(lines, plan, site))
+        out.requests(replacing.replacement_changes(lines, plan, directory, site))
         out.table("site_images.parquet", replacing.repoint_images(image_table, plan))
         out.table("site_files.parquet", replacing.swap_files(file_table, plan))
         out.sheet("log.csv", enrich(lines.drop("paragraph_id", "file_id", "filesize"), plan, "row_id"))

@@ -200,7 +200,8 @@ def load_outcome_log(spark: SparkSession, log: str, output: str) -> None:
 
 def _read_sheet(spark: SparkSession, path: str, *needed: str) -> DataFrame:
     """A load sheet. It may lack the columns of roles and attributes that its batch does not use."""
-    return read_input(spark, path, "load_sheet", ["file_identifier", *needed], (*ROLE_FIELDS, *ITEM_ATTRIBUTES))
+    optional = (*ROLE_FIELDS, *ITEM_ATTRIBUTES)
+    return read_input(spark, path, "load_sheet", ["row_id", "file_identifier", *needed], optional)
 
 
 def _publish(open_requests: DataFrame, kind: str, output: str) -> None:

@@ -30,12 +30,12 @@ def stream_new_terms(
 ) -> None:
     """Keep a running list of the new terms in arriving sheets, and write each one's create request once."""
     sheets = read_arrivals(spark, arrivals, "load_sheet")
-    run(new_terms.writers(sheets, read_terms(spark, terms), store, site), interval)
+    run(spark, new_terms.writers(sheets, read_terms(spark, terms), store, site), interval)
 
 
 def stream_export_upsert(spark: SparkSession, arrivals: str, store: str, interval: str | None = None) -> None:
     """Keep the latest copy of every resource in arriving documents, and set the unusable documents aside."""
-    run(resources.writers(read_arrivals(spark, arrivals, "api_documents"), store), interval)
+    run(spark, resources.writers(read_arrivals(spark, arrivals, "api_documents"), store), interval)
 
 
 def stream_subject_tagging(
@@ -43,21 +43,23 @@ def stream_subject_tagging(
 ) -> None:
     """Keep the links that arriving tagging lists add, and quarantine unknown items and unresolved names."""
     lists = read_arrivals(spark, arrivals, "work_lists")
-    run(tagging.writers(lists, read_input(spark, items, "site_items"), read_terms(spark, terms), store), interval)
+    item_table = read_input(spark, items, "site_items", ["id", "field_subjects"])
+    run(spark, tagging.writers(lists, item_table, read_terms(spark, terms), store), interval)
 
 
 def stream_load_failure_rates(
     spark: SparkSession, arrivals: str, store: str, interval: str | None = None, max_lateness: str | None = None
 ) -> None:
     """Keep the requests and failures of a growing load log per hour and kind."""
-    run(failure_rates.writers(read_arrivals(spark, arrivals, "load_log"), store, max_lateness), interval)
+    run(spark, failure_rates.writers(read_arrivals(spark, arrivals, "load_log"), store, max_lateness), interval)
 
 
 def stream_unattached_uploads(
     spark: SparkSession, arrivals: str, store: str, interval: str | None = None, max_lateness: str | None = None
 ) -> None:
     """Keep alerts for the scans of a growing load log that get no image record within ten minutes."""
-    run(unattached.writers(read_arrivals(spark, arrivals, "load_log"), store, max_lateness=max_lateness), interval)
+    log = read_arrivals(spark, arrivals, "load_log")
+    run(spark, unattached.writers(log, store, max_lateness=max_lateness), interval)
 
 
 def export_stream_results(spark: SparkSession, store: str, output: str) -> None:

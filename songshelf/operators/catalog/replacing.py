@@ -12,6 +12,7 @@ from songshelf.functions.columns import record
 from songshelf.functions.json_values import parse_object, value_at
 from songshelf.operators.catalog.links import file_details
 from songshelf.operators.changes import change_set, of_kind
+from songshelf.operators.load.assets import asset_path
 from songshelf.operators.load.log import first_made
 from songshelf.operators.reshape import stack, update
 from songshelf.operators.skew import flag_matches, lookup
@@ -60,11 +61,12 @@ def plan_replacements(lines: DataFrame, files: DataFrame, images: DataFrame, log
     )
 
 
-def replacement_changes(lines: DataFrame, plan: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Uploads for the rescans that are not on the site yet; for those that are, a repoint and then a delete."""
+def replacement_changes(lines: DataFrame, plan: DataFrame, directory: str = "", site: Site = DEFAULT_SITE) -> DataFrame:
+    """Uploads from ``directory`` for the rescans not on the site yet; for the others, a repoint and then a delete."""
+    rescan = asset_path(F.lit(directory), F.col("filename"))
     waiting = lines.join(plan.where(F.col("status") == "not_uploaded"), "row_id", "left_semi")
     uploads = waiting.where(F.col("filename").isNotNull()).select(
-        "row_id", "filename", *payloads.upload_request(site.scan_upload_path, F.col("filename"))
+        "row_id", "filename", *payloads.upload_request(site.scan_upload_path, rescan)
     )
     new_link = record(field_item_image=payloads.to_one(FILE_TYPE, F.col("new_id")))
     repoint = payloads.patch_request(site, site.image_type, F.col("paragraph_id"), relationships=new_link)

@@ -1,5 +1,6 @@
 """Change sets: requests of every kind in one table, each with a stable id and its place in the sending order."""
 
+from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,32 +11,38 @@ from songshelf.operators.reshape import stack
 from songshelf.operators.skew import first_per_key
 
 
-class Turn(NamedTuple):
-    """When a kind of request is sent.
+class Phase(IntEnum):
+    """The requests of a phase need the ids that the site gave in earlier ones. A record is unlinked before it goes."""
 
-    A phase needs the ids that the site gave in earlier phases. The steps of a phase need no reply, only their order:
-    children point at an item before it lists them. A record is unlinked before it is deleted.
-    """
+    NAMES_AND_FILES = 1
+    CHILDREN = 2
+    ITEMS = 3
+    PATCHES = 4
+    DELETES = 5
 
-    phase: int
-    step: int
+
+class Turn(NamedTuple):
+    """When a kind of request is sent. The steps of a phase need no reply from each other, only their order."""
+
+    phase: Phase
+    step: int = 1
 
 
 TURNS = {
-    "term": Turn(1, 1),
-    "person": Turn(1, 1),
-    "pdf": Turn(1, 1),
-    "scan": Turn(1, 1),
-    "replacement": Turn(1, 1),
-    "credit": Turn(2, 1),
-    "image": Turn(2, 1),
-    "item": Turn(3, 1),
-    "child_patch": Turn(4, 1),
-    "image_edit": Turn(4, 1),
-    "item_patch": Turn(4, 2),
-    "item_edit": Turn(4, 2),
-    "image_delete": Turn(5, 1),
-    "file_delete": Turn(5, 2),
+    "term": Turn(Phase.NAMES_AND_FILES),
+    "person": Turn(Phase.NAMES_AND_FILES),
+    "pdf": Turn(Phase.NAMES_AND_FILES),
+    "scan": Turn(Phase.NAMES_AND_FILES),
+    "replacement": Turn(Phase.NAMES_AND_FILES),
+    "credit": Turn(Phase.CHILDREN),
+    "image": Turn(Phase.CHILDREN),
+    "item": Turn(Phase.ITEMS),
+    "child_patch": Turn(Phase.PATCHES),
+    "image_edit": Turn(Phase.PATCHES),
+    "item_patch": Turn(Phase.PATCHES, step=2),
+    "item_edit": Turn(Phase.PATCHES, step=2),
+    "image_delete": Turn(Phase.DELETES),
+    "file_delete": Turn(Phase.DELETES, step=2),
 }
 
 # What a request is about, as the load log records it.
@@ -60,16 +67,14 @@ def of_kind(requests: DataFrame, kind: str | None = None) -> DataFrame:
     )
 
 
-def with_turns(requests: DataFrame) -> DataFrame:
-    """Add the ``phase`` and ``step`` of each request's kind."""
-    phases = {kind: turn.phase for kind, turn in TURNS.items()}
-    steps = {kind: turn.step for kind, turn in TURNS.items()}
-    return requests.withColumns({"phase": mapped("kind", phases), "step": mapped("kind", steps)})
-
-
 def ready_to_send(requests: DataFrame) -> DataFrame:
-    """Add the turn and the ``request_id``: a hash of what a request says, so that it is the same on every run."""
-    return with_turns(requests).withColumn("request_id", F.sha2(F.to_json(F.array(*_CONTENT)), 256)).select(*COLUMNS)
+    """Add ``phase``, ``step`` and ``request_id``: a hash of what a request says, so that every run gives the same."""
+    added = {
+        "phase": mapped("kind", {kind: turn.phase for kind, turn in TURNS.items()}),
+        "step": mapped("kind", {kind: turn.step for kind, turn in TURNS.items()}),
+        "request_id": F.sha2(F.to_json(F.array(*_CONTENT)), 256),
+    }
+    return requests.withColumns(added).select(*COLUMNS)
 
 
 def change_set(*requests: DataFrame) -> DataFrame:

@@ -120,16 +120,22 @@ def item_report(log: DataFrame) -> DataFrame:
 def log_replies(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """New log entries, from a change set and the replies that a sender recorded under its request ids.
 
-    A request without a reply gets no entry, so it stays open. One that was sent twice gets two.
+    A request without a reply gets no entry, so it stays open. One that was sent twice gets two. For an edit or a
+    delete that worked, ``new_id`` is the id of the record concerned.
     """
-    answered = lookup(replies, changes.select("request_id", "kind", *SUBJECT), "request_id", "inner")
+    answered = lookup(replies, changes.select("request_id", "kind", "method", "path", *SUBJECT), "request_id", "inner")
     accepted = F.col("http_status").between(200, 299)
+    record_id = (
+        F.when(F.col("method") == "POST", value_at("made", "$.data.id"))
+        .when(accepted & (F.col("kind") != "item_patch"), F.substring_index("path", "/", -1))
+        .alias("new_id")
+    )
     return answered.withColumn("made", F.when(accepted, parse_object("reply"))).select(
         "seq",
         "logged_at",
         "kind",
         *SUBJECT,
-        F.when(F.col("kind") != "item_patch", value_at("made", "$.data.id")).alias("new_id"),
+        record_id,
         value_at("made", f"$.data.attributes.{site.number_attribute}", "bigint").alias("nid"),
         value_at("made", f"$.data.attributes.{site.revision_attribute}", "bigint").alias("revision_id"),
         "http_status",

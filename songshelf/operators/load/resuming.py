@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.operators.changes import TURNS, change_set, of_kind, with_turns
+from songshelf.operators.changes import TURNS, Phase, change_set, of_kind
 from songshelf.operators.load import pending, requests
 from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.load.sheet_ids import load_ready_sheet
@@ -54,18 +54,33 @@ def next_changes(
 
     A term or person that several items wait for is asked for once. An item's patch comes with those of its children.
     """
-    first_phase = [
-        of_kind(requests.create_terms(pending.term_mentions(sheet, terms, log), site), "term"),
-        of_kind(requests.create_people(pending.name_mentions(sheet, people, log), site), "person"),
-        of_kind(requests.upload_files(pending.uploads(sheet, log), site)),
-    ]
-    children = pending.unattached_children(log)
-    later_phases = [
-        of_kind(requests.create_credits(pending.credits(sheet, people, terms, log), site), "credit"),
-        of_kind(requests.create_images(pending.scans(log), site), "image"),
-        of_kind(requests.create_items(load_ready_sheet(pending.sheet_rows(sheet, log), terms, log), site), "item"),
-        of_kind(requests.patch_children(children, site), "child_patch"),
-        of_kind(requests.patch_items(pending.unpatched_items(log), children, site), "item_patch"),
-    ]
-    due = progress.select("file_identifier", F.col("next_phase").alias("phase"))
-    return change_set(*first_phase, lookup(with_turns(stack(later_phases)), due, due.columns, "left_semi"))
+
+    def due(rows: DataFrame, phase: Phase) -> DataFrame:
+        keys = progress.where(F.col("next_phase") == phase).select("file_identifier")
+        return lookup(rows, keys, "file_identifier", "left_semi")
+
+    reached = {row.next_phase for row in progress.select("next_phase").distinct().collect()}
+    ready = [of_kind(progress.limit(0))]
+    if Phase.NAMES_AND_FILES in reached:
+        ready += [
+            of_kind(requests.create_terms(pending.term_mentions(sheet, terms, log), site), "term"),
+            of_kind(requests.create_people(pending.name_mentions(sheet, people, log), site), "person"),
+            of_kind(requests.upload_files(pending.uploads(sheet, log), site)),
+        ]
+    if Phase.CHILDREN in reached:
+        credits = pending.credits(due(sheet, Phase.CHILDREN), people, terms, log)
+        ready += [
+            of_kind(requests.create_credits(credits, site), "credit"),
+            of_kind(requests.create_images(due(pending.scans(log), Phase.CHILDREN), site), "image"),
+        ]
+    if Phase.ITEMS in reached:
+        rows = load_ready_sheet(due(sheet, Phase.ITEMS), terms, log)
+        ready += [of_kind(requests.create_items(rows, site), "item")]
+    if Phase.PATCHES in reached:
+        items = due(pending.unpatched_items(log), Phase.PATCHES)
+        children = due(pending.unattached_children(log), Phase.PATCHES)
+        ready += [
+            of_kind(requests.patch_children(children, site), "child_patch"),
+            of_kind(requests.patch_items(items, children, site), "item_patch"),
+        ]
+    return change_set(*ready)

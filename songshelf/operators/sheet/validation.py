@@ -11,6 +11,7 @@ from songshelf.operators.skew import flag_matches, lookup
 
 KEY_PATTERN = r"\Aitem-[0-9a-z]{3}-[0-9]{3}\z"
 NEEDED_COLUMNS = (
+    "row_id",
     "file_identifier",
     "title",
     "field_box",

@@ -17,7 +17,8 @@ def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_new_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running list of terms to create, after all rows of the load sheet have arrived."""
     store = scratch_folder(spark)
-    run(new_terms.writers(_arrivals(spark, data_dir, "load_sheet"), read_table(spark, data_dir, "site_terms"), store))
+    terms = read_table(spark, data_dir, "site_terms")
+    run(spark, new_terms.writers(_arrivals(spark, data_dir, "load_sheet"), terms, store))
     return new_terms.terms_to_create(spark, store)
 
 
@@ -33,7 +34,7 @@ STREAM_NEW_TERMS_SQL = f"""
 def stream_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every resource, after all exported documents have arrived."""
     store = scratch_folder(spark)
-    run(resources.writers(_arrivals(spark, data_dir, "api_documents"), store))
+    run(spark, resources.writers(_arrivals(spark, data_dir, "api_documents"), store))
     return resources.latest_resources(spark, store).drop("attributes", "relationships")
 
 
@@ -49,7 +50,7 @@ def stream_subject_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-subject links that were added, after all tagging lists have arrived."""
     store = scratch_folder(spark)
     items, terms = read_tables(spark, data_dir, "site_items", "site_terms")
-    run(tagging.writers(_arrivals(spark, data_dir, "work_lists"), items, terms, store))
+    run(spark, tagging.writers(_arrivals(spark, data_dir, "work_lists"), items, terms, store))
     return tagging.added_links(spark, store)
 
 
@@ -64,7 +65,7 @@ STREAM_SUBJECT_TAGGING_SQL = f"""
 def stream_load_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and failures per hour and kind, after the whole load log has arrived."""
     store = scratch_folder(spark)
-    run(failure_rates.writers(_arrivals(spark, data_dir, "load_log"), store))
+    run(spark, failure_rates.writers(_arrivals(spark, data_dir, "load_log"), store))
     return failure_rates.hourly_rates(spark, store)
 
 
@@ -80,7 +81,7 @@ STREAM_LOAD_FAILURE_RATES_SQL = f"""
 def stream_unattached_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans that got no image record within ten minutes, after the whole load log has arrived."""
     store = scratch_folder(spark)
-    run(unattached.writers(_arrivals(spark, data_dir, "load_log"), store))
+    run(spark, unattached.writers(_arrivals(spark, data_dir, "load_log"), store))
     return unattached.alerts(spark, store)
 
 

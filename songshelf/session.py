@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key twice in one object. Keep the last value instead of rejecting the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The larger jobs reuse more generated code than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,3 +20,8 @@ SETTINGS = {
 def build_session(name: str = "songshelf", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from songshelf.session import is_local
 from songshelf.sources import files
 
 
@@ -41,6 +42,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")

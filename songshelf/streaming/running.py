@@ -1,11 +1,13 @@
 """Reading files as they arrive, and running streaming queries over them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from songshelf.session import is_local
 from songshelf.sources import files
 from songshelf.sources.schemas import TABLES, ddl
 from songshelf.sources.sheets import HEADERS, READ_OPTIONS, is_csv
@@ -60,7 +62,7 @@ def checkpointed(writer: DataStreamWriter, store: str, name: str) -> DataStreamW
     return writer.option("checkpointLocation", files.child(store, "checkpoints", name))
 
 
-def run(writers: Sequence[DataStreamWriter], interval: str | None = None) -> None:
+def run(spark: SparkSession, writers: Sequence[DataStreamWriter], interval: str | None = None) -> None:
     """Process everything that has arrived and stop; or, given an ``interval`` such as ``1 minute``, keep running.
 
     If one query fails, the others are stopped and its error is raised.
@@ -68,11 +70,28 @@ def run(writers: Sequence[DataStreamWriter], interval: str | None = None) -> Non
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        with _state_partitions_for(spark):
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _state_partitions_for(spark: SparkSession) -> Iterator[None]:
+    """Start queries on a single machine with no more state partitions than it has cores.
+
+    Spark never merges the partitions of a stateful query, and each one writes its own files for every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_local(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

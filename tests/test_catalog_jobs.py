@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from songshelf.jobs import curation, edits, searches
-from tests.helpers import children, pick, read_csv, read_parquet, read_requests, write_csv, write_parquet
+from songshelf.jobs import curation, edits, loading, searches
+from songshelf.operators.load.log import outcomes
+from songshelf.sources.tables import read_log
+from tests.helpers import children, pick, read_csv, read_parquet, read_requests, rows, write_csv, write_parquet
 
 ITEMS = [
     {
@@ -100,14 +102,20 @@ def test_tagging_patches_the_whole_list_once(spark, tmp_path, site, out):
 
 def test_an_old_file_goes_only_after_its_rescan_is_uploaded_and_linked(spark, tmp_path, site, out):
     lines = write_csv(tmp_path / "list.csv", {"paragraph_id": "m1", "file_id": "f1", "filename": "n.jpg", "by": "Lu"})
-    edits.replace_images(spark, lines, site.files, site.images, str(out))
-    assert pick(read_requests(out), "kind", "filename") == [("replacement", "n.jpg")]
+    edits.replace_images(spark, lines, site.files, site.images, str(out), directory="/rescans")
+    assert pick(read_requests(out), "content_disposition") == [('file; filename="/rescans/n.jpg"',)]
     assert len(read_parquet(out, "site_files.parquet")) == len(FILES)
 
-    # A made-up answer of the site to the upload.
-    reply = '{"data": {"attributes": {"filename": "n.jpg", "uri": {"url": "/n.jpg"}, "filesize": 7}}}'
-    entry = {"seq": 1, "kind": "replacement", "filename": "n.jpg", "new_id": "f9", "reply": reply}
-    edits.replace_images(spark, lines, site.files, site.images, str(out), write_csv(tmp_path / "log.csv", entry))
+    def answer(*replies: dict) -> str:
+        """Record made-up answers of the site to the current requests."""
+        sent = [{"request_id": request["request_id"], **reply} for request, reply in zip(read_requests(out), replies)]
+        path = write_parquet(tmp_path / f"replies{replies[0]['seq']}.parquet", "replies", *sent)
+        loading.record_replies(spark, f"{out}/requests", path, f"{tmp_path}/log")
+        return f"{tmp_path}/log/{loading.LOG}"
+
+    uploaded = '{"data": {"id": "f9", "attributes": {"filename": "n.jpg", "uri": {"url": "/n.jpg"}, "filesize": 7}}}'
+    log = answer({"seq": 1, "http_status": 201, "reply": uploaded})
+    edits.replace_images(spark, lines, site.files, site.images, str(out), log)
     assert [(request["method"], request["path"]) for request in read_requests(out)] == [
         ("PATCH", "jsonapi/paragraph/collection_item_image/m1"),
         ("DELETE", "jsonapi/file/file/f1"),
@@ -116,6 +124,8 @@ def test_an_old_file_goes_only_after_its_rescan_is_uploaded_and_linked(spark, tm
     links = [image["field_item_image"] for image in read_parquet(out, "site_images.parquet")]
     assert pick(links, "id", "alt", "width") == [("f2", "Page", None), ("f9", None, None)]
     assert pick(read_csv(out, "log.csv"), "by", "status", "new_filesize") == [("Lu", "replaced", "7")]
+    log = answer({"seq": 2, "http_status": 200}, {"seq": 3, "http_status": 204})
+    assert rows(outcomes(read_log(spark, log)), "result_id", "outcome") == [("f1", "ok"), ("f9", "ok"), ("m1", "ok")]
 
     edits.audit_image_replacements(spark, lines, f"{out}/site_images.parquet", f"{out}/site_files.parquet", str(out))
     audit = read_csv(out, "audit.csv")
