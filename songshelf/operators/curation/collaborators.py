@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from songshelf.operators.catalog.links import item_credits
 from songshelf.operators.overlaps import partner_counts, weighted_groups
-from songshelf.operators.skew import broadcast_if_few, lookup
-from songshelf.sources.scratch import materialize, materialize_and_measure
+from songshelf.operators.skew import MAX_BROADCAST_ROWS, lookup
+from songshelf.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -23,9 +23,7 @@ def rank_collaborators(
     credited = lookup(item_credits(items, credits), existing, "person_id", "left_semi")
     teams = weighted_groups(credited, "item_id", "person_id")
     # People get numbers as they are written, so that the iterations shuffle no long ids.
-    ranked, population = materialize_and_measure(
-        partner_counts(teams).withColumn("person", F.monotonically_increasing_id()), F.count("*")
-    )
+    ranked = materialize(partner_counts(teams).withColumn("person", F.monotonically_increasing_id()))
     memberships = teams.rows.where(F.size("members") > 1).select(
         F.col("group").alias("team"),
         F.col("weight").alias("items"),
@@ -33,7 +31,7 @@ def rank_collaborators(
         F.explode("members").alias("member"),
     )
     seats = materialize(lookup(memberships, ranked, "member").select("team", "items", "ties", "person"))
-    return ranked.join(_page_rank(seats, population, iterations, damping), "person").select(
+    return ranked.join(_page_rank(seats, ranked.count(), iterations, damping), "person").select(
         F.col("member").alias("person_id"), F.col("partners").alias("neighbor_count"), "score"
     )
 
@@ -50,9 +48,13 @@ def _page_rank(seats: DataFrame, population: int, iterations: int, damping: floa
     score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
 
     scores = seats.groupBy("person").agg(F.lit(even_share).alias("score"), weight)
+    few_people = population <= MAX_BROADCAST_ROWS
+    if few_people:
+        # The offers can then come to the seats, which stay together by team through all iterations.
+        seats = seats.repartition("team")
     for done in range(1, iterations + 1):
         offers = scores.select("person", (F.col("score") / F.col("weight")).alias("offer"))
-        offered = lookup(seats, broadcast_if_few(offers, population), "person")
+        offered = lookup(seats, F.broadcast(offers) if few_people else offers, "person")
         scores = offered.withColumn("received", received).groupBy("person").agg(score, weight)
         if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
             scores = materialize(scores)

@@ -15,7 +15,7 @@ from songshelf.operators.catalog.links import item_subjects, subject_terms
 from songshelf.operators.curation.holdout import TEST, TRAIN, held_out, split_of
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import flag_matches, lookup
-from songshelf.sources.scratch import materialize, materialize_and_measure
+from songshelf.sources.scratch import materialize
 
 PLACES = 3
 TEXT_FIELDS = ("field_full_title", "field_first_line", "field_first_line_of_chorus")
@@ -32,7 +32,7 @@ def train(items: DataFrame, terms: DataFrame, min_gain: float = 0.03, smoothing:
     tagged = item_subjects(items.where(~held_out("id")), terms)
     labels = tagged.groupBy("item_id").agg(F.collect_list("subject_id").alias("subjects"))
     texts = items.select(F.col("id").alias("item_id"), _words().alias("words"))
-    examples, example_count = materialize_and_measure(texts.join(labels, "item_id").drop("item_id"), F.count("*"))
+    examples = materialize(texts.join(labels, "item_id").drop("item_id"))
 
     by_word = examples.select(F.explode("words").alias("word"), "subjects")
     word_items = by_word.groupBy("word").agg(F.count("*").alias("word_items"))
@@ -42,7 +42,7 @@ def train(items: DataFrame, terms: DataFrame, min_gain: float = 0.03, smoothing:
         .agg(F.count("*").alias("subject_items"))
     )
     together = by_word.select("word", F.explode("subjects").alias("subject_id")).groupBy("word", "subject_id").count()
-    by_chance = F.col("word_items") * (F.col("subject_items") / max(example_count, 1))
+    by_chance = F.col("word_items") * (F.col("subject_items") / max(examples.count(), 1))
     gain = (F.col("count") - by_chance) / (F.col("word_items") + smoothing)
     votes = (
         lookup(lookup(together, word_items, "word"), subject_items, "subject_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.columns import record
 from songshelf.operators.skew import lookup
-from songshelf.sources.scratch import materialize, materialize_and_measure
+from songshelf.sources.scratch import materialize
 
 _JOINS_PER_WRITE = 8
 
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain, and finished components drop out. A node with no edge to another gets no row.
     """
     merges = []
-    edges, remaining = materialize_and_measure(_simple_edges(edges), F.count("*"))
-    while remaining:
+    edges = materialize(_simple_edges(edges))
+    while not edges.isEmpty():
         merges.append(_merge_targets(edges, seed=len(merges)))
         for end in ("src", "dst"):
             moved = lookup(edges, merges[-1].toDF(end, "target"), end, "inner")
             edges = moved.drop(end).withColumnRenamed("target", end)
-        edges, remaining = materialize_and_measure(_simple_edges(edges), F.count("*"))
+        edges = materialize(_simple_edges(edges))
 
     labels = edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     for done, merge in enumerate(reversed(merges), start=1):
@@ -48,11 +48,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             "src", "dst", (F.col("steps") + depth).alias("steps")
         )
         known = paths.unionByName(longer.where(F.col("src") != F.col("dst")))
+        paths = materialize(known.groupBy("src", "dst").agg(F.min("steps").alias("steps")))
         depth *= 2
-        paths, at_full_depth = materialize_and_measure(
-            known.groupBy("src", "dst").agg(F.min("steps").alias("steps")), F.count_if(F.col("steps") == depth)
-        )
-        if not at_full_depth:
+        if paths.where(F.col("steps") == depth).isEmpty():
             return paths
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.operators.skew import lookup, match_all
-from songshelf.sources.scratch import materialize, materialize_and_measure
+from songshelf.sources.scratch import materialize
 
 SMALL_GROUP = 64
 _PAIR = ["member", "partner"]
@@ -29,9 +29,8 @@ def weighted_groups(rows: DataFrame, owner: str, member: str) -> Groups:
     """One group for each distinct set of members that an owner has, weighted by the number of its owners."""
     sets = rows.groupBy(owner).agg(F.sort_array(F.collect_set(member)).alias("members"))
     groups = sets.groupBy("members").agg(F.count("*").alias("weight"))
-    written, total_weight, largest = materialize_and_measure(
-        groups.withColumn("group", F.monotonically_increasing_id()), F.sum("weight"), F.max(F.size("members"))
-    )
+    written = materialize(groups.withColumn("group", F.monotonically_increasing_id()))
+    total_weight, largest = written.agg(F.sum("weight"), F.max(F.size("members"))).first()
     return Groups(written, total_weight or 0, largest or 0)
 
 

@@ -37,11 +37,6 @@ def flag_matches(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def broadcast_if_few(numbers: DataFrame, row_count: int) -> DataFrame:
-    """A table of a few numeric columns, marked for broadcast if its counted rows are few enough."""
-    return F.broadcast(numbers) if row_count <= MAX_BROADCAST_ROWS else numbers
-
-
 def match_all(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, spread_by: str, part_rows: int = 1_000
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from songshelf.operators import graphs, overlaps, skew
+from songshelf.operators import graphs, overlaps
 from songshelf.operators.curation import collaborators
 from songshelf.operators.export.paging import follow_pages
 from tests.helpers import children, in_order, rows, table
@@ -99,7 +99,7 @@ def test_page_rank_without_broadcast_equals_that_over_all_edges(spark, monkeypat
             inflow[taker] += scores[giver] * weight / totals[giver]
         scores = {person: 0.15 / len(totals) + 0.85 * inflow[person] for person in totals}
 
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(collaborators, "MAX_BROADCAST_ROWS", 0)
     ranked = collaborators.rank_collaborators(
         table(spark, "site_items", *({"id": f"i{n}", "field_people": children(*team)} for n, team in enumerate(teams))),
         table(spark, "site_credits", *({"id": person, "field_name": person} for person in totals)),

@@ -64,12 +64,6 @@ def test_a_term_on_too_many_items_continues_on_further_rows(uneven):
     assert len(index) - len(hot_cells) == uneven.select("key").distinct().count() - 1
 
 
-def test_only_counted_small_tables_are_marked_for_broadcast(spark):
-    numbers = spark.range(10)
-    assert skew.broadcast_if_few(numbers, skew.MAX_BROADCAST_ROWS + 1) is numbers
-    assert skew.broadcast_if_few(numbers, 10) is not numbers
-
-
 @pytest.mark.parametrize(
     "name", ["clean_catalog_sheet", "extract_credits", "find_items_by_year", "drop_dangling_links", "item_link_counts"]
 )
