@@ -15,7 +15,7 @@ from songshelf.streaming.running import read_arrivals, run
 
 # Each table that a stream keeps, with the function that reads it as people want to see it.
 _VIEWS = (
-    (new_terms.NEW_TERMS, "terms_to_create.csv", new_terms.terms_to_create),
+    (new_terms.NEW_TERM_USES, "terms_to_create.csv", new_terms.terms_to_create),
     (resources.RESOURCES, "resources.csv", resources.latest_resources),
     (resources.REJECTS, "rejects.csv", resources.REJECTS.read),
     (tagging.ADDED_LINKS, "added_links.csv", tagging.added_links),

@@ -30,6 +30,7 @@ _PERIOD_YEARS = 5
 # Partners' names are hashed into this many traits. So every partner counts, and yet an item with very many people
 # gives each of them a bounded number of traits.
 _PARTNER_TRAITS = 4_096
+_CREDITS_PER_TASK = 100
 # The share of a person's work that their profile explains; the rest looks like the catalog at large.
 _PROFILE_SHARE = 0.8
 # An item's traits say much the same thing, so each counts only in part.
@@ -96,25 +97,14 @@ def cataloged_credits(items: DataFrame, credits: DataFrame, people: DataFrame, t
 
 def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
     """The likeliest person per ``item_id`` and ``title`` among mentions of homonyms, given the ``known`` credits."""
-    candidates = materialize(_candidates(people, known))
-    names = _names(candidates)
-    asked = lookup(mentions.select(*_MENTION).distinct(), names.select("title"), "title", "left_semi")
-    traits = materialize(_with_traits(asked, _item_traits(mentions)))
-
-    # Only the candidates who share a trait need scoring. The best of the others is either the most credited one, or
-    # one without a profile, whom traits that fit no profile speak for.
-    shared = match_all(traits, materialize(_profiles(known, candidates)), ["title", *_TRAIT], spread_by="person_id")
-    surprise = F.count("trait") * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)
-    unexplained = traits.groupBy(*_MENTION).agg(surprise.alias("surprise"))
-    others = (
-        lookup(unexplained, names, "title")
-        .select(*_MENTION, "surprise", F.inline("standing_by"))
-        .withColumn("weight", F.when(F.col("items") == 0, F.col("surprise")).otherwise(0))
-    )
-    scores = stack([shared, others]).groupBy(*_MENTION, "person_id", "items").agg(
-        (F.sum(F.col("weight").cast(_EXACT)) + F.log1p("items")).alias("score"),
-        join_cell(F.sort_array(F.collect_set("sort"))).alias("evidence"),
+    candidates = materialize(_candidates(mentions, known, people))
+    person = F.struct("items", "person_id")
+    names = candidates.groupBy("title").agg(
+        F.count("*").alias("candidate_count"), F.array(F.min(person), F.max(person)).alias("least_and_most_credited")
     )
+    asked = lookup(mentions.select(*_MENTION).distinct(), names.select("title"), "title", "left_semi")
+    traits = materialize(_with_traits(asked, _item_traits(mentions), spread_by="title"))
+    scores = _scores(traits, materialize(_profiles(known, candidates)), names)
     best = (
         top_per_key(scores, _MENTION, [F.desc("score"), "person_id"], 2)
         .groupBy(*_MENTION)
@@ -127,19 +117,32 @@ def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> D
     return lookup(best, names, "title").select(*_MENTION, "best.*", "candidate_count", "margin", status.alias("status"))
 
 
-def _candidates(people: DataFrame, known: DataFrame) -> DataFrame:
-    """The people who share their name, with the number of their ``items``."""
+def _candidates(mentions: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
+    """The people who share a mentioned name, with the number of their ``items``."""
     named = person_ids(people)
-    shared = named.groupBy("title").count().where(F.col("count") > 1).select("title")
+    shared = named.groupBy("title").count().where(F.col("count") > 1).join(mentions.select("title").distinct(), "title")
     sizes = known.groupBy("person_id").agg(F.count("*").alias("items"))
     return lookup(named, shared, "title", "left_semi").join(sizes, "person_id", "left").fillna(0, "items")
 
 
-def _names(candidates: DataFrame) -> DataFrame:
-    """Per shared name, its ``candidate_count`` and its least and most credited person."""
-    person = F.struct("items", "person_id")
-    extremes = F.array_distinct(F.array(F.min(person), F.max(person)))
-    return candidates.groupBy("title").agg(F.count("*").alias("candidate_count"), extremes.alias("standing_by"))
+def _scores(traits: DataFrame, profiles: DataFrame, names: DataFrame) -> DataFrame:
+    """The ``score`` and ``evidence`` of every candidate who could be a mention's best.
+
+    Those are the candidates who share a trait with it, the most credited one, and the least credited one: if they
+    have no profile at all, traits that fit nobody's speak for them.
+    """
+    sharing = match_all(traits, profiles, ["title", *_TRAIT], spread_by="person_id")
+    surprise = F.count("trait") * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)
+    others = (
+        lookup(traits.groupBy(*_MENTION).agg(surprise.alias("surprise")), names, "title")
+        .select(*_MENTION, "surprise", F.inline("least_and_most_credited"))
+        .withColumn("weight", F.when(F.col("items") == 0, F.col("surprise")).otherwise(0))
+    )
+    per_candidate = stack([sharing, others]).groupBy(*_MENTION, "person_id", "items")
+    return per_candidate.agg(
+        (F.sum(F.col("weight").cast(_EXACT)) + F.log1p("items")).alias("score"),
+        join_cell(F.sort_array(F.collect_set("sort"))).alias("evidence"),
+    )
 
 
 def _partner_trait() -> Column:
@@ -158,10 +161,11 @@ def _item_traits(credits: DataFrame) -> DataFrame:
     return credits.select("item_id", F.inline(traits)).where(F.col("trait").isNotNull()).distinct()
 
 
-def _with_traits(credits: DataFrame, item_traits: DataFrame) -> DataFrame:
+def _with_traits(credits: DataFrame, item_traits: DataFrame, spread_by: str) -> DataFrame:
     """One row per credit and trait of its item. The credit's own name says nothing, and gives a null trait."""
     own_name = (F.col("sort") == "partner") & (F.col("trait") == _partner_trait())
-    return lookup(credits, item_traits, "item_id", "inner").withColumn("trait", F.when(~own_name, F.col("trait")))
+    described = match_all(item_traits, credits, "item_id", spread_by=spread_by, part_rows=_CREDITS_PER_TASK)
+    return described.withColumn("trait", F.when(~own_name, F.col("trait")))
 
 
 def _profiles(known: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -170,7 +174,8 @@ def _profiles(known: DataFrame, candidates: DataFrame) -> DataFrame:
     item_traits = _item_traits(known)
     commonness = item_traits.groupBy(*_TRAIT).agg((F.count("*") / max(catalog_size, 1)).alias("commonness"))
     own_credits = lookup(known.select("item_id", "person_id"), candidates, "person_id", "inner")
-    held = _with_traits(own_credits, item_traits).groupBy("person_id", "title", "items", *_TRAIT).count()
+    own_traits = _with_traits(own_credits, item_traits, spread_by="person_id")
+    held = own_traits.groupBy("person_id", "title", "items", *_TRAIT).count()
     odds = _PROFILE_SHARE * F.col("count") / F.col("items") / ((1 - _PROFILE_SHARE) * F.col("commonness"))
     weight = (_TRAIT_WEIGHT * F.log1p(odds)).alias("weight")
     return lookup(held, commonness, _TRAIT, "inner").select("title", *_TRAIT, "person_id", "items", weight)

@@ -49,7 +49,7 @@ def credits(sheet: DataFrame, people: DataFrame, terms: DataFrame, log: DataFram
 def scans(log: DataFrame) -> DataFrame:
     """The uploaded scans that have no image record. Each keeps the ``seq`` of its upload, which is its page order."""
     uploaded = good_entries(log, "scan").select("seq", "file_identifier", "filename", F.col("new_id").alias("file_id"))
-    return _without(uploaded, good_entries(log, "image").select("file_id")).distinct()
+    return _without(uploaded.distinct(), good_entries(log, "image").select("file_id"))
 
 
 def sheet_rows(sheet: DataFrame, log: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def unpatched_items(log: DataFrame) -> DataFrame:
 def unattached_children(log: DataFrame) -> DataFrame:
     """The entries that made the credits and images of unpatched items, each with its item's id and number."""
     children = good_entries(log, *CHILD_KINDS).select("seq", "file_identifier", "kind", "new_id", "revision_id")
-    return lookup(children, unpatched_items(log), "file_identifier", "inner")
+    return lookup(children.distinct(), unpatched_items(log), "file_identifier", "inner")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def patch_children(children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     pointers = children.select(
         "seq", "file_identifier", "kind", F.col("new_id").alias("child_id"), F.col("item_nid").alias("parent_id")
     )
-    return pointers.distinct().select("*", *payloads.request("PATCH", path, body))
+    return pointers.select("*", *payloads.request("PATCH", path, body))
 
 
 def patch_items(items: DataFrame, children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -130,7 +130,7 @@ def patch_items(items: DataFrame, children: DataFrame, site: Site = DEFAULT_SITE
     listed = (
         stack([items, children])
         .groupBy("file_identifier", "item_id")
-        .agg(F.sort_array(F.collect_set(child)).alias("children"))
+        .agg(F.sort_array(F.collect_list(child)).alias("children"))
         .withColumns({"credits": of_kind("credit"), "images": of_kind("image")})
     )
     return listed.select(

@@ -7,18 +7,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from songshelf.operators.changes import of_kind, ready_to_send
 from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.load.requests import create_terms
-from songshelf.operators.reshape import stack
 from songshelf.operators.sheet.indexing import term_postings
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources import files
 from songshelf.sources.stored import KeyedTable
 from songshelf.streaming.running import checkpointed, into_table
 
-NEW_TERMS = KeyedTable(
-    name="new_terms",
-    columns="taxonomy string, name string, item_count bigint, first_seen timestamp, last_seen timestamp,"
+NEW_TERM_USES = KeyedTable(
+    name="new_term_uses",
+    columns="taxonomy string, name string, file_identifier string, first_seen timestamp, last_seen timestamp,"
     " batch_id bigint",
-    key=TERM_KEY,
+    key=["file_identifier", *TERM_KEY],
     order=["batch_id"],
 )
 REQUESTS_FOLDER = "requests"
@@ -26,26 +25,22 @@ _LANES = 256
 
 
 def writers(sheets: DataFrame, terms: DataFrame, store: str, site: Site = DEFAULT_SITE) -> list[DataStreamWriter]:
-    """One query keeps the list. The other writes each term's create request once, as JSON in ``requests``."""
-    unknown = term_postings(sheets, keep=["received_at"]).join(terms.select(*TERM_KEY), list(TERM_KEY), "left_anti")
-    # An item counts only the first time it uses a term, but any of its rows may move the term's first or last time.
-    first_uses = unknown.select(*TERM_KEY, "file_identifier").dropDuplicates()
-    tally = (
-        stack([first_uses, unknown.select(*TERM_KEY, "received_at")])
-        .groupBy(*TERM_KEY)
-        .agg(
-            F.count("file_identifier").alias("item_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+    """One query keeps each item's uses of new terms. The other writes each term's create request once, as JSON."""
+    mentions = term_postings(sheets, keep=["row_id", "received_at"])
+    unknown = mentions.join(terms.select(*TERM_KEY), list(TERM_KEY), "left_anti")
+    uses = unknown.groupBy(*NEW_TERM_USES.key).agg(
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
     )
     # A stream drops duplicates only after its shuffle, so a common term is thinned out in many lanes first.
-    lanes = unknown.select(*TERM_KEY, F.pmod(F.xxhash64("file_identifier"), F.lit(_LANES)).alias("lane")).distinct()
+    lanes = unknown.select(*TERM_KEY, F.pmod(F.xxhash64("row_id"), F.lit(_LANES)).alias("lane")).distinct()
     requests = ready_to_send(of_kind(create_terms(lanes, site), "term"))
     request_writer = requests.writeStream.format("json").option("path", files.child(store, REQUESTS_FOLDER))
-    return [into_table(tally, NEW_TERMS, store), checkpointed(request_writer, store, REQUESTS_FOLDER)]
+    return [into_table(uses, NEW_TERM_USES, store), checkpointed(request_writer, store, REQUESTS_FOLDER)]
 
 
 def terms_to_create(spark: SparkSession, store: str) -> DataFrame:
     """Each new term with its number of distinct items, and when it was first and last seen."""
-    return NEW_TERMS.read(spark, store).drop("batch_id")
+    terms = NEW_TERM_USES.read(spark, store).groupBy(*TERM_KEY)
+    return terms.agg(
+        F.count("*").alias("item_count"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
