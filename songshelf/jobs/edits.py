@@ -52,7 +52,7 @@ def replace_images(
         out.requests(replacing.replacement_changes(lines, plan, directory, site))
         out.table("site_images.parquet", replacing.repoint_images(image_table, plan))
         out.table("site_files.parquet", replacing.swap_files(file_table, plan))
-        out.sheet("log.csv", enrich(lines.drop("paragraph_id", "file_id", "filesize"), plan, "row_id"))
+        out.lines("log.csv", enrich(lines.drop("paragraph_id", "file_id", "filesize"), plan, "row_id"))
 
 
 def audit_image_replacements(spark: SparkSession, replacements: str, images: str, files: str, output: str) -> None:
@@ -60,7 +60,7 @@ def audit_image_replacements(spark: SparkSession, replacements: str, images: str
     lines = read_list(spark, replacements, "audit_replacement", ["paragraph_id", "file_id"])
     audit = replacing.audit_replacements(lines, *read_site(spark, images=images, files=files))
     with publishing(spark, output) as out:
-        out.sheet("audit.csv", enrich(lines, audit.drop("paragraph_id", "old_id"), "row_id"))
+        out.lines("audit.csv", enrich(lines, audit.drop("paragraph_id", "old_id"), "row_id"))
 
 
 def delete_files(spark: SparkSession, doomed: str, files: str, output: str, site: Site = DEFAULT_SITE) -> None:
@@ -71,7 +71,7 @@ def delete_files(spark: SparkSession, doomed: str, files: str, output: str, site
     with publishing(spark, output) as out:
         out.requests(deleting.file_delete_changes(plan, site))
         out.table("site_files.parquet", deleting.remove_files(file_table, plan))
-        out.sheet("log.csv", plan)
+        out.lines("log.csv", plan)
 
 
 def delete_item_images(

@@ -67,21 +67,23 @@ def sheet_add_term_ids(spark: SparkSession, sheet: str, terms: str, output: str,
         for name in (f"{field}_id" for field in TERM_FIELDS):
             out.sheet(f"{name}.csv", ids.select("file_identifier", name).where(F.col(name).isNotNull()))
         out.sheet("ids_by_item.csv", ids)
-        out.sheet("sheet.csv", sheet_ids.add_ids(rows, ids))
+        out.lines("sheet.csv", sheet_ids.add_ids(rows, ids))
 
 
 def sheet_add_credit_ids(spark: SparkSession, sheet: str, log: str, output: str) -> None:
     """Write the sheet with the ids of its credit records as ``sheet.csv``. Clashing names get ``_1`` and ``_2``."""
     rows = read_input(spark, sheet, "load_sheet", ["file_identifier"])
+    ids = sheet_ids.credit_ids_by_item(rows, read_log(spark, log))
     with publishing(spark, output) as out:
-        out.sheet("sheet.csv", sheet_ids.add_ids(rows, sheet_ids.credit_ids_by_item(read_log(spark, log))))
+        out.lines("sheet.csv", sheet_ids.add_ids(rows, ids))
 
 
 def sheet_add_asset_ids(spark: SparkSession, sheet: str, log: str, output: str) -> None:
     """Write the sheet with the ids of its PDFs and image records as ``sheet.csv``. A log need not have any PDF."""
     rows = read_input(spark, sheet, "load_sheet", ["file_identifier"])
+    ids = sheet_ids.asset_ids_by_item(rows, read_log(spark, log))
     with publishing(spark, output) as out:
-        out.sheet("sheet.csv", sheet_ids.add_ids(rows, sheet_ids.asset_ids_by_item(read_log(spark, log))))
+        out.lines("sheet.csv", sheet_ids.add_ids(rows, ids))
 
 
 def create_term_requests(
@@ -168,7 +170,7 @@ def create_item_requests(
     ready = sheet_ids.load_ready_sheet(_read_sheet(spark, sheet, *TERM_FIELDS), read_terms(spark, terms), entries)
     ready = materialize(ready)
     with publishing(spark, output) as out:
-        out.sheet("load_ready.csv", ready)
+        out.lines("load_ready.csv", ready)
         out.requests(change_set(of_kind(requests.create_items(pending.sheet_rows(ready, entries), site), "item")))
 
 

@@ -36,7 +36,7 @@ def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str)
     """Write the items behind each ``link`` of the list, with all their attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, "url_search", ["link"])
     with publishing(spark, output) as out:
-        out.sheet("items.csv", searching.items_by_url(lines, *read_site(spark, items=items)))
+        out.lines("items.csv", searching.items_by_url(lines, *read_site(spark, items=items)))
 
 
 def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str) -> None:
@@ -51,7 +51,7 @@ def list_item_assets(spark: SparkSession, wanted: str, items: str, images: str,
     lines = read_list(spark, wanted, "asset_search", ["item_id"])
     tables = read_site(spark, items=items, images=images, files=files)
     with publishing(spark, output) as out:
-        out.sheet("assets.csv", searching.item_assets(lines, *tables))
+        out.lines("assets.csv", searching.item_assets(lines, *tables))
 
 
 def first_items_per_subject(

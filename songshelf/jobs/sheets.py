@@ -67,5 +67,5 @@ def validate_load_sheet(spark: SparkSession, sheet: str, items: str, output: str
     checked = materialize(validation.with_problems(rows.drop("problems"), cataloged))
     sound = F.size("problems") == 0
     with publishing(spark, output) as out:
-        out.sheet("to_load.csv", checked.where(sound).drop("problems"))
-        out.sheet("quarantine.csv", checked.where(~sound).withColumn("problems", join_cell("problems")))
+        out.lines("to_load.csv", checked.where(sound).drop("problems"))
+        out.lines("quarantine.csv", checked.where(~sound).withColumn("problems", join_cell("problems")))

@@ -29,14 +29,14 @@ def term_ids_by_item(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> Data
     return matched.groupBy("file_identifier").agg(used).select("file_identifier", *map(id_list, TERM_FIELDS))
 
 
-def credit_ids_by_item(log: DataFrame) -> DataFrame:
+def credit_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
     """Per item, ``paragraph_id``: the ids of its credit records, in the order they were made."""
-    return _entries(log, "credit").groupBy("file_identifier").agg(_made_ids("credit").alias("paragraph_id"))
+    return _entries(sheet, log, "credit").groupBy("file_identifier").agg(_made_ids("credit").alias("paragraph_id"))
 
 
-def asset_ids_by_item(log: DataFrame) -> DataFrame:
+def asset_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
     """Per item, ``pdf_id`` and ``image_id``, in the order they were made, which is the order of the pages."""
-    by_item = _entries(log, "pdf", "scan", "image").groupBy("file_identifier")
+    by_item = _entries(sheet, log, "pdf", "scan", "image").groupBy("file_identifier")
     return by_item.agg(_made_ids("pdf").alias("pdf_id"), _made_ids("image").alias("image_id"))
 
 
@@ -49,13 +49,15 @@ def add_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
 
 def load_ready_sheet(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """The sheet with its term, credit, PDF and image ids. Id columns left by an earlier run are replaced."""
-    id_tables = [term_ids_by_item(sheet, terms, log), credit_ids_by_item(log), asset_ids_by_item(log)]
+    id_tables = [term_ids_by_item(sheet, terms, log), credit_ids_by_item(sheet, log), asset_ids_by_item(sheet, log)]
     outdated = [name for ids in id_tables for name in ids.columns if name != "file_identifier"]
     return add_ids(sheet.drop(*outdated), *id_tables)
 
 
-def _entries(log: DataFrame, *kinds: str) -> DataFrame:
-    return log.where(F.col("kind").isin(*kinds) & F.col("file_identifier").isNotNull())
+def _entries(sheet: DataFrame, log: DataFrame, *kinds: str) -> DataFrame:
+    """The entries of these kinds for the sheet's items, so that no list is built for any other key of the log."""
+    keys = sheet.select("file_identifier").distinct()
+    return lookup(log.where(F.col("kind").isin(*kinds)), keys, "file_identifier", "left_semi")
 
 
 def _made_ids(kind: str) -> Column:

@@ -69,7 +69,7 @@ SHEET_ADD_TERM_IDS_SQL = f"""
 def sheet_add_credit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row with the ids of the credit records made for its item."""
     sheet, log = read_tables(spark, data_dir, "load_sheet", "load_log")
-    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.credit_ids_by_item(log))
+    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.credit_ids_by_item(sheet, log))
 
 
 SHEET_ADD_CREDIT_IDS_SQL = f"""
@@ -84,7 +84,7 @@ SHEET_ADD_CREDIT_IDS_SQL = f"""
 def sheet_add_asset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row with the ids of its item's PDFs and image records, in page order."""
     sheet, log = read_tables(spark, data_dir, "load_sheet", "load_log")
-    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.asset_ids_by_item(log))
+    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.asset_ids_by_item(sheet, log))
 
 
 SHEET_ADD_ASSET_IDS_SQL = f"""
@@ -231,10 +231,8 @@ CREATE_IMAGE_REQUESTS_SQL = f"""
 def create_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request, with all its attributes and links, for each sheet row whose item is not made yet."""
     sheet, terms, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log")
-    ready = sheet_ids.add_ids(
-        pending.sheet_rows(sheet, log), sheet_ids.term_ids_by_item(sheet, terms, log), sheet_ids.asset_ids_by_item(log)
-    )
-    return requests.create_items(ready)
+    ids = sheet_ids.term_ids_by_item(sheet, terms, log), sheet_ids.asset_ids_by_item(sheet, log)
+    return requests.create_items(sheet_ids.add_ids(pending.sheet_rows(sheet, log), *ids))
 
 
 CREATE_ITEM_REQUESTS_SQL = f"""

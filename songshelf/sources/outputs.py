@@ -40,6 +40,10 @@ class Outputs:
         """Write rows for people to read, as CSV."""
         write_sheet(rows, self.path(name), quote_all, partition_by)
 
+    def lines(self, name: str, rows: DataFrame) -> None:
+        """Like ``sheet``, for the lines of a sheet or list, which are put back in their order if they are numbered."""
+        self.sheet(name, rows.orderBy("row_id") if "row_id" in rows.columns else rows)
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write rows for later jobs, as Parquet."""
         rows.write.partitionBy(*partition_by).parquet(self.path(name))

@@ -29,8 +29,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables, with its declared columns."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """One table of a folder of Parquet tables, with its declared columns. It may be a job's output folder."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(resolve(spark, table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

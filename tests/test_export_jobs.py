@@ -7,7 +7,8 @@ import pytest
 
 from songshelf.jobs import exports as jobs
 from songshelf.jobs.searches import catalog_to_sheet
-from tests.helpers import pick, published, read_csv, read_parquet, write_parquet
+from songshelf.plans.audits import audit_broken_links
+from tests.helpers import pick, published, read_csv, read_parquet, rows, write_parquet
 
 ITEM, PERSON = "node--collection_item", "node--collection_names"
 CREDIT, IMAGE = "paragraph--collection_name", "paragraph--collection_item_image"
@@ -137,6 +138,7 @@ def test_documents_are_checked_and_their_pages_followed(spark, documents, out):
 def test_a_snapshot_from_exports_can_be_searched(spark, tmp_path, documents, out):
     jobs.build_site_snapshot(spark, documents, str(out))
     assert read_parquet(out, "site_images.parquet")[0]["field_item_image"]["width"] == 9
+    assert rows(audit_broken_links(spark, str(out)), "source_id", "problem") == [("i1", "deleted")]
     names = ("items", "terms", "credits", "people", "images", "files")
     catalog_to_sheet(spark, *(f"{out}/site_{name}.parquet" for name in names), str(tmp_path / "sheet"))
     assert pick(read_csv(tmp_path / "sheet", "catalog.csv"), "title", "subjects", "composer", "image") == [

@@ -8,7 +8,7 @@ import pytest
 
 from songshelf.jobs import loading as jobs
 from songshelf.site import Site
-from tests.helpers import at, numbered, pick, read_csv, read_parquet, read_requests, write_csv, write_parquet
+from tests.helpers import at, numbered, pick, read_csv, read_parquet, read_requests, settings, write_csv, write_parquet
 
 ROW = {
     "fileIdentifier": "k1",
@@ -113,6 +113,14 @@ def test_ids_are_put_back_on_the_sheet_step_by_step(spark, tmp_path, terms, log)
     assert row.items() >= {**ROW, **added}.items()
 
 
+def test_a_sheet_keeps_its_line_order_through_a_shuffled_join(spark, tmp_path, log):
+    keys = [f"k{number}" for number in range(30, 0, -1)]
+    sheet = write_csv(tmp_path / "sheet.csv", *({"fileIdentifier": key} for key in keys))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs.sheet_add_credit_ids(spark, sheet, log, str(tmp_path / "out"))
+    assert [row["fileIdentifier"] for row in read_csv(tmp_path / "out", "sheet.csv")] == keys
+
+
 def test_failed_creates_come_again_and_done_ones_do_not(spark, tmp_path, sheet, terms, people, log):
     out = tmp_path / "out"
     jobs.create_term_requests(spark, sheet, terms, str(out), log)
