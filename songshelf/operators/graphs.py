@@ -13,7 +13,7 @@ _JOINS_PER_WRITE = 8
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the undirected ``src``-``dst`` edges, a ``component`` label that only its component has.
 
-    This is randomized contraction (Boegeholz, Brand and Todor, 2020). In each pass every node merges into the
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
     neighbor, or itself, with the least hash. The graph shrinks by a constant share per pass, even along a long
     chain, and finished components drop out. A node with no edge to another gets no row.
     """

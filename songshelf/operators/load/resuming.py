@@ -59,6 +59,7 @@ def next_changes(
         keys = progress.where(F.col("next_phase") == phase).select("file_identifier")
         return lookup(rows, keys, "file_identifier", "left_semi")
 
+    # There are at most five values, and a phase that no item is in need not be worked out.
     reached = {row.next_phase for row in progress.select("next_phase").distinct().collect()}
     ready = [of_kind(progress.limit(0))]
     if Phase.NAMES_AND_FILES in reached:
