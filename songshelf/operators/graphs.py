@@ -1,5 +1,8 @@
 """Graph algorithms as repeated joins. Each pass is written to the shared scratch folder, so no lineage builds up."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +13,20 @@ from songshelf.sources.scratch import materialize
 _JOINS_PER_WRITE = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFrame:
     """Per ``node`` of the undirected ``src``-``dst`` edges, a ``component`` label that only its component has.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges into the
     neighbor, or itself, with the least hash. The graph shrinks by a constant share per pass, even along a long
-    chain, and finished components drop out. A node with no edge to another gets no row.
+    chain, and finished components drop out. Once the passes have left at most ``last_edges``, one task joins those,
+    which saves many nearly empty passes. A node with no edge to another gets no row. The label is one of the nodes.
     """
     merges = []
     edges = materialize(_simple_edges(edges))
-    while not edges.isEmpty():
+    while remaining := edges.count():
+        if merges and remaining <= last_edges:
+            merges.append(_merge_rest(edges))
+            break
         merges.append(_merge_targets(edges, seed=len(merges)))
         for end in ("src", "dst"):
             moved = lookup(edges, merges[-1].toDF(end, "target"), end, "inner")
@@ -63,3 +70,23 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     best = F.least(*(record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("src", "dst")))
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), best.alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("target"))
+
+
+def _merge_rest(edges: DataFrame) -> DataFrame:
+    """Each node's ``target``, the least node that it is connected with, by union-find in one task."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, table = {}, pa.Table.from_batches(batches)
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parents[parent]
+            return node
+
+        for ends in zip(table["src"].to_pylist(), table["dst"].to_pylist()):
+            least, other = sorted(map(root, ends))
+            parents[other] = least
+        nodes, node_type = list(parents), table["src"].type
+        yield pa.record_batch({"src": pa.array(nodes, node_type), "dst": pa.array(map(root, nodes), node_type)})
+
+    return edges.coalesce(1).mapInArrow(merge, edges.schema).toDF("node", "target")
