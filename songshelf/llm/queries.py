@@ -7,7 +7,7 @@ compare the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songshelf.llm import language, mixing, near_duplicates, packing, quality, sharding
+from songshelf.llm import extraction, language, licenses, mixing, near_duplicates, packing, quality, sharding
 from songshelf.llm.frames import utf8
 from songshelf.sources.tables import table_path
 
@@ -102,6 +102,26 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strictest license, and all the notices found, as ``license:start-end`` joined by ``|``."""
+    notices = F.transform("matches", lambda match: F.format_string("%s:%d-%d", match.license, match.start, match.end))
+    return licenses.scan(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "license",
+        "category",
+        "coverage",
+        F.size("matches").cast("long").alias("n_notices"),
+        F.array_join(notices, "|").alias("notices"),
+    )
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, one block to a line, without menus, adverts, comments and other furniture."""
+    pages = read_pages(spark, data_dir)
+    extracted = extraction.extract(pages, extraction.train(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))

@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from songshelf.functions.text import WHITE_SPACE
+
 ID_BYTES = 4
 
 _CACHED_WORDS = 400_000
 _CACHED_LENGTH = 64
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
 # A byte-level tokenizer never merges across the end of such a run, so the runs can be encoded one by one.
-_RUN = re.compile(f" ?[{_LATIN}]++(?=[ ,.\n])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_RUN = re.compile(f" ?[{_LATIN}]++(?=[ ,.\n])|[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
