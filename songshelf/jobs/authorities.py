@@ -35,12 +35,13 @@ def reconcile_people(spark: SparkSession, sheet: str, people: str, terms: str, o
     Writes ``matched.csv``, its known people as ``done.csv``, and the distinct new titles as ``to_create.csv``.
     """
     rows = read_input(spark, sheet, "load_sheet", ["file_identifier"], optional=ROLE_FIELDS)
-    matched = materialize(reconciling.reconcile_people(rows, read_people(spark, people), read_terms(spark, terms)))
-    done, to_create = reconciling.split_matched(matched)
+    authority = read_people(spark, people)
+    matched = materialize(reconciling.reconcile_people(rows, authority, read_terms(spark, terms)))
+    done, _ = reconciling.split_matched(matched)
     with publishing(spark, output) as out:
         out.sheet("matched.csv", matched)
         out.sheet("done.csv", done)
-        out.sheet("to_create.csv", to_create.select("title").distinct())
+        out.sheet("to_create.csv", authorities.new_people(rows, authority).select("title"))
 
 
 def upsert_term_authority(spark: SparkSession, sheet: str, terms: str, output: str) -> None:

@@ -47,19 +47,14 @@ def stream_subject_tagging(
     run(spark, tagging.writers(lists, item_table, read_terms(spark, terms), store), interval)
 
 
-def stream_load_failure_rates(
-    spark: SparkSession, arrivals: str, store: str, interval: str | None = None, max_lateness: str | None = None
-) -> None:
+def stream_load_failure_rates(spark: SparkSession, arrivals: str, store: str, interval: str | None = None) -> None:
     """Keep the requests and failures of a growing load log per hour and kind."""
-    run(spark, failure_rates.writers(read_arrivals(spark, arrivals, "load_log"), store, max_lateness), interval)
+    run(spark, failure_rates.writers(read_arrivals(spark, arrivals, "load_log"), store), interval)
 
 
-def stream_unattached_uploads(
-    spark: SparkSession, arrivals: str, store: str, interval: str | None = None, max_lateness: str | None = None
-) -> None:
+def stream_unattached_uploads(spark: SparkSession, arrivals: str, store: str, interval: str | None = None) -> None:
     """Keep alerts for the scans of a growing load log that get no image record within ten minutes."""
-    log = read_arrivals(spark, arrivals, "load_log")
-    run(spark, unattached.writers(log, store, max_lateness=max_lateness), interval)
+    run(spark, unattached.writers(read_arrivals(spark, arrivals, "load_log"), store), interval)
 
 
 def export_stream_results(spark: SparkSession, store: str, output: str) -> None:

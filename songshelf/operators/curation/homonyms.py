@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.columns import record
 from songshelf.functions.links import plausible_year
-from songshelf.functions.lists import filled_pieces, join_cell
+from songshelf.functions.lists import filled_pieces, join_cell, or_no_entries
 from songshelf.functions.text import trim
 from songshelf.operators.catalog.links import item_credits
 from songshelf.operators.curation.holdout import held_out
@@ -27,9 +27,8 @@ DECIDED, UNSURE = "decided", "unsure"
 # A credit is decided if shared traits make its best candidate at least five times as likely as the next.
 DECIDING_MARGIN = log(5)
 _PERIOD_YEARS = 5
-# Partners' names are hashed into this many traits. So every partner counts, and yet an item with very many people
-# gives each of them a bounded number of traits.
-_PARTNER_TRAITS = 4_096
+# An item with more traits than this is asked for the wanted ones, instead of giving all of them to each of its people.
+_FEW_TRAITS = 64
 _CREDITS_PER_TASK = 100
 # The share of a person's work that their profile explains; the rest looks like the catalog at large.
 _PROFILE_SHARE = 0.8
@@ -49,9 +48,9 @@ def split_credits(
     runner-up. The ``status`` is decided, or unsure where a cataloger should look.
     """
     dated = sheet.withColumn("year", trim("field_publish_date_year").try_cast("double")).withColumns(
-        {"year": plausible_year("year").cast("int"), "publisher": F.get(filled_pieces("field_publisher"), 0)}
+        {"year": plausible_year("year").cast("int"), "publishers": filled_pieces("field_publisher")}
     )
-    mentions = person_postings(dated, keep=["year", "publisher"]).withColumnRenamed("file_identifier", "item_id")
+    mentions = person_postings(dated, keep=["year", "publishers"]).withColumnRenamed("file_identifier", "item_id")
     choices = choose_people(mentions, cataloged_credits(items, credits, people, terms), people)
     chosen = lookup(mentions.select(*_MENTION, "role").distinct(), choices, _MENTION, "inner")
     return chosen.select(
@@ -88,11 +87,11 @@ def evaluate(people: DataFrame, credits: DataFrame, items: DataFrame, terms: Dat
 
 
 def cataloged_credits(items: DataFrame, credits: DataFrame, people: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per item and credited person, with their ``title`` and the item's ``year`` and ``publisher`` name."""
+    """One row per item and credited person, with their ``title`` and the item's ``year`` and ``publishers``."""
     credited = item_credits(items, credits, plausible_year().alias("year"), "field_publisher")
-    publishers = terms.select(F.col("id").alias("field_publisher"), F.col("name").alias("publisher"))
+    publishers = terms.select(F.col("id").alias("field_publisher"), F.array("name").alias("publishers"))
     named = lookup(lookup(credited, person_ids(people), "person_id", "inner"), publishers, "field_publisher")
-    return materialize(named.select(*_MENTION, "person_id", "year", "publisher").distinct())
+    return materialize(named.select(*_MENTION, "person_id", "year", "publishers").distinct())
 
 
 def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> DataFrame:
@@ -102,9 +101,14 @@ def choose_people(mentions: DataFrame, known: DataFrame, people: DataFrame) -> D
     names = candidates.groupBy("title").agg(
         F.count("*").alias("candidate_count"), F.array(F.min(person), F.max(person)).alias("least_and_most_credited")
     )
+    new_traits, known_traits = _item_traits(mentions), materialize(_item_traits(known))
     asked = lookup(mentions.select(*_MENTION).distinct(), names.select("title"), "title", "left_semi")
-    traits = materialize(_with_traits(asked, _item_traits(mentions), spread_by="title"))
-    scores = _scores(traits, materialize(_profiles(known, candidates)), names)
+    asked = materialize(_with_trait_count(asked, new_traits))
+    familiar = lookup(new_traits, known_traits.select(*_TRAIT).distinct(), _TRAIT, "left_semi")
+    traits = match_all(familiar, asked, "item_id", spread_by="title", part_rows=_CREDITS_PER_TASK)
+    traits = materialize(traits.where((F.col("sort") != "partner") | (F.col("trait") != F.col("title"))))
+    profiles = _profiles(known, known_traits, candidates, traits.select("title", *_TRAIT).distinct())
+    scores = _scores(asked, traits, materialize(profiles), names)
     best = (
         top_per_key(scores, _MENTION, [F.desc("score"), "person_id"], 2)
         .groupBy(*_MENTION)
@@ -125,16 +129,16 @@ def _candidates(mentions: DataFrame, known: DataFrame, people: DataFrame) -> Dat
     return lookup(named, shared, "title", "left_semi").join(sizes, "person_id", "left").fillna(0, "items")
 
 
-def _scores(traits: DataFrame, profiles: DataFrame, names: DataFrame) -> DataFrame:
+def _scores(asked: DataFrame, traits: DataFrame, profiles: DataFrame, names: DataFrame) -> DataFrame:
     """The ``score`` and ``evidence`` of every candidate who could be a mention's best.
 
     Those are the candidates who share a trait with it, the most credited one, and the least credited one: if they
     have no profile at all, traits that fit nobody's speak for them.
     """
     sharing = match_all(traits, profiles, ["title", *_TRAIT], spread_by="person_id")
-    surprise = F.count("trait") * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)
+    surprise = (F.col("trait_count") - 1) * _TRAIT_WEIGHT * -log(1 - _PROFILE_SHARE)
     others = (
-        lookup(traits.groupBy(*_MENTION).agg(surprise.alias("surprise")), names, "title")
+        lookup(asked.withColumn("surprise", surprise), names, "title")
         .select(*_MENTION, "surprise", F.inline("least_and_most_credited"))
         .withColumn("weight", F.when(F.col("items") == 0, F.col("surprise")).otherwise(0))
     )
@@ -145,37 +149,36 @@ def _scores(traits: DataFrame, profiles: DataFrame, names: DataFrame) -> DataFra
     )
 
 
-def _partner_trait() -> Column:
-    return F.pmod(F.xxhash64("title"), F.lit(_PARTNER_TRAITS))
+def _item_traits(credits: DataFrame) -> DataFrame:
+    """Each item's distinct traits, as text: the periods around its year, its publishers and its people's names."""
 
+    def publisher(name: Column) -> Column:
+        return record(sort="publisher", trait=F.lower(trim(name)))
 
-def _item_traits(credits: DataFrame) -> DataFrame:
-    """Each item's distinct traits: the periods around its year, its publisher and its people."""
     period = F.floor(F.col("year") / _PERIOD_YEARS)
-    publisher = F.when(F.col("publisher").isNotNull(), F.xxhash64(F.lower(trim("publisher"))))
-    traits = F.array(
-        *(record(sort="period", trait=period + step) for step in (-1, 0, 1)),
-        record(sort="publisher", trait=publisher),
-        record(sort="partner", trait=_partner_trait()),
+    own = F.array(
+        *(record(sort="period", trait=(period + step).cast("string")) for step in (-1, 0, 1)),
+        record(sort="partner", trait=F.col("title")),
     )
-    return credits.select("item_id", F.inline(traits)).where(F.col("trait").isNotNull()).distinct()
+    traits = F.concat(own, or_no_entries(F.transform("publishers", publisher)))
+    return credits.select("item_id", F.inline(traits)).where(F.col("trait") != "").distinct()
 
 
-def _with_traits(credits: DataFrame, item_traits: DataFrame, spread_by: str) -> DataFrame:
-    """One row per credit and trait of its item. The credit's own name says nothing, and gives a null trait."""
-    own_name = (F.col("sort") == "partner") & (F.col("trait") == _partner_trait())
-    described = match_all(item_traits, credits, "item_id", spread_by=spread_by, part_rows=_CREDITS_PER_TASK)
-    return described.withColumn("trait", F.when(~own_name, F.col("trait")))
+def _with_trait_count(credits: DataFrame, item_traits: DataFrame) -> DataFrame:
+    return lookup(credits, item_traits.groupBy("item_id").agg(F.count("*").alias("trait_count")), "item_id")
 
 
-def _profiles(known: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``weight`` with which each trait of a candidate's items speaks for them."""
+def _profiles(known: DataFrame, item_traits: DataFrame, candidates: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``weight`` with which a trait speaks for a candidate, for the ``wanted`` pairs of name and trait only."""
     catalog_size = known.select("item_id").distinct().count()
-    item_traits = _item_traits(known)
     commonness = item_traits.groupBy(*_TRAIT).agg((F.count("*") / max(catalog_size, 1)).alias("commonness"))
-    own_credits = lookup(known.select("item_id", "person_id"), candidates, "person_id", "inner")
-    own_traits = _with_traits(own_credits, item_traits, spread_by="person_id")
-    held = own_traits.groupBy("person_id", "title", "items", *_TRAIT).count()
+    credits = lookup(known.select("item_id", "person_id"), candidates, "person_id", "inner")
+    credits = materialize(_with_trait_count(credits, item_traits))
+    small = F.col("trait_count") <= _FEW_TRAITS
+    offered = lookup(lookup(credits.where(small), item_traits, "item_id", "inner"), wanted, wanted.columns, "left_semi")
+    probes = match_all(wanted, credits.where(~small), "title", spread_by="item_id")
+    confirmed = lookup(probes, item_traits, item_traits.columns, "left_semi")
+    held = offered.unionByName(confirmed).groupBy("person_id", "title", "items", *_TRAIT).count()
     odds = _PROFILE_SHARE * F.col("count") / F.col("items") / ((1 - _PROFILE_SHARE) * F.col("commonness"))
     weight = (_TRAIT_WEIGHT * F.log1p(odds)).alias("weight")
     return lookup(held, commonness, _TRAIT, "inner").select("title", *_TRAIT, "person_id", "items", weight)

@@ -46,15 +46,14 @@ def clean_sheet(
     )
 
 
-def role_columns(sheet: DataFrame, max_columns: int = 200) -> list[str]:
+def role_columns(sheet: DataFrame) -> list[str]:
     """The roles that get a column when a sheet is cleaned with all its roles.
 
-    Roles are free text, so there can be more than a sheet can have columns, and some clash with other columns.
-    Those stay in ``other_roles``.
+    Roles are free text, so some clash with other columns. Only those stay in ``other_roles``.
     """
     derived = clean_sheet(sheet.select(*NEEDED_COLUMNS), roles=()).columns
     reserved = {name.lower() for name in derived} | {name.lower() for name, kind in sheet.dtypes if kind != "string"}
-    found = [role for role in credits.commonest_roles(sheet, max_columns) if role.lower() not in reserved]
+    found = [role for role in credits.found_roles(sheet) if role.lower() not in reserved]
     return credits.usable_roles([*credits.DEFAULT_ROLES, *found], sheet.columns)
 
 

@@ -64,10 +64,10 @@ def usable_roles(roles: Iterable[str], columns: Sequence[str]) -> list[str]:
     return usable
 
 
-def commonest_roles(sheet: DataFrame, count: int) -> list[str]:
-    """The sheet's ``count`` most used roles, as candidates for columns of their own."""
+def found_roles(sheet: DataFrame) -> list[str]:
+    """All the sheet's roles, the most used first, as candidates for the header of the cleaned sheet."""
     uses = extract_credits(sheet).groupBy("role").count()
-    return [row.role for row in uses.orderBy(F.desc("count"), "role").take(count)]
+    return [row.role for row in uses.orderBy(F.desc("count"), "role").collect()]
 
 
 def _pieces() -> Column:

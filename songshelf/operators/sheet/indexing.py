@@ -6,19 +6,20 @@ to read.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import mapped
 from songshelf.functions.lists import join_cell, split_cell
 from songshelf.functions.text import trim
-from songshelf.operators.skew import group_in_parts
 from songshelf.site import ROLE_FIELDS, TERM_FIELDS
 
 INDEXED_FIELDS = (*ROLE_FIELDS, *TERM_FIELDS)
 
-# About 65 MB of item keys. A value on more items than this continues on further rows.
-MAX_ITEMS_PER_CELL = 5_000_000
+# Keys that begin alike are sorted together. The first eight characters of ``item-012-034`` name its box.
+_KEY_RANGE_LENGTH = 8
+# The longest text that Spark can hold in one value.
+_MAX_CELL_BYTES = 2**31 - 16
 
 
 def explode_cells(sheet: DataFrame, fields: Iterable[str], keep: Sequence[str]) -> DataFrame:
@@ -53,30 +54,34 @@ def person_postings(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return named.where(F.col("title") != "")
 
 
-def item_lists(mentions: DataFrame, by: Sequence[str], max_items: int = MAX_ITEMS_PER_CELL) -> DataFrame:
-    """For each value, its distinct items sorted in ``file_identifiers``, and their ``item_count``.
+def item_lists(mentions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each value, one row with its distinct items sorted in ``file_identifiers``, and their ``item_count``.
 
-    A value on more than ``max_items`` items gets several rows that share the items between them, so none is lost
-    and no task has to hold an unbounded list.
+    The items are sorted and joined in ranges of their keys, so a common value is spread over many tasks, and only
+    the finished runs are put end to end. A cell beyond what Spark can hold is an error, never a shorter list.
     """
-    pairs = mentions.select(*by, "file_identifier").distinct()
-    keys = join_cell(F.sort_array(F.collect_list("file_identifier"))).alias("file_identifiers")
-    count = F.count("*").alias("item_count")
-    return group_in_parts(pairs, by, keys, count, spread_by="file_identifier", part_rows=max_items)
-
-
-def invert_indexes(
-    sheet: DataFrame,
-    fields: Iterable[str] = INDEXED_FIELDS,
-    trim_pieces: bool = False,
-    max_items: int = MAX_ITEMS_PER_CELL,
-) -> DataFrame:
+    keys = F.sort_array(F.collect_set("file_identifier")).alias("keys")
+    ranges = mentions.groupBy(*by, F.substring("file_identifier", 1, _KEY_RANGE_LENGTH).alias("range")).agg(keys)
+    runs = ranges.select(*by, "range", join_cell("keys").alias("run"), F.size("keys").alias("items"))
+    measured = runs.withColumn("bytes", F.sum(F.octet_length("run") + 1).over(Window.partitionBy(*by)))
+    too_long = F.concat_ws(" ", F.lit("Use the long table of index_entries; one cell cannot hold the items of"), *by)
+    run = F.when(F.col("bytes") > _MAX_CELL_BYTES, F.raise_error(too_long)).otherwise(F.col("run")).alias("run")
+    cell = join_cell(F.sort_array(F.collect_list(F.struct("range", run)))["run"])
+    return measured.groupBy(*by).agg(cell.alias("file_identifiers"), F.sum("items").alias("item_count"))
+
+
+def invert_indexes(sheet: DataFrame, fields: Iterable[str] = INDEXED_FIELDS, trim_pieces: bool = False) -> DataFrame:
     """One index row per ``field`` and ``term``. Padded and empty terms show as they are, unless ``trim_pieces``."""
     term = trim("piece") if trim_pieces else F.col("piece")
-    index = item_lists(postings(sheet, fields).withColumn("term", term), ["term", "field"], max_items)
+    index = item_lists(postings(sheet, fields).withColumn("term", term), ["term", "field"])
     return index.select("field", "term", "file_identifiers", "item_count")
 
 
+def index_entries(sheet: DataFrame, fields: Iterable[str] = INDEXED_FIELDS) -> DataFrame:
+    """The indexes as a long table: one row per ``field``, ``term`` and item, however many items a term has."""
+    return postings(sheet, fields).select("field", F.col("piece").alias("term"), "file_identifier").distinct()
+
+
 def value_counts(sheet: DataFrame, fields: Iterable[str] = INDEXED_FIELDS) -> DataFrame:
     """The distinct values of each field and their ``item_count``: an index without its lists of items."""
     values = postings(sheet, fields).groupBy("field", F.col("piece").alias("term"))

@@ -56,13 +56,6 @@ def match_all(
     return joined.where(F.col("_matched") | (F.col("_parts") == 1)).drop("_part", "_parts", "_matched")
 
 
-def group_in_parts(rows: DataFrame, by: Keys, *aggregates: Column, spread_by: str, part_rows: int) -> DataFrame:
-    """Aggregate by key, giving a key with more than ``part_rows`` rows one result per part of about that size."""
-    keys = _names(by)
-    dealt = _deal(rows, keys, _heavy_keys(rows, keys, part_rows), spread_by)
-    return dealt.groupBy(*keys, "_part").agg(*aggregates).drop("_part")
-
-
 def first_per_key(rows: DataFrame, by: Keys, *order: ColumnOrName) -> DataFrame:
     """Each key's row with the least ``order``. Every task sends on only one row per key."""
     return _pick(rows, _names(by), F.min_by, order)
@@ -102,14 +95,14 @@ def _fingerprint(keys: list[str]) -> list[Column]:
 
 
 def _heavy_keys(rows: DataFrame, keys: list[str], part_rows: int) -> DataFrame:
-    """The keys to split, with their number of ``_parts``. A key beyond the heaviest is simply processed whole."""
+    """All keys to split, with their number of ``_parts``. Spark broadcasts them if it measures them as few."""
     parts = F.ceil(F.count("*") / part_rows).alias("_parts")
     sizes = rows.groupBy(*_fingerprint(keys)).agg(parts)
-    return sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), *_FINGERPRINT).limit(MAX_BROADCAST_ROWS)
+    return sizes.where(F.col("_parts") > 1)
 
 
 def _with_part_count(rows: DataFrame, keys: list[str], heavy: DataFrame) -> DataFrame:
-    counted = rows.select("*", *_fingerprint(keys)).join(F.broadcast(heavy), _FINGERPRINT, "left")
+    counted = lookup(rows.select("*", *_fingerprint(keys)), heavy, _FINGERPRINT)
     return counted.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop(*_FINGERPRINT)
 
 

@@ -168,6 +168,14 @@ INVERT_SHEET_INDEXES_SQL = f"""
     FROM pieces GROUP BY ALL"""
 
 
+def list_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same indexes as one row per person or term and item, for batches whose lists would not fit in a cell."""
+    return indexing.index_entries(read_table(spark, data_dir, "load_sheet"))
+
+
+LIST_INDEX_ENTRIES_SQL = f"WITH {SHEET_PIECES} SELECT DISTINCT field, piece AS term, file_identifier FROM pieces"
+
+
 def count_sheet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct people, terms, forms and copyright marks of the load sheet, each with its number of items."""
     fields = [*indexing.INDEXED_FIELDS, "field_form_of_composition", "copyright"]

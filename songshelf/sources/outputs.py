@@ -16,7 +16,6 @@ from songshelf.sources.sheets import write_sheet
 from songshelf.sources.stored import new_version, resolve
 
 REQUESTS = "requests"
-MAX_SHEETS = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,15 +52,16 @@ class Outputs:
         changes.orderBy(*SENDING_ORDER).write.partitionBy("phase").json(self.path(REQUESTS))
 
     def sheet_per_value(self, rows: DataFrame, by: str, columns: Sequence[str]) -> None:
-        """Write ``<value>.csv`` for each value of ``by``, with only those ``columns`` that hold anything for it."""
+        """Write ``<value>.csv`` for each value of ``by``, with only those ``columns`` that hold anything for it.
+
+        Rows without a value go to ``unknown.csv``.
+        """
         rows = materialize(rows, partition_by=[by])
-        kept = column_usage(rows, [by], columns).where("kept").groupBy(by).agg(F.collect_set("column_name"))
-        layouts = kept.take(MAX_SHEETS + 1)
-        if len(layouts) > MAX_SHEETS:
-            raise ValueError(f"{by} has more than {MAX_SHEETS} values, which is too many for a sheet each.")
-        for value, filled in layouts:
+        layouts = column_usage(rows, [by], columns).where("kept").groupBy(by).agg(F.collect_set("column_name"))
+        for value, filled in materialize(layouts).toLocalIterator():
             shown = [quoted(name) for name in columns if name in filled]
-            self.sheet(f"{value}.csv", rows.where(F.col(by) == F.lit(value)).select(*shown))
+            own = rows.where(F.col(by).eqNullSafe(F.lit(value))).select(*shown)
+            self.sheet(f"{'unknown' if value is None else value}.csv", own)
 
 
 @contextmanager

@@ -16,15 +16,9 @@ HOURS = KeyedTable(
 )
 
 
-def writers(log: DataFrame, store: str, max_lateness: str | None = None) -> list[DataStreamWriter]:
-    """The query remembers each ``seq``, so that an entry delivered twice counts once.
-
-    It does so for the whole load. For a stream that never ends, ``max_lateness``, such as ``7 days``, bounds that
-    state, at the price of ignoring entries that come later still.
-    """
+def writers(log: DataFrame, store: str) -> list[DataStreamWriter]:
+    """The query remembers each ``seq`` for the whole load, so an entry counts once, however late or often it comes."""
     entries = log.select("seq", "logged_at", "kind", (~succeeded()).alias("failed"))
-    if max_lateness:
-        entries = entries.withWatermark("logged_at", max_lateness)
     hours = (
         entries.dropDuplicates(["seq", "logged_at"])
         .groupBy(F.window("logged_at", "1 hour"), "kind")

@@ -24,16 +24,12 @@ SCAN_STATES = KeyedTable(
 )
 
 
-def writers(
-    log: DataFrame, store: str, grace: timedelta = GRACE, max_lateness: str | None = None
-) -> list[DataStreamWriter]:
+def writers(log: DataFrame, store: str, grace: timedelta = GRACE) -> list[DataStreamWriter]:
     """The query groups a file's entries into time slots as long as ``grace``.
 
     A scan is attached if the last image of its own slot is not before it, or if the first image of the next slot is
     not after its due time. So a slot keeps two times instead of its images, and no scan is compared with each image.
-
-    Slots are kept for the whole load. For a stream that never ends, ``max_lateness``, such as ``7 days``, bounds
-    that state, at the price of ignoring entries that come later still.
+    Slots are kept for the whole load, so that an entry counts however late it comes.
     """
     is_scan = F.col("kind") == "scan"
     own_time, slot_before = F.col("logged_at"), F.col("logged_at") - F.lit(grace)
@@ -43,8 +39,6 @@ def writers(
         F.when(~is_scan, own_time).alias("image_at"),
         F.explode(F.when(is_scan, F.array(own_time)).otherwise(F.array(own_time, slot_before))).alias("counts_at"),
     )
-    if max_lateness:
-        entries = entries.withWatermark("counts_at", max_lateness)
     slots = entries.groupBy("file_id", F.window("counts_at", f"{grace // timedelta(microseconds=1)} microseconds")).agg(
         F.collect_set("scan").alias("scans"),
         F.max(F.when(F.col("image_at") == F.col("counts_at"), F.col("image_at"))).alias("last_image"),

@@ -136,7 +136,9 @@ def test_models_cope_with_very_little_to_learn_from(spark):
         year_model.estimate_years(items.where("id = 'b'"), credits)
 
 
-def test_each_sort_of_evidence_tells_homonyms_apart(spark):
+@pytest.mark.parametrize("few_traits", [0, 64])
+def test_each_sort_of_evidence_tells_homonyms_apart(spark, monkeypatch, few_traits):
+    monkeypatch.setattr(homonyms, "_FEW_TRAITS", few_traits)
     names = {"early": "Ada", "late": "Ada ", "friend": "Bo", **{f"other{n}": f"Other {n}" for n in range(200)}}
     work = [("early", 1850, "oak")] * 2 + [("late friend", 1920, "elm")] * 2
     work += [(f"other{n}", 1700, None) for n in range(200)]
@@ -146,9 +148,10 @@ def test_each_sort_of_evidence_tells_homonyms_apart(spark):
     ]
     sheet = [
         {"file_identifier": "k1", "composer": "Ada", "field_publish_date_year": "1852.0"},
-        {"file_identifier": "k2", "composer": "Ada", "field_publisher": "ELM"},
+        {"file_identifier": "k2", "composer": "Ada", "field_publisher": "Ash|ELM"},
         {"file_identifier": "k3", "composer": "Ada", "lyricist": "Bo"},
         {"file_identifier": "k4", "composer": "Ada", "field_publish_date_year": "[n.d.]"},
+        {"file_identifier": "k5", "composer": "Ada", "lyricist": "|".join(f"Stranger {n}" for n in range(20_000))},
     ]
     choices = homonyms.split_credits(
         table(spark, "load_sheet", *sheet),
@@ -157,13 +160,13 @@ def test_each_sort_of_evidence_tells_homonyms_apart(spark):
         table(spark, "site_items", *items),
         table(spark, "site_terms", {"id": "oak", "name": "Oak"}, {"id": "elm", "name": "Elm"}),
     )
-    *decided, undecided = rows(choices, "file_identifier", "evidence", "status", "person_id")
+    *decided, undecided, among_strangers = rows(choices, "file_identifier", "evidence", "status", "person_id")
     assert decided == [
         ("k1", "period", "decided", "early"),
         ("k2", "publisher", "decided", "late"),
         ("k3", "partner", "decided", "late"),
     ]
-    assert undecided[:3] == ("k4", "", "unsure")
+    assert undecided[:3] == ("k4", "", "unsure") and among_strangers[:3] == ("k5", "", "unsure")
 
 
 def test_homonym_choices_are_right_on_held_out_items(spark, data_root, tmp_path):

@@ -37,6 +37,14 @@ def test_cleaning_writes_all_columns_and_roles_fully_quoted(spark, tmp_path):
     assert '\n"1","item-007-010",' in part.read_text()
 
 
+def test_every_one_of_very_many_roles_gets_a_column(spark, tmp_path):
+    statement = "|".join(f"Name {n} (role{n})" for n in range(260))
+    sheet = write_csv(tmp_path / "raw.csv", {**RAW_ROW, "field_item_author": statement})
+    jobs.clean_catalog_sheet(spark, sheet, str(tmp_path / "out"))
+    [row] = read_csv(tmp_path / "out", "cleaned.csv")
+    assert row.items() >= {"other_roles": "", **{f"role{n}": f"Name {n}" for n in range(260)}}.items()
+
+
 def test_an_absent_column_stops_the_job_and_is_named(spark, tmp_path):
     sheet = write_csv(tmp_path / "raw.csv", {name: cell for name, cell in RAW_ROW.items() if name != "field_dedicatee"})
     with pytest.raises(MissingColumnsError, match=r"raw.csv lacks the columns \['field_dedicatee'\]"):

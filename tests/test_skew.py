@@ -1,14 +1,18 @@
 """The helpers for uneven keys give plain results, and really do spread a hot key."""
 
+from collections import defaultdict
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from songshelf.operators import skew
-from songshelf.operators.sheet.indexing import item_lists
+from songshelf.operators.sheet import indexing
 from songshelf.plans.registry import QUERIES
-from tests.helpers import physical_plan, rows, settings
+from tests.helpers import in_order, physical_plan, rows, settings
 
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 LIKE_LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -55,13 +59,25 @@ def test_picks_per_key_equal_a_window(uneven):
     assert rows(skew.first_per_key(uneven, "key", "value")) == rows(placed.where("place = 1"), "key", "value")
 
 
-def test_a_term_on_too_many_items_continues_on_further_rows(uneven):
-    mentions = uneven.union(uneven).withColumnRenamed("value", "file_identifier")
-    index = rows(item_lists(mentions, ["key"], max_items=1_000))
-    hot_cells = [cell.split("|") for key, cell, _ in index if key == "hot"]
-    assert len(hot_cells) == 10 and max(map(len, hot_cells)) < 1_200
-    assert [(key,) for key in sorted(sum(hot_cells, []))] == rows(uneven.where("key = 'hot'"), "value")
-    assert len(index) - len(hot_cells) == uneven.select("key").distinct().count() - 1
+def test_a_hot_term_gets_one_row_with_all_its_items(uneven):
+    mentions = uneven.union(uneven).select("key", F.concat(F.lit("item-0"), "value").alias("file_identifier"))
+    items = defaultdict(set)
+    for key, item in rows(mentions):
+        items[key].add(item)
+    expected = in_order((key, "|".join(sorted(own)), len(own)) for key, own in items.items())
+    assert rows(indexing.item_lists(mentions, ["key"])) == expected
+
+
+def test_a_cell_beyond_what_spark_can_hold_is_a_clear_error(uneven, monkeypatch):
+    monkeypatch.setattr(indexing, "_MAX_CELL_BYTES", 100_000)
+    with pytest.raises(PySparkException, match="cannot hold the items of hot"):
+        indexing.item_lists(uneven.withColumnRenamed("value", "file_identifier"), ["key"]).collect()
+
+
+@pytest.mark.parametrize("name", ["invert_sheet_indexes", "reconcile_terms", "reconcile_people"])
+def test_an_index_scans_the_sheet_once(spark, data_dir, name):
+    with settings(spark, WHOLE_PATHS):
+        assert physical_plan(QUERIES[name](spark, data_dir)).count("load_sheet.parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -79,7 +95,7 @@ def test_a_body_is_parsed_once(spark, data_dir, name):
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, WHOLE_PATHS):
         plan = physical_plan(QUERIES["find_files_by_name"](spark, data_dir))
     assert "EqualTo(kind,file_search)" in plan
     assert "struct<id:string,filename:string,uri:struct<url:string>>" in plan

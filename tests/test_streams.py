@@ -68,12 +68,11 @@ def test_shuffled_arrivals_with_a_crash(spark, odd_dir, tmp_path, monkeypatch, j
         assert rows(requests, "taxonomy", "name") == rows(result(spark, store), "taxonomy", "name")
 
 
-@pytest.mark.parametrize("max_lateness", [None, "3 days"])
-def test_an_alert_is_withdrawn_when_the_image_entry_turns_up(spark, tmp_path, max_lateness):
+def test_an_alert_is_withdrawn_when_the_image_entry_turns_up(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     scans = [{"seq": n, "logged_at": at(7), "kind": "scan", "new_id": f"f{n}"} for n in range(4)]
     write_parquet(inbox / "scans.parquet", "load_log", *scans)
-    jobs.stream_unattached_uploads(spark, str(inbox), store, max_lateness=max_lateness)
+    jobs.stream_unattached_uploads(spark, str(inbox), store)
     assert unattached.alerts(spark, store, as_of=at(17)).count() == 0
     assert unattached.alerts(spark, store, as_of=at(18)).count() == 4
 
@@ -83,18 +82,18 @@ def test_an_alert_is_withdrawn_when_the_image_entry_turns_up(spark, tmp_path, ma
         for seq, (file_id, minute) in enumerate(minutes.items(), start=len(scans))
     ]
     write_parquet(inbox / "images.parquet", "load_log", *images)
-    jobs.stream_unattached_uploads(spark, str(inbox), store, max_lateness=max_lateness)
+    jobs.stream_unattached_uploads(spark, str(inbox), store)
     assert rows(unattached.alerts(spark, store), "file_id") == [("f2",), ("f3",)]
 
 
-def test_bounded_lateness_still_counts_late_entries_once(spark, tmp_path):
+def test_entries_that_come_a_year_late_count_once(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     first = {"seq": 1, "logged_at": at(1), "kind": "scan", "new_id": "f1"}
-    next_day = {"seq": 3, "logged_at": at(2000), "kind": "pdf"}
-    deliveries = [[first, next_day], [first, {**first, "seq": 2, "new_id": None}]]
+    next_year = {"seq": 3, "logged_at": at(600_000), "kind": "pdf"}
+    deliveries = [[first, next_year], [first, {**first, "seq": 2, "new_id": None}]]
     for number, entries in enumerate(deliveries):
         write_parquet(inbox / f"{number}.parquet", "load_log", *entries)
-        jobs.stream_load_failure_rates(spark, str(inbox), store, max_lateness="3 days")
+        jobs.stream_load_failure_rates(spark, str(inbox), store)
     assert rows(failure_rates.hourly_rates(spark, store), "kind", "request_count", "failure_rate") == [
         ("pdf", 1, 1.0),
         ("scan", 2, 0.5),
