@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 from operator import or_
 
 from pyspark.sql import Column
@@ -38,3 +39,13 @@ def mapped(value: ColumnOrName, mapping: Mapping[str, str | int]) -> Column:
 def record(**fields: Column | str | int | bool) -> Column:
     """A struct with these fields. Values that are not columns are constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """A column name for each name. One that is taken, in any letter case, gets the first free suffix from ``_2``."""
+    used, result = {name.lower() for name in taken}, []
+    for name in names:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        result.append(next(choice for choice in choices if choice and choice.lower() not in used))
+        used.add(result[-1].lower())
+    return result

@@ -1,9 +1,10 @@
 """Column expressions that read JSON of uncertain shape through Spark's VARIANT type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import ColumnOrName, bind, mapped
+from songshelf.session import adopt
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _END_MARK = "end of text"
@@ -16,6 +17,7 @@ def parse_object(text: ColumnOrName) -> Column:
     Spark stops reading after the first value, so it would accept a reply with an error page printed behind it.
     Parsing the text as the first element of an array shows whether anything follows.
     """
+    adopt(SparkSession.active())
     opens_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
     wrapped = F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
     return bind(wrapped, lambda pair: F.when(value_at(pair, "$[1]") == _END_MARK, value_at(pair, "$[0]", "variant")))

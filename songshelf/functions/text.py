@@ -59,3 +59,10 @@ def capitalize(text: Column) -> Column:
 def words(*texts: ColumnOrName) -> Column:
     """The lower-cased runs of letters and digits in the texts, in order. Null texts have none."""
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def typed(cell: Column, data_type: str) -> Column:
+    """A cell as a value of the type, or null if it is none. Spreadsheets write 5120 as ``5120.0``, which is fine."""
+    if data_type in ("int", "bigint"):
+        return F.regexp_replace(cell.cast("string"), r"\.0*\z", "").try_cast(data_type)
+    return cell.try_cast(data_type)

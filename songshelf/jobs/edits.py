@@ -2,6 +2,8 @@
 
 Each writes the ``requests`` that make the change on the site, the site's tables as they will be afterwards, and a
 ``log.csv``. Run again on those tables, a job finds nothing left to do.
+
+Every line of a list counts. Where several lists are stacked in one table, ``kind`` picks the lines of one.
 """
 
 from collections.abc import Sequence
@@ -18,10 +20,16 @@ from songshelf.sources.tables import read_input, read_list, read_log, read_site,
 
 
 def add_subjects(
-    spark: SparkSession, additions: str, items: str, terms: str, output: str, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    additions: str,
+    items: str,
+    terms: str,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    kind: str | None = None,
 ) -> None:
     """Tag each ``item_id`` of the list with its ``subjects``, patching only the items that gain one."""
-    lines = read_list(spark, additions, "add_subjects", ["item_id", "subjects"])
+    lines = read_list(spark, additions, kind, ["item_id", "subjects"])
     item_table = read_input(spark, items, "site_items")
     plan = materialize(tagging.plan_tagging(lines, item_table, read_terms(spark, terms)))
     with publishing(spark, output) as out:
@@ -39,46 +47,57 @@ def replace_images(
     log: str | None = None,
     directory: str = "",
     site: Site = DEFAULT_SITE,
+    kind: str | None = None,
 ) -> None:
     """Swap the rescan ``filename`` for the old ``file_id`` in each image record ``paragraph_id`` of the list.
 
     It takes two runs. The first asks for the uploads, from ``directory``. Once the ``log`` has them, the second
     repoints the images and deletes the old files.
     """
-    lines = read_list(spark, replacements, "replace_image", ["paragraph_id", "file_id", "filename"], ["filesize"])
+    lines = read_list(spark, replacements, kind, ["paragraph_id", "file_id", "filename"], ["filesize"])
     file_table, image_table = read_site(spark, files=files, images=images)
     plan = materialize(replacing.plan_replacements(lines, file_table, image_table, read_log(spark, log)))
     with publishing(spark, output) as out:
         out.requests(replacing.replacement_changes(lines, plan, directory, site))
         out.table("site_images.parquet", replacing.repoint_images(image_table, plan))
         out.table("site_files.parquet", replacing.swap_files(file_table, plan))
-        out.lines("log.csv", enrich(lines.drop("paragraph_id", "file_id", "filesize"), plan, "row_id"))
+        out.lines("log.csv", enrich(lines, plan.drop("paragraph_id"), "row_id"))
 
 
-def audit_image_replacements(spark: SparkSession, replacements: str, images: str, files: str, output: str) -> None:
+def audit_image_replacements(
+    spark: SparkSession, replacements: str, images: str, files: str, output: str, kind: str | None = None
+) -> None:
     """Check that the list's old files are gone and its images repointed. ``audit.csv`` has all the list's columns."""
-    lines = read_list(spark, replacements, "audit_replacement", ["paragraph_id", "file_id"])
+    lines = read_list(spark, replacements, kind, ["paragraph_id", "file_id"])
     audit = replacing.audit_replacements(lines, *read_site(spark, images=images, files=files))
     with publishing(spark, output) as out:
         out.lines("audit.csv", enrich(lines, audit.drop("paragraph_id", "old_id"), "row_id"))
 
 
-def delete_files(spark: SparkSession, doomed: str, files: str, output: str, site: Site = DEFAULT_SITE) -> None:
-    """Delete each ``file_id`` of the list, and log the outcome of every line."""
-    lines = read_list(spark, doomed, "delete_file", ["file_id"], ["filename"])
+def delete_files(
+    spark: SparkSession, doomed: str, files: str, output: str, site: Site = DEFAULT_SITE, kind: str | None = None
+) -> None:
+    """Delete each ``file_id`` of the list, and log every line, with all its columns, and its outcome."""
+    lines = read_list(spark, doomed, kind, ["file_id"], ["filename"])
     file_table = read_input(spark, files, "site_files")
     plan = materialize(deleting.plan_file_deletes(lines, file_table))
     with publishing(spark, output) as out:
         out.requests(deleting.file_delete_changes(plan, site))
         out.table("site_files.parquet", deleting.remove_files(file_table, plan))
-        out.lines("log.csv", plan)
+        out.lines("log.csv", enrich(lines, plan.select("row_id", "http_status"), "row_id"))
 
 
 def delete_item_images(
-    spark: SparkSession, doomed: str, items: str, images: str, output: str, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    doomed: str,
+    items: str,
+    images: str,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    kind: str | None = None,
 ) -> None:
     """Take the image records in each line's ``paragraph_id`` out of its ``item_id``, and then delete them."""
-    lines = read_list(spark, doomed, "delete_images", ["item_id", "paragraph_id"])
+    lines = read_list(spark, doomed, kind, ["item_id", "paragraph_id"])
     item_table, image_table = read_site(spark, items=items, images=images)
     plan = materialize(deleting.plan_image_deletes(lines, item_table))
     with publishing(spark, output) as out:

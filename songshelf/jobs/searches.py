@@ -1,4 +1,7 @@
-"""Jobs that answer search lists from the site's tables."""
+"""Jobs that answer search lists from the site's tables.
+
+Every line of a list counts. Where several lists are stacked in one table, ``kind`` picks the lines of one.
+"""
 
 from collections.abc import Sequence
 
@@ -10,10 +13,16 @@ from songshelf.sources.tables import read_list, read_site, read_terms
 
 
 def find_items_by_subject(
-    spark: SparkSession, wanted: str, terms: str, items: str, output: str, cap: int | None = None
+    spark: SparkSession,
+    wanted: str,
+    terms: str,
+    items: str,
+    output: str,
+    cap: int | None = None,
+    kind: str | None = None,
 ) -> None:
     """Write the items of each subject on the list, or its first ``cap``, with all attributes, as ``items.csv``."""
-    lines = read_list(spark, wanted, "subject_search", ["subjects"])
+    lines = read_list(spark, wanted, kind, ["subjects"])
     found = searching.items_by_subject(lines, read_terms(spark, terms), *read_site(spark, items=items))
     with publishing(spark, output) as out:
         out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["subject_searched"]))
@@ -32,23 +41,25 @@ def find_items_by_year(
         out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["year_searched"]))
 
 
-def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str) -> None:
+def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str, kind: str | None = None) -> None:
     """Write the items behind each ``link`` of the list, with all their attributes, as ``items.csv``."""
-    lines = read_list(spark, wanted, "url_search", ["link"])
+    lines = read_list(spark, wanted, kind, ["link"])
     with publishing(spark, output) as out:
         out.lines("items.csv", searching.items_by_url(lines, *read_site(spark, items=items)))
 
 
-def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str) -> None:
+def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str, kind: str | None = None) -> None:
     """Write the stored files with each ``filename`` of the list, and the names not found, as ``files.csv``."""
-    lines = read_list(spark, wanted, "file_search", ["filename"])
+    lines = read_list(spark, wanted, kind, ["filename"])
     with publishing(spark, output) as out:
         out.sheet("files.csv", searching.files_by_name(lines, *read_site(spark, files=files)))
 
 
-def list_item_assets(spark: SparkSession, wanted: str, items: str, images: str, files: str, output: str) -> None:
+def list_item_assets(
+    spark: SparkSession, wanted: str, items: str, images: str, files: str, output: str, kind: str | None = None
+) -> None:
     """Write the image records and files of each ``item_id`` of the list, with all its columns, as ``assets.csv``."""
-    lines = read_list(spark, wanted, "asset_search", ["item_id"])
+    lines = read_list(spark, wanted, kind, ["item_id"])
     tables = read_site(spark, items=items, images=images, files=files)
     with publishing(spark, output) as out:
         out.lines("assets.csv", searching.item_assets(lines, *tables))

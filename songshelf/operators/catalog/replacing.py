@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from songshelf.functions import payloads
 from songshelf.functions.columns import record
 from songshelf.functions.json_values import parse_object, value_at
+from songshelf.functions.text import typed
 from songshelf.operators.catalog.links import file_details
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.load.assets import asset_path
@@ -31,7 +32,8 @@ def plan_replacements(lines: DataFrame, files: DataFrame, images: DataFrame, log
     uploads = first_made(log, "replacement", ["filename"], "reply").select(
         "filename", "new_id", value_at(parse_object("reply"), "$.data.attributes", _UPLOADED_FILE).alias("upload")
     )
-    asked = lines.select("row_id", "paragraph_id", F.col("file_id").alias("old_id"), "filename", "filesize")
+    listed_size = typed(F.col("filesize"), "bigint").alias("filesize")
+    asked = lines.select("row_id", "paragraph_id", F.col("file_id").alias("old_id"), "filename", listed_size)
     with_old = lookup(asked, file_details(files, "old_").withColumn("old_found", F.lit(True)), "old_id")
     with_image = flag_matches(with_old, images.select(F.col("id").alias("paragraph_id")), "image_found")
     obstacle = (

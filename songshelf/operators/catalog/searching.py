@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import quoted, record
+from songshelf.functions.columns import distinct_names, quoted, record
 from songshelf.functions.links import link_ids
 from songshelf.functions.lists import join_or_null
 from songshelf.functions.text import contains_any, trim
@@ -77,7 +77,8 @@ def files_by_name(wanted: DataFrame, files: DataFrame) -> DataFrame:
 def item_assets(wanted: DataFrame, items: DataFrame, images: DataFrame, files: DataFrame) -> DataFrame:
     """For each line of the list, with all its columns: its item's image records, and the files of its scans and PDF.
 
-    ``kind`` is ``image`` or ``file``, so a scan shows under both. An unknown ``item_id`` gives no row.
+    ``kind`` is ``image`` or ``file``, so a scan shows under both. An unknown ``item_id`` gives no row. A column of
+    the list that has the name of an added one gets the prefix ``listed_``, so the result is a list for the edit jobs.
     """
     asked = items.join(wanted.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
     scans = lookup(listed(asked, "field_images", "image_id"), image_files(images), "image_id", "inner")
@@ -86,13 +87,16 @@ def item_assets(wanted: DataFrame, items: DataFrame, images: DataFrame, files: D
     as_image = record(kind="image", paragraph_id=F.col("image_id"), filesize=F.col("filesize"))
     as_file = record(kind="file", paragraph_id=F.lit(None).cast("string"), filesize=F.lit(None).cast("bigint"))
     views = F.array(F.when(F.col("image_id").isNotNull(), as_image), F.when(F.col("stored"), as_file))
-    assets = (
+    asset = F.struct("kind", "paragraph_id", "file_id", "filename", "filesize")
+    by_item = (
         lookup(stack([scans, pdfs]), stored, "file_id")
         .select("item_id", "file_id", "filename", F.inline(F.array_compact(views)))
-        .select("item_id", "kind", "paragraph_id", "file_id", "filename", "filesize")
-        .distinct()
+        .groupBy("item_id")
+        .agg(F.collect_set(asset).alias("_assets"))
     )
-    return enrich(wanted, assets, "item_id", "inner")
+    added = by_item.schema["_assets"].dataType.elementType.names
+    names = distinct_names((f"listed_{name}" if name.lower() in added else name for name in wanted.columns), added)
+    return lookup(wanted.toDF(*names), by_item, "item_id", "inner").select(*map(quoted, names), F.inline("_assets"))
 
 
 def capped(results: DataFrame, cap: int | None, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

@@ -16,8 +16,8 @@ def text_columns(sheet: DataFrame) -> list[str]:
 
 
 def with_delivery_day(sheet: DataFrame) -> DataFrame:
-    """Add ``received_on``, the UTC day of ``received_at`` whatever the session's time zone."""
-    days = F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY).cast("int")
+    """Add ``received_on``, the UTC day of ``received_at`` whatever the session's time zone; null if no time."""
+    days = F.floor(F.unix_seconds(F.col("received_at").try_cast("timestamp")) / _SECONDS_PER_DAY).cast("int")
     return sheet.withColumn("received_on", F.date_from_unix_date(days))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import ColumnOrName, quoted
+from songshelf.session import adopt
 
 Keys = str | Sequence[str]
 
@@ -26,6 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     But it only splits them if both sides are shuffled for this very join, and a table that was just grouped by the
     key is not. Joining on the key's length as well changes no result and makes sure that both sides are.
     """
+    adopt(rows.sparkSession)
     keys = _names(on)
     length = F.octet_length(F.col(keys[0]).cast("string")).alias("_key_length")
     return rows.select("*", length).join(table.select("*", length), [*keys, "_key_length"], how).drop("_key_length")
@@ -37,6 +39,18 @@ def flag_matches(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that a join with ``rows`` can need, found without shuffling the table.
+
+    If the rows have too many keys to broadcast, that is the whole table.
+    """
+    wanted = rows.select(*_fingerprint([key])).distinct()
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return table
+    marked = table.select("*", *_fingerprint([key]))
+    return marked.join(F.broadcast(wanted), _FINGERPRINT, "left_semi").drop(*_FINGERPRINT)
+
+
 def match_all(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, spread_by: str, part_rows: int = 1_000
 ) -> DataFrame:
@@ -72,7 +86,7 @@ def top_per_key(rows: DataFrame, by: Keys, order: Sequence[ColumnOrName], count:
     The rows are ranked in many lanes first, so the last ranking sees only the winners of each lane.
     """
     keys = _names(by)
-    ranked = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(_RANKING_LANES)))
+    ranked = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(_RANKING_LANES)))
     for group in ([*keys, "_lane"], keys):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         ranked = ranked.withColumn("place", place).where(F.col("place") <= count)

@@ -2,13 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Times in sheets and logs are UTC.
-    "spark.sql.session.timeZone": "UTC",
+# What the library's results and plans depend on. ``adopt`` applies these to any session that is handed in.
+NEEDED_SETTINGS = {
     # Split the oversized partitions of a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key twice in one object. Keep the last value instead of rejecting the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+SETTINGS = {
+    **NEEDED_SETTINGS,
+    # Times in sheets and logs are UTC.
+    "spark.sql.session.timeZone": "UTC",
     # The larger jobs reuse more generated code than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
@@ -22,6 +26,13 @@ def build_session(name: str = "songshelf", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def adopt(spark: SparkSession) -> SparkSession:
+    """The session, with the settings that the library depends on."""
+    for key, value in NEEDED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process, without a cluster."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import quoted
+from songshelf.functions.columns import distinct_names, quoted
 from songshelf.operators.skew import lookup
 from songshelf.sources.scratch import materialize
 
@@ -13,19 +13,32 @@ _SPLIT = ["_file", "_split_start"]
 def number_records(scan: DataFrame, name: str) -> DataFrame:
     """Put the column ``name`` before a file scan: its records numbered from 1, by file name and place in the file.
 
-    The records are written to a scratch table first. That fixes their order, and lets later steps read in parallel
-    a CSV file that cannot be split. Only the running total, which has one row per input split, is summed in one task.
+    A column that the scan has under that name stays, as ``source_<name>``.
     """
-    records = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_place"),
-        )
-    )
+    return number_located(locate_records(scan), name)
+
+
+def locate_records(scan: DataFrame) -> DataFrame:
+    """Add the ``_file`` that each record of a file scan is from, and the ``_split_start`` of its part of the file."""
+    origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return scan.select("*", *(column.alias(name) for column, name in zip(origin, _SPLIT)))
+
+
+def number_located(located: DataFrame, name: str) -> DataFrame:
+    """Like ``number_records``, for records that have their origin, and that are in order within each split.
+
+    The records are written to a scratch table first. That fixes their order, lets later steps read in parallel a CSV
+    file that cannot be split, and spares them opening many small files again. The splits are counted up in ranges of
+    file names, so only one row per range meets in a single task.
+    """
+    records = materialize(located.withColumn("_place", F.monotonically_increasing_id()))
     splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max("_place").alias("last_place"))
-    last_number = F.sum("records").over(Window.orderBy(*_SPLIT))
-    shifts = splits.select(*_SPLIT, (last_number - F.col("last_place")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return lookup(records, shifts, _SPLIT).select(number.alias(name), *map(quoted, scan.columns))
+    ranged = materialize(splits.repartitionByRange(*_SPLIT).withColumn("range", F.spark_partition_id()))
+    size = F.sum("records")
+    starts = ranged.groupBy("range").agg((F.sum(size).over(Window.orderBy("range")) - size).alias("before"))
+    last_number = F.col("before") + size.over(Window.partitionBy("range").orderBy(*_SPLIT))
+    shifts = ranged.join(starts, "range").select(*_SPLIT, (last_number - F.col("last_place")).alias("_shift"))
+
+    [spare] = distinct_names([f"source_{name}"], located.columns)
+    own = (quoted(old).alias(spare if old.lower() == name else old) for old in located.columns if old not in _SPLIT)
+    return lookup(records, shifts, _SPLIT).select((F.col("_place") + F.col("_shift")).alias(name), *own)

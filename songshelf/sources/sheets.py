@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songshelf.functions.columns import quoted
-from songshelf.functions.text import or_empty
+from songshelf.functions.text import or_empty, typed
 from songshelf.sources.numbering import number_records
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
@@ -56,19 +56,25 @@ def read_sheet(
     path: str,
     types: Mapping[str, str] | None = None,
     renames: Mapping[str, str] | None = None,
+    renumber: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, finding the columns by name.
 
-    Cells are text unless ``types`` declares otherwise. ``renames`` maps further headers to column names. If ``types``
-    declares ``row_id`` and the file has none, the records are numbered.
+    Cells are text unless ``types`` declares otherwise, and a cell that does not fit its type is null. ``renames``
+    maps further headers to column names that the file does not have yet.
+
+    If ``types`` declares ``row_id``, the records are numbered, unless the file has a ``row_id`` of distinct whole
+    numbers and ``renumber`` is off. A ``row_id`` that is not used stays as the text ``source_row_id``.
     """
-    types = types or {}
-    names = {**_COLUMNS, **(renames or {})}
+    types, names = types or {}, {**_COLUMNS, **(renames or {})}
     scan = spark.read.options(**READ_OPTIONS).csv(str(path))
-    if "row_id" in types and "row_id" not in scan.columns:
+    if "row_id" in types and (renumber or not _is_numbered(scan)):
         scan = number_records(scan, "row_id")
-    columns = {header: names.get(header, header) for header in scan.columns}
-    return scan.select(*(quoted(head).cast(types.get(name, "string")).alias(name) for head, name in columns.items()))
+    columns = {}
+    for header in scan.columns:
+        name = names.get(header, header)
+        columns[header if name in scan.columns or name in columns else name] = quoted(header)
+    return scan.select(*(typed(cell, types.get(name, "string")).alias(name) for name, cell in columns.items()))
 
 
 def write_sheet(sheet: DataFrame, path: str, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
@@ -95,6 +101,12 @@ def write_verified(sheet: DataFrame, path: str, quote_all: bool = False) -> Data
     return written
 
 
+def _is_numbered(scan: DataFrame) -> bool:
+    if "row_id" not in scan.columns:
+        return False
+    return scan.agg(F.count_distinct(typed(F.col("row_id"), "bigint")) == F.count("*")).first()[0]
+
+
 def _fingerprint(sheet: DataFrame) -> Row:
     cells = (or_empty(quoted(name).cast("string")) for name in sheet.columns)
     return sheet.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38, 0)"))).first()

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songshelf.operators import changes
+from songshelf.session import adopt
 from songshelf.sources import files
+from songshelf.sources.numbering import number_records
 from songshelf.sources.schemas import TABLES, ddl
 from songshelf.sources.sheets import is_csv, read_sheet, require_columns
 from songshelf.sources.stored import resolve
@@ -21,6 +23,8 @@ LIST_HEADERS = {
     "file_uuid": "file_id",
     "old_id": "file_id",
 }
+# People type these tables, so their CSV cells stay text, and are written back as they came.
+_HAND_MADE = ("raw_sheet", "load_sheet", "work_lists")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, with its declared columns. It may be a job's output folder."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(resolve(spark, table_path(data_dir, name)))
+    return adopt(spark).read.schema(ddl(TABLES[name])).parquet(resolve(spark, table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -49,11 +53,13 @@ def read_input(
     """A job's input with all the columns it has, typed as the named table declares them.
 
     It must have the ``needed`` columns, by default all declared ones, and gets nulls for absent ``optional`` ones.
-    It is CSV if the path ends in ``.csv``, and otherwise Parquet. It may be an output of an earlier job.
+    It is CSV if the path ends in ``.csv``, and otherwise Parquet. It may be an output of an earlier job. The cells of
+    a sheet or list in CSV are all text.
     """
-    declared, location = TABLES[name], resolve(spark, path)
+    declared, location = TABLES[name], resolve(adopt(spark), path)
     if is_csv(location):
-        frame = read_sheet(spark, location, declared, LIST_HEADERS if name == "work_lists" else None)
+        is_list, types = name == "work_lists", {"row_id": "bigint"} if name in _HAND_MADE else declared
+        frame = read_sheet(spark, location, types, LIST_HEADERS if is_list else None, renumber=is_list)
     else:
         frame = spark.read.parquet(location)
     require_columns(frame, declared if needed is None else needed, str(path))
@@ -83,11 +89,18 @@ def read_log(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def read_list(
-    spark: SparkSession, path: str, kind: str, needed: Iterable[str], optional: Iterable[str] = ()
+    spark: SparkSession, path: str, kind: str | None, needed: Iterable[str], optional: Iterable[str] = ()
 ) -> DataFrame:
-    """A search or edit list, with nulls for absent ``optional`` columns. Of stacked lists, the lines of ``kind``."""
-    lines = read_input(spark, path, "work_lists", ["row_id", *needed], optional)
-    return lines.where(F.col("kind") == kind).drop("kind") if "kind" in lines.columns else lines
+    """A search or edit list, with nulls for absent ``optional`` columns and a distinct ``row_id`` for each line.
+
+    Only with a ``kind`` is the input taken for a table of stacked lists, of which those lines are wanted. Otherwise
+    every line counts, and is numbered anew: a list made from another job's output may repeat that job's numbers.
+    """
+    if kind is not None:
+        lines = read_input(spark, path, "work_lists", ["row_id", "kind", *needed], optional)
+        return lines.where(F.col("kind") == kind).drop("kind")
+    lines = read_input(spark, path, "work_lists", needed, optional)
+    return lines if is_csv(path) else number_records(lines, "row_id")
 
 
 def read_change_set(spark: SparkSession, path: str) -> DataFrame:

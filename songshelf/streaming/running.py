@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from songshelf.session import is_local
+from songshelf.session import adopt, is_local
 from songshelf.sources import files
 from songshelf.sources.schemas import TABLES, ddl
 from songshelf.sources.sheets import HEADERS, READ_OPTIONS, is_csv
@@ -28,7 +28,7 @@ def read_arrivals(
     """
     path = str(path).rstrip("/")
     columns = TABLES[name]
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE)
+    reader = adopt(spark).readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE)
     if is_csv(path):
         headers = ", ".join(f"`{HEADERS.get(column, column)}` {data_type}" for column, data_type in columns.items())
         reader = reader.format("csv").options(**READ_OPTIONS).schema(headers)

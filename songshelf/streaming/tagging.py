@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from songshelf.functions.links import distinct_ids
 from songshelf.operators.catalog.tagging import resolve_subjects
-from songshelf.operators.skew import lookup
+from songshelf.operators.skew import lookup, narrowed_to
 from songshelf.sources.stored import KeyedTable
 from songshelf.streaming.running import for_each_batch
 
@@ -36,7 +36,7 @@ def writers(lists: DataFrame, items: DataFrame, terms: DataFrame, store: str) ->
     is_new = (~F.array_contains("existing", F.col("subject_id"))).alias("is_new")
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        asked = lookup(resolve_subjects(batch, terms), current, "item_id")
+        asked = lookup(resolve_subjects(batch, terms), narrowed_to(current, batch, "item_id"), "item_id")
         assessed = asked.select("item_id", "subject_id", "requested_at", "row_id", "name", problem, is_new).persist()
         try:
             added = assessed.where("is_new").select(*ADDED_LINKS.key, *ADDED_LINKS.order)

@@ -76,7 +76,38 @@ def test_file_searches_report_misses_and_carry_the_list(spark, tmp_path, site, o
     assert pick(read_csv(out, "files.csv"), "filename", "status") == [("1.jpg", "found"), ("9.jpg", "not found")]
     searches.list_item_assets(spark, wanted, site.items, site.images, site.files, str(out))
     assets = [("file", "1.jpg"), ("file", "2.jpg"), ("file", "3.jpg"), ("image", "1.jpg"), ("image", "2.jpg")]
-    assert pick(read_csv(out, "assets.csv"), "kind", "filename_2", "note") == [(*asset, "urgent") for asset in assets]
+    carried = pick(read_csv(out, "assets.csv"), "kind", "filename", "listed_filename", "note")
+    assert carried == [(*asset, " 1.jpg", "urgent") for asset in assets]
+
+
+def test_listed_assets_can_be_replaced_audited_and_deleted_line_by_line(spark, tmp_path, site, out):
+    wanted = write_csv(tmp_path / "wanted.csv", {"item_id": "i1", "note": "urgent"})
+    searches.list_item_assets(spark, wanted, site.items, site.images, site.files, str(tmp_path / "found"))
+    assets, columns = f"{tmp_path}/found/assets.csv", ("kind", "file_id", "note")
+    lines = [(*line, "1") for line in pick(read_csv(tmp_path / "found", "assets.csv"), *columns)]
+    log = write_csv(tmp_path / "log.csv", {"seq": 1, "kind": "replacement", "filename": "1.jpg", "new_id": "f9"})
+
+    edits.replace_images(spark, assets, site.files, site.images, str(out), log)
+    assert pick(read_csv(out, "log.csv"), *columns, "source_row_id") == lines
+    assert pick(read_csv(out, "log.csv"), "status").count(("replaced",)) == 1
+    assert pick(read_parquet(out, "site_images.parquet"), "id") == [("m1",), ("m2",)]
+    edits.audit_image_replacements(spark, assets, site.images, site.files, str(out))
+    assert pick(read_csv(out, "audit.csv"), *columns, "source_row_id") == lines
+    edits.delete_files(spark, assets, site.files, str(out))
+    assert pick(read_csv(out, "log.csv"), *columns, "source_row_id") == lines
+    assert pick(read_csv(out, "log.csv"), "http_status") == [("204",)] * 3 + [("404",)] * 2
+    assert pick(read_parquet(out, "site_files.parquet"), "id") == [("f4",)]
+
+
+def test_repeated_line_numbers_and_spreadsheet_numbers_do_no_harm(spark, tmp_path, site, out):
+    line = {"row_id": 7, "paragraph_id": "m1", "filename": "n.jpg"}
+    lines = [{**line, "file_id": "f1", "kind": "one"}, {**line, "file_id": "unknown", "kind": "other"}]
+    typed = write_csv(tmp_path / "list.csv", *({**own, "filesize": "5120.0", "requested_at": "3/5/24"} for own in lines))
+    for listed in (typed, write_parquet(tmp_path / "list.parquet", "work_lists", *lines)):
+        edits.delete_files(spark, listed, site.files, str(out))
+        assert pick(read_csv(out, "log.csv"), "file_id", "http_status") == [("f1", "204"), ("unknown", "404")]
+    edits.replace_images(spark, typed, site.files, site.images, str(out), kind="other")
+    assert pick(read_csv(out, "log.csv"), "filesize", "old_filesize", "requested_at") == [("5120.0", "5120", "3/5/24")]
 
 
 def test_tagging_patches_the_whole_list_once(spark, tmp_path, site, out):

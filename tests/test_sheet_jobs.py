@@ -19,6 +19,7 @@ RAW_ROW = {
     "dc.title.alternative": "",
     "field_publish_date_text": "1901",
     "shelf": "NA",
+    "received_at": "3/5/2024",
 }
 INDEXED_ROW = dict.fromkeys(
     ["composer", "lyricist", "arranger", "field_publisher", "field_subjects", "field_instrumentation_metadata"], ""
@@ -76,6 +77,19 @@ def test_records_without_row_ids_are_numbered_by_file_and_line(spark, tmp_path):
     assert rows(numbered) == [(1, "first\nline"), (2, "b0"), (3, "b1"), (4, "b2")]
 
 
+def test_a_sheets_own_numbers_stand_only_if_they_tell_its_lines_apart(spark, tmp_path):
+    sound = write_csv(tmp_path / "sound.csv", {"row_id": "9"}, {"row_id": "4.0"})
+    assert rows(read_sheet(spark, sound, {"row_id": "bigint"})) == [(4,), (9,)]
+    typed = write_csv(tmp_path / "typed.csv", {"row_id": "9"}, {"row_id": "9"}, {"row_id": "A-1"})
+    assert rows(read_sheet(spark, typed, {"row_id": "bigint"})) == [(1, "9"), (2, "9"), (3, "A-1")]
+
+
+def test_rows_without_a_readable_time_are_a_delivery_of_their_own(spark, tmp_path):
+    sheet = write_csv(tmp_path / "sheet.csv", {"received_at": "3/5/2024", "title": "A"})
+    jobs.drop_empty_sheet_columns(spark, sheet, str(tmp_path / "out"))
+    assert read_csv(tmp_path / "out", "unknown.csv") == [{"title": "A"}]
+
+
 def test_indexes_are_written_per_column_and_read_back(spark, tmp_path):
     sheet = write_csv(
         tmp_path / "sheet.csv",
