@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from songshelf.operators.catalog.links import item_credits
 from songshelf.operators.overlaps import partner_counts, weighted_groups
+from songshelf.operators.reshape import stack
 from songshelf.operators.skew import MAX_BROADCAST_ROWS, lookup
 from songshelf.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def rank_collaborators(
         (F.col("weight") * (F.size("members") - 1)).alias("ties"),
         F.explode("members").alias("member"),
     )
-    seats = materialize(lookup(memberships, ranked, "member").select("team", "items", "ties", "person"))
+    seats = lookup(memberships, ranked, "member").select("team", "items", "ties", "person")
     return ranked.join(_page_rank(seats, ranked.count(), iterations, damping), "person").select(
         F.col("member").alias("person_id"), F.col("partners").alias("neighbor_count"), "score"
     )
@@ -40,22 +41,33 @@ def _page_rank(seats: DataFrame, population: int, iterations: int, damping: floa
     """Per ``person`` with a seat in a team, their ``score``. An iteration is linear in the number of seats.
 
     Everyone offers their score divided by their total edge weight. What a member gets through a team is then the
-    sum of its members' offers without their own, times the team's items.
+    sum of its members' offers, times the team's items. A team of one, with negative items, takes their own back out.
     """
     even_share = 1 / max(population, 1)
+    alone = seats.groupBy("person").agg((-F.sum("items")).alias("items")).withColumn("team", -1 - F.col("person"))
+    seats = materialize(stack([seats, alone]))
     weight = F.sum("ties").alias("weight")
-    received = F.col("items") * (F.sum("offer").over(Window.partitionBy("team")) - F.col("offer"))
-    score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("items") * F.col("pooled"))).alias("score")
 
     scores = seats.groupBy("person").agg(F.lit(even_share).alias("score"), weight)
     few_people = population <= MAX_BROADCAST_ROWS
     if few_people:
-        # The offers can then come to the seats, which stay together by team through all iterations.
         seats = seats.repartition("team")
     for done in range(1, iterations + 1):
         offers = scores.select("person", (F.col("score") / F.col("weight")).alias("offer"))
-        offered = lookup(seats, F.broadcast(offers) if few_people else offers, "person")
-        scores = offered.withColumn("received", received).groupBy("person").agg(score, weight)
+        scores = _with_pooled_offers(seats, offers, few_people).groupBy("person").agg(score, weight)
         if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
             scores = materialize(scores)
     return scores
+
+
+def _with_pooled_offers(seats: DataFrame, offers: DataFrame, few_people: bool) -> DataFrame:
+    """Add ``pooled``, the sum of the offers in each seat's team.
+
+    With few people, the offers come to the seats, and no team is too large for one task. Otherwise each task sums
+    its part of a team first.
+    """
+    if few_people:
+        offered = seats.join(F.broadcast(offers), "person")
+        return offered.withColumn("pooled", F.sum("offer").over(Window.partitionBy("team")))
+    return lookup(seats, lookup(seats, offers, "person").groupBy("team").agg(F.sum("offer").alias("pooled")), "team")

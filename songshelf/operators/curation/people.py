@@ -45,10 +45,13 @@ def near_matches(sheet: DataFrame, people: DataFrame) -> DataFrame:
     """
     unknown = new_people(sheet, people).select(F.col("title").alias("new_title"), F.lower("title").alias("typed"))
     known = person_ids(people).withColumn("spelling", F.lower("title"))
+    unknown, spellings = materialize(unknown), materialize(known.select("spelling").distinct())
+    sides = _deletions(unknown, "typed"), _deletions(spellings, "spelling")
+    pairs = match_all(*sides, "deletion", spread_by="spelling_key").drop("deletion").distinct()
+    for names, column in ((unknown, "typed"), (spellings, "spelling")):
+        pairs = lookup(pairs, names.withColumn(f"{column}_key", F.xxhash64(column)), f"{column}_key", "inner")
     close = (
-        _with_deletions(unknown, "typed")
-        .join(_with_deletions(known.select("spelling").distinct(), "spelling"), "deletion")
-        .select("new_title", "spelling", F.levenshtein("typed", "spelling", 1).alias("distance"))
+        pairs.select("new_title", "spelling", F.levenshtein("typed", "spelling", 1).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -56,8 +59,10 @@ def near_matches(sheet: DataFrame, people: DataFrame) -> DataFrame:
     return matches.select("new_title", "person_id", F.col("title").alias("existing_title"), "distance")
 
 
-def _with_deletions(names: DataFrame, column: str) -> DataFrame:
-    """One row per distinct ``deletion``: the hash of the name with one of its characters, or none, left out."""
+def _deletions(names: DataFrame, column: str) -> DataFrame:
+    """The hash of each name, beside each distinct ``deletion``: its hash with one character, or none, left out."""
     places = F.sequence(F.lit(1), F.length(column) + 1)
     hashes = F.transform(places, lambda at: F.xxhash64(F.overlay(column, F.lit(""), at, F.lit(1))))
-    return names.withColumn("deletion", F.explode(F.array_distinct(hashes)))
+    return names.select(
+        F.xxhash64(column).alias(f"{column}_key"), F.explode(F.array_distinct(hashes)).alias("deletion")
+    )

@@ -1,12 +1,13 @@
 """Which members meet in weighted groups, such as the subjects or the people of items. The results are exact.
 
 Only a small group is taken apart into its members' partners, which is a bounded number of rows for each member. A
-large group never is. Members who are in the same large groups form a circle, and circles meet each other as wholes.
+large group never is. Members who are in the same large groups form a circle. A circle's largest group counts by its
+size alone, and two circles are set against each other only where that can change the result.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songshelf.operators.skew import lookup, match_all
@@ -38,10 +39,10 @@ def partner_counts(groups: Groups, small_group: int = SMALL_GROUP) -> DataFrame:
     """Per ``member`` who shares a group, the number of distinct ``partners`` with whom they do."""
     partners = _small_group_partners(groups, small_group).select(*_PAIR).distinct().withColumn("partners", F.lit(1))
     if groups.largest > small_group:
-        circles, meetings = _circles_and_meetings(groups, small_group)
-        reach = meetings.groupBy("circle").agg((F.sum("partner_circle_size") - 1).alias("partners"))
-        only_in_small = lookup(_with_circles(partners, circles), meetings, _CIRCLE_PAIR, "left_anti")
-        in_large = lookup(circles, reach, "circle").drop("circle")
+        circles, present = _circles(groups, small_group)
+        placed = _with_circles(partners, circles)
+        only_in_small = lookup(placed, _shared_weights(placed, present), _CIRCLE_PAIR, "left_anti")
+        in_large = lookup(circles, _reach(present), "circle").drop("circle")
         partners = only_in_small.select(in_large.columns).union(in_large)
     return partners.groupBy("member").agg(F.sum("partners").alias("partners"))
 
@@ -54,8 +55,11 @@ def frequent_pairs(groups: Groups, min_weight: int, small_group: int = SMALL_GRO
     if groups.largest <= small_group:
         return pairs.where(frequent)
 
-    circles, meetings = _circles_and_meetings(groups, small_group)
-    topped_up = lookup(_with_circles(pairs, circles), meetings.withColumnRenamed("weight", "more"), _CIRCLE_PAIR)
+    circles, present = _circles(groups, small_group)
+    placed = _with_circles(pairs, circles)
+    asked = placed.select(*_CIRCLE_PAIR).union(_likely_meetings(present, min_weight))
+    meetings = materialize(_shared_weights(asked, present))
+    topped_up = lookup(placed, meetings.withColumnRenamed("weight", "more"), _CIRCLE_PAIR)
     in_small = topped_up.select(*_PAIR, (F.col("weight") + F.coalesce("more", F.lit(0))).alias("weight"))
     # Two circles are taken apart only if they meet often enough, and then each of their pairs is a result.
     halves = lookup(circles, meetings.where(frequent), "circle", "inner")
@@ -70,21 +74,58 @@ def _small_group_partners(groups: Groups, small_group: int) -> DataFrame:
     return pairs.where(F.col("member") != F.col("partner"))
 
 
-def _circles_and_meetings(groups: Groups, small_group: int) -> tuple[DataFrame, DataFrame]:
-    """The ``circle`` of each ``member`` of a large group, and the ``weight`` of the groups that two circles share.
+def _circles(groups: Groups, small_group: int) -> tuple[DataFrame, DataFrame]:
+    """The ``circle`` of each ``member`` of a large group, and which circles are present in which large groups.
 
     A circle is named by two sums of hashes of its groups, so a member of very many needs no list of them.
     """
     large = groups.rows.where(F.size("members") > small_group)
-    seats = large.select("group", "weight", F.explode("members").alias("member"))
+    seats = large.select("group", "weight", F.size("members").alias("group_size"), F.explode("members").alias("member"))
     sums = (F.sum(F.xxhash64(F.lit(seed), "group").cast("decimal(38, 0)")) for seed in range(2))
-    circles = materialize(seats.groupBy("member").agg(F.concat_ws(" ", *sums).alias("circle")))
+    # The name begins with the number of groups, so that the lesser of two circles is in fewer.
+    name = F.concat_ws(" ", F.format_string("%019d", F.count("*")), *sums)
+    circles = materialize(seats.groupBy("member").agg(name.alias("circle")))
+    delegates = circles.groupBy("circle").agg(F.min("member").alias("member"), F.count("*").alias("circle_size"))
+    return circles, materialize(lookup(seats, delegates, "member", "inner").drop("member"))
 
-    delegates = circles.groupBy("circle").agg(F.min("member").alias("member"), F.count("*").alias("size"))
-    present = lookup(seats, delegates, "member", "inner")
-    others = present.select("group", "circle", "size").toDF("group", "partner_circle", "partner_circle_size")
-    met = match_all(present.select("group", "circle", "weight"), others, "group", spread_by="partner_circle")
-    return circles, materialize(met.groupBy(*_CIRCLE_PAIR, "partner_circle_size").agg(F.sum("weight").alias("weight")))
+
+def _reach(present: DataFrame) -> DataFrame:
+    """Per circle, the ``partners`` of each member: all others in its largest group, its home, and those beyond.
+
+    Who in a group is beyond a home is worked out once for all circles of that home. A group within it adds no one.
+    """
+    largest = F.max(F.struct("group_size", "group"))
+    homes = present.groupBy("circle").agg(largest["group"].alias("home"), (largest["group_size"] - 1).alias("partners"))
+    visits = lookup(present, homes, "circle").where(F.col("group") != F.col("home")).select("circle", "home", "group")
+    others = present.select("group", F.col("circle").alias("other"), F.col("circle_size").alias("partners"))
+    met = match_all(visits.select("home", "group").distinct(), others, "group", spread_by="other")
+    at_home = others.select(F.col("group").alias("home"), "other")
+    strangers = materialize(lookup(met, at_home, at_home.columns, "left_anti"))
+    beyond = match_all(visits, strangers, ["home", "group"], spread_by="other").select("circle", "other", "partners")
+    counted = beyond.distinct().drop("other").union(homes.drop("home"))
+    return counted.groupBy("circle").agg(F.sum("partners").alias("partners"))
+
+
+def _likely_meetings(present: DataFrame, min_weight: int) -> DataFrame:
+    """Pairs of circles among which are all whose large groups in common weigh ``min_weight``.
+
+    Each circle leaves out its largest groups, as many as weigh less than that together. Two circles that share
+    enough must then still share a group, and a circle with too little weight in all is left out entirely.
+    """
+    with_larger = F.sum("weight").over(Window.partitionBy("circle").orderBy(F.desc("group_size"), "group"))
+    telling = present.withColumn("total", with_larger).where(F.col("total") >= min_weight).select("group", "circle")
+    met = match_all(telling, telling.toDF("group", "partner_circle"), "group", spread_by="partner_circle")
+    return met.select(*_CIRCLE_PAIR)
+
+
+def _shared_weights(pairs: DataFrame, present: DataFrame) -> DataFrame:
+    """The ``weight`` of the large groups that each of these pairs of circles shares; no row if there is none."""
+    sides = pairs.select(*_CIRCLE_PAIR).dropna().distinct()
+    sides = sides.withColumns({"fewer": F.least(*_CIRCLE_PAIR), "more": F.greatest(*_CIRCLE_PAIR)})
+    of_fewer = present.select(F.col("circle").alias("fewer"), "group", "weight")
+    of_more = present.select(F.col("circle").alias("more"), "group")
+    shared = lookup(lookup(sides, of_fewer, "fewer", "inner"), of_more, of_more.columns, "left_semi")
+    return shared.groupBy(*_CIRCLE_PAIR).agg(F.sum("weight").alias("weight"))
 
 
 def _with_circles(pairs: DataFrame, circles: DataFrame) -> DataFrame:

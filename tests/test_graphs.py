@@ -9,6 +9,7 @@ import pytest
 from songshelf.operators import graphs, overlaps
 from songshelf.operators.curation import collaborators
 from songshelf.operators.export.paging import follow_pages
+from songshelf.sources.scratch import materialize
 from tests.helpers import children, in_order, rows, table
 
 
@@ -22,12 +23,13 @@ def distances(edges, start) -> dict:
     return found
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("last_edges", [0, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, last_edges):
     chain = [(n, n + 1) for n in range(150)]
     star = [(1000, 1001 + n) for n in range(200)]
     edges = chain + star + [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600), (700, None)]
-    members = defaultdict(set)
-    for node, component in rows(graphs.connected_components(spark.createDataFrame(edges, "src int, dst int"))):
+    members, frame = defaultdict(set), spark.createDataFrame(edges, "src int, dst int")
+    for node, component in rows(graphs.connected_components(frame, last_edges)):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(151)), {500, 501, 502}, set(range(1000, 1201))]
 
@@ -88,6 +90,19 @@ def test_two_huge_groups_are_not_taken_apart(spark):
     assert rows(counts) == [(size - 1, 2 * size - 4), (2 * size - 3, 2)]
 
 
+def test_overlapping_halves_of_a_large_group_cost_rows_in_proportion(spark, monkeypatch):
+    written, totals = [], []
+    monkeypatch.setattr(overlaps, "materialize", lambda frame: written.append(materialize(frame)) or written[-1])
+    for size in (500, 1_000):
+        seats = spark.range(11 * size).selectExpr(f"id div {size} AS owner", f"id % {size} AS member")
+        groups = overlaps.weighted_groups(seats.where("owner = 0 OR hash(owner, member) > 0"), "owner", "member")
+        assert set(rows(overlaps.partner_counts(groups), "partners")) == {(size - 1,)}
+        assert overlaps.frequent_pairs(groups, 12).isEmpty()
+        totals.append(sum(frame.count() for frame in written))
+        written.clear()
+    assert totals[1] < 2.1 * totals[0] < 20_000
+
+
 def test_page_rank_without_broadcast_equals_that_over_all_edges(spark, monkeypatch):
     teams = random_teams()
     weights = Counter(pair for team in teams for pair in permutations(team, 2))
