@@ -52,13 +52,17 @@ def read_included_resources(spark: SparkSession, documents: str, output: str, la
         out.table("included.parquet", latest_copies(included_resources(fetched), "doc_id", "primary_id", *members))
 
 
-def build_site_snapshot(
+def build_catalog_snapshot(
     spark: SparkSession, documents: str, output: str, layout: str = "files", site: Site = DEFAULT_SITE
 ) -> None:
-    """Write the six typed ``site_*.parquet`` tables that the search, edit and audit jobs read."""
+    """Write the six typed ``site_*.parquet`` tables that the search, edit and audit jobs read.
+
+    Side-loaded resources count too, and attributes without a column of their own are kept in ``other_attributes``.
+    """
     with _exporting(spark, documents, layout, output) as (fetched, out):
-        for name in snapshot.table_types(site):
-            out.table(f"{name}.parquet", snapshot.site_table(fetched, name, site))
+        records = materialize(snapshot.latest_records(fetched, site), partition_by=["table_name"])
+        for name in snapshot.OUTLINES:
+            out.table(f"{name}.parquet", snapshot.typed_table(records, name, site))
 
 
 def export_items(

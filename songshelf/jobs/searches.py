@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from songshelf.operators.catalog import audits, readable, searching
+from songshelf.operators.export.snapshot import spread_other_attributes
 from songshelf.sources.outputs import publishing
 from songshelf.sources.tables import read_list, read_site, read_terms
 
@@ -23,9 +24,11 @@ def find_items_by_subject(
 ) -> None:
     """Write the items of each subject on the list, or its first ``cap``, with all attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, kind, ["subjects"])
-    found = searching.items_by_subject(lines, read_terms(spark, terms), *read_site(spark, items=items))
+    [table] = read_site(spark, items=items)
+    found = searching.items_by_subject(lines, read_terms(spark, terms), table)
+    shown = searching.capped(found, cap, ["nid", "item_id"], per=["subject_searched"])
     with publishing(spark, output) as out:
-        out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["subject_searched"]))
+        out.sheet("items.csv", spread_other_attributes(shown, table))
 
 
 def find_items_by_year(
@@ -36,16 +39,18 @@ def find_items_by_year(
     cap: int | None = None,
 ) -> None:
     """Write the items whose date mentions each year, or its first ``cap``, with all attributes, as ``items.csv``."""
-    found = searching.items_by_year(*read_site(spark, items=items), years)
+    [table] = read_site(spark, items=items)
+    shown = searching.capped(searching.items_by_year(table, years), cap, ["nid", "item_id"], per=["year_searched"])
     with publishing(spark, output) as out:
-        out.sheet("items.csv", searching.capped(found, cap, ["nid", "item_id"], per=["year_searched"]))
+        out.sheet("items.csv", spread_other_attributes(shown, table))
 
 
 def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str, kind: str | None = None) -> None:
     """Write the items behind each ``link`` of the list, with all their attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, kind, ["link"])
+    [table] = read_site(spark, items=items)
     with publishing(spark, output) as out:
-        out.lines("items.csv", searching.items_by_url(lines, *read_site(spark, items=items)))
+        out.lines("items.csv", spread_other_attributes(searching.items_by_url(lines, table), table))
 
 
 def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str, kind: str | None = None) -> None:

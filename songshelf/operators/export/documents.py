@@ -48,24 +48,17 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     return _with_envelope(documents).withColumn("shape", shape)
 
 
-def validate_documents(documents: DataFrame, *keep: str) -> DataFrame:
-    """Per document, its shape, its entries with and without type and id, whether it is accepted, and ``keep``."""
-    entries = or_no_entries(F.when(F.col("shape").isin(*_USABLE_SHAPES), _entries(_IDENTITY)))
-    good = F.size(F.filter("entries", _is_identified)).cast("bigint")
-    counted = (
-        parse_documents(documents)
-        .withColumn("entries", entries)
-        .withColumn("good_entries", good)
-        .withColumn("bad_entries", F.size("entries") - F.col("good_entries"))
-        .withColumn("accepted", F.col("shape").isin(*_USABLE_SHAPES) & (F.col("bad_entries") == 0))
-    )
-    return counted.select("doc_id", "shape", "good_entries", "bad_entries", "accepted", *keep).distinct()
+def validate_documents(documents: DataFrame) -> DataFrame:
+    """Per document, its shape, its entries with and without type and id, and whether it is accepted."""
+    return _checked(documents).select("doc_id", "shape", "good_entries", "bad_entries", "accepted").distinct()
 
 
 def rejected_documents(documents: DataFrame) -> DataFrame:
     """The documents that are not accepted, with their url, shape and raw body."""
-    checked = validate_documents(documents, "fetched_at", "url", "body")
-    return checked.where(~F.col("accepted")).select("doc_id", "fetched_at", "url", "shape", "bad_entries", "body")
+    # Spark would copy the whole parse into a plain filter, many times over. It cannot move a filter past a generator.
+    verdict = F.inline_outer(F.array(F.struct("shape", "bad_entries", "accepted")))
+    checked = _checked(documents).select("doc_id", "fetched_at", "url", verdict, "body")
+    return checked.where(~F.col("accepted")).drop("accepted").distinct()
 
 
 def main_resources(documents: DataFrame, *types: str) -> DataFrame:
@@ -83,6 +76,13 @@ def included_resources(documents: DataFrame) -> DataFrame:
     return _resource_rows(compound, value_at("document", "$.included", f"array<{_RESOURCE}>"), "primary_id")
 
 
+def all_resources(documents: DataFrame) -> DataFrame:
+    """Every copy of every resource. In ``pos``, a document's side-loaded resources follow its main ones."""
+    side_loaded = value_at("document", "$.included", f"array<{_RESOURCE}>")
+    entries = F.concat(or_no_entries(_entries(_RESOURCE)), or_no_entries(side_loaded))
+    return _resource_rows(_with_envelope(documents), entries)
+
+
 def latest_copies(resources: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Per resource, its type, its id and these columns of the copy that was fetched last."""
     narrow = resources.select(*RESOURCE_KEY, F.struct(*FETCH_ORDER).alias("_fetched"), *columns)
@@ -148,6 +148,17 @@ def profile_attributes(documents: DataFrame) -> DataFrame:
     )
 
 
+def _checked(documents: DataFrame) -> DataFrame:
+    usable = F.col("shape").isin(*_USABLE_SHAPES)
+    return (
+        parse_documents(documents)
+        .withColumn("entries", or_no_entries(F.when(usable, _entries(_IDENTITY))))
+        .withColumn("good_entries", F.size(F.filter("entries", _is_identified)).cast("bigint"))
+        .withColumn("bad_entries", F.size("entries") - F.col("good_entries"))
+        .withColumn("accepted", usable & (F.col("bad_entries") == 0))
+    )
+
+
 def _may_mention(names) -> Column:
     """Spares the parser bodies that cannot hold one of these ASCII names, either plainly or through escapes."""
     return contains_any(F.col("body"), names) | F.col("body").rlike(_ESCAPED_ASCII)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import quoted
+from songshelf.functions.columns import distinct_names, quoted
 from songshelf.functions.json_values import members
 from songshelf.functions.lists import join_or_null
 from songshelf.operators.export.documents import attribute, latest_copies, main_resources
@@ -58,7 +58,6 @@ HOUSEKEEPING_ATTRIBUTES = (
 )
 
 LINK_SEPARATOR = ":::"
-MAX_SHEET_COLUMNS = 2_000
 
 
 def item_sheet(
@@ -70,26 +69,24 @@ def item_sheet(
     """One row per item with these attributes, given with their types, and its links as ``type:::id|type:::id``.
 
     ``without`` names an attribute or relationship, and keeps only the items whose latest copy has no value for it.
+    An attribute whose name another column has, in any letter case, gets a suffix such as ``_2``.
     """
-    columns = [*(attribute(name, kind) for name, kind in attributes.items()), *map(_typed_links, ITEM_LINKS)]
+    headings = distinct_names(attributes, ["id", "resource_type", *ITEM_LINKS, "_wanted", "_fetched"])
+    values = (attribute(name, kind).alias(heading) for (name, kind), heading in zip(attributes.items(), headings))
+    columns = [*values, *map(_typed_links, ITEM_LINKS)]
     if without is None:
         wanted = F.lit(True)
     else:
         wanted = attribute(without).isNull() & _typed_links(without).isNull()
     items = latest_copies(main_resources(documents, site.item_type), *columns, wanted.alias("_wanted"))
-    return items.where("_wanted").select("id", "resource_type", *map(quoted, attributes), *ITEM_LINKS)
+    return items.where("_wanted").select("id", "resource_type", *map(quoted, headings), *ITEM_LINKS)
 
 
 def found_attributes(documents: DataFrame, site: Site = DEFAULT_SITE) -> dict[str, str]:
     """Every attribute that some exported item has, as a text column, apart from the housekeeping ones."""
     used = main_resources(documents, site.item_type).select(F.explode(F.map_keys(members("attributes"))).alias("name"))
-    shown = used.where(~F.col("name").isin(*HOUSEKEEPING_ATTRIBUTES)).distinct()
-    names = [row.name for row in shown.take(MAX_SHEET_COLUMNS + 1)]
-    if len(names) > MAX_SHEET_COLUMNS:
-        raise ValueError(f"The items have more than {MAX_SHEET_COLUMNS} attributes, which is too many for a sheet.")
-    header = [name.lower() for name in ("id", "resource_type", *names, *ITEM_LINKS)]
-    if clashing := sorted(name for name in names if header.count(name.lower()) > 1):
-        raise ValueError(f"The attributes {clashing} clash with other columns of the sheet.")
+    shown = used.where(~F.col("name").isin(*map(site.attribute_for, HOUSEKEEPING_ATTRIBUTES))).distinct()
+    names = [row.name for row in shown.collect()]
     usual = [name for name in ITEM_COLUMNS if name in names]
     return dict.fromkeys([*usual, *sorted(names)], "string")
 

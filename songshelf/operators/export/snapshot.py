@@ -1,37 +1,110 @@
-"""The typed tables of the site, which searches, edits and audits read, built from exported documents."""
+"""The typed tables of the site, which searches, edits and audits read, built from exported documents.
+
+A record is a resource with the ``table_name`` of the table that holds its type. Attributes that the table has no
+column for are kept as one JSON object in ``other_attributes``.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import record
-from songshelf.functions.json_values import value_at
-from songshelf.operators.export.documents import attribute, latest_copies, main_resources
+from songshelf.functions.columns import distinct_names, mapped, record
+from songshelf.functions.json_values import members, value_at
+from songshelf.functions.lists import SEPARATOR, join_cell, or_no_entries
+from songshelf.operators.export.documents import FETCH_ORDER, all_resources, attribute, latest_copies, main_resources
 from songshelf.operators.export.relationships import links_of
-from songshelf.site import CHILD_LISTS, DEFAULT_SITE, FILE_TYPE, TERM_LISTS, TERM_TYPE_PREFIX, VOCABULARIES, Site
+from songshelf.operators.skew import last_per_key
+from songshelf.site import CHILD_LISTS, DEFAULT_SITE, FILE_TYPE, TERM_LISTS, TERM_TYPE_PREFIX, Site
 from songshelf.sources.schemas import TABLES
 
+OTHER_ATTRIBUTES = "other_attributes"
+RECORD_KEY = ["id", "table_name"]
+
 _SINGLE_LINKS = ("field_pdf", "field_publisher", "field_name", "field_content_type")
 _ID_LISTS = (*TERM_LISTS, "field_roles", "parent")
 LINK_COLUMNS = (*_SINGLE_LINKS, *_ID_LISTS, *CHILD_LISTS, "field_item_image")
 
 
-def table_types(site: Site = DEFAULT_SITE) -> dict[str, list[str]]:
-    """The name of each of the site's tables, with the resource types that it holds."""
-    return {
-        "site_items": [site.item_type],
-        "site_credits": [site.credit_type],
-        "site_images": [site.image_type],
-        "site_files": [FILE_TYPE],
-        "site_people": [site.person_type],
-        "site_terms": [TERM_TYPE_PREFIX + name for name in VOCABULARIES],
-    }
+class Outline(NamedTuple):
+    """The columns of a table that number a row, name it, and link it to others."""
+
+    number: str
+    label: str
+    links: tuple[str, ...] = ()
+
+
+OUTLINES = {
+    "site_items": Outline("nid", "title", ("field_pdf", "field_publisher", *TERM_LISTS, *CHILD_LISTS)),
+    "site_credits": Outline("revision_id", "parent_id", ("field_name", "field_roles")),
+    "site_images": Outline("revision_id", "parent_id", ("field_content_type", "field_item_image")),
+    "site_files": Outline("fid", "filename"),
+    "site_people": Outline("nid", "title"),
+    "site_terms": Outline("tid", "name", ("parent",)),
+}
+
+
+def table_name(site: Site = DEFAULT_SITE) -> Column:
+    """The table that holds each row's ``resource_type``; null for a type that none holds."""
+    name = F.when(F.col("resource_type").startswith(TERM_TYPE_PREFIX), "site_terms")
+    for table, resource_type in _single_types(site).items():
+        name = name.when(F.col("resource_type") == resource_type, table)
+    return name.alias("table_name")
+
+
+def latest_records(documents: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The copy of each record that was fetched last, as a main resource or side-loaded. Each body is parsed once."""
+    columns = table_name(site), "id", *FETCH_ORDER, "resource_type", "attributes", "relationships"
+    copies = all_resources(documents).select(*columns).where(F.col("table_name").isNotNull())
+    return last_per_key(copies, RECORD_KEY, *FETCH_ORDER).drop(*FETCH_ORDER)
+
+
+def typed_table(records: DataFrame, name: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The named table with its declared columns and ``other_attributes``."""
+    columns = site_columns({**TABLES[name], OTHER_ATTRIBUTES: "string"}, site)
+    return records.where(F.col("table_name") == name).select("id", *columns.values())
+
+
+def describe_records(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each record's ``number``, ``label`` and ``links``, and the names of its ``other_attributes``."""
+
+    def others(table: str, _: Outline) -> Column:
+        return join_cell(F.sort_array(or_no_entries(F.map_keys(other_attributes(TABLES[table], site)))))
+
+    return records.select(
+        "table_name",
+        "id",
+        by_table(lambda _, outline: site_column(outline.number, "bigint", site)).alias("number"),
+        by_table(lambda _, outline: site_column(outline.label, "string", site)).alias("label"),
+        by_table(lambda _, outline: link_cell(outline.links, lambda field: links_of(field)["id"])).alias("links"),
+        by_table(others).alias(OTHER_ATTRIBUTES),
+    )
 
 
 def site_table(documents: DataFrame, name: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The named table with its declared columns, from the copy of each resource that was fetched last."""
-    declared = TABLES[name]
-    columns = [site_column(column, data_type, site) for column, data_type in declared.items() if column != "id"]
-    return latest_copies(main_resources(documents, *table_types(site)[name]), *columns).select(*declared)
+    """A table other than the terms, with its declared columns, from the latest copies among the main resources."""
+    resources = main_resources(documents, _single_types(site)[name])
+    return latest_copies(resources, *site_columns(TABLES[name], site).values()).drop("resource_type")
+
+
+def spread_other_attributes(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows that came from a table, with a text column for every name in the table's ``other_attributes``."""
+    if OTHER_ATTRIBUTES not in rows.columns:
+        return rows
+    names = sorted(row[0] for row in table.select(F.explode(F.json_object_keys(OTHER_ATTRIBUTES))).distinct().collect())
+    parsed = rows.withColumn(OTHER_ATTRIBUTES, F.from_json(OTHER_ATTRIBUTES, "map<string, string>"))
+    headings = distinct_names(names, rows.columns)
+    cells = (F.col(OTHER_ATTRIBUTES)[name].alias(heading) for name, heading in zip(names, headings))
+    return parsed.select("*", *cells).drop(OTHER_ATTRIBUTES)
+
+
+def site_columns(types: Mapping[str, str], site: Site = DEFAULT_SITE) -> dict[str, Column]:
+    """The values that a resource gives all columns but ``id`` of a table with these types."""
+    columns = {name: site_column(name, data_type, site) for name, data_type in types.items() if name != "id"}
+    if OTHER_ATTRIBUTES in types:
+        columns[OTHER_ATTRIBUTES] = F.to_json(other_attributes(types, site)).alias(OTHER_ATTRIBUTES)
+    return columns
 
 
 def site_column(name: str, data_type: str, site: Site = DEFAULT_SITE) -> Column:
@@ -40,8 +113,48 @@ def site_column(name: str, data_type: str, site: Site = DEFAULT_SITE) -> Column:
         return F.substr("resource_type", F.lit(len(TERM_TYPE_PREFIX) + 1)).alias(name)
     if name in LINK_COLUMNS:
         return _stored_links(name).alias(name)
-    source = {"nid": site.number_attribute, "revision_id": site.revision_attribute}.get(name, name)
-    return attribute(source, data_type).alias(name)
+    return attribute(site.attribute_for(name), data_type).alias(name)
+
+
+def other_attributes(columns: Iterable[str], site: Site = DEFAULT_SITE) -> Column:
+    """A resource's attributes that none of these columns holds, as a map. The site's version number is ``vid``."""
+    held = [site.attribute_for(name) for name in columns if name != OTHER_ATTRIBUTES]
+    others = F.map_filter(members("attributes"), lambda name, _: ~name.isin(held))
+    trade = {site.version_attribute: "vid", "vid": site.version_attribute}
+    return F.transform_keys(others, lambda name, _: F.coalesce(mapped(name, trade), name))
+
+
+def stored_ids(field: str) -> Column:
+    """The ids in a link column of one of the site's tables, as an array."""
+    if field in _ID_LISTS:
+        return F.col(field)
+    if field in CHILD_LISTS:
+        return F.col(field)["id"]
+    return F.array(F.col(field) if field in _SINGLE_LINKS else F.col(field)["id"])
+
+
+def link_cell(fields: Iterable[str], ids_of: Callable[[str], Column]) -> Column:
+    """``field=id`` for each non-null id of these fields, by field name and then in order, as one cell."""
+
+    def labelled(field: str) -> Column:
+        return F.transform(ids_of(field), lambda target: F.concat(F.lit(f"{field}="), target))
+
+    return F.concat_ws(SEPARATOR, *map(labelled, sorted(fields)))
+
+
+def by_table(value: Callable[[str, Outline], Column]) -> Column:
+    """For each row, the value that is made for its ``table_name``."""
+    return F.coalesce(*(F.when(F.col("table_name") == name, value(name, own)) for name, own in OUTLINES.items()))
+
+
+def _single_types(site: Site) -> dict[str, str]:
+    return {
+        "site_items": site.item_type,
+        "site_credits": site.credit_type,
+        "site_images": site.image_type,
+        "site_files": FILE_TYPE,
+        "site_people": site.person_type,
+    }
 
 
 def _stored_links(name: str) -> Column:

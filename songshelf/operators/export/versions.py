@@ -9,7 +9,7 @@ from songshelf.functions.links import live_ids
 from songshelf.functions.lists import join_cell, names_where
 from songshelf.operators.export.documents import FETCH_ORDER, attribute, main_resources
 from songshelf.operators.export.relationships import links_of
-from songshelf.operators.export.snapshot import LINK_COLUMNS, site_column
+from songshelf.operators.export.snapshot import LINK_COLUMNS, site_columns
 from songshelf.operators.skew import last_per_key
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.scratch import materialize
@@ -29,7 +29,7 @@ def merge_items(items: DataFrame, documents: DataFrame, site: Site = DEFAULT_SIT
     """
     types = {name: data_type for name, data_type in items.dtypes if name != "id"}
     links = [name for name in types if name in LINK_COLUMNS]
-    values = {name: site_column(name, data_type, site) for name, data_type in types.items()}
+    values = site_columns(dict(items.dtypes), site)
     mentioned = names_where(**{name: has_key("relationships", f"$.{name}") for name in links})
     copies = _dated_copies(documents, site, record(**values).alias("copy"), mentioned.alias("mentioned"))
     newest = last_per_key(copies, "id", "changed", *FETCH_ORDER).select("id", "copy", "mentioned")

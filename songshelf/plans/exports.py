@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songshelf.functions.lists import join_or_null
 from songshelf.operators.catalog.searching import ITEM_LISTS, flat_items
 from songshelf.operators.export import documents, flattening, paging, relationships, snapshot, versions
-from songshelf.plans.sql_parts import RESOURCES, joined, trim
+from songshelf.plans.sql_parts import RESOURCES, SITE_TABLES, joined, link_ids, trim
 from songshelf.sources.tables import read_table
 
 
@@ -204,6 +204,35 @@ EXPORT_ITEM_LINK_IDS_SQL = f"""
     FROM latest WHERE resource_type = 'node--collection_item'"""
 
 
+def build_catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that the export gives one of the six catalog tables, with its links and its further attributes."""
+    return snapshot.describe_records(snapshot.latest_records(_documents(spark, data_dir)))
+
+
+BUILD_CATALOG_SNAPSHOT_SQL = f"""
+    WITH {RESOURCES}, {SITE_TABLES},
+    records AS (
+        FROM (SELECT *, 0 AS part FROM resources UNION ALL BY NAME SELECT *, 1 AS part FROM included)
+            JOIN site_tables ON starts_with(resource_type || ' ', type_prefix)
+        QUALIFY row_number() OVER (
+            PARTITION BY table_name, id ORDER BY fetched_at DESC, doc_id DESC, part DESC, pos DESC) = 1),
+    related AS (
+        SELECT *, json_extract(entry, '$.relationships.' || field || '.data') AS data, {link_ids("data")} AS ids
+        FROM (SELECT *, unnest(link_names) AS field FROM records)),
+    linked AS (
+        SELECT table_name, id, string_agg(field || '=' || target, '|' ORDER BY field, place) AS cell
+        FROM (SELECT *, unnest(ids) AS target, generate_subscripts(ids, 1) AS place FROM related) GROUP BY ALL),
+    further AS (
+        SELECT table_name, id, string_agg(column_name, '|' ORDER BY column_name) AS names
+        FROM (SELECT table_name, id, unnest(json_keys(entry, '$.attributes')) AS column_name FROM records)
+            ANTI JOIN information_schema.columns USING (table_name, column_name)
+        GROUP BY ALL)
+    SELECT table_name, id, try_cast(json_extract_string(entry, '$.attributes.' || number_name) AS BIGINT) AS number,
+        json_extract_string(entry, '$.attributes.' || label_name) AS label, coalesce(cell, '') AS links,
+        coalesce(names, '') AS other_attributes
+    FROM records LEFT JOIN linked USING (table_name, id) LEFT JOIN further USING (table_name, id)"""
+
+
 def merge_export_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every item after the export is merged in, and whether it was inserted, updated or kept."""
     merged = versions.merge_items(read_table(spark, data_dir, "site_items"), _documents(spark, data_dir))

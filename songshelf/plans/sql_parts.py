@@ -99,3 +99,21 @@ ITEM_LINKS = """
         FROM site_items),
     subjects AS (SELECT * FROM site_terms WHERE taxonomy = 'subjects'),
     tagged AS (SELECT DISTINCT item_id, subject_id FROM subject_links WHERE subject_id IN (SELECT id FROM subjects))"""
+
+SITE_TABLES = """
+    site_tables(type_prefix, table_name, number_name, label_name, link_names) AS (VALUES
+        ('node--collection_item ', 'site_items', 'nid', 'title', [
+            'field_pdf', 'field_people', 'field_images', 'field_publisher', 'field_subjects',
+            'field_instrumentation_metadata', 'field_composition_metadata', 'field_duplicates']),
+        ('node--collection_names ', 'site_people', 'nid', 'title', []),
+        ('paragraph--collection_name ', 'site_credits', 'revision_id', 'parent_id', ['field_name', 'field_roles']),
+        ('paragraph--collection_item_image ', 'site_images', 'revision_id', 'parent_id',
+            ['field_item_image', 'field_content_type']),
+        ('file--file ', 'site_files', 'fid', 'filename', []),
+        ('taxonomy_term--', 'site_terms', 'tid', 'name', ['parent']))"""
+
+
+def link_ids(data: str) -> str:
+    """SQL for the ids in a relationship's ``data``, which is one link, an array of links or null."""
+    return f"""CASE json_type({data}) WHEN 'ARRAY' THEN json_extract_string({data}, '$[*].id')
+                   WHEN 'OBJECT' THEN [json_extract_string({data}, '$.id')] ELSE [] END"""

@@ -52,6 +52,19 @@ class Site:
     default_content_id: str = "default-content"
     number_attribute: str = "nid"
     revision_attribute: str = "revision_id"
+    file_number_attribute: str = "fid"
+    term_number_attribute: str = "tid"
+    version_attribute: str = "vid"
+
+    def attribute_for(self, column: str) -> str:
+        """The site's name for the attribute that the tables hold in this column."""
+        return {
+            "nid": self.number_attribute,
+            "revision_id": self.revision_attribute,
+            "fid": self.file_number_attribute,
+            "tid": self.term_number_attribute,
+            "vid": self.version_attribute,
+        }.get(column, column)
 
     def endpoint(self, resource_type: str) -> str:
         """The path of a type's collection: ``file--file`` lives at ``jsonapi/file/file``."""

@@ -21,7 +21,6 @@ _ARROW_FACTS = pa.schema(
 )
 _HEAD_BYTES = 8
 _CHUNK_BYTES = 1 << 20
-_HADOOP_SCHEMES = {"file:": "", "s3a:": "s3:"}
 
 
 def read_assets(manifest: DataFrame, path: str, known_as: str | None = None, sizes_only: bool = False) -> DataFrame:
@@ -55,8 +54,7 @@ def facts_from_folder(
     spark = manifest.sparkSession
     if not files.is_folder(spark, folder):
         raise NotADirectoryError(folder)
-    scheme, colon, rest = files.qualified(spark, folder).partition(":")
-    location = _HADOOP_SCHEMES.get(scheme + colon, scheme + colon) + rest
+    location = files.for_arrow(spark, folder)
     prefix = str(known_as or folder).rstrip("/") + "/"
 
     # These functions are local so that they are shipped whole to the executors.

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songshelf.sources.numbering import number_records
+from songshelf.sources import files
+from songshelf.sources.numbering import locate_records, number_located
+from songshelf.sources.overlooked import read_overlooked
 from songshelf.sources.tables import read_input
 
 LAYOUTS = ("files", "lines", "table")
+_LINE_END = r"\r\n|\r|\n"
 
 
 def read_documents(spark: SparkSession, path: str, layout: str = "files") -> DataFrame:
@@ -14,7 +17,8 @@ def read_documents(spark: SparkSession, path: str, layout: str = "files") -> Dat
 
     ``layout`` says how the folder holds them: one per file, one per line, or as a table with these columns. Text
     files count as fetched when they were last modified, and their documents are numbered by file name and line.
-    Their ``url`` is the document's link to itself, or else the path of its file.
+    Their ``url`` is the document's link to itself, or else the path of its file. Every file counts, whatever its name;
+    an empty one is a blank document.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
@@ -25,5 +29,10 @@ def read_documents(spark: SparkSession, path: str, layout: str = "files") -> Dat
         F.col("_metadata.file_path").alias("url"),
         F.col("value").alias("body"),
     )
+    located = locate_records(scan)
+    if files.exists(spark, path):
+        lines = F.split(F.regexp_replace("text", f"(?:{_LINE_END})\\z", ""), _LINE_END)
+        body = F.col("text") if layout == "files" else F.explode(lines)
+        located = located.union(read_overlooked(spark, path).select("modified_at", "path", body, "path", F.lit(0)))
     own_link = F.get_json_object("body", "$.links.self.href")
-    return number_records(scan, "doc_id").withColumn("url", F.coalesce(own_link, "url"))
+    return number_located(located, "doc_id").withColumn("url", F.coalesce(own_link, "url"))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The schemes that PyArrow spells differently from Hadoop.
+_ARROW_SCHEMES = {"file:": "", "s3a:": "s3:"}
+
 
 def child(folder: str, *names: str) -> str:
     """The path below a folder, which may be a URI."""
@@ -14,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def for_arrow(spark: SparkSession, path: str) -> str:
+    """The path as tasks can open it through PyArrow."""
+    scheme, colon, rest = qualified(spark, path).partition(":")
+    return _ARROW_SCHEMES.get(scheme + colon, scheme + colon) + rest
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -1,0 +1,55 @@
+"""The files of a folder that Spark's readers pass over: empty ones, and those with a name like ``_b.json``."""
+
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from songshelf.operators.reshape import stack
+from songshelf.sources import files
+from songshelf.sources.scratch import materialize
+
+# What Spark, Hadoop and this library leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_PUBLISHED|_temporary|_spark_metadata|\..+\.crc")
+_ENTRY = pa.schema({"below": pa.string(), "is_folder": pa.bool_()})
+_TEXT = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "text": pa.string()})
+
+
+def read_overlooked(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``text`` of each such file at or below an existing path.
+
+    Tasks list the folders, level by level, and other tasks read the files that they found.
+    """
+    location, shown_as = files.for_arrow(spark, path), files.qualified(spark, path)
+    tasks = spark.sparkContext.defaultParallelism
+
+    # These functions are local so that they are shipped whole to the executors.
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(location)
+        for below in (name for batch in batches for name in batch["below"].to_pylist()):
+            own, entries = file_system.get_file_info(root + below), []
+            for found in [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path)):
+                name = found.path.removeprefix(root)
+                wanted = not found.is_file or found.size == 0 or re.search("/[_.]", f"{name}/{found.base_name}")
+                if wanted and not _BOOKKEEPING.fullmatch(found.base_name):
+                    entries.append({"below": name, "is_folder": not found.is_file})
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(location)
+        for below in (name for batch in batches for name in batch["below"].to_pylist()):
+            with file_system.open_input_stream(root + below) as stream:
+                text = stream.read().decode(errors="replace")
+            modified_at = file_system.get_file_info(root + below).mtime
+            yield pa.record_batch([[quote(shown_as + below, "/:")], [modified_at], [text]], schema=_TEXT)
+
+    levels, folders = [], spark.range(0, 1, 1, 1).select(F.lit("").alias("below"))
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(list_entries, "below string, is_folder boolean")))
+        folders = levels[-1].where("is_folder").repartition(tasks, "below")
+    overlooked = stack(levels).where("NOT is_folder").repartition(tasks, "below")
+    return overlooked.mapInArrow(read_texts, "path string, modified_at timestamp, text string")

@@ -6,9 +6,12 @@ from datetime import date
 import pytest
 
 from songshelf.jobs import exports as jobs
-from songshelf.jobs.searches import catalog_to_sheet
+from songshelf.jobs.searches import catalog_to_sheet, find_items_by_year
 from songshelf.plans.audits import audit_broken_links
-from tests.helpers import pick, published, read_csv, read_parquet, rows, write_parquet
+from songshelf.plans.exports import export_people
+from songshelf.session import NEEDED_SETTINGS
+from songshelf.site import Site
+from tests.helpers import pick, published, read_csv, read_parquet, rows, settings, write_parquet
 
 ITEM, PERSON = "node--collection_item", "node--collection_names"
 CREDIT, IMAGE = "paragraph--collection_name", "paragraph--collection_item_image"
@@ -136,7 +139,7 @@ def test_documents_are_checked_and_their_pages_followed(spark, documents, out):
 
 
 def test_a_snapshot_from_exports_can_be_searched(spark, tmp_path, documents, out):
-    jobs.build_site_snapshot(spark, documents, str(out))
+    jobs.build_catalog_snapshot(spark, documents, str(out))
     assert read_parquet(out, "site_images.parquet")[0]["field_item_image"]["width"] == 9
     assert rows(audit_broken_links(spark, str(out)), "source_id", "problem") == [("i1", "deleted")]
     names = ("items", "terms", "credits", "people", "images", "files")
@@ -147,6 +150,39 @@ def test_a_snapshot_from_exports_can_be_searched(spark, tmp_path, documents, out
     ]
 
 
+def test_a_snapshot_loses_no_attribute_under_the_sites_own_names(spark, tmp_path, out):
+    attributes = {"own_nid": 4, "own_vid": 9, "field_plate_number": "77", "Title": "B", "field_publish_date_text": "1925"}
+    document = {"data": resource(ITEM, "i1", title="A", **attributes), "included": [resource("file--file", "f1", n=3)]}
+    (tmp_path / "item.json").write_text(json.dumps(document))
+    site = Site(number_attribute="own_nid", version_attribute="own_vid", file_number_attribute="n")
+    jobs.build_catalog_snapshot(spark, str(tmp_path / "item.json"), str(out), site=site)
+    assert pick(read_parquet(out, "site_files.parquet"), "id", "fid", "other_attributes") == [("f1", 3, "{}")]
+    find_items_by_year(spark, f"{out}/site_items.parquet", str(tmp_path / "found"), cap=5)
+    found = read_csv(tmp_path / "found", "items.csv")
+    assert pick(found, "nid", "vid", "field_plate_number", "title", "Title_2") == [("4", "9", "77", "A", "B")]
+
+
+@pytest.mark.parametrize("layout", ["files", "lines"])
+def test_no_file_is_passed_over_and_clashing_attributes_get_columns(spark, tmp_path, out, layout):
+    folder = tmp_path / "export"
+    (folder / "_later").mkdir(parents=True)
+    for number, name in enumerate(["a.json", "_b.json", "_later/c.json"]):
+        (folder / name).write_text(json.dumps(resource(ITEM, f"i{number}", title="A", Title="B", ID=number)) + "\n")
+    for name in ("empty.json", "_SUCCESS"):
+        (folder / name).touch()
+    jobs.export_items(spark, str(folder), str(out), layout)
+    expected = [(f"i{number}", "A", "B", str(number)) for number in range(3)]
+    assert pick(read_csv(out, "items.csv"), "id", "title", "Title_2", "ID_2") == expected
+    assert pick(read_parquet(out, "rejects.parquet"), "shape", "url") == [("blank", f"file:{folder}/empty.json")]
+
+
+def test_a_repeated_key_is_valid_in_a_callers_own_session(spark, tmp_path):
+    body = f'{{"type": "{PERSON}", "id": "p1", "attributes": {{"title": "first", "title": "last"}}}}'
+    write_parquet(tmp_path / "api_documents.parquet", "api_documents", {"doc_id": 1, "body": body})
+    with settings(spark, dict.fromkeys(NEEDED_SETTINGS, "false")):
+        assert rows(export_people(spark, str(tmp_path))) == [("p1", "last")]
+
+
 def test_merging_keeps_newer_items_and_unmentioned_links(spark, tmp_path, documents, out):
     items = write_parquet(
         tmp_path / "items.parquet",

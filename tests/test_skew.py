@@ -8,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from songshelf.operators import skew
+from songshelf.operators.export.documents import rejected_documents
 from songshelf.operators.sheet import indexing
 from songshelf.plans.registry import QUERIES
+from songshelf.sources.tables import read_table
 from tests.helpers import in_order, physical_plan, rows, settings
 
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -94,6 +96,19 @@ def test_a_body_is_parsed_once(spark, data_dir, name):
     assert physical_plan(QUERIES[name](spark, data_dir)).count("parseJson") == 1
 
 
+def test_finding_the_rejects_parses_a_body_once(spark, data_dir):
+    assert physical_plan(rejected_documents(read_table(spark, data_dir, "api_documents"))).count("parseJson") == 1
+
+
+def test_a_table_is_narrowed_to_few_keys_without_a_shuffle(spark, uneven, monkeypatch):
+    asking = spark.createDataFrame([("7",), ("7",)], "key string")
+    with settings(spark, LIKE_LARGE_TABLES):
+        narrowed = skew.narrowed_to(uneven, asking, "key")
+        assert rows(narrowed) == rows(uneven.where("key = '7'")) and "SortMergeJoin" not in physical_plan(narrowed)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert skew.narrowed_to(uneven, asking, "key") is uneven
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dir):
     with settings(spark, WHOLE_PATHS):
         plan = physical_plan(QUERIES["find_files_by_name"](spark, data_dir))
