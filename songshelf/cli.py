@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from songshelf.jobs import authorities, curation, edits, exports, loading, searches, sheets, streams
+from songshelf.jobs import authorities, curation, edits, exports, loading, replies, searches, sheets, streams
 from songshelf.plans.registry import QUERIES, public_functions
 from songshelf.session import build_session
 from songshelf.site import Site
@@ -32,7 +32,8 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> None:
         out.sheet(f"{name}.csv", QUERIES[name](spark, data))
 
 
-JOBS = {**public_functions(sheets, authorities, loading, exports, searches, edits, curation, streams), "query": query}
+JOBS = public_functions(sheets, authorities, loading, replies, exports, searches, edits, curation, streams)
+JOBS["query"] = query
 
 
 def build_parser() -> argparse.ArgumentParser:

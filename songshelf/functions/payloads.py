@@ -50,9 +50,11 @@ def create_request(site: Site, resource_type: str, *, keep_nulls: bool = True, *
     return request("POST", site.endpoint(resource_type) + "/", body)
 
 
-def patch_request(site: Site, resource_type: str, target_id: Column, **members: Column) -> list[Column]:
+def patch_request(
+    site: Site, resource_type: str, target_id: Column, *, keep_nulls: bool = True, **members: Column
+) -> list[Column]:
     """The request columns that change these members of a resource and leave the rest alone."""
-    body = document(type=resource_type, id=target_id, **members)
+    body = document(keep_nulls=keep_nulls, type=resource_type, id=target_id, **members)
     return request("PATCH", _resource_path(site, resource_type, target_id), body)
 
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from songshelf.operators.catalog import deleting, releasing, replacing, tagging
-from songshelf.operators.catalog.searching import YEARS_LEAVING_COPYRIGHT
+from songshelf.operators.catalog import correcting, deleting, releasing, replacing, tagging
+from songshelf.operators.catalog.searching import YEARS_LEAVING_COPYRIGHT, item_assets
 from songshelf.operators.reshape import enrich
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.outputs import publishing
@@ -87,6 +87,53 @@ def delete_files(
         out.lines("log.csv", enrich(lines, plan.select("row_id", "http_status"), "row_id"))
 
 
+def take_down_item_assets(
+    spark: SparkSession,
+    doomed: str,
+    items: str,
+    images: str,
+    files: str,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    kind: str | None = None,
+) -> None:
+    """Delete the scans and PDF of each ``item_id`` of the list, sparing the files that other items use.
+
+    ``assets.csv`` lists all that the items had, in the form that the other edit jobs take.
+    """
+    lines = read_list(spark, doomed, kind, ["item_id"], ["file_identifier"])
+    tables = read_site(spark, items=items, images=images, files=files)
+    takedown = materialize(deleting.plan_takedown(lines, *tables))
+    deletes = deleting.takedown_deletes(takedown)
+    with publishing(spark, output) as out:
+        out.lines("assets.csv", item_assets(lines, *tables))
+        out.requests(deleting.file_delete_changes(deletes, site))
+        out.table("site_files.parquet", deleting.remove_files(tables[-1], deletes))
+        out.lines("log.csv", enrich(lines, takedown.drop("item_id", "file_identifier"), "row_id"))
+
+
+def update_items_from_sheet(
+    spark: SparkSession,
+    sheet: str,
+    items: str,
+    output: str,
+    attributes: Sequence[str] = correcting.CORRECTABLE,
+    site: Site = DEFAULT_SITE,
+) -> None:
+    """Patch those ``attributes`` of cataloged items in which an edited sheet's row with their shelf mark differs.
+
+    The log has each change's old and new value. Rows that match no item, or several, go to ``unmatched.csv``.
+    """
+    rows = read_input(spark, sheet, "load_sheet", ["row_id", *correcting.SHELF_MARK, *attributes])
+    item_table = read_input(spark, items, "site_items", ["id", *correcting.SHELF_MARK, *attributes])
+    plan = materialize(correcting.plan_corrections(rows, item_table, attributes, site))
+    with publishing(spark, output) as out:
+        out.requests(correcting.correction_changes(plan))
+        out.table("site_items.parquet", correcting.apply_corrections(item_table, plan))
+        out.lines("log.csv", correcting.correction_log(plan))
+        out.lines("unmatched.csv", correcting.unmatched_rows(rows, item_table))
+
+
 def delete_item_images(
     spark: SparkSession,
     doomed: str,

@@ -1,27 +1,30 @@
 """Jobs that carry a load forward.
 
-``resume_batch_load`` and ``record_replies`` in turn are a whole load. The other jobs do its steps one at a time.
+``resume_batch_load`` and ``log_sender_replies`` in turn are a whole load. The other jobs do its steps one at a time.
 Those that write ``requests`` leave out what the ``log`` shows as done, and a load that has not begun needs no log.
+
+Where items are made, ``columns`` may say which sheet column feeds which attribute, as ``title=dc.title``. By default
+an attribute comes from the column of its name, and a cleaned raw sheet's title from ``dc.title``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songshelf.functions.text import is_blank
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.curation.homonyms import keep_chosen
-from songshelf.operators.load import assets, pending, requests, resuming, sheet_ids
-from songshelf.operators.load.log import item_report, log_replies, outcomes
-from songshelf.operators.reshape import stack
+from songshelf.operators.load import assets, pending, planning, requests, resuming, sheet_ids, undoing
+from songshelf.operators.load.log import item_report, outcomes
+from songshelf.operators.sheet import cleaning, notes
 from songshelf.site import DEFAULT_SITE, ROLE_FIELDS, TERM_FIELDS, Site
 from songshelf.sources.assets import read_assets
 from songshelf.sources.outputs import publishing
-from songshelf.sources.schemas import ITEM_ATTRIBUTES
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_change_set, read_input, read_log, read_people, read_terms
-
-LOG = "load_log.parquet"
+from songshelf.sources.sheets import column_for
+from songshelf.sources.tables import read_input, read_log, read_people, read_terms
 
 
 def resume_batch_load(
@@ -32,28 +35,52 @@ def resume_batch_load(
     output: str,
     log: str | None = None,
     site: Site = DEFAULT_SITE,
+    columns: Sequence[str] = (),
 ) -> None:
     """Start or continue a load: write each item's ``progress.csv``, and the ``requests`` of its next phase."""
-    rows = _read_sheet(spark, sheet, *TERM_FIELDS, *assets.NEEDED_COLUMNS)
-    tables = rows, read_terms(spark, terms), read_people(spark, people), read_log(spark, log)
-    progress = materialize(resuming.load_progress(*tables))
+    rows = _mapped(_read_sheet(spark, sheet, *TERM_FIELDS, *assets.NEEDED_COLUMNS), columns)
+    term_table, done = read_terms(spark, terms), resuming.done_work(read_log(spark, log))
+    work = materialize(resuming.open_work(rows, term_table, read_people(spark, people), done))
     with publishing(spark, output) as out:
-        out.sheet("progress.csv", progress)
-        out.requests(resuming.next_changes(*tables, progress, site))
+        out.sheet("progress.csv", resuming.load_progress(rows, work))
+        out.requests(resuming.next_changes(rows, term_table, done, work, site))
 
 
-def record_replies(
-    spark: SparkSession, sent: str, replies: str, output: str, log: str | None = None, site: Site = DEFAULT_SITE
+def plan_raw_sheet_load(
+    spark: SparkSession,
+    sheet: str,
+    terms: str,
+    output: str,
+    log: str | None = None,
+    site: Site = DEFAULT_SITE,
+    columns: Sequence[str] = (),
+    collection_name: str = notes.COLLECTION_NAME,
 ) -> None:
-    """Add a sender's replies to the requests in ``sent`` to the stored ``load_log.parquet``, which starts as ``log``.
+    """Clean a raw sheet, and write the ``requests`` for its open terms and for the items that wait for none.
 
-    A reply has its ``request_id``, ``http_status``, raw ``reply``, ``logged_at``, and a ``seq`` that numbers all the
-    requests of a load in the order of sending. Replies that the log already has add nothing.
+    ``mapped.csv`` is the sheet for the other load jobs, and ``plan.csv`` has each row's status. Rows without a key or
+    a title go to ``quarantine.csv`` instead.
     """
-    new_entries = log_replies(read_change_set(spark, sent), read_input(spark, replies, "replies"), site)
+    needed = ["row_id", *cleaning.NEEDED_COLUMNS, "field_publisher", "field_subjects"]
+    raw = read_input(spark, sheet, "raw_sheet", needed)
+    rows = materialize(_mapped(cleaning.clean_sheet(raw, rules=notes.note_rules(collection_name)), columns))
+    term_table, entries = read_terms(spark, terms), read_log(spark, log)
+    plan = materialize(planning.plan_items(rows, term_table, entries, site))
+    new_terms = requests.create_terms(pending.term_mentions(rows, term_table, entries), site)
+    new_items = plan.where(F.col("status") == planning.READY).drop("title")
+    unusable = F.col("file_identifier").isNull() | is_blank("title")
+    with publishing(spark, output) as out:
+        out.lines("mapped.csv", rows.where(~unusable))
+        out.lines("quarantine.csv", rows.where(unusable))
+        out.lines("plan.csv", plan.drop("method", "path", "body"))
+        out.requests(change_set(of_kind(new_terms, "term"), of_kind(new_items, "item")))
+
+
+def roll_back_dropped_rows(spark: SparkSession, sheet: str, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
+    """Write the ``requests`` that delete what the load made for rows no longer on the sheet, which may have none."""
+    records = undoing.left_over_records(_read_sheet(spark, sheet, *TERM_FIELDS), read_log(spark, log), site)
     with publishing(spark, output) as out:
-        stored = out.earlier(LOG, read_log(spark, log))
-        out.table(LOG, stack([stored, new_entries.join(stored.select("seq").distinct(), "seq", "left_anti")]))
+        out.requests(undoing.undo_changes(records))
 
 
 def sheet_add_term_ids(spark: SparkSession, sheet: str, terms: str, output: str, log: str | None = None) -> None:
@@ -163,12 +190,17 @@ def create_image_requests(spark: SparkSession, log: str, output: str, site: Site
 
 
 def create_item_requests(
-    spark: SparkSession, sheet: str, terms: str, output: str, log: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    sheet: str,
+    terms: str,
+    output: str,
+    log: str | None = None,
+    site: Site = DEFAULT_SITE,
+    columns: Sequence[str] = (),
 ) -> None:
     """Write the sheet with all its ids as ``load_ready.csv``, and the ``requests`` that create its open items."""
-    entries = read_log(spark, log)
-    ready = sheet_ids.load_ready_sheet(_read_sheet(spark, sheet, *TERM_FIELDS), read_terms(spark, terms), entries)
-    ready = materialize(ready)
+    rows, entries = _mapped(_read_sheet(spark, sheet, *TERM_FIELDS), columns), read_log(spark, log)
+    ready = materialize(sheet_ids.load_ready_sheet(rows, read_terms(spark, terms), entries))
     with publishing(spark, output) as out:
         out.lines("load_ready.csv", ready)
         out.requests(change_set(of_kind(requests.create_items(pending.sheet_rows(ready, entries), site), "item")))
@@ -176,7 +208,9 @@ def create_item_requests(
 
 def patch_child_parents(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
     """Write the ``requests`` that point the credit and image records of unpatched items at their item."""
-    _publish(requests.patch_children(pending.unattached_children(read_log(spark, log)), site), "child_patch", output)
+    entries = read_log(spark, log)
+    children = pending.unpatched_children(pending.unattached_children(entries), entries)
+    _publish(requests.patch_children(children, site), "child_patch", output)
 
 
 def patch_item_children(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
@@ -201,9 +235,13 @@ def load_outcome_log(spark: SparkSession, log: str, output: str) -> None:
 
 
 def _read_sheet(spark: SparkSession, path: str, *needed: str) -> DataFrame:
-    """A load sheet. It may lack the columns of roles and attributes that its batch does not use."""
-    optional = (*ROLE_FIELDS, *ITEM_ATTRIBUTES)
-    return read_input(spark, path, "load_sheet", ["row_id", "file_identifier", *needed], optional)
+    """A load sheet. It may lack the columns of roles that its batch does not use."""
+    return read_input(spark, path, "load_sheet", ["row_id", "file_identifier", *needed], ROLE_FIELDS)
+
+
+def _mapped(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    pairs = (pair.partition("=") for pair in columns)
+    return planning.map_attributes(rows, {attribute: column_for(header) for attribute, _, header in pairs})
 
 
 def _publish(open_requests: DataFrame, kind: str, output: str) -> None:

@@ -7,8 +7,10 @@ from songshelf.functions import payloads
 from songshelf.functions.columns import record
 from songshelf.functions.lists import filled_pieces, join_cell, or_no_entries
 from songshelf.functions.text import trim
+from songshelf.operators.catalog.links import image_files, listed
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.reshape import update
+from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, FILE_TYPE, MISSING, Site
 
 # The site's answers to a delete.
@@ -34,6 +36,32 @@ def remove_files(files: DataFrame, plan: DataFrame) -> DataFrame:
     return files.join(_removed_files(plan), "id", "left_anti")
 
 
+def plan_takedown(lines: DataFrame, items: DataFrame, images: DataFrame, files: DataFrame) -> DataFrame:
+    """Per stored file that a listed item reaches, as its PDF or a page: the first such line, and the ``outcome``.
+
+    A file is deleted, or kept if ``other_items``, which are not on the list, reach it too.
+    """
+    pages = lookup(listed(items, "field_images", "image_id"), image_files(images), "image_id", "inner")
+    pdfs = items.select(F.col("id").alias("item_id"), F.col("field_pdf").alias("file_id"))
+    reached = pages.select(pdfs.columns).union(pdfs).dropna().distinct()
+    firsts = lines.groupBy("item_id").agg(F.min(F.struct("row_id", "item_id", "file_identifier")).alias("line"))
+    users = lookup(reached, firsts, "item_id").groupBy("file_id")
+    counted = users.agg(
+        F.min("line").alias("line"),
+        F.count("line").alias("listed_items"),
+        F.count_if(F.isnull("line")).alias("other_items"),
+    )
+    stored = files.select(F.col("id").alias("file_id"), "filename", "filesize")
+    outcome = F.when(F.col("other_items") > 0, "kept").otherwise("deleted").alias("outcome")
+    concerned = stored.join(counted.where(F.col("listed_items") > 0), "file_id")
+    return concerned.select(*stored.columns, "line.*", "listed_items", "other_items", outcome)
+
+
+def takedown_deletes(takedown: DataFrame) -> DataFrame:
+    """The files that a takedown deletes, as a plan for ``file_delete_changes`` and ``remove_files``."""
+    return takedown.where(F.col("outcome") == "deleted").withColumn("http_status", F.lit(DELETED))
+
+
 def plan_image_deletes(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Per listed item, which of the ids in its ``paragraph_id`` cells are removed or skipped, and what remains.
 
@@ -46,14 +74,14 @@ def plan_image_deletes(lines: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("image_id")).alias("asked"))
     )
     pages = items.select(F.col("id").alias("item_id"), or_no_entries("field_images").alias("pages"))
-    listed = or_no_entries(F.col("pages.id"))
+    page_ids = or_no_entries(F.col("pages.id"))
 
     def stays(page):
         return ~F.array_contains("removed_ids", page["id"]).eqNullSafe(True)
 
     return (
         asked.join(pages, "item_id", "left")
-        .withColumn("removed_ids", F.array_intersect("asked", listed))
+        .withColumn("removed_ids", F.array_intersect("asked", page_ids))
         .select(
             "item_id",
             F.col("pages").isNotNull().alias("item_found"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import mapped
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import first_per_key
+from songshelf.site import FILE_TYPE
 
 
 class Phase(IntEnum):
@@ -80,3 +81,16 @@ def ready_to_send(requests: DataFrame) -> DataFrame:
 def change_set(*requests: DataFrame) -> DataFrame:
     """Combine the results of ``of_kind``, keeping each distinct request once, at its earliest place."""
     return first_per_key(ready_to_send(stack(requests)), "request_id", "row_id", "seq").select(*COLUMNS)
+
+
+def with_targets(changes: DataFrame) -> DataFrame:
+    """Add the ``resource_type`` that each request concerns, and the ``target_id`` of a patch or delete."""
+    is_create, segments = F.col("method") == "POST", F.split("path", "/")
+    made = F.coalesce(F.get_json_object("body", "$.data.type"), F.lit(FILE_TYPE))
+    addressed = F.array_join(F.slice(segments, -3, 2), "--")
+    return changes.withColumns(
+        {
+            "resource_type": F.when(is_create, made).otherwise(addressed),
+            "target_id": F.when(~is_create, F.substring_index("path", "/", -1)),
+        }
+    )

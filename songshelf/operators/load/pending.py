@@ -13,6 +13,7 @@ from songshelf.operators.load.log import CHILD_KINDS, good_entries, made, patche
 from songshelf.operators.load.reconciling import TERM_KEY, attach_roles, person_ids
 from songshelf.operators.sheet.indexing import person_postings, term_postings
 from songshelf.operators.skew import lookup, match_all
+from songshelf.sources.scratch import materialize
 
 
 def term_mentions(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def uploads(sheet: DataFrame, log: DataFrame) -> DataFrame:
 def all_credits(sheet: DataFrame, people: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """One row per item, role and person, made or not. A name without an id gives none, and a homonym several."""
     named = person_postings(sheet).drop("piece").distinct()
-    identified = match_all(named, authorities.known_person_ids(people, log), "title", spread_by="person_id")
+    known = materialize(authorities.known_person_ids(people, log))
+    identified = match_all(named, known, "title", spread_by="person_id")
     return attach_roles(identified, terms).select("file_identifier", "role", "title", "person_id", "role_id")
 
 
@@ -74,8 +76,18 @@ def unpatched_items(log: DataFrame) -> DataFrame:
 
 def unattached_children(log: DataFrame) -> DataFrame:
     """The entries that made the credits and images of unpatched items, each with its item's id and number."""
+    return children_of(unpatched_items(log), log)
+
+
+def children_of(items: DataFrame, log: DataFrame) -> DataFrame:
+    """The entries that made the credits and images of these items, each with the columns of its item."""
     children = good_entries(log, *CHILD_KINDS).select("seq", "file_identifier", "kind", "new_id", "revision_id")
-    return lookup(children.distinct(), unpatched_items(log), "file_identifier", "inner")
+    return lookup(children.distinct(), items, "file_identifier", "inner")
+
+
+def unpatched_children(children: DataFrame, log: DataFrame) -> DataFrame:
+    """Those children whose own patch the log does not show as done."""
+    return _without(children, good_entries(log, "child_patch").select("new_id"))
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

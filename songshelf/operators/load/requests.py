@@ -1,5 +1,7 @@
 """The requests that load a batch into the site. Each function takes its open work as ``pending`` gives it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,8 @@ def create_images(scans: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return scans.select("*", *payloads.request("POST", site.endpoint(site.image_type), body))
 
 
-def create_items(ready_rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per row of a sheet that has its term and PDF ids.
+def create_items(ready_rows: DataFrame, site: Site = DEFAULT_SITE, keep: Sequence[str] = ()) -> DataFrame:
+    """One create request per row of a sheet that has its term and PDF ids, beside those ids and the ``keep`` columns.
 
     Empty cells and links without ids are left out. Credits and images are attached later, by the item's patch.
     """
@@ -100,7 +102,8 @@ def create_items(ready_rows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         ),
     )
     id_lists = [*(f"{field}_id" for field in TERM_FIELDS), "pdf_id"]
-    return ready_rows.withColumns(shelf_mark).select("row_id", "file_identifier", *shelf_mark, *id_lists, *request)
+    padded = ready_rows.withColumns(shelf_mark)
+    return padded.select("row_id", "file_identifier", *keep, *shelf_mark, *id_lists, *request)
 
 
 def patch_children(children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -3,85 +3,83 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.operators.changes import TURNS, Phase, change_set, of_kind
-from songshelf.operators.load import pending, requests
+from songshelf.functions.columns import mapped
+from songshelf.operators.changes import TURNS, change_set, of_kind
+from songshelf.operators.load import pending, requests, sheet_ids
+from songshelf.operators.load.log import made_record, patched_item
 from songshelf.operators.load.reconciling import TERM_KEY
-from songshelf.operators.load.sheet_ids import load_ready_sheet
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, Site
+from songshelf.sources.scratch import materialize
 
+_COUNTS = {
+    "open_terms": ["term"],
+    "open_people": ["person"],
+    "open_uploads": ["pdf", "scan"],
+    "open_credits": ["credit"],
+    "open_images": ["image"],
+    "open_items": ["item"],
+    "open_patches": ["item_patch"],
+}
 
-def load_progress(sheet: DataFrame, terms: DataFrame, people: DataFrame, log: DataFrame) -> DataFrame:
+
+def done_work(log: DataFrame) -> DataFrame:
+    """The entries that worked, without their replies, stored by kind. The whole log is read only this once."""
+    return materialize(log.where(made_record() | patched_item()).drop("reply", "logged_at"), partition_by=["kind"])
+
+
+def open_work(sheet: DataFrame, terms: DataFrame, people: DataFrame, done: DataFrame) -> DataFrame:
+    """One narrow row per item and request that it waits for: its ``kind``, its ``phase``, and what it is about."""
+    waiting = {
+        "term": pending.term_mentions(sheet, terms, done).select("file_identifier", *TERM_KEY).distinct(),
+        "person": pending.name_mentions(sheet, people, done).select("file_identifier", "title").distinct(),
+        "credit": pending.credits(sheet, people, terms, done),
+        "image": pending.scans(done),
+        "item": pending.sheet_rows(sheet.select("file_identifier"), done),
+        "item_patch": pending.unpatched_items(done),
+    }
+    tagged = (rows.withColumn("kind", F.lit(kind)) for kind, rows in waiting.items())
+    phase = mapped("kind", {kind: turn.phase for kind, turn in TURNS.items()})
+    return stack([*tagged, pending.uploads(sheet, done)]).withColumn("phase", phase)
+
+
+def load_progress(sheet: DataFrame, work: DataFrame) -> DataFrame:
     """Per item of the sheet, the requests that it still waits for, and its ``next_phase``; null once it is finished."""
-    new_terms = pending.term_mentions(sheet, terms, log).select("file_identifier", *TERM_KEY).distinct()
-    new_people = pending.name_mentions(sheet, people, log).select("file_identifier", "title").distinct()
-    work = [
-        ("open_terms", "term", new_terms),
-        ("open_people", "person", new_people),
-        ("open_uploads", "scan", pending.uploads(sheet, log)),
-        ("open_credits", "credit", pending.credits(sheet, people, terms, log)),
-        ("open_images", "image", pending.scans(log)),
-        ("open_items", "item", pending.sheet_rows(sheet, log)),
-        ("open_patches", "item_patch", pending.unpatched_items(log)),
-    ]
-    waiting = [
-        rows.select("file_identifier", F.lit(kind).alias("kind"), F.lit(TURNS[kind].phase).alias("phase"))
-        for _, kind, rows in work
-    ]
     listed = sheet.where(F.col("file_identifier").isNotNull()).select("file_identifier", F.lit(True).alias("listed"))
-    progress = stack([*waiting, listed]).groupBy("file_identifier")
-    return (
-        progress.agg(
-            *(F.count_if(F.col("kind") == kind).alias(name) for name, kind, _ in work),
-            F.min("phase").alias("next_phase"),
-            F.bool_or("listed").alias("listed"),
-        )
-        .where("listed")
-        .drop("listed")
+    progress = stack([work, listed]).groupBy("file_identifier")
+    counted = progress.agg(
+        *(F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _COUNTS.items()),
+        F.min("phase").alias("next_phase"),
+        F.bool_or("listed").alias("listed"),
     )
+    return counted.where("listed").drop("listed")
 
 
 def next_changes(
-    sheet: DataFrame,
-    terms: DataFrame,
-    people: DataFrame,
-    log: DataFrame,
-    progress: DataFrame,
-    site: Site = DEFAULT_SITE,
+    sheet: DataFrame, terms: DataFrame, done: DataFrame, work: DataFrame, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """The change set with each item's requests of the next phase that ``progress`` gives it.
+    """The change set with each item's ``open_work`` of its next phase. The work should be a written table.
 
-    A term or person that several items wait for is asked for once. An item's patch comes with those of its children.
+    A term or person that several items wait for is asked for once. An item's patch comes with those patches of its
+    children that are not done.
     """
+    turns = load_progress(sheet, work).select("file_identifier", F.col("next_phase").alias("phase"))
+    ready = materialize(lookup(work, turns, turns.columns, "left_semi"), partition_by=["kind"])
 
-    def due(rows: DataFrame, phase: Phase) -> DataFrame:
-        keys = progress.where(F.col("next_phase") == phase).select("file_identifier")
-        return lookup(rows, keys, "file_identifier", "left_semi")
+    def due(kinds: list[str], *columns: str) -> DataFrame:
+        return ready.where(F.col("kind").isin(kinds)).select("file_identifier", *columns)
 
-    # There are at most five values, and a phase that no item is in need not be worked out.
-    reached = {row.next_phase for row in progress.select("next_phase").distinct().collect()}
-    ready = [of_kind(progress.limit(0))]
-    if Phase.NAMES_AND_FILES in reached:
-        ready += [
-            of_kind(requests.create_terms(pending.term_mentions(sheet, terms, log), site), "term"),
-            of_kind(requests.create_people(pending.name_mentions(sheet, people, log), site), "person"),
-            of_kind(requests.upload_files(pending.uploads(sheet, log), site)),
-        ]
-    if Phase.CHILDREN in reached:
-        credits = pending.credits(due(sheet, Phase.CHILDREN), people, terms, log)
-        ready += [
-            of_kind(requests.create_credits(credits, site), "credit"),
-            of_kind(requests.create_images(due(pending.scans(log), Phase.CHILDREN), site), "image"),
-        ]
-    if Phase.ITEMS in reached:
-        rows = load_ready_sheet(due(sheet, Phase.ITEMS), terms, log)
-        ready += [of_kind(requests.create_items(rows, site), "item")]
-    if Phase.PATCHES in reached:
-        items = due(pending.unpatched_items(log), Phase.PATCHES)
-        children = due(pending.unattached_children(log), Phase.PATCHES)
-        ready += [
-            of_kind(requests.patch_children(children, site), "child_patch"),
-            of_kind(requests.patch_items(items, children, site), "item_patch"),
-        ]
-    return change_set(*ready)
+    rows = lookup(sheet, due(["item"]).distinct(), "file_identifier", "left_semi")
+    items = due(["item_patch"], "item_id", "item_nid")
+    children = pending.children_of(items, done)
+    return change_set(
+        of_kind(requests.create_terms(due(["term"], *TERM_KEY), site), "term"),
+        of_kind(requests.create_people(due(["person"], "title"), site), "person"),
+        of_kind(requests.upload_files(due(["pdf", "scan"], "kind", "row_id", "pos", "asset_path"), site)),
+        of_kind(requests.create_credits(due(["credit"], "title", "person_id", "role_id"), site), "credit"),
+        of_kind(requests.create_images(due(["image"], "seq", "filename", "file_id"), site), "image"),
+        of_kind(requests.create_items(sheet_ids.with_linked_ids(rows, terms, done), site), "item"),
+        of_kind(requests.patch_children(pending.unpatched_children(children, done), site), "child_patch"),
+        of_kind(requests.patch_items(items, children, site), "item_patch"),
+    )

@@ -16,6 +16,8 @@ from songshelf.operators.sheet.indexing import term_postings
 from songshelf.operators.skew import lookup
 from songshelf.site import TERM_FIELDS
 
+_ASSET_KINDS = ("pdf", "scan", "image")
+
 
 def term_ids_by_item(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """Per item, ``<field>_id`` for each term field: the ids of its terms, ordered by name and id."""
@@ -34,10 +36,27 @@ def credit_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
     return _entries(sheet, log, "credit").groupBy("file_identifier").agg(_made_ids("credit").alias("paragraph_id"))
 
 
+def pdf_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
+    """Per item, ``pdf_id``: the ids of its PDFs, in the order they were uploaded."""
+    return _entries(sheet, log, *_ASSET_KINDS).groupBy("file_identifier").agg(_made_ids("pdf").alias("pdf_id"))
+
+
 def asset_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
-    """Per item, ``pdf_id`` and ``image_id``, in the order they were made, which is the order of the pages."""
-    by_item = _entries(sheet, log, "pdf", "scan", "image").groupBy("file_identifier")
-    return by_item.agg(_made_ids("pdf").alias("pdf_id"), _made_ids("image").alias("image_id"))
+    """Per item, ``pdf_id`` in the order of uploading, and ``image_id`` in the order of the pages.
+
+    Scans are first tried in page order, so a scan's first image record takes the place of that try, however late a
+    retry made it. Any other image record stands where it was made.
+    """
+    entry = F.when(made("pdf") | made("image"), F.struct("seq", "kind", "new_id"))
+    by_file = _entries(sheet, log, *_ASSET_KINDS).groupBy("file_identifier", "filename")
+    files = by_file.agg(
+        F.min(F.when((F.col("kind") == "scan") & F.col("filename").isNotNull(), F.col("seq"))).alias("first_try"),
+        F.min(F.when(made("image"), F.col("seq"))).alias("first_image"),
+        F.collect_set(entry).alias("entries"),
+    )
+    place = F.coalesce(F.when(F.col("seq") == F.col("first_image"), F.col("first_try")), "seq")
+    placed = files.select("*", F.inline_outer("entries")).withColumn("seq", place)
+    return placed.groupBy("file_identifier").agg(_made_ids("pdf").alias("pdf_id"), _made_ids("image").alias("image_id"))
 
 
 def add_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
@@ -49,7 +68,16 @@ def add_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
 
 def load_ready_sheet(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """The sheet with its term, credit, PDF and image ids. Id columns left by an earlier run are replaced."""
-    id_tables = [term_ids_by_item(sheet, terms, log), credit_ids_by_item(sheet, log), asset_ids_by_item(sheet, log)]
+    id_tables = term_ids_by_item(sheet, terms, log), credit_ids_by_item(sheet, log), asset_ids_by_item(sheet, log)
+    return _replace_ids(sheet, *id_tables)
+
+
+def with_linked_ids(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
+    """Like ``load_ready_sheet``, with only the ids that an item is created with: those of its terms and PDFs."""
+    return _replace_ids(sheet, term_ids_by_item(sheet, terms, log), pdf_ids_by_item(sheet, log))
+
+
+def _replace_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
     outdated = [name for ids in id_tables for name in ids.columns if name != "file_identifier"]
     return add_ids(sheet.drop(*outdated), *id_tables)
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songshelf.operators.catalog import deleting, links, releasing, replacing, tagging
-from songshelf.plans.sql_parts import ITEM_LINKS, LOG_ENTRIES, ids_of, trim
+from songshelf.operators.catalog import correcting, deleting, links, releasing, replacing, tagging
+from songshelf.plans.sql_parts import ITEM_LINKS, LOG_ENTRIES, ids_of, trim, zero_pad
 from songshelf.sources.tables import read_table, read_tables, read_work_list
 
 
@@ -112,6 +112,60 @@ DELETE_FILES_SQL = f"""
     FROM (SELECT row_id, {trim("file_id")} AS file_id, filename FROM work_lists WHERE kind = 'delete_file')"""
 
 
+def take_down_item_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scan and PDF of the listed items, and whether it is deleted or kept for other items."""
+    lines = read_work_list(spark, data_dir, "asset_search")
+    return deleting.plan_takedown(lines, *read_tables(spark, data_dir, "site_items", "site_images", "site_files"))
+
+
+TAKE_DOWN_ITEM_ASSETS_SQL = f"""
+    WITH {ITEM_LINKS},
+    reached AS (
+        SELECT id AS item_id, field_pdf AS file_id FROM site_items
+        UNION SELECT item_id, field_item_image.id FROM image_links JOIN site_images ON id = image_id),
+    lines AS (SELECT row_id, item_id, file_identifier FROM work_lists WHERE kind = 'asset_search'),
+    counted AS (
+        SELECT file_id, min(row_id) AS row_id, count(DISTINCT item_id) FILTER (row_id IS NOT NULL) AS listed_items,
+            count(*) FILTER (row_id IS NULL) AS other_items
+        FROM reached LEFT JOIN lines USING (item_id) GROUP BY file_id)
+    SELECT file_id, filename, filesize, row_id, item_id, file_identifier, listed_items, other_items,
+        CASE other_items WHEN 0 THEN 'deleted' ELSE 'kept' END AS outcome
+    FROM counted JOIN lines USING (row_id) JOIN site_files ON id = file_id"""
+
+
+def update_items_from_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cataloged item whose shelf mark the sheet has, the attributes that differ and the patch for them."""
+    plan = correcting.plan_corrections(*read_tables(spark, data_dir, "load_sheet", "site_items"))
+    return plan.select("item_id", "row_id", "status", "changed_fields", "new.title", f"new.{correcting.YEAR}", "body")
+
+
+_DIFFERING_TEXTS = ", ".join(
+    f"'{name}', CASE WHEN {trim(f's.{name}')} <> '' THEN nullif(s.{name}, i.{name}) END"
+    for name in correcting.CORRECTABLE[:-1]
+)
+
+UPDATE_ITEMS_FROM_SHEET_SQL = rf"""
+    WITH marked AS (
+        SELECT *, {zero_pad(trim("field_box"))} AS box, {zero_pad(trim("field_item_id"))} AS number,
+            try_cast(regexp_extract(field_publish_date_year, '^([0-9]{{1,4}})(\.0)?$', 1) AS INT) AS year
+        FROM load_sheet WHERE {trim("field_box")} <> '' AND {trim("field_item_id")} <> ''
+        QUALIFY row_number() OVER (PARTITION BY box, number ORDER BY row_id DESC) = 1),
+    compared AS (
+        SELECT i.*, row_id, count(*) OVER (PARTITION BY row_id) AS holders,
+            json_merge_patch('{{}}', json_object({_DIFFERING_TEXTS},
+                'field_publish_date_year', nullif(year, i.field_publish_date_year))) AS differing,
+            CASE WHEN holders = 1 AND differing <> '{{}}' THEN differing END AS patch
+        FROM site_items i JOIN marked s ON i.field_box = box AND i.field_item_id = number)
+    SELECT id AS item_id, row_id,
+        CASE WHEN holders > 1 THEN 'ambiguous' WHEN patch IS NULL THEN 'unchanged' ELSE 'patched' END AS status,
+        coalesce(array_to_string(json_keys(differing), '|'), '') AS changed_fields,
+        coalesce(patch->>'$.title', title) AS title,
+        coalesce((patch->>'$.field_publish_date_year')::INT, field_publish_date_year) AS field_publish_date_year,
+        CASE WHEN patch IS NOT NULL THEN json_object('data', json_object(
+            'type', 'node--collection_item', 'id', id, 'attributes', patch))::VARCHAR END AS body
+    FROM compared"""
+
+
 def delete_item_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item on the list of pages to delete, the images that go, those skipped, and those that remain."""
     lines = read_work_list(spark, data_dir, "delete_images")

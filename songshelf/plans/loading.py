@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songshelf.operators.load import assets, pending, requests, resuming, sheet_ids
+from songshelf.operators.load import assets, pending, planning, requests, resuming, sheet_ids, undoing
 from songshelf.operators.load.log import item_report, outcomes
+from songshelf.operators.sheet.cleaning import clean_sheet
+from songshelf.plans.sheets import CLEAN_CATALOG_SHEET_SQL
 from songshelf.plans.sql_parts import LOG_ENTRIES, SHEET_PIECES, trim, zero_pad
+from songshelf.site import TERM_FIELDS
 from songshelf.sources.assets import facts_from_table
 from songshelf.sources.schemas import ITEM_ATTRIBUTES
 from songshelf.sources.scratch import materialize
@@ -91,8 +94,11 @@ SHEET_ADD_ASSET_IDS_SQL = f"""
     WITH {LOG_ENTRIES},
     lists AS (
         SELECT file_identifier, coalesce(string_agg(id, '|' ORDER BY seq) FILTER (kind = 'pdf'), '') AS pdf_id,
-            coalesce(string_agg(id, '|' ORDER BY seq) FILTER (kind = 'image'), '') AS image_id
-        FROM (SELECT *, nullif(new_id, 'UPLOAD FAILED') AS id FROM entries WHERE kind IN ('pdf', 'scan', 'image'))
+            coalesce(string_agg(id, '|' ORDER BY coalesce(page, seq)) FILTER (kind = 'image'), '') AS image_id
+        FROM (SELECT *, CASE WHEN seq = min(seq) FILTER (kind = 'image' AND id IS NOT NULL) OVER f
+                             THEN min(seq) FILTER (kind = 'scan' AND filename IS NOT NULL) OVER f END AS page
+              FROM (SELECT *, nullif(new_id, 'UPLOAD FAILED') AS id FROM entries WHERE kind IN ('pdf', 'scan', 'image'))
+              WINDOW f AS (PARTITION BY file_identifier, filename))
         GROUP BY ALL)
     SELECT row_id, file_identifier, pdf_id, image_id FROM load_sheet LEFT JOIN lists USING (file_identifier)"""
 
@@ -231,8 +237,7 @@ CREATE_IMAGE_REQUESTS_SQL = f"""
 def create_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request, with all its attributes and links, for each sheet row whose item is not made yet."""
     sheet, terms, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log")
-    ids = sheet_ids.term_ids_by_item(sheet, terms, log), sheet_ids.asset_ids_by_item(sheet, log)
-    return requests.create_items(sheet_ids.add_ids(pending.sheet_rows(sheet, log), *ids))
+    return requests.create_items(sheet_ids.with_linked_ids(pending.sheet_rows(sheet, log), terms, log))
 
 
 CREATE_ITEM_REQUESTS_SQL = f"""
@@ -261,6 +266,64 @@ CREATE_ITEM_REQUESTS_SQL = f"""
     FROM open_rows"""
 
 
+def plan_raw_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row, cleaned and mapped to item attributes, with its term ids, its status and, if ready, its request."""
+    raw, terms, log = read_tables(spark, data_dir, "raw_sheet", "site_terms", "load_log")
+    sheet = planning.map_attributes(clean_sheet(raw)).select(*_LINE, *ITEM_ATTRIBUTES, *TERM_FIELDS)
+    return planning.plan_items(materialize(sheet), terms, log).drop("method", "path")
+
+
+PLAN_RAW_SHEET_LOAD_SQL = f"""
+    WITH load_sheet AS MATERIALIZED (
+        SELECT c.* REPLACE (field_publish_date_year::VARCHAR AS field_publish_date_year), dc_title AS title,
+            received_at, field_item_author, field_publish_date_text, field_publisher, field_subjects,
+            NULL::VARCHAR AS field_artist, NULL::VARCHAR AS field_form_of_composition
+        FROM ({CLEAN_CATALOG_SHEET_SQL}) c JOIN raw_sheet USING (row_id)),
+    {SHEET_PIECES},
+    waiting AS (
+        SELECT file_identifier, count(*) AS unknown_terms
+        FROM term_uses JOIN ({CREATE_TERM_REQUESTS_SQL}) USING (taxonomy, name) GROUP BY ALL),
+    open_items AS (SELECT row_id, body AS request FROM ({CREATE_ITEM_REQUESTS_SQL}))
+    SELECT row_id, file_identifier,
+        CASE WHEN request IS NULL THEN 'created' WHEN coalesce({trim("title")}, '') = '' THEN 'no_title'
+             WHEN unknown_terms > 0 THEN 'waiting' ELSE 'ready' END AS status,
+        title, field_full_title, field_publisher_id, field_subjects_id, field_instrumentation_metadata_id,
+        coalesce(unknown_terms, 0) AS open_terms,
+        CASE status WHEN 'ready' THEN array_to_string(list_sort(json_keys(request, '$.data.attributes')), '|')
+        END AS attribute_names,
+        CASE status WHEN 'ready' THEN request END AS body
+    FROM load_sheet JOIN ({SHEET_ADD_TERM_IDS_SQL}) USING (row_id, file_identifier)
+        LEFT JOIN waiting USING (file_identifier) LEFT JOIN open_items USING (row_id)"""
+
+
+def roll_back_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delete for each record that the load made and that no row of the sheet needs any more."""
+    return undoing.left_over_records(*read_tables(spark, data_dir, "load_sheet", "load_log"))
+
+
+ROLL_BACK_DROPPED_ROWS_SQL = f"""
+    WITH {SHEET_PIECES}, {LOG_ENTRIES},
+    keyed AS (
+        SELECT *, file_identifier IS NOT NULL
+            AND NOT EXISTS (FROM load_sheet s WHERE s.file_identifier = g.file_identifier) AS dropped
+        FROM good g),
+    assessed AS (
+        SELECT *, CASE WHEN kind IN ('item', 'credit', 'image', 'pdf', 'scan') THEN dropped
+            WHEN kind = 'term' THEN taxonomy || name IS NOT NULL
+                AND NOT EXISTS (FROM term_uses u WHERE u.taxonomy = e.taxonomy AND u.name = e.name)
+            WHEN kind = 'person' THEN name IS NOT NULL AND NOT EXISTS (FROM name_uses WHERE title = e.name)
+                AND NOT EXISTS (FROM keyed c WHERE c.kind = 'credit' AND NOT c.dropped AND c.person_id = e.new_id)
+            ELSE false END AS left_over
+        FROM keyed e)
+    SELECT new_id AS record_id, seq, kind, file_identifier, name,
+        CASE WHEN kind = 'item' THEN 1 WHEN kind IN ('credit', 'image') THEN 2 ELSE 3 END AS phase, 'DELETE' AS method,
+        'jsonapi/' || CASE kind WHEN 'item' THEN 'node/collection_item' WHEN 'credit' THEN 'paragraph/collection_name'
+            WHEN 'image' THEN 'paragraph/collection_item_image' WHEN 'term' THEN 'taxonomy_term/' || taxonomy
+            WHEN 'person' THEN 'node/collection_names' ELSE 'file/file' END || '/' || new_id AS path
+    FROM assessed WINDOW record AS (PARTITION BY new_id)
+    QUALIFY bool_and(left_over) OVER record AND seq = min(seq) OVER record"""
+
+
 def patch_child_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patches that point the credit and image records of each unpatched item at its number."""
     return requests.patch_children(pending.unattached_children(read_table(spark, data_dir, "load_log")))
@@ -302,7 +365,8 @@ PATCH_ITEM_CHILDREN_SQL = f"""
 
 def resume_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each item of a stopped load still needs, and the phase in which it goes on."""
-    return resuming.load_progress(*read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log"))
+    sheet, terms, people, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log")
+    return resuming.load_progress(sheet, resuming.open_work(sheet, terms, people, resuming.done_work(log)))
 
 
 RESUME_BATCH_LOAD_SQL = f"""
@@ -330,8 +394,9 @@ RESUME_BATCH_LOAD_SQL = f"""
 
 def next_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct requests that a stopped load can send now, with the phase and step of each."""
-    tables = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log")
-    changes = resuming.next_changes(*tables, materialize(resuming.load_progress(*tables)))
+    sheet, terms, people, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people", "load_log")
+    done = resuming.done_work(log)
+    changes = resuming.next_changes(sheet, terms, done, materialize(resuming.open_work(sheet, terms, people, done)))
     return changes.select("phase", "step", "kind", "file_identifier", "filename", "method", "path", "body")
 
 

@@ -4,7 +4,19 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from songshelf.plans import audits, authorities, curation, edits, exports, loading, reports, searches, sheets, streams
+from songshelf.plans import (
+    audits,
+    authorities,
+    curation,
+    edits,
+    exports,
+    loading,
+    replies,
+    reports,
+    searches,
+    sheets,
+    streams,
+)
 
 
 def public_functions(*modules: ModuleType) -> dict[str, Callable]:
@@ -17,7 +29,9 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = public_functions(sheets, authorities, loading, exports, searches, edits, audits, reports, curation, streams)
+QUERIES = public_functions(
+    sheets, authorities, loading, replies, exports, searches, edits, audits, reports, curation, streams
+)
 
 
 def sql_of(name: str) -> str | None:

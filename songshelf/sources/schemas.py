@@ -23,6 +23,7 @@ _IDS = "array<string>"
 _CHILDREN = "array<struct<id: string, target_revision_id: bigint>>"
 _SHEET_LINE = {"row_id": "bigint", "received_at": "timestamp", "file_identifier": "string"}
 _CHILD_RECORD = {"id": "string", "revision_id": "bigint", "parent_id": "string", "created": "bigint"}
+_REPLY = {"seq": "bigint", "logged_at": "timestamp", "http_status": "int", "reply": "string"}
 _NODE = {
     "id": "string",
     "nid": "bigint",
@@ -61,13 +62,15 @@ TABLES: dict[str, dict[str, str]] = {
         "http_status": "int",
         "reply": "string",
     },
-    "replies": {
-        "request_id": "string",
-        "seq": "bigint",
-        "logged_at": "timestamp",
-        "http_status": "int",
-        "reply": "string",
+    "change_set": {
+        "request_id": "bigint",
+        "phase": "int",
+        **_text("kind", "method", "path", "resource_type", "target_id", "body"),
+        **_text("file_identifier", "taxonomy", "name", "person_id", "role_id", "filename", "file_id"),
     },
+    "replies": {"request_id": "bigint", **_REPLY},
+    # The same, to requests that this library wrote, whose ids are hashes.
+    "sender_replies": {"request_id": "string", **_REPLY},
     "homonym_choices": _text("file_identifier", "role", "title", "person_id", "status"),
     "subject_model": {"word": "string", "subject_id": "string", "weight": "bigint"},
     "work_lists": {

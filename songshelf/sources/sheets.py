@@ -39,6 +39,11 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job needs."""
 
 
+def column_for(header: str) -> str:
+    """The name of the column that a sheet has under this header."""
+    return _COLUMNS.get(header, header)
+
+
 def is_csv(path: str) -> bool:
     """Whether a path names CSV: a file, a folder of files or a pattern that ends in ``.csv``."""
     return str(path).rstrip("/").lower().endswith(".csv")

@@ -104,8 +104,11 @@ def read_list(
 
 
 def read_change_set(spark: SparkSession, path: str) -> DataFrame:
-    """The ``requests`` that a job wrote."""
-    return spark.read.schema(ddl(changes.COLUMNS)).json(resolve(spark, path)).select(*changes.COLUMNS)
+    """The ``requests`` that a job wrote, or a ``.parquet`` or ``.csv`` table of requests, with their targets."""
+    if is_csv(path) or str(path).rstrip("/").endswith(".parquet"):
+        return _completed(read_input(spark, path, "change_set"), changes.COLUMNS)
+    written = spark.read.schema(ddl(changes.COLUMNS)).json(resolve(spark, path))
+    return changes.with_targets(written.select(*changes.COLUMNS))
 
 
 def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:

@@ -45,12 +45,16 @@ class _Maker:
 
     def tables(self) -> dict[str, list[dict]]:
         log = [self.log_entry(seq) for seq in range(400)]
+        dropped = [
+            {**entry, "seq": seq, "new_id": f"d{seq // 2}", "file_identifier": "gone", "name": f"{entry['name']}?"}
+            for seq, entry in enumerate(log[:60], start=len(log))
+        ]
         documents = [self.document(doc_id) for doc_id in range(260)]
         return {
             "raw_sheet": [self.raw_row(row_id) for row_id in range(120)],
             "load_sheet": [self.load_row(row_id) for row_id in range(50)],
             "staged_assets": [self.asset(path) for path in ("/d/a.jpg", "/d/b.jpg", "a.jpg", "/abs.jpg", "/d/x.pdf")],
-            "load_log": log + self.random.sample(log, 60),
+            "load_log": log + dropped + self.random.sample(log, 60),
             "work_lists": [self.list_line(row_id) for row_id in range(450)],
             "api_documents": documents + self.random.sample(documents, 40),
             "site_items": [self.item(number) for number in range(self.SIZES["i"])],
@@ -59,6 +63,7 @@ class _Maker:
             "site_files": [self.file(number) for number in range(self.SIZES["f"])],
             "site_people": [self.node(f"p{number}", self.any(NAMES[:14])) for number in range(self.SIZES["p"])],
             "site_terms": [self.term(number) for number in range(self.SIZES["t"])],
+            **self.exchanges(),
         }
 
     def link(self, prefix: str) -> str | None:
@@ -69,6 +74,9 @@ class _Maker:
     def some(self, make, most: int = 4) -> list | None:
         return None if self.random.random() < 0.1 else [make() for _ in range(self.random.randint(0, most))]
 
+    def some_keys(self, values: dict) -> dict:
+        return {key: value for key, value in values.items() if self.random.random() < 0.85}
+
     def cell(self, pool: list[str], most: int = 3) -> str | None:
         pieces = self.some(lambda: self.any(pool), most)
         return "|".join(pieces) if pieces else self.any(BLANKS)
@@ -176,9 +184,6 @@ class _Maker:
             meta = self.any([{}, {"meta": None}, {"meta": {"target_revision_id": 7}}])
             return {"type": self.any(["taxonomy_term--subjects"] * 5 + [None]), "id": self.link("t"), **meta}
 
-        def some_keys(values: dict) -> dict:
-            return {key: value for key, value in values.items() if self.random.random() < 0.85}
-
         attributes = {
             "title": self.any([None, "A", "é\n\"𝄞"]),
             "name": self.any([None, " B"]),
@@ -198,11 +203,11 @@ class _Maker:
         types += ["paragraph--collection_item_image", "taxonomy_term--c", "taxonomy_term--tags", "file--file"]
         members = {
             "links": {"self": {"href": "https://catalog.example/x"}},
-            "attributes": some_keys(attributes),
-            "relationships": some_keys({**relationships, "uid": {"links": {}}}),
+            "attributes": self.some_keys(attributes),
+            "relationships": self.some_keys({**relationships, "uid": {"links": {}}}),
         }
         resource_id = self.any([None, "new1", "new2", *(f"i{number}" for number in range(12))])
-        return self.any([{"type": self.any(types), "id": resource_id, **some_keys(members)}] * 15 + [None, 7])
+        return self.any([{"type": self.any(types), "id": resource_id, **self.some_keys(members)}] * 15 + [None, 7])
 
     def document(self, doc_id: int) -> dict:
         def url() -> str:
@@ -223,6 +228,52 @@ class _Maker:
         body = self.any([text] * 5 + [escaped, self.any(BAD_BODIES)])
         return {"doc_id": doc_id, "fetched_at": self.time(), "url": url(), "http_status": 200, "body": body}
 
+    def exchanges(self) -> dict[str, list[dict]]:
+        requests = [self.request(request_id) for request_id in range(300)]
+        replies = [self.reply(seq, self.any(requests)) for seq in range(700)]
+        return {"change_set": requests, "replies": replies + self.random.sample(replies, 50)}
+
+    def request(self, request_id: int) -> dict:
+        types = {"i": "node--collection_item", "c": "paragraph--collection_name", "t": "taxonomy_term--subjects"}
+        types |= {"m": "paragraph--collection_item_image", "f": "file--file", "p": "user--user"}
+        prefix = self.any(list(types))
+        target = self.any([None, "new", *(f"{prefix}{number}" for number in range(6))])
+        return {
+            "request_id": request_id,
+            "phase": 1,
+            "kind": self.any(["item", "credit", "scan", "image", "file_delete", *["child_patch", "item_edit"] * 3]),
+            "method": self.any(["POST", "PATCH", "PATCH", "DELETE"]),
+            "path": "anywhere",
+            "resource_type": types[prefix],
+            "target_id": target,
+            "body": self.record_text(target),
+            "file_identifier": self.any(KEYS[-8:]),
+        }
+
+    def record_text(self, record_id: str | None) -> str | None:
+        def links():
+            listed = self.some(lambda: self.any([{}, *({"id": key} for key in ("t1", "t2", "missing", None))]), 3)
+            return {"data": self.any([listed, listed, listed, {"id": "t1"}])}
+
+        attributes = {"parent_id": self.any([12, 12, "12", "12.0", None]), "nid": 5, "revision_id": 6, "fid": None}
+        members = {
+            "attributes": {**attributes, "title": self.any(NAMES), "name": None},
+            "relationships": {name: links() for name in ("field_subjects", "field_pdf", "field_roles", "parent")},
+            "links": {"self": {"href": "https://catalog.example/x"}},
+        }
+        data = {"id": record_id, **self.some_keys({part: self.some_keys(own) for part, own in members.items()})}
+        errors = {"errors": self.some(lambda: self.any([{"detail": "a"}, {"detail": "b"}, {}]))}
+        return self.any([json.dumps({"data": data})] * 6 + [json.dumps(errors), self.any(BAD_BODIES)])
+
+    def reply(self, seq: int, request: dict) -> dict:
+        return {
+            "seq": seq,
+            "logged_at": self.time(),
+            "request_id": self.any([request["request_id"]] * 12 + [None, -1]),
+            "http_status": self.any([200, 200, 201, 204, 500, None]),
+            "reply": self.record_text(request["target_id"]),
+        }
+
     def node(self, node_id: str, title: str) -> dict:
         status, number, changed = self.any([True, True, False]), self.random.randrange(20), self.any([2, 2**40])
         return {"id": node_id, "nid": number, "title": title, "status": status, "created": 0, "changed": changed}

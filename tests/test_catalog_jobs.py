@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from songshelf.jobs import curation, edits, loading, searches
+from songshelf.jobs import curation, edits, searches
+from songshelf.jobs.replies import LOG, log_sender_replies
 from songshelf.operators.load.log import outcomes
 from songshelf.sources.tables import read_log
 from tests.helpers import children, pick, read_csv, read_parquet, read_requests, rows, write_csv, write_parquet
@@ -140,9 +141,9 @@ def test_an_old_file_goes_only_after_its_rescan_is_uploaded_and_linked(spark, tm
     def answer(*replies: dict) -> str:
         """Record made-up answers of the site to the current requests."""
         sent = [{"request_id": request["request_id"], **reply} for request, reply in zip(read_requests(out), replies)]
-        path = write_parquet(tmp_path / f"replies{replies[0]['seq']}.parquet", "replies", *sent)
-        loading.record_replies(spark, f"{out}/requests", path, f"{tmp_path}/log")
-        return f"{tmp_path}/log/{loading.LOG}"
+        path = write_parquet(tmp_path / f"replies{replies[0]['seq']}.parquet", "sender_replies", *sent)
+        log_sender_replies(spark, f"{out}/requests", path, f"{tmp_path}/log")
+        return f"{tmp_path}/log/{LOG}"
 
     uploaded = '{"data": {"id": "f9", "attributes": {"filename": "n.jpg", "uri": {"url": "/n.jpg"}, "filesize": 7}}}'
     log = answer({"seq": 1, "http_status": 201, "reply": uploaded})

@@ -7,7 +7,10 @@ from itertools import count
 import pytest
 
 from songshelf.jobs import loading as jobs
+from songshelf.jobs.replies import LOG, log_sender_replies
+from songshelf.jobs.sheets import clean_catalog_sheet
 from songshelf.site import Site
+from songshelf.sources.sheets import MissingColumnsError
 from tests.helpers import at, numbered, pick, read_csv, read_parquet, read_requests, settings, write_csv, write_parquet
 
 ROW = {
@@ -25,6 +28,14 @@ ROW = {
     "pdf": "x.pdf",
     "pdf_directory": "/scans/",
 }
+RAW_ROW = {
+    **dict.fromkeys(["dc.description", "field_dedicatee", "dc.title.alternative", "field_publisher"], ""),
+    "fileIdentifier": "item-007-010",
+    "dc.title": "Tide",
+    "field_item_author": "Ada (composer)",
+    "field_publish_date_text": "1901",
+    "field_subjects": "Love",
+}
 
 
 @pytest.fixture
@@ -76,9 +87,9 @@ def test_a_whole_load_runs_phase_by_phase_and_retries_a_failure(spark, tmp_path,
         sent.append(read_requests(out))
         if not sent[-1]:
             break
-        replies = write_parquet(tmp_path / f"replies{len(sent)}.parquet", "replies", *map(reply_to, sent[-1]))
-        jobs.record_replies(spark, f"{out}/requests", replies, str(log_folder))
-        log = f"{log_folder}/{jobs.LOG}"
+        replies = write_parquet(tmp_path / f"replies{len(sent)}.parquet", "sender_replies", *map(reply_to, sent[-1]))
+        log_sender_replies(spark, f"{out}/requests", replies, str(log_folder))
+        log = f"{log_folder}/{LOG}"
 
     assert [[(request["kind"], request.get("file_identifier")) for request in batch] for batch in sent] == [
         [("person", None), ("term", None), ("term", None), ("pdf", "k1"), ("scan", "k1"), ("scan", "k1")],
@@ -95,8 +106,73 @@ def test_a_whole_load_runs_phase_by_phase_and_retries_a_failure(spark, tmp_path,
     assert sent[4][0]["body"]["data"]["attributes"] == {"parent_id": sent[3][0]["made"]["attributes"]["nid"]}
     assert pick(read_csv(out, "progress.csv"), "next_phase") == [("",), ("",)]
 
-    jobs.record_replies(spark, f"{out}/v00000005/requests", replies, str(log_folder))
-    assert pick(read_parquet(log_folder, jobs.LOG), "seq") == [(seq,) for seq in range(1, next(numbers))]
+    log_sender_replies(spark, f"{out}/v00000005/requests", replies, str(log_folder))
+    assert pick(read_parquet(log_folder, LOG), "seq") == [(seq,) for seq in range(1, next(numbers))]
+
+
+def test_a_logged_child_patch_never_comes_again(spark, tmp_path, terms, people):
+    bare = dict.fromkeys(["composer", "image", "copyright", "field_subjects", "field_publisher"], "")
+    entries = numbered(
+        "seq",
+        {"kind": "item", "fileIdentifier": "k1", "new_id": "i1", "nid": "20.0"},
+        *({"kind": "credit", "fileIdentifier": "k1", "new_id": child} for child in ("c1", "c2")),
+        {"kind": "child_patch", "fileIdentifier": "k1", "new_id": "c1", "http_status": 200},
+        {"kind": "child_patch", "fileIdentifier": "k1", "http_status": 500},
+    )
+    sheet, log = write_csv(tmp_path / "sheet.csv", ROW | bare), write_csv(tmp_path / "log.csv", *entries)
+    jobs.resume_batch_load(spark, sheet, terms, people, str(tmp_path / "out"), log)
+    child_patch, item_patch = (request["body"]["data"] for request in read_requests(tmp_path / "out"))
+    assert (child_patch["id"], child_patch["attributes"]) == ("c2", {"parent_id": 20})
+    assert [link["id"] for link in item_patch["relationships"]["field_people"]["data"]] == ["c1", "c2"]
+
+
+def test_a_retried_scan_keeps_its_page(spark, tmp_path, sheet):
+    tries = [("scan", "a", None), ("scan", "b", "fb"), ("image", "b", "mb"), ("scan", "a", "fa"), ("image", "a", "ma")]
+    entries = ({"kind": kind, "filename": name, "new_id": made} for kind, name, made in [*tries, ("image", "a", "again")])
+    log = write_csv(tmp_path / "log.csv", *({**entry, "fileIdentifier": "k1"} for entry in numbered("seq", *entries)))
+    jobs.sheet_add_asset_ids(spark, sheet, log, str(tmp_path / "out"))
+    assert pick(read_csv(tmp_path / "out", "sheet.csv"), "image_id") == [("",), ("ma|mb|again",)]
+
+
+def test_a_cleaned_raw_sheet_gives_items_their_titles(spark, tmp_path, terms):
+    out, cleaned = tmp_path / "out", f"{tmp_path}/clean/cleaned.csv"
+    clean_catalog_sheet(spark, write_csv(tmp_path / "raw.csv", RAW_ROW), str(tmp_path / "clean"))
+    for columns, title in [((), "Tide"), (["title=field_full_title", "field_artist=dc.title"], "007.010 - Tide")]:
+        jobs.create_item_requests(spark, cleaned, terms, str(out), columns=columns)
+        assert read_requests(out)[0]["body"]["data"]["attributes"]["title"] == title
+    untitled = write_csv(tmp_path / "untitled.csv", {name: cell for name, cell in ROW.items() if name != "title"})
+    with pytest.raises(MissingColumnsError, match=r"No column feeds \['title'\]"):
+        jobs.create_item_requests(spark, untitled, terms, str(out))
+
+
+def test_a_raw_sheet_is_planned_in_one_run(spark, tmp_path, terms, log):
+    changes = [{}, {"fileIdentifier": "k2"}, {"fileIdentifier": "k3", "field_subjects": "Rain"}]
+    changes += [{"fileIdentifier": "k4", "dc.title": " "}, {"fileIdentifier": ""}]
+    sheet, out = write_csv(tmp_path / "raw.csv", *(RAW_ROW | change for change in changes)), tmp_path / "out"
+    jobs.plan_raw_sheet_load(spark, sheet, terms, str(out), log)
+    assert [row["status"] for row in read_csv(out, "plan.csv")] == ["ready", "created", "waiting", "no_title"]
+    assert pick(read_csv(out, "quarantine.csv"), "row_id") == [("4",), ("5",)]
+    term, item = read_requests(out)
+    assert (term["name"], item["body"]["data"]["attributes"]["title"]) == ("Rain", "Tide")
+    jobs.create_item_requests(spark, f"{out}/mapped.csv", terms, str(tmp_path / "later"), log)
+    assert read_requests(tmp_path / "later")[0] == item
+
+
+def test_dropped_rows_or_a_whole_load_are_undone_items_first(spark, tmp_path, log):
+    out, sheet = tmp_path / "out", write_csv(tmp_path / "sheet.csv", ROW)
+    jobs.roll_back_dropped_rows(spark, sheet, log, str(out))
+    of_dropped_row = read_requests(out)
+    assert pick(of_dropped_row, "phase", "method", "path") == [
+        (1, "DELETE", "jsonapi/node/collection_item/i2"),
+        (2, "DELETE", "jsonapi/paragraph/collection_name/c1"),
+    ]
+    (tmp_path / "empty.csv").write_text(",".join(ROW))
+    jobs.roll_back_dropped_rows(spark, str(tmp_path / "empty.csv"), log, str(out))
+    assert read_requests(out)[:2] == of_dropped_row
+    assert pick(read_requests(out)[2:], "phase", "path") == [
+        (3, "jsonapi/file/file/f9"),
+        (3, "jsonapi/taxonomy_term/subjects/t2"),
+    ]
 
 
 def test_ids_are_put_back_on_the_sheet_step_by_step(spark, tmp_path, terms, log):

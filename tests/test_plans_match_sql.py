@@ -11,9 +11,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, data_dir, name):
+def test_query_matches_sql(spark, data_dir, written_plans, name):
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
+    plan = "\n".join([*written_plans, physical_plan(result)])
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     assert assert_matches_sql(result, sql_of(name), data_dir) > 0
 

@@ -109,6 +109,16 @@ def test_a_table_is_narrowed_to_few_keys_without_a_shuffle(spark, uneven, monkey
     assert skew.narrowed_to(uneven, asking, "key") is uneven
 
 
+@pytest.mark.parametrize(
+    ("name", "log_scans", "people_scans"),
+    [("create_credit_requests", 2, 2), ("resume_batch_load", 1, 3), ("next_load_requests", 1, 3)],
+)
+def test_a_load_reads_the_log_and_the_people_few_times(spark, data_dir, written_plans, name, log_scans, people_scans):
+    with settings(spark, WHOLE_PATHS):
+        plans = physical_plan(QUERIES[name](spark, data_dir)) + "".join(written_plans)
+    assert (plans.count("load_log.parquet"), plans.count("site_people.parquet")) == (log_scans, people_scans)
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, data_dir):
     with settings(spark, WHOLE_PATHS):
         plan = physical_plan(QUERIES["find_files_by_name"](spark, data_dir))
