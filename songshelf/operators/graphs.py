@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, last_edges: int = 100_000) -> DataFra
             edges = moved.drop(end).withColumnRenamed("target", end)
         edges = materialize(_simple_edges(edges))
 
-    labels = edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    labels = edges.limit(0).select(F.col("src").alias("node"), F.col("dst").alias("component"))
     for done, merge in enumerate(reversed(merges), start=1):
         onward = lookup(merge, labels.withColumnRenamed("node", "target"), "target")
         labels = onward.select("node", F.coalesce("component", "target").alias("component"))
