@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import bind, quoted, record
-from songshelf.llm.frames import with_fields
+from songshelf.llm.frames import spare_name, with_fields
 
 CELLS = 48
 
 _THIRDS = 3
 _GROWTH = 4
 _RETRIES = 12
-_PEELS = 40
+_PEELS = 24
 _BLANK = " \t\v\f\r"
 _LOW_HALF = (1 << 32) - 1
 
@@ -36,8 +36,9 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
 
     Adds the digests ``removed`` and ``added``, whether they are ``complete``, and ``likeness``, which is null if not.
     """
-    tables = F.array(decode(quoted(old)), decode(quoted(new)))
-    return with_fields(pairs, bind(tables, lambda both: _with_likeness(_peel_difference(both[0], both[1]), both[0])))
+    name, old_table = spare_name(pairs, "peeled"), decode(quoted(old))
+    peeled = pairs.withColumn(name, _peel_difference(old_table, decode(quoted(new))))
+    return with_fields(peeled, _with_likeness(F.col(name), old_table)).drop(name)
 
 
 def compare_texts(pairs: DataFrame, old: str, new: str, *, cells: int = CELLS) -> DataFrame:
@@ -45,7 +46,9 @@ def compare_texts(pairs: DataFrame, old: str, new: str, *, cells: int = CELLS) -
 
     Adds the columns of ``compare_fingerprints``. ``paragraph_digest`` finds the paragraphs that the digests stand for.
     """
-    return with_fields(pairs, difference(version(quoted(old), cells), version(quoted(new), cells)))
+    before, after, name = (spare_name(pairs, stem) for stem in ("before", "after", "difference"))
+    versions = pairs.withColumns({before: version(quoted(old), cells), after: version(quoted(new), cells)})
+    return with_fields(with_difference(versions, before, after, name), F.col(name)).drop(before, after, name)
 
 
 def paragraph_digest(paragraph: Column) -> Column:
@@ -62,18 +65,23 @@ def version(text: Column, cells: int = CELLS) -> Column:
     return bind(digests, lambda own: record(digests=own, table=_sketch(own, F.lit(cells))))
 
 
-def difference(old: Column, new: Column) -> Column:
-    """What tells two ``version`` values apart. ``likeness`` is the share of their paragraphs that both have."""
+def with_difference(versions: DataFrame, old: str, new: str, name: str) -> DataFrame:
+    """Add the struct ``name``, with the fields of ``compare_texts``, for two columns of ``version`` values.
 
-    def recover(both: Column) -> Column:
-        def retry(last: Column, _: Column) -> Column:
-            larger = (_sketch(both[side]["digests"], last["cells"] * _GROWTH) for side in (0, 1))
-            return F.when(last["complete"], last).otherwise(_peel_difference(*larger))
+    ``likeness`` is the share of the two versions' paragraphs that both have.
+    """
+    sides = F.col(old), F.col(new)
 
-        first = _peel_difference(both[0]["table"], both[1]["table"])
-        return _with_likeness(F.aggregate(F.lit(list(range(_RETRIES))), first, retry), both[0]["table"])
+    def retry(last: Column, _: Column) -> Column:
+        larger = (_sketch(side["digests"], last["cells"] * _GROWTH) for side in sides)
+        return F.when(last["complete"], last).otherwise(_peel_difference(*larger))
 
-    return bind(F.array(old, new), recover)
+    # As one expression, these steps would nest lambdas more deeply than Spark's analyzer follows.
+    return (
+        versions.withColumn(name, _peel_difference(*(side["table"] for side in sides)))
+        .withColumn(name, F.aggregate(F.array_repeat(F.lit(0), _RETRIES), F.col(name), retry))
+        .withColumn(name, _with_likeness(F.col(name), sides[0]["table"]))
+    )
 
 
 def encode(table: Column) -> Column:
@@ -103,7 +111,7 @@ def _cell(count: Column, digests: Column, checks: Column) -> Column:
 
 
 def _check(digest: Column) -> Column:
-    return F.hash(digest).cast("long").bitwiseAND(_LOW_HALF)
+    return F.shiftrightunsigned(F.xxhash64(digest), 32)
 
 
 def _no_digests() -> Column:
@@ -112,8 +120,7 @@ def _no_digests() -> Column:
 
 def _sketch(digests: Column, cells: Column) -> Column:
     zero = F.lit(0).cast("long")
-    parts = record(table=F.array_repeat(_cell(zero, zero, zero), cells), digests=digests)
-    return bind(parts, lambda own: _insert(own["table"], own["digests"], F.lit(0)))
+    return bind(F.array_repeat(_cell(zero, zero, zero), cells), lambda empty: _insert(empty, digests, F.lit(0)))
 
 
 def _insert(table: Column, digests: Column, leaving: Column) -> Column:
@@ -122,15 +129,11 @@ def _insert(table: Column, digests: Column, leaving: Column) -> Column:
     Sorting numbers made of a cell and a digest's position brings each cell's digests together behind a marker with
     position 0. Searching all digests for every cell would be quadratic in a long text.
     """
-    third = F.shiftleft((F.size(table) / _THIRDS).cast("long"), 32)
-
-    def fill(stride: Column) -> Column:
-        def places(digest: Column, index: Column) -> Column:
-            fields = (F.shiftleft(F.shiftrightunsigned(digest, 21 * part), 32) for part in range(_THIRDS))
-            return F.array(*(F.pmod(field, stride) + stride * part + index + 1 for part, field in enumerate(fields)))
 
-        markers = F.sequence(F.lit(0).cast("long"), stride * _THIRDS, F.lit(1 << 32))
-        return bind(F.sort_array(F.concat(markers, F.flatten(F.transform(digests, places)))), gather)
+    def places(digest: Column, index: Column) -> Column:
+        fields = (F.shiftrightunsigned(digest, 21 * part).bitwiseAND(_LOW_HALF) for part in range(_THIRDS))
+        cells = ((field * _THIRDS + part) % F.size(table) for part, field in enumerate(fields))
+        return F.array(*(F.shiftleft(cell, 32) + (index + 1) for cell in cells))
 
     def gather(entries: Column) -> Column:
         def position(index: Column) -> Column:
@@ -144,16 +147,17 @@ def _insert(table: Column, digests: Column, leaving: Column) -> Column:
                 cell["checks"].bitwiseXOR(_check(digest)),
             )
 
-        def update(markers: Column) -> Column:
+        def update(bounds: Column) -> Column:
             def updated(cell: Column, number: Column) -> Column:
-                first, last = markers[number] + 1, markers[number + 1] - 1
+                first, last = bounds[number] + 1, bounds[number + 1] - 1
                 return F.when(first > last, cell).otherwise(F.aggregate(F.sequence(first, last), cell, add))
 
             return F.transform(table, updated)
 
         return bind(F.filter(F.sequence(F.lit(0), F.size(entries) - 1), lambda index: position(index) == 0), update)
 
-    return bind(third, fill)
+    markers = F.sequence(F.lit(0).cast("long"), F.shiftleft(F.size(table).cast("long"), 32), F.lit(1 << 32))
+    return bind(F.sort_array(F.concat(markers, F.flatten(F.transform(digests, places)))), gather)
 
 
 def _subtract(old: Column, new: Column) -> Column:
@@ -171,7 +175,8 @@ def _peel_difference(old: Column, new: Column) -> Column:
 
     def state(table: Column, removed: Column, added: Column) -> Column:
         def looked_at(own: Column) -> Column:
-            return record(table=own, gone=_lone_digests(own, 1), come=_lone_digests(own, -1), removed=removed, added=added)
+            gone, come = _lone_digests(own, 1), _lone_digests(own, -1)
+            return record(table=own, gone=gone, come=come, removed=removed, added=added)
 
         return bind(table, looked_at)
 
@@ -187,18 +192,12 @@ def _peel_difference(old: Column, new: Column) -> Column:
         return record(removed=last["removed"], added=last["added"], complete=complete, cells=F.size(last["table"]))
 
     start = state(F.zip_with(old, new, _subtract), _no_digests(), _no_digests())
-    return F.aggregate(F.lit(list(range(_PEELS))), start, peel, outcome)
+    return F.aggregate(F.array_repeat(F.lit(0), _PEELS), start, peel, outcome)
 
 
 def _with_likeness(peeled: Column, old_table: Column) -> Column:
     """Each of the old version's paragraphs is counted once in every third of its table."""
     counted = F.aggregate(old_table["count"], F.lit(0).cast("long"), lambda total, count: total + count)
-
-    def extend(both: Column) -> Column:
-        own = both["peeled"]
-        differing = F.size(own["removed"]) + F.size(own["added"])
-        shared = 2 * (both["paragraphs"] - F.size(own["removed"]))
-        likeness = F.when(differing == 0, 1.0).otherwise(shared / (shared + differing))
-        return own.withField("likeness", F.when(own["complete"], likeness))
-
-    return bind(record(peeled=peeled, paragraphs=counted / _THIRDS), extend)
+    differing = F.size(peeled["removed"]) + F.size(peeled["added"])
+    likeness = bind(2 * (counted / _THIRDS - F.size(peeled["removed"])), lambda shared: shared / (shared + differing))
+    return peeled.withField("likeness", F.when(peeled["complete"], F.when(differing == 0, 1.0).otherwise(likeness)))

@@ -55,7 +55,7 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", tie_brea
     order, lane = [key, *tie_breakers], spare_name(rows, "lane")
     lanes = F.shiftrightunsigned(F.xxhash64(F.lit("lane"), *map(quoted, order)), 64 - _LANE_BITS)
     dealt = rows.withColumns({"shard": shard_of(quoted(key), shards), lane: lanes})
-    return number_rows(dealt, "slot", ["shard"], lane, order)
+    return number_rows(dealt, "slot", ["shard"], lane, order).drop(lane)
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, *, key: str = "doc_id") -> DataFrame:
