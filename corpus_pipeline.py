@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its sequence and offset, ready for ``packing.build_sequences``."""
-    return packing.place_pieces(packing.cut_examples(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_examples(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

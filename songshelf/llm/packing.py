@@ -1,17 +1,17 @@
 """Packing examples into training sequences by vector bin packing (Panigrahy et al., 2011).
 
 A sequence has three limits at once: tokens, segments, and tokens that bear loss. With instruction data, where prompts
-bear none, the last keeps the weight of sequences even. ``cut_examples`` makes pieces that fit, ``place_pieces`` gives
-each a sequence and an offset, and ``build_sequences`` joins their ids.
+bear none, the last keeps the weight of sequences even. ``pack_examples`` gives every piece of every example a place,
+and ``build_sequences`` joins their ids.
 
 Odd rows: a null text or prompt is empty, so the example is its end token alone. A long text is cut, never shortened.
-Every row is packed, also with a null or repeated id; ``copy`` numbers equal pieces. Of equally good pieces, one is
-chosen by hash. Other columns play no part. No rows give no rows.
+Every row is packed, also with a null or repeated id, and a row that comes twice goes into different sequences. Of
+equally good pieces, one is chosen by hash. Other columns play no part. No rows give no rows.
 """
 
-import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, cycle
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,15 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from songshelf.functions.columns import quoted
-from songshelf.llm.frames import slices, spare_name, utf8
+from songshelf.llm.frames import slices, utf8
 from songshelf.llm.tokens import ID_BYTES, load_encoder, pack_ids
-from songshelf.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_PIECE = "start long, length long, loss_tokens long, doc_tokens long, ids binary"
+_PIECE = "start long, length long, loss_tokens long, doc_tokens long, ids binary, sequence_id long, offset long"
+_TURNS = ("prompt", "text")
+_OPEN_POOLS = 2
+_SEQUENCE_BITS = 33
 
 
 class Limits(NamedTuple):
@@ -45,7 +47,7 @@ class Limits(NamedTuple):
         return self.tokens, self.segments, loss_tokens
 
 
-def cut_examples(
+def pack_examples(
     examples: DataFrame,
     limits: Limits = Limits(),
     *,
@@ -53,57 +55,44 @@ def cut_examples(
     text: str = "text",
     prompt: str | None = None,
     end_id: int = 0,
+    pool_pieces: int = 4_096,
 ) -> DataFrame:
-    """Tokenize each example as prompt, text and ``end_id``, and cut it only where it would pass a limit.
+    """Tokenize each example as prompt, text and ``end_id``, cut it only where it would pass a limit, and pack it.
 
-    A piece has its ``doc_id``, ``start``, ``length``, ``loss_tokens`` (its last ones), the example's ``doc_tokens``
-    and its ``ids`` as little-endian unsigned 32-bit numbers. The tokenizer file, by default in the folder that
-    ``TOKENIZER_DIR`` names, is read once and broadcast.
+    A piece has its ``doc_id``, ``start``, ``length``, ``loss_tokens`` (its last ones), the example's ``doc_tokens``,
+    its ``ids`` as little-endian unsigned 32-bit numbers, its ``sequence_id`` and its ``offset`` there. The tokenizer
+    file, by default in the folder that ``TOKENIZER_DIR`` names, is read once and broadcast.
+
+    Nothing is shuffled, so no source or group of copies can crowd a task. Each task puts its own rows in a fixed
+    pseudo-random order and packs them in pools of about ``pool_pieces``. To mix the documents of different files
+    within sequences, repartition them first.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = examples.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
-    most_tokens, _, most_loss = limits.capacity()
     schema = StructType([*examples.select("doc_id").schema, *StructType.fromDDL(_PIECE)])
+    arrow_schema, capacity = to_arrow_schema(schema), limits.capacity()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         encode, end = load_encoder(definition.value), pack_ids([end_id])
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            pieces = []
-            for row, pair in enumerate(zip(part["prompt"].to_pylist(), part["text"].to_pylist())):
-                asked, answered = (encode(raw.decode(errors="replace")) for raw in pair)
-                spans = _pieces(asked + answered + end, len(asked) // ID_BYTES, most_tokens, most_loss)
-                pieces.extend((row, *span) for span in spans)
-            rows, *columns = map(pa.array, zip(*pieces))
-            yield pa.record_batch([part["doc_id"].take(rows), *columns], schema.names)
+        for row in (row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist()):
+            asked, answered = (encode(row[name].decode(errors="replace")) if row[name] else b"" for name in _TURNS)
+            yield [(row["doc_id"], *own) for own in _pieces(asked + answered + end, len(asked) // ID_BYTES, capacity)]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        first_sequence = first["partition"][0].as_py() << _SEQUENCE_BITS
+        for pool in _pools(cut(chain([first], batches)), pool_pieces):
+            columns = dict(zip(schema.names, zip(*pool)))
+            demands = np.array([columns["length"], [1] * len(pool), columns["loss_tokens"]])
+            bins, offsets = fill_bins(demands, np.array(capacity))
+            yield pa.record_batch([*columns.values(), first_sequence + bins, offsets], schema=arrow_schema)
+            first_sequence += bins.max() + 1
 
     prompts = F.lit(b"") if prompt is None else utf8(prompt)
-    return examples.select("doc_id", prompts.alias("prompt"), utf8(text).alias("text")).mapInArrow(cut, schema)
-
-
-def place_pieces(pieces: DataFrame, limits: Limits = Limits(), *, pool_pieces: int = 4_096) -> DataFrame:
-    """Add ``sequence_id``, ``offset`` and ``copy`` to pieces that were cut for these limits.
-
-    The pieces are dealt by hash into pools of about ``pool_pieces``, whatever their source, and each pool is packed
-    by itself. Sequence ids are unique but may have gaps. All columns travel along, so drop ``ids`` if only the
-    layout is wanted.
-    """
-    capacity = np.array(limits.capacity())
-    plain, lot = pieces.drop("copy", "sequence_id", "offset"), spare_name(pieces, "lot")
-    counted = materialize(plain.groupBy(*map(quoted, plain.columns)).agg(F.count("*").alias("copy")))
-    pools = max(1, math.ceil((counted.agg(F.sum("copy")).first()[0] or 0) / pool_pieces))
-
-    def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(lot)
-        lengths = pool["length"].to_numpy()
-        bins, offsets = fill_bins(np.stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()]), capacity)
-        sequences = pa.array(bins * pools + pool["sequence_id"].to_numpy())
-        rest = pool.drop_columns([lot, "sequence_id"])
-        return rest.append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
-
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copy") - 1)))
-    drawn = copies.withColumn(lot, F.xxhash64(*map(quoted, copies.columns)))
-    pooled = drawn.withColumn("sequence_id", F.pmod(lot, F.lit(pools)))
-    return pooled.groupBy("sequence_id").applyInArrow(pack, pooled.drop(lot).schema.toNullable().add("offset", "long"))
+    turns = examples.select("doc_id", prompts.alias("prompt"), utf8(text).alias("text"))
+    ordered = turns.sortWithinPartitions(F.xxhash64(*turns.columns))
+    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
 
 
 def build_sequences(placed: DataFrame, limits: Limits = Limits(), *, pad_id: int = 0) -> DataFrame:
@@ -152,7 +141,20 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np
     return bins, offsets
 
 
-def _pieces(ids: bytes, prompt_tokens: int, most_tokens: int, most_loss: int) -> Iterator[tuple]:
+def _pools(examples: Iterable[list[tuple]], size: int) -> Iterator[list[tuple]]:
+    """The pieces in pools of at most ``size``. Examples take turns, so that one and its repeat are never together."""
+    pools = [[] for _ in range(_OPEN_POOLS)]
+    for turn, pieces in zip(cycle(range(_OPEN_POOLS)), examples):
+        for piece in pieces:
+            pools[turn].append(piece)
+            if len(pools[turn]) == size:
+                yield pools[turn]
+                pools[turn] = []
+    yield from filter(None, pools)
+
+
+def _pieces(ids: bytes, prompt_tokens: int, capacity: tuple[int, int, int]) -> Iterator[tuple]:
+    most_tokens, _, most_loss = capacity
     start, total = 0, len(ids) // ID_BYTES
     while start < total:
         loss_from = max(start, prompt_tokens)

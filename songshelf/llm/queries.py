@@ -129,6 +129,5 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.cut_examples(read_documents(spark, data_dir))
-    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    placed = packing.pack_examples(read_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -1,66 +1,74 @@
-"""Token ids from a ``tokenizers`` file, with repeated words looked up instead of merged again."""
+"""The token ids that a ``tokenizers`` file gives a text.
 
-import re
-import struct
-from collections.abc import Callable
+For a plain byte-level BPE, the file's merges are also loaded into ``tiktoken``, which applies them several times as
+fast. It gets only ordinary texts, on which the two libraries agree; all others go to ``tokenizers`` itself.
+"""
 
-from tokenizers import Tokenizer, pre_tokenizers
+import json
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from songshelf.functions.text import WHITE_SPACE
+import numpy as np
+import tiktoken
+from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 400_000
-_CACHED_LENGTH = 64
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-# A byte-level tokenizer never merges across the end of such a run, so the runs can be encoded one by one.
-_RUN = re.compile(f" ?[{_LATIN}]++(?=[ ,.\n])|[{WHITE_SPACE}]*+[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
+# How byte-level tokenizers split a text before they merge.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+_BYTE_SPELLING = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
+_ASCII = bytes(range(128))
+_SPACE_OR_NOT = bytes(32 if bytes([byte]).isspace() else 0 for byte in range(256))
+_LONG_RUNS = (b" " * 1_000, b"\0" * 1_000)
 
 
-def pack_ids(ids: list[int]) -> bytes:
+def pack_ids(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
 def load_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a whole text to the packed ids that the tokenizer gives it, without added special tokens."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _splits_into_runs(tokenizer):
-        return lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-    known = _KnownRuns(tokenizer)
-    return lambda text: b"".join(map(known.__getitem__, _RUN.findall(text)))
-
-
-class _KnownRuns(dict):
-    """The packed ids of the runs seen lately. It starts afresh when it is full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
-
-    def __missing__(self, run: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(run):
-            spelled = run.encode().decode("latin-1").translate(_BYTE_SPELLING)
-            ids = pack_ids([token.id for token in self.merge(spelled)])
-        else:
-            ids = pack_ids(self.encode(run, add_special_tokens=False).ids)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(run) <= _CACHED_LENGTH:
-            self[run] = ids
-        return ids
-
-
-def _splits_into_runs(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    bracketed = all(
-        re.fullmatch(r"<\S+>", token.content) and not (token.lstrip or token.rstrip or token.single_word)
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return byte_level and bracketed and tokenizer.normalizer is None
+
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
+    settings = json.loads(definition)
+    quickly = _quick_encoder(settings["model"]) if _is_plain_byte_level(settings) else None
+    added = [token["content"] for token in settings["added_tokens"]]
+
+    def encode(text: str) -> bytes:
+        if quickly and _is_ordinary(text) and not any(token in text for token in added):
+            return pack_ids(quickly(text))
+        return pack_ids(tokenizer().encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    usual_split = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+    return usual_split and model.get("type") == "BPE" and not settings["normalizer"] and not any(map(model.get, extras))
+
+
+def _quick_encoder(model: dict) -> Callable[[str], np.ndarray]:
+    spelled = list(dict.fromkeys([*_BYTE_SPELLING, *("".join(pair).replace(" ", "") for pair in model["merges"])]))
+    to_bytes = {ord(character): byte for byte, character in enumerate(_BYTE_SPELLING)}
+    ranks = {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(spelled)}
+    merger = tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ids = np.array([model["vocab"][token] for token in spelled], "<u4")
+    return lambda text: ids[merger.encode_to_numpy(text, disallowed_special=())]
+
+
+def _is_ordinary(text: str) -> bool:
+    """The libraries may split unassigned characters differently, and ``tiktoken`` can fail on a very long run."""
+    raw = text.encode()
+    spacing = raw.translate(_SPACE_OR_NOT)
+    return raw.translate(None, _ASCII).decode().isprintable() and not any(run in spacing for run in _LONG_RUNS)

@@ -67,14 +67,14 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
         packing.fill_bins(demands, np.array([100, 4, 40]))
 
 
-def test_instruction_examples_keep_all_three_limits_in_any_partitioning(spark, ids_of):
+def test_instruction_examples_keep_all_three_limits_in_any_row_order(spark, ids_of):
     rng, limits = random.Random(0), packing.Limits(tokens=128, segments=4, loss_tokens=64)
     # Made-up prompts and answers.
     examples = [(n, prose(rng.choice([0, 2, 9, 50]), n), prose(rng.choice([1, 4, 30]), -n)) for n in range(300)]
-    frame = spark.createDataFrame(examples, "doc_id int, prompt string, text string").coalesce(1)
-    pieces = packing.cut_examples(frame, limits, prompt="prompt", end_id=7)
-    placed, again = (packing.place_pieces(own, limits, pool_pieces=200) for own in (pieces, pieces.repartition(3)))
-    assert rows(placed) == rows(again)
+    frame = spark.createDataFrame(examples, "doc_id int, prompt string, text string").coalesce(2)
+    orders = frame, frame.sortWithinPartitions("text")
+    placed, again = (packing.pack_examples(own, limits, prompt="prompt", end_id=7, pool_pieces=100) for own in orders)
+    assert rows(placed) == rows(again.coalesce(1))
 
     restored, sequences = defaultdict(dict), packing.build_sequences(placed, limits, pad_id=9).collect()
     for sequence in sequences:
@@ -90,10 +90,9 @@ def test_instruction_examples_keep_all_three_limits_in_any_partitioning(spark, i
 
 
 def test_odd_rows_and_no_rows(spark, ids_of):
-    joined = defaultdict(bytes)
-    placed = packing.place_pieces(packing.cut_examples(odd_documents(spark)))
-    for doc_id, copy, _, ids in rows(placed, "doc_id", "copy", "start", "ids"):
-        joined[doc_id, copy] += ids
-    expected = [(doc_id, tokens.pack_ids([*ids_of(text), 0])) for doc_id, text, *_ in ODD_ROWS]
-    assert [(doc_id, ids) for (doc_id, _), ids in joined.items()] == in_order(expected)
-    assert packing.place_pieces(packing.cut_examples(documents(spark, []))).isEmpty()
+    placed = packing.pack_examples(odd_documents(spark).coalesce(1))
+    whole = [(doc_id, [*ids_of(text), 0]) for doc_id, text, *_ in ODD_ROWS]
+    pieces = [(i, at, tokens.pack_ids(ids[at : at + 1_024])) for i, ids in whole for at in range(0, len(ids), 1_024)]
+    assert rows(placed, "doc_id", "start", "ids") == in_order(pieces)
+    assert len(set(rows(placed.where("doc_id = 6"), "sequence_id"))) == 2
+    assert packing.pack_examples(documents(spark, [])).isEmpty()
