@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,7 @@ from songshelf.sources.outputs import publishing
 _OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
@@ -36,19 +37,21 @@ JOBS = public_functions(sheets, authorities, loading, replies, exports, searches
 JOBS["query"] = query
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "songshelf") -> argparse.ArgumentParser:
     """A parser whose commands, options and help texts come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="songshelf", description="Clean, load and maintain a song-sheet catalog.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a job from files to files.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "songshelf"
+) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job = options.pop("job")
     job(build_session(f"songshelf {job.__name__}"), **options)
 

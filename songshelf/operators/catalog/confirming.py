@@ -31,8 +31,8 @@ def confirmed_changes(changes: DataFrame, replies: DataFrame, site: Site = DEFAU
     """
 
     def named(part: str) -> Column:
-        entries = F.map_entries(members(value_at("record", f"$.{part}", "variant")))
-        return or_no_entries(F.transform(entries, lambda own: record(part=part, key=own.key, json=F.to_json(own.value))))
+        entries = or_no_entries(F.map_entries(members(value_at("record", f"$.{part}", "variant"))))
+        return F.transform(entries, lambda own: record(part=part, key=own.key, json=F.to_json(own.value)))
 
     def since_reset(part: str) -> Column:
         fresh = F.filter("members", lambda own: (own.part == part) & ~(own.seq < F.col("deleted_at")).eqNullSafe(True))

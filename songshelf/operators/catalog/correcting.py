@@ -47,10 +47,11 @@ def plan_corrections(
     changed = join_cell(names_where(**{name: value.isNotNull() for name, value in changes.items()}))
     status = F.when(F.col("holders") > 1, "ambiguous").when(changed == "", "unchanged").otherwise("patched")
     new = {name: F.coalesce(F.when(_is_patched(), value), F.col("old")[name]) for name, value in changes.items()}
-    patch = payloads.patch_request(site, site.item_type, F.col("item_id"), keep_nulls=False, attributes=record(**changes))
+    differing = record(**changes)
+    patch = payloads.patch_request(site, site.item_type, F.col("item_id"), keep_nulls=False, attributes=differing)
     assessed = lookup(stored, edits, _MARK, "inner").withColumns({"status": status, "changed_fields": changed})
-    planned = assessed.select("item_id", "row_id", "status", "changed_fields", "old", record(**new).alias("new"), *patch)
-    return planned.withColumn("body", F.when(_is_patched(), F.col("body")))
+    shown = "item_id", "row_id", "status", "changed_fields", "old", record(**new).alias("new")
+    return assessed.select(*shown, *patch).withColumn("body", F.when(_is_patched(), F.col("body")))
 
 
 def correction_changes(plan: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def answers(changes: DataFrame, replies: DataFrame, *values: Column | str) -> Da
 
 
 def log_entries(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One load log entry per reply, with the ids that the site made, and ``request_id``, ``target_id``, ``ok``, ``link``.
+    """One load log entry per reply, with the ids that the site made, whether it is ``ok``, and its ``link``.
 
     A request without a reply gets no entry, so it stays open. One that was sent twice gets two.
     """

@@ -35,7 +35,8 @@ def left_over_records(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SIT
     terms = unneeded(made.where(kind == "term"), term_postings(sheet).select(*TERM_KEY))
     people = unneeded(made.where(kind == "person"), person_postings(sheet).select(F.col("title").alias("name")))
     named = of_items.where((kind == "credit") & ~F.col("left_over")).select(F.col("person_id").alias("new_id"))
-    people = flag_matches(people, named.distinct(), "named").withColumn("left_over", F.col("left_over") & ~F.col("named"))
+    people = flag_matches(people, named.distinct(), "named")
+    people = people.withColumn("left_over", F.col("left_over") & ~F.col("named"))
     others = made.where(~kind.isin(*_ITEM_KINDS, "term", "person")).withColumn("left_over", F.lit(False))
 
     by_record = stack([of_items, terms, people, others]).groupBy(F.col("new_id").alias("record_id"))

@@ -103,7 +103,8 @@ def test_listed_assets_can_be_replaced_audited_and_deleted_line_by_line(spark, t
 def test_repeated_line_numbers_and_spreadsheet_numbers_do_no_harm(spark, tmp_path, site, out):
     line = {"row_id": 7, "paragraph_id": "m1", "filename": "n.jpg"}
     lines = [{**line, "file_id": "f1", "kind": "one"}, {**line, "file_id": "unknown", "kind": "other"}]
-    typed = write_csv(tmp_path / "list.csv", *({**own, "filesize": "5120.0", "requested_at": "3/5/24"} for own in lines))
+    as_typed = {"filesize": "5120.0", "requested_at": "3/5/24"}
+    typed = write_csv(tmp_path / "list.csv", *(own | as_typed for own in lines))
     for listed in (typed, write_parquet(tmp_path / "list.parquet", "work_lists", *lines)):
         edits.delete_files(spark, listed, site.files, str(out))
         assert pick(read_csv(out, "log.csv"), "file_id", "http_status") == [("f1", "204"), ("unknown", "404")]

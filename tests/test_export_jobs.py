@@ -151,7 +151,8 @@ def test_a_snapshot_from_exports_can_be_searched(spark, tmp_path, documents, out
 
 
 def test_a_snapshot_loses_no_attribute_under_the_sites_own_names(spark, tmp_path, out):
-    attributes = {"own_nid": 4, "own_vid": 9, "field_plate_number": "77", "Title": "B", "field_publish_date_text": "1925"}
+    attributes = {"own_nid": 4, "own_vid": 9, "field_plate_number": "77", "Title": "B"}
+    attributes["field_publish_date_text"] = "1925"
     document = {"data": resource(ITEM, "i1", title="A", **attributes), "included": [resource("file--file", "f1", n=3)]}
     (tmp_path / "item.json").write_text(json.dumps(document))
     site = Site(number_attribute="own_nid", version_attribute="own_vid", file_number_attribute="n")

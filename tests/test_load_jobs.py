@@ -128,7 +128,7 @@ def test_a_logged_child_patch_never_comes_again(spark, tmp_path, terms, people):
 
 def test_a_retried_scan_keeps_its_page(spark, tmp_path, sheet):
     tries = [("scan", "a", None), ("scan", "b", "fb"), ("image", "b", "mb"), ("scan", "a", "fa"), ("image", "a", "ma")]
-    entries = ({"kind": kind, "filename": name, "new_id": made} for kind, name, made in [*tries, ("image", "a", "again")])
+    entries = (dict(zip(("kind", "filename", "new_id"), own)) for own in [*tries, ("image", "a", "again")])
     log = write_csv(tmp_path / "log.csv", *({**entry, "fileIdentifier": "k1"} for entry in numbered("seq", *entries)))
     jobs.sheet_add_asset_ids(spark, sheet, log, str(tmp_path / "out"))
     assert pick(read_csv(tmp_path / "out", "sheet.csv"), "image_id") == [("",), ("ma|mb|again",)]

@@ -51,7 +51,8 @@ def test_only_children_that_point_at_their_item_count_as_patched(spark, tmp_path
     patch = {"kind": "child_patch", "file_identifier": "k1", "body": text("any", parent_id=12)}
     targets = [("c1", CREDIT), ("m2", IMAGE), ("m1", IMAGE), ("m3", IMAGE), ("m3", IMAGE), ("c1", CREDIT)]
     requests = [{**patch, "target_id": child, "resource_type": own} for child, own in targets]
-    replies = [(6, 200, text("c1", parent_id="12")), (1, 500, None), (2, 200, text("m2", parent_id="12.0")), (3, 200, "")]
+    replies = [(6, 200, text("c1", parent_id="12")), (1, 500, None)]
+    replies += [(2, 200, text("m2", parent_id="12.0")), (3, 200, "")]
     jobs.child_patch_report(spark, *exchange(tmp_path, requests, replies), str(out), date(2024, 6, 1))
     [report] = read_csv(out, "child_report_2024-06-01.csv")
     assert list(report.values()) == ["k1", "1", "3", "c1:patched", "m2:wrong_parent|m1:failed|m3:unanswered", "3"]

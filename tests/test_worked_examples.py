@@ -8,6 +8,7 @@ from songshelf.plans.registry import QUERIES
 from tests.helpers import at, children, in_order, numbered, rows, write_parquet
 
 ITEM = "node--collection_item"
+PDF_LINK = {"type": "file", "id": "f1", "meta": {"target_revision_id": 3}}
 
 
 def version(changed: int | None, title, subjects: list[str], **links) -> str:
@@ -23,7 +24,7 @@ BODIES = [
     version(65_537, "B", ["b", "a"]),
     version(10**6, None, ["a", "b", "a"]),
     version(None, 7, []),
-    version(65_535, "A", ["a", "missing"], pdf={"type": "file", "id": "f1", "meta": {"target_revision_id": 3}}, no=None),
+    version(65_535, "A", ["a", "missing"], pdf=PDF_LINK, unset=None, emptied=[]),
 ]
 TABLES = {
     "api_documents": [{"doc_id": n, "fetched_at": at(n), "body": body} for n, body in enumerate(BODIES)] * 2,
@@ -157,7 +158,10 @@ EXPECTED = {
         *(("all", decade, 1) for decade in ("1900", "unknown")),
         ("all", "all", 2),
     ],
-    "person_credit_summary": [("p1", " Ada", 2, "composer", 1909, 1909, "elm"), ("p2", "Bo", 0, None, None, None, None)],
+    "person_credit_summary": [
+        ("p1", " Ada", 2, "composer", 1909, 1909, "elm"),
+        ("p2", "Bo", 0, None, None, None, None),
+    ],
     "storage_by_box": [("001", 2, 2, 2**31, 1), (None, 1, 1, 2**31, 0)],
     "count_sheet_values": [
         *(("composer", *counted) for counted in [("Ada", 2), (" Ada", 1), ("Bo", 1), ("", 1)]),
