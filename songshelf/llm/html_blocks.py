@@ -13,7 +13,9 @@ _INLINE = set(
     small span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements whose end tag may be left out, and the start tags that then end them.
 _ENDED_BY = {
     "li": {"li"},

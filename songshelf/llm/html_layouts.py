@@ -18,14 +18,14 @@ _PARTS = {
     "menu": ("nav", "nav navbar menu main-menu navigation topnav breadcrumb breadcrumbs links pagination toolbar tabs"),
     "header": ("header", "header site-header masthead top topbar head branding logo hdr"),
     "footer": ("footer", "footer site-footer bottom foot copyright legal colophon contentinfo ftr"),
-    "sidebar": ("aside", "sidebar side aside rail widget related related-posts recommended popular complementary teaser"),
+    "sidebar": ("aside", "sidebar side aside rail widget related-posts recommended popular complementary teaser"),
     "notice": ("div dialog", "cookie cookies cookie-banner consent notice alert gdpr modal popup overlay disclaimer"),
     "advert": ("div aside", "ad ads advert advertisement ad-slot banner sponsor sponsored promo"),
     "share": ("div footer", "share social share-bar tags"),
     "form": ("form", "newsletter subscribe signup search login form"),
     "comments": ("section div", "comments comment-list discussion replies responses thread"),
     "comment": ("div article li", "comment reply comment-body response"),
-    "article": ("article article main", "article post entry story content post-content entry-content article-body main"),
+    "article": ("article article main", "article post entry story content post-content entry-text article-body main"),
     "wrapper": ("div", "container wrapper page row col layout inner site content main has-sidebar box text body"),
 }
 _PHRASES = (

@@ -66,7 +66,8 @@ def gradients(weights: Weights, batch: Batch, labels: np.ndarray) -> Weights:
 
     result, by_input = {}, np.zeros_like(inputs)
     for way, tape in tapes.items():
-        by_gate, result[f"{way}_state"] = _unwind(weights[f"{way}_state"], tape, np.outer(error, weights[f"{way}_score"]))
+        by_state = np.outer(error, weights[f"{way}_score"])
+        by_gate, result[f"{way}_state"] = _unwind(weights[f"{way}_state"], tape, by_state)
         result[f"{way}_input"], result[f"{way}_bias"] = inputs.T @ by_gate, by_gate.sum(axis=0)
         result[f"{way}_score"] = error @ states[way]
         by_input += by_gate @ weights[f"{way}_input"].T

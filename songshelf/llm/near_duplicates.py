@@ -147,7 +147,8 @@ def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = lookup(followers, groups.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "bucket", "doc_id", "n_shingles", "weight", F.coalesce("component", "doc_id").alias("group")
     )
-    parts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    who = F.bit_xor(F.xxhash64("doc_id")).alias("who")
+    parts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"), who)
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "group"))["group"].alias("largest"), F.bit_xor("who").alias("who"), F.count("*").alias("n")
     )

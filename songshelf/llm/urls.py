@@ -40,7 +40,9 @@ class UrlModel(NamedTuple):
     suffixes: DataFrame
 
 
-def train(labelled: DataFrame, *, url: str = "url", label: str = "blocked", trees: int = 12, depth: int = 3) -> UrlModel:
+def train(
+    labelled: DataFrame, *, url: str = "url", label: str = "blocked", trees: int = 12, depth: int = 3
+) -> UrlModel:
     """Learn from all rows whose boolean ``label`` says whether the URL is to be blocked."""
     known = labelled.where(quoted(label).isNotNull())
     examples = _parsed(known, url, quoted(label).cast("boolean").alias("blocked"))
@@ -135,7 +137,7 @@ def _featured(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     choices = [F.lit(None).cast("struct<rule: string, verdict: string>")]
-    for verdict, host, path in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict)):
+    for verdict, host, path in sorted(rules, key=lambda own: (len(own.host + own.path), len(own.host), own.verdict)):
         if verdict not in ("allow", "block") or not host:
             raise ValueError(f"A rule needs a host and the verdict allow or block: {(verdict, host, path)}")
         fits = ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)

@@ -67,7 +67,7 @@ def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     bag = lstm.Bag(rng.integers(4, size=12), np.full(6, 2), rng.random(6))
     batch, labels = lstm.Batch(np.array([2, 3, 1]), rng.normal(size=(6, 3)), (bag,)), rng.integers(2, size=6)
-    shapes = {name: own[:4].shape if name == "bag0" else own.shape for name, own in lstm.initial_weights(3, [2], 3, rng).items()}
+    shapes = {name: own.shape for name, own in lstm.initial_weights(3, [2], 3, rng).items()} | {"bag0": (4, 2)}
     weights = {name: rng.normal(size=shape) for name, shape in shapes.items()}
 
     def loss(changed: dict) -> float:
@@ -104,7 +104,8 @@ def test_odd_rows(spark, weights):
 
 def test_known_main_texts_overrule_the_markup_and_no_pages_are_no_error(spark):
     taught = spark.range(40).selectExpr(
-        "concat('<article>Teaser ', id, '</article><aside>Wanted ', id, '</aside>') AS html", "concat('Wanted ', id) AS gold"
+        "concat('<article>Teaser ', id, '</article><aside>Wanted ', id, '</aside>') AS html",
+        "concat('Wanted ', id) AS gold",
     )
     weights = extraction.train(taught, main_text="gold", layouts=1)
     assert extraction.extract(taught, weights).where("text != gold").isEmpty()

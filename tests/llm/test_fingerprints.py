@@ -13,7 +13,8 @@ def paragraphs(numbers) -> str:
 
 
 def versions(spark, *pairs):
-    return spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, old string, new string").coalesce(1)
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    return spark.createDataFrame(numbered, "n int, old string, new string").coalesce(1)
 
 
 def test_differences_of_any_size_are_recovered_by_retrying(spark):

@@ -85,11 +85,12 @@ def test_own_templates_in_any_script_and_the_strictest_match(spark):
 def test_the_scan_finds_just_the_documents_that_have_a_notice(spark, data_dir):
     scanned = queries.scan_licenses(spark, data_dir)
     assert "Exchange" not in physical_plan(scanned)
-    phrases = "SELECT doc_id, len(regexp_extract_all(text, '(?i)(licensed|released) under|rights reserved')) FROM documents"
-    assert rows(scanned, "doc_id", "n_notices") == run_sql(phrases, data_dir)
+    notices = "regexp_extract_all(text, '(?i)(licensed|released) under|rights reserved')"
+    assert rows(scanned, "doc_id", "n_notices") == run_sql(f"SELECT doc_id, len({notices}) FROM documents", data_dir)
     assert len(set(rows(scanned, "license"))) > 3
 
 
 def test_odd_rows_and_no_rows(spark):
-    assert rows(licenses.scan(odd_documents(spark)), "license", "coverage", "matches") == [(None, 0, [])] * len(ODD_ROWS)
+    scanned = licenses.scan(odd_documents(spark))
+    assert rows(scanned, "license", "coverage", "matches") == [(None, 0, [])] * len(ODD_ROWS)
     assert licenses.scan(documents(spark, [])).isEmpty()

@@ -74,10 +74,9 @@ def test_large_tight_and_templated_groups_are_settled_without_tiles_of_pairs(spa
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     own_words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.concat_ws("-", "id", n)), " ")
-    text = F.when(F.col("id") < 1_500, F.concat_ws(" ", F.lit(prose(100, seed=0)), "id"))
-    docs = spark.range(3_000).select(
-        F.col("id").alias("doc_id"), text.otherwise(F.concat_ws(" ", F.lit(prose(100, seed=1)), own_words)).alias("text")
-    )
+    tight = F.when(F.col("id") < 1_500, F.concat_ws(" ", F.lit(prose(100, seed=0)), "id"))
+    templated = F.concat_ws(" ", F.lit(prose(100, seed=1)), own_words)
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), tight.otherwise(templated).alias("text"))
     groups = near_duplicates.near_duplicate_groups(docs, block_shingles=2_000)
     assert rows(groups.where("kept"), "doc_id") == [(0,), *((doc_id,) for doc_id in range(1_500, 3_000))]
     assert sum(places) < 20 * 3_000
