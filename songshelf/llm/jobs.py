@@ -38,7 +38,7 @@ def keep_good_quality(spark: SparkSession, documents: str, output: str) -> None:
     _publish(output, documents=quality.keep_passing(docs, quality.order_rules(docs)))
 
 
-def drop_near_duplicates(spark: SparkSession, documents: str, output: str, percent: int = 85) -> None:
+def drop_near_duplicates(spark: SparkSession, documents: str, output: str, percent: int = 80) -> None:
     """Write one of each group of near duplicates as ``documents.parquet``, and all groups as ``groups.parquet``."""
     docs = _read(spark, documents, "doc_id", "text")
     groups = near_duplicates.near_duplicate_groups(docs, percent=percent)

@@ -10,6 +10,7 @@ from xxhash import xxh3_64_intdigest
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_SHINGLES = 512
 _SAFETY_DEVIATIONS = 5
+_MISSED_PAIRS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,12 @@ class MinHasher:
         if self.size % 64 or min(self.size, self.shingle_words) < 1 or not 1 <= self.bits <= 16:
             raise ValueError(f"Needs a word per shingle, a multiple of 64 minima, and 1 to 16 bits: {self}")
 
+    @classmethod
+    def for_similarity(cls, similarity: float) -> "MinHasher":
+        """The longest bands, of up to 8 minima, with which under 1 in 10,000 pairs this similar share none."""
+        fitting = (rows for rows in (8, 6, 4) if (1 - similarity**rows) ** cls.bands < _MISSED_PAIRS)
+        return cls(band_rows=next(fitting, 2))
+
     @property
     def size(self) -> int:
         """The number of minima."""

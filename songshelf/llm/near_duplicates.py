@@ -44,13 +44,14 @@ class _Test(NamedTuple):
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, percent: int = 85, hasher: MinHasher = MinHasher(), block_shingles: int = 1 << 18
+    docs: DataFrame, *, percent: int = 80, hasher: MinHasher | None = None, block_shingles: int = 1 << 18
 ) -> DataFrame:
     """Per integer ``doc_id``: ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
 
-    Documents are linked if their sets have ``percent`` or more of their union in common. A tile holds two blocks of
-    about ``block_shingles``; that changes the cost, never the result.
+    Documents are linked if their sets, by default of five-word shingles, have ``percent`` or more of their union in
+    common. A tile holds two blocks of about ``block_shingles``; that changes the cost, never the result.
     """
+    hasher = hasher or MinHasher.for_similarity(percent / 100)
     test = _Test(hasher, percent)
     named = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), "text"

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (6, prose(80, seed=6), "en", "b"),
     (7, prose(80, seed=6), None, None),
     (None, prose(70, seed=8), "en", "b"),
-    (-9, "𝄞 É é 漢字 \x00\x1c  x", "en", "𝄞"),
+    (-9, "𝄞 É\xa0é 漢字 \x00\x1c  x", "en", "𝄞"),
 ]
 
 

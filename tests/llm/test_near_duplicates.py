@@ -13,12 +13,12 @@ from tests.helpers import rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, run_sql, with_clashes, words_of
 
 
-def all_pairs_groups(texts: dict[int, str]) -> list[tuple]:
+def all_pairs_groups(texts: dict[int, str], percent: int = 80) -> list[tuple]:
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
     sets = {i: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for i, own in words.items()}
     group = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(sets, 2):
-        if (common := len(sets[one] & sets[other])) and 100 * common >= 85 * len(sets[one] | sets[other]):
+        if (common := len(sets[one] & sets[other])) and 100 * common >= percent * len(sets[one] | sets[other]):
             least, most = sorted((group[one], group[other]))
             group = {doc_id: least if own == most else own for doc_id, own in group.items()}
     return sorted((doc_id, len(sets[doc_id]), group[doc_id], group[doc_id] == doc_id) for doc_id in texts)
@@ -47,21 +47,22 @@ def test_estimates_are_unbiased_for_any_number_of_bits(bits, common):
 def test_sample_documents_are_grouped_as_by_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(run_sql("SELECT doc_id, text FROM documents", folder))
-    assert rows(queries.group_near_duplicates(spark, folder)) == all_pairs_groups(texts)
+    assert rows(queries.group_near_duplicates(spark, folder)) == all_pairs_groups(texts, 85)
 
 
-@pytest.mark.parametrize("block_shingles", [3_000, 1 << 18])
-def test_a_loose_crowd_chains_and_borderline_pairs_are_exact_in_any_tiles(spark, block_shingles):
+@pytest.mark.parametrize(("percent", "block_shingles"), [(85, 3_000), (80, 1 << 18)])
+def test_a_loose_crowd_chains_and_borderline_pairs_are_exact_in_any_tiles(spark, percent, block_shingles):
     rng, center, chain = random.Random(0), prose(150, seed=0), [prose(100, seed=1)]
     while len(chain) < 40:
         chain.append(edited(chain[-1], 1, rng))
     border = words_of(prose(104, seed=2)), words_of(prose(104, seed=3))
     texts = [edited(center, rng.randint(0, 6), rng) for _ in range(300)] + chain + [center.upper()] * 50
-    texts += [" ".join(own) for own in (border[0], border[0][:89], border[1], border[1][:88])]
+    texts += [" ".join(own) for own in (border[0], border[0][: percent + 4], border[1], border[1][: percent + 3])]
     texts += ["a b", "A\tB", "a b c", "É", "é"]
     rng.shuffle(texts)
-    groups = near_duplicates.near_duplicate_groups(documents(spark, texts), block_shingles=block_shingles)
-    assert rows(groups) == all_pairs_groups(dict(enumerate(texts)))
+    docs = documents(spark, texts)
+    groups = near_duplicates.near_duplicate_groups(docs, percent=percent, block_shingles=block_shingles)
+    assert rows(groups) == all_pairs_groups(dict(enumerate(texts)), percent)
 
 
 def test_large_tight_and_templated_groups_are_settled_without_tiles_of_pairs(spark, monkeypatch):

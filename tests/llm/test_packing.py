@@ -17,8 +17,8 @@ from songshelf.llm import packing, queries, tokens
 from tests.helpers import in_order, rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, run_sql
 
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", " ", " ", "\x1c", "\x85", "'s", "'", ",", ".", "<|endoftext|>"]
-TRICKY += ["the", " Word", "é", "ß", "×", "漢", "𝄞", "12", "́", "­", "\x00"]
+TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x1c", "\x85", "'s", "'", ",", ".", "<|endoftext|>"]
+TRICKY += ["the", " Word", "é", "ß", "×", "漢", "𝄞", "12", "\u0301", "\xad", "\x00"]
 
 
 def tokenizer_file(name: str = packing.DEFAULT_TOKENIZER) -> Path:

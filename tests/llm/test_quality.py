@@ -28,7 +28,7 @@ def test_counts_equal_sql_and_verdicts_follow_the_labels(spark, data_dir):
 
 
 def test_counts_worked_out_by_hand():
-    text = quality.Text("a b c é#\n\n a b c\n \n a b c\n \nx y <".encode())
+    text = quality.Text("a b c é#\n\n a b c\n \n a b c\n \nx\xa0y <".encode())
     assert (text.n_words, text.word_chars, text.n_symbols, text.n_dup_lines, text.n_repeat_words) == (12, 15, 2, 1, 9)
     assert [quality.Text(b"a " * count).n_repeat_words for count in range(6)] == [0, 0, 0, 0, 4, 5]
 
