@@ -8,6 +8,7 @@ from songshelf.operators.skew import lookup
 from songshelf.sources.scratch import materialize
 
 _SPLIT = ["_file", "_split_start"]
+_SPLITS_PER_TASK = 100_000
 
 
 def number_records(scan: DataFrame, name: str) -> DataFrame:
@@ -28,17 +29,24 @@ def number_located(located: DataFrame, name: str) -> DataFrame:
     """Like ``number_records``, for records that have their origin, and that are in order within each split.
 
     The records are written to a scratch table first. That fixes their order, lets later steps read in parallel a CSV
-    file that cannot be split, and spares them opening many small files again. The splits are counted up in ranges of
-    file names, so only one row per range meets in a single task.
+    file that cannot be split, and spares them opening many small files again.
     """
     records = materialize(located.withColumn("_place", F.monotonically_increasing_id()))
     splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max("_place").alias("last_place"))
-    ranged = materialize(splits.repartitionByRange(*_SPLIT).withColumn("range", F.spark_partition_id()))
-    size = F.sum("records")
-    starts = ranged.groupBy("range").agg((F.sum(size).over(Window.orderBy("range")) - size).alias("before"))
-    last_number = F.col("before") + size.over(Window.partitionBy("range").orderBy(*_SPLIT))
-    shifts = ranged.join(starts, "range").select(*_SPLIT, (last_number - F.col("last_place")).alias("_shift"))
+    shift = (F.col("last_number") - F.col("last_place")).alias("_shift")
+    shifts = materialize(_with_last_numbers(splits).select(*_SPLIT, shift))
 
     [spare] = distinct_names([f"source_{name}"], located.columns)
     own = (quoted(old).alias(spare if old.lower() == name else old) for old in located.columns if old not in _SPLIT)
     return lookup(records, shifts, _SPLIT).select((F.col("_place") + F.col("_shift")).alias(name), *own)
+
+
+def _with_last_numbers(splits: DataFrame) -> DataFrame:
+    """Add the running total of ``records``. Many splits are summed in ranges of file names, each in its own task."""
+    total, ranges = F.sum("records"), splits.count() // _SPLITS_PER_TASK + 1
+    if ranges == 1:
+        return splits.withColumn("last_number", total.over(Window.orderBy(*_SPLIT)))
+    ranged = materialize(splits.repartitionByRange(ranges, *_SPLIT).withColumn("range", F.spark_partition_id()))
+    starts = ranged.groupBy("range").agg((F.sum(total).over(Window.orderBy("range")) - total).alias("before"))
+    within = total.over(Window.partitionBy("range").orderBy(*_SPLIT))
+    return ranged.join(starts, "range").withColumn("last_number", F.col("before") + within)

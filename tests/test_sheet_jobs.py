@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from songshelf import cli
 from songshelf.jobs import sheets as jobs
+from songshelf.sources import numbering
 from songshelf.sources.indexes import read_index_folder
 from songshelf.sources.sheets import MissingColumnsError, read_sheet, write_sheet
 from tests.helpers import at, pick, published, read_csv, read_parquet, rows, write_csv, write_parquet
@@ -70,7 +71,9 @@ def test_a_sheet_is_written_under_the_catalogers_headers(spark, tmp_path):
     assert pick(read_csv(tmp_path / "out", "sheet.csv"), "fileIdentifier", "dc.title") == [("007", "a\r\nb")]
 
 
-def test_records_without_row_ids_are_numbered_by_file_and_line(spark, tmp_path):
+@pytest.mark.parametrize("splits_per_task", [1, 100])
+def test_records_without_row_ids_are_numbered_by_file_and_line(spark, tmp_path, monkeypatch, splits_per_task):
+    monkeypatch.setattr(numbering, "_SPLITS_PER_TASK", splits_per_task)
     write_csv(tmp_path / "in.csv" / "a.csv", {"cell": "first\nline"})
     write_csv(tmp_path / "in.csv" / "b.csv", *({"cell": f"b{n}"} for n in range(3)))
     numbered = read_sheet(spark, str(tmp_path / "in.csv"), {"row_id": "bigint"})
