@@ -37,7 +37,7 @@ def train(
     main_text: str | None = None,
     sample_pages: int = 256,
     sample_page_bytes: int = 1 << 17,
-    layouts: int = 1_536,
+    layouts: int = 2_048,
     seed: int = 0,
 ) -> lstm.Weights:
     """Fit the labeller on at most ``sample_pages`` pages of at most ``sample_page_bytes`` each.

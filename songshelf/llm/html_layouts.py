@@ -51,16 +51,21 @@ class _Typesetter:
         self.texts, self.rng = texts, rng
         self.semantic, self.named = rng.choice([(1, 1), (1, 1), (1, 0.3), (0.5, 0.8), (0, 1), (0, 1), (0, 0), (0, 0)])
         self.paragraph_tag = rng.choice(["p", "p", "p", "div", "br"])
+        self.paragraph_box = rng.choice([None] * 6 + ["div", "section"]) if self.semantic or self.named else None
+        self.cells = not self.semantic and self.chance(0.15)
         self.terse = self.named == 1 and self.chance(0.1)
 
     def page(self) -> str:
         top = self.some((0.7, self.header), (0.8, self.menu), (0.3, self.notice), (0.4, self.advert), (0.1, self.form))
         after = self.some((0.5, self.comments), (0.2, self.advert), (0.2, self.share), (0.2, self.sidebar))
-        middle = self.wrapped(self.some((0.2, self.menu)) + self.article() + after, "main")
+        article = self.article()
+        stray = 0.3 * article.startswith("<article"), self.unmarked
+        middle = self.wrapped(self.some((0.2, self.menu), stray) + article + self.some(stray) + after, "main")
         columns = self.wrapped(self.some((0.25, self.sidebar)) + middle + self.some((0.45, self.sidebar)))
         bottom = self.some((0.25, self.form)) + self.some((0.9, self.footer)) + self.some((0.2, self.notice))
         alone = self.rng.choice([self.article, self.stub])
         whole = alone() if self.chance(0.08) else self.wrapped(top + columns + bottom)
+        whole = self.tagged("form", whole) if self.chance(0.04) else whole
         return whole if self.chance(0.05) else f"<html><body>{whole}</body></html>"
 
     def stub(self) -> str:
@@ -76,13 +81,14 @@ class _Typesetter:
         count = self.rng.choice([1, 2, 3, 4, 6, 8, 12, 20])
         body = "".join(self.paragraph() + self.insert() * self.chance(0.25) for _ in range(count))
         body = self.tagged(self.rng.choice(["div", "section"]), body) if self.chance(0.25) else body
-        closing = self.some((0.15, self.share), (0.15, self.comments), (0.1, self.form)) if self.named == 1 else ""
+        closing = self.some((0.2, self.share), (0.25, self.comments), (0.1, self.form)) if self.named == 1 else ""
         return self.part("article", opening + body + closing)
 
     def paragraph(self) -> str:
         link = f' <a href="#">{self.words(1, 3)}</a> {self.words(2, 9)}.' if self.chance(0.25) else ""
         text = _MAIN + (self.words(1, 10) if self.terse else escape(self.rng.choice(self.texts))) + link
-        return f"{text}<br>" if self.paragraph_tag == "br" else self.tagged(self.paragraph_tag, text)
+        paragraph = f"{text}<br>" if self.paragraph_tag == "br" else self.tagged(self.paragraph_tag, text)
+        return self.tagged(self.paragraph_box, paragraph) if self.paragraph_box else paragraph
 
     def insert(self) -> str:
         """What may stand between an article's paragraphs. Furniture does only where the markup can tell it apart."""
@@ -132,6 +138,11 @@ class _Typesetter:
     def advert(self) -> str:
         return self.part("advert", self.link(12) if self.chance(0.3) else self.blurb())
 
+    def unmarked(self) -> str:
+        """Prose that only its place outside a marked article tells from the article's."""
+        texts = self.rng.choices(self.texts, k=self.rng.randint(1, 3))
+        return self.tagged("div", "".join(self.tagged("p", escape(text)) for text in texts))
+
     def heading(self) -> str:
         return self.tagged(self.rng.choice(["h2", "h3", "h4"]), self.words(1, 3)) * self.chance(0.6)
 
@@ -156,6 +167,8 @@ class _Typesetter:
         tags, names = (choices.split() for choices in _PARTS[kind])
         tag = self.rng.choice(tags) if self.chance(self.semantic) else self.rng.choice(["div"] * 8 + ["section"])
         name = self.rng.choice(names) if self.chance(self.named) else ""
+        if self.cells:
+            return f'<table><tr><td class="{name}">{content}</td></tr></table>'
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def wrapped(self, content: str, tag: str = "div") -> str:

@@ -84,7 +84,7 @@ def fit(
     bag_widths: Sequence[int],
     *,
     hidden: int = 24,
-    steps: int = 400,
+    steps: int = 500,
     batch_size: int = 24,
     rate: float = 0.02,
     seed: int = 0,
