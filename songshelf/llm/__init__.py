@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training a language model. Nothing else in the library imports them.
 
-Documents are rows with a ``doc_id`` and a ``text``. Operators that judge each row by itself return their input with
+Documents are rows with a ``doc_id`` and a ``text``. Operators that assess each row by itself return their input with
 columns added, replacing any of the same name. Operators that relate rows to each other return a table of their own.
 
 The code that runs in tasks travels with them, so executors need numpy, PyArrow, xxhash and tokenizers but not this

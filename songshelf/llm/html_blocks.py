@@ -26,6 +26,8 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits, and eight are already beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Tags, and words in class, id and role, that mark a page's furniture and its article.
@@ -68,7 +70,7 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space as single spaces. Any text parses."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.blocks
 

@@ -74,8 +74,8 @@ def fingerprint_documents(spark: SparkSession, documents: str, output: str, cell
 def filter_urls(spark: SparkSession, pages: str, labelled: str, output: str, threshold: float = 0.5) -> None:
     """Learn from a table of ``url`` and ``blocked``, and write the allowed ``pages.parquet`` with their scores."""
     model = urls.train(_read(spark, labelled, "url", "blocked"))
-    judged = urls.judge(_read(spark, pages, "url"), model, threshold=threshold)
-    _publish(output, pages=judged.where("verdict = 'allow'"))
+    assessed = urls.assess(_read(spark, pages, "url"), model, threshold=threshold)
+    _publish(output, pages=assessed.where("verdict = 'allow'"))
 
 
 def extract_main_text(spark: SparkSession, pages: str, output: str) -> None:

@@ -5,7 +5,7 @@ A document goes as soon as one rule rejects it, so the order of the rules decide
 rules and limits follow Rae et al. (2021), without those that hold only for English.
 
 Odd rows: a null or empty text has no words, so all its counts are 0 and it has too few words. Long texts are read
-whole. Every row is judged by itself, repeated or not. No rows give no rows, and leave the rules in their given order.
+whole. Every row is assessed by itself, repeated or not. No rows give no rows, and leave the rules in their given order.
 """
 
 import re
@@ -169,13 +169,13 @@ def apply_cascade(
     ``measures`` names counts of ``Text`` to add as columns. Those are worked out for every row, rejected or not.
     """
 
-    def judge(raw: bytes) -> tuple:
+    def assess(raw: bytes) -> tuple:
         measured = Text(raw)
         rejected_by = next((rule.__name__ for rule in cascade if rule(measured)), None)
         return *(getattr(measured, name) for name in measures), rejected_by is None, rejected_by
 
     fields = ", ".join([*(f"{name} long" for name in measures), "kept boolean", "rejected_by string"])
-    return with_fields(docs, over_texts(lambda texts: list(map(judge, texts)), text, fields))
+    return with_fields(docs, over_texts(lambda texts: list(map(assess, texts)), text, fields))
 
 
 def keep_passing(docs: DataFrame, cascade: Sequence[Rule], *, text: str = "text") -> DataFrame:

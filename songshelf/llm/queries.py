@@ -51,14 +51,14 @@ SOURCE_TARGETS_SQL = r"""
     FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source"""
 
 
-def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all quality rules keep it."""
     docs = read_documents(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.apply_cascade(docs, quality.order_rules(docs), measures=counts)
+    assessed = quality.apply_cascade(docs, quality.order_rules(docs), measures=counts)
     words = F.col("n_words")
     base_failed = (words < quality.MIN_WORDS) | (100 * F.col("n_repeat_words") > quality.MAX_REPEAT_PERCENT * words)
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+    return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 TEXT_COUNTS_SQL = r"""

@@ -2,7 +2,7 @@
 
 Parsing, features, training and scoring all use built-in functions only.
 
-Odd rows: a URL that is null or has no ``://`` has an empty host and path, fits no rule, and is judged by the trees like
+Odd rows: a URL that is null or has no ``://`` has an empty host and path, fits no rule, and is scored by the trees like
 any other. Examples without a label teach nothing, repeated ones teach twice, and with no examples the trees allow
 everything. Of two rules of one length, the longer host wins, and then ``block``. No rows give no rows.
 """
@@ -54,7 +54,7 @@ def train(
     return UrlModel(boosting.fit(_featured(examples, suffixes), names, "blocked", trees=trees, depth=depth), suffixes)
 
 
-def judge(
+def assess(
     pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), *, url: str = "url", threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits, the ``verdict`` and the trees' ``block_score``.

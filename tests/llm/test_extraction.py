@@ -48,6 +48,7 @@ def test_blocks_are_visible_text_with_references_decoded():
         <p>one\n\t two&nbsp;<br>three<p hidden>no<div style="display: none"><p>no</div><svg><title>no</title></svg>
         <table><tr><td>1<td>2 < 3</table></i></div><select><option>no</select><![if x]>end"""
     assert texts_of(markup) == ["a bc&lt;é", "one two", "three", "1", "2 < 3", "end"]
+    assert texts_of(f"&#{'0' * 5_000}65;&#{'9' * 5_000};") == ["A\N{REPLACEMENT CHARACTER}"]
 
 
 def test_markup_labels_the_article_without_its_furniture():

@@ -18,10 +18,10 @@ SPOILED = {
 
 
 def test_counts_equal_sql_and_verdicts_follow_the_labels(spark, data_dir):
-    judged = queries.judge_quality(spark, data_dir)
-    assert "Exchange" not in physical_plan(judged)
-    assert rows(judged.drop("kept")) == run_sql(queries.TEXT_COUNTS_SQL, data_dir)
-    verdicts = {doc_id: (failed, kept) for doc_id, failed, kept in rows(judged, "doc_id", "base_failed", "kept")}
+    assessed = queries.assess_quality(spark, data_dir)
+    assert "Exchange" not in physical_plan(assessed)
+    assert rows(assessed.drop("kept")) == run_sql(queries.TEXT_COUNTS_SQL, data_dir)
+    verdicts = {doc_id: (failed, kept) for doc_id, failed, kept in rows(assessed, "doc_id", "base_failed", "kept")}
     assert (True, True) not in verdicts.values()
     labels = run_sql("SELECT doc_id, quality = 1 FROM labels", data_dir)
     assert [doc_id for doc_id, good in labels if verdicts[doc_id] == (False, not good)] == []
@@ -35,8 +35,8 @@ def test_counts_worked_out_by_hand():
 
 def test_each_rule_rejects_its_junk_and_the_order_changes_no_verdict(spark):
     docs = documents(spark, [*SPOILED.values(), CLEAN, prose(50, seed=0)])
-    judged = quality.apply_cascade(docs, quality.RULES)
-    assert [rule for _, rule in rows(judged, "doc_id", "rejected_by")] == [*SPOILED, None, None]
+    assessed = quality.apply_cascade(docs, quality.RULES)
+    assert [rule for _, rule in rows(assessed, "doc_id", "rejected_by")] == [*SPOILED, None, None]
     assert rows(quality.keep_passing(docs, quality.RULES[::-1]), "doc_id") == [(7,), (8,)]
 
 
@@ -64,10 +64,10 @@ def test_a_slow_rule_is_measured_and_spared_the_rejected_documents(spark):
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     cascade = quality.order_rules(docs)
-    judged = quality.apply_cascade(docs, cascade, measures=["n_words"])
+    assessed = quality.apply_cascade(docs, cascade, measures=["n_words"])
     kept = [(None, 70), (5, 60_000), (6, 80), (6, 80), (7, 80)]
-    assert rows(judged.where("kept"), "doc_id", "n_words") == kept
-    assert rows(judged.where("NOT kept"), "doc_id", "n_words") == [(-9, 5), (1, 0), (2, 0), (3, 0), (4, 3)]
+    assert rows(assessed.where("kept"), "doc_id", "n_words") == kept
+    assert rows(assessed.where("NOT kept"), "doc_id", "n_words") == [(-9, 5), (1, 0), (2, 0), (3, 0), (4, 3)]
     assert rows(quality.keep_passing(docs, cascade), "doc_id", "kept") == [(doc_id, "mine") for doc_id, _ in kept]
     nothing = documents(spark, [])
     assert quality.order_rules(nothing) == list(quality.RULES) and quality.apply_cascade(nothing, cascade).isEmpty()

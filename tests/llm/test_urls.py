@@ -38,9 +38,9 @@ def untaught(spark):
 
 
 def test_trees_learn_which_urls_to_block_without_python_in_tasks(spark):
-    judged = urls.judge(labelled(spark, 500, seed=1), urls.train(labelled(spark, 1_500, seed=0), trees=6))
-    assert "EvalPython" not in physical_plan(judged)
-    outcomes = Counter(rows(judged, "verdict", "blocked"))
+    assessed = urls.assess(labelled(spark, 500, seed=1), urls.train(labelled(spark, 1_500, seed=0), trees=6))
+    assert "EvalPython" not in physical_plan(assessed)
+    outcomes = Counter(rows(assessed, "verdict", "blocked"))
     assert outcomes["block", True] + outcomes["allow", False] >= 490 and outcomes["block", True] > 150
 
 
@@ -74,8 +74,8 @@ def test_the_longest_fitting_rule_wins_on_odd_rows(spark, untaught):
         None: ("", "", None, "allow"),
     }
     pages = with_clashes(spark.createDataFrame(enumerate([*cases, None]), "suffix int, url string"))
-    judged = urls.judge(pages, untaught, RULES)
-    found = [row[1:] for row in rows(judged, "suffix", "host", "path", "rule", "verdict")]
+    assessed = urls.assess(pages, untaught, RULES)
+    found = [row[1:] for row in rows(assessed, "suffix", "host", "path", "rule", "verdict")]
     assert found == [*cases.values(), cases[None]]
-    assert set(rows(judged, "row", "`a.b`")) == {("mine", "mine")}
-    assert urls.judge(pages.limit(0), untaught).isEmpty()
+    assert set(rows(assessed, "row", "`a.b`")) == {("mine", "mine")}
+    assert urls.assess(pages.limit(0), untaught).isEmpty()
