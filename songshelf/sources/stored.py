@@ -18,12 +18,13 @@ from songshelf.sources import files
 _MARKER = "_PUBLISHED"
 _CHANGES = "-changes"
 _VERSION_NAME = re.compile(rf"v(\d{{8}})({_CHANGES})?")
+_last_numbers: dict[str, int] = {}
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, only_changes: bool = False) -> Iterator[str]:
     """A new path to write to. It is published when the block ends without an error."""
-    number = max((int(version[1]) for version in _versions(spark, folder)), default=0) + 1
+    number = _last_numbers[folder] = _last_number(spark, folder) + 1
     path = files.child(folder, f"v{number:08d}{_CHANGES if only_changes else ''}")
     yield path
     files.create_file(spark, files.child(path, _MARKER))
@@ -77,6 +78,17 @@ class KeyedTable:
             self.read(spark, store).write.parquet(path)
 
 
+def _last_number(spark: SparkSession, folder: str) -> int:
+    """A stream writes version after version, so the folder is listed only if someone else has written there since."""
+
+    def taken(number: int) -> bool:
+        return any(files.exists(spark, files.child(folder, f"v{number:08d}{ending}")) for ending in (_CHANGES, ""))
+
+    if (own := _last_numbers.get(folder)) and taken(own) and not taken(own + 1):
+        return own
+    return max((int(version[1]) for version in _versions(spark, folder)), default=0)
+
+
 def _versions(spark: SparkSession, folder: str) -> list[re.Match]:
     return [match for name in files.list_names(spark, folder) if (match := _VERSION_NAME.fullmatch(name))]
 
