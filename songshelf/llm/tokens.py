@@ -5,6 +5,7 @@ fast. It gets only ordinary texts, on which the two libraries agree; all others
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from functools import cache
 
@@ -14,8 +15,10 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# How byte-level tokenizers split a text before they merge.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split a text before they merge. They also split off the last character of a run of white
+# space; that is done apart, because a pattern that looks ahead needs a much slower engine.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_BEFORE_LAST_SPACE = re.compile(r"(?<=\s)(?=\s\S)", re.ASCII)
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_SPELLING = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
@@ -64,7 +67,12 @@ def _quick_encoder(model: dict) -> Callable[[str], np.ndarray]:
     ranks = {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(spelled)}
     merger = tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
     ids = np.array([model["vocab"][token] for token in spelled], "<u4")
-    return lambda text: ids[merger.encode_to_numpy(text, disallowed_special=())]
+
+    def encode(text: str) -> np.ndarray:
+        parts = _BEFORE_LAST_SPACE.split(text) if b"  " in text.encode().translate(_SPACE_OR_NOT) else [text]
+        return ids[np.concatenate([merger.encode_to_numpy(part, disallowed_special=()) for part in parts])]
+
+    return encode
 
 
 def _is_ordinary(text: str) -> bool:

@@ -17,7 +17,7 @@ from songshelf.llm import packing, queries, tokens
 from tests.helpers import in_order, rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, run_sql
 
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\x1c", "\x85", "'s", "'", ",", ".", "<|endoftext|>"]
+TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\v", "\xa0", "\u2003", "\x1c", "\x85", "'s", "'", ",", ".", "<|endoftext|>"]
 TRICKY += ["the", " Word", "é", "ß", "×", "漢", "𝄞", "12", "\u0301", "\xad", "\x00"]
 
 
