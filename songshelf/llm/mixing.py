@@ -75,7 +75,7 @@ def plan_mix(
     if fan_in < 2:
         raise ValueError(f"bucket_docs must be at least {2 * cube.LANDING_UNITS}")
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sizes = materialize(docs.select(_identity().alias("identity"), "source", size.alias("size")).distinct())
+    sizes = materialize(docs.select(_identity().alias("identity"), "doc_id", "source", size.alias("size")).distinct())
     targets = source_targets(sizes, weights, share, max_repeats)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -90,7 +90,7 @@ def plan_mix(
 
     copies = (F.col("whole") + F.col("chance")).cast("int")
     return reduce(DataFrame.unionByName, settled).select(
-        "identity.doc_id",
+        "doc_id",
         "size",
         "source_size",
         "target",
@@ -110,7 +110,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("source", F.isnull("source"), "text").alias("content"))
+    return F.concat_ws(":", F.hex(F.xxhash64("source", F.isnull("source"), "text")), "doc_id")
 
 
 def _with_source_values(rows: DataFrame, table: DataFrame) -> DataFrame:

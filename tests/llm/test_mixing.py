@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songshelf.llm import cube, mixing, queries
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows, settings
 from tests.llm.corpus import documents, odd_documents, run_sql
 
 
@@ -67,6 +67,14 @@ def test_odd_rows_count_once_and_keep_their_columns(spark):
     assert Counter(rows(mixed, "doc_id", "copies")) == {(doc_id, "mine"): 2 for doc_id in sizes if doc_id != 3}
 
 
+def test_the_texts_are_shuffled_once(spark, data_dir):
+    docs = queries.read_documents(spark, data_dir)
+    plan = queries.standard_mix(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        of_texts_and_of_plan = physical_plan(mixing.apply_mix(docs, plan)).count("Exchange")
+    assert of_texts_and_of_plan == 2
+
+
 def test_no_documents_give_no_mix(spark):
     docs = documents(spark, [])
     assert mixing.apply_mix(docs, queries.standard_mix(docs)).isEmpty()
