@@ -75,7 +75,7 @@ def plan_mix(
     if fan_in < 2:
         raise ValueError(f"bucket_docs must be at least {2 * cube.LANDING_UNITS}")
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sizes = materialize(docs.select(_identity().alias("identity"), "doc_id", "source", size.alias("size")).distinct())
+    sizes = materialize(docs.groupBy(_identity().alias("identity"), "doc_id", "source").agg(F.max(size).alias("size")))
     targets = source_targets(sizes, weights, share, max_repeats)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
