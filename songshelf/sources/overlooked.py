@@ -15,6 +15,8 @@ from songshelf.sources.scratch import materialize
 
 # What Spark, Hadoop and this library leave beside the files that they write.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_PUBLISHED|_temporary|_spark_metadata|\..+\.crc")
+# Spark hides a name that starts with a dot, or with an underscore unless it looks like a partition.
+_HIDDEN = re.compile(r"/\.|/_[^/=]*/")
 _ENTRY = pa.schema({"below": pa.string(), "is_folder": pa.bool_()})
 _TEXT = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "text": pa.string()})
 
@@ -34,7 +36,7 @@ def read_overlooked(spark: SparkSession, path: str) -> DataFrame:
             own, entries = file_system.get_file_info(root + below), []
             for found in [own] if own.is_file else file_system.get_file_info(fs.FileSelector(own.path)):
                 name = found.path.removeprefix(root)
-                wanted = not found.is_file or found.size == 0 or re.search("/[_.]", f"{name}/{found.base_name}")
+                wanted = not found.is_file or found.size == 0 or _HIDDEN.search(f"{name}/{found.base_name}/")
                 if wanted and not _BOOKKEEPING.fullmatch(found.base_name):
                     entries.append({"below": name, "is_folder": not found.is_file})
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)

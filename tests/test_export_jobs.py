@@ -167,12 +167,12 @@ def test_a_snapshot_loses_no_attribute_under_the_sites_own_names(spark, tmp_path
 def test_no_file_is_passed_over_and_clashing_attributes_get_columns(spark, tmp_path, out, layout):
     folder = tmp_path / "export"
     (folder / "_later").mkdir(parents=True)
-    for number, name in enumerate(["a.json", "_b.json", "_later/c.json"]):
+    for number, name in enumerate(["a.json", "_b.json", "_later/c.json", "_page=2.json"]):
         (folder / name).write_text(json.dumps(resource(ITEM, f"i{number}", title="A", Title="B", ID=number)) + "\n")
     for name in ("empty.json", "_SUCCESS"):
         (folder / name).touch()
     jobs.export_items(spark, str(folder), str(out), layout)
-    expected = [(f"i{number}", "A", "B", str(number)) for number in range(3)]
+    expected = [(f"i{number}", "A", "B", str(number)) for number in range(4)]
     assert pick(read_csv(out, "items.csv"), "id", "title", "Title_2", "ID_2") == expected
     assert pick(read_parquet(out, "rejects.parquet"), "shape", "url") == [("blank", f"file:{folder}/empty.json")]
 
