@@ -9,8 +9,8 @@ A comparison first estimates the similarity from the packed signatures, and read
 Tiles send on only links that join two groups, so links stay fewer than members.
 
 Odd rows: a text that is null or has no words has no shingles and is a group by itself. Long texts are read whole. Rows
-with one ``doc_id`` are one document, for which the text with the least hash stands. Rows without an id cannot be named
-in a group and are left out. Other columns play no part. No rows give no rows.
+that agree in ``doc_id`` and ``text`` are one document. Different texts under one id are different documents, ordered by
+their hashes. A null id comes after all others. Other columns play no part. No rows give no rows.
 """
 
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from songshelf.functions.columns import quoted
+from songshelf.functions.columns import quoted, record
 from songshelf.llm.frames import over_texts, spare_name, with_fields
 from songshelf.llm.minhash import MinHasher
 from songshelf.operators.graphs import connected_components
@@ -46,45 +46,46 @@ class _Test(NamedTuple):
 def near_duplicate_groups(
     docs: DataFrame, *, percent: int = 80, hasher: MinHasher | None = None, block_shingles: int = 1 << 18
 ) -> DataFrame:
-    """Per integer ``doc_id``: ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
+    """Per document: its integer ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    The component is named by the least id that links reach, and only that document is kept. ``identity`` follows, for
+    ``keep_originals`` to join on.
 
     Documents are linked if their sets, by default of five-word shingles, have ``percent`` or more of their union in
     common. A tile holds two blocks of about ``block_shingles``; that changes the cost, never the result.
     """
     hasher = hasher or MinHasher.for_similarity(percent / 100)
     test = _Test(hasher, percent)
-    named = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), "text"
-    )
+    named = docs.select(_identity().alias("identity"), "text")
     sketches = materialize(with_fields(named, _sketch(hasher)).drop("text"))
-    chosen = sketches.groupBy("doc_id").agg(F.min(F.struct("version", "set_key", "n_shingles")).alias("chosen"))
-    documents = chosen.select("doc_id", "chosen.*")
-    originals = materialize(
-        documents.where(F.col("n_shingles") > 0)
-        .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version"), F.count("*").alias("n"))
-    )
+    originals = _distinct_sets(sketches)
 
     members = materialize(_bucket_members(sketches, originals))
-    sets = materialize(_full_sets(named, sketches, members, hasher))
+    sets = materialize(_full_sets(named, _signatures(sketches, originals, members), hasher))
     groups = materialize(connected_components(_confirmed(_leader_tiles(members, block_shingles), sets, test)))
     unsettled = materialize(_unsettled_members(members, groups))
     if not unsettled.isEmpty():
         tiles = _bucket_tiles(_without_loners(unsettled, sets, test, block_shingles), block_shingles)
         groups = connected_components(_confirmed(tiles, sets, test).union(groups.select("node", "component")))
-    return _label_documents(documents, originals, materialize(groups))
+    return _label_documents(sketches, originals, materialize(groups))
 
 
 def keep_originals(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row, with all its columns, for each group that ``near_duplicate_groups`` found in these documents."""
-    rank = spare_name(docs, "rank")
-    ranked = docs.withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy(_version())))
-    kept = ranked.where(F.col(rank) == 1).join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    identity = spare_name(docs, "identity")
+    wanted = groups.where("kept").select(F.col("identity").alias(identity))
+    kept = docs.withColumn(identity, _identity()).dropDuplicates([identity]).join(wanted, identity, "left_semi")
     return kept.select(*map(quoted, docs.columns))
 
 
-def _version() -> Column:
-    return F.xxhash64("text")
+def _identity() -> Column:
+    """Tells documents apart and orders them. No field is null, so it also serves as a join key."""
+    doc_id = F.col("doc_id").cast("long")
+    return record(unnamed=doc_id.isNull(), doc_id=F.coalesce(doc_id, F.lit(0)), version=F.xxhash64("text"))
+
+
+def _doc_id(identity: Column) -> Column:
+    return F.when(~identity["unnamed"], identity["doc_id"])
 
 
 def _sketch(hasher: MinHasher) -> Column:
@@ -99,40 +100,50 @@ def _sketch(hasher: MinHasher) -> Column:
     return over_texts(sketch, "text", "n_shingles long, set_key binary, bands array<long>, signature binary")
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Per set that is not empty: its first document, its ``n`` rows, and a ``node`` number, fixed by being written."""
+    by_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_key")
+    firsts = by_set.agg(F.min("identity").alias("identity"), F.count("*").alias("n"))
+    return materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _bucket_members(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """The members of all buckets with more than one. The most copied leads, since edits are likely made from it."""
-    key = ["doc_id", "version"]
-    distinct = sketches.select(*key, "n_shingles", "bands").dropDuplicates(key).join(originals, key)
-    entries = distinct.select(*key, "n_shingles", "n", F.explode("bands").alias("bucket"))
+    distinct = sketches.select("identity", "n_shingles", "bands").dropDuplicates(["identity"])
+    entries = distinct.join(originals, "identity").select("node", "n_shingles", "n", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.max_by("doc_id", F.shiftleft("n", 24) + F.pmod("version", F.lit(1 << 24))).alias("leader"),
+        F.max_by("node", F.shiftleft("n", 24) + F.pmod(F.xxhash64("node"), F.lit(1 << 24))).alias("leader"),
         F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
         F.count("*").alias("members"),
     )
     return lookup(entries.drop("n"), buckets.where(F.col("members") > 1), "bucket", "inner")
 
 
-def _full_sets(named: DataFrame, sketches: DataFrame, members: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The signature and all shingles of the documents that share a bucket. No other text is shingled again."""
-    key = ["doc_id", "version"]
-    wanted = sketches.select(*key, "signature").join(members.select(*key).distinct(), key).distinct()
-    texts = named.join(wanted, key).dropDuplicates(key)
+def _signatures(sketches: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
+    """The first document and the packed signature of each set that shares a bucket."""
+    wanted = originals.join(members.select("node").distinct(), "node").select("identity", "node")
+    return sketches.select("identity", "signature").join(wanted, "identity").distinct()
+
+
+def _full_sets(named: DataFrame, signatures: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Each signature with all the shingles of its set. No other text is shingled again."""
+    texts = named.join(signatures, "identity").dropDuplicates(["identity"])
     shingles = over_texts(lambda batch: list(map(hasher.shingles, batch)), "text", "array<long>")
-    return texts.select("doc_id", "signature", shingles.alias("shingles"))
+    return texts.select("node", "signature", shingles.alias("shingles"))
 
 
 def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles that set each leader against one block of all who follow it in any bucket."""
-    pairs = members.where(F.col("doc_id") != F.col("leader")).select("leader", "doc_id", "n_shingles").distinct()
+    pairs = members.where(F.col("node") != F.col("leader")).select("leader", "node", "n_shingles").distinct()
     sizes = pairs.groupBy("leader").agg(_blocks(F.lit(True), block_shingles).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    followers = lookup(pairs, sizes, "leader", "inner").select(F.array("leader", block).alias("tile"), "doc_id")
-    sides = F.array(_side(F.col("tile")[0], True, False), _side(F.col("doc_id"), False, True))
-    return followers.select("tile", F.inline(sides)).distinct().withColumn("group", F.col("doc_id"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    followers = lookup(pairs, sizes, "leader", "inner").select(F.array("leader", block).alias("tile"), "node")
+    sides = F.array(_side(F.col("tile")[0], True, False), _side(F.col("node"), False, True))
+    return followers.select("tile", F.inline(sides)).distinct().withColumn("group", F.col("node"))
 
 
-def _side(doc_id: Column, asks: bool, answers: bool) -> Column:
-    return F.struct(doc_id.alias("doc_id"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+def _side(node: Column, asks: bool, answers: bool) -> Column:
+    return F.struct(node.alias("node"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
 
 
 def _blocks(counted: Column, block_shingles: int) -> Column:
@@ -144,11 +155,11 @@ def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of buckets with the very same followers, one is enough.
     """
-    followers = members.where((F.col("members") > 2) & (F.col("doc_id") != F.col("leader")))
-    labelled = lookup(followers, groups.withColumnRenamed("node", "doc_id"), "doc_id").select(
-        "bucket", "doc_id", "n_shingles", "weight", F.coalesce("component", "doc_id").alias("group")
+    followers = members.where((F.col("members") > 2) & (F.col("node") != F.col("leader")))
+    labelled = lookup(followers, groups, "node").select(
+        "bucket", "node", "n_shingles", "weight", F.coalesce("component", "node").alias("group")
     )
-    who = F.bit_xor(F.xxhash64("doc_id")).alias("who")
+    who = F.bit_xor(F.xxhash64("node")).alias("who")
     parts = labelled.groupBy("bucket", "group").agg(F.count("*").alias("n"), who)
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "group"))["group"].alias("largest"), F.bit_xor("who").alias("who"), F.count("*").alias("n")
@@ -167,13 +178,13 @@ def _without_loners(unsettled: DataFrame, sets: DataFrame, test: _Test, block_sh
     crowd = unsettled.where(oversized)
     if crowd.isEmpty():
         return unsettled
-    held = sets.join(crowd, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id").agg(F.count("*").alias("own"))
+    held = sets.join(crowd, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where(F.col("holders") == 1).groupBy("node").agg(F.count("*").alias("own"))
     smallest = crowd.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
     hopeful = test.passes(shared, F.col("n_shingles"), F.greatest("smallest", shared))
-    staying = lookup(lookup(crowd, own, "doc_id"), smallest, "bucket").where(hopeful).select(*unsettled.columns)
+    staying = lookup(lookup(crowd, own, "node"), smallest, "bucket").where(hopeful).select(*unsettled.columns)
     return materialize(unsettled.where(~oversized).unionByName(staying))
 
 
@@ -186,13 +197,13 @@ def _bucket_tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
         (_blocks(F.lit(True), block_shingles) == 1).alias("small"),
     )
     sized = lookup(unsettled, sizes.where(F.col("outer") > 0), "bucket", "inner")
-    outer, small, lot = F.col("outer"), F.col("small"), F.xxhash64("doc_id")
+    outer, small, lot = F.col("outer"), F.col("small"), F.xxhash64("node")
     block = F.when(small, 0).when(inside, outer + F.pmod(lot, "inner")).otherwise(F.pmod(lot, outer))
     partners = F.when(small | inside, outer).otherwise(outer + F.col("inner"))
     paired = sized.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
     return paired.select(
         F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
-        "doc_id",
+        "node",
         (~inside & (F.col("block") <= F.col("partner"))).alias("asks"),
         (F.col("block") >= F.col("partner")).alias("answers"),
         "group",
@@ -200,13 +211,13 @@ def _bucket_tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _confirmed(tiles: DataFrame, sets: DataFrame, test: _Test) -> DataFrame:
-    filled = lookup(tiles, sets, "doc_id", "inner")
+    filled = lookup(tiles, sets, "node", "inner")
     return filled.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, test), "src long, dst long")
 
 
 def _link_tile(tile: pa.Table, test: _Test) -> pa.Table:
     """Links from members that ask to members that answer: just enough to join every two groups that have one."""
-    ids, groups = tile["doc_id"].to_numpy(), tile["group"].to_numpy().copy()
+    ids, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
     answers = tile["answers"].to_numpy().copy()
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
     sizes, shared, n_shared, marks = _shared_shingles(tile["shingles"].combine_chunks())
@@ -239,11 +250,16 @@ def _shared_shingles(sets: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray],
     return sizes, np.split(numbers[is_shared], ends[:-1]), np.diff(ends, prepend=0), np.zeros(len(holders), bool)
 
 
-def _label_documents(documents: DataFrame, originals: DataFrame, groups: DataFrame) -> DataFrame:
-    least = groups.groupBy("component").agg(F.min("node").alias("least"))
+def _label_documents(sketches: DataFrame, originals: DataFrame, groups: DataFrame) -> DataFrame:
+    least = originals.join(groups, "node").groupBy("component").agg(F.min("identity").alias("least"))
     by_node = lookup(groups, least, "component", "inner").select("node", "least")
-    by_set = lookup(originals.select("set_key", F.col("doc_id").alias("node")), by_node, "node")
-    component = F.coalesce("least", "node", "doc_id")
+    by_set = originals.join(by_node, "node", "left").select("set_key", F.coalesce("least", "identity").alias("first"))
+    documents = sketches.select("identity", "set_key", "n_shingles").distinct()
+    own, first = F.col("identity"), F.coalesce("first", "identity")
     return lookup(documents, by_set, "set_key").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        _doc_id(own).alias("doc_id"),
+        "n_shingles",
+        _doc_id(first).alias("component_id"),
+        (own == first).alias("kept"),
+        "identity",
     )

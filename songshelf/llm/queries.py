@@ -124,7 +124,7 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), percent=85)
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), percent=85).drop("identity")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

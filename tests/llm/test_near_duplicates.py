@@ -62,7 +62,7 @@ def test_a_loose_crowd_chains_and_borderline_pairs_are_exact_in_any_tiles(spark,
     rng.shuffle(texts)
     docs = documents(spark, texts)
     groups = near_duplicates.near_duplicate_groups(docs, percent=percent, block_shingles=block_shingles)
-    assert rows(groups) == all_pairs_groups(dict(enumerate(texts)), percent)
+    assert rows(groups.drop("identity")) == all_pairs_groups(dict(enumerate(texts)), percent)
 
 
 def test_large_tight_and_templated_groups_are_settled_without_tiles_of_pairs(spark, monkeypatch):
@@ -83,12 +83,26 @@ def test_large_tight_and_templated_groups_are_settled_without_tiles_of_pairs(spa
     assert sum(places) < 20 * 3_000
 
 
+def test_no_text_or_link_is_lost_to_a_null_or_reused_id(spark):
+    first, second, third, fourth = (prose(100, seed) for seed in range(4))
+    texts = [(5, first), (5, second), (7, first + " x"), (8, second + " x"), (None, first + " y")]
+    texts += [(None, third), (None, third), (None, third + " x"), (None, fourth), (0, fourth)]
+    docs = documents(spark, [(*row, "en", "a") for row in texts])
+    groups = near_duplicates.near_duplicate_groups(docs)
+    dropped = rows(groups.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(None, None), (None, 0), (None, 5), (7, 5), (8, 5)]
+    kept = rows(near_duplicates.keep_originals(docs, groups), "doc_id", "text")
+    assert kept[0] in [(None, third), (None, third + " x")]
+    assert kept[1:] == sorted([(0, fourth), (5, first), (5, second)])
+
+
 def test_odd_rows_and_no_rows(spark):
     more = [(10, LONG_TEXT + " end", "", ""), (11, "one text", "", ""), (11, "another text", "", "")]
     docs = with_clashes(documents(spark, ODD_ROWS + more))
     groups = near_duplicates.near_duplicate_groups(docs)
-    assert rows(groups) == all_pairs_groups({row[0]: row[1] for row in ODD_ROWS + more if row[0] is not None})
+    named = all_pairs_groups({row[0]: row[1] for row in ODD_ROWS + more if row[0] is not None})
+    assert rows(groups.drop("identity")) == [(None, 66, None, True), *named, (11, 1, 11, True)]
     kept = near_duplicates.keep_originals(docs, groups)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (-9, 1, 2, 3, 4, 5, 6, 11)]
+    assert rows(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, -9, 1, 2, 3, 4, 5, 6, 11, 11)]
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).isEmpty()

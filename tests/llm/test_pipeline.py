@@ -18,9 +18,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
         assert docs.columns == columns and set(rows(docs, "kept", "score", "size")) == {("mine",) * 3}
         kept.append(Counter(doc_id for (doc_id,) in rows(docs, "doc_id")))
 
-    sound = [5, 6, *range(100, 120)]
-    assert kept[0] == Counter([*sound, None, 6, 7, 200, -9, 201])
-    assert kept[1] == Counter([*sound, None, 6, 7, 200])
+    sound = [None, 5, 6, *range(100, 120)]
+    assert kept[0] == Counter([*sound, 6, 7, 200, -9, 201])
+    assert kept[1] == Counter([*sound, 6, 7, 200])
     assert kept[2] == Counter(sound)
     assert kept[3] == Counter(sound * 2) - Counter([5])
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "")
