@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.columns import quoted
 from songshelf.llm.frames import number_rows, spare_name
+from songshelf.sources.scratch import materialize
 
 # The multiplier of the published algorithm's random number generator.
 _MULTIPLIER = 2862933555777941757
@@ -46,16 +47,19 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", tie_breakers: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, *, key: str = "doc_id", tie_breakers: Sequence[str] = (), lane_rows: int = 1_000_000
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0, in a fixed pseudo-random order.
 
     Slots are counted in 16,384 lanes per shard, so no task sorts a whole shard. Where many rows share a key, such as
-    a host, ``tie_breakers`` name columns that tell them apart, and so spread them over the lanes.
+    a host, ``tie_breakers`` name columns that tell them apart, and so spread them over the lanes. A lane that still
+    has over ``lane_rows`` is split by the input's partitions, which then decide the order of its slots.
     """
     order, lane = [key, *tie_breakers], spare_name(rows, "lane")
     lanes = F.shiftrightunsigned(F.xxhash64(F.lit("lane"), *map(quoted, order)), 64 - _LANE_BITS)
     dealt = rows.withColumns({"shard": shard_of(quoted(key), shards), lane: lanes})
-    return number_rows(dealt, "slot", ["shard"], lane, order).drop(lane)
+    return number_rows(_split_crowded(dealt, lane, lane_rows), "slot", ["shard"], lane, order).drop(lane)
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, *, key: str = "doc_id") -> DataFrame:
@@ -68,3 +72,15 @@ def write_shards(assigned: DataFrame, path: str, *, file_rows: int = 100_000) ->
     """Write a new folder with one ``shard=N`` each. A file holds runs of ``file_rows`` slots, in order."""
     runs = assigned.repartition("shard", F.floor(F.col("slot") / file_rows)).sortWithinPartitions("shard", "slot")
     runs.write.partitionBy("shard").option("maxRecordsPerFile", file_rows).parquet(path)
+
+
+def _split_crowded(dealt: DataFrame, lane: str, lane_rows: int) -> DataFrame:
+    """Give each partition's part of a crowded lane a lane of its own. Those rows are written, so retries agree."""
+    keys, part, columns = ["shard", lane], spare_name(dealt, "part"), list(map(quoted, dealt.columns))
+    crowded = materialize(dealt.groupBy(*keys).count().where(F.col("count") > lane_rows).select(*keys))
+    if crowded.isEmpty():
+        return dealt
+    crowd = materialize(dealt.withColumn(part, F.spark_partition_id()).join(crowded, keys, "left_semi"))
+    rest, widened = dealt.join(crowded, keys, "left_anti"), F.shiftleft(lane, 32)
+    split = crowd.withColumn(lane, widened + F.col(part)).select(*columns)
+    return rest.withColumn(lane, widened).select(*columns).union(split)

@@ -9,7 +9,7 @@ import pytest
 
 from songshelf.llm import queries, sharding
 from tests.helpers import physical_plan, rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, run_sql
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, run_sql, with_clashes
 
 
 def jump_one(key: int, shards: int) -> int:
@@ -57,6 +57,21 @@ def test_written_shards_read_back_in_slot_order(spark, tmp_path):
         assert slots[0] % 40 == 0 and slots == list(range(slots[0], slots[0] + len(slots)))
 
 
+def test_equal_rows_under_one_key_are_numbered_in_many_lanes(spark, monkeypatch):
+    lane_sizes, number_rows = [], sharding.number_rows
+
+    def measuring(frame, name, groups, lane, order):
+        lane_sizes.extend(rows(frame.groupBy(*groups, lane).count(), "count"))
+        return number_rows(frame, name, groups, lane, order)
+
+    monkeypatch.setattr(sharding, "number_rows", measuring)
+    docs = with_clashes(spark.range(3_000, numPartitions=10).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id"))
+    assigned = sharding.assign_shards(docs, 4, lane_rows=200)
+    assert max(lane_sizes) < (110,) and assigned.columns == docs.columns
+    assert_gapless(rows(assigned, "shard", "slot"))
+    assert rows(assigned, "doc_id", "shard") == rows(sharding.assign_shards(docs, 4), "doc_id", "shard")
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     assigned = sharding.assign_shards(docs, 4)
