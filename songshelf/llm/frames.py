@@ -67,9 +67,12 @@ def over_texts(function: Callable[[list[bytes]], Sequence], text: str, returns:
 
 
 def bounded_sample(frame: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows, chosen by their values. They are thinned out first, so few more than that are sorted."""
+    """At most ``rows`` different rows, chosen by their values, so that no group of copies can fill the sample.
+
+    They are thinned out first, so few more than that are shuffled and sorted.
+    """
     chance = draw(*map(quoted, frame.columns))
-    return frame.where(chance < 2 * rows / max(frame.count(), 1)).orderBy(chance).limit(rows)
+    return frame.where(chance < 2 * rows / max(frame.count(), 1)).distinct().orderBy(chance).limit(rows)
 
 
 def number_rows(frame: DataFrame, name: str, groups: Sequence[str], lane: str, order: Sequence[str]) -> DataFrame:
