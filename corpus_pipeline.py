@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group at a similarity of 0.8 or more. Rows without an id go."""
+    """Keep one row, that with the least id, of each group at a similarity of 0.8 or more. Null ids come last."""
     return near_duplicates.keep_originals(docs, near_duplicates.near_duplicate_groups(docs))
 
 
