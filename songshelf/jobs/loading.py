@@ -24,7 +24,7 @@ from songshelf.sources.assets import read_assets
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
 from songshelf.sources.sheets import column_for
-from songshelf.sources.tables import read_input, read_log, read_people, read_terms
+from songshelf.sources.tables import read_full_log, read_input, read_log, read_people, read_terms
 
 
 def resume_batch_load(
@@ -228,7 +228,7 @@ def item_load_report(spark: SparkSession, log: str, output: str, run_date: date)
 
 def load_outcome_log(spark: SparkSession, log: str, output: str) -> None:
     """Write all outcomes as ``outcomes.csv``, one folder per kind, and the failed ones as ``failures.parquet``."""
-    decoded = materialize(outcomes(read_log(spark, log)))
+    decoded = materialize(outcomes(read_full_log(spark, log)))
     with publishing(spark, output) as out:
         out.sheet("outcomes.csv", decoded, partition_by=["kind"])
         out.table("failures.parquet", decoded.where(F.col("outcome") != "ok"))

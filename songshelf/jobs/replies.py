@@ -17,7 +17,7 @@ from songshelf.operators.reshape import stack
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_change_set, read_input, read_log, table_path
+from songshelf.sources.tables import read_change_set, read_full_log, read_input, table_path
 
 LOG = "load_log.parquet"
 
@@ -32,7 +32,7 @@ def log_sender_replies(
     changes, recorded = _read_exchanges(spark, sent, replies)
     entries = reading.as_stored(reading.log_entries(changes, recorded, site))
     with publishing(spark, output) as out:
-        stored = out.earlier(LOG, read_log(spark, log))
+        stored = out.earlier(LOG, read_full_log(spark, log))
         out.table(LOG, stack([stored, entries.join(stored.select("seq").distinct(), "seq", "left_anti")]))
         out.sheet("quarantine.csv", reading.stray_replies(changes, recorded))
         out.sheet("unanswered.csv", reading.unanswered(changes, recorded))

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songshelf.functions.columns import quoted
 from songshelf.functions.json_values import array_length, parse_object, value_at
 from songshelf.functions.lists import join_cell
-from songshelf.operators.skew import first_per_key
+from songshelf.operators.skew import first_per_key, lookup
+from songshelf.sources.scratch import materialize
 
 # What senders write in place of an id when an upload gets no usable answer.
 FAILED_UPLOAD = "UPLOAD FAILED"
 CHILD_KINDS = ("credit", "image")
+# Ends the kind of a delete that takes back a create, as in ``item_undo``.
+UNDO = "_undo"
 
 
 def made_record() -> Column:
@@ -39,6 +43,22 @@ def good_entries(log: DataFrame, *kinds: str) -> DataFrame:
     return log.where(F.col("kind").isin(*kinds) & made_record())
 
 
+def standing_entries(log: DataFrame) -> DataFrame:
+    """The log without the work that a rollback took back, so that a row which returns to the sheet is loaded again.
+
+    All entries that name a deleted record go, and so do the patches that an item got before it was deleted. A delete
+    that failed changes nothing.
+    """
+    deletes = log.where(F.col("kind").endswith(UNDO) & made_record())
+    undone = materialize(deletes.select("seq", "kind", "file_identifier", "new_id"))
+    if undone.isEmpty():
+        return log
+    items = undone.where(F.col("kind") == f"item{UNDO}").groupBy("file_identifier").agg(F.max("seq").alias("_undone"))
+    remaining = lookup(lookup(log, undone.select("new_id").distinct(), "new_id", "left_anti"), items, "file_identifier")
+    outdated = (F.col("kind") == "item_patch") & (F.col("seq") < F.col("_undone"))
+    return remaining.where(~outdated.eqNullSafe(True)).select(*map(quoted, log.columns))
+
+
 def first_made(log: DataFrame, kind: str, by: Sequence[str], *columns: str) -> DataFrame:
     """For each value of ``by``, the ``new_id`` and other ``columns`` of the earliest entry that made it."""
     entries = good_entries(log, kind).select(*by, "seq", "new_id", *columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from songshelf.functions.columns import mapped
 from songshelf.operators.changes import COLUMNS, of_kind, ready_to_send
-from songshelf.operators.load.log import made_record
+from songshelf.operators.load.log import UNDO, made_record
 from songshelf.operators.load.reconciling import TERM_KEY
 from songshelf.operators.reshape import stack
 from songshelf.operators.sheet.indexing import person_postings, term_postings
@@ -55,6 +55,6 @@ def left_over_records(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SIT
 
 def undo_changes(records: DataFrame) -> DataFrame:
     """The deletes as a change set. Their kinds, such as ``item_undo``, keep their replies from counting as creates."""
-    undoing = ready_to_send(of_kind(records.withColumn("kind", F.concat("kind", F.lit("_undo")))))
-    phase = mapped("kind", {f"{kind}_undo": phase for kind, phase in _EARLY_PHASES.items()})
+    undoing = ready_to_send(of_kind(records.withColumn("kind", F.concat("kind", F.lit(UNDO)))))
+    phase = mapped("kind", {kind + UNDO: phase for kind, phase in _EARLY_PHASES.items()})
     return undoing.withColumns({"phase": F.coalesce(phase, F.lit(_LAST_PHASE)), "step": F.lit(1)}).select(*COLUMNS)

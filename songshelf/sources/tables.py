@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songshelf.operators import changes
+from songshelf.operators.load.log import standing_entries
 from songshelf.session import adopt
 from songshelf.sources import files
 from songshelf.sources.numbering import number_records
@@ -81,13 +82,19 @@ def read_people(spark: SparkSession, path: str) -> DataFrame:
     return read_input(spark, path, "site_people", ["id", "title"])
 
 
-def read_log(spark: SparkSession, path: str | None) -> DataFrame:
+def read_full_log(spark: SparkSession, path: str | None) -> DataFrame:
     """A load log with all declared columns. One step's log may leave out those of other steps; no path is no log."""
     if path is None:
         return empty_table(spark, TABLES["load_log"])
     return read_input(spark, path, "load_log", ["seq", "kind", "new_id"], optional=TABLES["load_log"])
 
 
+def read_log(spark: SparkSession, path: str | None) -> DataFrame:
+    """The entries of a load log that still stand: all but the work that a rollback took back."""
+    entries = read_full_log(spark, path)
+    return entries if path is None else standing_entries(entries)
+
+
 def read_list(
     spark: SparkSession, path: str, kind: str | None, needed: Iterable[str], optional: Iterable[str] = ()
 ) -> DataFrame:

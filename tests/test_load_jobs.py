@@ -9,9 +9,22 @@ import pytest
 from songshelf.jobs import loading as jobs
 from songshelf.jobs.replies import LOG, log_sender_replies
 from songshelf.jobs.sheets import clean_catalog_sheet
+from songshelf.operators.load.log import standing_entries
 from songshelf.site import Site
 from songshelf.sources.sheets import MissingColumnsError
-from tests.helpers import at, numbered, pick, read_csv, read_parquet, read_requests, settings, write_csv, write_parquet
+from tests.helpers import (
+    at,
+    numbered,
+    pick,
+    read_csv,
+    read_parquet,
+    read_requests,
+    rows,
+    settings,
+    table,
+    write_csv,
+    write_parquet,
+)
 
 ROW = {
     "fileIdentifier": "k1",
@@ -175,6 +188,37 @@ def test_dropped_rows_or_a_whole_load_are_undone_items_first(spark, tmp_path, lo
     ]
 
 
+def test_a_row_that_returns_after_a_rollback_is_loaded_again(spark, tmp_path, sheet, terms, log):
+    undo, stored, out = tmp_path / "undo", tmp_path / "stored", tmp_path / "out"
+    shortened = write_csv(tmp_path / "shortened.csv", ROW)
+    jobs.roll_back_dropped_rows(spark, shortened, log, str(undo))
+    answers = (
+        {"request_id": request["request_id"], "seq": seq, "http_status": 204}
+        for seq, request in enumerate(read_requests(undo), start=7)
+    )
+    replies = write_parquet(tmp_path / "replies.parquet", "sender_replies", *answers)
+    log_sender_replies(spark, f"{undo}/requests", replies, str(stored), log)
+    jobs.create_item_requests(spark, sheet, terms, str(out), f"{stored}/{LOG}")
+    assert pick(read_requests(out), "file_identifier") == [("k1",), ("k2",)]
+    jobs.roll_back_dropped_rows(spark, shortened, f"{stored}/{LOG}", str(undo))
+    assert read_requests(undo) == []
+
+
+def test_only_confirmed_deletes_take_work_back_and_later_work_stands(spark):
+    def entry(kind, key, new_id=None, http_status=200):
+        return {"kind": kind, "file_identifier": key, "new_id": new_id, "http_status": http_status}
+
+    first_load = [entry("item", "k1", "i1"), entry("credit", "k1", "c1"), entry("child_patch", "k1", "c1")]
+    first_load += [entry("item_patch", "k1"), entry("item", "k2", "i2"), entry("item_patch", "k2")]
+    rollback = [entry("item_undo", "k1", "i1"), entry("credit_undo", "k1", "c1"), entry("item_undo", "k2", None, 500)]
+    second_load = [entry("item", "k1", "i3"), entry("item_patch", "k1"), entry(None, None)]
+    entries = numbered("seq", *first_load, *rollback, *second_load)
+    log = table(spark, "load_log", *entries, entries[6])
+    standing = standing_entries(log)
+    assert standing.columns == log.columns
+    assert rows(standing, "seq") == [(5,), (6,), (9,), (10,), (11,), (12,)]
+
+
 def test_ids_are_put_back_on_the_sheet_step_by_step(spark, tmp_path, terms, log):
     sheet = write_csv(tmp_path / "sheet.csv", {**ROW, "paragraph_id": "typed by hand"})
     jobs.sheet_add_term_ids(spark, sheet, terms, f"{tmp_path}/1", log)
