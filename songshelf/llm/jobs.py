@@ -8,7 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songshelf.llm import extraction, fingerprints, language, licenses, mixing, near_duplicates, packing, quality, urls
+from songshelf.llm import (
+    conversations,
+    extraction,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbors,
+    packing,
+    periodic,
+    quality,
+    urls,
+)
 from songshelf.llm.sharding import assign_shards, write_shards
 from songshelf.sources.outputs import publishing
 from songshelf.sources.sheets import require_columns
@@ -106,6 +119,43 @@ def pack_sequences(
     _publish(output, sequences=packing.build_sequences(pieces, limits))
 
 
+def index_vectors(spark: SparkSession, embeddings: str, output: str, bits: int = 6) -> None:
+    """Write the vector-approximation file of a table of ``vec_id`` and ``embedding`` as ``index.parquet``."""
+    _publish(output, index=neighbors.build_index(_read(spark, embeddings, "vec_id", "embedding"), bits=bits))
+
+
+def find_nearest_vectors(
+    spark: SparkSession,
+    index: str,
+    queries: str,
+    output: str,
+    k: int = 5,
+    metric: str = "inner_product",
+    keep_own_id: bool = False,
+) -> None:
+    """Write the exact ``k`` nearest rows of an index to each ``vec_id`` and ``embedding`` as ``neighbors.parquet``."""
+    pages, asked = _read(spark, index, "cells"), _read(spark, queries, "vec_id", "embedding")
+    _publish(output, neighbors=neighbors.search(pages, asked, k, metric=metric, skip_own_id=not keep_own_id))
+
+
+def collapse_periodic_runs(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_length: int = periodic.MIN_LENGTH,
+    min_repeats: int = periodic.MIN_REPEATS,
+) -> None:
+    """Write ``documents.parquet`` with each looping passage cut down to one period, and the ``runs`` that were cut."""
+    found = periodic.find_runs(_read(spark, documents, "text"), min_length=min_length, min_repeats=min_repeats)
+    _publish(output, documents=found.withColumn("text", found["collapsed"]).drop("collapsed"))
+
+
+def repair_conversations(spark: SparkSession, turns: str, output: str) -> None:
+    """Write the repaired ``conversations.parquet``, and each one's faults and edits as ``report.parquet``."""
+    rows = _read(spark, turns, "conv_id", "turn", "role", "text")
+    _publish(output, conversations=conversations.repair(rows), report=conversations.report_repairs(rows))
+
+
 def _read(spark: SparkSession, path: str, *needed: str) -> DataFrame:
     table = spark.read.parquet(resolve(spark, path))
     require_columns(table, needed, path)

@@ -4,16 +4,20 @@ Beside a query stands, where SQL can state some of its columns, a ``..._SQL`` co
 compare the two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songshelf.llm import extraction, language, licenses, mixing, near_duplicates, packing, quality, sharding
+from songshelf.llm import extraction, language, licenses, mixing, near_duplicates, neighbors, packing, quality, sharding
 from songshelf.llm.frames import utf8
+from songshelf.sources.scratch import materialize
 from songshelf.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 SHARDS = 16
+NEIGHBORS = 5
+QUERY_SPACING = 50
+COMPONENT_SCALE = 256
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "pages"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``embeddings`` table: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``conversations`` table: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan that takes one and a half times all words, by source weights of 5, 2 and 1 in turn."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), share=MIX_SHARE, max_repeats=2)
@@ -131,3 +145,26 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     placed = packing.pack_examples(read_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the greatest inner product, taken exactly in whole 256ths."""
+
+    def whole(component: Column) -> Column:
+        scaled = COMPONENT_SCALE * component.cast("double")
+        return F.when(F.abs(component) < float("inf"), F.floor(scaled))
+
+    vectors = read_embeddings(spark, data_dir).select("vec_id", F.transform("embedding", whole).alias("embedding"))
+    index = materialize(neighbors.build_index(vectors))
+    return neighbors.search(index, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBORS)
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS whole FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    scored AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.whole, v.whole)::BIGINT AS score
+        FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 5"""

@@ -59,6 +59,6 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in ("documents", "pages", "labels"):
+        for name in ("documents", "pages", "labels", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         return in_order(connection.sql(sql).fetchall())
