@@ -1,6 +1,7 @@
 """General helpers for writing column expressions."""
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain, count
 from operator import or_
@@ -36,6 +37,11 @@ def mapped(value: ColumnOrName, mapping: Mapping[str, str | int]) -> Column:
     return F.try_element_at(entries, value)
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """One constant, however many values; ``lit`` would make an expression of each."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def record(**fields: Column | str | int | bool) -> Column:
     """A struct with these fields. Values that are not columns are constants."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

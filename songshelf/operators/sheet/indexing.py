@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import mapped
 from songshelf.functions.lists import join_cell, split_cell
 from songshelf.functions.text import trim
+from songshelf.operators.skew import with_ranges
 from songshelf.site import ROLE_FIELDS, TERM_FIELDS
 
 INDEXED_FIELDS = (*ROLE_FIELDS, *TERM_FIELDS)
 
-# Keys that begin alike are sorted together. The first eight characters of ``item-012-034`` name its box.
-_KEY_RANGE_LENGTH = 8
 # The longest text that Spark can hold in one value.
 _MAX_CELL_BYTES = 2**31 - 16
 
@@ -57,11 +56,11 @@ def person_postings(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def item_lists(mentions: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each value, one row with its distinct items sorted in ``file_identifiers``, and their ``item_count``.
 
-    The items are sorted and joined in ranges of their keys, so a common value is spread over many tasks, and only
-    the finished runs are put end to end. A cell beyond what Spark can hold is an error, never a shorter list.
+    The items are sorted and joined in sampled ranges of their keys, so a common value is spread over many tasks, and
+    only the finished runs are put end to end. A cell beyond what Spark can hold is an error, never a shorter list.
     """
     keys = F.sort_array(F.collect_set("file_identifier")).alias("keys")
-    ranges = mentions.groupBy(*by, F.substring("file_identifier", 1, _KEY_RANGE_LENGTH).alias("range")).agg(keys)
+    ranges = with_ranges(mentions, by, "file_identifier").groupBy(*by, "range").agg(keys)
     runs = ranges.select(*by, "range", join_cell("keys").alias("run"), F.size("keys").alias("items"))
     measured = runs.withColumn("bytes", F.sum(F.octet_length("run") + 1).over(Window.partitionBy(*by)))
     too_long = F.concat_ws(" ", F.lit("Use the long table of index_entries; one cell cannot hold the items of"), *by)

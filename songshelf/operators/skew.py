@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import ColumnOrName, quoted
+from songshelf.functions.columns import ColumnOrName, bind, constant_array, quoted
 from songshelf.session import adopt
 
 Keys = str | Sequence[str]
@@ -17,6 +17,8 @@ Keys = str | Sequence[str]
 # All that this library broadcasts by hand is rows of a few numbers, and at most this many: a few megabytes.
 MAX_BROADCAST_ROWS = 100_000
 _RANKING_LANES = 256
+_MAX_RANGES, _SAMPLES_PER_RANGE = 2_048, 16
+_BAND_BITS = 16
 _FINGERPRINT = ["_key_high", "_key_low"]
 
 
@@ -93,6 +95,43 @@ def top_per_key(rows: DataFrame, by: Keys, order: Sequence[ColumnOrName], count:
     return ranked.drop("_lane")
 
 
+def with_ranges(rows: DataFrame, by: Keys, order: str) -> DataFrame:
+    """Add ``range``, a number that never falls as a key's text ``order`` rises, so that ranges can be sorted apart.
+
+    The ranges are cut where a sample of the distinct rows says that they hold equally many. So a common key gets many,
+    whatever its texts look like, and most others get one. The sample takes a pass, and has a fixed greatest size.
+    """
+    ranges = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    place = F.concat(F.hex(F.xxhash64(*_names(by))), F.lit(":"), F.col(order).cast("string"))
+    slots = rows.select(place.alias("place")).groupBy(F.pmod(F.hash("place"), F.lit(ranges * _SAMPLES_PER_RANGE)))
+    sample = sorted(row[-1] for row in slots.agg(F.min_by("place", F.xxhash64("place"))).dropna().collect())
+    cuts = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    borders, steps = constant_array(cuts, "string"), [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+
+    def cuts_up_to(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(borders, passed + step - 1) <= own, passed + step).otherwise(passed)
+
+        return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
+    return rows.withColumn("range", bind(place, cuts_up_to))
+
+
+def next_after(rows: DataFrame, events: DataFrame, key: str, position: str, name: str) -> DataFrame:
+    """Add ``name``: the least ``position``, a whole number, among the events of the row's key that come after it.
+
+    Rows and events are sorted together in bands of positions, and only the first event of each band leaves it.
+    """
+    marks = events.select(key, position, F.col(position).alias(name)).dropna().distinct()
+    banded = rows.unionByName(marks, allowMissingColumns=True).withColumn("_band", F.shiftright(position, _BAND_BITS))
+    bands_after = Window.partitionBy(key).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    later = banded.groupBy(key, "_band").agg(F.min(F.min(name)).over(bands_after).alias("_later"))
+    rest = Window.partitionBy(key, "_band").orderBy(F.desc(position)).rangeBetween(Window.unboundedPreceding, -1)
+    near = banded.withColumn("_near", F.min(name).over(rest)).where(F.col(name).isNull())
+    found = F.coalesce("_near", "_later").alias(name)
+    return near.join(later, [key, "_band"], "left").select(*map(quoted, rows.columns), found)
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
