@@ -4,23 +4,18 @@ Each file is reduced, where it is read, to its ``asset_path``, ``byte_count``, `
 its signature. Its bytes are never shuffled.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+from songshelf.operators.skew import lookup
 from songshelf.sources import files
+from songshelf.sources.folders import read_every_file
+from songshelf.sources.scratch import materialize
 from songshelf.sources.tables import read_input
 
-_FACTS = "asset_path string, byte_count bigint, sha256 string, head binary"
-_ARROW_FACTS = pa.schema(
-    {"asset_path": pa.string(), "byte_count": pa.int64(), "sha256": pa.string(), "head": pa.binary()}
-)
 _HEAD_BYTES = 8
-_CHUNK_BYTES = 1 << 20
+# Of a manifest with up to this many files, only those are opened. For a longer one the whole folder is read.
+_FEW_FILES = 10_000
 
 
 def read_assets(manifest: DataFrame, path: str, known_as: str | None = None, sizes_only: bool = False) -> DataFrame:
@@ -32,12 +27,8 @@ def read_assets(manifest: DataFrame, path: str, known_as: str | None = None, siz
 
 def facts_from_table(assets: DataFrame) -> DataFrame:
     """The facts of each row of a table of ``asset_path`` and ``content``."""
-    return assets.select(
-        "asset_path",
-        F.octet_length("content").cast("bigint").alias("byte_count"),
-        F.sha2("content", 256).alias("sha256"),
-        F.substring("content", 1, _HEAD_BYTES).alias("head"),
-    )
+    content = F.col("content")
+    return assets.select("asset_path", *(fact.alias(name) for name, fact in _facts(content, F.length(content)).items()))
 
 
 def facts_from_folder(
@@ -46,40 +37,29 @@ def facts_from_folder(
     """The facts of each ``asset_path`` of the manifest that is a file in a shared folder.
 
     A sheet names files as the cataloger's machine sees them, so ``known_as`` is its name for the folder, if that
-    differs. A path that leads out of the folder is not followed.
-
-    The tasks open the named files themselves. Spark's ``binaryFile`` source would first have to list the whole
-    folder in one process, and it hides empty files and names like ``_DSC0001.jpg``.
+    differs. A path that leads out of the folder is not followed. Empty files and names like
+    ``_DSC0001.jpg`` count like any other. With ``sizes_only``, no file is opened.
     """
     spark = manifest.sparkSession
     if not files.is_folder(spark, folder):
         raise NotADirectoryError(folder)
-    location = files.for_arrow(spark, folder)
-    prefix = str(known_as or folder).rstrip("/") + "/"
-
-    # These functions are local so that they are shipped whole to the executors.
-    def inspect(file_system: fs.FileSystem, path: str) -> dict:
-        with file_system.open_input_stream(path, compression=None) as stream:
-            head = stream.read(_HEAD_BYTES)
-            digest = hashlib.sha256(head)
-            while chunk := stream.read(_CHUNK_BYTES):
-                digest.update(chunk)
-        return {"sha256": digest.hexdigest(), "head": head}
-
-    def read_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            names = batch.column(0).to_pylist()
-            found = file_system.get_file_info([f"{root}/{name.removeprefix(prefix)}" for name in names])
-            facts = [
-                {"asset_path": name, "byte_count": file.size, **({} if sizes_only else inspect(file_system, file.path))}
-                for name, file in zip(names, found)
-                if file.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(facts, _ARROW_FACTS)
-
-    inside = F.col("asset_path").startswith(prefix) & ~F.array_contains(F.split("asset_path", "/"), "..")
-    # A few bytes of paths stand for much reading, so the number of tasks must not shrink with the size of the list.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths = manifest.where(inside).select("asset_path").distinct().repartition(tasks, "asset_path")
-    return paths.mapInArrow(read_facts, _FACTS)
+    prefix = str(known_as or folder).rstrip("/")
+    below = F.regexp_replace(F.substr("asset_path", F.lit(len(prefix) + 1)), r"(?:/\.?)+/", "/")
+    named = manifest.where(F.col("asset_path").startswith(f"{prefix}/")).select("asset_path").distinct()
+    wanted = materialize(named.withColumn("_file", F.concat(F.lit(files.qualified(spark, folder).rstrip("/")), below)))
+    few = [row["_file"] for row in wanted.take(_FEW_FILES + 1)]
+    names = ["byte_count"] if sizes_only else ["byte_count", "sha256", "head"]
+
+    def inspect(reader: DataFrameReader, path: str) -> DataFrame:
+        facts = _facts(F.col("content"), F.col("length"))
+        return reader.load(path, "binaryFile").select(*(facts[name].alias(name) for name in names))
+
+    found = read_every_file(spark, folder, inspect, only=set(few) if len(few) <= _FEW_FILES else None)
+    of_nothing = _facts(F.lit(b""), F.lit(0))
+    completed = (F.coalesce(name, of_nothing[name]).alias(name) for name in names)
+    return lookup(wanted, found, "_file", "inner").select("asset_path", *completed)
+
+
+def _facts(content: Column, length: Column) -> dict[str, Column]:
+    head = F.substring(content, 1, _HEAD_BYTES)
+    return {"byte_count": length.cast("bigint"), "sha256": F.sha2(content, 256), "head": head}

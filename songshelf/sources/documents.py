@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songshelf.sources import files
-from songshelf.sources.numbering import locate_records, number_located
-from songshelf.sources.overlooked import read_overlooked
+from songshelf.functions.text import or_empty
+from songshelf.sources.folders import read_every_file
+from songshelf.sources.numbering import number_located
 from songshelf.sources.tables import read_input
 
 LAYOUTS = ("files", "lines", "table")
-_LINE_END = r"\r\n|\r|\n"
 
 
 def read_documents(spark: SparkSession, path: str, layout: str = "files") -> DataFrame:
@@ -24,15 +23,13 @@ def read_documents(spark: SparkSession, path: str, layout: str = "files") -> Dat
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     if layout == "table":
         return read_input(spark, path, "api_documents", ["doc_id", "fetched_at", "url", "body"])
-    scan = spark.read.text(str(path), wholetext=layout == "files", recursiveFileLookup=True).select(
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("_metadata.file_path").alias("url"),
-        F.col("value").alias("body"),
+    texts = read_every_file(spark, path, lambda reader, own: reader.text(own, wholetext=layout == "files"))
+    located = texts.select(
+        F.col("modified_at").alias("fetched_at"),
+        F.col("_file").alias("url"),
+        or_empty("value").alias("body"),
+        "_file",
+        "_split_start",
     )
-    located = locate_records(scan)
-    if files.exists(spark, path):
-        lines = F.split(F.regexp_replace("text", f"(?:{_LINE_END})\\z", ""), _LINE_END)
-        body = F.col("text") if layout == "files" else F.explode(lines)
-        located = located.union(read_overlooked(spark, path).select("modified_at", "path", body, "path", F.lit(0)))
     own_link = F.get_json_object("body", "$.links.self.href")
     return number_located(located, "doc_id").withColumn("url", F.coalesce(own_link, "url"))

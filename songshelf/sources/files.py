@@ -1,9 +1,30 @@
 """Folder operations on any file system that Spark can read, through Hadoop's file API."""
 
+import re
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import batched, chain
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
-# The schemes that PyArrow spells differently from Hadoop.
-_ARROW_SCHEMES = {"file:": "", "s3a:": "s3:"}
+# How Hadoop prints what it knows of a file or folder.
+_STATUS = re.compile(r"\{path=(\w+:.*); isDirectory=(?:true|false; length=(\d+);.*); modification_time=(\d+)")
+_FOLDERS_AT_ONCE = 16
+
+
+class Entry(NamedTuple):
+    """A file, or a folder, which has no size."""
+
+    path: str
+    size: int | None
+    modified_ms: int
+
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rpartition("/")[2]
 
 
 def child(folder: str, *names: str) -> str:
@@ -17,12 +38,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def for_arrow(spark: SparkSession, path: str) -> str:
-    """The path as tasks can open it through PyArrow."""
-    scheme, colon, rest = qualified(spark, path).partition(":")
-    return _ARROW_SCHEMES.get(scheme + colon, scheme + colon) + rest
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -35,22 +50,59 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at the path; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the path is not a folder."""
-    if not is_folder(spark, folder):
-        return []
-    file_system, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.name for entry in _entries(spark, folder)) if is_folder(spark, folder) else []
+
+
+def walk(spark: SparkSession, path: str, skip: Callable[[str], object]) -> Iterator[Entry]:
+    """The files at or below an existing path, without the files and folders whose name ``skip`` is true for."""
+    folders = [path]
+    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+        while folders:
+            level, folders = batched(folders, _FOLDERS_AT_ONCE), []
+            listings = chain.from_iterable(pool.map(lambda own: _entries(spark, own), some) for some in level)
+            for entry in (entry for listing in listings for entry in listing if not skip(entry.name)):
+                if entry.size is None:
+                    folders.append(entry.path)
+                else:
+                    yield entry
+
+
+def read_bytes(spark: SparkSession, path: str, most: int = 2**30) -> bytes:
+    """A small file, or the start of a large one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(most))
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. It is an error if the path is taken."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Stream the bytes of the parts into a new file. It is an error if the path is taken."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as whole:
+        for own_system, own_location in (_locate(spark, part) for part in parts):
+            with closing(own_system.open(own_location)) as stream:
+                stream.transferTo(whole)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on its file system. It is an error if that is taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"{path} cannot become {new_path}")
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -62,6 +114,21 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _entries(spark: SparkSession, path: str) -> list[Entry]:
+    """A listing crosses from the JVM as one text. Only entries that do not print themselves are asked one by one."""
+    file_system, location = _locate(spark, path)
+    listing = file_system.listStatus(location)
+
+    def entry(number: int, printed: str) -> Entry:
+        if found := _STATUS.search(printed):
+            return Entry(found[1], found[2] and int(found[2]), int(found[3]))
+        own = listing[number]
+        return Entry(own.getPath().toString(), None if own.isDirectory() else own.getLen(), own.getModificationTime())
+
+    texts = spark._jvm.scala.Predef.genericWrapArray(listing).mkString("\0").split("\0")
+    return [entry(number, printed) for number, printed in enumerate(texts) if printed]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,9 +1,11 @@
-"""Line numbers for records that are read from text files."""
+"""Numbering rows without gaps and without gathering them: the records of text files, or any rows in an order."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import distinct_names, quoted
+from songshelf.functions.columns import constant_array, distinct_names, quoted
 from songshelf.operators.skew import lookup
 from songshelf.sources.scratch import materialize
 
@@ -16,17 +18,12 @@ def number_records(scan: DataFrame, name: str) -> DataFrame:
 
     A column that the scan has under that name stays, as ``source_<name>``.
     """
-    return number_located(locate_records(scan), name)
-
-
-def locate_records(scan: DataFrame) -> DataFrame:
-    """Add the ``_file`` that each record of a file scan is from, and the ``_split_start`` of its part of the file."""
     origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return scan.select("*", *(column.alias(name) for column, name in zip(origin, _SPLIT)))
+    return number_located(scan.select("*", *(column.alias(own) for column, own in zip(origin, _SPLIT))), name)
 
 
 def number_located(located: DataFrame, name: str) -> DataFrame:
-    """Like ``number_records``, for records that have their origin, and that are in order within each split.
+    """Like ``number_records``, for records that are in order within each ``_file`` and ``_split_start``.
 
     The records are written to a scratch table first. That fixes their order, lets later steps read in parallel a CSV
     file that cannot be split, and spares them opening many small files again.
@@ -35,12 +32,30 @@ def number_located(located: DataFrame, name: str) -> DataFrame:
     splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max("_place").alias("last_place"))
     shift = (F.col("last_number") - F.col("last_place")).alias("_shift")
     shifts = materialize(_with_last_numbers(splits).select(*_SPLIT, shift))
-
-    [spare] = distinct_names([f"source_{name}"], located.columns)
-    own = (quoted(old).alias(spare if old.lower() == name else old) for old in located.columns if old not in _SPLIT)
+    own = making_room([old for old in located.columns if old not in _SPLIT], name)
     return lookup(records, shifts, _SPLIT).select((F.col("_place") + F.col("_shift")).alias(name), *own)
 
 
+def making_room(columns: Sequence[str], name: str) -> list[Column]:
+    """The columns, with one that has this name renamed to ``source_<name>``."""
+    [spare] = distinct_names([f"source_{name}"], columns)
+    return [quoted(old).alias(spare if old.lower() == name else old) for old in columns]
+
+
+def number_in_order(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Put the column ``name`` before the rows: their numbers from 1 by ``order``, in which no two may be equal.
+
+    Each task sorts and writes one range of the rows. Only the size of each range comes to the driver.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    shifts, before = {}, 0
+    for number, size, first in sorted(placed.groupBy("_range").agg(F.count("*"), F.min("_place")).collect()):
+        shifts[number], before = before + 1 - first, before + size
+    shift = constant_array([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "bigint")
+    return placed.select((F.col("_place") + shift[F.col("_range")]).alias(name), *map(quoted, rows.columns))
+
+
 def _with_last_numbers(splits: DataFrame) -> DataFrame:
     """Add the running total of ``records``. Many splits are summed in ranges of file names, each in its own task."""
     total, ranges = F.sum("records"), splits.count() // _SPLITS_PER_TASK + 1
