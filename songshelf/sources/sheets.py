@@ -6,15 +6,20 @@ writing. With the options here every cell comes back as it was written, except t
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songshelf.functions.columns import quoted
 from songshelf.functions.text import or_empty, typed
-from songshelf.sources.numbering import number_records
+from songshelf.sources import files
+from songshelf.sources.numbering import making_room, number_records
+from songshelf.sources.scratch import materialize, scratch_folder
+from songshelf.sources.splitting import NUMBER, read_in_splits
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+# A larger file than this is worth the shuffle that it takes to read it in many tasks.
+SPLIT_ABOVE_BYTES = 256 << 20
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -62,6 +67,7 @@ def read_sheet(
     types: Mapping[str, str] | None = None,
     renames: Mapping[str, str] | None = None,
     renumber: bool = False,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, finding the columns by name.
 
@@ -70,11 +76,18 @@ def read_sheet(
 
     If ``types`` declares ``row_id``, the records are numbered, unless the file has a ``row_id`` of distinct whole
     numbers and ``renumber`` is off. A ``row_id`` that is not used stays as the text ``source_row_id``.
+
+    A single file of more than ``split_above`` bytes is read in many tasks, which gives the same rows.
     """
     types, names = types or {}, {**_COLUMNS, **(renames or {})}
     scan = spark.read.options(**READ_OPTIONS).csv(str(path))
+    header, is_large = scan.columns, files.file_size(spark, path) > split_above
+    if is_large:
+        records = materialize(read_in_splits(spark, path, header, READ_OPTIONS))
+        scan = records.drop(NUMBER)
     if "row_id" in types and (renumber or not _is_numbered(scan)):
-        scan = number_records(scan, "row_id")
+        numbered = [F.col(NUMBER).alias("row_id"), *making_room(header, "row_id")]
+        scan = records.select(numbered) if is_large else number_records(scan, "row_id")
     columns = {}
     for header in scan.columns:
         name = names.get(header, header)
@@ -84,28 +97,45 @@ def read_sheet(
 
 def write_sheet(sheet: DataFrame, path: str, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, each with the header. Nested values are written as JSON."""
+    _writer(sheet, quote_all).partitionBy(*partition_by).csv(str(path))
 
-    def cell(field: T.StructField):
-        nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType))
-        value = F.to_json(quoted(field.name)) if nested else quoted(field.name)
-        return value.alias(HEADERS.get(field.name, field.name))
 
-    writer = sheet.select(*map(cell, sheet.schema)).write.options(**_WRITE_OPTIONS, quoteAll=quote_all)
-    writer.partitionBy(*partition_by).csv(str(path))
+def write_sheet_file(sheet: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Write one new CSV file with one header, for a spreadsheet program. A sorted sheet keeps its order.
+
+    Many tasks work out and format the rows. Only their finished bytes are then streamed end to end.
+    """
+    spark = sheet.sparkSession
+    header, body = (files.child(scratch_folder(spark), "parts") for _ in range(2))
+    _writer(sheet.limit(0), quote_all).csv(header)
+    _writer(sheet, quote_all).csv(body, header=False)
+    names = ((folder, name) for folder in (header, body) for name in files.list_names(spark, folder))
+    parts = [files.child(folder, name) for folder, name in names if name.startswith("part-")]
+    # The names of parts grow longer past the 100,000th, and only those of one length sort in their order.
+    files.concatenate(spark, sorted(parts, key=len), path)
 
 
-def write_verified(sheet: DataFrame, path: str, quote_all: bool = False) -> DataFrame:
+def write_verified(sheet: DataFrame, path: str, quote_all: bool = False, one_file: bool = False) -> DataFrame:
     """Write a flat sheet and return what the files read back as, after checking that no cell has changed.
 
     The check compares the row count and the sum of the rows' hashes, so it shuffles no rows.
     """
-    write_sheet(sheet, path, quote_all)
+    (write_sheet_file if one_file else write_sheet)(sheet, path, quote_all)
     written = read_sheet(sheet.sparkSession, path, dict(sheet.dtypes))
     if _fingerprint(written) != _fingerprint(sheet):
         raise OSError(f"{path} does not read back as the sheet that was written.")
     return written
 
 
+def _writer(sheet: DataFrame, quote_all: bool) -> DataFrameWriter:
+    def cell(field: T.StructField):
+        nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType))
+        value = F.to_json(quoted(field.name)) if nested else quoted(field.name)
+        return value.alias(HEADERS.get(field.name, field.name))
+
+    return sheet.select(*map(cell, sheet.schema)).write.options(**_WRITE_OPTIONS, quoteAll=quote_all)
+
+
 def _is_numbered(scan: DataFrame) -> bool:
     if "row_id" not in scan.columns:
         return False
