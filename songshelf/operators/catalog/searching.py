@@ -10,6 +10,7 @@ from songshelf.functions.links import link_ids
 from songshelf.functions.lists import join_or_null
 from songshelf.functions.text import contains_any, trim
 from songshelf.operators.catalog.links import image_files, item_subjects, listed, subject_terms
+from songshelf.operators.containment import find_phrases
 from songshelf.operators.reshape import enrich, stack
 from songshelf.operators.skew import lookup, match_all, top_per_key
 from songshelf.site import CHILD_LISTS, TERM_LISTS
@@ -48,15 +49,25 @@ def items_by_year(items: DataFrame, years: Sequence[str] = YEARS_LEAVING_COPYRIG
     return flat_items(found.select(F.explode(mentioned).alias("year_searched"), "*"))
 
 
-def items_by_url(wanted: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per line of the list and item whose box and number are the last two segments of its ``link``."""
+def items_by_listed_years(wanted: DataFrame, items: DataFrame) -> DataFrame:
+    """Like ``items_by_year``, for a table of any size whose ``year`` holds years or other parts of dates."""
+    found = find_phrases(items, ["field_publish_date_text"], wanted.selectExpr("string(year) AS phrase"))
+    return flat_items(found.select(F.col("phrase").alias("year_searched"), *items.columns))
+
+
+def shelf_marks(wanted: DataFrame) -> DataFrame:
+    """Each line's ``row_id``, and the last two segments of its ``link`` as ``field_box`` and ``field_item_id``."""
     segments = F.split(F.rtrim("link", F.lit("/")), "/")
-    marks = wanted.select(
+    return wanted.select(
         "row_id",
         F.try_element_at(segments, F.lit(-2)).alias("field_box"),
         F.try_element_at(segments, F.lit(-1)).alias("field_item_id"),
     )
-    found = match_all(marks, items, ["field_box", "field_item_id"], spread_by="id")
+
+
+def items_by_url(wanted: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per line of the list and item whose box and number are the last two segments of its ``link``."""
+    found = match_all(shelf_marks(wanted), items, ["field_box", "field_item_id"], spread_by="id")
     return flat_items(found.select("row_id", *items.columns))
 
 

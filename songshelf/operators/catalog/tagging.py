@@ -1,21 +1,49 @@
 """Tagging items with more subjects in bulk, from a list of ``item_id`` and ``subjects``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions import payloads
-from songshelf.functions.columns import record
+from songshelf.functions.columns import quoted, record
 from songshelf.functions.links import live_ids
-from songshelf.functions.lists import filled_pieces, join_or_null
-from songshelf.operators.catalog.links import subject_terms
+from songshelf.functions.lists import SEPARATOR, filled_pieces, join_cell, join_or_null
+from songshelf.functions.text import trim
+from songshelf.operators.catalog.links import listed, subject_terms
 from songshelf.operators.changes import change_set, of_kind
+from songshelf.operators.containment import find_phrases
 from songshelf.operators.reshape import update
-from songshelf.operators.skew import lookup
+from songshelf.operators.skew import flag_matches, lookup
 from songshelf.site import DEFAULT_SITE, SUBJECT_VOCABULARY, TERM_TYPE_PREFIX, Site
 
+MENTIONING_COLUMNS = ("title", "field_full_title", "field_first_line", "field_first_line_of_chorus")
+
 _LISTS = ("subjects_to_add", "new_subjects", "unresolved_names")
 
 
+def subject_mentions(items: DataFrame, terms: DataFrame, columns: Sequence[str] = MENTIONING_COLUMNS) -> DataFrame:
+    """Per item and subject name that its ``columns`` contain, in any case: where, and whether it is ``tagged`` so.
+
+    Names that differ only by case or padding are one ``phrase``. The one with the greatest id stands for it, and an
+    item that has any of them counts as tagged.
+    """
+    named = subject_terms(terms).withColumn("phrase", F.lower(trim("name")))
+    chosen = named.groupBy("phrase").agg(F.max(F.struct("subject_id", "name")).alias("term"))
+    texts = items.select(F.col("id").alias("item_id"), *(F.lower(quoted(name)).alias(name) for name in columns))
+    found = find_phrases(texts, columns, named).select("item_id", "phrase", join_cell("found_in").alias("found_in"))
+    tags = lookup(listed(items, "field_subjects", "subject_id"), named, "subject_id", "inner")
+    flagged = flag_matches(lookup(found, chosen, "phrase"), tags.select("item_id", "phrase").distinct(), "tagged")
+    term = F.col("term.subject_id").alias("term_id"), F.col("term.name").alias("subject")
+    return flagged.select(*found.columns, *term, "tagged")
+
+
+def untagged_mentions(mentions: DataFrame) -> DataFrame:
+    """The mentions that are not tagged, as a tagging list. A name with ``|`` in it cannot stand in one."""
+    listable = mentions.where(~F.col("tagged") & ~F.col("subject").contains(SEPARATOR))
+    return listable.select("item_id", F.col("subject").alias("subjects"), "found_in")
+
+
 def resolve_subjects(additions: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per line and name, with its ``pos``, ``name`` and ``subject_id``; one row of nulls for a line without.
 
@@ -77,7 +105,11 @@ def tagging_changes(plan: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return change_set(of_kind(plan.where(F.col("status") == "patched").select(*patch), "item_edit"))
 
 
+def tagged_items(plan: DataFrame) -> DataFrame:
+    """The ``id`` and new ``field_subjects`` of each item that gains a subject."""
+    return plan.where(F.col("status") == "patched").selectExpr("item_id AS id", "new_subjects AS field_subjects")
+
+
 def apply_tagging(items: DataFrame, plan: DataFrame) -> DataFrame:
     """The item table after the patches. Items that gain nothing are unchanged."""
-    patched = plan.where(F.col("status") == "patched")
-    return update(items, patched.select(F.col("item_id").alias("id"), F.col("new_subjects").alias("field_subjects")))
+    return update(items, tagged_items(plan))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from songshelf.functions.links import plausible_year
 from songshelf.operators.catalog import links, readable, searching
 from songshelf.plans.sql_parts import ITEM_LINKS, ids_of, joined, trim
 from songshelf.site import CHILD_LISTS, TERM_LISTS
@@ -47,6 +48,22 @@ FIND_ITEMS_BY_YEAR_SQL = f"""
     WHERE contains(field_publish_date_text, year_searched)"""
 
 
+def find_years_in_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item without a plausible year, every year of the others that its free-text date mentions."""
+    items = read_table(spark, data_dir, "site_items")
+    years = items.select(plausible_year().alias("year"))
+    found = searching.items_by_listed_years(years, items.where(plausible_year().isNull()))
+    return found.select("year_searched", "item_id", *_DESCRIPTION)
+
+
+FIND_YEARS_IN_DATES_SQL = f"""
+    SELECT year_searched, id AS item_id, {", ".join(_DESCRIPTION)}
+    FROM (SELECT DISTINCT field_publish_date_year::VARCHAR AS year_searched
+          FROM site_items WHERE field_publish_date_year BETWEEN 1500 AND 2100)
+        JOIN site_items ON contains(field_publish_date_text, year_searched)
+    WHERE coalesce(field_publish_date_year, 0) NOT BETWEEN 1500 AND 2100"""
+
+
 def find_items_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items behind each public link on the search list."""
     wanted = read_work_list(spark, data_dir, "url_search")
