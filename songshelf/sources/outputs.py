@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import quoted
 from songshelf.operators.changes import SENDING_ORDER
 from songshelf.operators.sheet.deliveries import column_usage
+from songshelf.operators.skew import lookup
 from songshelf.sources import files
+from songshelf.sources.buckets import Edit, StoredTable
 from songshelf.sources.scratch import materialize
-from songshelf.sources.sheets import write_sheet
+from songshelf.sources.sheets import write_sheet, write_sheet_file
 from songshelf.sources.stored import new_version, resolve
 
 REQUESTS = "requests"
+# The setting of a session that has jobs write each sheet as one CSV file, and not as a folder of parts.
+ONE_FILE = "spark.songshelf.oneFile"
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,24 @@ class Outputs:
 
     def earlier(self, name: str, seed: DataFrame) -> DataFrame:
         """The table that the last finished run published under this name, or ``seed`` before the first."""
-        spark = seed.sparkSession
+        path = self.earlier_path(seed.sparkSession, name)
+        return seed.sparkSession.read.parquet(path) if path else seed
+
+    def earlier_path(self, spark: SparkSession, name: str) -> str | None:
+        """Where the last finished run published this name, if one did."""
         path = resolve(spark, files.child(self.folder, name))
-        return spark.read.parquet(path) if files.exists(spark, path) else seed
+        return path if files.exists(spark, path) else None
 
     def sheet(self, name: str, rows: DataFrame, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
-        """Write rows for people to read, as CSV."""
-        write_sheet(rows, self.path(name), quote_all, partition_by)
+        """Write rows for people to read, as a folder of CSV files, or as one if the session asks for that."""
+        if wants_one_file(rows.sparkSession) and not partition_by:
+            self.sheet_file(name, rows, quote_all)
+        else:
+            write_sheet(rows, self.path(name), quote_all, partition_by)
+
+    def sheet_file(self, name: str, rows: DataFrame, quote_all: bool = False) -> None:
+        """Write rows for people to read, as one CSV file."""
+        write_sheet_file(rows, self.path(name), quote_all)
 
     def lines(self, name: str, rows: DataFrame) -> None:
         """Like ``sheet``, for the lines of a sheet or list, which are put back in their order if they are numbered."""
@@ -47,6 +62,10 @@ class Outputs:
         """Write rows for later jobs, as Parquet."""
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
 
+    def edited(self, name: str, stored: StoredTable, ids: DataFrame, edit: Edit) -> None:
+        """Write a stored table after an edit of the rows with these ``id``s. Of a bucketed one, their buckets."""
+        stored.write_edited(self.path(name), ids.select("id"), edit)
+
     def requests(self, changes: DataFrame) -> None:
         """Write a change set as JSON lines, one folder per phase. File names and lines give the order of sending."""
         changes.orderBy(*SENDING_ORDER).write.partitionBy("phase").json(self.path(REQUESTS))
@@ -54,14 +73,25 @@ class Outputs:
     def sheet_per_value(self, rows: DataFrame, by: str, columns: Sequence[str]) -> None:
         """Write ``<value>.csv`` for each value of ``by``, with only those ``columns`` that hold anything for it.
 
-        Rows without a value go to ``unknown.csv``.
+        Rows without a value go to ``unknown.csv``. All values that have the same columns are written in one job.
         """
-        rows = materialize(rows, partition_by=[by])
-        layouts = column_usage(rows, [by], columns).where("kept").groupBy(by).agg(F.collect_set("column_name"))
-        for value, filled in materialize(layouts).toLocalIterator():
-            shown = [quoted(name) for name in columns if name in filled]
-            own = rows.where(F.col(by).eqNullSafe(F.lit(value))).select(*shown)
-            self.sheet(f"{'unknown' if value is None else value}.csv", own)
+        spark, value = rows.sparkSession, F.coalesce(F.col(by).cast("string"), F.lit("unknown"))
+        named = rows.select(F.concat(value, F.lit(".csv")).alias("_sheet"), *map(quoted, columns))
+        filled = F.sort_array(F.collect_set(F.when(F.col("kept"), F.col("column_name")))).alias("filled")
+        sheets = column_usage(named, ["_sheet"], columns).groupBy("_sheet").agg(filled).where("size(filled) > 0")
+        sheets = materialize(sheets.withColumn("_layout", F.sha2(F.to_json("filled"), 256)))
+        dealt = materialize(lookup(named, sheets.drop("filled"), "_sheet", "inner"), partition_by=["_layout"])
+        for layout, names in sheets.select("_layout", "filled").distinct().toLocalIterator():
+            shown = dealt.where(F.col("_layout") == layout).drop("_layout", *set(columns).difference(names))
+            written = self.path(f"_layout-{layout}")
+            write_sheet(shown.hint("rebalance", "_sheet"), written, partition_by=["_sheet"])
+            for folder in (name for name in files.list_names(spark, written) if name.startswith("_sheet=")):
+                files.rename(spark, files.child(written, folder), self.path(folder.removeprefix("_sheet=")))
+
+
+def wants_one_file(spark: SparkSession) -> bool:
+    """Whether the session asks for each sheet as one file."""
+    return spark.conf.get(ONE_FILE, "false").lower() == "true"
 
 
 @contextmanager

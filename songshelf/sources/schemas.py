@@ -62,6 +62,18 @@ TABLES: dict[str, dict[str, str]] = {
         "http_status": "int",
         "reply": "string",
     },
+    "run_logs": {
+        "entry_id": "bigint",
+        "logged_at": "timestamp",
+        "run_id": "bigint",
+        "line": "bigint",
+        **_text("kind", "file_identifier", "taxonomy", "name", "person_id", "role_id", "filename", "file_id"),
+        **_text("target_id", "new_id"),
+        "nid": "bigint",
+        "revision_id": "bigint",
+        "http_status": "int",
+        "reply": "string",
+    },
     "change_set": {
         "request_id": "bigint",
         "phase": "int",
@@ -132,6 +144,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# The columns besides the id by which lists name the rows of a table.
+SEARCHED_COLUMNS = {"site_items": [("field_box", "field_item_id")], "site_files": [("filename",)]}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """Declared columns in the form that Spark's readers take."""

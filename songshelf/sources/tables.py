@@ -1,5 +1,6 @@
 """Reading the declared tables, from a folder that holds them all or from a path of their own."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from songshelf.operators import changes
 from songshelf.operators.load.log import standing_entries
+from songshelf.operators.reshape import stack
 from songshelf.session import adopt
 from songshelf.sources import files
+from songshelf.sources.buckets import BucketedTable, StoredTable, is_bucketed
 from songshelf.sources.numbering import number_records
 from songshelf.sources.schemas import TABLES, ddl
 from songshelf.sources.sheets import is_csv, read_sheet, require_columns
@@ -35,7 +38,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables, with its declared columns. It may be a job's output folder."""
-    return adopt(spark).read.schema(ddl(TABLES[name])).parquet(resolve(spark, table_path(data_dir, name)))
+    location = resolve(adopt(spark), table_path(data_dir, name))
+    if is_bucketed(spark, location):
+        return BucketedTable(spark, location).rows.select(*TABLES[name])
+    return spark.read.schema(ddl(TABLES[name])).parquet(location)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -62,16 +68,44 @@ def read_input(
         is_list, types = name == "work_lists", {"row_id": "bigint"} if name in _HAND_MADE else declared
         frame = read_sheet(spark, location, types, LIST_HEADERS if is_list else None, renumber=is_list)
     else:
-        frame = spark.read.parquet(location)
+        frame = open_parquet(spark, location).rows
     require_columns(frame, declared if needed is None else needed, str(path))
     return _completed(frame, {column: declared[column] for column in optional})
 
 
+def open_parquet(spark: SparkSession, location: str) -> StoredTable:
+    """The plain or bucketed table that is at exactly this path."""
+    return BucketedTable(spark, location) if is_bucketed(spark, location) else StoredTable(spark.read.parquet(location))
+
+
+def open_input(spark: SparkSession, path: str, name: str, needed: Iterable[str] | None = None) -> StoredTable:
+    """Like ``read_input``, for a table in which rows are to be looked up or edited."""
+    location = resolve(adopt(spark), path)
+    if not is_bucketed(spark, location):
+        return StoredTable(read_input(spark, path, name, needed))
+    table = BucketedTable(spark, location)
+    require_columns(table.rows, TABLES[name] if needed is None else needed, str(path))
+    return table
+
+
+def open_site(spark: SparkSession, **paths: str) -> list[StoredTable]:
+    """Like ``read_site``, for tables in which rows are to be looked up or edited."""
+    return [open_input(spark, path, f"site_{name}") for name, path in paths.items()]
+
+
 def read_site(spark: SparkSession, **paths: str) -> list[DataFrame]:
     """Tables of the site in the order given: ``items=path`` reads ``site_items`` from that path."""
     return [read_input(spark, path, f"site_{name}") for name, path in paths.items()]
 
 
+def reached_from(lines: DataFrame, items: StoredTable, images: StoredTable, stored: StoredTable) -> list[DataFrame]:
+    """Of the three tables, at least the list's items, their image records, and the files of both."""
+    listed = items.named_in(lines, "item_id")
+    pages = images.named_in(listed, F.explode("field_images.id"))
+    file_ids = listed.select("field_pdf").union(pages.select("field_item_image.id"))
+    return [listed, pages, stored.named_in(file_ids, "field_pdf")]
+
+
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
     """The term authority: the site's term table, or an exported list of terms."""
     return read_input(spark, path, "site_terms", ["id", "taxonomy", "name"])
@@ -95,6 +129,18 @@ def read_log(spark: SparkSession, path: str | None) -> DataFrame:
     return entries if path is None else standing_entries(entries)
 
 
+def read_run_logs(spark: SparkSession, runs: Iterable[str]) -> DataFrame:
+    """The logs of any number of runs, stacked. ``3=path`` names a load log whose ``seq`` are the lines of run 3."""
+    logs, columns = [empty_table(spark, TABLES["run_logs"])], TABLES["run_logs"]
+    for run in map(str, runs):
+        if numbered := re.fullmatch(r"(\d+)=(.+)", run):
+            lines = read_full_log(spark, numbered[2]).withColumnRenamed("seq", "line")
+            logs.append(lines.withColumn("run_id", F.lit(int(numbered[1]))))
+        else:
+            logs.append(read_input(spark, run, "run_logs", ["run_id", "line", "entry_id", "kind"], columns))
+    return stack(logs)
+
+
 def read_list(
     spark: SparkSession, path: str, kind: str | None, needed: Iterable[str], optional: Iterable[str] = ()
 ) -> DataFrame:
