@@ -8,11 +8,23 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from songshelf.jobs import authorities, curation, edits, exports, loading, replies, searches, sheets, streams
+from songshelf.jobs import (
+    authorities,
+    curation,
+    edits,
+    exports,
+    loading,
+    replies,
+    runs,
+    searches,
+    sheets,
+    storage,
+    streams,
+)
 from songshelf.plans.registry import QUERIES, public_functions
 from songshelf.session import build_session
 from songshelf.site import Site
-from songshelf.sources.outputs import publishing
+from songshelf.sources.outputs import ONE_FILE, publishing
 
 _OPTION_KINDS = {
     int: {"type": int},
@@ -33,13 +45,16 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> None:
         out.sheet(f"{name}.csv", QUERIES[name](spark, data))
 
 
-JOBS = public_functions(sheets, authorities, loading, replies, exports, searches, edits, curation, streams)
+JOBS = public_functions(
+    sheets, authorities, loading, runs, replies, exports, storage, searches, edits, curation, streams
+)
 JOBS["query"] = query
 
 
 def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "songshelf") -> argparse.ArgumentParser:
     """A parser whose commands, options and help texts come from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog=program, description="Run a job from files to files.")
+    parser.add_argument("--one-file", action="store_true", help="write each sheet as one CSV file, not a folder")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
@@ -52,8 +67,8 @@ def main(
 ) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser(jobs, program).parse_args(arguments))
-    job = options.pop("job")
-    job(build_session(f"songshelf {job.__name__}"), **options)
+    job, settings = options.pop("job"), {ONE_FILE: "true"} if options.pop("one_file") else {}
+    job(build_session(f"songshelf {job.__name__}", settings), **options)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:

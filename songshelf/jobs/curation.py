@@ -1,14 +1,17 @@
 """Jobs that tidy the vocabularies and propose values for catalogers to confirm."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from songshelf.operators.catalog import tagging
 from songshelf.operators.curation import homonyms, subject_model, year_model
 from songshelf.operators.curation.terms import plan_merges, remove_merged_terms, repoint_items
 from songshelf.site import ROLE_FIELDS
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_input, read_site
+from songshelf.sources.tables import read_input, read_site, read_terms
 
 
 def merge_duplicate_terms(spark: SparkSession, terms: str, items: str, output: str) -> None:
@@ -40,6 +43,20 @@ def suggest_subjects(spark: SparkSession, items: str, terms: str, output: str, m
         out.sheet("evaluation.csv", subject_model.evaluate(suggestions, item_table, term_table, weights))
 
 
+def tag_subject_mentions(
+    spark: SparkSession, items: str, terms: str, output: str, columns: Sequence[str] = tagging.MENTIONING_COLUMNS
+) -> None:
+    """Search the items' ``columns`` for every subject of ``terms``, a table of any size. Writes ``mentions.parquet``.
+
+    Those that are not tagged yet are also in ``additions.csv``, a list that ``add_subjects`` can read.
+    """
+    item_table = read_input(spark, items, "site_items", ["id", "field_subjects", *columns])
+    mentions = materialize(tagging.subject_mentions(item_table, read_terms(spark, terms), columns))
+    with publishing(spark, output) as out:
+        out.table("mentions.parquet", mentions)
+        out.sheet_file("additions.csv", tagging.untagged_mentions(mentions).orderBy("item_id", "subjects"))
+
+
 def estimate_missing_years(spark: SparkSession, items: str, credits: str, output: str) -> None:
     """Estimate the years of undated items as ``estimates.csv``. The cataloged years are left alone.
 

@@ -1,22 +1,28 @@
 """Jobs that edit the catalog in bulk.
 
 Each writes the ``requests`` that make the change on the site, the site's tables as they will be afterwards, and a
-``log.csv``. Run again on those tables, a job finds nothing left to do.
+``log.csv``. Run again on those tables, a job finds nothing left to do. Of tables that ``store_catalog`` wrote, a job
+reads only the buckets that its list can concern, and writes only those that change.
 
 Every line of a list counts. Where several lists are stacked in one table, ``kind`` picks the lines of one.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from songshelf.operators.catalog import correcting, deleting, releasing, replacing, tagging
+from songshelf.functions.text import trim
+from songshelf.operators.catalog import correcting, deleting, releasing, repairing, replacing, tagging
 from songshelf.operators.catalog.searching import YEARS_LEAVING_COPYRIGHT, item_assets
 from songshelf.operators.reshape import enrich
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_input, read_list, read_log, read_site, read_terms
+from songshelf.sources.tables import open_input, open_site, reached_from, read_input, read_list, read_log, read_terms
+
+ITEMS, CREDITS, IMAGES, FILES = (f"site_{name}.parquet" for name in ("items", "credits", "images", "files"))
 
 
 def add_subjects(
@@ -30,11 +36,11 @@ def add_subjects(
 ) -> None:
     """Tag each ``item_id`` of the list with its ``subjects``, patching only the items that gain one."""
     lines = read_list(spark, additions, kind, ["item_id", "subjects"])
-    item_table = read_input(spark, items, "site_items")
-    plan = materialize(tagging.plan_tagging(lines, item_table, read_terms(spark, terms)))
+    [item_table] = open_site(spark, items=items)
+    plan = materialize(tagging.plan_tagging(lines, item_table.named_in(lines, "item_id"), read_terms(spark, terms)))
     with publishing(spark, output) as out:
         out.requests(tagging.tagging_changes(plan, site))
-        out.table("site_items.parquet", tagging.apply_tagging(item_table, plan))
+        out.edited(ITEMS, item_table, tagging.tagged_items(plan), partial(tagging.apply_tagging, plan=plan))
         out.sheet("log.csv", tagging.tagging_log(plan))
 
 
@@ -55,12 +61,13 @@ def replace_images(
     repoints the images and deletes the old files.
     """
     lines = read_list(spark, replacements, kind, ["paragraph_id", "file_id", "filename"], ["filesize"])
-    file_table, image_table = read_site(spark, files=files, images=images)
-    plan = materialize(replacing.plan_replacements(lines, file_table, image_table, read_log(spark, log)))
+    file_table, image_table = open_site(spark, files=files, images=images)
+    named = file_table.named_in(lines, "file_id"), image_table.named_in(lines, "paragraph_id")
+    plan = materialize(replacing.plan_replacements(lines, *named, read_log(spark, log)))
     with publishing(spark, output) as out:
         out.requests(replacing.replacement_changes(lines, plan, directory, site))
-        out.table("site_images.parquet", replacing.repoint_images(image_table, plan))
-        out.table("site_files.parquet", replacing.swap_files(file_table, plan))
+        out.edited(IMAGES, image_table, replacing.repointed_images(plan), partial(replacing.repoint_images, plan=plan))
+        out.edited(FILES, file_table, replacing.swapped_files(plan), partial(replacing.swap_files, plan=plan))
         out.lines("log.csv", enrich(lines, plan.drop("paragraph_id"), "row_id"))
 
 
@@ -69,7 +76,10 @@ def audit_image_replacements(
 ) -> None:
     """Check that the list's old files are gone and its images repointed. ``audit.csv`` has all the list's columns."""
     lines = read_list(spark, replacements, kind, ["paragraph_id", "file_id"])
-    audit = replacing.audit_replacements(lines, *read_site(spark, images=images, files=files))
+    image_table, file_table = open_site(spark, images=images, files=files)
+    pages = image_table.named_in(lines, "paragraph_id")
+    file_ids = lines.select("file_id").union(pages.select("field_item_image.id"))
+    audit = replacing.audit_replacements(lines, pages, file_table.named_in(file_ids, "file_id"))
     with publishing(spark, output) as out:
         out.lines("audit.csv", enrich(lines, audit.drop("paragraph_id", "old_id"), "row_id"))
 
@@ -79,11 +89,11 @@ def delete_files(
 ) -> None:
     """Delete each ``file_id`` of the list, and log every line, with all its columns, and its outcome."""
     lines = read_list(spark, doomed, kind, ["file_id"], ["filename"])
-    file_table = read_input(spark, files, "site_files")
-    plan = materialize(deleting.plan_file_deletes(lines, file_table))
+    [file_table] = open_site(spark, files=files)
+    plan = materialize(deleting.plan_file_deletes(lines, file_table.named_in(lines, trim("file_id"))))
     with publishing(spark, output) as out:
         out.requests(deleting.file_delete_changes(plan, site))
-        out.table("site_files.parquet", deleting.remove_files(file_table, plan))
+        out.edited(FILES, file_table, deleting.removed_files(plan), partial(deleting.remove_files, plan=plan))
         out.lines("log.csv", enrich(lines, plan.select("row_id", "http_status"), "row_id"))
 
 
@@ -102,13 +112,13 @@ def take_down_item_assets(
     ``assets.csv`` lists all that the items had, in the form that the other edit jobs take.
     """
     lines = read_list(spark, doomed, kind, ["item_id"], ["file_identifier"])
-    tables = read_site(spark, items=items, images=images, files=files)
-    takedown = materialize(deleting.plan_takedown(lines, *tables))
+    stored = open_site(spark, items=items, images=images, files=files)
+    takedown = materialize(deleting.plan_takedown(lines, *(table.rows for table in stored)))
     deletes = deleting.takedown_deletes(takedown)
     with publishing(spark, output) as out:
-        out.lines("assets.csv", item_assets(lines, *tables))
+        out.lines("assets.csv", item_assets(lines, *reached_from(lines, *stored)))
         out.requests(deleting.file_delete_changes(deletes, site))
-        out.table("site_files.parquet", deleting.remove_files(tables[-1], deletes))
+        out.edited(FILES, stored[-1], deleting.removed_files(deletes), partial(deleting.remove_files, plan=deletes))
         out.lines("log.csv", enrich(lines, takedown.drop("item_id", "file_identifier"), "row_id"))
 
 
@@ -125,13 +135,13 @@ def update_items_from_sheet(
     The log has each change's old and new value. Rows that match no item, or several, go to ``unmatched.csv``.
     """
     rows = read_input(spark, sheet, "load_sheet", ["row_id", *correcting.SHELF_MARK, *attributes])
-    item_table = read_input(spark, items, "site_items", ["id", *correcting.SHELF_MARK, *attributes])
-    plan = materialize(correcting.plan_corrections(rows, item_table, attributes, site))
+    item_table = open_input(spark, items, "site_items", ["id", *correcting.SHELF_MARK, *attributes])
+    plan = materialize(correcting.plan_corrections(rows, item_table.rows, attributes, site))
     with publishing(spark, output) as out:
         out.requests(correcting.correction_changes(plan))
-        out.table("site_items.parquet", correcting.apply_corrections(item_table, plan))
+        out.edited(ITEMS, item_table, correcting.corrected(plan), partial(correcting.apply_corrections, plan=plan))
         out.lines("log.csv", correcting.correction_log(plan))
-        out.lines("unmatched.csv", correcting.unmatched_rows(rows, item_table))
+        out.lines("unmatched.csv", correcting.unmatched_rows(rows, item_table.rows))
 
 
 def delete_item_images(
@@ -145,12 +155,12 @@ def delete_item_images(
 ) -> None:
     """Take the image records in each line's ``paragraph_id`` out of its ``item_id``, and then delete them."""
     lines = read_list(spark, doomed, kind, ["item_id", "paragraph_id"])
-    item_table, image_table = read_site(spark, items=items, images=images)
-    plan = materialize(deleting.plan_image_deletes(lines, item_table))
+    item_table, image_table = open_site(spark, items=items, images=images)
+    plan = materialize(deleting.plan_image_deletes(lines, item_table.named_in(lines, "item_id")))
     with publishing(spark, output) as out:
         out.requests(deleting.image_delete_changes(plan, site))
-        out.table("site_items.parquet", deleting.shorten_page_lists(item_table, plan))
-        out.table("site_images.parquet", deleting.remove_images(image_table, plan))
+        out.edited(ITEMS, item_table, deleting.shortened_items(plan), partial(deleting.shorten_page_lists, plan=plan))
+        out.edited(IMAGES, image_table, deleting.removed_images(plan), partial(deleting.remove_images, plan=plan))
         out.sheet("log.csv", deleting.image_delete_log(plan))
 
 
@@ -164,9 +174,24 @@ def release_public_domain(
     site: Site = DEFAULT_SITE,
 ) -> None:
     """Lift the restriction from the pages of items of these years. The log also lists those that need a PDF."""
-    item_table, image_table, file_table = read_site(spark, items=items, images=images, files=files)
-    due = materialize(releasing.items_to_release(item_table, image_table, file_table, years))
+    item_table, image_table, file_table = open_site(spark, items=items, images=images, files=files)
+    due = materialize(releasing.items_to_release(item_table.rows, image_table.rows, file_table.rows, years))
     with publishing(spark, output) as out:
         out.requests(releasing.release_changes(due, site))
-        out.table("site_images.parquet", releasing.lift_restrictions(image_table, due))
+        out.edited(IMAGES, image_table, releasing.closed_images(due), partial(releasing.lift_restrictions, due=due))
         out.sheet("log.csv", due)
+
+
+def repair_item_children(
+    spark: SparkSession, items: str, credits: str, images: str, output: str, site: Site = DEFAULT_SITE
+) -> None:
+    """Drop the dead and repeated links of all items, update stale revisions, and point stray children at their item."""
+    item_table, *child_tables = open_site(spark, items=items, credits=credits, images=images)
+    plan = materialize(repairing.plan_repairs(item_table.rows, *(table.rows for table in child_tables)))
+    with publishing(spark, output) as out:
+        out.requests(repairing.repair_changes(plan, site))
+        out.edited(ITEMS, item_table, repairing.relinked(plan), partial(repairing.mend_lists, plan=plan))
+        for name, kind, table in zip((CREDITS, IMAGES), ("credit", "image"), child_tables):
+            moved = repairing.reparented(plan).where(F.col("kind") == kind)
+            out.edited(name, table, moved, partial(repairing.mend_parents, moved=moved))
+        out.sheet_file("log.csv", repairing.repair_log(plan).orderBy("item_id"))

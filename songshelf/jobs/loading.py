@@ -18,6 +18,7 @@ from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.curation.homonyms import keep_chosen
 from songshelf.operators.load import assets, pending, planning, requests, resuming, sheet_ids, undoing
 from songshelf.operators.load.log import item_report, outcomes
+from songshelf.operators.reshape import stack
 from songshelf.operators.sheet import cleaning, notes
 from songshelf.site import DEFAULT_SITE, ROLE_FIELDS, TERM_FIELDS, Site
 from songshelf.sources.assets import read_assets
@@ -100,7 +101,7 @@ def sheet_add_term_ids(spark: SparkSession, sheet: str, terms: str, output: str,
 def sheet_add_credit_ids(spark: SparkSession, sheet: str, log: str, output: str) -> None:
     """Write the sheet with the ids of its credit records as ``sheet.csv``. Clashing names get ``_1`` and ``_2``."""
     rows = read_input(spark, sheet, "load_sheet", ["file_identifier"])
-    ids = sheet_ids.credit_ids_by_item(rows, read_log(spark, log))
+    ids = sheet_ids.credit_ids_by_item(read_log(spark, log))
     with publishing(spark, output) as out:
         out.lines("sheet.csv", sheet_ids.add_ids(rows, ids))
 
@@ -108,7 +109,7 @@ def sheet_add_credit_ids(spark: SparkSession, sheet: str, log: str, output: str)
 def sheet_add_asset_ids(spark: SparkSession, sheet: str, log: str, output: str) -> None:
     """Write the sheet with the ids of its PDFs and image records as ``sheet.csv``. A log need not have any PDF."""
     rows = read_input(spark, sheet, "load_sheet", ["file_identifier"])
-    ids = sheet_ids.asset_ids_by_item(rows, read_log(spark, log))
+    ids = sheet_ids.asset_ids_by_item(read_log(spark, log))
     with publishing(spark, output) as out:
         out.lines("sheet.csv", sheet_ids.add_ids(rows, ids))
 
@@ -207,9 +208,10 @@ def create_item_requests(
 
 
 def patch_child_parents(spark: SparkSession, log: str, output: str, site: Site = DEFAULT_SITE) -> None:
-    """Write the ``requests`` that point the credit and image records of unpatched items at their item."""
+    """Write the ``requests`` that point the children of unpatched items at them, and those that did not take before."""
     entries = read_log(spark, log)
-    children = pending.unpatched_children(pending.unattached_children(entries), entries)
+    unsent = pending.unpatched_children(pending.unattached_children(entries), entries)
+    children = stack([unsent, pending.mispatched_children(entries)])
     _publish(requests.patch_children(children, site), "child_patch", output)
 
 

@@ -2,10 +2,11 @@
 
 ``sent`` is the ``requests`` folder of a job, or a change set as a table. A reply has its ``request_id``,
 ``http_status``, raw ``reply``, ``logged_at``, and a ``seq`` that numbers all the requests of a load in the order of
-sending.
+sending. For a sender that starts each run at 1, ``seq_offset`` is added to them: give each run its own, rising one.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +14,44 @@ from pyspark.sql import functions as F
 from songshelf.operators.catalog import confirming
 from songshelf.operators.export.snapshot import OUTLINES
 from songshelf.operators.load import replies as reading
+from songshelf.operators.load import resending, undoing
+from songshelf.operators.load.log import UNDO_SPARE
 from songshelf.operators.reshape import stack
 from songshelf.site import DEFAULT_SITE, Site
+from songshelf.sources import files
+from songshelf.sources.buckets import BucketedTable, write_bucketed
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_change_set, read_full_log, read_input, table_path
+from songshelf.sources.stored import resolve
+from songshelf.sources.tables import open_input, open_parquet, read_change_set, read_full_log, read_input, table_path
 
 LOG = "load_log.parquet"
+MARKS = "reply_marks.parquet"
+
+
+class ReusedNumberError(ValueError):
+    """A ``seq`` stands for more than one reply."""
 
 
 def log_sender_replies(
-    spark: SparkSession, sent: str, replies: str, output: str, log: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    sent: str,
+    replies: str,
+    output: str,
+    log: str | None = None,
+    site: Site = DEFAULT_SITE,
+    seq_offset: int = 0,
 ) -> None:
     """Add the replies to the stored ``load_log.parquet``, which starts as ``log``. Those it has add nothing.
 
-    Replies to no known request go to ``quarantine.csv``, and requests without a reply to ``unanswered.csv``.
+    Replies to no known request go to ``quarantine.csv``, and requests without a reply to ``unanswered.csv``. Another
+    reply under a ``seq`` that the log has is an error, and then nothing is added.
     """
-    changes, recorded = _read_exchanges(spark, sent, replies)
-    entries = reading.as_stored(reading.log_entries(changes, recorded, site))
+    changes, recorded = _read_exchanges(spark, sent, replies, seq_offset)
+    entries = reading.stored_entries(changes, recorded, site)
     with publishing(spark, output) as out:
         stored = out.earlier(LOG, read_full_log(spark, log))
+        _refuse_reused_numbers(stored, recorded)
         out.table(LOG, stack([stored, entries.join(stored.select("seq").distinct(), "seq", "left_anti")]))
         out.sheet("quarantine.csv", reading.stray_replies(changes, recorded))
         out.sheet("unanswered.csv", reading.unanswered(changes, recorded))
@@ -43,7 +62,7 @@ def child_patch_report(
 ) -> None:
     """Write each item's child patches as ``child_report_<run_date>.csv``, and the open ones again as ``requests``."""
     changes, recorded = _read_exchanges(spark, sent, replies)
-    results = materialize(reading.child_results(changes, recorded, site))
+    results = materialize(reading.child_results(changes, reading.request_states(changes, recorded), site))
     with publishing(spark, output) as out:
         out.sheet(f"child_report_{run_date}.csv", reading.child_patch_report(results))
         out.requests(reading.open_child_patches(changes, results))
@@ -51,25 +70,78 @@ def child_patch_report(
 
 def verify_subject_patches(spark: SparkSession, sent: str, replies: str, output: str) -> None:
     """Write how each tagging patch came back as ``log.csv``, and those to look into as ``unconfirmed.csv``."""
-    verified = materialize(reading.verify_subject_patches(*_read_exchanges(spark, sent, replies)))
+    changes, recorded = _read_exchanges(spark, sent, replies)
+    verified = materialize(reading.verify_subject_patches(changes, reading.request_states(changes, recorded)))
     with publishing(spark, output) as out:
         out.sheet("log.csv", verified)
         out.sheet("unconfirmed.csv", verified.where(F.col("status") != reading.CONFIRMED))
 
 
-def apply_replies_to_catalog(
-    spark: SparkSession, sent: str, replies: str, tables: str, output: str, site: Site = DEFAULT_SITE
+def resume_change_set(spark: SparkSession, sent: str, replies: str, output: str) -> None:
+    """Write the ``requests`` that must go again, as they were, and all that are not done in ``report.csv``.
+
+    Those whose body is broken go to ``quarantine.csv``. Give the whole change set and all replies so far in each run.
+    """
+    changes, recorded = _read_exchanges(spark, sent, replies)
+    report = materialize(resending.open_requests(changes, recorded))
+    with publishing(spark, output) as out:
+        out.requests(resending.requests_to(resending.SEND, changes, report))
+        out.sheet_file("quarantine.csv", resending.requests_to(resending.REPAIR, changes, report))
+        out.sheet_file("report.csv", report.orderBy("phase", "request_id"))
+
+
+def delete_twice_made_records(
+    spark: SparkSession, sent: str, replies: str, output: str, site: Site = DEFAULT_SITE
 ) -> None:
-    """Apply what the site confirmed to six stored ``site_*.parquet``, which start as those in the folder ``tables``."""
-    confirmed = confirming.confirmed_changes(*_read_exchanges(spark, sent, replies), site)
-    confirmed = materialize(confirmed, partition_by=["table_name"])
+    """Write the ``requests`` that delete the unused copies which resent creates made, and list them in ``log.csv``."""
+    spare = materialize(resending.spare_records(*_read_exchanges(spark, sent, replies), site))
     with publishing(spark, output) as out:
-        for name in OUTLINES:
-            stored = out.earlier(f"{name}.parquet", read_input(spark, table_path(tables, name), name))
-            out.table(f"{name}.parquet", confirming.apply_changes(stored, name, confirmed, site))
+        out.requests(undoing.undo_changes(spare, UNDO_SPARE))
+        out.sheet_file("log.csv", spare.orderBy("phase", "seq"))
+
 
+def apply_replies_to_catalog(
+    spark: SparkSession,
+    sent: str,
+    replies: str,
+    tables: str,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    seq_offset: int = 0,
+) -> None:
+    """Apply what the site confirmed to six stored ``site_*.parquet``, which start as those in the folder ``tables``.
 
-def _read_exchanges(spark: SparkSession, sent: str, replies: str) -> tuple[DataFrame, DataFrame]:
+    ``reply_marks.parquet`` is kept beside them, so batches of replies may come again, late or in any order.
+    """
+    changes, recorded = _read_exchanges(spark, sent, replies, seq_offset)
+    _refuse_reused_numbers(recorded)
+    folded = materialize(confirming.fold_replies(changes, recorded, site))
+    with publishing(spark, output) as out:
+        earlier = out.earlier_path(spark, MARKS) or resolve(spark, files.child(tables, MARKS))
+        marks = open_parquet(spark, earlier) if files.exists(spark, earlier) else None
+        confirmed = confirming.confirmed_changes(folded, marks and marks.having(folded.select("id")))
+        confirmed = materialize(confirmed, partition_by=["table_name"])
+        for name in OUTLINES:
+            stored = open_input(spark, out.earlier_path(spark, f"{name}.parquet") or table_path(tables, name), name)
+            apply = partial(confirming.apply_changes, name=name, confirmed=confirmed, site=site)
+            out.edited(f"{name}.parquet", stored, confirmed.where(F.col("table_name") == name).select("id"), apply)
+        if marks:
+            out.edited(MARKS, marks, confirmed.select("id"), partial(confirming.advance_marks, confirmed=confirmed))
+        elif isinstance(stored, BucketedTable):
+            write_bucketed(confirmed.select(*confirming.MARKS), out.path(MARKS), stored.buckets)
+        else:
+            out.table(MARKS, confirmed.select(*confirming.MARKS))
+
+
+def _read_exchanges(spark: SparkSession, sent: str, replies: str, seq_offset: int = 0) -> tuple[DataFrame, DataFrame]:
     """The change set and the replies, whose request ids may be hashes or numbers."""
     changes, recorded = read_change_set(spark, sent), read_input(spark, replies, "sender_replies")
-    return changes, recorded.withColumn("request_id", F.col("request_id").try_cast(dict(changes.dtypes)["request_id"]))
+    request_id = F.col("request_id").try_cast(dict(changes.dtypes)["request_id"])
+    return changes, recorded.withColumns({"request_id": request_id, "seq": F.col("seq") + seq_offset})
+
+
+def _refuse_reused_numbers(*logs: DataFrame) -> None:
+    if clash := reading.reused_numbers(*logs).first():
+        last = logs[0].agg(F.max("seq")).first()[0]
+        advice = f"Record each run that starts at 1 by itself, the next with a seq_offset of {last} or more."
+        raise ReusedNumberError(f"The seq {clash['seq']} stands for more than one reply. {advice}")

@@ -1,16 +1,18 @@
 """Jobs that answer search lists from the site's tables.
 
-Every line of a list counts. Where several lists are stacked in one table, ``kind`` picks the lines of one.
+Every line of a list counts. Where several lists are stacked in one table, ``kind`` picks the lines of one. Tables that
+``store_catalog`` wrote are not shuffled for a search by id, link or file name.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from songshelf.functions.text import trim
 from songshelf.operators.catalog import audits, readable, searching
 from songshelf.operators.export.snapshot import spread_other_attributes
 from songshelf.sources.outputs import publishing
-from songshelf.sources.tables import read_list, read_site, read_terms
+from songshelf.sources.tables import open_input, open_site, reached_from, read_list, read_site, read_terms
 
 
 def find_items_by_subject(
@@ -37,10 +39,18 @@ def find_items_by_year(
     output: str,
     years: Sequence[str] = searching.YEARS_LEAVING_COPYRIGHT,
     cap: int | None = None,
+    wanted: str | None = None,
 ) -> None:
-    """Write the items whose date mentions each year, or its first ``cap``, with all attributes, as ``items.csv``."""
+    """Write the items whose date mentions each year, or its first ``cap``, with all attributes, as ``items.csv``.
+
+    In place of ``years``, ``wanted`` may be a list of any length whose ``year`` holds years or other parts of dates.
+    """
     [table] = read_site(spark, items=items)
-    shown = searching.capped(searching.items_by_year(table, years), cap, ["nid", "item_id"], per=["year_searched"])
+    if wanted:
+        found = searching.items_by_listed_years(read_list(spark, wanted, None, ["year"]), table)
+    else:
+        found = searching.items_by_year(table, years)
+    shown = searching.capped(found, cap, ["nid", "item_id"], per=["year_searched"])
     with publishing(spark, output) as out:
         out.sheet("items.csv", spread_other_attributes(shown, table))
 
@@ -48,16 +58,35 @@ def find_items_by_year(
 def find_items_by_url(spark: SparkSession, wanted: str, items: str, output: str, kind: str | None = None) -> None:
     """Write the items behind each ``link`` of the list, with all their attributes, as ``items.csv``."""
     lines = read_list(spark, wanted, kind, ["link"])
-    [table] = read_site(spark, items=items)
+    [table] = open_site(spark, items=items)
+    marked = table.having(searching.shelf_marks(lines).drop("row_id"))
     with publishing(spark, output) as out:
-        out.lines("items.csv", spread_other_attributes(searching.items_by_url(lines, table), table))
+        out.lines("items.csv", spread_other_attributes(searching.items_by_url(lines, marked), marked))
 
 
 def find_files_by_name(spark: SparkSession, wanted: str, files: str, output: str, kind: str | None = None) -> None:
     """Write the stored files with each ``filename`` of the list, and the names not found, as ``files.csv``."""
     lines = read_list(spark, wanted, kind, ["filename"])
+    [table] = open_site(spark, files=files)
+    named = table.having(lines.select(trim("filename").alias("filename")))
+    with publishing(spark, output) as out:
+        out.sheet("files.csv", searching.files_by_name(lines, named))
+
+
+def look_up_records(
+    spark: SparkSession,
+    wanted: str,
+    records: str,
+    output: str,
+    id_column: str = "item_id",
+    columns: Sequence[str] = ("nid", "title", "path.alias"),
+    kind: str | None = None,
+) -> None:
+    """Write the list as ``records.csv``, with the current ``columns`` of the record, in any table, that each names."""
+    lines = read_list(spark, wanted, kind, [id_column])
+    named = open_input(spark, records, "site_items", ["id"]).named_in(lines, id_column)
     with publishing(spark, output) as out:
-        out.sheet("files.csv", searching.files_by_name(lines, *read_site(spark, files=files)))
+        out.lines("records.csv", searching.look_up_records(lines, named, id_column, columns))
 
 
 def list_item_assets(
@@ -65,7 +94,7 @@ def list_item_assets(
 ) -> None:
     """Write the image records and files of each ``item_id`` of the list, with all its columns, as ``assets.csv``."""
     lines = read_list(spark, wanted, kind, ["item_id"])
-    tables = read_site(spark, items=items, images=images, files=files)
+    tables = reached_from(lines, *open_site(spark, items=items, images=images, files=files))
     with publishing(spark, output) as out:
         out.lines("assets.csv", searching.item_assets(lines, *tables))
 

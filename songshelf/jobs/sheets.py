@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from songshelf.functions.lists import join_cell
 from songshelf.operators.sheet import cleaning, deliveries, indexing, notes, validation
 from songshelf.sources import indexes
-from songshelf.sources.outputs import publishing
+from songshelf.sources.outputs import publishing, wants_one_file
 from songshelf.sources.scratch import materialize
 from songshelf.sources.sheets import write_verified
 from songshelf.sources.tables import read_input
@@ -35,8 +35,9 @@ def clean_catalog_sheet(
 
 def sheet_to_csv(spark: SparkSession, sheet: str, output: str, quote_all: bool = False) -> None:
     """Write a sheet as ``sheet.csv``, and publish it only if every cell reads back unchanged."""
+    rows = read_input(spark, sheet, "raw_sheet", needed=())
     with publishing(spark, output) as out:
-        write_verified(read_input(spark, sheet, "raw_sheet", needed=()), out.path("sheet.csv"), quote_all)
+        write_verified(rows, out.path("sheet.csv"), quote_all, wants_one_file(spark))
 
 
 def invert_sheet_indexes(spark: SparkSession, sheet: str, output: str, trim_pieces: bool = False) -> None:

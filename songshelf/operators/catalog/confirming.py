@@ -2,6 +2,10 @@
 
 Replies apply in the order of sending. A delete removes a row. A returned record adds its row if that is absent, and
 sets the attributes and relationships that it has, leaving the others alone.
+
+Batches of replies may come twice, late or out of order. So each record that a reply has touched keeps a mark: the
+``seq`` of its last reply, the ``deleted_at`` of its last delete, which outlives the row, and in ``set_at`` the reply
+that each member's value is from. Only what is newer than the mark is applied, so any order gives the same tables.
 """
 
 from collections.abc import Mapping
@@ -9,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songshelf.functions.columns import quoted, record
+from songshelf.functions.columns import bind, quoted, record
 from songshelf.functions.json_values import members, value_at
 from songshelf.functions.lists import or_no_entries
 from songshelf.operators.export import snapshot
@@ -17,27 +21,31 @@ from songshelf.operators.export.relationships import links_of
 from songshelf.operators.export.snapshot import OTHER_ATTRIBUTES, OUTLINES, RECORD_KEY
 from songshelf.operators.load.replies import answers
 from songshelf.operators.reshape import stack
+from songshelf.operators.skew import narrowed_to
 from songshelf.site import DEFAULT_SITE, Site
+from songshelf.sources.schemas import ddl
+
+MARKS = {
+    "id": "string",
+    "table_name": "string",
+    "seq": "bigint",
+    "deleted_at": "bigint",
+    "set_at": "map<string, bigint>",
+}
 
 _PARTS = ("attributes", "relationships")
 
 
-def confirmed_changes(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Per record concerned, all its replies folded into one.
+def fold_replies(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per record concerned: the ``seq`` of its last reply, its last ``deleted_at``, and its ``members``' last values.
 
-    ``seq`` is that of its last reply, ``gone`` says that this was a delete, and ``reset`` that any was. The
-    ``attributes`` and ``relationships`` have the last value of every member returned since then. The replies are
-    folded member by member, so a record with very many of them is never sorted in one task.
+    The replies are folded member by member, so a record with very many of them is never sorted in one task.
     """
 
     def named(part: str) -> Column:
         entries = or_no_entries(F.map_entries(members(value_at("record", f"$.{part}", "variant"))))
         return F.transform(entries, lambda own: record(part=part, key=own.key, json=F.to_json(own.value)))
 
-    def since_reset(part: str) -> Column:
-        fresh = F.filter("members", lambda own: (own.part == part) & ~(own.seq < F.col("deleted_at")).eqNullSafe(True))
-        return F.to_variant_object(F.map_from_arrays(fresh["key"], F.transform(fresh["json"], F.parse_json)))
-
     is_delete = F.col("method") == "DELETE"
     asked = changes.select("request_id", "method", "target_id", "resource_type", snapshot.table_name(site))
     read = value_at("record", "$.id").alias("record_id"), F.concat(*map(named, _PARTS)).alias("members")
@@ -58,38 +66,85 @@ def confirmed_changes(changes: DataFrame, replies: DataFrame, site: Site = DEFAU
         F.max("deleted_at").alias("deleted_at"),
         F.collect_list(F.struct("part", "key", "json", "step.seq")).alias("members"),
     )
-    parts = (since_reset(part).alias(part) for part in _PARTS)
-    return folded.select(*RECORD_KEY, "step.*", F.col("deleted_at").isNotNull().alias("reset"), *parts)
+    return folded.select(*RECORD_KEY, "step.seq", "step.resource_type", "deleted_at", "members")
+
+
+def confirmed_changes(folded: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Per record for which the folded replies hold anything newer than its mark: what changes, and its new mark.
+
+    ``gone`` says that its last reply is a delete, and ``reset`` that a new delete wipes its row, all but the members
+    that ``outlast`` it. The ``attributes`` and ``relationships`` have the new values.
+    """
+    if marks is None:
+        marked = folded.withColumn("mark", F.lit(None).cast(f"struct<{ddl(MARKS)}>"))
+    else:
+        marked = folded.join(marks.select(*RECORD_KEY, F.struct(*MARKS).alias("mark")), RECORD_KEY, "left")
+    mark = F.col("mark")
+    deleted_at, last = F.greatest("deleted_at", mark["deleted_at"]), F.greatest("seq", mark["seq"])
+    earlier = F.coalesce(mark["set_at"], F.create_map().cast(MARKS["set_at"]))
+
+    def after(seq: Column, other: Column) -> Column:
+        return F.coalesce(seq > other, seq.isNotNull())
+
+    def is_fresh(own: Column) -> Column:
+        return own.key.isNotNull() & after(own.seq, F.greatest(deleted_at, earlier[_member(own.part, own.key)]))
+
+    def fresh_values(part: str) -> Column:
+        fresh = F.filter("fresh", lambda own: own.part == part)
+        return F.to_variant_object(F.map_from_arrays(fresh["key"], F.transform(fresh["json"], F.parse_json)))
+
+    compared = marked.select(
+        *RECORD_KEY,
+        last.alias("seq"),
+        deleted_at.alias("deleted_at"),
+        F.when(after(F.col("seq"), mark["seq"]), F.col("resource_type")).alias("resource_type"),
+        last.eqNullSafe(deleted_at).alias("gone"),
+        after(F.col("deleted_at"), mark["deleted_at"]).alias("reset"),
+        F.map_filter(earlier, lambda _, seq: after(seq, deleted_at)).alias("outlast"),
+        F.filter("members", is_fresh).alias("fresh"),
+    )
+    news = compared.where(F.col("resource_type").isNotNull() | F.col("reset") | (F.size("fresh") > 0))
+    set_now = F.map_from_entries(F.transform("fresh", lambda own: F.struct(_member(own.part, own.key), own.seq)))
+    added = {"set_at": _overlaid(F.col("outlast"), set_now), **{part: fresh_values(part) for part in _PARTS}}
+    return news.withColumns(added).drop("fresh")
+
+
+def advance_marks(marks: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The marks after the ``confirmed_changes``. They must be stored together with the tables."""
+    return marks.join(confirmed, RECORD_KEY, "left_anti").unionByName(confirmed.select(*MARKS))
 
 
 def apply_changes(table: DataFrame, name: str, confirmed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The named table, with all its columns, after the ``confirmed_changes``. Applying them again changes nothing."""
+    """The named table, with all its columns, after the ``confirmed_changes``."""
     stored = table.select("id", F.struct(*map(quoted, table.columns)).alias("stored"))
     joined = stored.join(confirmed.where(F.col("table_name") == name), "id", "full")
     returned = snapshot.site_columns(dict(table.dtypes), site)
-    columns = {column: _final(column, value, _kept()[column], site) for column, value in returned.items()}
+    columns = {column: _final(column, value, F.col("stored")[column], site) for column, value in returned.items()}
     if OTHER_ATTRIBUTES in columns:
-        newer = snapshot.other_attributes(table.columns, site)
-        older = members(F.try_parse_json(F.coalesce(_kept()[OTHER_ATTRIBUTES], F.lit("{}"))))
-        unchanged = F.map_filter(older, lambda key, _: ~F.array_contains(F.map_keys(newer), key))
-        merged = F.to_json(F.to_variant_object(F.map_concat(unchanged, newer)))
-        columns[OTHER_ATTRIBUTES] = F.coalesce(merged, _kept()[OTHER_ATTRIBUTES])
+        kept = F.col("stored")[OTHER_ATTRIBUTES]
+        older = members(F.try_parse_json(F.coalesce(kept, F.lit("{}"))))
+        lasting = F.map_filter(older, lambda key, _: _lasts("attributes", snapshot.traded_name(key, site)))
+        merged = _overlaid(lasting, snapshot.other_attributes(table.columns, site))
+        columns[OTHER_ATTRIBUTES] = F.coalesce(F.to_json(F.to_variant_object(merged)), kept)
     staying = joined.where(~F.col("gone").eqNullSafe(True))
     return staying.select(*(columns.get(column, F.col("id")).alias(column) for column in table.columns))
 
 
 def describe_changes(tables: Mapping[str, DataFrame], confirmed: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Per record concerned: the ``action``, the final row's ``number``, ``label`` and ``links``, and ``old_links``."""
+    """Per record concerned: the ``action``, the final row's ``number``, ``label`` and ``links``, and ``old_links``.
+
+    ``confirmed`` should be a written table. If it is short, the tables are narrowed to its ids before any shuffle.
+    """
 
     def final(role: str, data_type: str) -> Column:
         def in_table(_: str, outline: snapshot.Outline) -> Column:
             column = getattr(outline, role)
-            return _final(column, snapshot.site_column(column, data_type, site), _kept()[role], site)
+            return _final(column, snapshot.site_column(column, data_type, site), F.col("stored")[role], site)
 
         return snapshot.by_table(in_table)
 
     def final_ids(field: str) -> Column:
-        return _final(field, links_of(field)["id"], _kept()["ids"][field], site)
+        return _final(field, links_of(field)["id"], F.col("stored.ids")[field], site)
 
     gone, held = F.col("gone"), F.col("stored").isNotNull()
     action = F.when(gone & held, "deleted").when(gone, "absent").when(held, "updated").otherwise("inserted")
@@ -98,7 +153,8 @@ def describe_changes(tables: Mapping[str, DataFrame], confirmed: DataFrame, site
         "label": final("label", "string"),
         "links": snapshot.by_table(lambda _, outline: snapshot.link_cell(outline.links, final_ids)),
     }
-    return confirmed.join(stack(_outlined(*entry) for entry in tables.items()), RECORD_KEY, "left").select(
+    concerned = narrowed_to(stack(_outlined(*entry) for entry in tables.items()), confirmed, "id")
+    return confirmed.join(concerned, RECORD_KEY, "left").select(
         "table_name",
         "id",
         "seq",
@@ -116,14 +172,25 @@ def _outlined(name: str, table: DataFrame) -> DataFrame:
     return table.select(F.lit(name).alias("table_name"), "id", stored.alias("stored"))
 
 
-def _kept() -> Column:
-    """The stored row, unless it was deleted on the way."""
-    return F.when(~F.col("reset").eqNullSafe(True), F.col("stored"))
+def _member(part: Column | str, key: Column | str) -> Column:
+    return F.concat_ws(".", F.lit(part), F.lit(key))
+
+
+def _lasts(part: str, key: Column | str) -> Column:
+    """Whether the stored value of a member is still good: no new delete came after it was set."""
+    return ~F.col("reset").eqNullSafe(True) | F.map_contains_key("outlast", _member(part, key))
+
+
+def _overlaid(older: Column, newer: Column) -> Column:
+    def merged(own: Column) -> Column:
+        return F.map_concat(F.map_filter(older, lambda key, _: ~F.map_contains_key(own, key)), own)
+
+    return bind(newer, merged)
 
 
-def _final(column: str, returned: Column, kept: Column, site: Site) -> Column:
-    """The returned value of a column if the replies have one, even null, and otherwise the kept one."""
+def _final(column: str, returned: Column, stored: Column, site: Site) -> Column:
+    """The returned value of a column if the replies have one, even null, and otherwise the stored one if it lasts."""
     if column == "taxonomy":
-        return F.coalesce(returned, kept)
-    part = "relationships" if column in snapshot.LINK_COLUMNS else "attributes"
-    return F.when(F.map_contains_key(members(part), site.attribute_for(column)), returned).otherwise(kept)
+        return F.coalesce(returned, stored)
+    part, key = "relationships" if column in snapshot.LINK_COLUMNS else "attributes", site.attribute_for(column)
+    return F.when(F.map_contains_key(members(part), key), returned).when(_lasts(part, key), stored)

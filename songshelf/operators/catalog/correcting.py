@@ -59,9 +59,14 @@ def correction_changes(plan: DataFrame) -> DataFrame:
     return change_set(of_kind(plan.where(_is_patched()), "item_edit"))
 
 
+def corrected(plan: DataFrame) -> DataFrame:
+    """The ``id`` and the new attributes of each patched item."""
+    return plan.where(_is_patched()).select(F.col("item_id").alias("id"), "new.*")
+
+
 def apply_corrections(items: DataFrame, plan: DataFrame) -> DataFrame:
     """The item table after the patches."""
-    return update(items, plan.where(_is_patched()).select(F.col("item_id").alias("id"), "new.*"))
+    return update(items, corrected(plan))
 
 
 def correction_log(plan: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from songshelf.functions.lists import filled_pieces, join_cell, or_no_entries
 from songshelf.functions.text import trim
 from songshelf.operators.catalog.links import image_files, listed
 from songshelf.operators.changes import change_set, of_kind
-from songshelf.operators.reshape import update
-from songshelf.operators.skew import lookup
+from songshelf.operators.load.log import DELETED, NOT_FOUND
+from songshelf.operators.reshape import stack, update
+from songshelf.operators.skew import lookup, narrowed_to
 from songshelf.site import DEFAULT_SITE, FILE_TYPE, MISSING, Site
-
-# The site's answers to a delete.
-DELETED, NOT_FOUND = 204, 404
+from songshelf.sources.scratch import materialize
 
 
 def plan_file_deletes(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -27,23 +26,28 @@ def plan_file_deletes(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def file_delete_changes(plan: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One delete request per removed file."""
-    requests = _removed_files(plan).select("row_id", *payloads.delete_request(site, FILE_TYPE, F.col("id")))
+    requests = removed_files(plan).select("row_id", *payloads.delete_request(site, FILE_TYPE, F.col("id")))
     return change_set(of_kind(requests, "file_delete"))
 
 
 def remove_files(files: DataFrame, plan: DataFrame) -> DataFrame:
     """The file table without the removed files. Links to them stay as they are."""
-    return files.join(_removed_files(plan), "id", "left_anti")
+    return files.join(removed_files(plan), "id", "left_anti")
 
 
 def plan_takedown(lines: DataFrame, items: DataFrame, images: DataFrame, files: DataFrame) -> DataFrame:
     """Per stored file that a listed item reaches, as its PDF or a page: the first such line, and the ``outcome``.
 
-    A file is deleted, or kept if ``other_items``, which are not on the list, reach it too.
+    A file is deleted, or kept if ``other_items``, which are not on the list, reach it too. For a short list, the tables
+    are narrowed to the files concerned, and to the records that use them, before any shuffle.
     """
-    pages = lookup(listed(items, "field_images", "image_id"), image_files(images), "image_id", "inner")
+    pages = listed(items, "field_images", "image_id")
     pdfs = items.select(F.col("id").alias("item_id"), F.col("field_pdf").alias("file_id"))
-    reached = pages.select(pdfs.columns).union(pdfs).dropna().distinct()
+    asked = materialize(narrowed_to(stack([pages, pdfs]), lines, "item_id"))
+    own = materialize(stack([narrowed_to(image_files(images), asked, "image_id"), asked]).select("file_id").dropna())
+    scans = materialize(narrowed_to(image_files(images), own, "file_id"))
+    shown = lookup(narrowed_to(pages, scans, "image_id"), scans, "image_id", "inner").select(pdfs.columns)
+    reached = shown.unionByName(narrowed_to(pdfs, own, "file_id")).dropna().distinct()
     firsts = lines.groupBy("item_id").agg(F.min(F.struct("row_id", "item_id", "file_identifier")).alias("line"))
     users = lookup(reached, firsts, "item_id").groupBy("file_id")
     counted = users.agg(
@@ -51,7 +55,7 @@ def plan_takedown(lines: DataFrame, items: DataFrame, images: DataFrame, files:
         F.count("line").alias("listed_items"),
         F.count_if(F.isnull("line")).alias("other_items"),
     )
-    stored = files.select(F.col("id").alias("file_id"), "filename", "filesize")
+    stored = narrowed_to(files.select(F.col("id").alias("file_id"), "filename", "filesize"), own, "file_id")
     outcome = F.when(F.col("other_items") > 0, "kept").otherwise("deleted").alias("outcome")
     concerned = stored.join(counted.where(F.col("listed_items") > 0), "file_id")
     return concerned.select(*stored.columns, "line.*", "listed_items", "other_items", outcome)
@@ -105,28 +109,34 @@ def image_delete_changes(plan: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     delete = payloads.delete_request(site, site.image_type, F.col("id"))
     return change_set(
         of_kind(_changed_items(plan).select(*patch), "item_edit"),
-        of_kind(_removed_images(plan).select(*delete), "image_delete"),
+        of_kind(removed_images(plan).select(*delete), "image_delete"),
     )
 
 
 def shorten_page_lists(items: DataFrame, plan: DataFrame) -> DataFrame:
     """The item table without the removed entries."""
-    changed = _changed_items(plan)
-    return update(items, changed.select(F.col("item_id").alias("id"), F.col("remaining_images").alias("field_images")))
+    return update(items, shortened_items(plan))
 
 
 def remove_images(images: DataFrame, plan: DataFrame) -> DataFrame:
     """The image table without the removed records."""
-    return images.join(_removed_images(plan), "id", "left_anti")
+    return images.join(removed_images(plan), "id", "left_anti")
 
 
-def _removed_files(plan: DataFrame) -> DataFrame:
+def removed_files(plan: DataFrame) -> DataFrame:
+    """The ``id`` of each file that a plan deletes, and the ``row_id`` of the line that asks for it."""
     return plan.where(F.col("http_status") == DELETED).select("row_id", F.col("file_id").alias("id"))
 
 
-def _changed_items(plan: DataFrame) -> DataFrame:
-    return plan.where(F.size("removed_ids") > 0)
+def shortened_items(plan: DataFrame) -> DataFrame:
+    """The ``id`` and remaining ``field_images`` of each item that loses a page."""
+    return _changed_items(plan).selectExpr("item_id AS id", "remaining_images AS field_images")
 
 
-def _removed_images(plan: DataFrame) -> DataFrame:
+def removed_images(plan: DataFrame) -> DataFrame:
+    """The ``id`` of each image record that a plan deletes."""
     return plan.select(F.explode(F.array_remove("removed_ids", MISSING)).alias("id")).distinct()
+
+
+def _changed_items(plan: DataFrame) -> DataFrame:
+    return plan.where(F.size("removed_ids") > 0)

@@ -47,13 +47,14 @@ def items_to_release(
 def release_changes(due: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One patch per restricted image of ``items_to_release``, which clears its flag."""
     patch = payloads.patch_request(site, site.image_type, F.col("id"), attributes=record(field_restricted=False))
-    return change_set(of_kind(_closed_images(due).select(*patch), "image_edit"))
+    return change_set(of_kind(closed_images(due).select(*patch), "image_edit"))
 
 
 def lift_restrictions(images: DataFrame, due: DataFrame) -> DataFrame:
     """The image table after those patches."""
-    return update(images, _closed_images(due).withColumn("field_restricted", F.lit(False)))
+    return update(images, closed_images(due).withColumn("field_restricted", F.lit(False)))
 
 
-def _closed_images(due: DataFrame) -> DataFrame:
+def closed_images(due: DataFrame) -> DataFrame:
+    """The ``id`` of each restricted image of ``items_to_release``."""
     return due.select(F.explode(filled_pieces("restricted_images")).alias("id")).distinct()

@@ -80,11 +80,21 @@ def replacement_changes(lines: DataFrame, plan: DataFrame, directory: str = "",
     )
 
 
-def repoint_images(images: DataFrame, plan: DataFrame) -> DataFrame:
-    """The image table with the new files. Alt text, title and size described the old scan, and are cleared."""
+def repointed_images(plan: DataFrame) -> DataFrame:
+    """The ``id`` and new link of each image. Alt text, title and size described the old scan, and are cleared."""
     no_text, no_size = F.lit(None).cast("string"), F.lit(None).cast("int")
     link = record(id=F.col("new_id"), alt=no_text, title=no_text, width=no_size, height=no_size)
-    return update(images, _replaced(plan).select(F.col("paragraph_id").alias("id"), link.alias("field_item_image")))
+    return _replaced(plan).select(F.col("paragraph_id").alias("id"), link.alias("field_item_image"))
+
+
+def repoint_images(images: DataFrame, plan: DataFrame) -> DataFrame:
+    """The image table with the new files."""
+    return update(images, repointed_images(plan))
+
+
+def swapped_files(plan: DataFrame) -> DataFrame:
+    """The ``id`` of each file that goes or comes."""
+    return _replaced(plan).select(F.explode(F.array("old_id", "new_id")).alias("id"))
 
 
 def swap_files(files: DataFrame, plan: DataFrame) -> DataFrame:

@@ -120,8 +120,12 @@ def other_attributes(columns: Iterable[str], site: Site = DEFAULT_SITE) -> Colum
     """A resource's attributes that none of these columns holds, as a map. The site's version number is ``vid``."""
     held = [site.attribute_for(name) for name in columns if name != OTHER_ATTRIBUTES]
     others = F.map_filter(members("attributes"), lambda name, _: ~name.isin(held))
-    trade = {site.version_attribute: "vid", "vid": site.version_attribute}
-    return F.transform_keys(others, lambda name, _: F.coalesce(mapped(name, trade), name))
+    return F.transform_keys(others, lambda name, _: traded_name(name, site))
+
+
+def traded_name(name: Column, site: Site = DEFAULT_SITE) -> Column:
+    """The name that an attribute of the site has in ``other_attributes``, or the other way round."""
+    return F.coalesce(mapped(name, {site.version_attribute: "vid", "vid": site.version_attribute}), name)
 
 
 def stored_ids(field: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import quoted
 from songshelf.functions.json_values import array_length, parse_object, value_at
 from songshelf.functions.lists import join_cell
-from songshelf.operators.skew import first_per_key, lookup
+from songshelf.operators.skew import first_per_key, flag_matches, lookup
 from songshelf.sources.scratch import materialize
 
 # What senders write in place of an id when an upload gets no usable answer.
@@ -16,6 +16,10 @@ FAILED_UPLOAD = "UPLOAD FAILED"
 CHILD_KINDS = ("credit", "image")
 # Ends the kind of a delete that takes back a create, as in ``item_undo``.
 UNDO = "_undo"
+# The same for a needless copy. Its item keeps the patches that another copy got.
+UNDO_SPARE = "_spare" + UNDO
+# The site's answers to a delete. After either, the record is gone.
+DELETED, NOT_FOUND = 204, 404
 
 
 def made_record() -> Column:
@@ -47,16 +51,44 @@ def standing_entries(log: DataFrame) -> DataFrame:
     """The log without the work that a rollback took back, so that a row which returns to the sheet is loaded again.
 
     All entries that name a deleted record go, and so do the patches that an item got before it was deleted. A delete
-    that failed changes nothing.
+    that failed changes nothing. Where the log tells, entries that are ``undone_at`` some point go too, and so do item
+    patches that were not ``ok`` despite their status.
     """
+    if "undone_at" in log.columns:
+        log = without_undone(log, F.col("undone_at").isNotNull())
+    if "ok" in log.columns:
+        log = log.where(~(patched_item() & ~F.col("ok").try_cast("boolean")).eqNullSafe(True))
     deletes = log.where(F.col("kind").endswith(UNDO) & made_record())
     undone = materialize(deletes.select("seq", "kind", "file_identifier", "new_id"))
     if undone.isEmpty():
         return log
     items = undone.where(F.col("kind") == f"item{UNDO}").groupBy("file_identifier").agg(F.max("seq").alias("_undone"))
-    remaining = lookup(lookup(log, undone.select("new_id").distinct(), "new_id", "left_anti"), items, "file_identifier")
+    marked = lookup(flag_matches(log, undone.select("new_id").distinct(), "_gone"), items, "file_identifier")
     outdated = (F.col("kind") == "item_patch") & (F.col("seq") < F.col("_undone"))
-    return remaining.where(~outdated.eqNullSafe(True)).select(*map(quoted, log.columns))
+    return without_undone(marked, F.col("_gone") | outdated.eqNullSafe(True)).select(*map(quoted, log.columns))
+
+
+def without_undone(log: DataFrame, undone: Column) -> DataFrame:
+    """The log without these entries. A scan stays as a try that made nothing, since first tries give the page order."""
+    return log.where(~undone | (F.col("kind") == "scan")).withColumn("new_id", F.when(~undone, F.col("new_id")))
+
+
+def made_in_page_order(log: DataFrame, *kinds: str) -> DataFrame:
+    """The entries of these kinds that made a record for an item, each once, and their ``place`` among the item's.
+
+    Scans are first tried in page order, so a scan's first image record takes the place of that try, however late a
+    retry made it. Any other record stands where it was made. A file that has only tries gives a row of nulls.
+    """
+    of_items = log.where(F.col("file_identifier").isNotNull() & F.col("kind").isin("scan", *kinds))
+    entry = F.when(F.col("kind").isin(*kinds) & made_record(), F.struct("seq", "kind", "new_id", "revision_id"))
+    files = of_items.groupBy("file_identifier", "filename").agg(
+        F.min(F.when((F.col("kind") == "scan") & F.col("filename").isNotNull(), F.col("seq"))).alias("first_try"),
+        F.min(F.when(made("image"), F.col("seq"))).alias("first_image"),
+        F.collect_set(entry).alias("entries"),
+    )
+    place = F.coalesce(F.when(F.col("seq") == F.col("first_image"), F.col("first_try")), "seq").alias("place")
+    entries = files.select("*", F.inline_outer("entries"))
+    return entries.select("seq", "file_identifier", "kind", "new_id", "revision_id", place)
 
 
 def first_made(log: DataFrame, kind: str, by: Sequence[str], *columns: str) -> DataFrame:

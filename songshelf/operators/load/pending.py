@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import quoted
 from songshelf.operators.load import authorities
 from songshelf.operators.load.assets import asset_manifest
-from songshelf.operators.load.log import CHILD_KINDS, good_entries, made, patched_item
+from songshelf.operators.load.log import CHILD_KINDS, first_made, good_entries, made, made_in_page_order, patched_item
 from songshelf.operators.load.reconciling import TERM_KEY, attach_roles, person_ids
 from songshelf.operators.sheet.indexing import person_postings, term_postings
 from songshelf.operators.skew import lookup, match_all
@@ -80,9 +80,8 @@ def unattached_children(log: DataFrame) -> DataFrame:
 
 
 def children_of(items: DataFrame, log: DataFrame) -> DataFrame:
-    """The entries that made the credits and images of these items, each with the columns of its item."""
-    children = good_entries(log, *CHILD_KINDS).select("seq", "file_identifier", "kind", "new_id", "revision_id")
-    return lookup(children.distinct(), items, "file_identifier", "inner")
+    """The entries that made the credits and images of these items, each with its ``place`` and its item's columns."""
+    return lookup(made_in_page_order(log, *CHILD_KINDS).dropna(subset="seq"), items, "file_identifier", "inner")
 
 
 def unpatched_children(children: DataFrame, log: DataFrame) -> DataFrame:
@@ -90,6 +89,19 @@ def unpatched_children(children: DataFrame, log: DataFrame) -> DataFrame:
     return _without(children, good_entries(log, "child_patch").select("new_id"))
 
 
+def mispatched_children(log: DataFrame) -> DataFrame:
+    """The children whose patch was sent but never took, even if their item's did, each with its ``item_nid``.
+
+    Only a log with the ``target_id`` of each patch can tell.
+    """
+    target = F.col("target_id") if "target_id" in log.columns else F.lit(None).cast("string")
+    tried = log.where(F.col("kind") == "child_patch").select(target.alias("new_id")).dropna().distinct()
+    children = good_entries(log, *CHILD_KINDS).select("seq", "file_identifier", "kind", "new_id")
+    items = first_made(log, "item", ["file_identifier"], "nid").selectExpr("file_identifier", "nid AS item_nid")
+    failed = lookup(children, unpatched_children(tried, log), "new_id", "left_semi")
+    return lookup(failed, items, "file_identifier", "inner")
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("file_identifier").isNotNull())
 

@@ -9,9 +9,8 @@ from songshelf.functions.columns import quoted
 from songshelf.functions.lists import join_cell
 from songshelf.functions.text import is_blank
 from songshelf.operators.load import pending, requests, sheet_ids
-from songshelf.operators.load.log import good_entries
 from songshelf.operators.load.reconciling import TERM_KEY
-from songshelf.operators.skew import flag_matches, lookup
+from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, TERM_FIELDS, Site
 from songshelf.sources.schemas import ITEM_ATTRIBUTES
 from songshelf.sources.sheets import MissingColumnsError
@@ -41,19 +40,17 @@ def plan_items(sheet: DataFrame, terms: DataFrame, log: DataFrame, site: Site =
     The status is created, no_title, waiting for terms, or ready. Only a ready row has a ``body``, whose attributes
     ``attribute_names`` lists.
     """
-    rows = sheet.where(F.col("file_identifier").isNotNull()).select("row_id", "file_identifier", *ITEM_ATTRIBUTES)
-    ids = sheet_ids.term_ids_by_item(sheet, terms, log), sheet_ids.pdf_ids_by_item(sheet, log)
+    rows = sheet.select("row_id", "file_identifier", *ITEM_ATTRIBUTES, *TERM_FIELDS)
     unknown = pending.term_mentions(sheet, terms, log).groupBy("file_identifier")
     open_terms = unknown.agg(F.count_distinct(*TERM_KEY).alias("open_terms"))
-    counted = lookup(sheet_ids.add_ids(rows, *ids), open_terms, "file_identifier").fillna(0, "open_terms")
+    counted = lookup(sheet_ids.with_linked_ids(rows, terms, log), open_terms, "file_identifier").fillna(0, "open_terms")
     status = (
         F.when(F.col("created"), "created")
         .when(is_blank("title"), NO_TITLE)
         .when(F.col("open_terms") > 0, "waiting")
         .otherwise(READY)
     )
-    made = good_entries(log, "item").select("file_identifier").distinct()
-    assessed = flag_matches(counted, made, "created").withColumn("status", status)
+    assessed = counted.withColumn("status", status)
     built = requests.create_items(assessed, site, keep=["status", "title", "field_full_title", "open_terms"])
     names = F.json_object_keys(F.get_json_object("body", "$.data.attributes"))
     return built.withColumn("body", F.when(F.col("status") == READY, F.col("body"))).select(

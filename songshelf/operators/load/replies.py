@@ -12,7 +12,8 @@ from songshelf.functions.columns import bind, record
 from songshelf.functions.json_values import parse_object, value_at
 from songshelf.functions.lists import join_cell, last_entry
 from songshelf.operators.changes import SUBJECT
-from songshelf.operators.load.log import FAILED_UPLOAD
+from songshelf.operators.load.log import DELETED, FAILED_UPLOAD, NOT_FOUND
+from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, Site
 
@@ -21,7 +22,6 @@ PATCHED, CONFIRMED = "patched", "confirmed"
 # The kinds that are logged with ``FAILED_UPLOAD`` when their reply is no JSON object.
 _UPLOAD_KINDS = ("pdf", "scan", "image", "replacement")
 _REVISED_KINDS = ("credit", "image", "child_patch")
-_PARENT = "$.data.attributes.parent_id"
 
 
 def answers(changes: DataFrame, replies: DataFrame, *values: Column | str) -> DataFrame:
@@ -30,17 +30,7 @@ def answers(changes: DataFrame, replies: DataFrame, *values: Column | str) -> Da
     The values may read the parsed ``document``, and the ``record`` that it holds if the site accepted the request.
     A delete is ok with the status 204, and any other request with a record.
     """
-    accepted = F.col("http_status").between(200, 299) & value_at("document", "$.data.id").isNotNull()
-    parsed = replies.withColumn("document", parse_object("reply"))
-    read = parsed.withColumn("record", F.when(accepted, value_at("document", "$.data", "variant"))).select(
-        "request_id",
-        "seq",
-        *values,
-        F.col("record").isNotNull().alias("_has_record"),
-        F.col("http_status").eqNullSafe(204).alias("_deleted"),
-    )
-    ok = F.when(F.col("method") == "DELETE", F.col("_deleted")).otherwise(F.col("_has_record"))
-    return lookup(read, changes, "request_id", "inner").withColumn("ok", ok).drop("_has_record", "_deleted")
+    return _with_ok(lookup(_read(replies, "request_id", *values), changes, "request_id", "inner"))
 
 
 def log_entries(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -48,45 +38,30 @@ def log_entries(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SIT
 
     A request without a reply gets no entry, so it stays open. One that was sent twice gets two.
     """
-    answered = answers(
-        changes.select("request_id", "kind", "method", "target_id", *SUBJECT),
-        replies.select("request_id", "seq", "logged_at", "http_status", "reply").distinct(),
-        "logged_at",
-        "http_status",
-        "reply",
-        F.col("document").isNull().alias("unreadable"),
-        value_at("record", "$.id").alias("record_id"),
-        value_at("record", f"$.attributes['{site.number_attribute}']", "bigint").alias("nid"),
-        value_at("record", f"$.attributes['{site.revision_attribute}']", "bigint").alias("revision_id"),
-        value_at("record", "$.links.self.href").alias("link"),
-    )
-    kind = F.col("kind")
-    failed_upload = F.when(kind.isin(*_UPLOAD_KINDS) & F.col("unreadable"), FAILED_UPLOAD)
-    return answered.select(
-        "seq",
-        "logged_at",
-        "kind",
-        *SUBJECT,
-        failed_upload.when(F.col("method") == "POST", F.col("record_id")).alias("new_id"),
-        F.when(kind == "item", F.col("nid")).alias("nid"),
-        F.when(kind.isin(*_REVISED_KINDS), F.col("revision_id")).alias("revision_id"),
-        "http_status",
-        "reply",
-        "request_id",
-        "target_id",
-        "ok",
-        "link",
-    )
+    return _entries(changes, replies, site).drop("took")
+
+
+def stored_entries(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``log_entries`` as the stored log has them: an edit or delete that took names its record in ``new_id``.
+
+    An edit took if its reply is ok, and a child's patch only if the parent that came back is the one sent. A delete
+    took if the record is gone. All others stay open, whatever their status.
+    """
+    edited = F.when(F.col("took") & (F.col("kind") != "item_patch"), F.col("target_id"))
+    changed = {"new_id": F.coalesce("new_id", edited), "request_id": F.col("request_id").cast("string")}
+    return _entries(changes, replies, site).withColumns(changed).drop("took")
 
 
-def as_stored(entries: DataFrame) -> DataFrame:
-    """Entries as the stored log has them. An accepted edit or delete names its record in ``new_id``, like a create."""
-    edited = F.col("http_status").between(200, 299) & (F.col("kind") != "item_patch")
-    changed = {
-        "new_id": F.coalesce("new_id", F.when(edited, F.col("target_id"))),
-        "request_id": F.col("request_id").cast("string"),
-    }
-    return entries.withColumns(changed)
+def reused_numbers(*logs: DataFrame) -> DataFrame:
+    """Each ``seq`` that stands for more than one reply, in or across logs and batches of replies."""
+
+    def told(log: DataFrame) -> DataFrame:
+        request = F.col("request_id") if "request_id" in log.columns else F.lit(None)
+        parts = (part.cast("string") for part in (request, F.col("logged_at"), F.col("http_status"), F.col("reply")))
+        return log.select("seq", F.xxhash64(*parts).alias("content"))
+
+    numbered = stack(map(told, logs)).groupBy("seq")
+    return numbered.agg((F.min("content") != F.max("content")).alias("reused")).where("reused").select("seq")
 
 
 def stray_replies(changes: DataFrame, replies: DataFrame) -> DataFrame:
@@ -99,25 +74,44 @@ def unanswered(changes: DataFrame, replies: DataFrame) -> DataFrame:
     return changes.join(replies.select("request_id").distinct(), "request_id", "left_anti")
 
 
-def child_results(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def request_states(changes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per answered request: its ``tries``, its ``last_status``, and whether a reply was ``ok`` or ``not_found``.
+
+    Its last reply that was ok, or else its last of all, is at ``seq``, and gave the ``parent``, the ``subject_ids``
+    and the ``detail`` of the last error.
+    """
+    detail = last_entry(value_at("document", "$.errors", "array<struct<detail: string>>"))["detail"]
+    told = {"parent": _parent("reply"), "subject_ids": _subject_ids(F.col("document")), "detail": detail}
+    values = (value.alias(name) for name, value in told.items())
+    by_request = answers(changes.select("request_id", "method"), replies, "http_status", *values).groupBy("request_id")
+    return by_request.agg(
+        F.count_distinct("seq").alias("tries"),
+        F.max_by("http_status", "seq").alias("last_status"),
+        F.bool_or("ok").alias("ok"),
+        F.bool_or(F.col("http_status").eqNullSafe(NOT_FOUND)).alias("not_found"),
+        *(F.max_by(name, F.struct("ok", "seq")).alias(name) for name in ("seq", *told)),
+    )
+
+
+def child_patches(changes: DataFrame) -> DataFrame:
+    """The requests that are to point a known child at a known item."""
+    return changes.where(F.col("kind") == "child_patch").dropna(subset=["file_identifier", "target_id"])
+
+
+def child_results(changes: DataFrame, states: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per item and child that a patch was to point at it: the child's first ``request_id``, and the ``result``.
 
     That is unanswered, failed, or by the last reply that was ok, patched or wrong_parent. Parents compare as text.
     """
-    sent = F.when(parse_object("body").isNotNull(), F.get_json_object("body", _PARENT)).alias("sent")
-    patches = changes.where(F.col("kind") == "child_patch").dropna(subset=["file_identifier", "target_id"])
-    returned = F.get_json_object("reply", _PARENT).alias("returned")
-    decisive = _decisive(answers(patches.select("request_id", "method"), replies, returned), "returned")
-    asked = patches.select("request_id", "file_identifier", "target_id", "resource_type", sent)
-
-    first, last = F.min(F.struct("request_id", "resource_type")), F.max(F.struct("answer", "sent"))
+    asked = child_patches(changes).select("request_id", "file_identifier", "target_id", "resource_type", _sent_parent())
+    first, last = F.min(F.struct("request_id", "resource_type")), F.max(F.struct("ok", "seq", "parent", "sent_parent"))
     result = (
-        F.when(last["answer"].isNull(), "unanswered")
-        .when(~last["answer"]["ok"], "failed")
-        .when(last["answer"]["returned"] == last["sent"], PATCHED)
+        F.when(last["ok"].isNull(), "unanswered")
+        .when(~last["ok"], "failed")
+        .when(last["parent"] == last["sent_parent"], PATCHED)
         .otherwise("wrong_parent")
     )
-    by_child = asked.join(decisive, "request_id", "left").groupBy("file_identifier", "target_id")
+    by_child = asked.join(states, "request_id", "left").groupBy("file_identifier", "target_id")
     return by_child.agg(
         first["request_id"].alias("request_id"),
         (first["resource_type"] == site.credit_type).alias("is_credit"),
@@ -147,7 +141,7 @@ def open_child_patches(changes: DataFrame, results: DataFrame) -> DataFrame:
     return changes.join(results.where(F.col("result") != PATCHED), "request_id", "left_semi")
 
 
-def verify_subject_patches(changes: DataFrame, replies: DataFrame) -> DataFrame:
+def verify_subject_patches(changes: DataFrame, states: DataFrame) -> DataFrame:
     """Per patch of an item's subjects, how the list that the site returned compares with the one sent.
 
     The last reply that was ok decides, or else the last of all: unanswered, failed, confirmed or mismatch.
@@ -155,18 +149,14 @@ def verify_subject_patches(changes: DataFrame, replies: DataFrame) -> DataFrame:
     edits = changes.where(F.col("kind") == "item_edit")
     parsed_body = bind(parse_object("body"), lambda body: F.array(record(sent=F.array_distinct(_subject_ids(body)))))
     asked = edits.select("request_id", "target_id", F.inline_outer(parsed_body)).where(F.col("sent").isNotNull())
-    detail = last_entry(value_at("document", "$.errors", "array<struct<detail: string>>"))["detail"]
-    read = _subject_ids(F.col("document")).alias("ids"), detail.alias("detail")
-    decisive = _decisive(answers(edits.select("request_id", "method"), replies, *read), "ids", "detail")
-
-    returned = F.when(F.col("answer.ok"), F.col("answer.ids"))
+    returned = F.when(F.col("ok"), F.col("subject_ids"))
     status = (
-        F.when(F.col("answer").isNull(), "unanswered")
+        F.when(F.col("ok").isNull(), "unanswered")
         .when(returned.isNull(), "failed")
         .when(F.sort_array(returned) == F.sort_array("sent"), CONFIRMED)
         .otherwise("mismatch")
     )
-    return asked.join(decisive, "request_id", "left").select(
+    return asked.join(states, "request_id", "left").select(
         "request_id",
         F.col("target_id").alias("item_id"),
         status.alias("status"),
@@ -175,15 +165,76 @@ def verify_subject_patches(changes: DataFrame, replies: DataFrame) -> DataFrame:
         F.array_size(F.array_distinct(returned)).cast("bigint").alias("distinct_subjects_count"),
         join_cell(F.sort_array(F.array_except("sent", returned))).alias("lost_ids"),
         join_cell(F.sort_array(F.array_except(returned, "sent"))).alias("extra_ids"),
-        F.when(returned.isNull(), F.col("answer.detail")).alias("error"),
+        F.when(returned.isNull(), F.col("detail")).alias("error"),
+    )
+
+
+def _read(replies: DataFrame, *values: Column | str) -> DataFrame:
+    accepted = F.col("http_status").between(200, 299) & value_at("document", "$.data.id").isNotNull()
+    parsed = replies.withColumn("document", parse_object("reply"))
+    return parsed.withColumn("record", F.when(accepted, value_at("document", "$.data", "variant"))).select(
+        "seq",
+        *values,
+        F.col("record").isNotNull().alias("_has_record"),
+        F.col("http_status").eqNullSafe(DELETED).alias("_deleted"),
+    )
+
+
+def _with_ok(answered: DataFrame) -> DataFrame:
+    ok = F.when(F.col("method") == "DELETE", F.col("_deleted")).otherwise(F.col("_has_record"))
+    return answered.withColumn("ok", ok).drop("_has_record", "_deleted")
+
+
+def _entries(changes: DataFrame, replies: DataFrame, site: Site) -> DataFrame:
+    """The texts of the replies are shuffled once, by ``seq``, which drops their copies. The requests come to them."""
+    requests = changes.select("request_id", "kind", "method", "target_id", *SUBJECT, _sent_parent())
+    asked = lookup(replies.select("seq", "request_id"), requests, "request_id", "inner").dropDuplicates(["seq"])
+    read = _read(
+        replies.dropDuplicates(["seq"]),
+        "logged_at",
+        "http_status",
+        "reply",
+        F.col("document").isNull().alias("unreadable"),
+        value_at("record", "$.id").alias("record_id"),
+        value_at("record", f"$.attributes['{site.number_attribute}']", "bigint").alias("nid"),
+        value_at("record", f"$.attributes['{site.revision_attribute}']", "bigint").alias("revision_id"),
+        value_at("record", "$.links.self.href").alias("link"),
+    )
+    kind, ok = F.col("kind"), F.col("ok")
+    failed_upload = F.when(kind.isin(*_UPLOAD_KINDS) & F.col("unreadable"), FAILED_UPLOAD)
+    took = (
+        F.when(F.col("method") == "DELETE", F.col("http_status").isin(DELETED, NOT_FOUND))
+        .when(kind == "child_patch", ok & (_parent("reply") == F.col("sent_parent")))
+        .otherwise(ok)
     )
+    return _with_ok(read.join(asked, "seq")).select(
+        "seq",
+        "logged_at",
+        "kind",
+        *SUBJECT,
+        failed_upload.when(F.col("method") == "POST", F.col("record_id")).alias("new_id"),
+        F.when(kind == "item", F.col("nid")).alias("nid"),
+        F.when(kind.isin(*_REVISED_KINDS), F.col("revision_id")).alias("revision_id"),
+        "http_status",
+        "reply",
+        "request_id",
+        "target_id",
+        "ok",
+        "link",
+        took.alias("took"),
+    )
+
+
+def _parent(text: str) -> Column:
+    """The parent as it is spelled in a document, so that 12 and 12.0 differ."""
+    return F.get_json_object(text, "$.data.attributes.parent_id")
+
+
+def _sent_parent() -> Column:
+    readable = (F.col("kind") == "child_patch") & parse_object("body").isNotNull()
+    return F.when(readable, _parent("body")).alias("sent_parent")
 
 
 def _subject_ids(document: Column) -> Column:
     links = value_at(document, "$.data.relationships.field_subjects.data", "array<struct<id: string>>")
     return F.array_compact(links["id"])
-
-
-def _decisive(answered: DataFrame, *values: str) -> DataFrame:
-    """Per request, the ``answer`` with the values of its last reply that was ok, or else of its last."""
-    return answered.groupBy("request_id").agg(F.max(F.struct("ok", "seq", *values)).alias("answer"))

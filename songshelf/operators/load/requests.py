@@ -27,19 +27,19 @@ _NODE_TYPE = "node_type--node_type"
 _CHILD_TYPE = "paragraphs_type--paragraphs_type"
 
 
-def create_terms(mentions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per distinct ``taxonomy`` and ``name``."""
+def create_terms(mentions: DataFrame, site: Site = DEFAULT_SITE, keep: Sequence[str] = ()) -> DataFrame:
+    """One create request per distinct ``taxonomy`` and ``name``, and value of the ``keep`` columns."""
     body = payloads.document(
         type=F.concat(F.lit(TERM_TYPE_PREFIX), "taxonomy"), attributes=record(name=F.col("name"), status=True)
     )
     path = F.concat(F.lit(site.endpoint(TERM_TYPE_PREFIX)), "taxonomy")
-    return mentions.select(*TERM_KEY).distinct().select("*", *payloads.request("POST", path, body))
+    return mentions.select(*keep, *TERM_KEY).distinct().select("*", *payloads.request("POST", path, body))
 
 
-def create_people(mentions: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One create request per distinct ``title``."""
+def create_people(mentions: DataFrame, site: Site = DEFAULT_SITE, keep: Sequence[str] = ()) -> DataFrame:
+    """One create request per distinct ``title``, and value of the ``keep`` columns."""
     request = payloads.create_request(site, site.person_type, attributes=record(title=F.col("title"), status=True))
-    return mentions.select("title").distinct().select("*", *request)
+    return mentions.select(*keep, "title").distinct().select("*", *request)
 
 
 def create_credits(credits: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -121,7 +121,7 @@ def patch_children(children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def patch_items(items: DataFrame, children: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One patch per item, which lists its credits and images, possibly none, in the order they were made."""
+    """One patch per item, which lists its credits in the order they were made and its images in page order, if any."""
 
     def of_kind(kind: str) -> Column:
         return F.filter("children", lambda child: child["kind"] == kind)
@@ -129,7 +129,7 @@ def patch_items(items: DataFrame, children: DataFrame, site: Site = DEFAULT_SITE
     def label(child: Column) -> Column:
         return F.concat(child["id"], F.lit(":"), or_empty(child["target_revision_id"].cast("string")))
 
-    child = F.struct("seq", "kind", F.col("new_id").alias("id"), F.col("revision_id").alias("target_revision_id"))
+    child = F.struct("place", "kind", F.col("new_id").alias("id"), F.col("revision_id").alias("target_revision_id"))
     listed = (
         stack([items, children])
         .groupBy("file_identifier", "item_id")

@@ -1,9 +1,12 @@
 """Where a load stands, worked out from the sheet and the log alone, and which requests can be sent next."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import mapped
+from songshelf.functions.text import or_empty
 from songshelf.operators.changes import TURNS, change_set, of_kind
 from songshelf.operators.load import pending, requests, sheet_ids
 from songshelf.operators.load.log import made_record, patched_item
@@ -25,8 +28,12 @@ _COUNTS = {
 
 
 def done_work(log: DataFrame) -> DataFrame:
-    """The entries that worked, without their replies, stored by kind. The whole log is read only this once."""
-    return materialize(log.where(made_record() | patched_item()).drop("reply", "logged_at"), partition_by=["kind"])
+    """The entries that worked, without their replies, stored by kind. The whole log is read only this once.
+
+    Failed scans stay for their page order, and failed child patches so that they are sent again.
+    """
+    telling = made_record() | patched_item() | F.col("kind").isin("scan", "child_patch")
+    return materialize(log.where(telling).drop("reply", "logged_at"), partition_by=["kind"])
 
 
 def open_work(sheet: DataFrame, terms: DataFrame, people: DataFrame, done: DataFrame) -> DataFrame:
@@ -37,11 +44,11 @@ def open_work(sheet: DataFrame, terms: DataFrame, people: DataFrame, done: DataF
         "credit": pending.credits(sheet, people, terms, done),
         "image": pending.scans(done),
         "item": pending.sheet_rows(sheet.select("file_identifier"), done),
+        "child_patch": pending.mispatched_children(done).withColumnRenamed("kind", "child_kind"),
         "item_patch": pending.unpatched_items(done),
     }
     tagged = (rows.withColumn("kind", F.lit(kind)) for kind, rows in waiting.items())
-    phase = mapped("kind", {kind: turn.phase for kind, turn in TURNS.items()})
-    return stack([*tagged, pending.uploads(sheet, done)]).withColumn("phase", phase)
+    return stack([*tagged, pending.uploads(sheet, done)]).withColumn("phase", _phase())
 
 
 def load_progress(sheet: DataFrame, work: DataFrame) -> DataFrame:
@@ -66,20 +73,51 @@ def next_changes(
     """
     turns = load_progress(sheet, work).select("file_identifier", F.col("next_phase").alias("phase"))
     ready = materialize(lookup(work, turns, turns.columns, "left_semi"), partition_by=["kind"])
+    return change_set(*map(of_kind, _requests(sheet, terms, done, ready, site)))
+
 
-    def due(kinds: list[str], *columns: str) -> DataFrame:
-        return ready.where(F.col("kind").isin(kinds)).select("file_identifier", *columns)
+def open_requests(
+    sheet: DataFrame, terms: DataFrame, done: DataFrame, work: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Every distinct request that each item of the sheet waits for, and whether it is ``ready``: in its next phase.
+
+    ``subject`` tells apart the requests of one kind. The work should be a written table.
+    """
+    key = ["file_identifier", "kind", "subject", "path"]
+    built = stack(_requests(sheet, terms, done, work, site, "file_identifier"))
+    distinct = built.groupBy(*key).agg(F.min("body").alias("body")).withColumn("phase", _phase())
+    turns = load_progress(sheet, work).select("file_identifier", "next_phase")
+    ready = (F.col("phase") == F.col("next_phase")).alias("ready")
+    return lookup(distinct, turns, "file_identifier", "inner").select(*key, "phase", ready, "body")
+
+
+def _phase() -> Column:
+    return mapped("kind", {kind: turn.phase for kind, turn in TURNS.items()})
+
+
+def _requests(
+    sheet: DataFrame, terms: DataFrame, done: DataFrame, work: DataFrame, site: Site, *names_per: str
+) -> Iterator[DataFrame]:
+    """The requests for the work, sort by sort, with their ``kind`` and ``subject``."""
+
+    def due(kinds: list[str], *columns: Column | str) -> DataFrame:
+        return work.where(F.col("kind").isin(kinds)).select("file_identifier", *columns)
+
+    def about(built: DataFrame, kind: Column | str, subject: Column | str) -> DataFrame:
+        return built.withColumns({"kind": F.lit(kind), "subject": F.concat(subject)})
 
     rows = lookup(sheet, due(["item"]).distinct(), "file_identifier", "left_semi")
     items = due(["item_patch"], "item_id", "item_nid")
     children = pending.children_of(items, done)
-    return change_set(
-        of_kind(requests.create_terms(due(["term"], *TERM_KEY), site), "term"),
-        of_kind(requests.create_people(due(["person"], "title"), site), "person"),
-        of_kind(requests.upload_files(due(["pdf", "scan"], "kind", "row_id", "pos", "asset_path"), site)),
-        of_kind(requests.create_credits(due(["credit"], "title", "person_id", "role_id"), site), "credit"),
-        of_kind(requests.create_images(due(["image"], "seq", "filename", "file_id"), site), "image"),
-        of_kind(requests.create_items(sheet_ids.with_linked_ids(rows, terms, done), site), "item"),
-        of_kind(requests.patch_children(pending.unpatched_children(children, done), site), "child_patch"),
-        of_kind(requests.patch_items(items, children, site), "item_patch"),
-    )
+    mispatched = due(["child_patch"], "seq", F.col("child_kind").alias("kind"), "new_id", "item_nid")
+    uploads = requests.upload_files(due(["pdf", "scan"], "kind", "row_id", "pos", "asset_path"), site)
+    credits = requests.create_credits(due(["credit"], "title", "person_id", "role_id"), site)
+    pointers = requests.patch_children(stack([pending.unpatched_children(children, done), mispatched]), site)
+    yield about(requests.create_terms(due(["term"], *TERM_KEY), site, names_per), "term", "name")
+    yield about(requests.create_people(due(["person"], "title"), site, names_per), "person", "title")
+    yield about(uploads, F.col("kind"), "asset_path")
+    yield about(credits, "credit", F.concat_ws(":", "person_id", or_empty("role_id")))
+    yield about(requests.create_images(due(["image"], "seq", "filename", "file_id"), site), "image", "file_id")
+    yield about(requests.create_items(sheet_ids.with_linked_ids(rows, terms, done), site), "item", "row_id")
+    yield about(pointers, "child_patch", "child_id")
+    yield about(requests.patch_items(items, children, site), "item_patch", "field_images")

@@ -7,11 +7,12 @@ item needs ids and has none yet, and null where it needs none.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songshelf.functions.columns import bind
 from songshelf.functions.lists import collect_in_order, join_cell
 from songshelf.operators.load.authorities import known_term_ids
-from songshelf.operators.load.log import made
+from songshelf.operators.load.log import made, made_in_page_order
 from songshelf.operators.load.reconciling import TERM_KEY
-from songshelf.operators.reshape import enrich
+from songshelf.operators.reshape import enrich, stack
 from songshelf.operators.sheet.indexing import term_postings
 from songshelf.operators.skew import lookup
 from songshelf.site import TERM_FIELDS
@@ -21,42 +22,18 @@ _ASSET_KINDS = ("pdf", "scan", "image")
 
 def term_ids_by_item(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """Per item, ``<field>_id`` for each term field: the ids of its terms, ordered by name and id."""
+    return _matched_terms(sheet, terms, log).groupBy("file_identifier").agg(*map(_term_ids, TERM_FIELDS))
 
-    def id_list(field: str) -> Column:
-        named = F.filter("terms", lambda term: term["field"] == field)
-        return F.when(F.array_contains("terms.field", field), join_cell(named["term_id"])).alias(f"{field}_id")
 
-    matched = lookup(term_postings(sheet), known_term_ids(terms, log), TERM_KEY)
-    used = F.sort_array(F.collect_set(F.struct("name", "term_id", "field"))).alias("terms")
-    return matched.groupBy("file_identifier").agg(used).select("file_identifier", *map(id_list, TERM_FIELDS))
-
-
-def credit_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
+def credit_ids_by_item(log: DataFrame) -> DataFrame:
     """Per item, ``paragraph_id``: the ids of its credit records, in the order they were made."""
-    return _entries(sheet, log, "credit").groupBy("file_identifier").agg(_made_ids("credit").alias("paragraph_id"))
-
+    return _entries(log, "credit").groupBy("file_identifier").agg(_made_ids("credit").alias("paragraph_id"))
 
-def pdf_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
-    """Per item, ``pdf_id``: the ids of its PDFs, in the order they were uploaded."""
-    return _entries(sheet, log, *_ASSET_KINDS).groupBy("file_identifier").agg(_made_ids("pdf").alias("pdf_id"))
 
-
-def asset_ids_by_item(sheet: DataFrame, log: DataFrame) -> DataFrame:
-    """Per item, ``pdf_id`` in the order of uploading, and ``image_id`` in the order of the pages.
-
-    Scans are first tried in page order, so a scan's first image record takes the place of that try, however late a
-    retry made it. Any other image record stands where it was made.
-    """
-    entry = F.when(made("pdf") | made("image"), F.struct("seq", "kind", "new_id"))
-    by_file = _entries(sheet, log, *_ASSET_KINDS).groupBy("file_identifier", "filename")
-    files = by_file.agg(
-        F.min(F.when((F.col("kind") == "scan") & F.col("filename").isNotNull(), F.col("seq"))).alias("first_try"),
-        F.min(F.when(made("image"), F.col("seq"))).alias("first_image"),
-        F.collect_set(entry).alias("entries"),
-    )
-    place = F.coalesce(F.when(F.col("seq") == F.col("first_image"), F.col("first_try")), "seq")
-    placed = files.select("*", F.inline_outer("entries")).withColumn("seq", place)
-    return placed.groupBy("file_identifier").agg(_made_ids("pdf").alias("pdf_id"), _made_ids("image").alias("image_id"))
+def asset_ids_by_item(log: DataFrame) -> DataFrame:
+    """Per item, ``pdf_id`` in the order of uploading, and ``image_id`` in the order of the pages."""
+    by_item = made_in_page_order(log, "pdf", "image").groupBy("file_identifier")
+    return by_item.agg(_made_ids("pdf").alias("pdf_id"), _made_ids("image", "place").alias("image_id"))
 
 
 def add_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
@@ -68,13 +45,22 @@ def add_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
 
 def load_ready_sheet(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
     """The sheet with its term, credit, PDF and image ids. Id columns left by an earlier run are replaced."""
-    id_tables = term_ids_by_item(sheet, terms, log), credit_ids_by_item(sheet, log), asset_ids_by_item(sheet, log)
-    return _replace_ids(sheet, *id_tables)
+    return _replace_ids(sheet, term_ids_by_item(sheet, terms, log), credit_ids_by_item(log), asset_ids_by_item(log))
 
 
 def with_linked_ids(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
-    """Like ``load_ready_sheet``, with only the ids that an item is created with: those of its terms and PDFs."""
-    return _replace_ids(sheet, term_ids_by_item(sheet, terms, log), pdf_ids_by_item(sheet, log))
+    """The rows that have a key, with the term and PDF ids that an item is created with, and whether it is ``created``.
+
+    Terms and log entries are gathered per item in one aggregation, and joined to the sheet once.
+    """
+    facts = stack([_matched_terms(sheet, terms, log), _entries(log, "item", *_ASSET_KINDS)])
+    ids = facts.groupBy("file_identifier").agg(
+        *map(_term_ids, TERM_FIELDS),
+        F.when(F.bool_or(F.col("kind").isin(*_ASSET_KINDS)), _made_ids("pdf")).alias("pdf_id"),
+        F.bool_or(made("item")).alias("created"),
+    )
+    linked = _replace_ids(sheet.where(F.col("file_identifier").isNotNull()), ids)
+    return linked.withColumn("created", F.col("created").eqNullSafe(True))
 
 
 def _replace_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
@@ -82,11 +68,20 @@ def _replace_ids(sheet: DataFrame, *id_tables: DataFrame) -> DataFrame:
     return add_ids(sheet.drop(*outdated), *id_tables)
 
 
-def _entries(sheet: DataFrame, log: DataFrame, *kinds: str) -> DataFrame:
-    """The entries of these kinds for the sheet's items, so that no list is built for any other key of the log."""
-    keys = sheet.select("file_identifier").distinct()
-    return lookup(log.where(F.col("kind").isin(*kinds)), keys, "file_identifier", "left_semi")
+def _matched_terms(sheet: DataFrame, terms: DataFrame, log: DataFrame) -> DataFrame:
+    matched = lookup(term_postings(sheet), known_term_ids(terms, log), TERM_KEY)
+    return matched.select("file_identifier", F.struct("name", "term_id", "field").alias("term"))
+
+
+def _term_ids(field: str) -> Column:
+    named = F.sort_array(F.filter(F.collect_set("term"), lambda term: term["field"] == field))
+    return bind(named, lambda own: F.when(F.size(own) > 0, join_cell(own["term_id"]))).alias(f"{field}_id")
+
+
+def _entries(log: DataFrame, *kinds: str) -> DataFrame:
+    of_items = log.where(F.col("kind").isin(*kinds) & F.col("file_identifier").isNotNull())
+    return of_items.select("file_identifier", "seq", "kind", "new_id")
 
 
-def _made_ids(kind: str) -> Column:
-    return join_cell(collect_in_order(F.when(made(kind), F.col("new_id")), "seq"))
+def _made_ids(kind: str, order: str = "seq") -> Column:
+    return join_cell(collect_in_order(F.when(made(kind), F.col("new_id")), order))

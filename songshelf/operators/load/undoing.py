@@ -1,6 +1,6 @@
 """Undoing what a load made for rows that have since left the sheet. A sheet without rows undoes the whole load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import mapped
@@ -18,6 +18,12 @@ _EARLY_PHASES = {"item": 1, "credit": 2, "image": 2}
 _LAST_PHASE = 3
 
 
+def delete_phase(ending: str = "") -> Column:
+    """The phase in which a record of each row's ``kind``, which may have an ending, is deleted."""
+    early = {kind + ending: phase for kind, phase in _EARLY_PHASES.items()}
+    return F.coalesce(mapped("kind", early), F.lit(_LAST_PHASE))
+
+
 def left_over_records(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """A delete, with its ``phase``, for each record that the load made and that nothing on the sheet needs any more.
 
@@ -46,15 +52,14 @@ def left_over_records(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SIT
     endpoints = {name: site.endpoint(own) for name, own in (types | {"pdf": FILE_TYPE, "scan": FILE_TYPE}).items()}
     endpoint = F.coalesce(mapped("kind", endpoints), F.concat(F.lit(site.endpoint(TERM_TYPE_PREFIX)), "taxonomy"))
     request = {
-        "phase": F.coalesce(mapped("kind", _EARLY_PHASES), F.lit(_LAST_PHASE)),
+        "phase": delete_phase(),
         "method": F.lit("DELETE"),
         "path": F.concat_ws("/", endpoint, "record_id"),
     }
     return records.select("record_id", "first.*").withColumns(request).drop("taxonomy")
 
 
-def undo_changes(records: DataFrame) -> DataFrame:
+def undo_changes(records: DataFrame, ending: str = UNDO) -> DataFrame:
     """The deletes as a change set. Their kinds, such as ``item_undo``, keep their replies from counting as creates."""
-    undoing = ready_to_send(of_kind(records.withColumn("kind", F.concat("kind", F.lit(UNDO)))))
-    phase = mapped("kind", {kind + UNDO: phase for kind, phase in _EARLY_PHASES.items()})
-    return undoing.withColumns({"phase": F.coalesce(phase, F.lit(_LAST_PHASE)), "step": F.lit(1)}).select(*COLUMNS)
+    undoing = ready_to_send(of_kind(records.withColumn("kind", F.concat("kind", F.lit(ending)))))
+    return undoing.withColumns({"phase": delete_phase(ending), "step": F.lit(1)}).select(*COLUMNS)

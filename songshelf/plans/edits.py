@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songshelf.operators.catalog import correcting, deleting, links, releasing, replacing, tagging
-from songshelf.plans.sql_parts import ITEM_LINKS, LOG_ENTRIES, ids_of, trim, zero_pad
+from songshelf.operators.catalog import correcting, deleting, links, releasing, repairing, replacing, tagging
+from songshelf.plans.sql_parts import ITEM_LINKS, LOG_ENTRIES, ids_of, joined, trim, zero_pad
 from songshelf.sources.tables import read_table, read_tables, read_work_list
 
 
@@ -226,3 +226,47 @@ DROP_DANGLING_LINKS_SQL = f"""
         (row_number() OVER (PARTITION BY item_id, field ORDER BY min(place)) - 1)::INT AS pos
     FROM (SELECT item_id, field, unnest(ids) AS target_id, generate_subscripts(ids, 1) - 1 AS place FROM lists)
     WHERE target_id <> 'missing' GROUP BY item_id, field, target_id"""
+
+
+def tag_subject_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject name that an item's titles or first lines contain, and whether the item has that subject."""
+    return tagging.subject_mentions(*read_tables(spark, data_dir, "site_items", "site_terms"))
+
+
+_HOLDERS = ", ".join(f"if(contains(lower({name}), phrase), '{name}', NULL)" for name in tagging.MENTIONING_COLUMNS)
+
+TAG_SUBJECT_MENTIONS_SQL = f"""
+    WITH phrases AS (
+        SELECT lower({trim("name")}) AS phrase, max(id) AS term_id, arg_max(name, id) AS subject, list(id) AS ids
+        FROM site_terms WHERE taxonomy = 'subjects' AND phrase <> '' GROUP BY 1)
+    SELECT id AS item_id, phrase, {joined(f"[{_HOLDERS}]")} AS found_in, term_id, subject,
+        coalesce(list_has_any(field_subjects, ids), false) AS tagged
+    FROM site_items, phrases WHERE found_in IS NOT NULL"""
+
+
+def repair_item_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item with dead or stale links to its credits and images, or with children that name another parent."""
+    tables = read_tables(spark, data_dir, "site_items", "site_credits", "site_images")
+    return repairing.repair_log(repairing.plan_repairs(*tables))
+
+
+REPAIR_ITEM_CHILDREN_SQL = """
+    WITH entries AS (
+        SELECT id AS item_id, nid, field, unnest(links) AS link, generate_subscripts(links, 1) AS pos
+        FROM (SELECT *, unnest([1, 2]) AS field, unnest([field_people, field_images]) AS links FROM site_items)),
+    records AS (
+        SELECT 1 AS field, id, revision_id, parent_id FROM site_credits
+        UNION ALL SELECT 2, id, revision_id, parent_id FROM site_images),
+    checked AS (
+        SELECT e.*, id, revision_id, id || ':' || revision_id AS label,
+            id IS NOT NULL AND pos = min(pos) OVER (PARTITION BY item_id, e.field, id) AS stays,
+            count(DISTINCT item_id) OVER (PARTITION BY e.field, id) > 1 AS in_several,
+            parent_id IS DISTINCT FROM nid::VARCHAR AS astray
+        FROM entries e LEFT JOIN records r ON r.field = e.field AND r.id = link.id)
+    SELECT item_id, bool_or(NOT stays OR link.target_revision_id IS DISTINCT FROM revision_id) AS lists_changed,
+        coalesce(string_agg(label, '|' ORDER BY pos) FILTER (stays AND field = 1), '') AS field_people,
+        coalesce(string_agg(label, '|' ORDER BY pos) FILTER (stays AND field = 2), '') AS field_images,
+        count(*) FILTER (NOT stays) AS dropped_links,
+        coalesce(string_agg(id, '|' ORDER BY field, pos) FILTER (stays AND in_several), '') AS shared,
+        coalesce(string_agg(id, '|' ORDER BY field, pos) FILTER (stays AND NOT in_several AND astray), '') AS reparented
+    FROM checked GROUP BY item_id HAVING lists_changed OR bool_or(stays AND NOT in_several AND astray)"""

@@ -72,7 +72,7 @@ SHEET_ADD_TERM_IDS_SQL = f"""
 def sheet_add_credit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row with the ids of the credit records made for its item."""
     sheet, log = read_tables(spark, data_dir, "load_sheet", "load_log")
-    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.credit_ids_by_item(sheet, log))
+    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.credit_ids_by_item(log))
 
 
 SHEET_ADD_CREDIT_IDS_SQL = f"""
@@ -87,7 +87,7 @@ SHEET_ADD_CREDIT_IDS_SQL = f"""
 def sheet_add_asset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row with the ids of its item's PDFs and image records, in page order."""
     sheet, log = read_tables(spark, data_dir, "load_sheet", "load_log")
-    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.asset_ids_by_item(sheet, log))
+    return sheet_ids.add_ids(sheet.select(*_LINE), sheet_ids.asset_ids_by_item(log))
 
 
 SHEET_ADD_ASSET_IDS_SQL = f"""
@@ -237,7 +237,7 @@ CREATE_IMAGE_REQUESTS_SQL = f"""
 def create_item_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create request, with all its attributes and links, for each sheet row whose item is not made yet."""
     sheet, terms, log = read_tables(spark, data_dir, "load_sheet", "site_terms", "load_log")
-    return requests.create_items(sheet_ids.with_linked_ids(pending.sheet_rows(sheet, log), terms, log))
+    return requests.create_items(sheet_ids.with_linked_ids(sheet, terms, log).where("NOT created"))
 
 
 CREATE_ITEM_REQUESTS_SQL = f"""
@@ -346,19 +346,22 @@ def patch_item_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PATCH_ITEM_CHILDREN_SQL = f"""
     WITH {LOG_ENTRIES}, {_UNPATCHED_ITEMS},
+    first_tries AS (SELECT file_identifier, filename, min(seq) AS page FROM entries WHERE kind = 'scan' GROUP BY ALL),
     links AS (
         SELECT *, concat(new_id, ':', revision_id) AS label, json_object('type', 'paragraph--' || bundle, 'id', new_id,
-            'meta', json_object('target_revision_id', revision_id)) AS link
-        FROM children)
+            'meta', json_object('target_revision_id', revision_id)) AS link,
+            CASE WHEN seq = min(seq) OVER (PARTITION BY file_identifier, kind, filename)
+                 THEN coalesce(page, seq) ELSE seq END AS place
+        FROM children LEFT JOIN first_tries USING (file_identifier, filename))
     SELECT file_identifier, item_id,
         coalesce(string_agg(label, '|' ORDER BY seq) FILTER (kind = 'credit'), '') AS field_people,
-        coalesce(string_agg(label, '|' ORDER BY seq) FILTER (kind = 'image'), '') AS field_images,
+        coalesce(string_agg(label, '|' ORDER BY place) FILTER (kind = 'image'), '') AS field_images,
         'PATCH' AS method, 'jsonapi/node/collection_item/' || item_id AS path,
         json_object('data', json_object('type', 'node--collection_item', 'id', item_id,
             'attributes', json_object('revision_translation_affected', true),
             'relationships', json_object(
                 'field_people', json_object('data', coalesce(list(link ORDER BY seq) FILTER (kind = 'credit'), [])),
-                'field_images', json_object('data', coalesce(list(link ORDER BY seq) FILTER (kind = 'image'), []))
+                'field_images', json_object('data', coalesce(list(link ORDER BY place) FILTER (kind = 'image'), []))
         )))::VARCHAR AS body
     FROM unpatched LEFT JOIN links USING (file_identifier) GROUP BY file_identifier, item_id"""
 

@@ -13,8 +13,10 @@ from songshelf.plans import (
     loading,
     replies,
     reports,
+    runs,
     searches,
     sheets,
+    storage,
     streams,
 )
 
@@ -30,7 +32,7 @@ def public_functions(*modules: ModuleType) -> dict[str, Callable]:
 
 
 QUERIES = public_functions(
-    sheets, authorities, loading, replies, exports, searches, edits, audits, reports, curation, streams
+    sheets, authorities, loading, runs, replies, exports, searches, edits, storage, audits, reports, curation, streams
 )
 
 

@@ -1,11 +1,14 @@
 """Queries over a change set and the replies that a sender recorded for it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from songshelf.functions.lists import join_cell
 from songshelf.operators.catalog import confirming
 from songshelf.operators.export.snapshot import OUTLINES
-from songshelf.operators.load import replies
+from songshelf.operators.load import replies, resending
 from songshelf.plans.sql_parts import SITE_TABLES, ids_of, joined, link_ids
+from songshelf.sources.scratch import materialize
 from songshelf.sources.tables import read_table, read_tables
 
 _ANSWERS = """
@@ -17,11 +20,34 @@ _ANSWERS = """
             CASE method WHEN 'DELETE' THEN coalesce(http_status = 204, false) ELSE record IS NOT NULL END AS ok
         FROM (SELECT DISTINCT * FROM replies) JOIN requests USING (request_id))"""
 
+_CHILDREN = """
+    children AS (
+        SELECT r.file_identifier, r.target_id, min(request_id) AS place,
+            arg_min(r.resource_type, request_id) = 'paragraph--collection_name' AS is_credit,
+            CASE WHEN count(seq) = 0 THEN 'unanswered' WHEN NOT bool_or(ok) THEN 'failed'
+                 WHEN arg_max(coalesce((record->>'$.attributes.parent_id') = (r.sent->>'$.data.attributes.parent_id'),
+                                       false), seq) FILTER (ok) THEN 'patched'
+                 ELSE 'wrong_parent' END AS result
+        FROM requests r LEFT JOIN answers USING (request_id)
+        WHERE r.kind = 'child_patch' AND r.file_identifier IS NOT NULL AND r.target_id IS NOT NULL GROUP BY ALL)"""
+
+_STEPS = """
+    steps AS (
+        SELECT *, max(seq) FILTER (method = 'DELETE') OVER (PARTITION BY table_name, id) AS deleted_at
+        FROM (SELECT *, CASE method WHEN 'DELETE' THEN target_id ELSE record->>'$.id' END AS id
+              FROM answers JOIN site_tables ON starts_with(resource_type || ' ', type_prefix) WHERE ok)
+        WHERE id IS NOT NULL)"""
+
 
 def _exchanges(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "change_set", "replies")
 
 
+def _states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    changes, recorded = _exchanges(spark, data_dir)
+    return changes, replies.request_states(changes, recorded)
+
+
 def log_sender_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log entries that the replies give, with the ids that the site made."""
     return replies.log_entries(*_exchanges(spark, data_dir))
@@ -41,20 +67,11 @@ LOG_SENDER_REPLIES_SQL = f"""
 
 def child_patch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, whether the patch of each of its credits and images really pointed it at the item."""
-    return replies.child_patch_report(replies.child_results(*_exchanges(spark, data_dir)))
+    return replies.child_patch_report(replies.child_results(*_states(spark, data_dir)))
 
 
 CHILD_PATCH_REPORT_SQL = f"""
-    WITH {_ANSWERS},
-    children AS (
-        SELECT r.file_identifier, r.target_id, min(request_id) AS place,
-            arg_min(r.resource_type, request_id) = 'paragraph--collection_name' AS is_credit,
-            CASE WHEN count(seq) = 0 THEN 'unanswered' WHEN NOT bool_or(ok) THEN 'failed'
-                 WHEN arg_max(coalesce((record->>'$.attributes.parent_id') = (r.sent->>'$.data.attributes.parent_id'),
-                                       false), seq) FILTER (ok) THEN 'patched'
-                 ELSE 'wrong_parent' END AS result
-        FROM requests r LEFT JOIN answers USING (request_id)
-        WHERE r.kind = 'child_patch' AND r.file_identifier IS NOT NULL AND r.target_id IS NOT NULL GROUP BY ALL)
+    WITH {_ANSWERS}, {_CHILDREN}
     SELECT file_identifier, count(*) FILTER (is_credit) AS total_credits,
         count(*) FILTER (NOT is_credit) AS total_images,
         coalesce(string_agg(label, '|' ORDER BY place) FILTER (is_credit), '') AS credit_patches,
@@ -65,7 +82,7 @@ CHILD_PATCH_REPORT_SQL = f"""
 
 def verify_subject_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tagging patch, the subjects that the site lost, doubled or added against the list sent."""
-    return replies.verify_subject_patches(*_exchanges(spark, data_dir))
+    return replies.verify_subject_patches(*_states(spark, data_dir))
 
 
 def _subject_ids_sql(document: str) -> str:
@@ -94,19 +111,93 @@ VERIFY_SUBJECT_PATCHES_SQL = f"""
     FROM compared WHERE asked IS NOT NULL"""
 
 
+def resume_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request that is not done, why not, and whether to send it again, hold it, drop it or repair it."""
+    return resending.open_requests(*_exchanges(spark, data_dir))
+
+
+RESUME_CHANGE_SET_SQL = f"""
+    WITH {_ANSWERS}, {_CHILDREN},
+    tried AS (
+        SELECT request_id, count(*) AS n, arg_max([http_status], seq)[1] AS last_status, bool_or(ok) AS any_ok,
+            bool_or(method = 'DELETE' AND http_status = 404) AS absent
+        FROM answers GROUP BY ALL),
+    assessed AS (
+        SELECT r.*, n, last_status, any_ok,
+            coalesce(result = 'patched', status = 'confirmed', any_ok OR absent, false) AS done,
+            list_transform(['attributes', 'relationships'],
+                lambda part: list_sort(coalesce(json_keys(sent, '$.data.' || part), []))) AS names
+        FROM requests r LEFT JOIN tried USING (request_id) LEFT JOIN ({VERIFY_SUBJECT_PATCHES_SQL}) USING (request_id)
+            LEFT JOIN (SELECT *, 'child_patch' AS kind FROM children) USING (kind, file_identifier, target_id)),
+    unfinished AS (
+        SELECT *, CASE WHEN body IS NOT NULL AND json_type(sent) IS DISTINCT FROM 'OBJECT' THEN 'repair'
+            WHEN method = 'PATCH' AND EXISTS (
+                FROM assessed d WHERE d.done AND d.request_id > a.request_id AND d.target_id = a.target_id
+                    AND (d.method = 'DELETE' OR d.method = 'PATCH' AND d.names = a.names)) THEN 'outdated' END AS fate
+        FROM assessed a WHERE NOT done)
+    SELECT request_id, kind, phase, file_identifier, coalesce(n, 0) AS tries, last_status,
+        CASE WHEN n IS NULL THEN 'unanswered' WHEN any_ok THEN 'not_applied' ELSE 'failed' END AS reason,
+        CASE WHEN fate IS NOT NULL THEN fate
+             WHEN EXISTS (FROM unfinished e WHERE e.file_identifier = u.file_identifier AND e.phase < u.phase
+                          AND e.fate IS DISTINCT FROM 'outdated') THEN 'wait' ELSE 'send' END AS action
+    FROM unfinished u"""
+
+
+def delete_twice_made_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delete for each copy that a create request made by being sent again, and that no request uses."""
+    return resending.spare_records(*_exchanges(spark, data_dir))
+
+
+DELETE_TWICE_MADE_RECORDS_SQL = f"""
+    WITH {_ANSWERS},
+    in_use AS (
+        SELECT target_id AS id FROM requests WHERE method = 'PATCH'
+        UNION SELECT unnest({link_ids("data")})
+        FROM (SELECT unnest(json_extract(sent, '$.data.relationships.*.data')) AS data FROM requests)),
+    made AS (
+        SELECT *, record->>'$.id' AS record_id FROM answers WHERE ok AND method = 'POST'
+        QUALIFY seq = min(seq) OVER (PARTITION BY record->>'$.id')),
+    copies AS (
+        SELECT *, EXISTS (FROM in_use WHERE id = record_id) AS used
+        FROM made ANTI JOIN (SELECT target_id AS gone FROM answers WHERE ok AND method = 'DELETE') ON gone = record_id)
+    SELECT record_id, seq, first(record_id) OVER (PARTITION BY request_id ORDER BY used DESC, seq) AS kept_id,
+        request_id, kind, file_identifier,
+        CASE WHEN kind = 'item' THEN 1 WHEN kind IN ('credit', 'image') THEN 2 ELSE 3 END AS phase, 'DELETE' AS method,
+        'jsonapi/' || replace(resource_type, '--', '/') || '/' || record_id AS path
+    FROM copies QUALIFY NOT used AND record_id <> kept_id"""
+
+
+def list_reply_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record that replies touched: its last reply, its last delete, and the reply that each member is from."""
+    marks = confirming.confirmed_changes(confirming.fold_replies(*_exchanges(spark, data_dir)))
+    origins = F.transform(F.sort_array(F.map_entries("set_at")), lambda own: F.concat_ws(":", own.key, own.value))
+    return marks.select("table_name", "id", "seq", "deleted_at", join_cell(origins).alias("set_at"))
+
+
+LIST_REPLY_MARKS_SQL = f"""
+    WITH {_ANSWERS}, {SITE_TABLES}, {_STEPS},
+    origins AS (
+        SELECT table_name, id, member, max(seq) AS set_by
+        FROM (SELECT *, part || '.' || unnest(json_keys(record, '$.' || part)) AS member
+              FROM (SELECT *, unnest(['attributes', 'relationships']) AS part FROM steps)
+              WHERE deleted_at IS NULL OR seq > deleted_at)
+        GROUP BY ALL),
+    cells AS (
+        SELECT table_name, id, string_agg(member || ':' || set_by, '|' ORDER BY member) AS cell
+        FROM origins GROUP BY ALL)
+    SELECT table_name, id, max(seq) AS seq, deleted_at, coalesce(cell, '') AS set_at
+    FROM steps LEFT JOIN cells USING (table_name, id) GROUP BY ALL"""
+
+
 def apply_replies_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record that the site confirmed a change to: what happens to its row, and its links before and after."""
     tables = {name: read_table(spark, data_dir, name) for name in OUTLINES}
-    return confirming.describe_changes(tables, confirming.confirmed_changes(*_exchanges(spark, data_dir)))
+    folded = materialize(confirming.fold_replies(*_exchanges(spark, data_dir)))
+    return confirming.describe_changes(tables, confirming.confirmed_changes(folded))
 
 
 APPLY_REPLIES_TO_CATALOG_SQL = f"""
-    WITH {_ANSWERS}, {SITE_TABLES},
-    steps AS (
-        SELECT *, max(seq) FILTER (method = 'DELETE') OVER (PARTITION BY table_name, id) AS deleted_at
-        FROM (SELECT *, CASE method WHEN 'DELETE' THEN target_id ELSE record->>'$.id' END AS id
-              FROM answers JOIN site_tables ON starts_with(resource_type || ' ', type_prefix) WHERE ok)
-        WHERE id IS NOT NULL),
+    WITH {_ANSWERS}, {SITE_TABLES}, {_STEPS},
     concerned AS (
         SELECT table_name, id, max(seq) AS last_seq, max(deleted_at) AS reset_at FROM steps GROUP BY ALL),
     stored(table_name, id, old_number, old_label, fields) AS (
