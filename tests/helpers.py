@@ -77,8 +77,8 @@ def published(output: Path, name: str = "") -> Path:
 
 
 def read_csv(output: Path, name: str) -> list[dict]:
-    records = []
-    for part in sorted(published(output, name).rglob("part-*.csv")):
+    records, path = [], published(output, name)
+    for part in [path] if path.is_file() else sorted(path.rglob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             records.extend(csv.DictReader(file))
     return records
@@ -117,3 +117,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def physical_plan(frame: DataFrame) -> str:
     """The frame's physical plan; after an action on the frame, the plan that ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def steps_above(plan: str, scan: str) -> list[list[str]]:
+    """For each scan of a plan whose line holds this text, the steps that its rows go through, from the first on."""
+    found, path = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        path = [(depth, own) for depth, own in path if depth < len(line) - len(step)]
+        if "Scan" in step and scan in step:
+            found.append([own for _, own in reversed(path)])
+        path.append((len(line) - len(step), step))
+    return found
+
+
+def shuffles_above(frame: DataFrame, scan: str) -> list[int]:
+    return [sum(step.startswith("Exchange") for step in steps) for steps in steps_above(physical_plan(frame), scan)]

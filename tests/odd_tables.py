@@ -40,7 +40,7 @@ class _Maker:
     SIZES = {"i": 60, "c": 90, "m": 90, "f": 70, "p": 24, "t": 60}
 
     def __init__(self, seed: int):
-        self.random = random.Random(seed)
+        self.seed, self.random = seed, random.Random(seed)
         self.any = self.random.choice
 
     def tables(self) -> dict[str, list[dict]]:
@@ -64,6 +64,7 @@ class _Maker:
             "site_people": [self.node(f"p{number}", self.any(NAMES[:14])) for number in range(self.SIZES["p"])],
             "site_terms": [self.term(number) for number in range(self.SIZES["t"])],
             **self.exchanges(),
+            "run_logs": _Maker(self.seed + 1).run_logs(),
         }
 
     def link(self, prefix: str) -> str | None:
@@ -159,6 +160,16 @@ class _Maker:
             "reply": self.any([self.any(BAD_BODIES), *map(json.dumps, replies)]),
         }
 
+    def run_logs(self) -> list[dict]:
+        def entry(entry_id: int) -> dict:
+            place = {"entry_id": entry_id, "run_id": self.any([-1, 2, 10]), "line": self.random.randrange(1, 40)}
+            target = self.any([self.link("p"), f"n{self.random.randrange(40)}", f"d{self.random.randrange(200, 230)}"])
+            delete = {"kind": "delete", "new_id": None, "http_status": self.any([204, 404, 200, 500, None])}
+            return {**self.log_entry(entry_id), **place, "target_id": target, **self.any([delete, {}, {}])}
+
+        entries = [entry(entry_id) for entry_id in range(240)]
+        return entries + self.random.sample(entries, 30)
+
     def list_line(self, row_id: int) -> dict:
         kind = self.any(
             "subject_search url_search file_search asset_search add_subjects replace_image audit_replacement"
@@ -231,7 +242,11 @@ class _Maker:
     def exchanges(self) -> dict[str, list[dict]]:
         requests = [self.request(request_id) for request_id in range(300)]
         replies = [self.reply(seq, self.any(requests)) for seq in range(700)]
-        return {"change_set": requests, "replies": replies + self.random.sample(replies, 50)}
+        resent = [
+            {"seq": seq, "logged_at": at(0), "request_id": seq % 30, "http_status": 201, "reply": json.dumps(copy)}
+            for seq, copy in enumerate(({"data": {"id": f"t{number}"}} for number in range(90, 0, -1)), start=700)
+        ]
+        return {"change_set": requests, "replies": replies + self.random.sample(replies, 50) + resent}
 
     def request(self, request_id: int) -> dict:
         types = {"i": "node--collection_item", "c": "paragraph--collection_name", "t": "taxonomy_term--subjects"}
@@ -240,7 +255,7 @@ class _Maker:
         target = self.any([None, "new", *(f"{prefix}{number}" for number in range(6))])
         return {
             "request_id": request_id,
-            "phase": 1,
+            "phase": 1 + request_id % 3,
             "kind": self.any(["item", "credit", "scan", "image", "file_delete", *["child_patch", "item_edit"] * 3]),
             "method": self.any(["POST", "PATCH", "PATCH", "DELETE"]),
             "path": "anywhere",

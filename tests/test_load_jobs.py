@@ -90,7 +90,8 @@ def test_a_whole_load_runs_phase_by_phase_and_retries_a_failure(spark, tmp_path,
         """A made-up answer of the site. It refuses the PDF the first time."""
         seq = next(numbers)
         refused = request["kind"] == "pdf" and len(sent) == 1
-        made = {"data": {"id": f"{request['kind']}-{seq}", "attributes": {"nid": seq, "revision_id": 100 + seq}}}
+        asked = request["body"]["data"]["attributes"] if request["body"] else {}
+        made = {"data": {"id": f"{request['kind']}-{seq}", "attributes": asked | {"nid": seq, "revision_id": seq + 9}}}
         request["made"] = made["data"]
         answer = {"http_status": 500, "reply": "<html>"} if refused else {"http_status": 200, "reply": json.dumps(made)}
         return {"request_id": request["request_id"], "seq": seq, "logged_at": at(seq), **answer}

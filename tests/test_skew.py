@@ -1,6 +1,7 @@
 """The helpers for uneven keys give plain results, and really do spread a hot key."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from songshelf.operators.export.documents import rejected_documents
 from songshelf.operators.sheet import indexing
 from songshelf.plans.registry import QUERIES
 from songshelf.sources.tables import read_table
-from tests.helpers import in_order, physical_plan, rows, settings
+from tests.helpers import in_order, physical_plan, rows, settings, shuffles_above
 
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
 LIKE_LARGE_TABLES = {
@@ -70,6 +71,38 @@ def test_a_hot_term_gets_one_row_with_all_its_items(uneven):
     assert rows(indexing.item_lists(mentions, ["key"])) == expected
 
 
+@pytest.mark.parametrize("prefix", ["", "archive/special-collections/song-sheets/box-001/é"])
+def test_a_hot_term_is_sorted_in_many_even_ranges_whatever_its_keys_share(spark, uneven, prefix):
+    mentions = uneven.select("key", F.concat(F.lit(prefix), "value").alias("item"))
+    with settings(spark, LIKE_LARGE_TABLES):
+        ranged = rows(skew.with_ranges(mentions, "key", "item"))
+    hot = [number for key, _, number in ranged if key == "hot"]
+    assert hot == sorted(hot) and max(Counter(hot).values()) < len(hot) / 10
+    assert len({(key, number) for key, _, number in ranged}) < 600
+
+
+def test_the_next_event_is_found_across_bands(spark):
+    rng = random.Random(1)
+    drawn = [(rng.choice(["a", "a", "b", None]), rng.randrange(-9, 99) << 13) for _ in range(460)]
+    asked, events = drawn[:400], drawn[400:]
+    frames = (spark.createDataFrame(own, "key string, at long") for own in (asked, events))
+    assert rows(skew.next_after(*frames, "key", "at", "next")) == in_order(
+        (key, at, min((then for own, then in events if key and own == key and then > at), default=None))
+        for key, at in asked
+    )
+
+
+@pytest.mark.parametrize(("name", "most"), [("create_item_requests", 8), ("sheet_add_asset_ids", 4)])
+def test_ids_come_back_to_the_sheet_in_few_shuffles(spark, data_dir, name, most):
+    with settings(spark, LIKE_LARGE_TABLES):
+        assert physical_plan(QUERIES[name](spark, data_dir)).count("Exchange") <= most
+
+
+def test_the_texts_of_replies_are_shuffled_once(spark, data_dir):
+    with settings(spark, LIKE_LARGE_TABLES | WHOLE_PATHS):
+        assert shuffles_above(QUERIES["log_sender_replies"](spark, data_dir), "reply:string") == [1]
+
+
 def test_a_cell_beyond_what_spark_can_hold_is_a_clear_error(uneven, monkeypatch):
     monkeypatch.setattr(indexing, "_MAX_CELL_BYTES", 100_000)
     with pytest.raises(PySparkException, match="cannot hold the items of hot"):
