@@ -1,8 +1,10 @@
 """Common license notices and texts, as their stewards publish them.
 
-Words in braces tell a license from its relatives, so a match must have them all.
+Words in braces tell a license from its relatives, so a match must have them all, with nothing between those of
+one pair of braces.
 """
 
+from itertools import permutations
 from typing import NamedTuple
 
 
@@ -23,6 +25,10 @@ _BSD = """{Redistribution} and use in source and binary forms, with or without m
     notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
 
+_UNLICENSE = Template(
+    "Unlicense", "public_domain", "This is free and {unencumbered} software released into the {public domain}."
+)
+
 _TEXTS = (
     Template(
         "MIT",
@@ -59,9 +65,7 @@ _TEXTS = (
         "copyleft",
         "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0.",
     ),
-    Template(
-        "Unlicense", "public_domain", "This is free and {unencumbered} software released into the {public domain}."
-    ),
+    _UNLICENSE,
     Template("All-Rights-Reserved", "reserved", "{All rights reserved}."),
 )
 
@@ -75,20 +79,28 @@ _NAMES = (
     Template("Apache-2.0", "permissive", "the {Apache} License, Version {2}.0"),
     Template("MPL-2.0", "copyleft", "the {Mozilla} Public License {2}.0"),
     Template("CC0-1.0", "public_domain", "{CC0} 1.0"),
-    Template("CC-BY-4.0", "permissive", "{CC BY 4}.0"),
-    Template("CC-BY-4.0", "permissive", "a Creative Commons {Attribution 4}.0 International License"),
-    Template("CC-BY-SA-4.0", "copyleft", "{CC BY-SA 4}.0"),
-    Template("CC-BY-SA-4.0", "copyleft", "a Creative Commons {Attribution-ShareAlike 4}.0 International License"),
-    Template("CC-BY-ND-4.0", "no_derivatives", "{CC BY-ND 4}.0"),
-    Template(
-        "CC-BY-ND-4.0", "no_derivatives", "a Creative Commons {Attribution-NoDerivatives 4}.0 International License"
-    ),
-    Template("CC-BY-NC-4.0", "non_commercial", "{CC BY-NC 4}.0"),
-    Template(
-        "CC-BY-NC-4.0", "non_commercial", "a Creative Commons {Attribution-NonCommercial 4}.0 International License"
-    ),
-    Template("CC-BY-NC-SA-4.0", "non_commercial", "{CC BY-NC-SA 4}.0"),
-    Template("CC-BY-NC-ND-4.0", "non_commercial", "{CC BY-NC-ND 4}.0"),
+)
+
+# The Creative Commons licenses: their elements, each combination with its category, and their versions. Plain
+# attribution counts only with a version, which shows that no further element follows.
+_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_CATEGORIES = {
+    "BY": "permissive",
+    "BY-SA": "copyleft",
+    "BY-ND": "no_derivatives",
+    "BY-NC": "non_commercial",
+    "BY-NC-SA": "non_commercial",
+    "BY-NC-ND": "non_commercial",
+}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0", "")
+_CREATIVE_COMMONS = tuple(
+    Template(f"CC-{code}-{version}".rstrip("-"), category, f"{{{name} {version}}}")
+    for code, category in _CC_CATEGORIES.items()
+    for order in (("BY", *rest) for rest in permutations(code.split("-")[1:]))
+    for steward in ("CC", "Creative Commons")
+    for name in (" ".join([steward, *order]), " ".join([steward, *map(_CC_ELEMENTS.get, order)]))
+    for version in _CC_VERSIONS
+    if version or code != "BY"
 )
 
 # The GNU licenses: identifier, name and version.
@@ -108,4 +120,7 @@ TEMPLATES = (
     *_TEXTS,
     *(Template(key, "copyleft", _GNU_NOTICE.format(name, number)) for key, name, number in _GNU),
     *(name._replace(text=f"{opening} {name.text}") for name in (*_NAMES, *_GNU_NAMES) for opening in _OPENINGS),
+    *(name._replace(text=f"{{SPDX-License-Identifier}}: {{{name.license}}}") for name in (*_NAMES, _UNLICENSE)),
+    *(Template(key, "copyleft", f"{{{key}}}") for key, _, _ in _GNU),
+    *_CREATIVE_COMMONS,
 )

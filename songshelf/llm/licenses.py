@@ -4,15 +4,20 @@ Every template has a few key words, one of which any match must have. Around eac
 is aligned with the template, and the share of the template's words that pair up is the coverage. Case, punctuation,
 line breaks and comment marks play no part. Each task scans its own rows, so nothing is shuffled.
 
+The scan errs towards the stricter license: a name with other words put into it is not that name, and a grant that the
+words before it deny, as in "not released under", is no grant.
+
 Odd rows: a null or empty text has no matches, a null license and coverage 0. Long texts are read whole, and a notice
 that comes twice is found twice. Of overlapping matches the closest stays, and of equal ones the earlier template.
-Every row is scanned by itself, repeated or not. No rows give no rows.
+Every row is scanned by itself, repeated or not. No rows give no rows, and columns named like the added ones are
+replaced.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain, filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,20 +26,29 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import record
 from songshelf.llm.frames import over_texts
 from songshelf.llm.license_texts import CATEGORIES, TEMPLATES, Template
-from songshelf.llm.patience import align
+from songshelf.llm.patience import Pair, align
 
 _MATCHES = "array<struct<license: string, category: string, coverage: double, start: int, end: int>>"
-_WORD = re.compile(r"[^\W\d_]+|\d+")
+# The terms of licenses that are written in several ways. Each counts as the one word that names it.
+_SPELLINGS = {
+    "noncommercial": r"non\W{0,3}commercial",
+    "noderivatives": r"no\W{0,3}deriv(?:s|ative\W{1,3}works|atives?)",
+    "sharealike": r"share\W{0,3}alike",
+}
+_WORD = re.compile("".join(f"(?P<{word}>{own})|" for word, own in _SPELLINGS.items()) + r"[^\W\d_]+|\d+", re.IGNORECASE)
+_GRANTS = CATEGORIES[: CATEGORIES.index("no_derivatives")]
+_DENIAL = re.compile(r"(?:\bnot|\bnever|\bnor|\bno\s+longer|n['’]t)(?:\s+\w+){0,3}\s+under\b", re.IGNORECASE)
+_DENIAL_WORDS = 5
 _ASCII_LETTERS_ONLY = bytes(byte if bytes([byte]).isalpha() else 32 for byte in range(256)).lower()
 
 
 class _Pattern(NamedTuple):
-    """A template's words, how many and which of them must pair up, and the positions of its key words."""
+    """A template's words, how many and which runs of them must pair up, and the positions of its key words."""
 
     template: Template
     words: list[str]
     needed: int
-    required: set[int]
+    required: list[range]
     keys: list[int]
 
 
@@ -85,19 +99,25 @@ def scan(
 
 
 def _compile(template: Template, min_coverage: float) -> _Pattern:
-    words, required = [], set()
-    for index, part in enumerate(re.split("[{}]", template.text.lower())):
-        found = _WORD.findall(part)
-        if index % 2:
-            required.update(range(len(words), len(words) + len(found)))
+    words, required = [], []
+    for index, part in enumerate(re.split("[{}]", template.text)):
+        found = list(map(_spelled, _WORD.finditer(part)))
+        if index % 2 and found:
+            required.append(range(len(words), len(words) + len(found)))
         words += found
     needed, counts = math.ceil(min_coverage * len(words)), Counter(words)
-    rarest = sorted(required or range(len(words)), key=lambda place: (counts[words[place]], -len(words[place])))
+    eligible = chain(*required or [range(len(words))])
+    rarest = sorted(eligible, key=lambda place: (counts[words[place]], -len(words[place])))
     return _Pattern(template, words, needed, required, rarest[: 1 if required else len(words) - needed + 1])
 
 
+def _spelled(word: re.Match) -> str:
+    return word.lastgroup or word[0].lower()
+
+
 def _find(text: str, patterns: list[_Pattern]) -> list[tuple]:
-    words, places = [word.lower() for word in _WORD.findall(text)], defaultdict(list)
+    found = list(_WORD.finditer(text))
+    words, places = list(map(_spelled, found)), defaultdict(list)
     for place, word in enumerate(words):
         places[word].append(place)
     candidates = [match for pattern in patterns for match in _alignments(words, places, pattern)]
@@ -107,10 +127,14 @@ def _find(text: str, patterns: list[_Pattern]) -> list[tuple]:
         if taken.isdisjoint(span := range(match.first, match.last + 1)):
             taken.update(span)
             chosen.append(match)
-    spans = [found.span() for found in _WORD.finditer(text)] if chosen else []
+
+    def is_denied(match: _Match) -> bool:
+        denial = _DENIAL.search(text, found[max(match.first - _DENIAL_WORDS, 0)].start(), found[match.last].end())
+        return match.pattern.template.category in _GRANTS and bool(denial) and denial.end() > found[match.first].start()
+
     return [
-        (pattern.template.license, pattern.template.category, paired / len(pattern.words), spans[i][0], spans[j][1])
-        for pattern, paired, i, j in sorted(chosen, key=lambda match: match.first)
+        (own.template.license, own.template.category, paired / len(own.words), found[i].start(), found[j].end())
+        for own, paired, i, j in sorted(filterfalse(is_denied, chosen), key=lambda match: match.first)
     ]
 
 
@@ -127,5 +151,11 @@ def _alignments(words: list[str], places: dict[str, list[int]], pattern: _Patter
                 (place, key),
                 *align(words, pattern.words, range(place + 1, stop), range(key + 1, size)),
             ]
-            if len(pairs) >= pattern.needed and pattern.required <= {paired for _, paired in pairs}:
+            if len(pairs) >= pattern.needed and all(_is_whole(run, pairs) for run in pattern.required):
                 yield _Match(pattern, len(pairs), pairs[0][0], pairs[-1][0])
+
+
+def _is_whole(run: range, pairs: list[Pair]) -> bool:
+    """Whether all words of a run of the template are paired, with words that follow each other in the text too."""
+    places = [place for place, paired in pairs if paired in run]
+    return len(places) == len(run) and places[-1] - places[0] == len(run) - 1

@@ -1,6 +1,6 @@
 """Patience alignment against brute force, and license scans of made-up documents."""
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,6 +75,50 @@ def test_edited_wrapped_and_repeated_notices_are_found_and_scattered_words_are_n
     ]
 
 
+def strictest_in(spark, *texts: str) -> list[tuple]:
+    return [own[1:] for own in rows(licenses.scan(documents(spark, texts)), "doc_id", "license", "category")]
+
+
+def test_every_creative_commons_license_gets_its_category_in_every_wording(spark):
+    kinds = [
+        ("BY", "Attribution", "permissive"),
+        ("BY-SA", "Attribution-Share Alike", "copyleft"),
+        ("BY-ND", "Attribution-NoDerivs", "no_derivatives"),
+        ("BY-NC", "Attribution Non-Commercial", "non_commercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
+        ("BY-NC-ND", "Attribution - Noncommercial - No Derivative Works", "non_commercial"),
+    ]
+    wordings = [
+        "This work is licensed under a Creative Commons {name} {version} International License.",
+        "Photo by the harbor office (CC {code} {version})",
+        "// SPDX-License-Identifier: CC-{code}-{version}",
+    ]
+    cases = {
+        wording.format(code=code, name=name, version=version): (f"CC-{code}-{version}", category)
+        for (code, name, category), version, wording in product(kinds, ["2.0", "3.0", "4.0"], wordings)
+    }
+    assert strictest_in(spark, *cases) == list(cases.values())
+
+
+def test_a_text_never_gets_a_freer_license_than_it_gives(spark):
+    cases = {
+        "Licensed under a Creative Commons Attribution-Research-Only 4.0 License": None,
+        "Shared as CC BY-SA-NC.": "CC-BY-NC-SA",
+        "This code is not licensed under the MIT License.": None,
+        "It isn’t being released under the Apache License, Version 2.0": None,
+        "It is not mine. Released under the MIT License.": "MIT",
+        "Do not copy under any pretext: all rights reserved": "All-Rights-Reserved",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: MIT AND AGPL-3.0-or-later": "AGPL-3.0",
+    }
+    assert [name for name, _ in strictest_in(spark, *cases)] == list(cases.values())
+
+
+def test_of_equally_close_templates_the_earlier_wins(spark):
+    twins = [Template(name, "reserved", "For {members} only") for name in ("first", "second")]
+    assert found_in(spark, "for members only", templates=twins) == [[("first", "for members only")]]
+
+
 def test_own_templates_in_any_script_and_the_strictest_match(spark):
     own = [Template("own", "reserved", "Все {права} защищены")]
     assert found_in(spark, "© ВСЕ ПРАВА ЗАЩИЩЕНЫ", templates=own) == [[("own", "ВСЕ ПРАВА ЗАЩИЩЕНЫ")]]
@@ -87,7 +131,10 @@ def test_the_scan_finds_just_the_documents_that_have_a_notice(spark, data_dir):
     assert "Exchange" not in physical_plan(scanned)
     notices = "regexp_extract_all(text, '(?i)(licensed|released) under|rights reserved')"
     assert rows(scanned, "doc_id", "n_notices") == run_sql(f"SELECT doc_id, len({notices}) FROM documents", data_dir)
-    assert len(set(rows(scanned, "license"))) > 3
+    strictest = """CASE WHEN text ILIKE '%rights reserved%' THEN 'All-Rights-Reserved'
+        WHEN text ILIKE '%CC BY-NC 4.0%' THEN 'CC-BY-NC-4.0' WHEN text ILIKE '%GNU General%' THEN 'GPL-3.0'
+        WHEN text ILIKE '%MIT License%' THEN 'MIT' WHEN text ILIKE '%Apache License%' THEN 'Apache-2.0' END"""
+    assert rows(scanned, "doc_id", "license") == run_sql(f"SELECT doc_id, {strictest} FROM documents", data_dir)
 
 
 def test_odd_rows_and_no_rows(spark):
