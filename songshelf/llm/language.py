@@ -5,7 +5,8 @@ broadcast, and each batch of texts is scored as a sparse matrix of n-grams again
 
 Odd rows: a text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
 Rows without a label or a letter teach nothing; repeated rows teach twice. Long texts are scored whole, piece by piece.
-Of equally likely languages the first in code point order wins. No rows give no rows.
+Of equally likely languages the first in code point order wins. No rows give no rows, and columns named like the added
+ones are replaced.
 """
 
 from collections import defaultdict
@@ -21,7 +22,6 @@ from songshelf.functions.columns import quoted
 from songshelf.llm.frames import draw, over_texts, slices, utf8, with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
@@ -29,16 +29,22 @@ _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 _OVERLAP = len(_MULTIPLIERS) - 1
 _BATCH_CHARACTERS = 1 << 15
+# So many n-grams of any text, those of two or three words, may be foreign to its language.
+_FOREIGN_NGRAMS = 64
 # ASCII digits, punctuation and white space become 0. An n-gram of nothing else lands in bucket 0, which has no weight.
 _BLANKED = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256))
 
 
 class LanguageModel(NamedTuple):
-    """``log_probabilities`` has a row per n-gram bucket and a column per language: half a megabyte each."""
+    """``log_probabilities`` has a row per n-gram bucket and a column per language: half a megabyte each.
+
+    ``typical`` is, for each language, the mean log-probability of its own n-grams, each left out of the counts in turn.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    typical: np.ndarray
 
 
 def train(
@@ -48,18 +54,19 @@ def train(
     label: str = "lang",
     docs_per_language: int = 20_000,
     smoothing: float = 0.1,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn priors from all labelled rows, and n-grams from a sample of about ``docs_per_language`` of each language.
 
-    More than ``MAX_LANGUAGES`` different labels are an error, since the model must fit in every task.
+    Every task holds the model, half a megabyte for each language. More than ``max_languages`` labels are an error.
     """
     usable = docs.where(quoted(label).isNotNull() & _has_letter(text))
     labelled = usable.select(quoted(label).cast("string").alias("label"), utf8(text).alias("text"))
-    sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column {label} has more than {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column {label} has more than {max_languages} different values; raise max_languages")
     if not sizes:
-        return LanguageModel([], np.zeros(0), np.zeros((_BUCKETS, 0), np.float32))
+        return LanguageModel([], np.zeros(0), np.zeros((_BUCKETS, 0), np.float32), np.zeros(0))
 
     numbered = labelled.select((F.array_position(F.lit(list(sizes)), F.col("label")) - 1).alias("language"), "text")
     rates = F.lit([docs_per_language / size for size in sizes.values()])
@@ -70,7 +77,7 @@ def train(
     counts = np.zeros((_BUCKETS, len(sizes)), np.float32)
     counts[totals["bucket"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy()
     priors = np.array(list(sizes.values())) / sum(sizes.values())
-    return LanguageModel(list(sizes), np.log(priors), _log_probabilities(counts, smoothing))
+    return LanguageModel(list(sizes), np.log(priors), *_log_probabilities(counts, smoothing))
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -84,15 +91,19 @@ def keep_identified(
     *,
     text: str = "text",
     min_score: float = 0.65,
+    min_fit: float = 0.85,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows that are clearly in one of ``languages``, by default any learned one, with their columns as they are.
 
-    A model that has learned nothing can reject only texts without a letter.
+    A score only compares the learned languages, so a text in another one may well score 1. It must therefore also fit:
+    on average, its n-grams must lie ``min_fit`` of the way from never seen to as likely as is typical of some language.
+    So a text that mixes learned languages fits, and any may have a few foreign words. A model that has learned nothing
+    can reject only texts without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter(text))
-    prediction = _prediction(docs, model, text)
+    prediction = _prediction(docs, model, text, min_fit)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return docs.where(prediction["lang_pred"].isin(sorted(wanted)) & (prediction["score"] >= min_score))
 
@@ -110,33 +121,44 @@ def _has_letter(text: str) -> Column:
     return quoted(text).rlike(r"\p{L}")
 
 
-def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
+def _log_probabilities(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
     """N-grams that no language has get no weight, or they would all speak for the language with the least text."""
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
-    matrix = np.zeros_like(counts)
-    matrix[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=float))
-    return matrix
+    matrix, totals = np.zeros_like(counts), smoothed.sum(axis=0, dtype=float)
+    matrix[seen] = np.log(smoothed / totals)
+    left_out = counts[seen] * np.log(np.maximum(smoothed - 1, smoothing) / totals)
+    return matrix, left_out.sum(axis=0) / np.maximum(counts.sum(axis=0, dtype=float), 1)
 
 
-def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def _prediction(docs: DataFrame, model: LanguageModel, text: str, min_fit: float | None = None) -> Column:
+    """With ``min_fit``, a text that does not fit the languages is undetermined. A last column sums its fit."""
+    matrix = np.column_stack([model.log_probabilities, *([] if min_fit is None else [_fit_above(model, min_fit)])])
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_priors, matrix))
 
     def predict(texts: list[bytes]) -> list[tuple[str, float]]:
-        languages, log_priors, log_probabilities = shared.value
+        languages, log_priors, weights = shared.value
         if not languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
+        sums = log_likelihoods(texts, weights)
         # Every character is seen once for each length of n-gram, so the evidence is scaled back.
-        scores = log_priors + log_likelihoods(texts, log_probabilities) / len(_MULTIPLIERS)
-        chances = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return [
-            (languages[best], chance) if any(map(str.isalpha, raw.decode(errors="replace"))) else (UNDETERMINED, 0.0)
-            for raw, best, chance in zip(texts, scores.argmax(axis=1), chances)
-        ]
+        scores = log_priors + sums[:, : len(languages)] / len(_MULTIPLIERS)
+        chances, best = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1), scores.argmax(axis=1)
+        usable = np.array([any(map(str.isalpha, raw.decode(errors="replace"))) for raw in texts])
+        if min_fit is not None:
+            usable &= sums[:, -1] >= -min_fit * _FOREIGN_NGRAMS
+        return [(languages[n], chance) if ok else (UNDETERMINED, 0.0) for ok, n, chance in zip(usable, best, chances)]
 
     return over_texts(predict, text, "lang_pred string, score double")
 
 
+def _fit_above(model: LanguageModel, min_fit: float) -> np.ndarray:
+    """Per n-gram, its best fit to any language less ``min_fit``. One never seen fits 0, and a typical one 1."""
+    floor, seen = model.log_probabilities.min(), model.log_probabilities.any(axis=1)
+    fits = ((model.log_probabilities - floor + 1e-3) / (np.maximum(model.typical - floor, 0) + 1e-3)).max(axis=1)
+    return ((fits * seen - min_fit) * (np.arange(_BUCKETS) > 0)).astype(np.float32)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:

@@ -61,6 +61,21 @@ def test_a_rare_language_survives_sampling_and_a_long_tail_decides(spark):
     assert rows(language.keep_identified(docs, model, languages=["rare", "und"]), "doc_id") == [(0,)]
 
 
+def test_texts_in_no_learned_language_are_dropped_and_clean_ones_stay(spark, data_dir):
+    corpus = queries.read_documents(spark, data_dir).where(r"text RLIKE '\\p{L}'")
+    model, unseen = language.train(corpus.where("doc_id % 2 = 0")), corpus.where("doc_id % 2 = 1")
+    foreign = [
+        "Вчера вечером мы долго гуляли по набережной и говорили о том, как быстро меняется наш город.",
+        "Eilen illalla kävelimme pitkään rannalla ja puhuimme siitä, kuinka nopeasti kaupunkimme muuttuu. " * 2,
+        "Ieri sera abbiamo passeggiato a lungo sul lungomare e parlato di come cambia la nostra città. " * 5,
+        prose(60, 0, "bcdfghjklmnpqrstvwxz"),
+    ]
+    assert language.keep_identified(documents(spark, foreign), model).isEmpty()
+    assert language.keep_identified(unseen, model).count() > 0.99 * unseen.count()
+    with pytest.raises(ValueError, match="raise max_languages"):
+        language.train(corpus, max_languages=3)
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     docs = documents(spark, [(0, "same", "yy", ""), (1, "same", "xx", "")])
     model = language.train(docs)
