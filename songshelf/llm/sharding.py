@@ -4,7 +4,7 @@ A row's shard follows from its key and the number of shards alone, without a rin
 n + 1 moves about one row in n + 1, and only into the new shard.
 
 Odd rows: a null key is a key like any other. Rows with one key share a shard and get different slots. The text plays
-no part. No rows give no rows.
+no part in the shard. No rows give no rows, and columns named like the added ones are replaced.
 """
 
 from collections.abc import Sequence
@@ -52,14 +52,18 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0, in a fixed pseudo-random order.
 
-    Slots are counted in 16,384 lanes per shard, so no task sorts a whole shard. Where many rows share a key, such as
-    a host, ``tie_breakers`` name columns that tell them apart, and so spread them over the lanes. A lane that still
-    has over ``lane_rows`` is split by the input's partitions, which then decide the order of its slots.
+    The order is that of a hash of the key and ``tie_breakers``, and then of a hash of the whole row, so it depends on
+    the values alone. Slots are counted in 16,384 lanes per shard, so no task sorts a whole shard. A lane of more than
+    ``lane_rows``, as under one very common key, is split further; that changes the cost, never a slot.
     """
-    order, lane = [key, *tie_breakers], spare_name(rows, "lane")
-    lanes = F.shiftrightunsigned(F.xxhash64(F.lit("lane"), *map(quoted, order)), 64 - _LANE_BITS)
-    dealt = rows.withColumns({"shard": shard_of(quoted(key), shards), lane: lanes})
-    return number_rows(_split_crowded(dealt, lane, lane_rows), "slot", ["shard"], lane, order).drop(lane)
+    names = [spare_name(rows, stem) for stem in ("lane", "key_hash", "row_hash", "origin")]
+    lane, by_key, by_row, origin = names
+    hashes = {by_key: F.xxhash64(F.lit("lane"), *map(quoted, [key, *tie_breakers])), by_row: _row_hash(rows)}
+    dealt = rows.withColumns(hashes).withColumn("shard", shard_of(quoted(key), shards))
+    dealt = dealt.withColumns({lane: F.array(_leading_bits(by_key)), origin: F.spark_partition_id()})
+    finer = [F.array(by_key, _leading_bits(by_row)), F.array(by_key, by_row, origin)]
+    split = _split_crowded(dealt, lane, finer, lane_rows)
+    return number_rows(split, "slot", ["shard"], lane, [by_key, by_row]).drop(*names)
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, *, key: str = "doc_id") -> DataFrame:
@@ -74,13 +78,28 @@ def write_shards(assigned: DataFrame, path: str, *, file_rows: int = 100_000) ->
     runs.write.partitionBy("shard").option("maxRecordsPerFile", file_rows).parquet(path)
 
 
-def _split_crowded(dealt: DataFrame, lane: str, lane_rows: int) -> DataFrame:
-    """Give each partition's part of a crowded lane a lane of its own. Those rows are written, so retries agree."""
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes no maps or variants, and passes over nulls, so those count by their text and by their place."""
+    as_text = {name for name, data_type in rows.dtypes if "map<" in data_type or "variant" in data_type}
+    values = (quoted(name).cast("string") if name in as_text else quoted(name) for name in rows.columns)
+    return F.xxhash64(*values, F.array(*(quoted(name).isNull() for name in rows.columns)))
+
+
+def _leading_bits(name: str) -> Column:
+    return F.col(name).bitwiseAND(-1 << 64 - _LANE_BITS)
+
+
+def _split_crowded(dealt: DataFrame, lane: str, finer: Sequence[Column], lane_rows: int) -> DataFrame:
+    """Give the rows of crowded lanes the first of the ``finer`` lanes, and so on. Each sorts where the coarser did.
+
+    The finest tells equal rows apart by their partition. Split rows are written, so that retries agree.
+    """
     keys, part, columns = ["shard", lane], spare_name(dealt, "part"), list(map(quoted, dealt.columns))
+    if not finer:
+        return dealt
     crowded = materialize(dealt.groupBy(*keys).count().where(F.col("count") > lane_rows).select(*keys))
     if crowded.isEmpty():
         return dealt
-    crowd = materialize(dealt.withColumn(part, F.spark_partition_id()).join(crowded, keys, "left_semi"))
-    rest, widened = dealt.join(crowded, keys, "left_anti"), F.shiftleft(lane, 32)
-    split = crowd.withColumn(lane, widened + F.col(part)).select(*columns)
-    return rest.withColumn(lane, widened).select(*columns).union(split)
+    crowd = dealt.withColumn(part, finer[0]).join(crowded, keys, "left_semi").withColumn(lane, F.col(part))
+    split = _split_crowded(materialize(crowd.select(*columns)), lane, finer[1:], lane_rows)
+    return dealt.join(crowded, keys, "left_anti").select(*columns).union(split)

@@ -72,6 +72,13 @@ def test_equal_rows_under_one_key_are_numbered_in_many_lanes(spark, monkeypatch)
     assert rows(assigned, "doc_id", "shard") == rows(sharding.assign_shards(docs, 4), "doc_id", "shard")
 
 
+def test_a_crowded_key_gets_the_same_slots_however_it_is_split(spark):
+    docs = spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "map('page', id % 2 * id) AS about")
+    expected = rows(sharding.assign_shards(docs, 4))
+    for dealt in (docs, docs.repartition(7)):
+        assert rows(sharding.assign_shards(dealt, 4, lane_rows=200)) == expected
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     assigned = sharding.assign_shards(docs, 4)
