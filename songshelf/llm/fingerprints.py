@@ -7,7 +7,7 @@ peeling gets stuck, the versions are sketched again with four times the cells. N
 
 A paragraph is a line without the ASCII white space around it. Odd rows: a null, empty or blank text has none, and two
 such texts are alike. The order and the repeats of paragraphs play no part. Long texts are read whole. Every row is
-handled by itself, repeated or not. No rows give no rows.
+handled by itself, repeated or not. No rows give no rows, and columns named like the added ones are replaced.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,9 @@ CELLS = 48
 
 _THIRDS = 3
 _GROWTH = 4
-_RETRIES = 12
-_PEELS = 24
+# Retries go on to this many cells for each digest, and this many at least. Such a table gets stuck less often than
+# two paragraphs have the same digest.
+_LAST_CELLS_PER_DIGEST, _LAST_CELLS = 64, 1 << 23
 _BLANK = " \t\v\f\r"
 _LOW_HALF = (1 << 32) - 1
 
@@ -76,10 +77,13 @@ def with_difference(versions: DataFrame, old: str, new: str, name: str) -> DataF
         larger = (_sketch(side["digests"], last["cells"] * _GROWTH) for side in sides)
         return F.when(last["complete"], last).otherwise(_peel_difference(*larger))
 
+    digests = sum(F.size(side["digests"]).cast("long") for side in sides)
+    last_cells = F.greatest(F.lit(_LAST_CELLS), _LAST_CELLS_PER_DIGEST * digests)
+    retries = F.ceil(F.log(float(_GROWTH), last_cells / F.size(sides[0]["table"]))).cast("int")
     # As one expression, these steps would nest lambdas more deeply than Spark's analyzer follows.
     return (
         versions.withColumn(name, _peel_difference(*(side["table"] for side in sides)))
-        .withColumn(name, F.aggregate(F.array_repeat(F.lit(0), _RETRIES), F.col(name), retry))
+        .withColumn(name, F.aggregate(F.array_repeat(F.lit(0), retries), F.col(name), retry))
         .withColumn(name, _with_likeness(F.col(name), sides[0]["table"]))
     )
 
@@ -171,7 +175,11 @@ def _lone_digests(table: Column, count: int) -> Column:
 
 
 def _peel_difference(old: Column, new: Column) -> Column:
-    """Take all lone digests out of the difference of two tables, again and again, until there are none."""
+    """Take all lone digests out of the difference of two tables, again and again, until there are none.
+
+    Every round empties a cell for good, so there are at most as many rounds as cells. They run in batches that double,
+    which lets the usual short peeling skip the rest in a few steps.
+    """
 
     def state(table: Column, removed: Column, added: Column) -> Column:
         def looked_at(own: Column) -> Column:
@@ -180,11 +188,18 @@ def _peel_difference(old: Column, new: Column) -> Column:
 
         return bind(table, looked_at)
 
+    def is_over(last: Column) -> Column:
+        return F.size(last["gone"]) + F.size(last["come"]) == 0
+
     def peel(last: Column, _: Column) -> Column:
         gone, come = last["gone"], last["come"]
         table = bind(F.concat(gone, come), lambda found: _insert(last["table"], found, F.size(gone)))
         peeled = state(table, F.concat(last["removed"], gone), F.concat(last["added"], come))
-        return F.when(F.size(gone) + F.size(come) == 0, last).otherwise(peeled)
+        return F.when(is_over(last), last).otherwise(peeled)
+
+    def peel_on(last: Column, bit: Column) -> Column:
+        rounds = F.array_repeat(F.lit(0), F.pow(2, bit).cast("int"))
+        return F.when(is_over(last), last).otherwise(F.aggregate(rounds, last, peel))
 
     def outcome(last: Column) -> Column:
         emptied = F.forall(last["table"], lambda cell: (cell["count"] == 0) & (cell["digests"] == 0))
@@ -192,7 +207,8 @@ def _peel_difference(old: Column, new: Column) -> Column:
         return record(removed=last["removed"], added=last["added"], complete=complete, cells=F.size(last["table"]))
 
     start = state(F.zip_with(old, new, _subtract), _no_digests(), _no_digests())
-    return F.aggregate(F.array_repeat(F.lit(0), _PEELS), start, peel, outcome)
+    doublings = F.sequence(F.lit(1), F.coalesce(F.ceil(F.log2(F.size(old))), F.lit(1)))
+    return F.aggregate(doublings, start, peel_on, outcome)
 
 
 def _with_likeness(peeled: Column, old_table: Column) -> Column:

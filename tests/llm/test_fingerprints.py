@@ -1,11 +1,15 @@
 """Peeled sketches give exactly the set differences of paragraphs."""
 
+from collections import defaultdict
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from songshelf.llm import fingerprints
+from songshelf.sources.scratch import materialize
 from tests.helpers import physical_plan, rows
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import documents, odd_documents, with_clashes
 
 
 def paragraphs(numbers) -> str:
@@ -45,6 +49,36 @@ def test_stored_fingerprints_tell_small_differences_and_admit_large_ones(spark):
     assert rows(compared, "n", "complete", "likeness") == expected
 
 
+def plain_peeling(digests: list[int], cells: int) -> list[int]:
+    """The digests that can be taken out, one by one, of cells that hold no other."""
+    left, peeled = set(digests), []
+    while True:
+        held = defaultdict(list)
+        for digest, part in product(left, range(3)):
+            held[((digest % 2**64 >> 21 * part) % 2**32 * 3 + part) % cells].append(digest)
+        if not (lone := {own[0] for own in held.values() if len(own) == 1}):
+            return sorted(peeled)
+        left, peeled = left - lone, [*peeled, *lone]
+
+
+def test_nearly_full_fingerprints_peel_as_far_as_a_plain_peeler(spark):
+    texts = versions(spark, *((paragraphs(range(n * 2_000, n * 2_000 + 1_200)), "") for n in range(8)))
+    old, new = (fingerprints.version(F.col(name), 1_500) for name in ("old", "new"))
+    stored = texts.select(old["digests"], fingerprints.encode(old["table"]), fingerprints.encode(new["table"]))
+    compared = fingerprints.compare_fingerprints(materialize(stored.toDF("digests", "old", "new")), "old", "new")
+    found = rows(compared, "digests", F.sort_array("removed"), "complete")
+    assert all(removed == plain_peeling(digests, 1_500) for digests, removed, _ in found)
+    assert {(len(removed) == 1_200, complete) for _, removed, complete in found} == {(False, False), (True, True)}
+
+
+def test_comparing_with_clashing_columns_and_no_rows(spark):
+    pairs = with_clashes(versions(spark, (",,", ",,"))).withColumns(dict.fromkeys(["added", "_peeled"], F.lit("mine")))
+    for compare in (fingerprints.compare_texts, fingerprints.compare_fingerprints):
+        compared = compare(pairs, "old", "new")
+        assert rows(compared, "added", "likeness", "_peeled", "_before") == [([], 1.0, "mine", "mine")]
+        assert compare(pairs.limit(0), "old", "new").isEmpty()
+
+
 def test_order_repeats_and_padding_of_paragraphs_play_no_part(spark):
     printed = fingerprints.with_fingerprints(documents(spark, ["a\nb c", "\n b c\r\n\na\na", "a\nb  c"]))
     (_, first), (_, second), (_, third) = rows(printed, "doc_id", "fingerprint")
