@@ -6,13 +6,15 @@ weights have a fixed size and are broadcast, so extraction shuffles nothing.
 
 Odd rows: a page that is null, empty or without visible text gives an empty text. Broken markup is read leniently, and
 long pages are read whole. Every row is handled by itself, repeated or not. Without pages to learn from, the labeller
-learns from layouts alone. No rows give no rows.
+learns from layouts alone. No rows give no rows, and columns named like the added ones are replaced.
 """
 
 import math
 import random
+import re
 from collections import Counter
-from itertools import compress, islice
+from collections.abc import Iterator
+from itertools import compress, islice, takewhile
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +28,13 @@ from songshelf.llm.html_blocks import Block, Element, labels_from_markup, parse_
 from songshelf.llm.html_layouts import random_page
 
 _BAG_WIDTHS = (12, 2)
-_PATH_LEVELS = 24
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+# The heading of readers' comments, in English, German, French and Spanish, perhaps with their number.
+_COMMENTS_HEADING = re.compile(
+    r"\W*(?:\d+ |readers?\W* |leave a )?"
+    r"(?:comments?|repl(?:y|ies)|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _STAND_IN_TEXTS = [" ".join(["word"] * length) + "." for length in (3, 8, 15, 30, 50, 80, 120)]
 
 
@@ -85,9 +93,8 @@ def main_blocks(pages: list[list[Block]], weights: lstm.Weights) -> list[list[st
 
 def describe(blocks: list[Block]) -> lstm.Batch:
     """A page with at least one block, as the labeller's input."""
-    by_element = {element: _path_tokens(element) for element in {block.element for block in blocks}}
-    paths = _bag([by_element[block.element] for block in blocks])
-    words = _bag([block.text.encode().lower().split() for block in blocks])
+    paths = _bag(list(_path_tokens(blocks)))
+    words = _bag([list(map(crc32, block.text.encode().lower().split())) for block in blocks])
     mean_words = words._replace(scale=1 / words.counts.astype(np.float32))
     return lstm.Batch(np.array([len(blocks)]), _shapes(blocks), (paths, mean_words))
 
@@ -97,16 +104,29 @@ def _labels_from_text(blocks: list[Block], main_text: str) -> list[bool]:
     return [block.text in lines for block in blocks]
 
 
-def _bag(tokens: list[list[bytes]]) -> lstm.Bag:
-    hashes = np.array([crc32(token) for own in tokens for token in own]) % lstm.TOKEN_BUCKETS
-    return lstm.Bag(hashes.astype(np.int32), np.array(list(map(len, tokens))), np.ones(len(tokens), np.float32))
+def _bag(hashes: list[list[int]]) -> lstm.Bag:
+    tokens = np.array([value for own in hashes for value in own]) % lstm.TOKEN_BUCKETS
+    return lstm.Bag(tokens.astype(np.int32), np.array(list(map(len, hashes))), np.ones(len(hashes), np.float32))
 
 
-def _path_tokens(element: Element) -> list[bytes]:
-    lineage = list(islice(element.lineage(), _PATH_LEVELS))
-    tokens = {f"={element.tag}", *(outer.tag for outer in lineage)}
-    tokens.update(f".{name}" for outer in lineage for name in outer.names)
-    return sorted(map(str.encode, tokens))
+def _path_tokens(blocks: list[Block]) -> Iterator[list[int]]:
+    """Per block: its two nearest tags, all tags and names around it, and whether it is under a comments heading.
+
+    Each element inherits its parent's tokens, so the whole path counts, and is walked only once however deep it is.
+    """
+
+    def hashed(*tokens: str) -> set[int]:
+        return {crc32(token.encode()) % lstm.TOKEN_BUCKETS for token in tokens}
+
+    inherited: dict[Element | None, set[int]] = {None: set()}
+    for text, _, element in blocks:
+        for outer in reversed(list(takewhile(lambda own: own not in inherited, element.lineage()))):
+            above, own = inherited[outer.parent], hashed(outer.tag, *(f".{name}" for name in outer.names))
+            inherited[outer] = above if own <= above else above | own
+        if element.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
+            inherited |= {own: inherited[own] | hashed("#comments") for own in (element, element.parent)}
+        nearest = (f"{mark}{outer.tag}" for mark, outer in zip("=^", element.lineage()))
+        yield sorted(inherited[element] | hashed(*nearest))
 
 
 def _shapes(blocks: list[Block]) -> np.ndarray:

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements by how they take part in the flow of text.
-_INLINE = set(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp
-    small span strike strong sub sup time tt u var wbr""".split()
+# HTML elements by how they take part in the flow of text. As in a browser, one that is not known is inline.
+_BLOCK = set(
+    """address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre search
+    section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
@@ -38,11 +39,18 @@ _FURNITURE_NAMES = set(
     promo related replies share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_NAMES = set("article entry post story".split())
+# Classes such as "tag-advert" or "has-comments" say what an element is about or has, not what it is.
+_DESCRIBING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|tag|topic|format|status|has|no|with|without)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))"
+)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, the words of its class, id and role, and what it inherits from the elements around it."""
+    """An element, the words of its class, id and role, and what it inherits from the elements around it.
+
+    Blocks ``hold`` the text within them, and so do inline elements that are named like furniture.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
@@ -50,9 +58,10 @@ class Element:
     depth: int = 0
     unseen: bool = False
     link: bool = False
+    holds: bool = True
 
     def lineage(self) -> Iterator["Element"]:
-        """The element itself and then the block elements around it, innermost first."""
+        """The element itself and then the elements that hold it, innermost first."""
         element = self
         while element is not None:
             yield element
@@ -94,33 +103,40 @@ def _marks_furniture(element: Element) -> bool:
 
 
 class _BlockParser(HTMLParser):
-    """Keeps the stack of open elements as a browser roughly would. An inline element's parent is its block."""
+    """Keeps the stack of open elements as a browser roughly would. An element's parent is the one that holds it."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags = [Element("root")], Counter()
-        self._pieces, self._linked = [], 0
+        self._open_blocks = self._open[:]
+        self._pieces, self._linked, self._holders = [], 0, []
 
     def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE and tag not in _UNSEEN:
-            while self._open[-1].tag not in _UNSEEN and _ends_by_itself(self._block().tag, tag):
-                self.handle_endtag(self._block().tag)
+        if tag in _BLOCK:
+            while self._open[-1].tag not in _UNSEEN and _ends_by_itself(self._open_blocks[-1].tag, tag):
+                self.handle_endtag(self._open_blocks[-1].tag)
             if not self._open[-1].unseen:
                 self._end_block()
         if tag in _VOID:
             return
-        values, top, block = dict(attrs), self._open[-1], self._block()
+        values, top, holder = dict(attrs), self._open[-1], self._holder()
         unseen = top.unseen or tag in _UNSEEN or _is_hidden(values)
         link = top.link or (tag == "a" and "href" in values)
-        self._open.append(Element(tag, _names(tag, values), block, block.depth + 1, unseen, link))
+        names = _names(tag, values)
+        holds = tag in _BLOCK or not _FURNITURE_NAMES.isdisjoint(names)
+        self._open.append(Element(tag, names, holder, holder.depth + 1, unseen, link, holds))
+        if tag in _BLOCK:
+            self._open_blocks.append(self._open[-1])
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         while self._open_tags[tag]:
             top = self._open[-1]
-            if top.tag not in _INLINE and not top.unseen:
-                self._end_block()
+            if top.tag in _BLOCK:
+                if not top.unseen:
+                    self._end_block()
+                self._open_blocks.pop()
             self._open_tags[self._open.pop().tag] -= 1
             if top.tag == tag:
                 return
@@ -129,6 +145,8 @@ class _BlockParser(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append(data)
             self._linked += len(data.strip()) * self._open[-1].link
+            if data.strip():
+                self._holders.append(self._holder())
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![...>`` as a comment, where the base class may give up."""
@@ -138,14 +156,16 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
-    def _block(self) -> Element:
+    def _holder(self) -> Element:
         top = self._open[-1]
-        return top.parent if top.tag in _INLINE or top.tag in _UNSEEN else top
+        return top if top.holds else top.parent
 
     def _end_block(self):
+        """Inline furniture stands for a block only if the block has no other text, so it never cuts a sentence."""
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(1.0, self._linked / len(text)), self._block()))
-        self._pieces, self._linked = [], 0
+            outermost = min(self._holders, key=lambda holder: holder.depth)
+            self.blocks.append(Block(text, min(1.0, self._linked / len(text)), outermost))
+        self._pieces, self._linked, self._holders = [], 0, []
 
 
 def _ends_by_itself(open_tag: str, starting: str) -> bool:
@@ -157,8 +177,9 @@ def _is_hidden(values: dict) -> bool:
 
 
 def _names(tag: str, values: dict) -> tuple[str, ...]:
-    """Classes of the whole page, such as ``has-sidebar``, say nothing about any one block."""
-    if not values or tag in _INLINE or tag in ("html", "body"):
+    """A custom tag, such as ``site-footer``, is a name too. Classes of the whole page say nothing about a block."""
+    if tag in ("html", "body") or not (values or "-" in tag):
         return ()
-    written = " ".join(values.get(key) or "" for key in ("class", "id", "role"))
+    named = " ".join(values.get(key) or "" for key in ("class", "id", "role"))
+    written = f"{tag * ('-' in tag)} {_DESCRIBING_CLASS.sub('', named)}"
     return tuple(dict.fromkeys(map(str.lower, _NAME_PART.findall(written))))

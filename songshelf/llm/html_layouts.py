@@ -35,6 +35,7 @@ _PHRASES = (
     "Advertisement",
     "Sign in or register",
 )
+_COMMENTS_HEADINGS = ("Comments", "3 replies", "Leave a reply", "Kommentare", "Commentaires (2)", "Comentarios")
 
 
 def random_page(texts: Sequence[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
@@ -56,6 +57,8 @@ class _Typesetter:
         self.terse = self.named == 1 and self.chance(0.1)
 
     def page(self) -> str:
+        if (self.semantic == 1 or self.named == 1) and self.chance(0.15):
+            return f"<html><body>{self.menu() + self.some((0.9, self.form), (0.2, self.sidebar), (0.4, self.footer))}"
         top = self.some((0.7, self.header), (0.8, self.menu), (0.3, self.notice), (0.4, self.advert), (0.1, self.form))
         after = self.some((0.5, self.comments), (0.2, self.advert), (0.2, self.share), (0.2, self.sidebar))
         article = self.article()
@@ -82,7 +85,7 @@ class _Typesetter:
         body = "".join(self.paragraph() + self.insert() * self.chance(0.25) for _ in range(count))
         body = self.tagged(self.rng.choice(["div", "section"]), body) if self.chance(0.25) else body
         closing = self.some((0.2, self.share), (0.25, self.comments), (0.1, self.form)) if self.named == 1 else ""
-        return self.part("article", opening + body + closing)
+        return self.part("article", opening + body + closing + self.some((0.1, self.headed_comments)))
 
     def paragraph(self) -> str:
         link = f' <a href="#">{self.words(1, 3)}</a> {self.words(2, 9)}.' if self.chance(0.25) else ""
@@ -123,8 +126,17 @@ class _Typesetter:
         thread = self.heading() + "".join(comment() for _ in range(self.rng.randint(1, 6)))
         return self.part("comments", thread) if self.chance(0.85) else thread
 
+    def headed_comments(self) -> str:
+        """Comments that nothing but their heading tells from the article."""
+        heading = self.tagged(self.rng.choice(["h2", "h3", "h4"]), self.rng.choice(_COMMENTS_HEADINGS))
+        thread = self.unmarked() if self.chance(0.3) else "".join(self.blurb() for _ in range(self.rng.randint(1, 6)))
+        box = self.rng.choice(["section", "section", "div", "div", None])
+        return self.tagged(box, heading + thread) if box else heading + thread
+
     def form(self) -> str:
-        return self.part("form", f"{self.some((0.7, self.blurb))}<label>{self.words(1, 3)}</label><input>")
+        opening = self.some((0.3, self.heading)) + self.some((0.7, self.blurb))
+        fields = f"{opening}<label>{self.words(1, 3)}</label><input>"
+        return self.tagged("form", fields) if self.chance(0.5) else self.part("form", fields)
 
     def menu(self) -> str:
         return self.part("menu", self.links())
@@ -136,6 +148,9 @@ class _Typesetter:
         return self.part("notice", self.blurb() + self.link() * self.chance(0.4))
 
     def advert(self) -> str:
+        if self.named == 1 and self.chance(0.25):
+            tag, name = self.rng.choice(["ins", "span", "a"]), self.rng.choice(_PARTS["advert"][1].split())
+            return f'<br><{tag} class="{name}">{self.words(2, 30)}</{tag}><br>'
         return self.part("advert", self.link(12) if self.chance(0.3) else self.blurb())
 
     def unmarked(self) -> str:

@@ -27,6 +27,13 @@ UNSEEN_LAYOUTS = {
         <form><p>Get our letter.</p><input></form><div class="page-footer">Imprint.</div>""",
     "bare": f"""<div>{LINKS}</div><div><div>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
         <div><p>Copyright by the harbor office.</p></div>""",
+    "topics": f'<nav>{LINKS}</nav><article class="post category-social tag-advert has-comments">{BODY}</article>',
+    "inline adverts": "<article>"
+    + BODY.replace("</p>", '</p><ins class="ad">Buy boats now.</ins>', 1)
+    + f'<span class="advert">{OPINION}</span></article>',
+    "headed comments": f"<article>{BODY}<section><h2>Comments</h2><p>{OPINION}</p><p>Me too.</p></section></article>",
+    "deep comments": f'<div class="post">{BODY}</div><section class="comments">{"<div>" * 100}{f"<p>{OPINION}" * 9}',
+    "custom tags": f"<main>{BODY}<reader-comments><p>{OPINION}</p></reader-comments></main><site-footer>End.",
 }
 
 
@@ -94,6 +101,35 @@ def test_other_layouts_give_their_articles(weights, layout):
     assert extraction.main_blocks([blocks], weights) == [STORY]
 
 
+def test_a_page_of_furniture_alone_has_no_text(weights):
+    form = "<form><h2>Sign in</h2><p>Enter your name and password to go on.</p><label>Name</label><input></form>"
+    assert extraction.main_blocks([parse_blocks(f"<html><body><nav>{LINKS}</nav>{form}")], weights) == [[]]
+
+
+def test_no_inline_element_cuts_a_sentence():
+    [block] = parse_blocks('<p>One <x-term>whole</x-term> <foo>plain</foo> <span class="share">sentence</span>.</p>')
+    assert (block.text, block.element.tag) == ("One whole plain sentence.", "p")
+
+
+def test_scores_equal_those_of_a_plain_lstm_that_takes_one_step_at_a_time():
+    rng = np.random.default_rng(1)
+    weights = {name: rng.normal(size=own.shape) for name, own in lstm.initial_weights(3, [], 4, rng).items()}
+    sequences = [rng.normal(size=(length, 3)) for length in (2, 5, 1)]
+
+    def read(steps, way: str):
+        state = memory = np.zeros(4)
+        for step in steps:
+            sums = step @ weights[f"{way}_input"] + state @ weights[f"{way}_state"] + weights[f"{way}_bias"]
+            let_in, keep, let_out = 1 / (1 + np.exp(-sums[:12].reshape(3, 4)))
+            memory = keep * memory + let_in * np.tanh(sums[12:])
+            state = let_out * np.tanh(memory)
+            yield state @ weights[f"{way}_score"]
+
+    plain = [np.add(list(read(own, "forward")), list(read(own[::-1], "backward"))[::-1]) for own in sequences]
+    batch = lstm.Batch(np.array(list(map(len, sequences))), np.concatenate(sequences), ())
+    assert lstm.scores(weights, batch) == pytest.approx(np.concatenate(plain))
+
+
 def test_odd_rows(spark, weights):
     long_page = f"<html><body><nav>{LINKS}</nav><article>{BODY}{f'<p>{STORY[1]}' * 3_000}</article><footer>End</footer>"
     deep_page = "<div>" * 3_000 + f"<article>{BODY}"
