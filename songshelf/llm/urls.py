@@ -4,14 +4,15 @@ Parsing, features, training and scoring all use built-in functions only.
 
 Odd rows: a URL that is null or has no ``://`` has an empty host and path, fits no rule, and is scored by the trees like
 any other. Examples without a label teach nothing, repeated ones teach twice, and with no examples the trees allow
-everything. Of two rules of one length, the longer host wins, and then ``block``. No rows give no rows.
+everything. Of two rules of one length, the longer host wins, and then ``block``. URLs of any length are read whole. No
+rows give no rows, and columns named like the added ones are replaced.
 """
 
 import string
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import bind, quoted, record
@@ -22,6 +23,7 @@ from songshelf.sources.scratch import materialize
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix counts as if it had this many more allowed examples, so that a few blocked ones do not condemn it.
 _SUFFIX_SMOOTHING = 20
+_FOLDS = 5
 _SUFFIX_FEATURES = ("suffix_frequency", "suffix_block_rate")
 
 
@@ -43,15 +45,20 @@ class UrlModel(NamedTuple):
 def train(
     labelled: DataFrame, *, url: str = "url", label: str = "blocked", trees: int = 12, depth: int = 3
 ) -> UrlModel:
-    """Learn from all rows whose boolean ``label`` says whether the URL is to be blocked."""
+    """Learn from all rows whose boolean ``label`` says whether the URL is to be blocked.
+
+    An example sees the share of its suffix that is blocked in the other folds, which never gives its own label away.
+    """
     known = labelled.where(quoted(label).isNotNull())
-    examples = _parsed(known, url, quoted(label).cast("boolean").alias("blocked"))
-    seen = F.count("*")
-    statistics = 4 * F.log2(seen + 1), 100 * F.count_if("blocked") / (seen + _SUFFIX_SMOOTHING)
-    binned = (_binned(value).alias(name) for name, value in zip(_SUFFIX_FEATURES, statistics))
-    suffixes = materialize(examples.groupBy("suffix").agg(*binned))
-    names = [*_lexical_features(), *_SUFFIX_FEATURES]
-    return UrlModel(boosting.fit(_featured(examples, suffixes), names, "blocked", trees=trees, depth=depth), suffixes)
+    parsed = _parsed(known, url, quoted(label).cast("boolean").alias("blocked"))
+    examples = parsed.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(_FOLDS)))
+    counts = F.count("*").alias("seen"), F.count_if("blocked").alias("unwanted")
+    folds = materialize(examples.groupBy("suffix", "fold").agg(*counts))
+    seen, unwanted = (F.sum(name).over(Window.partitionBy("suffix")) for name in ("seen", "unwanted"))
+    elsewhere = seen * F.try_divide(unwanted - F.col("unwanted"), seen - F.col("seen"))
+    featured = _featured(examples, folds.select("suffix", "fold", *_suffix_features(seen, elsewhere)))
+    ensemble = boosting.fit(featured, [*_lexical_features(), *_SUFFIX_FEATURES], "blocked", trees=trees, depth=depth)
+    return UrlModel(ensemble, folds.groupBy("suffix").agg(*_suffix_features(F.sum("seen"), F.sum("unwanted"))))
 
 
 def assess(
@@ -126,13 +133,19 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
+def _suffix_features(seen: Column, unwanted: Column) -> list[Column]:
+    statistics = 4 * F.log2(seen + 1), 100 * unwanted / (seen + _SUFFIX_SMOOTHING)
+    return [value.alias(name) for name, value in zip(_SUFFIX_FEATURES, statistics)]
+
+
 def _binned(value: Column) -> Column:
     return F.least(F.floor(F.coalesce(value, F.lit(0))), F.lit(boosting.MAX_BIN)).cast("int")
 
 
 def _featured(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     values = _lexical_features() | {name: F.col(name) for name in _SUFFIX_FEATURES}
-    return lookup(parsed, suffixes, "suffix").withColumns({name: _binned(value) for name, value in values.items()})
+    key = [name for name in suffixes.columns if name not in _SUFFIX_FEATURES]
+    return lookup(parsed, suffixes, key).withColumns({name: _binned(value) for name, value in values.items()})
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,39 @@ def test_one_split_has_the_newton_steps_worked_out_by_hand(spark):
     assert model.trees == [({1: ("x", 2)}, pytest.approx(leaves, abs=1e-6))]
 
 
+def test_chances_equal_those_of_a_plain_booster_that_tries_every_split(spark):
+    rng = np.random.default_rng(1)
+    table = rng.integers(6, size=(400, 3))
+    labels = ((table[:, 0] > 2) & (table[:, 1] < 4) | (table[:, 2] == 0)) ^ (rng.random(400) < 0.1)
+    odds = np.full(400, math.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
+
+    def step(part) -> float:
+        return (labels - chances)[part].sum() / ((chances * (1 - chances))[part].sum() + 1)
+
+    def gain(*parts) -> float:
+        return sum(step(part) * (labels - chances)[part].sum() for part in parts)
+
+    def leaves(part, depth: int) -> list:
+        splits = [(part & (column <= value), part & (column > value)) for column in table.T for value in range(6)]
+        best = max(splits, key=lambda sides: gain(*sides))
+        worthwhile = depth and gain(*best) - gain(part) >= 1
+        return [leaf for side in best for leaf in leaves(side, depth - 1)] if worthwhile else [part]
+
+    for _ in range(3):
+        chances = 1 / (1 + np.exp(-odds))
+        odds = odds + sum(0.5 * step(leaf) * leaf for leaf in leaves(np.full(400, True), 2))
+    examples = spark.createDataFrame(zip(*table.T.tolist(), labels.tolist()), "a int, b int, c int, yes boolean")
+    model = boosting.fit(examples, ["a", "b", "c"], "yes", trees=3, depth=2)
+    found = [row[0] for row in examples.select(model.probability()).collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-5)
+
+
+def test_of_two_rules_that_differ_only_in_their_verdict_block_wins(spark, untaught):
+    twins = [urls.Rule(verdict, "a.test") for verdict in ("block", "allow")]
+    pages = spark.createDataFrame([("https://a.test/",)], "url string")
+    assert [rows(urls.assess(pages, untaught, own), "verdict") for own in (twins, twins[::-1])] == [[("block",)]] * 2
+
+
 def test_entropy_equals_its_definition(spark):
     texts = ["", "aaaa", "abab", "a.b/é𝄞𝄞\\"]
     frame = spark.createDataFrame(enumerate(texts), "n int, text string").select("n", urls.entropy(F.col("text")))
