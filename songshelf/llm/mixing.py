@@ -5,7 +5,8 @@ per document would miss the target by chance. The cube method settles the chance
 number of documents both stay on target.
 
 Odd rows: a null text has size 0, and a null source is a source like any other. Rows that agree in ``doc_id``,
-``source`` and ``text`` are one document; a null id is an id. Other columns play no part. No rows give no rows.
+``source`` and ``text`` are one document; a null id is an id. Long texts are counted whole. Between equal documents a
+hash and the seed decide, so reruns agree. Other columns play no part, whatever their names. No rows give no rows.
 """
 
 from collections.abc import Sequence

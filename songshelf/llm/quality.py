@@ -6,6 +6,8 @@ rules and limits follow Rae et al. (2021), without those that hold only for Engl
 
 Odd rows: a null or empty text has no words, so all its counts are 0 and it has too few words. Long texts are read
 whole. Every row is assessed by itself, repeated or not. No rows give no rows, and leave the rules in their given order.
+Of rules that reject equally much per cost the cheaper goes first, and then the one given first. Columns named like the
+added ones are replaced.
 """
 
 import re

@@ -1,16 +1,18 @@
 """The token ids that a ``tokenizers`` file gives a text.
 
-For a plain byte-level BPE, the file's merges are also loaded into ``tiktoken``, which applies them several times as
-fast. It gets only ordinary texts, on which the two libraries agree; all others go to ``tokenizers`` itself.
+For a plain byte-level BPE, the file's merges are also loaded into ``tiktoken``, where that is installed, which applies
+them several times as fast. It gets only ordinary texts, on which the two libraries agree; all others go to
+``tokenizers`` itself.
 """
 
 import json
 import re
 from collections.abc import Callable, Sequence
 from functools import cache
+from importlib import import_module
+from importlib.util import find_spec
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -43,7 +45,7 @@ def load_encoder(definition: str) -> Callable[[str], bytes]:
         return loaded
 
     settings = json.loads(definition)
-    quickly = _quick_encoder(settings["model"]) if _is_plain_byte_level(settings) else None
+    quickly = _quick_encoder(settings["model"]) if _is_plain_byte_level(settings) and find_spec("tiktoken") else None
     added = [token["content"] for token in settings["added_tokens"]]
 
     def encode(text: str) -> bytes:
@@ -65,7 +67,7 @@ def _quick_encoder(model: dict) -> Callable[[str], np.ndarray]:
     spelled = list(dict.fromkeys([*_BYTE_SPELLING, *("".join(pair).replace(" ", "") for pair in model["merges"])]))
     to_bytes = {ord(character): byte for byte, character in enumerate(_BYTE_SPELLING)}
     ranks = {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(spelled)}
-    merger = tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    merger = import_module("tiktoken").Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
     ids = np.array([model["vocab"][token] for token in spelled], "<u4")
 
     def encode(text: str) -> np.ndarray:

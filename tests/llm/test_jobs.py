@@ -32,3 +32,23 @@ def test_documents_go_from_job_to_job_into_sharded_sequences(spark, tmp_path):
     run("shard-table", table=out / "sequences.parquet", output=out, shards=3, key="sequence_id")
     assert pick(read_parquet(out, "shards.parquet"), "sequence_id", "ids") == sequences
     assert {len(ids) for _, ids in sequences} == {64 * 4}
+
+
+def test_vectors_are_searched_loops_cut_and_conversations_repaired(spark, tmp_path):
+    tables = {
+        "vectors": spark.range(4).selectExpr("id AS vec_id", "array(float(id * id), 1F) AS embedding"),
+        "texts": documents(spark, ["Go " + "on and " * 20 + "stop."]),
+        # A made-up chat turn.
+        "turns": spark.sql("SELECT 7 AS conv_id, 0 AS turn, 'user' AS role, 'Hello.' AS text"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+    out = tmp_path / "out"
+    run("index-vectors", embeddings=tmp_path / "vectors", output=out)
+    asked = {"index": out / "index.parquet", "queries": tmp_path / "vectors", "k": 1, "metric": "euclidean"}
+    run("find-nearest-vectors", output=out, **asked)
+    assert pick(read_parquet(out, "neighbors.parquet"), "query_id", "vec_id") == [(0, 1), (1, 0), (2, 1), (3, 2)]
+    run("collapse-periodic-runs", documents=tmp_path / "texts", output=out)
+    assert pick(read_parquet(out, "documents.parquet"), "text") == [("Go on and stop.",)]
+    run("repair-conversations", turns=tmp_path / "turns", output=out)
+    assert pick(read_parquet(out, "conversations.parquet"), "turn", "role") == [(0, "user"), (1, "assistant")]

@@ -1,6 +1,7 @@
 """Balanced sampling keeps its totals and chances, and sources reach their targets."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -29,6 +30,15 @@ def test_the_flight_keeps_every_units_chance():
     assert np.abs(mean - chances).max() < 0.05
 
 
+def test_no_rounding_is_nearer_to_both_totals_than_the_landing():
+    for rng in map(np.random.default_rng, range(20)):
+        chances, sizes = rng.random(cube.LANDING_UNITS), rng.lognormal(5, 1, cube.LANDING_UNITS).round()
+        landed = cube.land(chances, sizes, rng) - chances
+        for rounding in product((0, 1), repeat=cube.LANDING_UNITS):
+            other = rounding - chances
+            assert abs(other @ sizes) >= abs(landed @ sizes) - 1e-9 or abs(other.sum()) > abs(landed.sum())
+
+
 def test_targets_equal_sql_and_are_nearly_met(spark, data_dir):
     plan = queries.mix_sources(spark, data_dir)
     expected = run_sql(queries.SOURCE_TARGETS_SQL, data_dir)

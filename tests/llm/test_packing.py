@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -96,3 +97,24 @@ def test_odd_rows_and_no_rows(spark, ids_of):
     assert rows(placed, "doc_id", "start", "ids") == in_order(pieces)
     assert len(set(rows(placed.where("doc_id = 6"), "sequence_id"))) == 2
     assert packing.pack_examples(documents(spark, [])).isEmpty()
+
+
+def test_bins_equal_those_of_a_plain_packer():
+    rng, capacity = random.Random(1), (64, 4, 32)
+    demands = [(length, 1, rng.randint(0, min(length, 32))) for length in rng.choices(range(1, 64), k=200)]
+    waiting, places, number = list(range(len(demands))), {}, 0
+    while waiting:
+        room = capacity
+        while fitting := [item for item in waiting if all(need <= left for need, left in zip(demands[item], room))]:
+            best = max(fitting, key=lambda item: sum(a * b / c**2 for a, b, c in zip(demands[item], room, capacity)))
+            places[best] = number, capacity[0] - room[0]
+            room = [left - need for left, need in zip(room, demands[best])]
+            waiting.remove(best)
+        number += 1
+    assert dict(enumerate(zip(*packing.fill_bins(np.array(demands).T, np.array(capacity))))) == places
+
+
+def test_the_ids_are_the_same_without_tiktoken(ids_of, monkeypatch):
+    monkeypatch.setitem(sys.modules, "tiktoken", None)
+    encode = tokens.load_encoder(tokenizer_file().read_text(encoding="utf-8"))
+    assert encode(prose(40, seed=1)) == tokens.pack_ids(ids_of(prose(40, seed=1)))

@@ -1,5 +1,9 @@
 """The rules' counts and verdicts, and the order and short circuit of their cascade."""
 
+import math
+import random
+from itertools import combinations, permutations
+
 from songshelf.llm import quality, queries
 from tests.helpers import physical_plan, rows
 from tests.llm.corpus import documents, odd_documents, prose, run_sql
@@ -46,6 +50,21 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     assert quality.Profile(costs, outcomes).best_order() == ["cheap", "costly", "its twin", "idle"]
 
 
+def test_the_order_is_the_cheapest_of_all_for_independent_rules():
+    def total_cost(order) -> float:
+        def spent(rejecting) -> float:
+            last = next((place for place, rule in enumerate(order) if rule in rejecting), len(order))
+            return sum(costs[rule] for rule in order[: last + 1])
+
+        return sum(count * spent(rejecting) for rejecting, count in outcomes.items())
+
+    for rng in map(random.Random, range(20)):
+        costs, chances = ({rule: rng.randint(1, 9) for rule in "abcde"} for _ in range(2))
+        subsets = (frozenset(own) for size in range(6) for own in combinations(costs, size))
+        outcomes = {own: math.prod(n if rule in own else 10 - n for rule, n in chances.items()) for own in subsets}
+        assert total_cost(quality.Profile(costs, outcomes).best_order()) == min(map(total_cost, permutations(costs)))
+
+
 def test_a_slow_rule_is_measured_and_spared_the_rejected_documents(spark):
     def slow(text):
         return sum(range(100_000)) and text.n_words < 3
