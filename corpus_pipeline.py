@@ -14,27 +14,43 @@ from songshelf.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that have no letter or are clearly in none of them."""
+    """Learn the languages from ``lang``, and drop texts that have no letter, are null, or fit none of them.
+
+    Long texts are scored whole, and a text that is as likely in two languages goes. Other columns pass unchanged.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a quality rule rejects, null and empty ones among them."""
+    """Drop the texts that a quality rule rejects, null and empty ones among them.
+
+    Long texts are read whole, and repeated rows get the same verdict. Other columns pass unchanged.
+    """
     return quality.keep_passing(docs, quality.order_rules(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group at a similarity of 0.8 or more. Null ids come last."""
+    """Keep one row, that with the least id, of each group at a similarity of 0.8 or more. Null ids come last.
+
+    Long texts are compared whole, and a null or empty one is like no other. Other columns pass unchanged.
+    """
     return near_duplicates.keep_originals(docs, near_duplicates.near_duplicate_groups(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that its source, null included, reaches its target. Repeats keep their id."""
+    """Take each document up to twice, so that its source, null included, reaches its target. Repeats keep their id.
+
+    Long texts are counted whole, a null one has no words, and equal rows are one document. Other columns pass
+    unchanged.
+    """
     return mixing.apply_mix(docs, standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids in pieces, each with its sequence and offset, ready for ``packing.build_sequences``."""
+    """Every row's token ids in pieces, each with its sequence and offset, ready for ``packing.build_sequences``.
+
+    A null or empty text is its end token alone, and a long one is cut, never shortened. Other columns play no part.
+    """
     return packing.pack_examples(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
