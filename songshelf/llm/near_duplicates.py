@@ -71,11 +71,16 @@ def near_duplicate_groups(
 
 
 def keep_originals(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each group that ``near_duplicate_groups`` found in these documents."""
-    identity = spare_name(docs, "identity")
-    wanted = groups.where("kept").select(F.col("identity").alias(identity))
-    kept = docs.withColumn(identity, _identity()).dropDuplicates([identity]).join(wanted, identity, "left_semi")
-    return kept.select(*map(quoted, docs.columns))
+    """One row, with all its columns, for each group that ``near_duplicate_groups`` found in these documents.
+
+    The texts are shuffled at most once, and not at all if their ids are distinct and Spark finds the drops few.
+    """
+    key = spare_name(docs, "identity")
+    dropped = materialize(groups.where("NOT kept").select(F.col("identity").cast("string").alias(key)))
+    keyed = docs.withColumn(key, _identity().cast("string"))
+    if not docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(dropped, key, "left_anti").select(*map(quoted, docs.columns))
 
 
 def _identity() -> Column:

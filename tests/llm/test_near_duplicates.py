@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from songshelf.llm import near_duplicates, queries
 from songshelf.llm.minhash import MinHasher
-from tests.helpers import rows
+from songshelf.sources.scratch import materialize
+from tests.helpers import rows, settings, shuffles_above
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, run_sql, with_clashes, words_of
 
 
@@ -96,6 +97,15 @@ def test_no_text_or_link_is_lost_to_a_null_or_reused_id(spark):
     assert kept[1:] == sorted([(0, fourth), (5, first), (5, second)])
 
 
+@pytest.mark.parametrize("ids", [(1, 2, 3), (1, 1, 3)])
+def test_keeping_the_originals_shuffles_the_texts_at_most_once(spark, ids):
+    docs = materialize(documents(spark, [(doc_id, prose(40, seed=0), "en", "a") for doc_id in ids]))
+    groups = near_duplicates.near_duplicate_groups(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = near_duplicates.keep_originals(docs, groups)
+        assert shuffles_above(kept, "text#") == [1] and rows(kept, "doc_id") == [(1,)]
+
+
 def test_odd_rows_and_no_rows(spark):
     more = [(10, LONG_TEXT + " end", "", ""), (11, "one text", "", ""), (11, "another text", "", "")]
     docs = with_clashes(documents(spark, ODD_ROWS + more))
