@@ -2,7 +2,8 @@
 
 ``build_index`` packs the vectors into pages where they are read, without a shuffle; the pages are a table that can be
 stored. ``search`` deals blocks of queries and lanes of pages into tiles. A task holds one block, streams one lane past
-it, and sends on only each query's k best. Neither side is broadcast or collected, so both may be of any size.
+it, and sends on only each query's k best. Neither side is broadcast or collected, so both may be of any size. The
+blocks go in waves whose results are written, so a shuffle never holds more than a few copies of the index.
 
 Odd rows: a row without an id takes no part, nor one whose vector is null or has a null or non-finite component. A
 shorter vector counts as going on with zeros, so an empty one is the origin. Ties go to the smaller id. A repeated row
@@ -24,7 +25,7 @@ from pyspark.sql.types import IntegralType
 
 from songshelf.functions.columns import quoted
 from songshelf.llm.approximations import EUCLIDEAN, INNER_PRODUCT, Boxes, Page, Search, approximate
-from songshelf.sources.scratch import materialize
+from songshelf.sources.scratch import materialize, scratch_folder
 
 _PAGE = (
     "dimensions long, bits long, component_type string, ids binary, copies_before binary, marks binary, cells binary,"
@@ -33,6 +34,7 @@ _PAGE = (
 _QUERY_GROUP = "dimensions long, ids binary, vectors binary"
 # A page and a group of queries meet in matrices of 4,096 x 128 bounds. Long vectors make for fewer rows.
 _PAGE_ROWS, _GROUP_ROWS, _MAX_COMPONENTS = 4_096, 128, 1 << 20
+_BLOCKS_PER_WAVE = 4
 
 
 def build_index(rows: DataFrame, *, key: str = "vec_id", vector: str = "embedding", bits: int = 6) -> DataFrame:
@@ -69,13 +71,15 @@ def search(
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"Ask for at least one row by {INNER_PRODUCT} or {EUCLIDEAN}, not for {k} by {metric}")
+    spark = index.sparkSession
     pages, any_fractions = index.agg(F.count("*"), F.bool_or(F.col("component_type").contains("f"))).first()
     asked = _usable(queries, key, vector, as_doubles=any_fractions).distinct()
     whole = isinstance(asked.schema["vector"].dataType.elementType, IntegralType)
     groups = materialize(asked.mapInArrow(_query_groups, _QUERY_GROUP))
 
-    blocks = max(1, math.ceil((groups.agg(F.sum(F.length("vectors"))).first()[0] or 0) / block_bytes))
-    lanes_for_all_cores = min(pages, math.ceil(index.sparkSession.sparkContext.defaultParallelism / blocks))
+    all_blocks = max(1, math.ceil((groups.agg(F.sum(F.length("vectors"))).first()[0] or 0) / block_bytes))
+    blocks, waves = min(all_blocks, _BLOCKS_PER_WAVE), math.ceil(all_blocks / _BLOCKS_PER_WAVE)
+    lanes_for_all_cores = min(pages, math.ceil(spark.sparkContext.defaultParallelism / blocks))
     lanes = max(1, lanes_for_all_cores, math.ceil(pages / lane_pages))
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +88,14 @@ def search(
             yield from _search_tile(tile, np.int64 if whole else np.float64, k, metric, skip_own_id)
 
     hit = f"query_group long, asker long, query_id long, vec_id long, score {'long' if whole else 'double'}"
-    hits = _tiles(groups, blocks, index, lanes).mapInArrow(search_tiles, hit)
     rank = F.row_number().over(Window.partitionBy("query_group", "asker").orderBy(F.desc("score"), "vec_id"))
-    score = F.col("score") if metric == INNER_PRODUCT else F.abs("score")
-    return hits.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
+    score, table = F.col("score") if metric == INNER_PRODUCT else F.abs("score"), scratch_folder(spark)
+    for wave in range(waves):
+        own = groups.where(F.pmod(F.hash("ids"), F.lit(waves)) == wave)
+        hits = _tiles(own, blocks, index, lanes).mapInArrow(search_tiles, hit)
+        ranked = hits.select("query_id", rank.alias("rank"), "vec_id", score.alias("score"))
+        ranked.where(F.col("rank") <= k).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def _usable(rows: DataFrame, key: str, vector: str, as_doubles: bool = False) -> DataFrame:

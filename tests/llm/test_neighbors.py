@@ -9,7 +9,7 @@ import pytest
 from songshelf.llm import neighbors, queries
 from songshelf.llm.approximations import EUCLIDEAN, INNER_PRODUCT, Boxes, Search, approximate
 from songshelf.sources.scratch import materialize
-from tests.helpers import in_order, physical_plan, rows
+from tests.helpers import in_order, rows
 from tests.llm.corpus import run_sql, with_clashes
 
 
@@ -64,7 +64,7 @@ def test_many_tiles_of_tying_and_ragged_vectors_equal_the_plain_search(spark, me
     rng = random.Random(2)
     stored = [(key, [rng.randint(-2, 2) for _ in range(rng.choice([0, 2, 3, 3, 3, 5]))]) for key in range(-200, 400)]
     rng.shuffle(stored)
-    found = search(spark, stored, stored[:60], 7, bits=2, metric=metric, block_bytes=500, lane_pages=4)
+    found = search(spark, stored, stored[:60], 7, bits=2, metric=metric, block_bytes=200, lane_pages=4)
     assert found == plain_search(stored, stored[:60], 7, metric)
 
 
@@ -87,8 +87,8 @@ def test_large_whole_numbers_stay_exact(spark):
     ]
 
 
-def test_the_query_equals_its_sql_without_a_broadcast(spark, data_dir):
+def test_the_query_equals_its_sql_without_a_broadcast(spark, data_dir, written_plans):
     found = queries.find_nearest_vectors(spark, data_dir)
-    assert not any(step in physical_plan(found) for step in ("Broadcast", "Cartesian"))
+    assert not any(step in "".join(written_plans) for step in ("Broadcast", "Cartesian"))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert rows(found) == run_sql(queries.NEAREST_VECTORS_SQL, data_dir)
