@@ -16,6 +16,7 @@ from songshelf.operators.export import flattening, paging, snapshot, versions
 from songshelf.operators.export.documents import (
     included_resources,
     latest_copies,
+    main_resources,
     rejected_documents,
     resource_table,
     validate_documents,
@@ -24,7 +25,7 @@ from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources.documents import read_documents
 from songshelf.sources.outputs import Outputs, publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_input
+from songshelf.sources.tables import open_input
 
 
 def validate_api_documents(spark: SparkSession, documents: str, output: str, layout: str = "files") -> None:
@@ -135,8 +136,9 @@ def merge_export_into_catalog(
 ) -> None:
     """Upsert the exported items into the stored ``site_items.parquet``, which starts as a copy of ``items``."""
     with _exporting(spark, documents, layout, output) as (fetched, out):
-        stored = out.earlier("site_items.parquet", read_input(spark, items, "site_items"))
-        out.table("site_items.parquet", versions.merge_items(stored, fetched, site).drop("action"))
+        name, exported = "site_items.parquet", main_resources(fetched, site.item_type)
+        stored = open_input(spark, out.earlier_path(spark, name) or items, "site_items")
+        out.edited(name, stored, exported, lambda rows: versions.merge_items(rows, fetched, site).drop("action"))
 
 
 @contextmanager

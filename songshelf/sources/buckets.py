@@ -9,6 +9,7 @@ rest. No file is ever changed, so every version of a table stays readable. Openi
 table with a name of its own, in the session's catalog; that is how Spark learns of the buckets.
 """
 
+import hashlib
 import json
 import math
 import uuid
@@ -27,6 +28,8 @@ Edit = Callable[[DataFrame], DataFrame]
 
 _DESCRIPTION = "_BUCKETS"
 _BUCKET = "id_bucket"
+# A description names the folders of its own output folder from here, so that the whole can be moved or copied.
+_ROOT = "../.."
 # Up to this many keys are handed to the Parquet reader, which tries them on the Bloom filters.
 _FEW_KEYS = 1_000
 _PARTITIONS_PER_STATEMENT = 1_000
@@ -57,10 +60,21 @@ class _Buckets:
 
     key: str
     count: int
-    name: str = ""
+    stamp: str = ""
     columns: str = ""
     folders: dict[str, list[int]] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        """The table's name in the session's catalog. Another version, or a copy elsewhere, has another."""
+        return "songshelf_" + hashlib.sha256(f"{self.stamp}{list(self.folders)}".encode()).hexdigest()[:32]
+
+    def moved(self, old_root: str, new_root: str) -> "_Buckets":
+        def place(folder: str) -> str:
+            return new_root + folder.removeprefix(old_root) if folder.startswith(f"{old_root}/") else folder
+
+        return replace(self, folders={place(folder): numbers for folder, numbers in self.folders.items()})
+
     def declare(self, spark: SparkSession) -> None:
         if lost := [folder for folder in self.folders if not files.is_folder(spark, folder)]:
             raise FileNotFoundError(f"The table keeps some of its rows in {lost}, which are gone.")
@@ -97,18 +111,18 @@ class _Buckets:
         """These buckets with new rows for some, which are written to a new folder as one file each."""
         if not numbers:
             return self
-        spark, name = rows.sparkSession, f"songshelf_{uuid.uuid4().hex}"
+        spark, stamp = rows.sparkSession, uuid.uuid4().hex
         folder, dealt = files.qualified(spark, folder), rows.withColumn(_BUCKET, self._number())
         writer = dealt.repartitionById(len(numbers), _BUCKET).write.format("parquet").partitionBy(_BUCKET)
         writer.options(**{f"parquet.bloom.filter.{own}": True for own in (f"enabled#{self.key}", "adaptive.enabled")})
-        writer.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(f"{name}_written", path=folder)
-        spark.sql(f"DROP TABLE {name}_written")
+        writer.bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(f"songshelf_{stamp}", path=folder)
+        spark.sql(f"DROP TABLE songshelf_{stamp}")
 
         found = (entry.partition("=") for entry in files.list_names(spark, folder))
         kept = {place: sorted(set(own) - set(numbers)) for place, own in self.folders.items()}
         folders = {place: own for place, own in kept.items() if own}
         folders[folder] = sorted(int(number) for column, _, number in found if column == _BUCKET)
-        return replace(self, name=name, columns=self.columns or rows.schema.toNullable().toDDL(), folders=folders)
+        return replace(self, stamp=stamp, columns=self.columns or rows.schema.toNullable().toDDL(), folders=folders)
 
     def _number(self) -> Column:
         """The bucket that Spark puts each row in."""
@@ -159,8 +173,8 @@ class BucketedTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str):
         stored = json.loads(files.read_bytes(spark, files.child(path, _DESCRIPTION)))
-        self._spark, self._rows = spark, _Buckets(**stored["rows"])
-        self._indexes = [_Index(**own | {"entries": _Buckets(**own["entries"])}) for own in stored["indexes"]]
+        self._rows, *entries = (_Buckets(**own).moved(_ROOT, _root_of(spark, path)) for own in stored["buckets"])
+        self._spark, self._indexes = spark, [_Index(*own, part) for own, part in zip(stored["indexes"], entries)]
         self._rows.declare(spark)
         self.buckets = self._rows.count
         super().__init__(self._rows.scan(spark))
@@ -205,9 +219,17 @@ def write_bucketed(rows: DataFrame, path: str, buckets: int, indexed: Iterable[S
 
 
 def _describe(spark: SparkSession, path: str, rows: _Buckets, indexes: Sequence[_Index]) -> None:
-    description = {"rows": asdict(rows), "indexes": list(map(asdict, indexes))}
+    parts = rows, *(index.entries for index in indexes)
+    description = {
+        "buckets": [asdict(part.moved(_root_of(spark, path), _ROOT)) for part in parts],
+        "indexes": [(index.columns, index.common_hashes, index.lanes) for index in indexes],
+    }
     files.create_file(spark, files.child(path, _DESCRIPTION), json.dumps(description))
 
 
+def _root_of(spark: SparkSession, path: str) -> str:
+    return files.qualified(spark, path).rsplit("/", 2)[0]
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

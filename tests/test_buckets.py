@@ -1,5 +1,6 @@
 """The catalog stored in buckets: lookups that do not shuffle it, and edits that write only what changes."""
 
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -114,6 +115,17 @@ def test_a_one_item_edit_writes_one_file_and_a_stop_leaves_the_old_table(spark,
     assert len(read_parquet(tmp_path / "plain", "site_items.parquet")) == len(content(spark, plain, "site_items"))
 
 
+def test_an_edited_store_can_be_copied_whole(spark, tmp_path):
+    old, copy = tmp_path / "old", tmp_path / "copy"
+    buckets.write_bucketed(spark.range(20).selectExpr("string(id) AS id"), f"{old}/v1/table", 4)
+    first, gone = buckets.BucketedTable(spark, f"{old}/v1/table"), spark.sql("SELECT '7' AS id")
+    first.write_edited(f"{old}/v2/table", gone, lambda own: own.subtract(gone))
+    shutil.copytree(old, copy)
+    for folder in (old, copy):
+        found = rows(buckets.BucketedTable(spark, f"{folder}/v2/table").rows.select(F.input_file_name()))
+        assert len(found) == 19 and all(file.startswith(folder.as_uri()) for (file,) in found)
+
+
 def test_a_table_that_lost_a_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     buckets.write_bucketed(spark.range(0).selectExpr("string(id) AS id"), f"{tmp_path}/table", 2)
     assert rows(buckets.BucketedTable(spark, f"{tmp_path}/table").rows) == []
