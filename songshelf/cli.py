@@ -24,7 +24,8 @@ from songshelf.jobs import (
 from songshelf.plans.registry import QUERIES, public_functions
 from songshelf.session import build_session
 from songshelf.site import Site
-from songshelf.sources.outputs import ONE_FILE, publishing
+from songshelf.sources.outputs import publishing
+from songshelf.sources.sheets import ONE_FILE
 
 _OPTION_KINDS = {
     int: {"type": int},

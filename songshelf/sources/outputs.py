@@ -14,12 +14,10 @@ from songshelf.operators.skew import lookup
 from songshelf.sources import files
 from songshelf.sources.buckets import Edit, StoredTable
 from songshelf.sources.scratch import materialize
-from songshelf.sources.sheets import write_sheet, write_sheet_file
+from songshelf.sources.sheets import write_named_sheets, write_sheet, write_sheet_file
 from songshelf.sources.stored import new_version, resolve
 
 REQUESTS = "requests"
-# The setting of a session that has jobs write each sheet as one CSV file, and not as a folder of parts.
-ONE_FILE = "spark.songshelf.oneFile"
 
 
 @dataclass(frozen=True)
@@ -45,10 +43,7 @@ class Outputs:
 
     def sheet(self, name: str, rows: DataFrame, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
         """Write rows for people to read, as a folder of CSV files, or as one if the session asks for that."""
-        if wants_one_file(rows.sparkSession) and not partition_by:
-            self.sheet_file(name, rows, quote_all)
-        else:
-            write_sheet(rows, self.path(name), quote_all, partition_by)
+        write_sheet(rows, self.path(name), quote_all, partition_by)
 
     def sheet_file(self, name: str, rows: DataFrame, quote_all: bool = False) -> None:
         """Write rows for people to read, as one CSV file."""
@@ -75,7 +70,7 @@ class Outputs:
 
         Rows without a value go to ``unknown.csv``. All values that have the same columns are written in one job.
         """
-        spark, value = rows.sparkSession, F.coalesce(F.col(by).cast("string"), F.lit("unknown"))
+        value = F.coalesce(F.col(by).cast("string"), F.lit("unknown"))
         named = rows.select(F.concat(value, F.lit(".csv")).alias("_sheet"), *map(quoted, columns))
         filled = F.sort_array(F.collect_set(F.when(F.col("kept"), F.col("column_name")))).alias("filled")
         sheets = column_usage(named, ["_sheet"], columns).groupBy("_sheet").agg(filled).where("size(filled) > 0")
@@ -83,15 +78,7 @@ class Outputs:
         dealt = materialize(lookup(named, sheets.drop("filled"), "_sheet", "inner"), partition_by=["_layout"])
         for layout, names in sheets.select("_layout", "filled").distinct().toLocalIterator():
             shown = dealt.where(F.col("_layout") == layout).drop("_layout", *set(columns).difference(names))
-            written = self.path(f"_layout-{layout}")
-            write_sheet(shown.hint("rebalance", "_sheet"), written, partition_by=["_sheet"])
-            for folder in (name for name in files.list_names(spark, written) if name.startswith("_sheet=")):
-                files.rename(spark, files.child(written, folder), self.path(folder.removeprefix("_sheet=")))
-
-
-def wants_one_file(spark: SparkSession) -> bool:
-    """Whether the session asks for each sheet as one file."""
-    return spark.conf.get(ONE_FILE, "false").lower() == "true"
+            write_named_sheets(shown, "_sheet", self.version)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ Spark's defaults would split a record at a line break inside a cell, take a back
 writing. With the options here every cell comes back as it was written, except that an empty one comes back null.
 """
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -20,10 +21,14 @@ from songshelf.sources.splitting import NUMBER, read_in_splits
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 # A larger file than this is worth the shuffle that it takes to read it in many tasks.
 SPLIT_ABOVE_BYTES = 256 << 20
+# The setting of a session that has each sheet written as one CSV file, and not as a folder of parts.
+ONE_FILE = "spark.songshelf.oneFile"
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
+    "compression": "none",
+    "maxRecordsPerFile": 0,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -96,8 +101,28 @@ def read_sheet(
 
 
 def write_sheet(sheet: DataFrame, path: str, quote_all: bool = False, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV files, each with the header. Nested values are written as JSON."""
-    _writer(sheet, quote_all).partitionBy(*partition_by).csv(str(path))
+    """Write a new folder of CSV files, each with the header. Nested values are written as JSON.
+
+    If the session sets ``ONE_FILE``, a sheet without partitions is written as one file.
+    """
+    if _wants_one_file(sheet.sparkSession) and not partition_by:
+        write_sheet_file(sheet, path, quote_all)
+    else:
+        _writer(sheet, quote_all).partitionBy(*partition_by).csv(str(path))
+
+
+def write_named_sheets(rows: DataFrame, name: str, folder: str) -> None:
+    """Write, in one job, a sheet of the other columns for each value of the column ``name``, under that name.
+
+    Characters that a file name cannot have are spelled as in ``%2F``.
+    """
+    spark, holder = rows.sparkSession, files.child(folder, f"_sheets-{uuid.uuid4().hex}")
+    written, one_file = files.child(holder, "parts"), _wants_one_file(spark)
+    files.create_temporary_folder(spark, holder)
+    write_sheet(rows.repartition(name) if one_file else rows.hint("rebalance", name), written, partition_by=[name])
+    for own in (own for own in files.list_names(spark, written) if own.startswith(f"{name}=")):
+        parts = files.child(written, own)
+        files.rename(spark, _parts(spark, parts)[0] if one_file else parts, files.child(folder, own[len(name) + 1 :]))
 
 
 def write_sheet_file(sheet: DataFrame, path: str, quote_all: bool = False) -> None:
@@ -109,24 +134,31 @@ def write_sheet_file(sheet: DataFrame, path: str, quote_all: bool = False) -> No
     header, body = (files.child(scratch_folder(spark), "parts") for _ in range(2))
     _writer(sheet.limit(0), quote_all).csv(header)
     _writer(sheet, quote_all).csv(body, header=False)
-    names = ((folder, name) for folder in (header, body) for name in files.list_names(spark, folder))
-    parts = [files.child(folder, name) for folder, name in names if name.startswith("part-")]
-    # The names of parts grow longer past the 100,000th, and only those of one length sort in their order.
-    files.concatenate(spark, sorted(parts, key=len), path)
+    files.concatenate(spark, _parts(spark, header) + _parts(spark, body), path)
 
 
-def write_verified(sheet: DataFrame, path: str, quote_all: bool = False, one_file: bool = False) -> DataFrame:
+def write_verified(sheet: DataFrame, path: str, quote_all: bool = False) -> DataFrame:
     """Write a flat sheet and return what the files read back as, after checking that no cell has changed.
 
     The check compares the row count and the sum of the rows' hashes, so it shuffles no rows.
     """
-    (write_sheet_file if one_file else write_sheet)(sheet, path, quote_all)
+    write_sheet(sheet, path, quote_all)
     written = read_sheet(sheet.sparkSession, path, dict(sheet.dtypes))
     if _fingerprint(written) != _fingerprint(sheet):
         raise OSError(f"{path} does not read back as the sheet that was written.")
     return written
 
 
+def _wants_one_file(spark: SparkSession) -> bool:
+    return spark.conf.get(ONE_FILE, "false").lower() == "true"
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """In their order. Their names grow longer past the 100,000th, and only those of one length sort by number."""
+    names = sorted(files.list_names(spark, folder), key=len)
+    return [files.child(folder, name) for name in names if name.startswith("part-")]
+
+
 def _writer(sheet: DataFrame, quote_all: bool) -> DataFrameWriter:
     def cell(field: T.StructField):
         nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from songshelf import cli
 from songshelf.sources import splitting
-from songshelf.sources.outputs import ONE_FILE, publishing
-from songshelf.sources.sheets import read_sheet, write_sheet_file
+from songshelf.sources.outputs import publishing
+from songshelf.sources.sheets import ONE_FILE, read_sheet, write_sheet_file
 from tests.helpers import published, read_csv, rows, settings, write_csv
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
@@ -81,3 +81,9 @@ def test_a_thousand_values_with_three_layouts_take_three_writes(spark, tmp_path,
         "v998.csv": [{"id": "998", "note": "y"}, {"id": "1998", "note": "y"}],
     }.items():
         assert sorted(read_csv(tmp_path, name), key=lambda row: int(row["id"])) == expected
+
+
+def test_each_value_can_be_one_file(spark, tmp_path):
+    with settings(spark, {ONE_FILE: "true"}), publishing(spark, str(tmp_path)) as out:
+        out.sheet_per_value(spark.range(6).selectExpr("id % 2 AS value", "'x' AS note"), "value", ["note"])
+    assert [published(tmp_path, f"{value}.csv").read_text() for value in range(2)] == ["note\nx\nx\nx\n"] * 2
