@@ -61,14 +61,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.name for entry in _entries(spark, folder)) if is_folder(spark, folder) else []
 
 
-def walk(spark: SparkSession, path: str, skip: Callable[[str], object]) -> Iterator[Entry]:
-    """The files at or below an existing path, without the files and folders whose name ``skip`` is true for."""
+def walk(spark: SparkSession, path: str, skip: Callable[[Entry], object]) -> Iterator[Entry]:
+    """The files at or below an existing path, without the files and folders that ``skip`` is true for."""
     folders = [path]
     with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
         while folders:
             level, folders = batched(folders, _FOLDERS_AT_ONCE), []
             listings = chain.from_iterable(pool.map(lambda own: _entries(spark, own), some) for some in level)
-            for entry in (entry for listing in listings for entry in listing if not skip(entry.name)):
+            for entry in (entry for listing in listings for entry in listing if not skip(entry)):
                 if entry.size is None:
                     folders.append(entry.path)
                 else:

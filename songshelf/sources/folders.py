@@ -7,8 +7,8 @@ knows, so tasks read them like any other file, and nothing is copied or renamed.
 
 import re
 import uuid
-from collections.abc import Callable, Container, Sequence
-from itertools import batched
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import accumulate, batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,32 +31,44 @@ _FILES_PER_SCAN = 10_000
 _IGNORE_LOCALITY = "spark.sql.sources.ignoreDataLocality"
 
 
-def read_every_file(spark: SparkSession, path: str, read: Read, only: Container[str] | None = None) -> DataFrame:
+def read_every_file(spark: SparkSession, path: str, read: Read, only: Collection[str] | None = None) -> DataFrame:
     """What ``read`` makes of the files at or below a path, with each row's ``_file``, ``_split_start`` and time.
 
     ``read`` gets a reader and a path, and returns a scan or a selection from it. An empty file gives one row in which
     all of its columns are null. With ``only``, a few paths as ``files.qualified`` spells them, no other file is opened.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
+    if only is not None:
+        on_the_way = {above for file in only for above in accumulate(file.split("/"), "{}/{}".format)}
+        found = files.walk(spark, path, lambda entry: entry.path not in on_the_way or _is_bookkeeping(entry))
+        return _read_listed(spark, found, read)
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    visible = _located(read(reader, str(path)), F.regexp_replace(decoded, r"\A(\w+):///", "$1:/"))
+    scan = read(spark.read.option("recursiveFileLookup", True), str(path))
+    visible = _located(scan, F.regexp_replace(decoded, r"\A(\w+):///", "$1:/"))
     if not files.exists(spark, path):
         return visible
     root = files.qualified(spark, path)
 
-    def is_wanted(file: files.Entry) -> bool:
-        below = file.path.removeprefix(root) or f"/{file.name}"
-        return file.path in only if only is not None else not file.size or bool(_HIDDEN.search(below))
+    def is_passed_over(file: files.Entry) -> bool:
+        return not file.size or bool(_HIDDEN.search(file.path.removeprefix(root.rstrip("/")) or f"/{file.name}"))
 
+    return visible.union(_read_listed(spark, filter(is_passed_over, files.walk(spark, root, _is_bookkeeping)), read))
+
+
+def _is_bookkeeping(entry: files.Entry) -> bool:
+    return bool(_BOOKKEEPING.fullmatch(entry.name))
+
+
+def _read_listed(spark: SparkSession, entries: Iterable[files.Entry], read: Read) -> DataFrame:
+    """The rows of these files, whatever their names. They are gathered in a scratch table, a batch at a time."""
     table = scratch_folder(spark)
-    for batch in batched(filter(is_wanted, files.walk(spark, root, _BOOKKEEPING.fullmatch)), _FILES_PER_SCAN):
-        parts = [visible.limit(0), _empty_files(spark, batch)]
+    nothing = _located(read(spark.read, table), F.lit(""))
+    original = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+    for batch in batched(entries, _FILES_PER_SCAN):
+        parts = [nothing, _empty_files(spark, batch)]
         if filled := [file for file in batch if file.size]:
-            original = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
             parts.append(_located(_read_mounted(spark, filled, read), original))
         stack(parts).write.mode("append").parquet(table)
-    listed = spark.read.schema(visible.schema).parquet(table)
-    return visible.union(listed) if only is None else listed
+    return spark.read.schema(nothing.schema).parquet(table)
 
 
 def _located(scan: DataFrame, file: Column) -> DataFrame:
