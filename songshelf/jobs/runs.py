@@ -2,7 +2,7 @@
 
 ``runs`` are the paths of those logs, in any order. A log has each entry's ``run_id``, ``line`` and ``entry_id``. One
 that has only a ``seq`` is given with the number of its run, as ``3=rollback.csv``. ``log`` is that of the load's first
-run. A delete is logged with the kind ``delete`` and the ``target_id`` of its record.
+run. A delete has the ``target_id`` of its record, and the kind ``delete`` or one that ``roll_back_dropped_rows`` gives.
 """
 
 from collections.abc import Sequence
@@ -28,8 +28,7 @@ def merge_run_logs(spark: SparkSession, runs: Sequence[str], output: str, log: s
     """
     first, later = read_full_log(spark, log), read_run_logs(spark, runs)
     with publishing(spark, output) as out:
-        stored = out.earlier(HISTORY, later.limit(0)).drop("seq", "undone_at")
-        out.table(HISTORY, history.merge_logs(first, stack([later, stored])))
+        out.table(HISTORY, history.merge_logs(first, stack([later, out.earlier(HISTORY, later.limit(0))])))
         out.sheet_file("stranded.csv", history.stranded_records(spark.read.parquet(out.path(HISTORY))).orderBy("seq"))
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import record
-from songshelf.operators.load.log import CHILD_KINDS, DELETED, NOT_FOUND, made_record
+from songshelf.functions.text import or_empty
+from songshelf.operators.changes import SUBJECT
+from songshelf.operators.load.log import CHILD_KINDS, DELETED, NOT_FOUND, UNDO, made_record
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import first_per_key, flag_matches, lookup, next_after
 from songshelf.sources.numbering import number_in_order
@@ -17,6 +19,9 @@ from songshelf.sources.scratch import materialize
 ENTRY_ORDER = ("run_id", "line", "entry_id")
 DELETE = "delete"
 
+# Entries in one place are copies only if they agree in these too, so even a log with a wrong number loses none.
+_CONTENT = ("kind", *SUBJECT, "target_id", "new_id", "http_status")
+
 
 def merge_logs(first: DataFrame, runs: DataFrame) -> DataFrame:
     """Every entry once, with all its columns, numbered from 1 in ``seq``, and the ``seq`` that it is ``undone_at``.
@@ -24,8 +29,11 @@ def merge_logs(first: DataFrame, runs: DataFrame) -> DataFrame:
     A delete undoes the earlier entries that made its record or linked it as their file or person. If it is the first
     to undo an item, credit or image, it also undoes that item's earlier patches, which list what is now gone.
     """
-    distinct = stack([runs, first.withColumnRenamed("seq", "line")]).dropDuplicates(list(ENTRY_ORDER))
-    entries = number_in_order(distinct, "seq", ENTRY_ORDER)
+    content = F.xxhash64(*(or_empty(F.col(name).cast("string")) for name in _CONTENT))
+    logged = stack([runs, first.withColumnRenamed("seq", "line")]).drop("seq", "undone_at")
+    order = [*ENTRY_ORDER, "_content"]
+    distinct = logged.withColumn("_content", content).dropDuplicates(order)
+    entries = number_in_order(distinct, "seq", order).drop("_content")
     about = ["seq", "kind", "file_identifier"]
     ids = F.explode(F.array_compact(F.array("new_id", "file_id", "person_id"))).alias("record_id")
     hit = lookup(entries.select(*about, ids), _removals(entries), "record_id", "inner").where("removed_at > seq")
@@ -55,5 +63,6 @@ def flag_returned(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def _removals(entries: DataFrame) -> DataFrame:
     """Each record that is gone, and the ``seq`` of the first delete that said so."""
-    deletes = entries.where((F.col("kind") == DELETE) & F.col("http_status").isin(DELETED, NOT_FOUND))
+    is_delete = (F.col("kind") == DELETE) | F.col("kind").endswith(UNDO)
+    deletes = entries.where(is_delete & F.col("http_status").isin(DELETED, NOT_FOUND))
     return deletes.groupBy(F.col("target_id").alias("record_id")).agg(F.min("seq").alias("removed_at"))

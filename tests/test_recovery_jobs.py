@@ -199,6 +199,12 @@ def test_runs_are_merged_once_into_a_history_that_load_jobs_read(spark, tmp_path
     assert pick(read_requests(tmp_path / "images"), "file_id") == [("fb2",)]
 
 
+def test_two_logs_under_one_number_lose_no_entry(spark, tmp_path, out):
+    logs = [write_csv(tmp_path / f"{made}.csv", entry("item", made, seq=1)) for made in ("i1", "i2")]
+    runs.merge_run_logs(spark, [f"1={log}" for log in logs * 2], str(out))
+    assert pick(read_parquet(out, runs.HISTORY), "new_id") == [("i1",), ("i2",)]
+
+
 def test_a_page_that_is_loaded_again_returns_to_its_place(spark, tmp_path, out, authorities, three_runs):
     log, later = three_runs
     remade = write_csv(tmp_path / "more.csv", entry("image", "mb2", filename="/scans/b.jpg", file_id="fb2", seq=1))
