@@ -157,7 +157,7 @@ def test_an_old_file_goes_only_after_its_rescan_is_uploaded_and_linked(spark, tm
     links = [image["field_item_image"] for image in read_parquet(out, "site_images.parquet")]
     assert pick(links, "id", "alt", "width") == [("f2", "Page", None), ("f9", None, None)]
     assert pick(read_csv(out, "log.csv"), "by", "status", "new_filesize") == [("Lu", "replaced", "7")]
-    log = answer({"seq": 2, "http_status": 200}, {"seq": 3, "http_status": 204})
+    log = answer({"seq": 2, "http_status": 200, "reply": '{"data": {"id": "m1"}}'}, {"seq": 3, "http_status": 204})
     assert rows(outcomes(read_log(spark, log)), "result_id", "outcome") == [("f1", "ok"), ("f9", "ok"), ("m1", "ok")]
 
     edits.audit_image_replacements(spark, lines, f"{out}/site_images.parquet", f"{out}/site_files.parquet", str(out))
