@@ -7,6 +7,7 @@ from contextlib import closing
 from itertools import batched, chain
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # How Hadoop prints what it knows of a file or folder.
@@ -90,8 +91,13 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
-    """Stream the bytes of the parts into a new file. It is an error if the path is taken."""
+    """Stream the bytes of the parts into a new file. It is an error if the path is taken.
+
+    A local file gets no checksum file beside it, which would make it unreadable once someone has edited it.
+    """
     file_system, location = _locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
     with closing(file_system.create(location, False)) as whole:
         for own_system, own_location in (_locate(spark, part) for part in parts):
             with closing(own_system.open(own_location)) as stream:

@@ -86,12 +86,12 @@ def read_sheet(
     """
     types, names = types or {}, {**_COLUMNS, **(renames or {})}
     scan = spark.read.options(**READ_OPTIONS).csv(str(path))
-    header, is_large = scan.columns, files.file_size(spark, path) > split_above
+    headers, is_large = scan.columns, files.file_size(spark, path) > split_above
     if is_large:
-        records = materialize(read_in_splits(spark, path, header, READ_OPTIONS))
+        records = materialize(read_in_splits(spark, path, headers, READ_OPTIONS))
         scan = records.drop(NUMBER)
     if "row_id" in types and (renumber or not _is_numbered(scan)):
-        numbered = [F.col(NUMBER).alias("row_id"), *making_room(header, "row_id")]
+        numbered = [F.col(NUMBER).alias("row_id"), *making_room(headers, "row_id")]
         scan = records.select(numbered) if is_large else number_records(scan, "row_id")
     columns = {}
     for header in scan.columns:

@@ -53,6 +53,8 @@ def test_one_file_has_one_header_and_the_rows_in_order(spark, tmp_path, size):
     with (tmp_path / "sheet.csv").open(newline="") as file:
         expected = [[str(number), f'two\nlines, "{number}'] for number in reversed(range(size))]
         assert list(csv.reader(file)) == [["fileIdentifier", "note"], *expected]
+    (tmp_path / "sheet.csv").write_text("note\nedited by hand\n")
+    assert rows(read_sheet(spark, str(tmp_path / "sheet.csv"))) == [("edited by hand",)]
 
 
 def test_the_command_line_writes_any_jobs_sheets_as_one_file(spark, tmp_path):
