@@ -19,14 +19,14 @@ from songshelf.operators.load.log import UNDO_SPARE
 from songshelf.operators.reshape import stack
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources import files
-from songshelf.sources.buckets import BucketedTable, write_bucketed
+from songshelf.sources.buckets import BucketedTable, StoredTable, write_bucketed
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
 from songshelf.sources.stored import resolve
 from songshelf.sources.tables import open_input, open_parquet, read_change_set, read_full_log, read_input, table_path
 
 LOG = "load_log.parquet"
-MARKS = "reply_marks.parquet"
+MARKS, NUMBERS = "reply_marks.parquet", "reply_numbers.parquet"
 
 
 class ReusedNumberError(ValueError):
@@ -51,7 +51,7 @@ def log_sender_replies(
     entries = reading.stored_entries(changes, recorded, site)
     with publishing(spark, output) as out:
         stored = out.earlier(LOG, read_full_log(spark, log))
-        _refuse_reused_numbers(stored, recorded)
+        _check_numbers(recorded, reading.reply_numbers(stored))
         out.table(LOG, stack([stored, entries.join(stored.select("seq").distinct(), "seq", "left_anti")]))
         out.sheet("quarantine.csv", reading.stray_replies(changes, recorded))
         out.sheet("unanswered.csv", reading.unanswered(changes, recorded))
@@ -111,14 +111,14 @@ def apply_replies_to_catalog(
 ) -> None:
     """Apply what the site confirmed to six stored ``site_*.parquet``, which start as those in the folder ``tables``.
 
-    ``reply_marks.parquet`` is kept beside them, so batches of replies may come again, late or in any order.
+    ``reply_marks.parquet`` is kept beside them, so batches of replies may come again, late or in any order. So is
+    ``reply_numbers.parquet``: another reply under a ``seq`` that was applied is an error, and then nothing changes.
     """
     changes, recorded = _read_exchanges(spark, sent, replies, seq_offset)
-    _refuse_reused_numbers(recorded)
     folded = materialize(confirming.fold_replies(changes, recorded, site))
     with publishing(spark, output) as out:
-        earlier = out.earlier_path(spark, MARKS) or resolve(spark, files.child(tables, MARKS))
-        marks = open_parquet(spark, earlier) if files.exists(spark, earlier) else None
+        marks, numbers = (_kept(spark, name, output, tables) for name in (MARKS, NUMBERS))
+        out.table(NUMBERS, _check_numbers(recorded, numbers and numbers.rows).distinct())
         confirmed = confirming.confirmed_changes(folded, marks and marks.having(folded.select("id")))
         confirmed = materialize(confirmed, partition_by=["table_name"])
         for name in OUTLINES:
@@ -140,8 +140,17 @@ def _read_exchanges(spark: SparkSession, sent: str, replies: str, seq_offset: in
     return changes, recorded.withColumns({"request_id": request_id, "seq": F.col("seq") + seq_offset})
 
 
-def _refuse_reused_numbers(*logs: DataFrame) -> None:
-    if clash := reading.reused_numbers(*logs).first():
-        last = logs[0].agg(F.max("seq")).first()[0]
+def _kept(spark: SparkSession, name: str, *folders: str) -> StoredTable | None:
+    """The table of this name in the first of the folders that has one."""
+    paths = (resolve(spark, files.child(folder, name)) for folder in folders)
+    return next((open_parquet(spark, path) for path in paths if files.exists(spark, path)), None)
+
+
+def _check_numbers(recorded: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The earlier ``reply_numbers`` and those of these replies. It is an error if one stands for two replies."""
+    parts = [part for part in (earlier, reading.reply_numbers(recorded)) if part is not None]
+    if clash := reading.reused_numbers(stack(parts)).first():
+        last = parts[0].agg(F.max("seq")).first()[0]
         advice = f"Record each run that starts at 1 by itself, the next with a seq_offset of {last} or more."
         raise ReusedNumberError(f"The seq {clash['seq']} stands for more than one reply. {advice}")
+    return stack(parts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from songshelf.jobs.replies import MARKS
+from songshelf.jobs.replies import MARKS, NUMBERS
 from songshelf.operators.export.snapshot import OUTLINES
 from songshelf.sources import files
 from songshelf.sources.buckets import write_bucketed
@@ -19,14 +19,14 @@ def store_catalog(spark: SparkSession, tables: str, output: str, buckets: int =
     megabytes in each. The result needs no other folder, so storing an edited catalog anew frees all earlier versions.
     With ``plain``, the tables are written as ordinary Parquet again, for other programs.
     """
-    names = [*(f"{name}.parquet" for name in OUTLINES), MARKS]
+    names = [*(f"{name}.parquet" for name in OUTLINES), MARKS, NUMBERS]
     paths = {name: resolve(spark, files.child(tables, name)) for name in names}
     found = {name: open_parquet(spark, path).rows for name, path in paths.items() if files.exists(spark, path)}
     if not found:
         raise FileNotFoundError(f"{tables} has none of {names}.")
     with publishing(spark, output) as out:
         for name, rows in found.items():
-            if plain:
+            if plain or name == NUMBERS:
                 out.table(name, rows)
             else:
                 write_bucketed(rows, out.path(name), buckets, SEARCHED_COLUMNS.get(name.removesuffix(".parquet"), ()))

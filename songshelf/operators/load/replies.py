@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from songshelf.functions.columns import bind, record
 from songshelf.functions.json_values import parse_object, value_at
 from songshelf.functions.lists import join_cell, last_entry
+from songshelf.functions.text import empty_as_null
 from songshelf.operators.changes import SUBJECT
 from songshelf.operators.load.log import DELETED, FAILED_UPLOAD, NOT_FOUND
-from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
 from songshelf.site import DEFAULT_SITE, Site
 
@@ -52,16 +52,17 @@ def stored_entries(changes: DataFrame, replies: DataFrame, site: Site = DEFAULT_
     return _entries(changes, replies, site).withColumns(changed).drop("took")
 
 
-def reused_numbers(*logs: DataFrame) -> DataFrame:
-    """Each ``seq`` that stands for more than one reply, in or across logs and batches of replies."""
+def reply_numbers(log: DataFrame) -> DataFrame:
+    """Each ``seq`` of a log or a batch of replies, with a hash of the ``content`` that it stands for."""
+    request = F.col("request_id") if "request_id" in log.columns else F.lit(None)
+    parts = (part.cast("string") for part in (request, F.col("http_status"), empty_as_null("reply")))
+    return log.select("seq", F.xxhash64(F.col("logged_at").cast("timestamp"), *parts).alias("content"))
 
-    def told(log: DataFrame) -> DataFrame:
-        request = F.col("request_id") if "request_id" in log.columns else F.lit(None)
-        parts = (part.cast("string") for part in (request, F.col("logged_at"), F.col("http_status"), F.col("reply")))
-        return log.select("seq", F.xxhash64(*parts).alias("content"))
 
-    numbered = stack(map(told, logs)).groupBy("seq")
-    return numbered.agg((F.min("content") != F.max("content")).alias("reused")).where("reused").select("seq")
+def reused_numbers(numbers: DataFrame) -> DataFrame:
+    """Each ``seq`` that stands for more than one reply among these ``reply_numbers``."""
+    differing = (F.min("content") != F.max("content")).alias("reused")
+    return numbers.groupBy("seq").agg(differing).where("reused").select("seq")
 
 
 def stray_replies(changes: DataFrame, replies: DataFrame) -> DataFrame:

@@ -108,6 +108,8 @@ def test_a_batch_that_comes_again_brings_nothing_back(spark, tmp_path, out, buck
     first = exchange(tmp_path / "a", requests, [(1, 200, text(item, title="A")) for item in ("i1", "i2")])
     second = exchange(tmp_path / "b", requests, [(1, 200, text("i1", title="B")), (2, 204, None)])
     jobs.apply_replies_to_catalog(spark, *first, site, str(out))
+    with pytest.raises(jobs.ReusedNumberError, match="seq_offset of 2 or more"):
+        jobs.apply_replies_to_catalog(spark, *second, site, str(out))
     jobs.apply_replies_to_catalog(spark, *second, site, str(out), seq_offset=2)
     tables, output = (site, out) if bucketed else (out, tmp_path / "elsewhere")
     jobs.apply_replies_to_catalog(spark, *first, str(tables), str(output))
