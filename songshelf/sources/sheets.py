@@ -19,8 +19,8 @@ from songshelf.sources.scratch import materialize, scratch_folder
 from songshelf.sources.splitting import NUMBER, read_in_splits
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
-# A larger file than this is worth the shuffle that it takes to read it in many tasks.
-SPLIT_ABOVE_BYTES = 256 << 20
+# Reading a file in splits is about eight times the work, so it pays off from about eight of Spark's usual splits.
+SPLIT_ABOVE_BYTES = 1 << 30
 # The setting of a session that has each sheet written as one CSV file, and not as a folder of parts.
 ONE_FILE = "spark.songshelf.oneFile"
 _WRITE_OPTIONS = {
