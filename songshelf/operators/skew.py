@@ -5,6 +5,7 @@ Catalog keys are very uneven: most items are for piano, many credits go to "Anon
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from songshelf.session import adopt
 
 Keys = str | Sequence[str]
 
-# All that this library broadcasts by hand is rows of a few numbers, and at most this many: a few megabytes.
+# Besides sieves, all that this library broadcasts by hand is at most this many rows of a few numbers: a few megabytes.
 MAX_BROADCAST_ROWS = 100_000
+# A sieve has up to this many 64-bit words. At 4 keys a word it lets 1% of other rows through, and at 32 about half.
+_SIEVE_WORDS, _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 1 << 20, 4, 32
 _RANKING_LANES = 256
 _MAX_RANGES, _SAMPLES_PER_RANGE = 2_048, 16
 _BAND_BITS = 16
@@ -44,15 +47,32 @@ def flag_matches(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large table that a join with ``rows`` can need, found without shuffling the table.
 
-    If the rows have too many keys to broadcast, that is the whole table.
+    If the rows have too many keys to broadcast, the table is ``sieved``, so some needless rows stay.
     """
     wanted = rows.select(*_fingerprint([key])).distinct()
     if wanted.count() > MAX_BROADCAST_ROWS:
-        return table
+        return sieved(table, rows, key)
     marked = table.select("*", *_fingerprint([key]))
     return marked.join(F.broadcast(wanted), _FINGERPRINT, "left_semi").drop(*_FINGERPRINT)
 
 
+def sieved(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """All of the table that has the ``key`` of one of the rows, and little else, so that a join shuffles only that.
+
+    The keys, of one type on both sides, go into a Bloom filter of a bounded size, where each sets three bits of one
+    word. The more keys, the more it lets through, and from 33 million on it is not built. The rows are read twice.
+    """
+    keys = rows.count()
+    if keys > _SIEVE_WORDS * _MOST_KEYS_PER_WORD:
+        return table
+    digest, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(digest, 18) % min(keys // _KEYS_PER_WORD + 1, _SIEVE_WORDS)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    sieve = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(sieve), (word == sieve["_word"]) & (bits.bitwiseAND(sieve["_bits"]) == bits), "semi")
+
+
 def match_all(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, spread_by: str, part_rows: int = 1_000
 ) -> DataFrame:

@@ -139,9 +139,23 @@ def test_a_table_is_narrowed_to_few_keys_without_a_shuffle(spark, uneven, monkey
         narrowed = skew.narrowed_to(uneven, asking, "key")
         assert rows(narrowed) == rows(uneven.where("key = '7'")) and "SortMergeJoin" not in physical_plan(narrowed)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert rows(skew.narrowed_to(uneven, asking, "key")) == rows(skew.sieved(uneven, asking, "key"))
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", 0)
     assert skew.narrowed_to(uneven, asking, "key") is uneven
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1 << 20, 0.015), (100, 0.35)])
+def test_a_sieve_of_any_size_loses_no_row_and_does_not_shuffle_the_table(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    table = spark.range(40_000).selectExpr("nullif('k' || id, 'k0') AS key", "id % 20 = 0 AS wanted")
+    asking = spark.range(2_000).selectExpr("nullif('k' || 20 * id, 'k0') AS key")
+    with settings(spark, LIKE_LARGE_TABLES):
+        passed = skew.sieved(table, asking, "key")
+        assert "SortMergeJoin" not in physical_plan(passed)
+        counts = Counter(wanted for (wanted,) in rows(passed, "wanted"))
+    assert counts[True] == 2_000 and counts[False] < most_others * 38_000
+
+
 @pytest.mark.parametrize(
     ("name", "log_scans", "people_scans"),
     [("create_credit_requests", 2, 2), ("resume_batch_load", 1, 3), ("next_load_requests", 1, 3)],
