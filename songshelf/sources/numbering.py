@@ -9,7 +9,9 @@ from songshelf.functions.columns import constant_array, distinct_names, quoted
 from songshelf.operators.skew import lookup
 from songshelf.sources.scratch import materialize
 
-_SPLIT = ["_file", "_split_start"]
+FILE, SPLIT_START, PLACE = "_file", "_split_start", "_place"
+
+_SPLIT = [FILE, SPLIT_START]
 _SPLITS_PER_TASK = 100_000
 
 
@@ -18,8 +20,13 @@ def number_records(scan: DataFrame, name: str) -> DataFrame:
 
     A column that the scan has under that name stays, as ``source_<name>``.
     """
+    return number_located(locate(scan), name)
+
+
+def locate(scan: DataFrame) -> DataFrame:
+    """Add the ``FILE`` and ``SPLIT_START`` of each record of a file scan."""
     origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return number_located(scan.select("*", *(column.alias(own) for column, own in zip(origin, _SPLIT))), name)
+    return scan.select("*", *(column.alias(own) for column, own in zip(origin, _SPLIT)))
 
 
 def number_located(located: DataFrame, name: str) -> DataFrame:
@@ -28,12 +35,16 @@ def number_located(located: DataFrame, name: str) -> DataFrame:
     The records are written to a scratch table first. That fixes their order, lets later steps read in parallel a CSV
     file that cannot be split, and spares them opening many small files again.
     """
-    records = materialize(located.withColumn("_place", F.monotonically_increasing_id()))
-    splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max("_place").alias("last_place"))
+    return number_placed(materialize(located.withColumn(PLACE, F.monotonically_increasing_id())), name)
+
+
+def number_placed(records: DataFrame, name: str) -> DataFrame:
+    """Like ``number_located``, for a written table in any order, whose ``PLACE`` has no gaps within a split."""
+    splits = records.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max(PLACE).alias("last_place"))
     shift = (F.col("last_number") - F.col("last_place")).alias("_shift")
     shifts = materialize(_with_last_numbers(splits).select(*_SPLIT, shift))
-    own = making_room([old for old in located.columns if old not in _SPLIT], name)
-    return lookup(records, shifts, _SPLIT).select((F.col("_place") + F.col("_shift")).alias(name), *own)
+    own = making_room([old for old in records.columns if old not in (*_SPLIT, PLACE)], name)
+    return lookup(records, shifts, _SPLIT).select((F.col(PLACE) + F.col("_shift")).alias(name), *own)
 
 
 def making_room(columns: Sequence[str], name: str) -> list[Column]:

@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from songshelf.functions.columns import quoted
 from songshelf.functions.text import or_empty, typed
 from songshelf.sources import files
-from songshelf.sources.numbering import making_room, number_records
-from songshelf.sources.scratch import materialize, scratch_folder
-from songshelf.sources.splitting import NUMBER, read_in_splits
+from songshelf.sources.numbering import FILE, PLACE, SPLIT_START, number_placed, number_records
+from songshelf.sources.scratch import scratch_folder
+from songshelf.sources.splitting import read_in_splits
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 # Reading a file in splits is about eight times the work, so it pays off from about eight of Spark's usual splits.
@@ -82,17 +82,15 @@ def read_sheet(
     If ``types`` declares ``row_id``, the records are numbered, unless the file has a ``row_id`` of distinct whole
     numbers and ``renumber`` is off. A ``row_id`` that is not used stays as the text ``source_row_id``.
 
-    A single file of more than ``split_above`` bytes is read in many tasks, which gives the same rows.
+    Each file of more than ``split_above`` bytes is read in many tasks, which gives the same rows.
     """
     types, names = types or {}, {**_COLUMNS, **(renames or {})}
     scan = spark.read.options(**READ_OPTIONS).csv(str(path))
-    headers, is_large = scan.columns, files.file_size(spark, path) > split_above
-    if is_large:
-        records = materialize(read_in_splits(spark, path, headers, READ_OPTIONS))
-        scan = records.drop(NUMBER)
+    records = read_in_splits(scan, path, split_above, READ_OPTIONS)
+    if records is not None:
+        scan = records.drop(FILE, SPLIT_START, PLACE)
     if "row_id" in types and (renumber or not _is_numbered(scan)):
-        numbered = [F.col(NUMBER).alias("row_id"), *making_room(headers, "row_id")]
-        scan = records.select(numbered) if is_large else number_records(scan, "row_id")
+        scan = number_records(scan, "row_id") if records is None else number_placed(records, "row_id")
     columns = {}
     for header in scan.columns:
         name = names.get(header, header)

@@ -1,4 +1,4 @@
-"""Reading one large CSV file in many tasks, although its cells may hold line breaks.
+"""Reading large CSV files in many tasks each, although their cells may hold line breaks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside a
 quoted cell. Here the file is read as plain lines, which any number of tasks can do. The quotes of a line say whether it
@@ -7,7 +7,9 @@ a record. Spark's own CSV parser then reads the cells of each record.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,46 +17,91 @@ from pyspark.sql import functions as F
 from songshelf.functions.lists import collect_in_order
 from songshelf.operators.skew import lookup
 from songshelf.sources import files
+from songshelf.sources.numbering import FILE, PLACE, SPLIT_START, locate
 from songshelf.sources.scratch import materialize
 
-NUMBER = "_record"
-
 # A line of whole cells and then an open one. A quote opens a cell only at its start, so 7" is plain text.
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 # Whether a stretch of lines ends inside a quoted cell, if it starts outside of one and if it starts inside.
 _CASES = ("from_outside", "from_inside")
 _HEAD_BYTES = 1 << 20
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_LISTED = ["path", "modificationTime", "length", "content"]
 
 
-def read_in_splits(spark: SparkSession, path: str, header: Sequence[str], options: dict[str, str]) -> DataFrame:
-    """The file's records below its header, each with its ``NUMBER`` from 1 and its cells as text.
+def read_in_splits(scan: DataFrame, path: str, above: int, options: dict[str, str]) -> DataFrame | None:
+    """The records of a CSV ``scan`` of the path, ready for ``number_placed``; None if no file needs to be split.
 
-    As for Spark's reader, the first line end says which kind the file has, and empty lines are no records.
+    Files of more than ``above`` bytes are split, and the others are left to the scan. As for Spark's reader, a file's
+    first line end says which kind it has, empty lines are no records, and a file with another header is an error.
+    Compressed files are not split, nor those in the folders of a partitioned table.
     """
-    line_end = re.search(rb"\r\n|\r|\n|\Z", files.read_bytes(spark, path, _HEAD_BYTES))[0]
-    lines = materialize(_within_splits(_lines(spark, path, line_end.decode())))
-    placed = lookup(lines, materialize(_split_starts(lines)), "split")
+    spark = scan.sparkSession
+    is_large = (F.col("_metadata.file_size") > above) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    scans = [
+        _lines(spark, path, line_end, F.col("_metadata.file_path").isin(addresses))
+        for line_end, addresses in _large_files(spark, path, above, is_large).items()
+    ]
+    if not scans:
+        return None
+    small = locate(scan.where(~is_large)).withColumn(PLACE, F.monotonically_increasing_id())
+    return materialize(small.union(_cells(_records(reduce(DataFrame.union, scans)), scan.columns, options)))
+
+
+def _large_files(spark: SparkSession, path: str, above: int, is_large: Column) -> dict[str, list[str]]:
+    """The addresses of the files to split, by their kind of line end."""
+    found = defaultdict(list)
+    if 0 < files.file_size(spark, path) <= above:
+        return found
+    listed = spark.read.format("binaryFile").load(str(path))
+    if listed.columns == _LISTED:
+        for file, address in listed.where(is_large).select("path", "_metadata.file_path").collect():
+            line_end = re.search(rb"\r\n|\r|\n|\Z", files.read_bytes(spark, file, _HEAD_BYTES))[0]
+            found[line_end.decode()].append(address)
+    return found
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each record as one ``line``, with its ``FILE`` and its ``PLACE`` there. The header's is 0."""
+    lines = materialize(_within_splits(lines))
+    placed = lookup(lines, materialize(_split_starts(lines)), [FILE, "split"])
 
     def by_start(prefix: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(f"{prefix}from_inside")).otherwise(F.col(f"{prefix}from_outside"))
 
     goes_on = by_start("")
-    number = F.col("ended_before") + by_start("ended_") - (~goes_on).cast("bigint")
-    parts = placed.select(number.alias(NUMBER), "split", "place", "line", (goes_on | by_start("was_")).alias("broken"))
+    number = (F.col("ended_before") + by_start("ended_") - (~goes_on).cast("bigint")).alias(PLACE)
+    parts = placed.select(FILE, number, "split", "place", "line", (goes_on | by_start("was_")).alias("broken"))
     rejoined = F.array_join(collect_in_order(F.col("line"), F.struct("split", "place")), "\n").alias("line")
-    whole = parts.where(~F.col("broken") & (F.col("line") != "")).select(NUMBER, "line")
-    records = whole.union(parts.where("broken").groupBy(NUMBER).agg(rejoined)).where(F.col(NUMBER) > 0)
-    cells = F.from_csv("line", ", ".join(f"c{place} string" for place in range(len(header))), options)
-    return records.select(NUMBER, F.inline(F.array(cells))).toDF(NUMBER, *header)
+    whole = parts.where(~F.col("broken") & (F.col("line") != "")).select(FILE, PLACE, "line")
+    return whole.union(parts.where("broken").groupBy(FILE, PLACE).agg(rejoined))
+
+
+def _cells(records: DataFrame, header: Sequence[str], options: dict[str, str]) -> DataFrame:
+    """The cells of the records below the headers. One more cell is parsed, to notice a header that is too long."""
+    *names, extra = (f"c{place}" for place in range(len(header) + 1))
+    cells = F.from_csv("line", ", ".join(f"{name} string" for name in (*names, extra)), options)
+    # Spark names an empty header cell _c and its place, and adds the place to one that is repeated.
+    agreeing = (
+        F.lower(F.coalesce(name, F.lit("_c"))).isin(F.lower(F.lit(own)), F.lower(F.lit(own.removesuffix(str(place)))))
+        for place, (name, own) in enumerate(zip(names, header))
+    )
+    is_expected = F.array_min(F.array(F.isnull(extra), *agreeing))
+    error = F.raise_error(F.concat(F.col(FILE), F.lit(f" does not have the header {list(header)}.")))
+    is_record = F.when(F.col(PLACE) > 0, True).when(is_expected, False).otherwise(error)
+    parsed = records.select(FILE, PLACE, F.inline(F.array(cells))).where(is_record)
+    return parsed.select(*names, FILE, F.lit(0).alias(SPLIT_START), PLACE)
 
 
-def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each ``line`` with its ``split``, its ``place`` there, and how it ends in both cases."""
+def _lines(spark: SparkSession, path: str, line_end: str, chosen: Column | str = "true") -> DataFrame:
+    """Each ``line`` of the chosen files with its ``FILE``, ``split`` and ``place``, and how it ends in both cases."""
     line = F.col("value")
     if line_end == "\r\n":
         line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    scan = spark.read.text(str(path), lineSep=line_end[-1:] or "\n").select(
+    texts = spark.read.text(str(path), lineSep=line_end[-1:] or "\n").where(chosen)
+    scan = texts.select(
+        F.col("_metadata.file_path").alias(FILE),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         line.alias("line"),
@@ -66,7 +113,7 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
 
 def _within_splits(lines: DataFrame) -> DataFrame:
     """For both ways that its split may start: how a line ends, how the one before did, and the records ended so far."""
-    in_order = Window.partitionBy("split").orderBy("place")
+    in_order = Window.partitionBy(FILE, "split").orderBy("place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {f"was_{case}": F.lag(case, 1, case == "from_inside").over(in_order) for case in _CASES}
     ended = {f"ended_{case}": F.count_if(~F.col(case) & (F.col("line") != "")).over(so_far) for case in _CASES}
@@ -76,10 +123,10 @@ def _within_splits(lines: DataFrame) -> DataFrame:
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per ``split``, whether it ``starts_inside`` a cell and the records ``ended_before`` it. A file has few splits."""
     totals = (F.max_by(prefix + case, "place").alias(prefix + case) for case in _CASES for prefix in ("", "ended_"))
-    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("split").agg(*totals).withColumn("starts_inside", _chained(earlier)["from_outside"])
+    earlier = Window.partitionBy(FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(FILE, "split").agg(*totals).withColumn("starts_inside", _chained(earlier)["from_outside"])
     ended = F.when(F.col("starts_inside"), F.col("ended_from_inside")).otherwise(F.col("ended_from_outside"))
-    return splits.select("split", "starts_inside", F.zeroifnull(F.sum(ended).over(earlier)).alias("ended_before"))
+    return splits.select(FILE, "split", "starts_inside", F.zeroifnull(F.sum(ended).over(earlier)).alias("ended_before"))
 
 
 def _chained(rows: WindowSpec) -> dict[str, Column]:

@@ -1,6 +1,7 @@
-"""One CSV file in many tasks, sheets as one file, and many sheets in few jobs. All cells are made up."""
+"""Large CSV files in many tasks, sheets as one file, and many sheets in few jobs. All cells are made up."""
 
 import csv
+import gzip
 import random
 
 import pytest
@@ -45,6 +46,32 @@ def test_odd_headers_in_splits(spark, tmp_path, text):
     assert (split.columns, rows(split)) == (whole.columns, rows(whole))
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_only_the_large_files_of_a_folder_are_split_and_all_stay_in_order(spark, tmp_path, pattern, monkeypatch):
+    rng, folder, expected = random.Random(2), tmp_path / "Ada's 100% sheets", []
+    folder.mkdir()
+    shapes = [("a.csv", 2, "\n"), ("b é.csv", 300, "\r\n"), ("c.csv", 0, "\n"), ("d.csv", 200, "\n")]
+    for name, size, line_end in [*shapes, ("e.csv.gz", 900, "\n"), ("f.csv", 250, "\r"), ("g.csv", 200, "\n")]:
+        records = [(f"{name} {n}", "x" + "".join(rng.choices(["a", ",", '"', "\n"], k=4))) for n in range(size)]
+        with (gzip.open if name.endswith(".gz") else open)(folder / name, "wt", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("key", "note"), *records])
+        expected += records
+    split_files, records_of = [], splitting._records
+    monkeypatch.setattr(splitting, "_records", lambda own: split_files.extend(rows(own, "_file")) or records_of(own))
+    with settings(spark, SMALL_SPLITS):
+        split = read_sheet(spark, f"{folder}{pattern}", NUMBERED, split_above=1_000)
+    assert rows(split) == [(number, *record) for number, record in enumerate(expected, 1)]
+    assert {address.rpartition("/")[2][0] for (address,) in split_files} == set("bdfg")
+
+
+@pytest.mark.parametrize("header", ["note,key", "key", "key,note,more"])
+def test_a_large_file_with_another_header_is_refused(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text("key,note\n" + "1,2\n" * 100)
+    (tmp_path / "b.csv").write_text(f"{header}\n3,4\n")
+    with pytest.raises(Exception, match="does not have the header"):
+        read_sheet(spark, str(tmp_path), split_above=0)
+
+
 @pytest.mark.parametrize("size", [0, 5_000])
 def test_one_file_has_one_header_and_the_rows_in_order(spark, tmp_path, size):
     sheet = spark.range(size).selectExpr("id AS file_identifier", "'two\nlines, \"' || id AS note")
