@@ -1,27 +1,32 @@
 """Jobs that tidy the vocabularies and propose values for catalogers to confirm."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from songshelf.operators.catalog import tagging
 from songshelf.operators.curation import homonyms, subject_model, year_model
-from songshelf.operators.curation.terms import plan_merges, remove_merged_terms, repoint_items
+from songshelf.operators.curation import terms as merging
 from songshelf.site import ROLE_FIELDS
 from songshelf.sources.outputs import publishing
 from songshelf.sources.scratch import materialize
-from songshelf.sources.tables import read_input, read_site, read_terms
+from songshelf.sources.tables import open_site, read_input, read_site, read_terms
 
 
 def merge_duplicate_terms(spark: SparkSession, terms: str, items: str, output: str) -> None:
-    """Merge terms that differ only by case or padding. Writes ``merges.csv`` and both tables as they are afterwards."""
-    term_table, item_table = read_site(spark, terms=terms, items=items)
-    merges = materialize(plan_merges(term_table, item_table))
+    """Merge terms that differ only by case or padding. Writes ``merges.csv`` and both tables as they are afterwards.
+
+    Of tables that ``store_catalog`` wrote, only the buckets with a record that changes are written.
+    """
+    term_table, item_table = open_site(spark, terms=terms, items=items)
+    merges = materialize(merging.plan_merges(term_table.rows, item_table.rows))
+    item_ids, term_ids = merging.changed_items(item_table.rows, merges), merging.changed_terms(term_table.rows, merges)
     with publishing(spark, output) as out:
         out.sheet("merges.csv", merges)
-        out.table("site_items.parquet", repoint_items(item_table, merges))
-        out.table("site_terms.parquet", remove_merged_terms(term_table, merges))
+        out.edited("site_items.parquet", item_table, item_ids, partial(merging.repoint_items, merges=merges))
+        out.edited("site_terms.parquet", term_table, term_ids, partial(merging.remove_merged_terms, merges=merges))
 
 
 def suggest_subjects(spark: SparkSession, items: str, terms: str, output: str, model: str | None = None) -> None:

@@ -1,5 +1,7 @@
 """Merging terms that differ only by case or padding, as loads with untrimmed cells create them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from songshelf.functions.text import trim
 from songshelf.operators.skew import first_per_key, lookup
 from songshelf.site import TERM_LISTS, VIRTUAL
 
+_ITEM_FIELDS = ("field_publisher", *TERM_LISTS)
+
 
 def plan_merges(terms: DataFrame, items: DataFrame) -> DataFrame:
     """Each duplicate term with the survivor of its group: the one on most items, and then the oldest."""
@@ -27,9 +31,19 @@ def plan_merges(terms: DataFrame, items: DataFrame) -> DataFrame:
     return merged.select(F.col("id").alias("term_id"), "taxonomy", "name", "item_count", "survivor_id", "survivor_name")
 
 
+def changed_items(items: DataFrame, merges: DataFrame) -> DataFrame:
+    """The ``id`` of each item that ``repoint_items`` changes, once for each merged term that it has."""
+    return _moving_links(items, merges, _ITEM_FIELDS).select("id")
+
+
+def changed_terms(terms: DataFrame, merges: DataFrame) -> DataFrame:
+    """The ``id`` of each term that ``remove_merged_terms`` removes or moves, perhaps more than once."""
+    return _moving_links(terms, merges, ["parent"]).select("id").union(merges.select("term_id"))
+
+
 def repoint_items(items: DataFrame, merges: DataFrame) -> DataFrame:
     """The item table with every link to a merged term moved to its survivor."""
-    return repoint(items, merges, "field_publisher", *TERM_LISTS)
+    return repoint(items, merges, *_ITEM_FIELDS)
 
 
 def remove_merged_terms(terms: DataFrame, merges: DataFrame) -> DataFrame:
@@ -54,11 +68,9 @@ def repoint(table: DataFrame, merges: DataFrame, *fields: str) -> DataFrame:
 
     Lists keep their order, and gain no repeats where a record had both a term and its duplicate.
     """
-    lists = {name for name, data_type in table.dtypes if data_type.startswith("array")}
-    ids = distinct_ids(F.concat(*(or_no_entries(name) if name in lists else F.array(name) for name in fields)))
-    links = table.select("id", F.explode(ids).alias("term_id"))
+    lists = _list_columns(table)
     moves = (
-        lookup(links, merges.select("term_id", "survivor_id"), "term_id", "inner")
+        _moving_links(table, merges, fields)
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("term_id", "survivor_id"))).alias("_moves"))
     )
@@ -70,6 +82,18 @@ def repoint(table: DataFrame, merges: DataFrame, *fields: str) -> DataFrame:
     return table.join(moves, "id", "left").withColumns({name: repointed(name) for name in fields}).select(table.columns)
 
 
+def _moving_links(table: DataFrame, merges: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each record's ``id`` with every merged ``term_id`` in these fields, and its ``survivor_id``."""
+    lists = _list_columns(table)
+    ids = distinct_ids(F.concat(*(or_no_entries(name) if name in lists else F.array(name) for name in fields)))
+    links = table.select("id", F.explode(ids).alias("term_id"))
+    return lookup(links, merges.select("term_id", "survivor_id"), "term_id", "inner")
+
+
+def _list_columns(table: DataFrame) -> set[str]:
+    return {name for name, data_type in table.dtypes if data_type.startswith("array")}
+
+
 def _moved(term_id: Column) -> Column:
     return F.coalesce(F.try_element_at("_moves", term_id), term_id)
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from songshelf.jobs import edits, searches
+from songshelf.jobs import curation, edits, searches
 from songshelf.jobs.storage import store_catalog
 from songshelf.sources import buckets
 from songshelf.sources.outputs import Outputs
@@ -24,6 +24,7 @@ from tests.helpers import (
     shuffles_above,
     steps_above,
     write_csv,
+    write_parquet,
 )
 
 
@@ -115,6 +116,22 @@ def test_a_one_item_edit_writes_one_file_and_a_stop_leaves_the_old_table(spark,
     assert len(read_parquet(tmp_path / "plain", "site_items.parquet")) == len(content(spark, plain, "site_items"))
 
 
+def test_merging_terms_writes_only_the_buckets_of_the_records_that_change(spark, tmp_path):
+    terms = [{"id": f"t{n}", "tid": n, "taxonomy": "subjects", "name": f"Subject {n}"} for n in range(40)]
+    terms[1]["name"], terms[2]["parent"] = " subject 0", ["t1"]
+    items = [{"id": f"i{n}", "field_subjects": [f"t{n}"]} for n in range(40)]
+    for name, records in (("site_terms", terms), ("site_items", items)):
+        write_parquet(tmp_path / f"{name}.parquet", name, *records)
+    out = tmp_path / "store"
+    store_catalog(spark, str(tmp_path), str(out), buckets=8)
+    curation.merge_duplicate_terms(spark, f"{out}/site_terms.parquet", f"{out}/site_items.parquet", str(out))
+    assert 2 <= len(data_files(out)) <= 3
+    subjects = rows(read_table(spark, str(out), "site_items").select("id", F.explode("field_subjects")))
+    assert dict(subjects) == {f"i{n}": f"t{n}" for n in range(40)} | {"i1": "t0"}
+    parents = rows(read_table(spark, str(out), "site_terms").select("id", F.explode_outer("parent")))
+    assert dict(parents) == {f"t{n}": None for n in range(40) if n != 1} | {"t2": "t0"}
+
+
 def test_an_edited_store_can_be_copied_whole(spark, tmp_path):
     old, copy = tmp_path / "old", tmp_path / "copy"
     buckets.write_bucketed(spark.range(20).selectExpr("string(id) AS id"), f"{old}/v1/table", 4)
