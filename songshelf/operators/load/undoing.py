@@ -13,6 +13,8 @@ from songshelf.operators.skew import flag_matches
 from songshelf.site import DEFAULT_SITE, FILE_TYPE, TERM_TYPE_PREFIX, Site
 
 _ITEM_KINDS = ("item", "credit", "image", "pdf", "scan")
+# A stored log gives these the id of the record that they changed, though they did not make it.
+_EDIT_KINDS = ("child_patch", "item_edit", "image_edit")
 # A record goes before those that it links to. All other kinds go last.
 _EARLY_PHASES = {"item": 1, "credit": 2, "image": 2}
 _LAST_PHASE = 3
@@ -36,7 +38,8 @@ def left_over_records(sheet: DataFrame, log: DataFrame, site: Site = DEFAULT_SIT
         return flagged.withColumn("left_over", ~F.col("needed") & F.concat(*needed.columns).isNotNull()).drop("needed")
 
     kind = F.col("kind")
-    made = log.where(made_record()).select("seq", "kind", "file_identifier", *TERM_KEY, "person_id", "new_id")
+    creates = log.where(made_record() & ~kind.isin(*_EDIT_KINDS))
+    made = creates.select("seq", "kind", "file_identifier", *TERM_KEY, "person_id", "new_id")
     of_items = unneeded(made.where(kind.isin(*_ITEM_KINDS)), sheet.select("file_identifier"))
     terms = unneeded(made.where(kind == "term"), term_postings(sheet).select(*TERM_KEY))
     people = unneeded(made.where(kind == "person"), person_postings(sheet).select(F.col("title").alias("name")))
