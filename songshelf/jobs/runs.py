@@ -7,15 +7,15 @@ run. A delete has the ``target_id`` of its record, and the kind ``delete`` or on
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from songshelf.jobs import loading
-from songshelf.operators.load import history
+from songshelf.operators.load import history, stranded
 from songshelf.operators.reshape import stack
 from songshelf.site import DEFAULT_SITE, Site
 from songshelf.sources import files
 from songshelf.sources.outputs import publishing
-from songshelf.sources.scratch import scratch_folder
+from songshelf.sources.scratch import materialize, scratch_folder
 from songshelf.sources.tables import read_full_log, read_run_logs
 
 HISTORY = "history.parquet"
@@ -32,6 +32,19 @@ def merge_run_logs(spark: SparkSession, runs: Sequence[str], output: str, log: s
         out.sheet_file("stranded.csv", history.stranded_records(spark.read.parquet(out.path(HISTORY))).orderBy("seq"))
 
 
+def delete_stranded_records(
+    spark: SparkSession, runs: Sequence[str], output: str, log: str | None = None, site: Site = DEFAULT_SITE
+) -> None:
+    """Write the ``requests`` that unlink and delete the credits and images whose person or file a rollback deleted.
+
+    They are listed in ``log.csv``. Once their replies are among the runs, only those that failed are asked for again.
+    """
+    clearing = materialize(stranded.clearing_requests(materialize(_merged(spark, log, runs)), site))
+    with publishing(spark, output) as out:
+        out.requests(stranded.clearing_changes(clearing))
+        out.sheet_file("log.csv", clearing.drop("body").orderBy("file_identifier", "phase", "target_id"))
+
+
 def reload_rolled_back_rows(
     spark: SparkSession,
     sheet: str,
@@ -45,6 +58,9 @@ def reload_rolled_back_rows(
 ) -> None:
     """Like ``resume_batch_load`` after all these runs: what they deleted is made again, and what they remade is not."""
     merged = files.child(scratch_folder(spark), HISTORY)
-    logs = (entries.drop("reply") for entries in (read_full_log(spark, log), read_run_logs(spark, runs)))
-    history.merge_logs(*logs).write.parquet(merged)
+    _merged(spark, log, runs).write.parquet(merged)
     loading.resume_batch_load(spark, sheet, terms, people, output, merged, site, columns)
+
+
+def _merged(spark: SparkSession, log: str | None, runs: Sequence[str]) -> DataFrame:
+    return history.merge_logs(read_full_log(spark, log).drop("reply"), read_run_logs(spark, runs).drop("reply"))

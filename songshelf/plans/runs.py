@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songshelf.operators.load import history, resuming
+from songshelf.operators.load import history, resuming, stranded
 from songshelf.operators.load.log import without_undone
 from songshelf.plans import loading
 from songshelf.plans.sql_parts import SHEET_PIECES
@@ -59,6 +59,38 @@ FIND_STRANDED_RECORDS_SQL = f"""
     QUALIFY place = min(place) OVER (PARTITION BY new_id, lost, lost_id)"""
 
 
+def delete_stranded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that delete the stranded credits and images, after taking them off the items that list them."""
+    return stranded.clearing_requests(materialize(_history(spark, data_dir)))
+
+
+DELETE_STRANDED_RECORDS_SQL = f"""
+    WITH {_HISTORY},
+    stranded AS (
+        SELECT new_id, kind, file_identifier FROM merged ANTI JOIN removals ON removed_id = new_id
+        WHERE kind IN ('credit', 'image') AND new_id <> 'UPLOAD FAILED'
+            AND (file_id IN (SELECT removed_id FROM removals) OR person_id IN (SELECT removed_id FROM removals))
+        QUALIFY place = min(place) OVER (PARTITION BY new_id)),
+    listing AS (
+        SELECT file_identifier
+        FROM (SELECT *, max(place) FILTER (kind = 'item_patch' AND http_status = 200) OVER own AS patched_at,
+                  min(place) FILTER (kind = 'item' AND new_id <> 'UPLOAD FAILED' AND undone_at IS NULL)
+                      OVER own AS made_at
+              FROM history WINDOW own AS (PARTITION BY file_identifier))
+            SEMI JOIN stranded USING (new_id)
+        WHERE kind IN ('credit', 'image') AND made_at < patched_at AND place < patched_at
+            AND coalesce(patched_at < undone_at, true)),
+    load_log AS MATERIALIZED (
+        SELECT place AS seq, * EXCLUDE (place) REPLACE (CASE WHEN undone_at IS NULL THEN new_id END AS new_id)
+        FROM history ANTI JOIN stranded USING (new_id)
+        WHERE kind <> 'item_patch' AND (undone_at IS NULL OR kind = 'scan'))
+    SELECT 4 AS phase, 'item_edit' AS kind, file_identifier, item_id AS target_id, method, path, body
+    FROM ({loading.PATCH_ITEM_CHILDREN_SQL}) SEMI JOIN listing USING (file_identifier)
+    UNION ALL SELECT 5, kind || '_undo', file_identifier, new_id, 'DELETE',
+        'jsonapi/paragraph/collection_' || if(kind = 'credit', 'name/', 'item_image/') || new_id, NULL
+    FROM stranded"""
+
+
 def reload_rolled_back_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that each item of the sheet needs after all runs, so that what was deleted is made again."""
     sheet, terms, people = read_tables(spark, data_dir, "load_sheet", "site_terms", "site_people")

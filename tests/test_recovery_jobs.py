@@ -86,6 +86,34 @@ def test_a_delete_answered_by_a_login_page_takes_nothing_back(spark, tmp_path, o
     assert pick(read_requests(out), "path") == [("jsonapi/node/collection_item/i1",)]
 
 
+def test_a_record_is_rolled_back_even_if_it_was_patched(spark, tmp_path, out):
+    made = [entry("item", "i1"), entry("credit", "c1"), entry("child_patch", "c1"), entry("item_edit", "i1")]
+    log = write_csv(tmp_path / "log.csv", *numbered("seq", *made))
+    other = write_csv(tmp_path / "sheet.csv", BARE_ROW | {"fileIdentifier": "k2"})
+    loading.roll_back_dropped_rows(spark, other, log, str(out))
+    assert [request["kind"] for request in read_requests(out)] == ["item_undo", "credit_undo"]
+
+
+def test_a_stranded_record_is_unlinked_before_it_goes_and_a_failed_delete_comes_again(spark, tmp_path, out):
+    pages = [entry("image", f"m{page}", file_id=f"f{page}") for page in range(3)]
+    loose = entry("credit", "c1", person_id="p1", fileIdentifier="k2")
+    made = [*pages, loose, entry("item", "i1"), entry("item_patch")]
+    rollback = [entry("delete", target_id=target, http_status=204) for target in ("f1", "p1")]
+    clearing = [entry("item_edit", "i1"), entry("image_undo", "m1", target_id="m1", http_status=204)]
+    clearing.append(entry("credit_undo", target_id="c1", http_status=200))
+    log, first, second = (
+        write_csv(tmp_path / f"{number}.csv", *numbered("seq", *own))
+        for number, own in enumerate([made, rollback, clearing])
+    )
+    runs.delete_stranded_records(spark, [f"1={first}"], str(out), log)
+    patch, image, credit = read_requests(out)
+    assert (patch["kind"], patch["path"]) == ("item_edit", "jsonapi/node/collection_item/i1")
+    assert [page["id"] for page in patch["body"]["data"]["relationships"]["field_images"]["data"]] == ["m0", "m2"]
+    assert (image["method"], image["path"]) == ("DELETE", "jsonapi/paragraph/collection_item_image/m1")
+    runs.delete_stranded_records(spark, [f"1={first}", f"2={second}"], str(out), log)
+    assert read_requests(out) == [credit] and credit["path"] == "jsonapi/paragraph/collection_name/c1"
+
+
 def test_a_reused_number_is_refused_even_for_a_retry_of_the_same_request(spark, tmp_path, out):
     create = [{"kind": "item", "method": "POST"}]
     jobs.log_sender_replies(spark, *exchange(tmp_path / "1", create, [(1, 500, None)]), str(out))
