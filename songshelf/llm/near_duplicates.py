@@ -5,14 +5,16 @@
 3. A bucket whose members are now all in one group is done. In any other, the members outside its largest group are
    compared with all the rest, in tiles of bounded size. No bucket is capped.
 
-A comparison first estimates the similarity from the packed signatures, and reads the sets only if that comes near.
-Tiles send on only links that join two groups, so links stay fewer than members.
+A tile first gets only its members' packed signatures, and then the sets of those whose estimate comes near a partner's.
+Tiles send on only links that join two groups, so links stay fewer than members. Bands and texts that share no bucket
+are sieved out where they are read, before the joins that would shuffle them.
 
 Odd rows: a text that is null or has no words has no shingles and is a group by itself. Long texts are read whole. Rows
 that agree in ``doc_id`` and ``text`` are one document. Different texts under one id are different documents, ordered by
 their hashes. A null id comes after all others. Other columns play no part. No rows give no rows.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from songshelf.functions.columns import quoted, record
 from songshelf.llm.frames import over_texts, spare_name, with_fields
 from songshelf.llm.minhash import MinHasher
 from songshelf.operators.graphs import connected_components
-from songshelf.operators.skew import lookup
+from songshelf.operators.skew import lookup, sieved
 from songshelf.sources.scratch import materialize
 
 # What a member weighs in a tile besides its shingles. This bounds the number of short texts in one tile.
@@ -60,8 +62,8 @@ def near_duplicate_groups(
     sketches = materialize(with_fields(named, _sketch(hasher)).drop("text"))
     originals = _distinct_sets(sketches)
 
-    members = materialize(_bucket_members(sketches, originals))
-    sets = materialize(_full_sets(named, _signatures(sketches, originals, members), hasher))
+    members = materialize(_bucket_members(originals))
+    sets = materialize(_full_sets(named, materialize(_signatures(originals, members)), hasher))
     groups = materialize(connected_components(_confirmed(_leader_tiles(members, block_shingles), sets, test)))
     unsettled = materialize(_unsettled_members(members, groups))
     if not unsettled.isEmpty():
@@ -106,35 +108,41 @@ def _sketch(hasher: MinHasher) -> Column:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """Per set that is not empty: its first document, its ``n`` rows, and a ``node`` number, fixed by being written."""
+    """Per set that is not empty: its sketch, first document and ``n`` rows, and a ``node``, fixed by being written."""
     by_set = sketches.where(F.col("n_shingles") > 0).groupBy("set_key")
-    firsts = by_set.agg(F.min("identity").alias("identity"), F.count("*").alias("n"))
+    sketch = (F.any_value(name).alias(name) for name in ("n_shingles", "bands", "signature"))
+    firsts = by_set.agg(F.min("identity").alias("identity"), F.count("*").alias("n"), *sketch)
     return materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _bucket_members(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of all buckets with more than one. The most copied leads, since edits are likely made from it."""
-    distinct = sketches.select("identity", "n_shingles", "bands").dropDuplicates(["identity"])
-    entries = distinct.join(originals, "identity").select("node", "n_shingles", "n", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
+    entries = originals.select("node", "n_shingles", "n", F.explode("bands").alias("bucket"))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    members = materialize(lookup(sieved(entries, shared, "bucket"), shared, "bucket", "inner"))
+    buckets = members.groupBy("bucket").agg(
         F.max_by("node", F.shiftleft("n", 24) + F.pmod(F.xxhash64("node"), F.lit(1 << 24))).alias("leader"),
         F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
-        F.count("*").alias("members"),
     )
-    return lookup(entries.drop("n"), buckets.where(F.col("members") > 1), "bucket", "inner")
+    return lookup(members.drop("n"), buckets, "bucket", "inner")
 
 
-def _signatures(sketches: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
-    """The first document and the packed signature of each set that shares a bucket."""
-    wanted = originals.join(members.select("node").distinct(), "node").select("identity", "node")
-    return sketches.select("identity", "signature").join(wanted, "identity").distinct()
+def _signatures(originals: DataFrame, members: DataFrame) -> DataFrame:
+    """The first document, the size and the packed signature of each set that shares a bucket."""
+    signed = originals.select("node", "identity", "n_shingles", "signature")
+    return signed.join(members.select("node").distinct(), "node")
 
 
 def _full_sets(named: DataFrame, signatures: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Each signature with all the shingles of its set. No other text is shingled again."""
-    texts = named.join(signatures, "identity").dropDuplicates(["identity"])
+    """Each signature with all the shingles of its set. No other text is shingled again.
+
+    The key is flat, so that the join keeps the partitioning in which repeated rows were dropped.
+    """
+    flat = F.col("identity").cast("string")
+    wanted = sieved(named, signatures, "identity").withColumn("identity", flat).dropDuplicates(["identity"])
+    texts = wanted.join(signatures.withColumn("identity", flat), "identity")
     shingles = over_texts(lambda batch: list(map(hasher.shingles, batch)), "text", "array<long>")
-    return texts.select("node", "signature", shingles.alias("shingles"))
+    return texts.select("node", "n_shingles", "signature", shingles.alias("shingles"))
 
 
 def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -216,23 +224,46 @@ def _bucket_tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _confirmed(tiles: DataFrame, sets: DataFrame, test: _Test) -> DataFrame:
-    filled = lookup(tiles, sets, "node", "inner")
+    hopeful = materialize(_hopeful(tiles, sets.drop("shingles"), test))
+    filled = lookup(hopeful, sieved(sets.select("node", "shingles"), hopeful, "node"), "node", "inner")
     return filled.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, test), "src long, dst long")
 
 
-def _link_tile(tile: pa.Table, test: _Test) -> pa.Table:
-    """Links from members that ask to members that answer: just enough to join every two groups that have one."""
-    ids, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
-    answers = tile["answers"].to_numpy().copy()
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    sizes, shared, n_shared, marks = _shared_shingles(tile["shingles"].combine_chunks())
-    lowest, links = test.hasher.lowest_estimate(test.percent / 100), []
+def _hopeful(tiles: DataFrame, signatures: DataFrame, test: _Test) -> DataFrame:
+    """Each tile's members, with their signatures, that have a partner there whom size and estimate do not rule out."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        paired = np.zeros(len(tile), bool)
+        for asker, others in _candidates(tile, tile["n_shingles"].to_numpy(), tile["group"].to_numpy(), test):
+            paired[asker] = paired[others] = True
+        return tile.filter(paired)
+
+    signed = lookup(tiles, signatures, "node", "inner")
+    return signed.groupBy("tile").applyInArrow(screen, signed.schema)
+
 
+def _candidates(tile: pa.Table, most_common: np.ndarray, groups: np.ndarray, test: _Test) -> Iterator[tuple]:
+    """Each member that asks, with those of other groups that answer and may be like it. Groups may join meanwhile.
+
+    ``most_common`` bounds the shingles that each member has in common with any other.
+    """
+    sizes, answers = tile["n_shingles"].to_numpy(), tile["answers"].to_numpy().copy()
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    lowest = test.hasher.lowest_estimate(test.percent / 100)
     for asker in np.flatnonzero(tile["asks"].to_numpy()):
         answers[asker] = False
-        possible = test.passes(np.minimum(n_shared, n_shared[asker]), sizes, sizes[asker])
+        possible = test.passes(np.minimum(most_common, most_common[asker]), sizes, sizes[asker])
         others = np.flatnonzero(answers & possible & (groups != groups[asker]))
         others = others[test.hasher.estimate(signatures[asker], signatures[others]) >= lowest]
+        if len(others):
+            yield asker, others
+
+
+def _link_tile(tile: pa.Table, test: _Test) -> pa.Table:
+    """Links from members that ask to members that answer: just enough to join every two groups that have one."""
+    ids, groups, links = tile["node"].to_numpy(), tile["group"].to_numpy().copy(), []
+    sizes, shared, n_shared, marks = _shared_shingles(tile["shingles"].combine_chunks())
+    for asker, others in _candidates(tile, n_shared, groups, test):
         marks[shared[asker]] = True
         for other in others:
             if groups[other] == groups[asker]:

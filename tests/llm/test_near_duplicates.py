@@ -84,6 +84,24 @@ def test_large_tight_and_templated_groups_are_settled_without_tiles_of_pairs(spa
     assert sum(places) < 20 * 3_000
 
 
+def test_only_members_with_a_near_estimate_get_their_sets(spark, monkeypatch):
+    """Most pairs at a similarity of 0.55 share a band, and their signatures alone tell them apart."""
+    counts, hopeful = [], near_duplicates._hopeful
+
+    def counting(tiles, *others):
+        screened = hopeful(tiles, *others)
+        counts.append((tiles.count(), screened.count()))
+        return screened
+
+    monkeypatch.setattr(near_duplicates, "_hopeful", counting)
+    texts = [" ".join(f"{pair}-{word}" for word in range(size)) for pair in range(100) for size in (204, 114)]
+    texts += [prose(100, seed=0), prose(100, seed=0) + " x"]
+    groups = near_duplicates.near_duplicate_groups(documents(spark, texts))
+    assert rows(groups.drop("identity")) == all_pairs_groups(dict(enumerate(texts)))
+    [(candidates, survivors)] = counts
+    assert candidates > 80 and survivors == 2
+
+
 def test_no_text_or_link_is_lost_to_a_null_or_reused_id(spark):
     first, second, third, fourth = (prose(100, seed) for seed in range(4))
     texts = [(5, first), (5, second), (7, first + " x"), (8, second + " x"), (None, first + " y")]
