@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from songshelf.functions.columns import quoted
 
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SLICE_BYTES = 1 << 20
 _DRAWS = 1 << 53
@@ -48,11 +49,25 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python about a megabyte at a time, unless it was given a size of its own.
+
+    By default a batch has up to 64 MB. The JVM and the Python worker each hold copies of it outside the heap, and
+    their allocators keep that memory through later stages. A row larger than the bound still comes whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_SLICE_BYTES))
+
+
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows with about ``size`` bytes of text each. Spark's own batches are far larger."""
-    lengths = pc.binary_length(texts).to_numpy()
+    """Consecutive runs of rows with about ``size`` bytes of text each. Spark's own batches may be far larger."""
+    return slices_by_length(pc.binary_length(texts).to_numpy(), size)
+
+
+def slices_by_length(lengths: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows whose lengths in bytes add up to about ``size``."""
     starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(lengths)])
 
 
 def over_texts(function: Callable[[list[bytes]], Sequence], text: str, returns: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import quoted
-from songshelf.llm.frames import draw, over_texts, slices, utf8, with_fields
+from songshelf.llm.frames import bound_batches, draw, over_texts, slices, utf8, with_fields
 
 UNDETERMINED = "und"
 
@@ -60,6 +60,7 @@ def train(
 
     Every task holds the model, half a megabyte for each language. More than ``max_languages`` labels are an error.
     """
+    bound_batches(docs.sparkSession)
     usable = docs.where(quoted(label).isNotNull() & _has_letter(text))
     labelled = usable.select(quoted(label).cast("string").alias("label"), utf8(text).alias("text"))
     sizes = dict(labelled.groupBy("label").count().orderBy("label").limit(max_languages + 1).collect())
@@ -133,6 +134,7 @@ def _log_probabilities(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray
 
 def _prediction(docs: DataFrame, model: LanguageModel, text: str, min_fit: float | None = None) -> Column:
     """With ``min_fit``, a text that does not fit the languages is undetermined. A last column sums its fit."""
+    bound_batches(docs.sparkSession)
     matrix = np.column_stack([model.log_probabilities, *([] if min_fit is None else [_fit_above(model, min_fit)])])
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_priors, matrix))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from songshelf.functions.columns import quoted, record
-from songshelf.llm.frames import over_texts, spare_name, with_fields
+from songshelf.llm.frames import bound_batches, over_texts, spare_name, with_fields
 from songshelf.llm.minhash import MinHasher
 from songshelf.operators.graphs import connected_components
 from songshelf.operators.skew import lookup, sieved
@@ -56,6 +56,7 @@ def near_duplicate_groups(
     Documents are linked if their sets, by default of five-word shingles, have ``percent`` or more of their union in
     common. A tile holds two blocks of about ``block_shingles``; that changes the cost, never the result.
     """
+    bound_batches(docs.sparkSession)
     hasher = hasher or MinHasher.for_similarity(percent / 100)
     test = _Test(hasher, percent)
     named = docs.select(_identity().alias("identity"), "text")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from songshelf.llm.frames import slices, utf8
+from songshelf.llm.frames import bound_batches, slices, slices_by_length, utf8
 from songshelf.llm.tokens import ID_BYTES, load_encoder, pack_ids
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -67,6 +67,7 @@ def pack_examples(
     pseudo-random order and packs them in pools of about ``pool_pieces``. To mix the documents of different files
     within sequences, repartition them first.
     """
+    bound_batches(examples.sparkSession)
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = examples.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     schema = StructType([*examples.select("doc_id").schema, *StructType.fromDDL(_PIECE)])
@@ -86,8 +87,12 @@ def pack_examples(
             columns = dict(zip(schema.names, zip(*pool)))
             demands = np.array([columns["length"], [1] * len(pool), columns["loss_tokens"]])
             bins, offsets = fill_bins(demands, np.array(capacity))
-            yield pa.record_batch([*columns.values(), first_sequence + bins, offsets], schema=arrow_schema)
+            columns |= {"sequence_id": first_sequence + bins, "offset": offsets}
+            for part in slices_by_length(demands[0] * ID_BYTES):
+                yield pa.record_batch([column[part] for column in columns.values()], schema=arrow_schema)
             first_sequence += bins.max() + 1
+            # Or this pool would stay in memory while the next ones fill.
+            del pool, columns
 
     prompts = F.lit(b"") if prompt is None else utf8(prompt)
     turns = examples.select("doc_id", prompts.alias("prompt"), utf8(text).alias("text"))

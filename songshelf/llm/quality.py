@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.columns import quoted
-from songshelf.llm.frames import bounded_sample, over_texts, with_fields
+from songshelf.llm.frames import bound_batches, bounded_sample, over_texts, with_fields
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -146,6 +146,7 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], *, text: str = "text",
         verdicts, costs = zip(*(_timed(rule, Text(raw)) for rule in rules))
         return {"verdicts": verdicts, "costs": costs}
 
+    bound_batches(docs.sparkSession)
     trial = over_texts(lambda texts: list(map(try_all, texts)), text, "verdicts array<boolean>, costs array<long>")
     trials = with_fields(bounded_sample(docs.select(quoted(text)), sample_docs), trial)
     costs = F.array(*(F.sum(F.col("costs")[index]) for index in range(len(rules))))
@@ -176,6 +177,7 @@ def apply_cascade(
         rejected_by = next((rule.__name__ for rule in cascade if rule(measured)), None)
         return *(getattr(measured, name) for name in measures), rejected_by is None, rejected_by
 
+    bound_batches(docs.sparkSession)
     fields = ", ".join([*(f"{name} long" for name in measures), "kept boolean", "rejected_by string"])
     return with_fields(docs, over_texts(lambda texts: list(map(assess, texts)), text, fields))
 
@@ -186,6 +188,7 @@ def keep_passing(docs: DataFrame, cascade: Sequence[Rule], *, text: str = "text"
     def passing(texts: list[bytes]) -> list[bool]:
         return [not any(rule(measured) for rule in cascade) for measured in map(Text, texts)]
 
+    bound_batches(docs.sparkSession)
     return docs.where(over_texts(passing, text, "boolean"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from songshelf.llm.frames import bounded_sample, draw
+from songshelf.llm.frames import BATCH_BYTES_SETTING, bound_batches, bounded_sample, draw
 from tests.helpers import rows
 
 
@@ -12,3 +12,10 @@ def test_a_large_group_of_copies_takes_one_place_in_a_sample(spark):
     copies = spark.range(1_000).select(F.lit(drawn_first).cast("long"))
     sample = rows(bounded_sample(different.union(copies), 50))
     assert len(set(sample)) == len(sample) == 50 and (drawn_first,) in sample
+
+
+def test_a_sessions_own_batch_size_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "8m")
+    bound_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "8m"

@@ -99,6 +99,24 @@ def test_odd_rows_and_no_rows(spark, ids_of):
     assert packing.pack_examples(documents(spark, [])).isEmpty()
 
 
+def test_a_large_pool_leaves_python_in_small_batches(spark, ids_of, monkeypatch):
+    text = prose(3_000, seed=1)
+    docs = documents(spark, [text] * 200).coalesce(1)
+    map_in_arrow, ids = type(docs).mapInArrow, [*ids_of(text), 0]
+
+    def measuring(frame, function, schema):
+        def measured(batches):
+            return (batch.append_column("bytes", [batch.nbytes] * len(batch)) for batch in function(batches))
+
+        return map_in_arrow(frame, measured, f"{schema.toDDL()}, bytes long")
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measuring)
+    placed = rows(packing.pack_examples(docs), "doc_id", "start", "ids", "bytes")
+    pieces = [(at, tokens.pack_ids(ids[at : at + 1_024])) for at in range(0, len(ids), 1_024)]
+    assert [row[:3] for row in placed] == in_order([(doc_id, *piece) for doc_id in range(200) for piece in pieces])
+    assert max(row[3] for row in placed) < 1_200_000
+
+
 def test_bins_equal_those_of_a_plain_packer():
     rng, capacity = random.Random(1), (64, 4, 32)
     demands = [(length, 1, rng.randint(0, min(length, 32))) for length in rng.choices(range(1, 64), k=200)]

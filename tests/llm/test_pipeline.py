@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from songshelf.llm import frames, language, packing
 from songshelf.sources.scratch import materialize
 from tests.helpers import rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -27,6 +30,20 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert Counter(doc_id for (doc_id,) in rows(pieces.where("start = 0"), "doc_id")) == kept[3]
 
 
+@pytest.mark.parametrize("name", ["language_id", "quality_rules", "near_dedup", "packing"])
+def test_long_texts_reach_python_a_few_at_a_time(spark, monkeypatch, name):
+    def checked(texts, slices=frames.slices):
+        if texts.nbytes > 1_200_000:
+            raise MemoryError(f"A batch holds {texts.nbytes} bytes of text")
+        return slices(texts)
+
+    for module in (frames, language, packing):
+        monkeypatch.setattr(module, "slices", checked)
+    session, stage = spark.newSession(), dict(corpus_pipeline.STAGES)[name]
+    docs = documents(session, [prose(5_000, seed) for seed in range(100)]).coalesce(1)
+    assert set(rows(stage(session, docs, ""), "doc_id")) == {(doc_id,) for doc_id in range(100)}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
