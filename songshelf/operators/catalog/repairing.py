repair_item_children: find shared children in the join's own shuffle

Symptom: Planning a repair shuffled 149 MB for 44 MB of input.
Evidence: The links were shuffled once to count them and once to join them, and the counted records were then shuffled again (25 MB): 6 exchanges, 3 sort-merge joins.
Fix: Count a child's links with a window in the shuffle that joins them. A count per hash bucket first sets very common ids apart; they keep the partial count and the split join, so no task gets a hot id whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 484 s, shuffle 1.58 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1159 -> 757 s, shuffle 9.65 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 5.21 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 352 -> 176 MB; with hot keys, at 1 GB of input CPU 444 -> 450 s, shuffle 1.58 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -1,6 +1,6 @@
 """Making items and their credit and image records point at each other again, after loads that failed halfway."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songshelf.functions import payloads
@@ -9,7 +9,7 @@ from songshelf.functions.lists import first_occurrences, join_cell, or_no_entrie
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.load.requests import patch_children
 from songshelf.operators.reshape import stack, update
-from songshelf.operators.skew import lookup
+from songshelf.operators.skew import is_common, lookup
 from songshelf.site import DEFAULT_SITE, Site
 
 _FIELDS = {"credit": "field_people", "image": "field_images"}
@@ -32,8 +32,7 @@ def plan_repairs(items: DataFrame, credits: DataFrame, images: DataFrame) -> Dat
         table.select(F.lit(kind).alias("kind"), "id", "revision_id", "parent_id")
         for kind, table in zip(_FIELDS, (credits, images))
     )
-    shared = links.groupBy("id", "kind").agg((F.count("*") > 1).alias("shared"))
-    living = lookup(links, records.join(shared, ["id", "kind"]), ["id", "kind"], "inner")
+    living = _living_links(links, records)
     child = F.struct("kind", "pos", "id", F.col("revision_id").alias("target_revision_id"), "parent_id", "shared")
     mended = living.groupBy("item_id").agg(
         F.sort_array(F.collect_list(child)).alias("children"),
@@ -109,6 +108,23 @@ def mend_parents(children: DataFrame, moved: DataFrame) -> DataFrame:
     return update(children, moved.select("id", F.col("nid").cast("string").alias("parent_id")))
 
 
+def _living_links(links: DataFrame, records: DataFrame) -> DataFrame:
+    """The links that lead to a record, with its columns and whether it is ``shared`` with another link.
+
+    A child's links meet for the join anyway, so they are counted there. Only those to very common ids, too many for
+    one task, are counted apart and looked up.
+    """
+    child, common = ["id", "kind"], is_common(links, "id")
+    rare = links.where(~common).withColumn("shared", F.count("*").over(Window.partitionBy(*child)) > 1)
+    counted = links.where(common).groupBy(*child).agg((F.count("*") > 1).alias("shared"))
+    return stack(
+        [
+            rare.join(records.where(~common), child),
+            lookup(links.where(common), records.where(common).join(counted, child), child, "inner"),
+        ]
+    )
+
+
 def _of(kind: str) -> Column:
     return F.filter("children", lambda own: own["kind"] == kind)
 

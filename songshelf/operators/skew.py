@@ -20,6 +20,7 @@ MAX_BROADCAST_ROWS = 100_000
 # A sieve has up to this many 64-bit words. At 4 keys a word it lets 1% of other rows through, and at 32 about half.
 _SIEVE_WORDS, _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 1 << 20, 4, 32
 _RANKING_LANES = 256
+_BUCKETS_PER_PARTITION = 16
 _MAX_RANGES, _SAMPLES_PER_RANGE = 2_048, 16
 _BAND_BITS = 16
 _FINGERPRINT = ["_key_high", "_key_low"]
@@ -44,6 +45,18 @@ def flag_matches(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def is_common(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``key`` with enough rows to fill half an average shuffle partition.
+
+    It takes a pass, which counts the rows per hash bucket, so it also holds for the other keys of such a bucket.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    half_a_partition = sum(sizes.values()) / partitions / 2
+    return bucket.isin([number for number, size in sizes.items() if size > half_a_partition])
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a large table that a join with ``rows`` can need, found without shuffling the table.
 

@@ -56,6 +56,14 @@ def test_match_all_equals_a_plain_join_and_spreads_its_output(spark, uneven, how
         assert largest_share(matched) < 0.3
 
 
+def test_only_a_hot_key_and_few_others_count_as_common(spark, uneven):
+    with settings(spark, LIKE_LARGE_TABLES):
+        common = skew.is_common(uneven, "key")
+        verdicts = dict(rows(uneven.select("key", common.alias("common")).distinct()))
+        assert largest_share(uneven.where(~common).repartition("key")) < 0.1
+    assert verdicts["hot"] and None not in verdicts.values() and sum(verdicts.values()) < 10
+
+
 def test_picks_per_key_equal_a_window(uneven):
     placed = uneven.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("value")))
     assert rows(skew.top_per_key(uneven, "key", ["value"], 7)) == rows(placed.where("place <= 7"))
