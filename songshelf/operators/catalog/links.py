repair_item_children: name a link's item by its number in shuffles

Symptom: Planning a repair still shuffled 106 MB for 44 MB of input.
Evidence: Every link carried its item's long id to the child (36 MB) and back to the item (44 MB).
Fix: Links carry the item's nid instead. A narrow pass first confirms that ids and numbers have no nulls or repeats; if they have, links carry the id as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 430 -> 484 s, shuffle 1.58 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1159 -> 757 s, shuffle 9.65 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 5.21 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 352 -> 176 MB; with hot keys, at 1 GB of input CPU 444 -> 450 s, shuffle 1.58 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -26,6 +26,19 @@ def image_files(images: DataFrame) -> DataFrame:
     return images.select(F.col("id").alias("image_id"), F.col("field_item_image.id").alias("file_id"))
 
 
+def item_key(items: DataFrame) -> str:
+    """The column by which links are to name their item in a shuffle: the short ``nid`` if it can stand for ``id``.
+
+    It can if neither column has nulls or repeats, which takes a pass over both. Their values are counted as hashes;
+    a collision only means that ``id`` is used.
+    """
+    both = F.array(F.xxhash64("id"), F.xxhash64("nid"))
+    hashes = items.dropna(subset=["id", "nid"]).select(F.explode(both).alias("hash"))
+    # Left to itself, Spark would merge the partitions of such narrow rows into few tasks with large hash tables.
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "nid" if hashes.repartition(partitions, "hash").distinct().count() == 2 * items.count() else "id"
+
+
 def listed(items: DataFrame, field: str, name: str, *keep: str | Column) -> DataFrame:
     """One row per item and distinct id in one of its lists: ``item_id``, ``keep`` and the id as ``name``."""
     return items.select(F.col("id").alias("item_id"), *keep, F.explode(distinct_ids(link_ids(field))).alias(name))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from songshelf.functions import payloads
 from songshelf.functions.columns import record
 from songshelf.functions.lists import first_occurrences, join_cell, or_no_entries
+from songshelf.operators.catalog.links import item_key
 from songshelf.operators.changes import change_set, of_kind
 from songshelf.operators.load.requests import patch_children
 from songshelf.operators.reshape import stack, update
@@ -21,12 +22,13 @@ def plan_repairs(items: DataFrame, credits: DataFrame, images: DataFrame) -> Dat
     A list keeps the first link to each record that exists, in order, at that record's revision. A child that another
     item lists too is ``shared`` and left alone; any other whose parent is not the item's number is ``reparented``.
     """
+    item = F.col(item_key(items)).alias("item")
     lists = F.array(*(record(kind=kind, entries=F.col(field)) for kind, field in _FIELDS.items()))
     listed = sum(F.size(or_no_entries(field)) for field in _FIELDS.values()).alias("listed")
     links = (
-        items.select(F.col("id").alias("item_id"), F.inline(lists))
+        items.select(item, F.inline(lists))
         .select("*", F.inline(first_occurrences(F.col("entries.id"))))
-        .selectExpr("item_id", "kind", "pos", "value AS id", "entries[pos].target_revision_id AS linked")
+        .selectExpr("item", "kind", "pos", "value AS id", "entries[pos].target_revision_id AS linked")
     )
     records = stack(
         table.select(F.lit(kind).alias("kind"), "id", "revision_id", "parent_id")
@@ -34,7 +36,7 @@ def plan_repairs(items: DataFrame, credits: DataFrame, images: DataFrame) -> Dat
     )
     living = _living_links(links, records)
     child = F.struct("kind", "pos", "id", F.col("revision_id").alias("target_revision_id"), "parent_id", "shared")
-    mended = living.groupBy("item_id").agg(
+    mended = living.groupBy("item").agg(
         F.sort_array(F.collect_list(child)).alias("children"),
         F.bool_or(~F.col("linked").eqNullSafe(F.col("revision_id"))).alias("stale"),
     )
@@ -43,7 +45,7 @@ def plan_repairs(items: DataFrame, credits: DataFrame, images: DataFrame) -> Dat
         return own.withField("reparented", ~own["shared"] & ~own["parent_id"].eqNullSafe(F.col("nid").cast("string")))
 
     dropped = (F.col("listed") - F.size(or_no_entries("children"))).cast("bigint")
-    assessed = items.select(F.col("id").alias("item_id"), "nid", listed).join(mended, "item_id", "left").select(
+    assessed = items.select(item, F.col("id").alias("item_id"), "nid", listed).join(mended, "item", "left").select(
         "item_id",
         "nid",
         ((dropped > 0) | F.col("stale").eqNullSafe(True)).alias("lists_changed"),

@@ -1,10 +1,12 @@
 """Following the links of all items takes few and narrow shuffles, also with odd rows and very common ids."""
 
+import re
+
 import pytest
 
-from songshelf.operators.catalog import repairing
+from songshelf.operators.catalog import links, repairing
 from songshelf.plans.registry import QUERIES
-from tests.helpers import children, rows, settings, shuffles_above, table
+from tests.helpers import children, physical_plan, rows, settings, shuffles_above, table
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
@@ -21,6 +23,32 @@ def repairs(spark, **tables: list[dict]) -> list[tuple]:
     return rows(repairing.repair_log(repairing.plan_repairs(*site(spark, **tables))))
 
 
+@pytest.mark.parametrize(
+    ("other_id", "other_nid", "key"),
+    [("i2", 2, "nid"), ("i2", 1, "id"), ("i2", None, "id"), ("i1", 1, "id"), ("i1", 2, "id"), (None, 2, "id")],
+)
+def test_numbers_stand_for_ids_only_without_nulls_and_repeats(spark, other_id, other_nid, key):
+    items = table(spark, "site_items", {"id": "i1", "nid": 1}, {"id": other_id, "nid": other_nid})
+    assert links.item_key(items) == key
+
+
+def test_a_repair_gathers_links_by_item_number(spark, data_dir):
+    plan = physical_plan(QUERIES["repair_item_children"](spark, data_dir))
+    assert re.search(r"Exchange hashpartitioning\(item#\d+L,", plan)
+
+
+@pytest.mark.parametrize(("nid", "reparented"), [(2, "m2"), (1, ""), (None, "m2")])
+def test_a_repair_keeps_items_apart_whatever_their_numbers(spark, nid, reparented):
+    items = [
+        {"id": "i1", "nid": 1, "field_images": children("m1")},
+        {"id": "i2", "nid": nid, "field_images": children("m2")},
+    ]
+    assert repairs(spark, items=items, credits=[], images=[child("m1", "1", 2), child("m2", "1", 3)]) == [
+        ("i1", True, "", "m1:2", 0, "", ""),
+        ("i2", True, "", "m2:3", 0, "", reparented),
+    ]
+
+
 def test_a_repair_counts_links_in_the_shuffle_that_joins_them(spark, data_dir):
     with settings(spark, WITHOUT_BROADCASTS):
         plan = QUERIES["repair_item_children"](spark, data_dir)
