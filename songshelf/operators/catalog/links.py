@@ -89,13 +89,16 @@ def link_counts(items: DataFrame, fields: tuple[str, ...] = ("field_subjects", *
 
 
 def expand_credits(items: DataFrame, credits: DataFrame, people: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per item, credit and role, with the names of the person and the role. Broken links give nulls."""
+    """One row per item, credit and role, with the names of the person and the role. Broken links give nulls.
+
+    The roles are named first, so that a caller's filter on them drops credits before they are joined to items.
+    """
     records = credits.select(F.col("id").alias("credit_id"), F.col("field_name").alias("person_id"), "field_roles")
     titles = people.select(F.col("id").alias("person_id"), F.col("title").alias("person_title"))
     role_names = terms.select(F.col("id").alias("role_id"), F.col("name").alias("role_name"))
     entries = listed_in_order(items, "field_people", "credit_id").withColumnRenamed("pos", "credit_pos")
-    named = lookup(lookup(entries, records, "credit_id"), titles, "person_id")
-    roles = named.select("*", F.posexplode_outer("field_roles").alias("role_pos", "role_id"))
-    return lookup(roles, role_names, "role_id").select(
+    roles = records.select("credit_id", "person_id", F.posexplode_outer("field_roles").alias("role_pos", "role_id"))
+    credited = lookup(entries, lookup(roles, role_names, "role_id"), "credit_id")
+    return lookup(credited, titles, "person_id").select(
         "item_id", "credit_pos", "role_pos", "credit_id", "person_id", "person_title", "role_id", "role_name"
     )

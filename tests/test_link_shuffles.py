@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from songshelf.operators.catalog import links, repairing
+from songshelf.operators.catalog import links, readable, repairing
 from songshelf.plans.registry import QUERIES
-from tests.helpers import children, physical_plan, rows, settings, shuffles_above, table
+from songshelf.sources.tables import read_tables
+from tests.helpers import children, physical_plan, rows, settings, shuffles_above, steps_above, table
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+SHEET_TABLES = ("site_items", "site_terms", "site_credits", "site_people", "site_images", "site_files")
 
 
 def child(child_id: str | None, parent_id: str | None, revision_id: int | None = 1) -> dict:
@@ -23,6 +25,29 @@ def repairs(spark, **tables: list[dict]) -> list[tuple]:
     return rows(repairing.repair_log(repairing.plan_repairs(*site(spark, **tables))))
 
 
+def sheet(spark, *items: dict) -> list[tuple]:
+    """These items as a sheet, in a catalog that is made up for the test and has null and repeated ids and names."""
+
+    def records(columns: str, *values: tuple) -> list[dict]:
+        return [dict(zip(columns.split(), own)) for own in values]
+
+    roles = [("r1", 1, "composer"), ("r2", 2, "lyricist"), ("r3", 3, "engraver")]
+    subjects = [("t1", 4, "Sea"), ("t2", 5, "Sea"), ("t3", 6, None), ("t4", 7, "War"), ("t4", 8, "Love"), (None, 9, "")]
+    credits = [("c1", "p1", ["r1", None, "r2", "r1"]), ("c2", "p2", ["r3", "r1"]), ("c3", "p1", ["r1"])]
+    odd_credits = [("c4", "p2", None), ("c4", None, ["r1"]), ("c5", "p2", []), (None, "p2", ["r2"])]
+    scans = [("m1", {"id": "f1"}), ("m2", {"id": "f2"}), ("m3", {"id": "f1"}), ("m4", None), ("m4", {"id": "f3"})]
+    tables = site(
+        spark,
+        items=items,
+        terms=records("id tid name", *roles, *subjects),
+        credits=records("id field_name field_roles", *credits, *odd_credits),
+        people=records("id title", ("p1", "Ann"), ("p2", "Bo"), ("p2", "Bo"), (None, "Cy")),
+        images=records("id field_item_image", *scans),
+        files=records("id filename", ("f1", "a.jpg"), ("f2", "a.jpg"), ("f3", "b.jpg"), ("f4", "c.pdf"), (None, "d")),
+    )
+    return rows(readable.readable_sheet(*tables).drop("field_box", "field_item_id"))
+
+
 @pytest.mark.parametrize(
     ("other_id", "other_nid", "key"),
     [("i2", 2, "nid"), ("i2", 1, "id"), ("i2", None, "id"), ("i1", 1, "id"), ("i1", 2, "id"), (None, 2, "id")],
@@ -75,3 +100,46 @@ def test_a_repair_takes_null_and_repeated_ids(spark, partitions):
             ("twice", False, "", "m3:1", 0, "", "m3"),
         ]
         assert repairs(spark, items=[], credits=[], images=images) == []
+
+
+def test_a_sheet_picks_roles_before_it_shuffles_credits(spark, data_dir):
+    with settings(spark, WITHOUT_BROADCASTS):
+        items, terms, *others = read_tables(spark, data_dir, *SHEET_TABLES)
+        plan = physical_plan(readable.readable_sheet(items, terms.hint("broadcast"), *others))
+    (steps,) = steps_above(plan, "site_credits")
+    assert next(step for step in steps if re.match(r"Exchange|\w+Join", step)).startswith("BroadcastHashJoin [role_id")
+
+
+def test_a_sheet_takes_null_repeated_and_dead_links(spark):
+    item = {
+        "id": "i1",
+        "nid": 1,
+        "title": "One",
+        "field_publisher": "t4",
+        "field_pdf": "f4",
+        "field_subjects": ["t2", None, "t4", "t3", "missing", "t1", "t2"],
+        "field_people": [None, *children("c2", "c4", "c5", None, "missing", "c1", "c3")],
+        "field_images": children("m3", "m4", "missing", "m1", None, "m2", "m3"),
+    }
+    assert sheet(spark, item, {"id": "i2", "nid": 2, "field_subjects": []}) == [
+        ("i1", "One", "Love", "Sea|Love|Sea", "Bo|Ann", "Ann", None, "a.jpg|b.jpg|a.jpg", "c.pdf"),
+        ("i2", *[None] * 8),
+    ]
+    assert sheet(spark) == []
+
+
+def test_credits_without_a_record_a_person_or_roles_are_expanded_with_nulls(spark):
+    tables = site(
+        spark,
+        items=[{"id": "i1", "field_people": children("c1", "c2", "missing", None)}],
+        credits=[{"id": "c1", "field_name": "p1", "field_roles": []}, {"id": "c2", "field_roles": [None, "r1"]}],
+        people=[{"id": "p1", "title": "Ann"}],
+        terms=[{"id": "r1", "name": "composer"}] * 2,
+    )
+    assert rows(links.expand_credits(*tables).drop("item_id")) == [
+        (0, None, "c1", "p1", "Ann", None, None),
+        (1, 0, "c2", None, None, None, None),
+        *[(1, 1, "c2", None, None, "r1", "composer")] * 2,
+        (2, None, "missing", None, None, None, None),
+        (3, *[None] * 6),
+    ]
