@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songshelf.functions.lists import first_occurrences, join_or_null
-from songshelf.operators.catalog.links import expand_credits, image_files, listed_in_order
+from songshelf.operators.catalog.links import expand_credits, image_files, item_key, listed_in_order
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
 from songshelf.site import ROLE_FIELDS
 
+_COPIED_COLUMNS = ("title", "field_box", "field_item_id")
 _NAME_COLUMNS = ("publisher", "subjects", *ROLE_FIELDS, "image", "pdf")
 
 
@@ -17,19 +18,22 @@ def readable_sheet(
 ) -> DataFrame:
     """One row per item, with its publisher, subjects, people, scans and PDF by name, in the order of its links.
 
-    All links are first named in one long table, which is then folded by item once.
+    All links are first named in one long table, which is then folded by item once. Until then a link's
+    ``item_id`` is the item's shortest key, since it goes through every shuffle.
     """
+    key = F.col(item_key(items))
+    keyed = items.withColumn("id", key)
 
     def single(field: str, column: str) -> DataFrame:
-        link = items.select(F.col("id").alias("item_id"), F.lit(0).alias("pos"), F.col(field).alias("id"))
+        link = keyed.select(F.col("id").alias("item_id"), F.lit(0).alias("pos"), F.col(field).alias("id"))
         return link.withColumn("column", F.lit(column))
 
-    subjects = listed_in_order(items, "field_subjects", "id").withColumn("column", F.lit("subjects"))
-    pages = lookup(listed_in_order(items, "field_images", "image_id"), image_files(images), "image_id", "inner")
+    subjects = listed_in_order(keyed, "field_subjects", "id").withColumn("column", F.lit("subjects"))
+    pages = lookup(listed_in_order(keyed, "field_images", "image_id"), image_files(images), "image_id", "inner")
     scans = pages.select("item_id", "pos", F.col("file_id").alias("id"), F.lit("image").alias("column"))
     term_names = terms.select("id", "name")
     filenames = files.select("id", F.col("filename").alias("name"))
-    credited = expand_credits(items, credits, people, terms).where(F.col("role_name").isin(*ROLE_FIELDS))
+    credited = expand_credits(keyed, credits, people, terms).where(F.col("role_name").isin(*ROLE_FIELDS))
     named = stack(
         [
             lookup(stack([single("field_publisher", "publisher"), subjects]), term_names, "id", "inner"),
@@ -52,6 +56,6 @@ def readable_sheet(
         .groupBy("item_id")
         .agg(F.map_from_entries(F.collect_list("cell")).alias("cells"))
     )
-    described = items.select(F.col("id").alias("item_id"), "title", "field_box", "field_item_id")
+    described = items.select(key.alias("item_id"), "id", *_COPIED_COLUMNS)
     columns = (F.try_element_at("cells", F.lit(name)).alias(name) for name in _NAME_COLUMNS)
-    return described.join(cells, "item_id", "left").select(*described.columns, *columns)
+    return described.join(cells, "item_id", "left").select(F.col("id").alias("item_id"), *_COPIED_COLUMNS, *columns)

@@ -143,3 +143,24 @@ def test_credits_without_a_record_a_person_or_roles_are_expanded_with_nulls(spar
         (2, None, "missing", None, None, None, None),
         (3, *[None] * 6),
     ]
+
+
+def test_a_sheet_gathers_links_by_item_number(spark, data_dir):
+    plan = physical_plan(QUERIES["catalog_to_sheet"](spark, data_dir))
+    assert re.search(r"Exchange hashpartitioning\(item_id#\d+L,", plan)
+
+
+@pytest.mark.parametrize(
+    ("other_id", "other_nid", "subjects"),
+    [
+        ("i2", 2, [("i1", "Sea"), ("i2", "Love")]),
+        ("i2", 1, [("i1", "Sea"), ("i2", "Love")]),
+        ("i2", None, [("i1", "Sea"), ("i2", "Love")]),
+        ("i1", 2, [("i1", "Sea|Love")] * 2),
+        (None, 2, [(None, None), ("i1", "Sea")]),
+    ],
+)
+def test_a_sheet_tells_items_apart_by_id_whatever_their_numbers(spark, other_id, other_nid, subjects):
+    one = {"id": "i1", "nid": 1, "field_subjects": ["t1"]}
+    other = {"id": other_id, "nid": other_nid, "field_subjects": ["t4"]}
+    assert [(item_id, names) for item_id, _, _, names, *_ in sheet(spark, one, other)] == subjects
