@@ -7,7 +7,7 @@ from songshelf.functions.columns import record
 from songshelf.functions.links import link_ids
 from songshelf.functions.lists import collect_in_order, names_where
 from songshelf.functions.text import trim
-from songshelf.operators.catalog.links import image_files, listed, listed_in_order
+from songshelf.operators.catalog.links import image_files, item_key, listed, listed_in_order
 from songshelf.operators.reshape import stack
 from songshelf.operators.skew import lookup
 from songshelf.site import MISSING, TERM_LISTS, VIRTUAL
@@ -55,9 +55,10 @@ def child_parent_problems(items: DataFrame, credits: DataFrame, images: DataFram
         .when(~F.array_contains("owner.revisions", F.col("revision_id")), "stale_revision")
     )
     sole_owner = F.when(F.col("owner_count") == 1, F.col("owner"))
+    unique = item_key(items) == "nid"
     assessed = stack(
         children.select(F.col("id").alias("child_id"), "parent_id", "revision_id")
-        .join(_owners(items, field), "child_id", "left")
+        .join(_owners(items, field, unique), "child_id", "left")
         .withColumn("kind", F.lit(kind))
         for kind, children, field in [("credit", credits, "field_people"), ("image", images, "field_images")]
     )
@@ -143,12 +144,23 @@ def _links(table: DataFrame, source: str, **lists: Column) -> DataFrame:
     )
 
 
-def _owners(items: DataFrame, field: str) -> DataFrame:
-    """Per listed child, the number of items that list it, and one of them with the revisions that it links."""
-    return (
-        items.select("id", "nid", F.inline(field).alias("child_id", "revision"))
+def _owners(items: DataFrame, field: str, unique: bool) -> DataFrame:
+    """Per listed child, the number of items that list it, and one of them with the revisions that it links.
+
+    An item's links to one child count once. If the items are ``unique``, only lists with repeats have any to merge,
+    and the others skip that shuffle.
+    """
+    link = ["id", "nid", F.inline(field).alias("child_id", "revision")]
+    repeats = F.size(F.array_distinct(link_ids(field))) < F.size(field) if unique else F.lit(True)
+    single = items.where(~repeats).select(*link).withColumn("revisions", F.array_compact(F.array("revision")))
+    merged = (
+        items.where(repeats)
+        .select(*link)
         .groupBy("child_id", "id", "nid")
         .agg(F.collect_set("revision").alias("revisions"))
+    )
+    return (
+        stack([single, merged])
         .groupBy("child_id")
         .agg(F.count("*").alias("owner_count"), F.min(F.struct("id", "nid", "revisions")).alias("owner"))
     )

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from songshelf.operators.catalog import links, readable, repairing
+from songshelf.operators.catalog import audits, links, readable, repairing
 from songshelf.plans.registry import QUERIES
 from songshelf.sources.tables import read_tables
 from tests.helpers import children, physical_plan, rows, settings, shuffles_above, steps_above, table
@@ -164,3 +164,52 @@ def test_a_sheet_tells_items_apart_by_id_whatever_their_numbers(spark, other_id,
     one = {"id": "i1", "nid": 1, "field_subjects": ["t1"]}
     other = {"id": other_id, "nid": other_nid, "field_subjects": ["t4"]}
     assert [(item_id, names) for item_id, _, _, names, *_ in sheet(spark, one, other)] == subjects
+
+
+def test_an_audit_shuffles_the_links_of_lists_without_repeats_once(spark, data_dir):
+    with settings(spark, WITHOUT_BROADCASTS):
+        plan = physical_plan(QUERIES["audit_child_parents"](spark, data_dir))
+    for field in ("field_people", "field_images"):
+        paths = steps_above(plan, field)
+        assert [sum("Exchange hashpartitioning(child_id" in step for step in steps) for steps in paths] == [1, 2]
+
+
+def test_an_audit_takes_null_and_repeated_links_and_children(spark):
+    def linked(child_id: str, *revisions: int | None) -> list[dict]:
+        return [{"id": child_id, "target_revision_id": revision} for revision in revisions]
+
+    items = [
+        {"id": "i1", "nid": 1, "field_images": [*linked("m1", 1, 2, None, 3), None, *linked("m2", 1, 3)]},
+        {"id": "i2", "nid": 2, "field_images": [*linked("m3", None), *children("m4", "m5", None)]},
+        {"id": "i3", "nid": 3, "field_images": children("m5", "m5", "c1"), "field_people": children("c2", "c3")},
+        {"id": "bare", "nid": 4, "field_people": []},
+    ]
+    credits = [child("c1", "3"), child("c2", "3.0"), child("c2", "3.0"), child("c3", "3"), child("c3", None)]
+    images = [child("m1", "1", 2), child("m2", "1", 2), child("m3", "2"), child("m4", "2", None), child("m5", "2")]
+    tables = site(spark, items=items, credits=credits, images=[*images, child(None, "2")])
+    assert rows(audits.child_parent_problems(*tables)) == [
+        ("credit", "c1", "unlisted", "3", 0, None, None),
+        *[("credit", "c2", "wrong_parent", "3.0", 1, "i3", 3)] * 2,
+        ("credit", "c3", "no_parent", None, 1, "i3", 3),
+        ("image", None, "unlisted", "2", 0, None, None),
+        ("image", "m2", "stale_revision", "1", 1, "i1", 1),
+        ("image", "m3", "stale_revision", "2", 1, "i2", 2),
+        ("image", "m5", "shared", "2", 2, None, None),
+    ]
+    assert rows(audits.child_parent_problems(*site(spark, items=[], credits=[], images=[]))) == []
+
+
+@pytest.mark.parametrize(
+    ("owners", "found"),
+    [
+        ([("i1", 1), ("i1", 1)], [("wrong_parent", 1, "i1", 1)]),
+        ([("i1", 1), ("i1", 2)], [("shared", 2, None, None)]),
+        ([("i1", 1), ("i2", 1)], [("shared", 2, None, None)]),
+        ([(None, 1)], [("wrong_parent", 1, None, 1)]),
+        ([("i1", None)], [("stale_revision", 1, "i1", None)]),
+    ],
+)
+def test_an_audit_takes_items_with_null_and_repeated_ids_and_numbers(spark, owners, found):
+    items = [{"id": item_id, "nid": nid, "field_images": children("m1")} for item_id, nid in owners]
+    problems = audits.child_parent_problems(*site(spark, items=items, credits=[], images=[child("m1", "9", 2)]))
+    assert rows(problems, "problem", "owner_count", "owner_id", "owner_nid") == found
