@@ -46,6 +46,7 @@ def child_parent_problems(items: DataFrame, credits: DataFrame, images: DataFram
     """The credit and image records that their items and they themselves do not agree about.
 
     The ``problem`` is the first of unlisted, shared, no_parent, wrong_parent and stale_revision that applies.
+    Where numbers tell the items apart, links carry only those, and the owner's id is looked up for the problems alone.
     """
     problem = (
         F.when(F.col("owner_count").isNull(), "unlisted")
@@ -56,21 +57,26 @@ def child_parent_problems(items: DataFrame, credits: DataFrame, images: DataFram
     )
     sole_owner = F.when(F.col("owner_count") == 1, F.col("owner"))
     unique = item_key(items) == "nid"
+    owner = ["nid"] if unique else ["id", "nid"]
     assessed = stack(
         children.select(F.col("id").alias("child_id"), "parent_id", "revision_id")
-        .join(_owners(items, field, unique), "child_id", "left")
+        .join(_owners(items, field, owner, unique), "child_id", "left")
         .withColumn("kind", F.lit(kind))
         for kind, children, field in [("credit", credits, "field_people"), ("image", images, "field_images")]
     )
-    return assessed.select(
+    problems = assessed.select(
         "kind",
         "child_id",
         problem.alias("problem"),
         "parent_id",
         F.coalesce("owner_count", F.lit(0)).alias("owner_count"),
-        sole_owner["id"].alias("owner_id"),
-        sole_owner["nid"].alias("owner_nid"),
+        *(sole_owner[name].alias(f"owner_{name}") for name in owner),
     ).where(F.col("problem").isNotNull())
+    if unique:
+        # The ids grow with the catalog, and Spark underrates two columns of a wide table, so it must not broadcast.
+        ids = items.selectExpr("id AS owner_id", "nid AS owner_nid").hint("merge")
+        problems = lookup(problems, ids, "owner_nid")
+    return problems.select("kind", "child_id", "problem", "parent_id", "owner_count", "owner_id", "owner_nid")
 
 
 def orphan_files(files: DataFrame, images: DataFrame, items: DataFrame) -> DataFrame:
@@ -144,23 +150,23 @@ def _links(table: DataFrame, source: str, **lists: Column) -> DataFrame:
     )
 
 
-def _owners(items: DataFrame, field: str, unique: bool) -> DataFrame:
-    """Per listed child, the number of items that list it, and one of them with the revisions that it links.
+def _owners(items: DataFrame, field: str, owner: list[str], unique: bool) -> DataFrame:
+    """Per listed child, the number of items that list it, and the ``owner`` columns and linked revisions of one.
 
     An item's links to one child count once. If the items are ``unique``, only lists with repeats have any to merge,
     and the others skip that shuffle.
     """
-    link = ["id", "nid", F.inline(field).alias("child_id", "revision")]
+    link = [*owner, F.inline(field).alias("child_id", "revision")]
     repeats = F.size(F.array_distinct(link_ids(field))) < F.size(field) if unique else F.lit(True)
     single = items.where(~repeats).select(*link).withColumn("revisions", F.array_compact(F.array("revision")))
     merged = (
         items.where(repeats)
         .select(*link)
-        .groupBy("child_id", "id", "nid")
+        .groupBy("child_id", *owner)
         .agg(F.collect_set("revision").alias("revisions"))
     )
     return (
         stack([single, merged])
         .groupBy("child_id")
-        .agg(F.count("*").alias("owner_count"), F.min(F.struct("id", "nid", "revisions")).alias("owner"))
+        .agg(F.count("*").alias("owner_count"), F.min(F.struct(*owner, "revisions")).alias("owner"))
     )

@@ -174,6 +174,12 @@ def test_an_audit_shuffles_the_links_of_lists_without_repeats_once(spark, data_d
         assert [sum("Exchange hashpartitioning(child_id" in step for step in steps) for steps in paths] == [1, 2]
 
 
+def test_an_audit_neither_puts_item_ids_into_links_nor_broadcasts_them(spark, data_dir):
+    plan = physical_plan(QUERIES["audit_child_parents"](spark, data_dir))
+    assert re.findall(r"(\w+Join) \[owner_nid", plan) == ["SortMergeJoin"]
+    assert set(re.findall(r"ReadSchema: struct<(.*),field_(?:people|images):", plan)) == {"nid:bigint"}
+
+
 def test_an_audit_takes_null_and_repeated_links_and_children(spark):
     def linked(child_id: str, *revisions: int | None) -> list[dict]:
         return [{"id": child_id, "target_revision_id": revision} for revision in revisions]
